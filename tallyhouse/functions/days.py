@@ -1,0 +1,12 @@
+"""Days as job parameters."""
+
+from __future__ import annotations
+
+from datetime import date
+
+
+def parse_day(day: str | date | None) -> date:
+    """A day given as 'yyyy-MM-dd', with or without outer spaces; today if it is None."""
+    if day is None:
+        return date.today()
+    return day if isinstance(day, date) else date.fromisoformat(day.strip())
