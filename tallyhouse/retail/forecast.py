@@ -1,8 +1,9 @@
-"""Demand forecasts by exponential smoothing.
+"""Demand forecasts: a product's recent share of the shop's trade, times the trade to come.
 
-A product's forecast is its recency-weighted daily rate, times a growth factor for the whole shop. The half-life of the
-weights and the growth factor are learnt from the history: every candidate is tried on the last stretch before the
-cutoff, and the one with the least absolute error wins.
+Trade is measured in sale lines per day, and is extrapolated along a straight trend. A product's share is its quantity per
+line of the whole shop, with exponentially less weight on older days; closed days and weekly peaks cancel out of it. The
+half-life of those weights is learnt: each candidate predicts the shares of the last stretch before the cutoff, and the
+one with the least absolute error wins.
 """
 
 from __future__ import annotations
@@ -10,29 +11,30 @@ from __future__ import annotations
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.staging import checkpoint
 from tallyhouse.retail.sales import dated_receipts, product_sales
 from tallyhouse.retail.tables import QUANTITY_SUM
 
-HALF_LIVES = (7, 14, 21, 28, 42, 84, 365)
-GROWTH_FACTORS = tuple(percent / 100 for percent in range(80, 126, 2))
-# A day with more lines than this many median days is scaled down to that size, so that one rush is not extrapolated.
+# Candidate half-lives in days. The first serves when the history is too short to choose by.
+HALF_LIVES = (21, 7, 14, 28, 42, 84, 365)
+# A day with more lines than this many median days is a rush: it weighs like a median day and sets no trend.
 RUSH_FACTOR = 2
+TREND_DAYS = 182
 
 
-class Smoothing(NamedTuple):
-    """The learnt parameters. The defaults serve when the history is too short to learn from."""
+class Forecast(NamedTuple):
+    """The forecasts per product, and one row that compares their summed absolute error with the baseline's."""
 
-    half_life: int = 21
-    growth: float = 1.0
+    products: DataFrame
+    errors: DataFrame
 
 
 def forecast_demand(
     sale_items: DataFrame, receipts: DataFrame, products: DataFrame, cutoff: date, horizon: int = 28
-) -> tuple[DataFrame, Smoothing]:
+) -> Forecast:
     """Forecast the quantity of each product in the ``horizon`` days from ``cutoff`` on, from earlier sales alone.
 
     Beside ``forecast_qty`` stand ``baseline_qty``, from the plain mean rate, and ``actual_qty``, as far as it is known.
@@ -44,60 +46,76 @@ def forecast_demand(
         .join(products.select("id_product"), "id_product")
         .selectExpr("id_product", f"datediff(date '{cutoff}', sale_day) AS age", "line_count", "quantity")
     )
-    days = checkpoint(daily.where("age > 0").groupBy("age").agg(F.expr("sum(line_count) AS day_lines")))
-    history_days, usual_lines = days.selectExpr("coalesce(max(age), 1)", "coalesce(median(day_lines), 1)").first()
-
+    days = _trading_days(daily)
+    shop = days.selectExpr(
+        "coalesce(max(age), 1) AS history_days", f"{_coming_lines(horizon)} AS coming", *_smoothed("lines", horizon)
+    ).first()
     histories = checkpoint(
         daily.join(F.broadcast(days), "age", "left")  # one row per calendar day
-        .selectExpr("*", f"double(quantity) * least(1, {RUSH_FACTOR * usual_lines} / day_lines) AS demand")
+        .selectExpr("*", "double(quantity) * damping AS demand")
         .groupBy("id_product")
         .agg(
             F.expr("sum(if(age > 0, quantity, NULL)) AS history_qty"),
-            F.expr("sum(if(age > 0, 0, quantity)) AS actual_qty"),
-            F.expr(f"{_smoothed_rates(0, history_days)} AS rates"),
-            F.expr(f"{_smoothed_rates(horizon, history_days)} AS earlier_rates"),
-            F.expr(f"sum(if(age BETWEEN 1 AND {horizon}, demand, 0)) / {horizon} AS latest_rate"),
+            F.expr("coalesce(sum(if(age > 0, NULL, quantity)), 0) AS actual_qty"),
+            *map(F.expr, _smoothed("demand", horizon)),
         )
         .where("history_qty IS NOT NULL")
     )
-    model = _best_smoothing(histories) if history_days >= 2 * horizon else Smoothing()
+
+    half_life = HALF_LIVES[0]
+    if shop.history_days >= 2 * horizon:
+        trials = [f"{_share(shop, f'earlier_{candidate}')} * {shop.latest}D" for candidate in HALF_LIVES]
+        errors = histories.selectExpr(*(f"float(sum(abs({trial} - latest)))" for trial in trials)).first()
+        half_life = HALF_LIVES[errors.index(min(errors))]
+
     forecasts = histories.selectExpr(
         "id_product",
-        f"greatest(rates[{model.half_life}] * {model.growth * horizon}D, 0) AS forecast_qty",
-        f"double(history_qty * {horizon}) / {history_days} AS baseline_qty",
+        f"{_share(shop, f'recent_{half_life}')} * {shop.coming}D AS forecast_qty",
+        f"double(history_qty * {horizon}) / {shop.history_days} AS baseline_qty",
         f"cast(actual_qty AS {QUANTITY_SUM}) AS actual_qty",
     )
-    return forecasts, model
+    return Forecast(
+        forecasts,
+        forecasts.selectExpr(
+            f"{half_life} AS half_life",
+            "count(*) AS products",
+            "sum(abs(forecast_qty - actual_qty)) AS forecast_error",
+            "sum(abs(baseline_qty - actual_qty)) AS baseline_error",
+        ),
+    )
 
 
-def forecast_errors(forecasts: DataFrame, model: Smoothing) -> DataFrame:
-    """One row: the model's parameters, and the summed absolute errors of its forecasts and of the baseline."""
-    return forecasts.selectExpr(
-        f"{model.half_life} AS half_life",
-        f"{model.growth}D AS growth",
-        "count(*) AS products",
-        "sum(abs(forecast_qty - actual_qty)) AS forecast_error",
-        "sum(abs(baseline_qty - actual_qty)) AS baseline_error",
+def _trading_days(daily: DataFrame) -> DataFrame:
+    """Each earlier day with sales: the ``damping`` of its weight if it was a rush, and its ``lines`` so damped."""
+    days = daily.where("age > 0").groupBy("age").agg(F.expr("sum(line_count) AS all_lines"))
+    return checkpoint(
+        days.withColumn("usual", days.selectExpr("median(all_lines)").scalar())
+        .selectExpr("*", f"if(all_lines > {RUSH_FACTOR} * usual, usual / all_lines, 1) AS damping")
+        .selectExpr("age", "damping", "all_lines * damping AS lines")
     )
 
 
-def _smoothed_rates(skipped_days: int, history_days: int) -> str:
-    """An aggregate that maps each half-life to the weighted mean daily demand before the last ``skipped_days``."""
-    entries = []
-    for half_life in HALF_LIVES:
-        decay = 0.5 ** (1 / half_life)
-        all_weights = (1 - decay ** max(history_days - skipped_days, 1)) / (1 - decay)
-        weighted = f"if(age > {skipped_days}, demand * pow({decay}D, age - {skipped_days + 1}), 0)"
-        entries.append(f"{half_life}, sum({weighted}) / {all_weights}D")
-    return f"map({', '.join(entries)})"
+def _coming_lines(horizon: int) -> str:
+    """An aggregate over trading days: the lines to expect, if the shop is open as often as before."""
+    age = f"if(damping = 1 AND age <= {TREND_DAYS}, age, NULL)"
+    on_trend = f"regr_intercept(lines, {age}) - regr_slope(lines, {age}) * {(horizon - 1) / 2}"
+    per_trading_day = f"if(count({age}) >= {2 * horizon}, {on_trend}, avg(lines))"
+    return f"greatest({per_trading_day} * count(*) / max(age) * {horizon}, 0)"
 
 
-def _best_smoothing(histories: DataFrame) -> Smoothing:
-    trials = histories.selectExpr("latest_rate", "explode(earlier_rates) AS (half_life, rate)").selectExpr(
-        "*", f"explode(array({', '.join(f'{growth}D' for growth in GROWTH_FACTORS)})) AS growth"
-    )
-    errors = trials.groupBy("half_life", "growth").agg(
-        F.expr("round(sum(abs(greatest(rate * growth, 0) - latest_rate)), 6) AS error")
-    )
-    best = errors.orderBy("error", F.expr("abs(growth - 1)"), "growth", "half_life").first()
-    return Smoothing(best.half_life, best.growth)
+def _smoothed(amount: str, horizon: int) -> list[str]:
+    """Aggregates of ``amount``: its plain sum over the ``latest`` stretch, and per half-life its weighted sums up to
+    the cutoff (``recent``) and up to the start of that stretch (``earlier``).
+    """
+    sums = [f"sum(if(age BETWEEN 1 AND {horizon}, {amount}, 0)) AS latest"]
+    for name, skipped in (("recent", 0), ("earlier", horizon)):
+        sums += [
+            f"sum(if(age > {skipped}, {amount} * pow(0.5D, (age - {skipped}) / {half_life}), 0)) AS {name}_{half_life}"
+            for half_life in HALF_LIVES
+        ]
+    return sums
+
+
+def _share(shop: Row, smoothed_sum: str) -> str:
+    """A product's quantity per line of the shop, by one of the ``_smoothed`` sums; never negative or null."""
+    return f"greatest(try_divide({smoothed_sum}, {shop[smoothed_sum] or 0}D), 0)"

@@ -218,8 +218,8 @@ def demand_forecast(
     With a cutoff in the past, the table ``forecast_errors`` shows how the model fared against a flat rate.
     """
     store = Store(spark, data_dir, out_dir)
-    forecasts, model = forecast.forecast_demand(*_sales(store), parse_day(cutoff), horizon)
-    store.publish(forecasts=forecasts, forecast_errors=forecast.forecast_errors(forecasts, model))
+    forecasts, errors = forecast.forecast_demand(*_sales(store), parse_day(cutoff), horizon)
+    store.publish(forecasts=forecasts, forecast_errors=errors)
     log.info("Demand forecast: %s", store.read("forecast_errors").first())
     return store.read("forecasts")
 

@@ -1,6 +1,6 @@
-"""Jobs that read one sheet from all uploads of a kind, or from a folder of XLSX files.
+"""Jobs that only read: a published table, or one sheet from all uploads of a kind or from a folder of XLSX files.
 
-Unusable files do not stop them. They are listed, with the reason, in the table ``unusable_workbooks`` of ``out_dir``.
+Unusable files do not stop a scan. They are listed, with the reason, in the table ``unusable_workbooks`` of ``out_dir``.
 """
 
 from __future__ import annotations
@@ -11,6 +11,11 @@ from tallyhouse.sources.store import Store
 from tallyhouse.sources.workbooks import Scan, scan_by_header, scan_positional, uploads
 
 
+def published_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a table that a job has published to a folder, such as a report, a journal or a list of refusals."""
+    return Store(spark, data_dir).read(table)
+
+
 def sheet_scan_positional(
     spark: SparkSession,
     data_dir: str,

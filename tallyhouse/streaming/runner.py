@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.staging import stage
+from tallyhouse.sources import folders
 from tallyhouse.sources.store import Changes, Store
 from tallyhouse.sources.tables import Table
 
@@ -51,6 +52,9 @@ class Streams:
 
     def start(self, name: str, rows: DataFrame, step: Step, output_mode: str = "append") -> StreamingQuery:
         """Commit what ``step`` makes of each micro-batch of ``rows``."""
+        location = f"{self.store.out_dir}/_streams/{name}"
+        if name in self.store.progress and not folders.exists(self.store.spark, location):
+            raise RuntimeError(f"Stream {name} has published tables, but its checkpoint {location} is gone.")
 
         def commit_once(batch: DataFrame, batch_id: int) -> None:
             committed = self.store.progress.get(name, -1)
@@ -64,7 +68,7 @@ class Streams:
 
         return (
             rows.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", f"{self.store.out_dir}/_streams/{name}")
+            .option("checkpointLocation", location)
             .trigger(**({"processingTime": self.every} if self.every else {"availableNow": True}))
             .foreachBatch(commit_once)
             .start()

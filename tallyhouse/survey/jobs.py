@@ -10,8 +10,10 @@ import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.days import parse_day
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.keys import assign_keys, highest_key
 from tallyhouse.plans.staging import checkpoint, stage
 from tallyhouse.sources.store import Store
@@ -109,11 +111,17 @@ def roster_import(spark: SparkSession, data_dir: str, out_dir: str | None = None
     fields = ("full_name", "job_position", "department")
     forms = _pending(store, "new_employee", fields, IMPORTED_EMPLOYEES, REJECTED_EMPLOYEES)
     people, departments = intake.import_roster(forms, *_stored(store, DEPARTMENTS, EMPLOYEES), ["entry_id"])
+    imported = people.accepted
+    if store.has_written(IMPORTED_EMPLOYEES):
+        # A department that an earlier run introduced is still marked, so the journal is the same however runs divide it.
+        earlier = store.read(IMPORTED_EMPLOYEES).groupBy("dept_id").agg(F.expr("bool_or(new_department) AS introduced"))
+        marked = F.expr("new_department OR introduced IS TRUE")
+        imported = lookup(imported, earlier, "dept_id", "left").withColumn("new_department", marked)
     store.commit(
         append={
             DEPARTMENTS: departments,
             EMPLOYEES: people.accepted,
-            IMPORTED_EMPLOYEES: people.accepted,
+            IMPORTED_EMPLOYEES: imported,
             REJECTED_EMPLOYEES: people.rejected,
         }
     )
