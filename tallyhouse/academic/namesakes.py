@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.spelling import lowest_within_one_edit
-from tallyhouse.plans.staging import checkpoint
+from tallyhouse.plans.staging import checkpoint, stage
 
 
 def shared_surname_count(student: DataFrame) -> DataFrame:
@@ -62,7 +62,12 @@ def namesake_clusters(student: DataFrame) -> DataFrame:
     links = lowest_within_one_edit(spellings, "surname", f"struct(node, xxhash64({', '.join(block)}) AS part)", block)
     components = connected_components(links.selectExpr("value.part", "value.node AS high", "lowest.node AS low"))
 
-    labelled = spellings.join(components, "node", "left").selectExpr("*", "coalesce(component, node) AS cluster_id")
-    sizes = labelled.groupBy("cluster_id").agg(F.expr("sum(records) AS cluster_size")).where("cluster_size > 1")
+    labelled = stage(
+        spellings.join(components, "node", "left")
+        .where("records > 1 OR component IS NOT NULL")
+        .selectExpr(*block, "surname", "records", "coalesce(component, node) AS cluster_id")
+    )
+    sizes = labelled.groupBy("cluster_id").agg(F.expr("sum(records) AS cluster_size"))
     clustered = lookup(labelled, sizes, "cluster_id")
-    return lookup(people, clustered, [*block, "surname"]).select("id_student", "cluster_id", "cluster_size")
+    members = lookup(people, clustered, [*block, "surname"], bounded_by=labelled)
+    return members.select("id_student", "cluster_id", "cluster_size")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from tallyhouse.academic.reports import GRADES
 from tallyhouse.functions.labels import Scale
 from tallyhouse.operators.joins import lookup, with_title
 from tallyhouse.operators.ordering import rank_within, top_k
+from tallyhouse.plans.overlap import side_by_side
+from tallyhouse.plans.staging import stage
 
 TIERS = GRADES.relabelled("increased", "standard", "social_only", "none")
 # The field (applied mathematics) and form (full-time) that a shortlist is drawn from unless others are named.
@@ -56,7 +60,11 @@ def scholarship_ranking(
         .agg(F.expr("sum(count) AS group_size"))
     )
     members = _with_titles(student, directions, forms).select("id_student", *titles, "average_score")
-    worst_first = rank_within(members, titles, "average_score", F.desc("id_student"))
+    worst_first, sizes = side_by_side(
+        student.sparkSession,
+        partial(rank_within, members, titles, "average_score", F.desc("id_student")),
+        partial(stage, sizes),
+    )
     return lookup(worst_first.select("*", as_group), sizes, "study_group").selectExpr(
         *members.columns,
         "group_size - number + 1 AS place",

@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame, max_edges_in_one_task: int = MAX_EDGE
 
     Edges are ``(part, high, low)`` with ``high > low``, and no component reaches across two values of ``part``. Small
     parts are solved inside a task, in one pass. Larger ones are contracted with joins, in a number of passes that is
-    about logarithmic in the size of a component. Returns ``(node, component)`` for all nodes but the lowest of each.
+    about logarithmic in the size of a component. Returns ``(node, component)``.
     """
     edges = stage(edges)
     large_parts = edges.groupBy("part").count().where(f"count > {max_edges_in_one_task}").select("part")
@@ -50,8 +50,7 @@ def _label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         while (root[root] != root).any():
             root = root[root]
         left, right = root[left], root[right]
-    follows = nodes != nodes[root]
-    yield pa.record_batch({"node": nodes[follows], "component": nodes[root][follows]})
+    yield pa.record_batch({"node": nodes, "component": nodes[root]})
 
 
 def _contract_to_stars(edges: DataFrame) -> DataFrame:
@@ -68,7 +67,7 @@ def _contract_to_stars(edges: DataFrame) -> DataFrame:
             .distinct()
         )
         if _are_stars(edges):
-            return edges.selectExpr("high AS node", "low AS component")
+            return edges.selectExpr("high AS node", "low AS component").union(edges.selectExpr("low AS node", "low").distinct())
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

@@ -1,130 +1,184 @@
-"""Exact counts of the items that occur together in baskets of any size.
-
-All functions take ``items``: distinct, materialised ``(basket, item)`` rows of integers.
-"""
+"""Exact counts of the items that occur together in baskets of any size."""
 
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.sizes import shuffle_partitions
-from tallyhouse.plans.staging import stage
+from tallyhouse.plans.sizes import spread
+from tallyhouse.plans.staging import checkpoint, stage
 
-# The most items of one basket that are ever held in one row.
+# A basket with more lines than this is large, and its items are paired in tiles of about this size.
 TILE_SIZE = 512
 # The most large baskets per item that are probed instead of enumerated.
 MAX_PROBED_BASKETS = 32
 
 
-def item_support(items: DataFrame, min_support: int) -> DataFrame:
-    """``(item, support)`` for the items that at least ``min_support`` baskets hold."""
-    return items.groupBy("item").agg(F.expr("count(*) AS support")).where(f"support >= {min_support}")
+class _Gathered(NamedTuple):
+    """Small baskets as one row of distinct ``items`` each; large ones, if any, as distinct ``(basket, item)`` rows."""
+
+    small: DataFrame
+    large: DataFrame | None
 
 
-def frequent_pairs(items: DataFrame, min_support: int, tile_size: int = TILE_SIZE) -> DataFrame:
-    """``(a, b, support)`` with ``a < b`` for the pairs that at least ``min_support`` baskets hold.
+class Baskets:
+    """The baskets formed by ``(basket, item)`` lines of integers. A repeated line counts once.
 
-    Baskets of up to ``tile_size`` items are counted where they lie, and only partial counts are shuffled. A larger
-    basket is never gathered or paired up as a whole. A frequent pair must occur in some basket that is, for both its
-    items, outside their ``min_support - 1`` largest (the prefix filter of Chaudhuri et al., 2006). So each item is set
-    aside in its largest baskets, which are afterwards only probed for the pairs found elsewhere. What then remains of a
-    large basket is cut into tiles of bounded size that spread over all tasks.
+    Attributes:
+        count: The number of baskets.
     """
-    large_baskets = items.groupBy("basket").agg(F.expr("count(*) AS size")).where(f"size > {tile_size}")
-    if large_baskets.isEmpty():
-        return _count_in_tiles(_one_tile_each(items)).where(f"support >= {min_support}")
-
-    large = stage(lookup(items, large_baskets, "basket"))
-    set_aside = stage(
-        large.selectExpr("*", "row_number() OVER (PARTITION BY item ORDER BY size DESC, basket) AS place")
-        .where(f"place <= {min(min_support - 1, MAX_PROBED_BASKETS)}")
+
+    def __init__(self, lines: DataFrame, tile_size: int = TILE_SIZE) -> None:
+        self._lines, self._tile_size = lines, tile_size
+        self.count, largest = _sizes(lines).selectExpr("count(*)", "coalesce(max(size), 0)").first()
+        self._large_sizes = stage(_sizes(lines).where(f"size > {tile_size}")) if largest > tile_size else None
+
+    def frequent_pairs(self, min_support: int) -> DataFrame:
+        """The pairs ``a < b`` that at least ``min_support`` baskets hold, with ``support``, ``support_a``, ``support_b``."""
+        baskets = self._gather(self._lines)
+        return self._pairs(baskets, _singles(baskets, min_support), min_support)
+
+    def frequent_sets(self, min_support: int) -> DataFrame:
+        """``(itemset, support)`` for every set of items that at least ``min_support`` baskets hold.
+
+        Beyond pairs, sets grow by one item per pass. A row stands for one set in one basket and lists the items there
+        that may still extend it, so the rows stay where they are and only partial counts are shuffled. Rare items come
+        first in a set, which means that the many baskets of a best seller are never the ones extended.
+        """
+        promising = stage(self._lines.groupBy("item").count().where(f"count >= {min_support}"))
+        baskets = self._gather(lookup(self._lines, promising, "item", "left_semi"))
+        singles = _singles(baskets, min_support)
+        pairs = stage(
+            self._pairs(baskets, singles, min_support).selectExpr(
+                "array(if(support_a <= support_b, a, b)) AS itemset", "if(support_a <= support_b, b, a) AS item", "support"
+            )
+        )
+        followers = _extensions(pairs).selectExpr("itemset[0] AS item", "extensions")
+
+        levels = [singles.selectExpr("array() AS itemset", "item", "support"), pairs]
+        occurrences = _lengthen(_as_rows(baskets, pairs).selectExpr("array() AS itemset", "items"), followers)
+        while not levels[-1].isEmpty():
+            occurrences = checkpoint(_lengthen(occurrences, followers))
+            levels.append(stage(_supported(occurrences.selectExpr("itemset", "explode(items) AS item"), min_support)))
+            occurrences = lookup(occurrences, _extensions(levels[-1]), "itemset").selectExpr(
+                "itemset", "array_intersect(extensions, items) AS items"
+            )
+        return reduce(DataFrame.union, levels).selectExpr("sort_array(itemset || array(item)) AS itemset", "support")
+
+    def _gather(self, lines: DataFrame) -> _Gathered:
+        large = None
+        if self._large_sizes is not None:
+            large = stage(lookup(lines, self._large_sizes, "basket", "left_semi").select("basket", "item").distinct())
+            lines = lookup(lines, self._large_sizes, "basket", "left_anti")
+        small = spread(lines, "basket").groupBy("basket").agg(F.expr("collect_set(item) AS items"))
+        return _Gathered(checkpoint(small.select("items")), large)
+
+    def _pairs(self, baskets: _Gathered, singles: DataFrame, min_support: int) -> DataFrame:
+        """Small baskets are counted where they lie. A large basket is never gathered or paired up as a whole.
+
+        A frequent pair must occur in some basket that is, for both its items, outside their ``min_support - 1`` largest
+        (the prefix filter of Chaudhuri et al., 2006). So each item is set aside in its largest baskets, which are then
+        only probed for the pairs found elsewhere. What remains of large baskets is cut into tiles for all tasks.
+        """
+        tiles = baskets.small.selectExpr("items AS lefts", "items AS rights")
+        if baskets.large is None:
+            pairs = _supported(_meetings(tiles), min_support)
+        else:
+            set_aside = stage(_in_largest_baskets(baskets.large, min(min_support - 1, MAX_PROBED_BASKETS)))
+            remaining = stage(baskets.large.join(set_aside, ["basket", "item"], "left_anti"))
+            found = stage(_supported(_meetings(tiles.union(_cut_into_tiles(remaining, self._tile_size))), 1))
+            pairs = (
+                found.union(_probe(found, set_aside, baskets.large, min_support))
+                .groupBy("a", "b")
+                .agg(F.expr("sum(support) AS support"))
+                .where(f"support >= {min_support}")
+            )
+        for side in "ab":
+            own_support = singles.selectExpr(f"item AS {side}", f"support AS support_{side}")
+            pairs = lookup(pairs, own_support, side, keys_from=self._lines.selectExpr(f"item AS {side}"))
+        return pairs.select("a", "b", "support", "support_a", "support_b")
+
+
+def _sizes(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("basket").agg(F.expr("count(*) AS size"))
+
+
+def _supported(rows: DataFrame, min_support: int) -> DataFrame:
+    """The distinct ``rows`` that occur at least ``min_support`` times, with that number as ``support``."""
+    return rows.groupBy(rows.columns).agg(F.expr("count(*) AS support")).where(f"support >= {min_support}")
+
+
+def _singles(baskets: _Gathered, min_support: int) -> DataFrame:
+    items = baskets.small.selectExpr("explode(items) AS item")
+    return stage(_supported(items if baskets.large is None else items.union(baskets.large.select("item")), min_support))
+
+
+def _meetings(tiles: DataFrame) -> DataFrame:
+    return tiles.selectExpr("explode(lefts) AS a", "rights").selectExpr("a", "explode(rights) AS b").where("a < b")
+
+
+def _in_largest_baskets(large: DataFrame, count: int) -> DataFrame:
+    """Each item's rows in the ``count`` largest baskets that hold it. Spark trims to that many before the shuffle."""
+    return (
+        lookup(large, _sizes(large), "basket")
+        .selectExpr("*", "row_number() OVER (PARTITION BY item ORDER BY size DESC, basket) AS place")
+        .where(f"place <= {count}")
         .select("basket", "item")
     )
-    tiles = _one_tile_each(lookup(items, large_baskets, "basket", "left_anti")).union(
-        _cut_into_tiles(large.join(set_aside, ["basket", "item"], "left_anti"), tile_size)
-    )
-    found = stage(_count_in_tiles(tiles))
-    totals = found.union(_probe(found, set_aside, large)).groupBy("a", "b").agg(F.expr("sum(support) AS support"))
-    return totals.where(f"support >= {min_support}")
-
-
-def _one_tile_each(items: DataFrame) -> DataFrame:
-    baskets = _spread(items, "basket").groupBy("basket").agg(F.expr("collect_list(item) AS items"))
-    return baskets.selectExpr("items AS lefts", "items AS rights")
 
 
 def _cut_into_tiles(items: DataFrame, tile_size: int) -> DataFrame:
     """Hash each basket's items into chunks of about ``tile_size``; a tile is one chunk against another."""
     chunks = (
-        items.selectExpr("basket", "item", f"ceil(size / {tile_size}) AS chunks")
+        lookup(items, _sizes(items), "basket")
+        .selectExpr("basket", "item", f"ceil(size / {tile_size}) AS chunks")
         .groupBy("basket", "chunks", F.expr("pmod(xxhash64(item), chunks) AS chunk"))
         .agg(F.expr("collect_list(item) AS items"))
     )
     others, tile = "explode(sequence(0, chunks - 1))", ["basket", "row", "column"]
     lefts = chunks.selectExpr("basket", "chunk AS row", f"{others} AS column", "items AS lefts")
     rights = chunks.selectExpr("basket", f"{others} AS row", "chunk AS column", "items AS rights")
-    return _spread(lefts.join(rights, tile), *tile).select("lefts", "rights")
-
-
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Fix the number of tasks: counting is far more work than the bytes that adaptive execution would go by."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return spread(lefts.join(rights, tile), *tile).select("lefts", "rights")
 
 
-def _count_in_tiles(tiles: DataFrame) -> DataFrame:
-    together = tiles.selectExpr("explode(lefts) AS a", "rights").selectExpr("a", "explode(rights) AS b").where("a < b")
-    return together.groupBy("a", "b").agg(F.expr("count(*) AS support"))
-
-
-def _probe(pairs: DataFrame, set_aside: DataFrame, large: DataFrame) -> DataFrame:
-    """One row for each basket that holds one of ``pairs`` but had either of its items set aside."""
+def _probe(pairs: DataFrame, set_aside: DataFrame, large: DataFrame, min_support: int) -> DataFrame:
+    """One row for each basket that holds a pair but had either item set aside, unless the pair cannot be frequent."""
     per_item = set_aside.groupBy("item").agg(F.expr("collect_list(basket) AS baskets"))
+    probes = pairs
     for side in "ab":
-        pairs = lookup(pairs, per_item.selectExpr(f"item AS {side}", f"baskets AS baskets_{side}"), side)
-    probes = pairs.selectExpr("a", "b", "explode(array_union(baskets_a, baskets_b)) AS basket")
+        probes = lookup(probes, per_item.selectExpr(f"item AS {side}", f"baskets AS of_{side}"), side, keys_from=pairs)
+    probes = (
+        probes.selectExpr("*", "array_union(of_a, of_b) AS baskets")
+        .where(f"support + size(baskets) >= {min_support}")
+        .selectExpr("a", "b", "explode(baskets) AS basket")
+    )
     for side in "ab":
         probes = lookup(probes, large.selectExpr("basket", f"item AS {side}"), ["basket", side], "left_semi")
     return probes.selectExpr("a", "b", "1L AS support")
 
 
-def frequent_itemsets(items: DataFrame, min_support: int, tile_size: int = TILE_SIZE) -> DataFrame:
-    """``(itemset, support)`` for every set of items that at least ``min_support`` baskets hold.
+def _as_rows(baskets: _Gathered, pairs: DataFrame) -> DataFrame:
+    """Every basket as one row. A large one keeps only the items of frequent pairs, which the result itself outnumbers."""
+    if baskets.large is None:
+        return baskets.small
+    paired = pairs.selectExpr("explode(array(itemset[0], item)) AS item").distinct()
+    reduced = lookup(baskets.large, paired, "item", "left_semi").groupBy("basket").agg(F.expr("collect_list(item) AS items"))
+    return baskets.small.union(reduced.select("items"))
 
-    Sets grow one item per pass over their occurrences, ``(basket, itemset)`` rows, so no basket is ever gathered. A
-    set's items are kept rarest first, which means that the best sellers' many occurrences are never the ones extended.
-    """
-    singles = stage(item_support(items, min_support))
-    items = stage(lookup(items, singles, "item", "left_semi"))
-    pairs = frequent_pairs(items, min_support, tile_size)
-    for side in "ab":
-        pairs = pairs.join(singles.selectExpr(f"item AS {side}", f"support AS support_{side}"), side)
-    level = stage(pairs.selectExpr("if(support_a <= support_b, array(a, b), array(b, a)) AS itemset", "support"))
-
-    levels = [singles.selectExpr("array(item) AS itemset", "support")]
-    occurrences = _extend(items.selectExpr("basket", "array(item) AS itemset"), _continuations(level), items)
-    while not level.isEmpty():
-        levels.append(level)
-        # A set can only go on with an item that also follows the set without its first item.
-        tails = level.selectExpr("itemset", "slice(itemset, 2, size(itemset)) AS tail")
-        candidates = tails.join(_continuations(level).withColumnRenamed("itemset", "tail"), "tail").drop("tail")
-        occurrences = stage(_extend(occurrences, candidates, items))
-        counts = occurrences.groupBy("itemset").agg(F.expr("count(*) AS support"))
-        level = stage(counts.where(f"support >= {min_support}"))
-    return reduce(DataFrame.union, levels).selectExpr("sort_array(itemset) AS itemset", "support")
-
-
-def _continuations(level: DataFrame) -> DataFrame:
-    """The sets of ``level`` without their last item, each with the list of the last items that complete it."""
-    return level.groupBy(F.expr("slice(itemset, 1, size(itemset) - 1) AS itemset")).agg(
-        F.expr("collect_list(element_at(itemset, -1)) AS next_items")
-    )
 
+def _extensions(level: DataFrame) -> DataFrame:
+    return level.groupBy("itemset").agg(F.expr("collect_list(item) AS extensions"))
 
-def _extend(occurrences: DataFrame, candidates: DataFrame, items: DataFrame) -> DataFrame:
-    """Lengthen each occurrence by those of its set's ``next_items`` that its basket holds."""
-    probes = lookup(occurrences, candidates, "itemset").selectExpr("basket", "itemset", "explode(next_items) AS item")
-    return probes.join(items, ["basket", "item"], "left_semi").selectExpr("basket", "itemset || array(item) AS itemset")
+
+def _lengthen(occurrences: DataFrame, followers: DataFrame) -> DataFrame:
+    """Move each of a row's ``items`` into its set in turn, keeping the items that follow it in a frequent pair."""
+    chosen = occurrences.where("size(items) > 1").selectExpr("*", "explode(items) AS item")
+    return (
+        lookup(chosen, followers, "item")
+        .selectExpr("itemset || array(item) AS itemset", "array_intersect(extensions, items) AS items")
+        .where("size(items) > 0")
+    )

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.sizes import is_small, shuffle_partitions
+from tallyhouse.plans.skew import hot_key_test
 
-SAMPLE_FRACTION = 0.01
-MIN_HOT_ROWS = 5_000
-MAX_HOT_KEYS = 200
 MIN_SALTS = 64
+# A set of keys is summed up in blocks of 2^20 ids, and these in a few ranges; too many blocks give a single range.
+KEY_BLOCK_BITS = 20
+MAX_KEY_BLOCKS = 10_000
+MAX_KEY_RANGES = 16
 
 
 def lookup(
@@ -40,36 +43,40 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if bounded_by is not None and is_small(bounded_by):
         return rows.join(F.broadcast(target), keys, how)
-    if is_small(target):
-        return rows.join(target, keys, how)
-
-    types = dict(rows.dtypes)
-    key_hash = "xxhash64({})".format(", ".join(f"try_cast({key} AS {types[key]})" for key in keys))
-    hot = _hot_hashes(rows if keys_from is None else keys_from, key_hash)
-    if not hot:
+    is_hot = None if is_small(target) else hot_key_test(rows if keys_from is None else keys_from, keys)
+    if is_hot is None:
         return rows.join(target, keys, how)
 
     salts = max(MIN_SALTS, shuffle_partitions(rows.sparkSession))
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
     # The salt is a hash of the row, so a task that is run again sends every row to the same place.
     salted = rows.selectExpr("*", f"if({is_hot}, pmod(hash(*), {salts}), 0) AS _salt")
     copies = target.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_hashes(rows: DataFrame, key_hash: str) -> list[int]:
-    """The keys that would fill half a task alone, judged by a sample. A wrong guess costs time, never a row."""
-    counts = (
-        rows.selectExpr(f"{key_hash} AS key_hash")
-        .sample(SAMPLE_FRACTION, seed=0)
-        .rollup("key_hash")
-        .count()
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS + 1)
-    )
-    sampled = dict(counts)
-    half_a_task = sampled.pop(None, 0) / (2 * shuffle_partitions(rows.sparkSession))
-    return [value for value, count in sampled.items() if count >= max(half_a_task, MIN_HOT_ROWS * SAMPLE_FRACTION)]
+def near_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Narrow a large table to the ranges in which the integer ``key`` occurs in ``wanted``, ahead of joining the two.
+
+    Ids are issued in time order, so for the ids of one day or one batch this lets the Parquet reader skip nearly all of
+    the history.
+    """
+    if is_small(rows):
+        return rows
+    wanted = wanted.where(f"{key} IS NOT NULL")
+    blocks = wanted.groupBy(F.shiftright(key, KEY_BLOCK_BITS)).agg(F.min(key), F.max(key)).take(MAX_KEY_BLOCKS + 1)
+    if len(blocks) > MAX_KEY_BLOCKS:
+        blocks = wanted.select(F.lit(0), F.min(key), F.max(key)).take(1)
+    ranges = _merge_closest(sorted(block[1:] for block in blocks), MAX_KEY_RANGES)
+    return rows.where(" OR ".join(f"({key} >= {low}L AND {key} <= {high}L)" for low, high in ranges) or "false")
+
+
+def _merge_closest(ranges: list[tuple[int, int]], count: int) -> list[tuple[int, int]]:
+    """Cover sorted, disjoint ``ranges`` with at most ``count`` ranges, leaving out the widest gaps."""
+    if len(ranges) <= count:
+        return ranges
+    widest_first = sorted(range(1, len(ranges)), key=lambda index: ranges[index - 1][1] - ranges[index][0])
+    cuts = [0, *sorted(widest_first[: count - 1]), len(ranges)]
+    return [(ranges[start][0], ranges[end - 1][1]) for start, end in pairwise(cuts)]
 
 
 def first_match(rows: DataFrame, table: DataFrame, *, on: str, column: str, key: str, into: str) -> DataFrame:

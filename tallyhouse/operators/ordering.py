@@ -4,7 +4,10 @@ A window sends each group to a single task. Here the rows are instead cut by ran
 sort order, so a large group spans many slices. Each slice is windowed alone. Only its last group can continue in the
 next slice, so one row per slice is enough to carry results forward.
 
-Slice borders come from a sample and would differ between two evaluations, so the slices are checkpointed.
+Slice borders come from a sample and would differ between two evaluations, so the slices are checkpointed. Where
+groups are usually small, pass the table that they stem from as ``keys_from``: unless a sample of it shows a hot group, a
+plain window saves that effort.
+
 ``order`` must tell all rows of a group apart. Null values in ``by`` form a group like any other.
 """
 
@@ -17,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from tallyhouse.plans.sizes import is_small, shuffle_partitions
+from tallyhouse.plans.skew import hot_key_test
 from tallyhouse.plans.staging import checkpoint
 
 Order = Sequence[str | Column]
@@ -37,8 +42,12 @@ def number_rows(rows: DataFrame, name: str, order: Order, start: int = 1) -> Dat
     return slices.withColumn(name, F.expr(f"{slice_start} + _spot % {1 << 33}")).drop("_slice", "_spot")
 
 
-def number_within(rows: DataFrame, name: str, by: Sequence[str], order: Order) -> DataFrame:
+def number_within(
+    rows: DataFrame, name: str, by: Sequence[str], order: Order, *, keys_from: DataFrame | None = None
+) -> DataFrame:
     """Number the rows of each group in ``order`` from 1."""
+    if _no_hot_group(keys_from, by):
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint"))
     slices, window = _slice(rows, by, order)
     local = checkpoint(slices.withColumn("_number", F.row_number().over(window)))
     carried = _carry(local, local, by, "sum", "_number", "_before")
@@ -46,13 +55,24 @@ def number_within(rows: DataFrame, name: str, by: Sequence[str], order: Order) -
 
 
 def rank_within(
-    rows: DataFrame, by: Sequence[str], value: str, tiebreak: str | Column, descending: bool = False
+    rows: DataFrame,
+    by: Sequence[str],
+    value: str,
+    tiebreak: str | Column,
+    descending: bool = False,
+    *,
+    bounded_by: DataFrame | None = None,
 ) -> DataFrame:
     """Order each group by ``value``, then ``tiebreak``, and add ``number`` and ``rank``.
 
     ``number`` counts from 1 without gaps. ``rank`` is the lowest number among the group's rows of equal value.
+    ``bounded_by`` is a table that no group outgrows; if it is small, a plain window does.
     """
     direction = F.desc(value) if descending else F.asc(value)
+    if bounded_by is not None and is_small(bounded_by):
+        groups = Window.partitionBy(*by)
+        number, rank = F.row_number().over(groups.orderBy(direction, tiebreak)), F.rank().over(groups.orderBy(direction))
+        return rows.withColumns({"number": number.cast("bigint"), "rank": rank.cast("bigint")})
     slices, window = _slice(rows, by, [direction, tiebreak])
     local = checkpoint(
         slices.withColumn("_number", F.row_number().over(window)).withColumn(
@@ -80,10 +100,20 @@ def running_sums(rows: DataFrame, by: Sequence[str], order: Order, **values: str
     return carried.selectExpr(*rows.columns, *(f"{name} + coalesce(_{name}_before, 0) AS {name}" for name in values))
 
 
-def with_previous(rows: DataFrame, name: str, columns: Sequence[str], by: Sequence[str], order: Order) -> DataFrame:
+def with_previous(
+    rows: DataFrame,
+    name: str,
+    columns: Sequence[str],
+    by: Sequence[str],
+    order: Order,
+    *,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
     """Add a struct with the ``columns`` of the group's preceding row; null for its first row."""
-    slices, window = _slice(rows, by, order)
     own = f"struct({', '.join(columns)})"
+    if _no_hot_group(keys_from, by):
+        return rows.withColumn(name, F.lag(F.expr(own)).over(Window.partitionBy(*by).orderBy(*order)))
+    slices, window = _slice(rows, by, order)
     local = checkpoint(slices.withColumn("_previous", F.lag(F.expr(own)).over(window)))
     carried = _carry(local, local, by, "last", own, "_before")
     return carried.selectExpr(*rows.columns, f"coalesce(_previous, _before) AS {name}")
@@ -96,12 +126,17 @@ def top_k(rows: DataFrame, name: str, k: int, *order: str) -> DataFrame:
     return lined_up.selectExpr("posexplode(entries.entry)").selectExpr(f"pos + 1 AS {name}", "col.*")
 
 
+def _no_hot_group(keys_from: DataFrame | None, by: Sequence[str]) -> bool:
+    return keys_from is not None and hot_key_test(keys_from, by) is None
+
+
 def _slice(rows: DataFrame, by: Sequence[str], order: Order) -> tuple[DataFrame, WindowSpec]:
     """Cut ``rows`` into slices with their first and last rows marked; also give the window of a group in a slice."""
     whole_slice = Window.partitionBy("_slice").orderBy(*by, *order)
     slices = (
         rows.repartitionByRange(*by, *order)
         .selectExpr("*", "spark_partition_id() AS _slice")
+        .repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
         .withColumns(
             {
                 "_opens": F.lag("_slice").over(whole_slice).isNull(),

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.plans.sizes import spread
+
 
 def lowest_within_one_edit(rows: DataFrame, text: str, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Link texts that differ by one inserted, deleted or replaced code point. ``(*by, text)`` must be unique.
@@ -18,9 +20,15 @@ def lowest_within_one_edit(rows: DataFrame, text: str, value: str, by: Sequence[
     Returns distinct ``(value, lowest)``: a row's ``value``, and a lower one that is the lowest under one of its patterns.
     These links connect the same rows as all one-edit pairs would, and include each row's lowest neighbour.
     """
-    around_gap = [*by, f"left({text}, int(gap DIV 2))", f"substring({text}, int((gap + 1) DIV 2) + 1)"]
-    patterns = rows.selectExpr("*", f"explode(sequence(0, 2 * length({text}))) AS gap").selectExpr(
-        f"{value} AS value", *(f"xxhash64({half}, {', '.join(around_gap)}) AS hash_{half}" for half in (0, 1))
+    halves = (0, 1)
+    around_gap = "left(text, int(gap DIV 2)), substring(text, int((gap + 1) DIV 2) + 1)"
+    seeded = rows.selectExpr(
+        f"{text} AS text", f"{value} AS value", *(f"xxhash64({', '.join([str(half), *by])}) AS seed_{half}" for half in halves)
+    )
+    patterns = (
+        spread(seeded, "seed_0", "text")
+        .selectExpr("*", "explode(sequence(0, 2 * length(text))) AS gap")
+        .selectExpr("value", *(f"xxhash64(seed_{half}, {around_gap}) AS hash_{half}" for half in halves))
     )
     linked = patterns.selectExpr("value", "min(value) OVER (PARTITION BY hash_0, hash_1) AS lowest")
     return linked.where("lowest < value").distinct()

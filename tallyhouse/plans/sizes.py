@@ -19,3 +19,8 @@ def is_small(rows: DataFrame) -> bool:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks after a shuffle, before adaptive execution merges small ones."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash ``rows`` over all tasks, ahead of work that is far heavier than the bytes adaptive execution would go by."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.itemsets import frequent_itemsets, frequent_pairs, item_support
-from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.staging import stage
+from tallyhouse.operators.itemsets import Baskets
 
 
 def basket_pairs(sale_items: DataFrame, min_baskets: int = 3) -> DataFrame:
@@ -14,35 +12,28 @@ def basket_pairs(sale_items: DataFrame, min_baskets: int = 3) -> DataFrame:
 
     ``lift`` tells how much more often they meet than two independent products would.
     """
-    items, basket_count = _baskets(sale_items)
-    support = item_support(items, min_baskets)
-    pairs = frequent_pairs(items, min_baskets)
-    for side in "ab":
-        own_support = support.selectExpr(f"item AS {side}", f"support AS baskets_{side}")
-        pairs = lookup(pairs, own_support, side, keys_from=items.selectExpr(f"item AS {side}"))
-    return pairs.selectExpr(
+    baskets = _baskets(sale_items)
+    return baskets.frequent_pairs(min_baskets).selectExpr(
         "a AS product_a",
         "b AS product_b",
         "support AS together",
-        "baskets_a",
-        "baskets_b",
-        f"support * {basket_count}D / (double(baskets_a) * baskets_b) AS lift",
+        "support_a AS baskets_a",
+        "support_b AS baskets_b",
+        f"support * {baskets.count}D / (double(support_a) * support_b) AS lift",
     )
 
 
 def frequent_baskets(sale_items: DataFrame, min_baskets: int = 10, one_in: int = 1000) -> DataFrame:
     """All sets of products, of any size, held by at least ``min_baskets`` baskets and by one basket in ``one_in``."""
-    items, basket_count = _baskets(sale_items)
-    min_support = max(min_baskets, (basket_count + one_in - 1) // one_in)
-    return frequent_itemsets(items, min_support).selectExpr(
+    baskets = _baskets(sale_items)
+    min_support = max(min_baskets, (baskets.count + one_in - 1) // one_in)
+    return baskets.frequent_sets(min_support).selectExpr(
         "array_join(cast(itemset AS array<string>), ',') AS product_ids",
         "size(itemset) AS set_size",
         "support AS baskets",
-        f"try_divide(support, {basket_count}) AS support",
+        f"try_divide(support, {baskets.count}) AS support",
     )
 
 
-def _baskets(sale_items: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct ``(basket, item)`` rows and the number of baskets."""
-    items = stage(sale_items.where("quantity > 0").selectExpr("id_check AS basket", "id_product AS item").distinct())
-    return items, items.select("basket").distinct().count()
+def _baskets(sale_items: DataFrame) -> Baskets:
+    return Baskets(sale_items.where("quantity > 0").selectExpr("id_check AS basket", "id_product AS item"))

@@ -48,25 +48,20 @@ def first_checkouts(cart_events: DataFrame) -> DataFrame:
 
 def counted_adds(cart_events: DataFrame) -> DataFrame:
     """The adds before their cart's checkout, with that checkout if there is one, and whether they were ``removed``."""
-    checkouts = first_checkouts(cart_events)
+    presses = lookup(_presses(cart_events), first_checkouts(cart_events), "cart_id", "left", keys_from=cart_events).where(
+        "checkout_id IS NULL OR event_id < checkout_id"
+    )
+    removals = presses.where("kind = 'remove'").groupBy("cart_id", "line_no").agg(F.expr("max(event_id) AS removal"))
+    adds = lookup(_adds(presses), removals, ["cart_id", "line_no"], "left", bounded_by=cart_events, keys_from=cart_events)
+    return adds.selectExpr("* EXCEPT (removal)", "(removal > event_id) IS TRUE AS removed")
 
-    def before_checkout(events: DataFrame) -> DataFrame:
-        joined = lookup(events, checkouts, "cart_id", "left", keys_from=cart_events)
-        return joined.where("checkout_id IS NULL OR event_id < checkout_id")
 
-    removes = cart_events.where("kind = 'remove' AND line_no IS NOT NULL").select("event_id", "cart_id", "line_no")
-    removals = before_checkout(removes.distinct()).groupBy("cart_id", "line_no").agg(F.expr("max(event_id) AS removal"))
-    adds = lookup(before_checkout(_adds(cart_events)), removals, ["cart_id", "line_no"], "left", keys_from=cart_events)
-    return adds.selectExpr("* EXCEPT (removal)", "(removal > event_id) IS TRUE AS removed")
+def _presses(cart_events: DataFrame) -> DataFrame:
+    return cart_events.drop("ts").distinct()
 
 
-def _adds(cart_events: DataFrame) -> DataFrame:
-    return (
-        cart_events.where("kind = 'add'")
-        .selectExpr("event_id", "cart_id", "line_no", "id_product", "typed_quantity")
-        .distinct()
-        .selectExpr("*", f"{to_decimal('typed_quantity', QUANTITY)} AS quantity")
-    )
+def _adds(presses: DataFrame) -> DataFrame:
+    return presses.where("kind = 'add'").selectExpr("*", f"{to_decimal('typed_quantity', QUANTITY)} AS quantity")
 
 
 def judge_adds(adds: DataFrame, products: DataFrame, cart_events: DataFrame) -> DataFrame:
@@ -83,7 +78,7 @@ def judge_adds(adds: DataFrame, products: DataFrame, cart_events: DataFrame) ->
 def sale_line_validate(cart_events: DataFrame, products: DataFrame) -> DataFrame:
     """The outcome of every add, whatever became of its cart. Accepted adds are named and priced."""
     priced = {"name_product": "name_product", "price": "price", "line_total": f"cast(price * quantity AS {AMOUNT})"}
-    return judge_adds(_adds(cart_events), products, cart_events).selectExpr(
+    return judge_adds(_adds(_presses(cart_events)), products, cart_events).selectExpr(
         "event_id",
         "cart_id",
         "id_product",
@@ -108,7 +103,7 @@ def cart_contents(cart_events: DataFrame, products: DataFrame) -> DataFrame:
     lines = cart_lines(cart_events, products).selectExpr(
         "event_id", "cart_id", *details, "checkout_id IS NOT NULL AS checked_out"
     )
-    return number_within(lines, "place", ["cart_id"], ["event_id"]).selectExpr(
+    return number_within(lines, "place", ["cart_id"], ["event_id"], keys_from=cart_events).selectExpr(
         "event_id", "cart_id", "int(place) AS place", *details, "checked_out"
     )
 

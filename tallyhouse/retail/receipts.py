@@ -7,16 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.formatting import money_text, quantity_text
+from tallyhouse.functions.formatting import fill_in, money_text, quantity_text
 from tallyhouse.functions.parsing import to_day
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.keys import assign_keys
+from tallyhouse.plans.sizes import is_small, spread
 from tallyhouse.plans.staging import checkpoint
 from tallyhouse.retail.sales import dated_receipts, receipt_sums
 
 # The wording of a printed receipt: one item line, and the heading and total around the item lines.
-ITEM_FORMAT = "%s — %s шт. × %s = %s руб."
-RECEIPT_FORMAT = "Чек №%s\nДата: %s\n\n%s\n\nИТОГО: %s руб."
+ITEM_FORMAT = "{name} — {quantity} шт. × {price} = {amount} руб."
+RECEIPT_FORMAT = "Чек №{number}\nДата: {time}\n\n{items}\n\nИТОГО: {total} руб."
 # A page covers 2^14 consecutive sale ids, and so has at most that many lines.
 PAGE_BITS = 14
 # A quantile's rank is off by at most the inverse of this.
@@ -33,11 +34,23 @@ def receipt_pages(sale_items: DataFrame, products: DataFrame, page_bits: int = P
 
     Read in order of ``page``, they list the items as sold. This is the form for a receipt too long for one value.
     """
-    numbers = [quantity_text("quantity"), money_text("price"), money_text("quantity * price")]
+    line = fill_in(
+        ITEM_FORMAT,
+        name="name_product",
+        quantity=quantity_text("quantity"),
+        price=money_text("price"),
+        amount=money_text("quantity * price"),
+    )
+    lines = sale_items.selectExpr("*", f"shiftright(id_sale, {page_bits}) AS page")
+    catalog = products.select("id_product", "name_product", "price")
+    if is_small(catalog):
+        # Broadcast names are attached after the shuffle, which then moves only numbers.
+        named = spread(lines, "id_check", "page").join(F.broadcast(catalog), "id_product")
+    else:
+        named = spread(lookup(lines, catalog, "id_product"), "id_check", "page")
     return (
-        lookup(sale_items, products.select("id_product", "name_product", "price"), "id_product")
-        .withColumn("line", F.format_string(ITEM_FORMAT, "name_product", *map(F.expr, numbers)))
-        .groupBy("id_check", F.expr(f"shiftright(id_sale, {page_bits}) AS page"))
+        named.selectExpr("*", f"{line} AS line")
+        .groupBy("id_check", "page")
         .agg(
             F.expr(r"array_join(sort_array(collect_list(struct(id_sale, line))).line, '\n') AS page_text"),
             F.expr("sum(quantity * price) AS page_sum"),
@@ -60,8 +73,8 @@ def receipt_text(
             F.expr(f"{money_text('sum(page_sum)')} AS total"),
         )
     )
-    text = F.format_string(RECEIPT_FORMAT, "id_check", "created_at", "body", "total")
-    return bodies.join(receipts, "id_check").select("id_check", text.alias("receipt_text"))
+    text = fill_in(RECEIPT_FORMAT, number="id_check", time="created_at", items="body", total="total")
+    return bodies.join(receipts, "id_check").selectExpr("id_check", f"{text} AS receipt_text")
 
 
 def receipt_quantiles(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup, with_title
 from tallyhouse.operators.ordering import rank_within, running_sums
 from tallyhouse.plans.staging import checkpoint
-from tallyhouse.retail.sales import dated_receipts, product_sales, receipt_sums, sold_quantities
+from tallyhouse.retail.sales import dated_receipts, product_sales, receipt_sums, sales_between, sold_quantities
 from tallyhouse.retail.tables import AMOUNT, QUANTITY_SUM
 
 _MONTH = "trunc(sale_day, 'month') AS sale_month"
@@ -22,21 +22,22 @@ def daily_product_revenue(
     sale_items: DataFrame, receipts: DataFrame, products: DataFrame, day: date | None = None
 ) -> DataFrame:
     """Quantity, revenue and rank by revenue per day and product name, for all days or just one."""
-    by_name = _by_day_and_name(sale_items, dated_receipts(receipts, day, day), products)
-    ranked = rank_within(by_name, ["sale_day"], "total_sum", "name_product", descending=True)
+    by_name = _by_day_and_name(sale_items, receipts, products, day)
+    ranked = rank_within(by_name, ["sale_day"], "total_sum", "name_product", descending=True, bounded_by=products)
     return ranked.selectExpr(*by_name.columns, "rank AS revenue_rank")
 
 
 def day_report(sale_items: DataFrame, receipts: DataFrame, products: DataFrame, day: date) -> DataFrame:
     """One day's 'product' lines by name, and a 'total' line that is there even if nothing was sold."""
-    by_name = checkpoint(_by_day_and_name(sale_items, dated_receipts(receipts, day, day), products))
+    by_name = checkpoint(_by_day_and_name(sale_items, receipts, products, day))
     return by_name.selectExpr("sale_day", "'product' AS line_kind", "name_product", "total_qty", "total_sum").union(
         by_name.selectExpr(f"date '{day}'", "'total'", "NULL", "NULL", "coalesce(sum(total_sum), 0)")
     )
 
 
-def _by_day_and_name(sale_items: DataFrame, dated: DataFrame, products: DataFrame) -> DataFrame:
+def _by_day_and_name(sale_items: DataFrame, receipts: DataFrame, products: DataFrame, day: date | None) -> DataFrame:
     """Ids that share a name merge, each at its own price."""
+    sale_items, dated = sales_between(sale_items, receipts, day, day) if day else (sale_items, dated_receipts(receipts))
     return (
         product_sales(sale_items, dated)
         .join(products, "id_product")

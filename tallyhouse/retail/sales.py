@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import to_day
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, near_keys
+from tallyhouse.plans.sizes import is_small
+from tallyhouse.plans.staging import stage
 
 
 def dated_receipts(receipts: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
@@ -33,6 +35,17 @@ def dated_receipts(receipts: DataFrame, first: date | None = None, last: date |
     )
 
 
+def sales_between(sale_items: DataFrame, receipts: DataFrame, first: date, last: date) -> tuple[DataFrame, DataFrame]:
+    """The stretch of ``sale_items`` that holds the lines of a few days, and the dated receipts of those days.
+
+    Joining the two costs in proportion to these days and not to the whole history.
+    """
+    dated = dated_receipts(receipts, first, last)
+    if not is_small(receipts):
+        dated = stage(dated)
+    return near_keys(sale_items, dated, "id_check"), dated
+
+
 def product_sales(sale_items: DataFrame, receipts: DataFrame, period: str = "sale_day") -> DataFrame:
     """``line_count`` and ``quantity`` per product id and value of the receipts' column ``period``."""
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.parsing import to_decimal, to_integer
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.staging import checkpoint
-from tallyhouse.retail.sales import dated_receipts
+from tallyhouse.retail.sales import dated_receipts, sales_between
 from tallyhouse.retail.tables import QUANTITY, QUANTITY_SUM
 from tallyhouse.sources.tables import submitted
 
@@ -84,22 +84,29 @@ def stockout_spells(
 
     Only the days on which a product runs out or comes back are looked at; products are never expanded to a calendar.
     """
-    closings = checkpoint(
-        stock_ledger(products, form_entries, sale_items, receipts).selectExpr(
-            "id_product", "ledger_day", "closing_stock <= 0 AS is_out"
+    by_day = "OVER (PARTITION BY id_product ORDER BY ledger_day)"
+    # Beside its turns, each product keeps its first and last day, since these span the period.
+    key_days = checkpoint(
+        stock_ledger(products, form_entries, sale_items, receipts)
+        .selectExpr(
+            "id_product",
+            "ledger_day",
+            "closing_stock <= 0 AS is_out",
+            "closing_stock - delivered + sold <= 0 AS was_out",
+            f"lag(ledger_day) {by_day} IS NULL OR lead(ledger_day) {by_day} IS NULL AS is_outermost",
         )
+        .where("is_out != was_out OR is_outermost")
     )
-    # The opening state has no day, which sorts first.
-    states = closings.union(products.selectExpr("id_product", "NULL", "stock <= 0"))
-    by_day = "OVER (PARTITION BY id_product ORDER BY ledger_day)"
+    period = key_days.selectExpr("struct(min(ledger_day) AS first_day, max(ledger_day) AS last_day)").scalar()
+    # A product that starts without stock runs out on a null day, which sorts first.
     turns = (
-        states.selectExpr("*", f"lag(is_out, 1, false) {by_day} AS was_out")
-        .where("is_out != was_out")
-        .selectExpr("*", f"lead(ledger_day) {by_day} AS next_turn")
+        key_days.where("is_out != was_out")
+        .select("id_product", "ledger_day", "is_out")
+        .union(products.where("stock <= 0").selectExpr("id_product", "NULL", "true"))
     )
-    period = closings.selectExpr("struct(min(ledger_day) AS first_day, max(ledger_day) AS last_day)").scalar()
     return (
-        turns.where("is_out")
+        turns.selectExpr("*", f"lead(ledger_day) {by_day} AS next_turn")
+        .where("is_out")
         .withColumn("period", period)
         .selectExpr(
             "id_product",
@@ -124,12 +131,11 @@ def reorder_list(
 
     Their stock is the booked stock plus all deliveries minus all sales, dated or not.
     """
-    recent_receipts = dated_receipts(receipts, day - timedelta(recent_days - 1), day)
-    sales = lookup(sale_items, recent_receipts, "id_check", "left").selectExpr(
-        "id_product", "-quantity AS change", "if(sale_day IS NULL, NULL, quantity) AS recent"
-    )
+    recent_lines = lookup(*sales_between(sale_items, receipts, day - timedelta(recent_days - 1), day), "id_check")
     return (
-        sales.union(usable_deliveries(form_entries).selectExpr("id_product", "quantity", "NULL"))
+        sale_items.selectExpr("id_product", "-quantity AS change", "NULL AS recent")
+        .union(usable_deliveries(form_entries).selectExpr("id_product", "quantity", "NULL"))
+        .union(recent_lines.selectExpr("id_product", "NULL", "quantity"))
         .groupBy("id_product")
         .agg(F.expr("sum(change) AS change"), F.expr(f"cast(sum(recent) AS {QUANTITY_SUM}) AS recent_sold"))
         .join(products, "id_product")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import from_cell, to_whole_number
 from tallyhouse.operators.merge import insert_ignore
-from tallyhouse.plans.staging import checkpoint, stage
+from tallyhouse.plans.staging import stage
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.workbooks import QUARANTINE, Scan, decode, split_decoded, uploads
@@ -136,7 +136,8 @@ def load_workbooks(store: Store, layout: Layout, tables: Sequence[Table] | None
         workbooks = workbooks.join(pending, "file_id", "left_semi")
 
     rows, unusable = validate_sheets(workbooks, layout, tables)
-    decided = checkpoint(decide_rows(store.unseen(rows, LOADED_SHEETS, LOADED_SHEETS.key), stored_keys(store, tables)))
+    rows = store.unseen(rows, LOADED_SHEETS, LOADED_SHEETS.key)
+    decided = stage(decide_rows(rows, stored_keys(store, tables)).hint("rebalance"))
     loaded = decided.where("outcome IN ('loaded', 'generated')")
     store.commit(
         append={

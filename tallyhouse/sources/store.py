@@ -51,6 +51,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> None:
         self.spark = spark
+        self._inputs: dict[tuple[Table, str], DataFrame] = {}
         self._lock = threading.RLock()
         self._data_dir = folders.absolute(spark, str(data_dir))
         self._out_dir = folders.absolute(spark, str(out_dir)) if out_dir else None
@@ -161,7 +162,10 @@ class Store:
     def _read_input(self, table: Table, folder: str) -> DataFrame:
         if table.in_lookups:
             return self._read_input(LOOKUPS, folder).where(f"list_name = '{table.name}'").selectExpr(*table.columns)
-        return self.spark.read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet")
+        # Each input is listed once, so a job sees the same files throughout even while more arrive.
+        if (table, folder) not in self._inputs:
+            self._inputs[table, folder] = self.spark.read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet")
+        return self._inputs[table, folder]
 
     def _read_parts(self, entry: _Entry, parts: Sequence[str]) -> DataFrame:
         table = entry.table

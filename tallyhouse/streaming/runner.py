@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, near_keys
 from tallyhouse.plans.staging import stage
 from tallyhouse.sources import folders
 from tallyhouse.sources.store import Changes, Store
@@ -26,9 +26,6 @@ from tallyhouse.sources.tables import Table
 Step = Callable[[DataFrame], Mapping[str, Changes]]
 
 FILES_PER_BATCH = 1_000
-# A batch's keys are described by one range per block of 2^20 ids, if there are at most this many blocks.
-KEY_BLOCK_BITS = 20
-MAX_KEY_RANGES = 32
 
 
 @dataclass(frozen=True)
@@ -91,17 +88,10 @@ def wait_for(*queries: StreamingQuery) -> None:
 
 
 def remembered(store: Store, table: Table, batch: DataFrame, key: str) -> DataFrame:
-    """The rows that ``table`` already holds for the values of the integer column ``key`` in ``batch``.
-
-    Ids are issued in time order, so the range filter lets the Parquet reader skip nearly all of the history.
-    """
+    """The rows that ``table`` already holds for the values of the integer column ``key`` in ``batch``."""
     if not store.has(table):
         return table.empty(store.spark)
-    blocks = batch.groupBy(F.shiftright(key, KEY_BLOCK_BITS)).agg(F.min(key), F.max(key)).take(MAX_KEY_RANGES + 1)
-    if len(blocks) > MAX_KEY_RANGES:
-        blocks = batch.select(F.lit(0), F.min(key), F.max(key)).take(1)
-    in_range = " OR ".join(f"({key} >= {lowest}L AND {key} <= {highest}L)" for _, lowest, highest in blocks) or "false"
-    return stage(lookup(store.read(table).where(in_range), batch.select(key).distinct(), key, "left_semi"))
+    return stage(lookup(near_keys(store.read(table), batch, key), batch.select(key).distinct(), key, "left_semi"))
 
 
 def add_to_totals(store: Store, table: Table, changes: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.joins import with_title
+from tallyhouse.operators.joins import near_keys, with_title
 from tallyhouse.plans.staging import stage
 from tallyhouse.sources.store import Changes, Store
 from tallyhouse.sources.tables import Table
@@ -42,7 +42,7 @@ def attempt_scores_stream(
 
 
 def _update_scores(store: Store, batch: DataFrame) -> dict[str, Changes]:
-    arrived, scores = _score_touched_attempts(store, batch, LIVE_ANSWERS)
+    arrived, _, scores = _score_touched_attempts(store, batch, LIVE_ANSWERS)
     return {"upsert": {LIVE_SCORES: scores}, "append": {LIVE_ANSWERS: arrived}}
 
 
@@ -62,8 +62,8 @@ def department_stress_stream(
 
 def _update_weeks(store: Store, batch: DataFrame) -> dict[str, Changes]:
     """A rescored attempt first takes back what it added before, so a week is never summed up anew."""
-    arrived, scores = _score_touched_attempts(store, batch, WEEKLY_ANSWERS)
-    placed = employee_scores(scores, store.read(ATTEMPTS), store.read(EMPLOYEES))
+    arrived, attempts, scores = _score_touched_attempts(store, batch, WEEKLY_ANSWERS)
+    placed = employee_scores(scores, attempts, store.read(EMPLOYEES))
     scored = stage(
         with_title(placed, store.read(DEPARTMENTS), "dept_id", "department").selectExpr(
             "log_id", "dept_id", "trunc(date(date_passed), 'week') AS week_start", "total_points"
@@ -86,9 +86,9 @@ def _update_weeks(store: Store, batch: DataFrame) -> dict[str, Changes]:
     return {"upsert": {WEEKLY_ATTEMPTS: scored, WEEKLY_STRESS: weeks}, "append": {WEEKLY_ANSWERS: arrived}}
 
 
-def _score_touched_attempts(store: Store, batch: DataFrame, history: Table) -> tuple[DataFrame, DataFrame]:
-    """The answers of ``batch`` that are worth remembering, and the current scores of the attempts they belong to."""
-    questions = store.read(QUESTIONS)
-    arrived = stage(earliest_answers(batch, questions), store.spark)
+def _score_touched_attempts(store: Store, batch: DataFrame, history: Table) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The answers of ``batch`` worth remembering, the attempts around theirs, and the current scores of theirs."""
+    arrived = stage(earliest_answers(batch), store.spark)
     answers = arrived.unionByName(remembered(store, history, arrived, "log_id"))
-    return arrived, attempt_scores(answers, store.read(ATTEMPTS), questions)
+    attempts = near_keys(store.read(ATTEMPTS), arrived.selectExpr("log_id AS id_log"), "id_log")
+    return arrived, attempts, attempt_scores(answers, attempts, store.read(QUESTIONS))

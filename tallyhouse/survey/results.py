@@ -151,7 +151,8 @@ def retake_changes(scores: DataFrame, attempts: DataFrame, risk: Scale = RISK) -
         .where("emp_id IS NOT NULL AND test_id IS NOT NULL")
         .selectExpr("log_id", "emp_id", "test_id", "date_passed", "total_points")
     )
-    paired = with_previous(sittings, "previous", ["log_id", "total_points"], ["emp_id", "test_id"], ["date_passed", "log_id"])
+    by, order = ["emp_id", "test_id"], ["date_passed", "log_id"]
+    paired = with_previous(sittings, "previous", ["log_id", "total_points"], by, order, keys_from=attempts)
     return paired.where("previous IS NOT NULL").select(
         "log_id",
         "emp_id",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import Scale
 from tallyhouse.operators.joins import lookup
+from tallyhouse.plans.sizes import is_small
 
 LOWEST_ANSWER = 1
 HIGHEST_ANSWER = 5
@@ -33,16 +34,10 @@ def numbered_questions(questions: DataFrame) -> DataFrame:
     )
 
 
-def earliest_answers(answers: DataFrame, questions: DataFrame) -> DataFrame:
-    """The earliest answer on the scale for each attempt id and place that some test has.
-
-    This leaves an attempt no more rows than the longest test has questions, however often its buttons were pressed, so
-    later joins and windows by attempt have no hot key.
-    """
-    longest_test = question_counts(questions).selectExpr("max(question_count)").scalar()
+def earliest_answers(answers: DataFrame) -> DataFrame:
+    """The earliest answer on the scale for each attempt id and place."""
     return (
         answers.where(f"answer_value BETWEEN {LOWEST_ANSWER} AND {HIGHEST_ANSWER} AND seq >= 1")
-        .where(F.col("seq") <= longest_test)
         .groupBy("log_id", "seq")
         .agg(F.expr("min(struct(ts, answer_value)) AS earliest"))
         .selectExpr("log_id", "seq", "earliest.answer_value", "earliest.ts")
@@ -51,8 +46,12 @@ def earliest_answers(answers: DataFrame, questions: DataFrame) -> DataFrame:
 
 def counted_answers(answers: DataFrame, attempts: DataFrame, questions: DataFrame) -> DataFrame:
     """The answer that counts for each attempt and question, with the attempt's columns and its ``question_count``."""
-    logged = earliest_answers(answers, questions).join(attempts.withColumnRenamed("id_log", "log_id"), "log_id")
-    return lookup(logged, question_counts(questions), "test_id", keys_from=attempts).where("seq <= question_count")
+    lengths = question_counts(questions)
+    if not is_small(attempts):
+        # The join shuffles. However often its buttons were pressed, an attempt brings no more rows than a test has.
+        answers = answers.where(F.col("seq") <= lengths.selectExpr("max(question_count)").scalar())
+    logged = earliest_answers(answers).join(attempts.withColumnRenamed("id_log", "log_id"), "log_id")
+    return lookup(logged, lengths, "test_id", keys_from=attempts).where("seq <= question_count")
 
 
 def attempt_scores(answers: DataFrame, attempts: DataFrame, questions: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.itemsets import frequent_itemsets, frequent_pairs
+from tallyhouse.operators.itemsets import Baskets
 from tallyhouse.operators.joins import first_match, lookup
 from tallyhouse.operators.keys import assign_keys, get_or_create
 from tallyhouse.operators.merge import insert_ignore
@@ -113,7 +113,7 @@ def lowest_of_components(edges) -> dict:
     while apart := [(a, b) for a, b in edges if lowest[a] != lowest[b]]:
         for a, b in apart:
             lowest[a] = lowest[b] = min(lowest[a], lowest[b])
-    return {node: root for node, root in lowest.items() if node != root}
+    return lowest
 
 
 @pytest.mark.parametrize("limit", [20, 1000])
@@ -147,19 +147,21 @@ def random_baskets() -> set[tuple[int, int]]:
 def test_pairs_are_exact_whatever_counts_as_a_large_basket(spark, min_support, tile_size):
     items = random_baskets()
     together = Counter((a[1], b[1]) for a, b in combinations(sorted(items), 2) if a[0] == b[0])
-    found = frequent_pairs(frame(spark, "basket bigint, item bigint", items), min_support, tile_size)
-    assert_same_rows(found, [(*pair, count) for pair, count in together.items() if count >= min_support])
+    found = Baskets(frame(spark, "basket bigint, item bigint", [*items, *sorted(items)[::9]]), tile_size).frequent_pairs(min_support)
+    alone = Counter(item for _, item in items)
+    expected = [(a, b, count, alone[a], alone[b]) for (a, b), count in together.items() if count >= min_support]
+    assert_same_rows(found, expected)
 
 
 def test_giant_baskets_are_probed_and_not_paired_up(spark):
     giants = spark.range(100_000).selectExpr("explode(array(-1L, -2L)) AS basket", "id AS item")
     ordinary = frame(spark, "basket bigint, item bigint", [(1, 5), (1, 6), (1, -9)])
-    assert tuples(frequent_pairs(giants.union(ordinary), 3)) == [(5, 6, 3)]
+    assert tuples(Baskets(giants.union(ordinary)).frequent_pairs(3)) == [(5, 6, 3, 3, 3)]
 
 
 def test_itemsets_of_any_size(spark):
     items = random_baskets()
-    found = frequent_itemsets(frame(spark, "basket bigint, item bigint", items), 4, tile_size=8).collect()
+    found = Baskets(frame(spark, "basket bigint, item bigint", items), tile_size=8).frequent_sets(4).collect()
     expected = plain.frequent_sets(items, 4)
     assert max(map(len, expected)) >= 5
     assert sorted((tuple(row.itemset), row.support) for row in found) == sorted(expected.items())

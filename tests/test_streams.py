@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.operators.joins import KEY_BLOCK_BITS
 from tallyhouse.retail import sql as retail_sql
 from tallyhouse.retail.jobs import stock_refill
 from tallyhouse.retail.tables import SALE_ITEMS
@@ -100,8 +101,8 @@ def test_tables_without_their_stream_checkpoint_are_not_counted_into_again(spark
         daily_revenue_stream(spark, rough_dir, str(tables_only))
 
 
-@pytest.mark.parametrize("stride", [1, 1 << runner.KEY_BLOCK_BITS])
-def test_history_is_found_for_close_and_scattered_keys(spark, tmp_path, stride):
+@pytest.mark.parametrize("stride", [1, 1 << KEY_BLOCK_BITS])
+def test_history_is_found_for_close_and_scattered_keys(spark, tmp_path, stride, as_if_large):
     rows = [(key * stride, 1, 1, 1) for key in range(-50, 50)]
     store = Store(spark, write_tables(tmp_path, sale_items=rows))
     assert_same_rows(runner.remembered(store, SALE_ITEMS, frame(spark, "id_sale bigint", rows[::2]), "id_sale"), rows[::2])
