@@ -10,6 +10,11 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.spelling import lowest_within_one_edit
 from tallyhouse.plans.staging import checkpoint, stage
 
+# A sketch with m counters is off by at most 3.5 / m of all rows.
+COUNTERS_PER_SURNAME = 10
+# The scan's sketches are merged by this many tasks before their results are merged by one.
+SKETCH_MERGERS = 256
+
 
 def shared_surname_count(student: DataFrame) -> DataFrame:
     """One row with the number of students, not surnames, whose exact surname someone else has too."""
@@ -25,19 +30,25 @@ def full_namesakes(student: DataFrame) -> DataFrame:
 
 
 def common_surnames(student: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The surnames that at least one student in ``one_in`` has, with their numbers.
+    """The surnames that at least one student in ``one_in`` has, with an estimate of their number.
 
-    A frequent-items sketch of ``2 * one_in`` counters names the candidates and misses none. Only they are then counted,
-    so the long tail of rare surnames is never shuffled.
+    One scan fills frequent-items sketches, so the long tail of rare surnames is never shuffled. An estimate is never
+    too low, and too high by less than half the threshold: no common surname is missed, but a nearly common one may be
+    listed.
     """
-    sketch = student.freqItems(["surname"], support=1 / (2 * one_in))
-    candidates = sketch.selectExpr("explode(surname_freqItems) AS surname")
-    counts = (
-        student.join(F.broadcast(candidates), "surname", "left_semi")
-        .groupBy("surname")
-        .agg(F.expr("count(*) AS approx_students"))
+    counters = COUNTERS_PER_SURNAME * one_in
+    sketches = student.groupBy(F.expr(f"spark_partition_id() % {SKETCH_MERGERS}")).agg(
+        F.expr("count(*) AS students"), F.expr(f"approx_top_k_accumulate(surname, {counters}) AS sketch")
+    )
+    # All sketches form one group; without any grouping, combining them fails on an empty table.
+    merged = sketches.groupBy(F.expr("students > 0")).agg(
+        F.expr("sum(students) AS students"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch")
+    )
+    return (
+        merged.selectExpr("students", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")
+        .where(f"count * {one_in} >= students")
+        .selectExpr("item AS surname", "count AS approx_students")
     )
-    return counts.where(F.col("approx_students") * one_in >= student.selectExpr("count(*)").scalar())
 
 
 def namesake_clusters(student: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Head counts and score reports.
 
-``directions`` (fields of study), ``levels`` and ``forms`` are lists of ``(id, title)``. Students whose id is null or not
-listed drop out of a report that shows the title. Reports by title merge ids that share one; reports by id keep them
+``directions`` (fields of study), ``levels`` and ``forms`` are lists of ``(id, title)``. Students whose id is null or
+not listed drop out of a report that shows the title. Reports by title merge ids that share one; reports by id keep them
 apart. Students are aggregated by id first and titles joined afterwards, so a large direction is never a hot join key.
 """
 

@@ -37,8 +37,8 @@ def scholarship_shortlist(
     k: int = SHORTLIST_SIZE,
 ) -> DataFrame:
     """The ``k`` best students under one direction title and one form title, ties to the lowest id."""
-    candidates = _with_titles(student, directions.where(F.col("title") == direction), forms.where(F.col("title") == form))
-    shown = candidates.select(
+    directions, forms = directions.where(F.col("title") == direction), forms.where(F.col("title") == form)
+    shown = _with_titles(student, directions, forms).select(
         "id_student", "surname", "first_name", "patronymic", "average_score", "name_direction", "name_type"
     )
     return top_k(shown, "place", k, "-average_score", "id_student")

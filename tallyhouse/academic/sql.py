@@ -72,9 +72,7 @@ SELECT count(*) AS students_with_duplicates FROM (FROM student QUALIFY count(*)
 FULL_NAMESAKES = """
 SELECT surname, first_name, patronymic, count(*) AS count_students FROM student GROUP BY ALL HAVING count(*) > 1"""
 
-COMMON_SURNAMES = """
-SELECT surname, count(*) AS approx_students FROM student
-GROUP BY ALL HAVING 1000 * count(*) >= (SELECT count(*) FROM student)"""
+SURNAME_COUNTS = "SELECT surname, count(*) AS students FROM student GROUP BY ALL"
 
 NAMESAKE_CLUSTERS = """
 WITH RECURSIVE people AS (

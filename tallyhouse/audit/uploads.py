@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from tallyhouse.academic.tables import ACADEMIC_WORKBOOK
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.staging import stage
 from tallyhouse.retail.tables import RETAIL_WORKBOOK
-from tallyhouse.sources.store import read_tables
+from tallyhouse.sources import folders
+from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import WORKBOOKS
-from tallyhouse.sources.workbooks import decode
+from tallyhouse.sources.workbooks import decode, uploads
 from tallyhouse.sources.xlsx import Sheet
 from tallyhouse.survey.tables import QUESTION_SHEET, ROSTER_SHEET, WORKBOOK_KIND
 
@@ -32,9 +35,16 @@ def audit_workbooks(workbooks: DataFrame) -> DataFrame:
     digests = stage(workbooks.selectExpr("file_id", "unhex(sha2(file_bytes, 256)) AS digest"))
     originals = digests.groupBy("digest").agg(F.expr("min(file_id) AS copy_of"))
     copies = lookup(digests, originals, "digest").where("copy_of < file_id")
-    return decode(workbooks, layouts).join(copies, "file_id", "left").select("file_id", "status", "data_rows", "copy_of")
+    verdicts = decode(workbooks, layouts)
+    return verdicts.join(copies, "file_id", "left").select("file_id", "status", "data_rows", "copy_of")
 
 
 def workbook_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which uploads are damaged, incomplete or repeated, and how many rows each holds."""
-    return audit_workbooks(*read_tables(spark, data_dir, WORKBOOKS))
+    store = Store(spark, data_dir)
+    kinds = [kind for kind in DEMANDED_SHEETS if folders.exists(spark, f"{store.input_dir}/{kind}")]
+    if store.has(WORKBOOKS) or not kinds:
+        return audit_workbooks(store.read(WORKBOOKS))
+    # The ids of loose files mean nothing to their owner, so their names are shown too.
+    files = reduce(DataFrame.union, [uploads(store, kind) for kind in kinds])
+    return audit_workbooks(files).join(files.select("file_id", "kind", "file_name"), "file_id")

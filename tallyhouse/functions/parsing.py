@@ -5,6 +5,9 @@ Spark's own casts accept too much for this ('nan', '1d', '2025-3-7'), so a patte
 
 from __future__ import annotations
 
+import re
+import sys
+
 _INTEGER = r"^ *[+-]?[0-9]++ *\z"
 _NUMBER = r"^ *[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)? *\z"
 _DAY_AND_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?)?\z"
@@ -52,8 +55,10 @@ def from_cell(text: str, data_type: str) -> str:
         return to_whole_number(text)
     if data_type == "double":
         return to_double(text)
-    if data_type.startswith("decimal"):
-        return to_decimal(text, data_type)
+    if decimal := re.fullmatch(r"decimal\((\d+), *\d+\)", data_type):
+        # Spreadsheets store 2.675 as 2.6749999999999998. By way of a double it is again the half that was typed.
+        fits_a_double = int(decimal[1]) <= sys.float_info.dig
+        return f"try_cast({to_double(text)} AS {data_type})" if fits_a_double else to_decimal(text, data_type)
     raise ValueError(f"Sheet cells cannot be read as {data_type}; use string, bigint, double or decimal(p,s).")
 
 

@@ -67,7 +67,8 @@ def _contract_to_stars(edges: DataFrame) -> DataFrame:
             .distinct()
         )
         if _are_stars(edges):
-            return edges.selectExpr("high AS node", "low AS component").union(edges.selectExpr("low AS node", "low").distinct())
+            centres = edges.selectExpr("low AS node", "low AS component").distinct()
+            return centres.union(edges.select("high", "low"))
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ class Baskets:
         self._large_sizes = stage(_sizes(lines).where(f"size > {tile_size}")) if largest > tile_size else None
 
     def frequent_pairs(self, min_support: int) -> DataFrame:
-        """The pairs ``a < b`` that at least ``min_support`` baskets hold, with ``support``, ``support_a``, ``support_b``."""
+        """Pairs ``a < b`` in at least ``min_support`` baskets, with ``support``, ``support_a`` and ``support_b``."""
         baskets = self._gather(self._lines)
         return self._pairs(baskets, _singles(baskets, min_support), min_support)
 
@@ -54,7 +54,9 @@ class Baskets:
         singles = _singles(baskets, min_support)
         pairs = stage(
             self._pairs(baskets, singles, min_support).selectExpr(
-                "array(if(support_a <= support_b, a, b)) AS itemset", "if(support_a <= support_b, b, a) AS item", "support"
+                "array(if(support_a <= support_b, a, b)) AS itemset",
+                "if(support_a <= support_b, b, a) AS item",
+                "support",
             )
         )
         followers = _extensions(pairs).selectExpr("itemset[0] AS item", "extensions")
@@ -162,12 +164,12 @@ def _probe(pairs: DataFrame, set_aside: DataFrame, large: DataFrame, min_support
 
 
 def _as_rows(baskets: _Gathered, pairs: DataFrame) -> DataFrame:
-    """Every basket as one row. A large one keeps only the items of frequent pairs, which the result itself outnumbers."""
+    """Every basket as one row. A large one keeps only the items of frequent pairs, so its row is bounded."""
     if baskets.large is None:
         return baskets.small
     paired = pairs.selectExpr("explode(array(itemset[0], item)) AS item").distinct()
-    reduced = lookup(baskets.large, paired, "item", "left_semi").groupBy("basket").agg(F.expr("collect_list(item) AS items"))
-    return baskets.small.union(reduced.select("items"))
+    reduced = lookup(baskets.large, paired, "item", "left_semi")
+    return baskets.small.union(reduced.groupBy("basket").agg(F.expr("collect_list(item) AS items")).select("items"))
 
 
 def _extensions(level: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, near_keys
 from tallyhouse.operators.ordering import number_within
 
 
@@ -30,7 +30,7 @@ def insert_ignore(stored: DataFrame, incoming: DataFrame, *, table: str, key: st
 
     claims = keyed.groupBy(*identity).agg(F.expr(f"min({position}) AS _first"))
     # An inner join lets Spark broadcast a small upload, so the stored keys are scanned but not shuffled.
-    taken = stored.join(claims.select(*identity), identity).selectExpr(*identity, "true AS _taken")
+    taken = near_keys(stored, keyed, key).join(claims.select(*identity), identity).selectExpr("*", "true AS _taken")
     outcome = f"CASE WHEN _taken THEN 'key_stored' WHEN _first = {position} THEN 'loaded' ELSE 'key_repeated' END"
     judged = lookup(keyed, claims.join(taken, identity, "left"), identity).selectExpr(
         *incoming.columns, f"{outcome} AS outcome"

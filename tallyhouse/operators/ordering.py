@@ -4,9 +4,9 @@ A window sends each group to a single task. Here the rows are instead cut by ran
 sort order, so a large group spans many slices. Each slice is windowed alone. Only its last group can continue in the
 next slice, so one row per slice is enough to carry results forward.
 
-Slice borders come from a sample and would differ between two evaluations, so the slices are checkpointed. Where
-groups are usually small, pass the table that they stem from as ``keys_from``: unless a sample of it shows a hot group, a
-plain window saves that effort.
+Slice borders come from a sample and would differ between two evaluations, so the slices are checkpointed. Where groups
+are usually small, pass the table that they stem from as ``keys_from``: unless a sample of it shows a hot group, a plain
+window saves that effort.
 
 ``order`` must tell all rows of a group apart. Null values in ``by`` form a group like any other.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from tallyhouse.plans.sizes import is_small, shuffle_partitions
+from tallyhouse.plans.sizes import is_small, task_count
 from tallyhouse.plans.skew import hot_key_test
 from tallyhouse.plans.staging import checkpoint
 
@@ -71,7 +71,8 @@ def rank_within(
     direction = F.desc(value) if descending else F.asc(value)
     if bounded_by is not None and is_small(bounded_by):
         groups = Window.partitionBy(*by)
-        number, rank = F.row_number().over(groups.orderBy(direction, tiebreak)), F.rank().over(groups.orderBy(direction))
+        number = F.row_number().over(groups.orderBy(direction, tiebreak))
+        rank = F.rank().over(groups.orderBy(direction))
         return rows.withColumns({"number": number.cast("bigint"), "rank": rank.cast("bigint")})
     slices, window = _slice(rows, by, [direction, tiebreak])
     local = checkpoint(
@@ -136,7 +137,7 @@ def _slice(rows: DataFrame, by: Sequence[str], order: Order) -> tuple[DataFrame,
     slices = (
         rows.repartitionByRange(*by, *order)
         .selectExpr("*", "spark_partition_id() AS _slice")
-        .repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+        .repartitionById(task_count(rows), "_slice")
         .withColumns(
             {
                 "_opens": F.lag("_slice").over(whole_slice).isNull(),

@@ -17,14 +17,13 @@ def lowest_within_one_edit(rows: DataFrame, text: str, value: str, by: Sequence[
     alphabet has letters, however large the group. Patterns travel as 128-bit hashes, so long texts cost no more to
     shuffle per pattern than short ones.
 
-    Returns distinct ``(value, lowest)``: a row's ``value``, and a lower one that is the lowest under one of its patterns.
-    These links connect the same rows as all one-edit pairs would, and include each row's lowest neighbour.
+    Returns distinct ``(value, lowest)``: a row's ``value``, and a lower one that is the lowest under one of its
+    patterns. These links connect the same rows as all one-edit pairs would, and include each row's lowest neighbour.
     """
     halves = (0, 1)
     around_gap = "left(text, int(gap DIV 2)), substring(text, int((gap + 1) DIV 2) + 1)"
-    seeded = rows.selectExpr(
-        f"{text} AS text", f"{value} AS value", *(f"xxhash64({', '.join([str(half), *by])}) AS seed_{half}" for half in halves)
-    )
+    seeds = [f"xxhash64({', '.join([str(half), *by])}) AS seed_{half}" for half in halves]
+    seeded = rows.selectExpr(f"{text} AS text", f"{value} AS value", *seeds)
     patterns = (
         spread(seeded, "seed_0", "text")
         .selectExpr("*", "explode(sequence(0, 2 * length(text))) AS gap")

@@ -21,6 +21,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks can share ``rows`` usefully: the shuffle partitions, for small input at most the cores."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    return min(tasks, rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else tasks
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash ``rows`` over all tasks, ahead of work that is far heavier than the bytes adaptive execution would go by."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return rows.repartition(task_count(rows), *keys)

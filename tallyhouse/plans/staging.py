@@ -8,10 +8,16 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources import folders
+
 _SETUP = threading.Lock()
+_STAGED_IN_SCOPE: ContextVar[list | None] = ContextVar("staged_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,9 +46,28 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write ``rows`` as Parquet and read them back, in ``spark`` if given.
 
-    Dearer than ``checkpoint``, but later plans can prune columns and know the true size.
+    Dearer than ``checkpoint``, but later plans can prune columns and know the true size. The files last until the
+    end of the enclosing ``short_lived_stages`` block, or else of the application.
     """
     spark = spark or rows.sparkSession
     folder = fresh_folder(spark, "stage")
     rows.write.parquet(folder)
+    files, location = folders.locate(spark, folder)
+    if (staged := _STAGED_IN_SCOPE.get()) is None:
+        files.deleteOnExit(location)
+    else:
+        staged.append((files, location))
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def short_lived_stages() -> Iterator[None]:
+    """On leaving the block, remove the folders that ``stage`` created inside it, so that a stream leaves no trail."""
+    staged = []
+    token = _STAGED_IN_SCOPE.set(staged)
+    try:
+        yield
+    finally:
+        _STAGED_IN_SCOPE.reset(token)
+        for files, location in staged:
+            files.delete(location, True)

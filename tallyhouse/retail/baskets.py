@@ -36,4 +36,5 @@ def frequent_baskets(sale_items: DataFrame, min_baskets: int = 10, one_in: int =
 
 
 def _baskets(sale_items: DataFrame) -> Baskets:
-    return Baskets(sale_items.where("quantity > 0").selectExpr("id_check AS basket", "id_product AS item"))
+    # The sale id tells repeated lines apart, so that a salted join can spread them too.
+    return Baskets(sale_items.where("quantity > 0").selectExpr("id_sale", "id_check AS basket", "id_product AS item"))

@@ -48,11 +48,11 @@ def first_checkouts(cart_events: DataFrame) -> DataFrame:
 
 def counted_adds(cart_events: DataFrame) -> DataFrame:
     """The adds before their cart's checkout, with that checkout if there is one, and whether they were ``removed``."""
-    presses = lookup(_presses(cart_events), first_checkouts(cart_events), "cart_id", "left", keys_from=cart_events).where(
-        "checkout_id IS NULL OR event_id < checkout_id"
-    )
-    removals = presses.where("kind = 'remove'").groupBy("cart_id", "line_no").agg(F.expr("max(event_id) AS removal"))
-    adds = lookup(_adds(presses), removals, ["cart_id", "line_no"], "left", bounded_by=cart_events, keys_from=cart_events)
+    presses = lookup(_presses(cart_events), first_checkouts(cart_events), "cart_id", "left", keys_from=cart_events)
+    counted = presses.where("checkout_id IS NULL OR event_id < checkout_id")
+    line = ["cart_id", "line_no"]
+    removals = counted.where("kind = 'remove'").groupBy(line).agg(F.expr("max(event_id) AS removal"))
+    adds = lookup(_adds(counted), removals, line, "left", bounded_by=cart_events, keys_from=cart_events)
     return adds.selectExpr("* EXCEPT (removal)", "(removal > event_id) IS TRUE AS removed")
 
 

@@ -1,9 +1,9 @@
 """Demand forecasts: a product's recent share of the shop's trade, times the trade to come.
 
-Trade is measured in sale lines per day, and is extrapolated along a straight trend. A product's share is its quantity per
-line of the whole shop, with exponentially less weight on older days; closed days and weekly peaks cancel out of it. The
-half-life of those weights is learnt: each candidate predicts the shares of the last stretch before the cutoff, and the
-one with the least absolute error wins.
+Trade is measured in sale lines per day, and is extrapolated along a straight trend. A product's share is its quantity
+per line of the whole shop, with exponentially less weight on older days; closed days and weekly peaks cancel out of it.
+The half-life of those weights is learnt: each candidate predicts the shares of the last stretch before the cutoff, and
+the one with the least absolute error wins.
 """
 
 from __future__ import annotations

@@ -195,12 +195,15 @@ def daily_product_revenue(
 def sale_to_daily_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole shop: load workbooks, apply warehouse forms, book carts, then publish the closing reports.
 
-    Each stage is one commit, and a stage that finds its input already dealt with does nothing. Returns the daily totals.
+    Each stage is one commit, and a stage that finds its input already dealt with does nothing. Returns the daily
+    totals.
     """
     store = Store(spark, data_dir, out_dir)
     loading.load_workbooks(store, RETAIL_WORKBOOK)
-    _apply_warehouse_forms(store)
-    _book_closed_carts(store)
+    if store.has(FORM_ENTRIES) and not _pending_forms(store).isEmpty():
+        _apply_warehouse_forms(store)
+    if store.has(CART_EVENTS):
+        _book_closed_carts(store)
     store.commit(
         replace={
             DAILY_TOTALS: revenue.trading_day_totals(*_sales(store)),
@@ -236,7 +239,7 @@ def _stock_beside(store: Store, totals: DataFrame) -> DataFrame:
 
 def _pending_forms(store: Store) -> DataFrame:
     """The product and delivery forms that no job has accepted or refused yet."""
-    forms = store.read(FORM_ENTRIES, missing_ok=True).where("kind IN ('new_product', 'delivery')")
+    forms = store.read(FORM_ENTRIES).where("kind IN ('new_product', 'delivery')")
     for journal in (PRODUCT_ENTRIES, DELIVERIES, REFUSED_DELIVERIES):
         forms = store.unseen(forms, journal, "entry_id")
     return forms
@@ -251,11 +254,8 @@ def _pending_deliveries(
 
 
 def _apply_warehouse_forms(store: Store) -> None:
-    forms = _pending_forms(store)
-    if store.has_written(LOW_STOCK) and forms.isEmpty():
-        return
     products = store.read(PRODUCTS, missing_ok=True)
-    entries = catalog.new_products(forms, products)
+    entries = catalog.new_products(_pending_forms(store), products)
     added = entries.where("outcome = 'added'")
     accepted, refused = _pending_deliveries(store, products, added)
     updated = stock.change_stock(products.unionByName(added.selectExpr(*PRODUCTS.columns)), accepted, "quantity")
@@ -267,7 +267,7 @@ def _apply_warehouse_forms(store: Store) -> None:
 
 def _book_closed_carts(store: Store) -> None:
     # A refusal is final, even if the cart stays open and the product is restocked.
-    events = store.unseen(store.read(CART_EVENTS, missing_ok=True), CLOSED_CARTS, "cart_id")
+    events = store.unseen(store.read(CART_EVENTS), CLOSED_CARTS, "cart_id")
     events = store.unseen(events, REFUSED_ADDS, "event_id")
     closed = carts.first_checkouts(events)
     if store.has_written(CLOSED_CARTS) and closed.isEmpty():

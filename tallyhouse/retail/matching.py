@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.spelling import lowest_within_one_edit
 from tallyhouse.plans.staging import stage
+from tallyhouse.retail.sales import sold_quantities
+from tallyhouse.retail.tables import QUANTITY_SUM
 
 # Latin letters that look like Cyrillic ones in upper or lower case, and those Cyrillic letters.
 LATIN_LOOK_ALIKES = "abcehkmoptxy"
@@ -54,6 +56,17 @@ def match_product_names(products: DataFrame) -> DataFrame:
     )
 
 
+def matched_product_revenue(sale_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Quantity and revenue of all sale lines per group of matching names, each product at its own price."""
+    return (
+        sold_quantities(sale_items)
+        .join(products.select("id_product", "price"), "id_product")
+        .join(match_product_names(products), "id_product")
+        .groupBy("match_id", "matched_name", "spellings")
+        .agg(F.expr(f"cast(sum(sold) AS {QUANTITY_SUM}) AS total_qty"), F.expr("sum(sold * price) AS total_sum"))
+    )
+
+
 def _decompose(text: Column) -> Column:
     """Unicode compatibility decomposition, which Spark has no function for."""
     return F.arrow_udf(lambda texts: pc.utf8_normalize(texts, "NFKD"), "string")(text)
@@ -61,7 +74,8 @@ def _decompose(text: Column) -> Column:
 
 def _words(decomposed: str) -> str:
     """Accents and invisible characters go, so 'ё' is 'е'; only the breve of 'й' marks a letter of its own."""
-    letters = rf"regexp_replace(replace(lower({decomposed}), 'й', 'й'), r'[\p{{M}}\p{{Cf}}]', '')"
+    lowered = f"replace(lower({decomposed}), 'и\N{COMBINING BREVE}', 'й')"
+    letters = rf"regexp_replace({lowered}, r'[\p{{M}}\p{{Cf}}]', '')"
     unified = f"translate({letters}, '{LATIN_LOOK_ALIKES},', '{CYRILLIC_LOOK_ALIKES}.')"
     return f"regexp_extract_all({unified}, r'{_WORD_OR_NUMBER}', 0)"
 

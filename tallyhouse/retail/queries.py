@@ -34,6 +34,11 @@ def product_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.match_product_names(*read_tables(spark, data_dir, PRODUCTS))
 
 
+def matched_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum quantity and revenue by goods, however their names are spelt in the catalog."""
+    return matching.matched_product_revenue(*read_tables(spark, data_dir, SALE_ITEMS, PRODUCTS))
+
+
 def sale_line_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or refuse every add to a cart, and price those accepted."""
     return carts.sale_line_validate(*read_tables(spark, data_dir, CART_EVENTS, PRODUCTS))

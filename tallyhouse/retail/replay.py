@@ -5,9 +5,10 @@ After it the products are independent of each other, but a product's own adds fo
 stock that later adds see.
 
 * A product with a bounded number of adds is replayed in one sequential scan.
-* A busier product is never scanned whole. A distributed running sum shows the stock if every add that is not yet refused
-  were sold. An add that fits even then is certainly accepted. Only the first of the others are scanned, and as stock
-  never rises, all later adds above the last stock found are refused with them. This repeats until no doubt is left.
+* A busier product is never scanned whole. A distributed running sum shows the stock if every add that is not yet
+  refused were sold. An add that fits even then is certainly accepted. Only the first of the others are scanned, and as
+  stock never rises, all later adds above the last stock found are refused with them. This repeats until no doubt is
+  left.
 """
 
 from __future__ import annotations

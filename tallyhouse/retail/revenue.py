@@ -65,7 +65,8 @@ def trading_day_totals(sale_items: DataFrame, receipts: DataFrame, products: Dat
 def daily_total_revenue(sale_items: DataFrame, receipts: DataFrame, products: DataFrame) -> DataFrame:
     """Receipts, with or without lines, and revenue for every calendar day from the first receipt to the last."""
     dated = dated_receipts(receipts)
-    calendar = dated.selectExpr("sequence(min(sale_day), max(sale_day)) AS days").selectExpr("explode(days) AS sale_day")
+    span = dated.selectExpr("sequence(min(sale_day), max(sale_day)) AS days")
+    calendar = span.selectExpr("explode(days) AS sale_day")
     return calendar.join(_receipts_by(sale_items, dated, products, "sale_day"), "sale_day", "left").selectExpr(
         "sale_day", "coalesce(receipt_count, 0) AS receipt_count", "coalesce(revenue, 0) AS revenue"
     )

@@ -21,7 +21,7 @@ from tallyhouse.plans.staging import stage
 
 
 def dated_receipts(receipts: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
-    """The receipts whose ``created_at`` is a well-formed time, with its ``sale_day``; from ``first`` to ``last`` if given.
+    """The receipts with a well-formed ``created_at``, and their ``sale_day``; from ``first`` to ``last`` if given.
 
     Well-formed times sort like their days, so the limits are tested on the text and reach the Parquet scan.
     """

@@ -20,7 +20,8 @@ _SALES = rf"""
 dated AS (
     SELECT *, try_cast(left(created_at, 10) AS DATE) AS sale_day, date_trunc('month', sale_day)::DATE AS sale_month
     FROM receipts
-    WHERE regexp_full_match(created_at, '\d{{4}}-\d\d-\d\d([ T]([01]\d|2[0-3])(:[0-5]\d){{1,2}})?') AND year(sale_day) > 0
+    WHERE regexp_full_match(created_at, '\d{{4}}-\d\d-\d\d([ T]([01]\d|2[0-3])(:[0-5]\d){{1,2}})?')
+      AND year(sale_day) > 0
 ), sales AS (
     SELECT *, {_AMOUNT} AS amount FROM sale_items JOIN dated USING (id_check) JOIN products USING (id_product)
 )"""
@@ -71,7 +72,8 @@ WITH forms AS (
     SELECT DISTINCT entry_id, name_product, {_number("typed_price", "DECIMAL(12,2)")} AS price,
            {_integer("typed_category")} AS id_category, {_number("typed_quantity")} AS stock,
            CASE WHEN price IS NULL THEN 'bad_price' WHEN id_category IS NULL THEN 'bad_category'
-                WHEN stock IS NULL THEN 'bad_stock' WHEN name_product <> '' THEN 'added' ELSE 'empty_name' END AS outcome
+                WHEN stock IS NULL THEN 'bad_stock' WHEN name_product <> '' THEN 'added'
+                ELSE 'empty_name' END AS outcome
     FROM form_entries WHERE kind = 'new_product'
 )
 SELECT entry_id, outcome,
@@ -117,14 +119,16 @@ FROM ledger JOIN products USING (id_product)"""
 STOCKOUT_SPELLS = f"""
 WITH {_LEDGER}, product_days AS (
     SELECT id_product, stock,
-           unnest((SELECT generate_series(min(ledger_day), max(ledger_day), INTERVAL 1 DAY) FROM ledger))::DATE AS ledger_day
+           unnest((SELECT generate_series(min(ledger_day), max(ledger_day), INTERVAL 1 DAY) FROM ledger))::DATE
+               AS ledger_day
     FROM products
 ), out_days AS (
     FROM product_days LEFT JOIN ledger USING (id_product, ledger_day)
     QUALIFY stock + sum(coalesce(delivered - sold, 0)) OVER (PARTITION BY id_product ORDER BY ledger_day) <= 0
 )
 SELECT id_product, min(ledger_day) AS first_day, max(ledger_day) AS last_day, count(*)::INT AS days_out
-FROM (SELECT *, ledger_day - (row_number() OVER (PARTITION BY id_product ORDER BY ledger_day))::INT AS spell FROM out_days)
+FROM (SELECT *, ledger_day - (row_number() OVER (PARTITION BY id_product ORDER BY ledger_day))::INT AS spell
+      FROM out_days)
 GROUP BY id_product, spell"""
 
 MIDYEAR_REORDER_LIST = f"""
@@ -168,7 +172,8 @@ FROM cart_lines WHERE checkout_id IS NOT NULL GROUP BY ALL"""
 
 BOOKED_LINES = f"""
 WITH {_CARTS}
-SELECT (SELECT coalesce(max(id_sale), 0) FROM sale_items) + row_number() OVER (ORDER BY checkout_id, event_id) AS id_sale,
+SELECT (SELECT coalesce(max(id_sale), 0) FROM sale_items)
+           + row_number() OVER (ORDER BY checkout_id, event_id) AS id_sale,
        (SELECT coalesce(max(id_check), 0) FROM receipts) + dense_rank() OVER (ORDER BY checkout_id) AS id_check,
        cart_id, date_trunc('second', checked_out_at) AS created_at,
        (SELECT coalesce(min(id), 1) FROM lookups WHERE list_name = 'employees') AS id_cashier,
@@ -196,7 +201,8 @@ FROM sale_items JOIN products USING (id_product) GROUP BY id_check, page"""
 
 RECEIPT_REGISTER = f"""
 WITH {_SALES}
-SELECT id_check, created_at::TIMESTAMP AS sold_at, id_cashier, row_number() OVER (ORDER BY sold_at, id_check) AS register_no
+SELECT id_check, created_at::TIMESTAMP AS sold_at, id_cashier,
+       row_number() OVER (ORDER BY sold_at, id_check) AS register_no
 FROM dated"""
 
 DAILY_PRODUCT_REVENUE = f"""

@@ -60,10 +60,10 @@ def stock_ledger(products: DataFrame, form_entries: DataFrame, sale_items: DataF
     deliveries = usable_deliveries(form_entries).selectExpr(
         "id_product", "date(entered_at) AS ledger_day", "quantity AS delivered", "0 AS sold"
     )
-    sales = lookup(sale_items, dated_receipts(receipts), "id_check").selectExpr("id_product", "sale_day", "0", "quantity")
+    sales = lookup(sale_items, dated_receipts(receipts), "id_check")
     moved_so_far = "sum(delivered - sold) OVER (PARTITION BY id_product ORDER BY ledger_day ROWS UNBOUNDED PRECEDING)"
     return (
-        deliveries.union(sales)
+        deliveries.union(sales.selectExpr("id_product", "sale_day", "0", "quantity"))
         .groupBy("id_product", "ledger_day")
         .agg(F.expr("sum(delivered) AS delivered"), F.expr("sum(sold) AS sold"))
         .join(products, "id_product")

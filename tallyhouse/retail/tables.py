@@ -11,14 +11,17 @@ AMOUNT = "decimal(38,5)"
 CATEGORIES = title_list("categories")
 JOB_TITLES = title_list("jobs_titles")
 STAFF = Table("employees", "id bigint, title string, surname string, id_job_title bigint", in_lookups=True)
-PRODUCTS = Table("products", f"id_product bigint, name_product string, price {PRICE}, id_category bigint, stock {QUANTITY}")
+PRODUCTS = Table(
+    "products", f"id_product bigint, name_product string, price {PRICE}, id_category bigint, stock {QUANTITY}"
+)
 # The same table as jobs write it once they have moved stock, since a sum of quantities can outgrow a quantity.
 MOVED_PRODUCTS = Table(PRODUCTS.name, PRODUCTS.schema.replace(QUANTITY, QUANTITY_SUM))
 RECEIPTS = Table("receipts", "id_check bigint, created_at string, id_cashier bigint")
 SALE_ITEMS = Table("sale_items", f"id_sale bigint, id_check bigint, id_product bigint, quantity {QUANTITY}")
 CART_EVENTS = Table(
     "cart_events",
-    "event_id bigint, cart_id bigint, kind string, line_no int, id_product bigint, typed_quantity string, ts timestamp_ntz",
+    """event_id bigint, cart_id bigint, kind string, line_no int, id_product bigint, typed_quantity string,
+    ts timestamp_ntz""",
 )
 
 RETAIL_WORKBOOK = Layout(

@@ -22,7 +22,9 @@ from tallyhouse.sources.workbooks import QUARANTINE, Scan, decode, split_decoded
 from tallyhouse.sources.xlsx import Sheet
 
 LOADED_SHEETS = Table("loaded_sheets", "file_id bigint, sheet string", key_size=2)
-LOADED_ROWS = Table("loaded_rows", "sheet string, row_key bigint, file_id bigint, row_no int, outcome string", key_size=2)
+LOADED_ROWS = Table(
+    "loaded_rows", "sheet string, row_key bigint, file_id bigint, row_no int, outcome string", key_size=2
+)
 SKIPPED_ROWS = Table(
     "skipped_rows",
     "file_id bigint, sheet string, row_no int, row_key bigint, reason string, cells array<string>",

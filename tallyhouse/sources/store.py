@@ -16,7 +16,7 @@ import uuid
 from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +29,8 @@ from tallyhouse.sources.tables import LOOKUPS, Table
 
 Changes = Mapping[Table, DataFrame]
 
-# A table that reaches this many parts has them merged by its next write.
-MAX_PARTS = 32
+# This many parts of one generation are merged into one of the next, so a row is rewritten only a few times in its life.
+PARTS_PER_MERGE = 16
 
 
 @dataclass
@@ -86,7 +86,7 @@ class Store:
 
     def parts(self, table: Table | str) -> list[str]:
         """The folders that hold a table's committed rows."""
-        return list(self._entries[getattr(table, "name", table)].parts)
+        return list(self._entry(table).parts)
 
     def read(self, table: Table | str, *, missing_ok: bool = False) -> DataFrame:
         """A table as it stands now; later commits do not change the result. Written tables can be read by name."""
@@ -94,13 +94,15 @@ class Store:
             if missing_ok and not self._in_input(table):
                 return table.empty(self.spark)
             return self._read_input(table, self.input_dir)
-        entry = self._entries[getattr(table, "name", table)]
-        pieces = [self._read_input(entry.table, entry.base)] if entry.base else []
-        return reduce(DataFrame.unionByName, [*pieces, self._read_parts(entry, entry.parts)])
+        entry = self._entry(table)
+        rows = self._read_parts(entry, entry.parts)
+        if entry.upserted:
+            return rows.where("NOT withdrawn").drop("withdrawn")
+        return self._read_input(entry.table, entry.base).union(rows) if entry.base else rows
 
     def read_partition(self, table: Table, value: str) -> DataFrame:
         """One partition of a written table, without listing the others."""
-        entry = self._entries[table.name]
+        entry = self._entry(table)
         return self._read_parts(entry, [part for part in entry.parts if part.endswith(f"/part={value}")])
 
     def unseen(self, rows: DataFrame, journal: Table, on: str | Sequence[str]) -> DataFrame:
@@ -151,6 +153,12 @@ class Store:
         folders.create_text(self.spark, f"{self.out_dir}/_commits/{version:012}.json", json.dumps(record, indent=1))
         self._entries.maps[0], self.version, self.progress = entries, version, progress
 
+    def _entry(self, table: Table | str) -> _Entry:
+        name = table if isinstance(table, str) else table.name
+        if name not in self._entries:
+            raise LookupError(f"No table {name} has been published here, only: {', '.join(sorted(self._entries))}.")
+        return self._entries[name]
+
     def _last_commit(self, folder: str) -> dict:
         commits = folders.matching(self.spark, f"{folder}/_commits/*.json")
         return json.loads(folders.read_text(self.spark, commits[-1])) if commits else {}
@@ -168,18 +176,18 @@ class Store:
         return self._inputs[table, folder]
 
     def _read_parts(self, entry: _Entry, parts: Sequence[str]) -> DataFrame:
+        """The rows of some parts. Upserts are reduced to the latest per key, and keep their ``withdrawn`` mark."""
         table = entry.table
         if not parts:
             return table.empty(self.spark)
-        schema = ", ".join(f"{name} {data_type}" for name, data_type in table.types.items())
         if not entry.upserted:
-            return self.spark.read.schema(schema).parquet(*parts)
-        rows = self.spark.read.schema(f"{schema}, withdrawn boolean, version bigint").parquet(*parts)
-        if len(parts) > 1:
-            values = [*table.columns[table.key_size :], "withdrawn"]
-            latest = rows.groupBy(*table.key).agg(F.expr(f"max_by(struct({', '.join(values)}), version) AS latest"))
-            rows = latest.select(*table.key, "latest.*")
-        return rows.where("NOT withdrawn").select(*table.columns)
+            return self.spark.read.schema(table.schema).parquet(*parts)
+        rows = self.spark.read.schema(f"{table.schema}, withdrawn boolean, version bigint").parquet(*parts)
+        if len(parts) == 1:
+            return rows.drop("version")
+        values = ", ".join([*table.columns[table.key_size :], "withdrawn"])
+        latest = rows.groupBy(table.key).agg(F.expr(f"max_by(struct({values}), version) AS latest"))
+        return latest.select(*table.key, "latest.*")
 
     def _replace(self, table: Table, rows: DataFrame, partition: str | None) -> _Entry:
         part, rows = self._new_part(table), rows.selectExpr(*_as_declared(table))
@@ -197,20 +205,23 @@ class Store:
             entry = _Entry(table, self.input_dir if not upserted and self._in_input(table) else None, [], upserted)
         if entry.upserted != upserted:
             raise ValueError(f"Table {table.name} cannot take both upserts and other writes.")
-        parts = entry.parts
-        if len(parts) >= MAX_PARTS:
-            parts = [self._write_part(entry, self._read_parts(entry, parts).orderBy(*table.key), self.version)]
-        return _Entry(entry.table, entry.base, [*parts, self._write_part(entry, rows, self.version + 1)], upserted)
-
-    def _write_part(self, entry: _Entry, rows: DataFrame, version: int) -> str:
-        part, columns = self._new_part(entry.table), _as_declared(entry.table)
+        parts, generation = [*entry.parts, self._write_part(entry, rows, 0)], 0
+        while sum(part.endswith(f"-g{generation}") for part in parts[-PARTS_PER_MERGE:]) == PARTS_PER_MERGE:
+            generation += 1
+            merged = self._read_parts(entry, parts[-PARTS_PER_MERGE:]).orderBy(*table.key)
+            parts[-PARTS_PER_MERGE:] = [self._write_part(entry, merged, generation)]
+        return _Entry(entry.table, entry.base, parts, upserted)
+
+    def _write_part(self, entry: _Entry, rows: DataFrame, generation: int) -> str:
+        part, columns = self._new_part(entry.table, generation), _as_declared(entry.table)
         if entry.upserted:
-            columns += ["withdrawn" if "withdrawn" in rows.columns else "false AS withdrawn", f"{version}L AS version"]
+            withdrawn = "withdrawn" if "withdrawn" in rows.columns else "false"
+            columns += [f"{withdrawn} AS withdrawn", f"{self.version + 1}L AS version"]
         rows.selectExpr(*columns).write.parquet(part)
         return part
 
-    def _new_part(self, table: Table) -> str:
-        return f"{self.out_dir}/{table.name}/{self.version + 1:06}-{uuid.uuid4().hex[:12]}"
+    def _new_part(self, table: Table, generation: int = 0) -> str:
+        return f"{self.out_dir}/{table.name}/{self.version + 1:06}-{uuid.uuid4().hex[:12]}-g{generation}"
 
 
 def _entries_of(commit: dict, folder: str | None) -> dict[str, _Entry]:

@@ -66,7 +66,10 @@ def _ingest_workbooks(store: Store, workbooks: DataFrame) -> dict[str, Changes]:
         .join(remembered(store, SALE_ITEMS, lines, "id_sale"), "id_sale", "left_anti")
         .select("id_sale", "line.*")
     )
-    return {"upsert": {INGESTED_SALE_ITEMS: winners}, "append": {QUARANTINE: store.unseen(unusable, QUARANTINE, "file_id")}}
+    return {
+        "upsert": {INGESTED_SALE_ITEMS: winners},
+        "append": {QUARANTINE: store.unseen(unusable, QUARANTINE, "file_id")},
+    }
 
 
 def checkout_stream(
@@ -158,7 +161,8 @@ def daily_revenue_stream(
 def _release_lines(store: Store, batch: DataFrame) -> dict[str, Changes]:
     days = batch.where("sale_day IS NOT NULL").selectExpr("id_check", "sale_day", "0 AS line_count", "0 AS revenue")
     sums = receipt_sums(batch.where("sale_day IS NULL"), store.read(PRODUCTS))
-    receipts = stage(_per_receipt(days.union(sums.selectExpr("id_check", "NULL", "line_count", "total_sum"))), store.spark)
+    arrived = days.union(sums.selectExpr("id_check", "NULL", "line_count", "total_sum"))
+    receipts = stage(_per_receipt(arrived), store.spark)
     if store.has_written(RECEIPT_STATES):
         receipts = _per_receipt(receipts.union(remembered(store, RECEIPT_STATES, receipts, "id_check")))
     released = receipts.where("sale_day IS NOT NULL AND line_count > 0").drop("id_check")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.joins import lookup, near_keys
-from tallyhouse.plans.staging import stage
+from tallyhouse.plans.staging import short_lived_stages, stage
 from tallyhouse.sources import folders
 from tallyhouse.sources.store import Changes, Store
 from tallyhouse.sources.tables import Table
@@ -59,7 +59,8 @@ class Streams:
                 # Spark's own state only advances if the replayed batch is read.
                 batch.write.format("noop").mode("append").save()
             elif batch_id == committed + 1:
-                self.store.commit(**step(batch), progress={name: batch_id})
+                with short_lived_stages():
+                    self.store.commit(**step(batch), progress={name: batch_id})
             else:
                 raise RuntimeError(f"Stream {name} is at batch {batch_id}, but its tables are at batch {committed}.")
 

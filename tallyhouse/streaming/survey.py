@@ -22,7 +22,8 @@ WEEKLY_ANSWERS = replace(ANSWERS, name="weekly_stress_answers")
 WEEKLY_ATTEMPTS = Table("weekly_stress_attempts", "log_id bigint, dept_id bigint, week_start date, total_points bigint")
 WEEKLY_STRESS = Table(
     "weekly_stress",
-    "dept_id bigint, week_start date, attempts bigint, needing_talk bigint, points bigint, avg_score double, band string",
+    """dept_id bigint, week_start date, attempts bigint, needing_talk bigint, points bigint, avg_score double,
+    band string""",
     key_size=2,
 )
 
@@ -34,7 +35,7 @@ def attempt_scores_stream(
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Score each attempt in the batch that completes it. An answer that arrives late but was given earlier corrects it."""
+    """Score each attempt in the batch that completes it. A late answer that was given earlier corrects the score."""
     store = Store(spark, data_dir, out_dir)
     streams = Streams(store, every, files_per_batch)
     streams.run("attempt_scores", streams.read(ANSWERS), partial(_update_scores, store))

@@ -72,13 +72,14 @@ def fit(finished: DataFrame, questions: DataFrame) -> DataFrame:
     )
     expected = f"early_points + {remaining} * (y + slope * (early_points - x))"
     spread = f"{remaining} * sqrt(greatest(yy - y * y - slope * (xy - x * y), {MIN_VARIANCE}))"
+    shortfall = f"({TALK_POINTS - 0.5} - ({expected})) / ({spread})"
     possible = f"sequence({EARLY_ANSWERS * LOWEST_ANSWER}L, {EARLY_ANSWERS * HIGHEST_ANSWER}L)"
     return lines.selectExpr("*", f"explode({possible}) AS early_points").selectExpr(
         "test_id",
         "early_points",
         f"""CASE WHEN early_points + {remaining} * {LOWEST_ANSWER} >= {TALK_POINTS} THEN 1
                  WHEN early_points + {remaining} * {HIGHEST_ANSWER} < {TALK_POINTS} THEN 0
-                 ELSE 1 / (1 + exp({NORMAL_SLOPE} * ({TALK_POINTS - 0.5} - ({expected})) / ({spread}))) END AS probability""",
+                 ELSE 1 / (1 + exp({NORMAL_SLOPE} * {shortfall})) END AS probability""",
         "baseline",
     )
 

@@ -48,7 +48,8 @@ def create_tests(forms: DataFrame, tests: DataFrame) -> DataFrame:
     otherwise 'existing'.
     """
     names = get_or_create(tests, forms.where("test_name != ''"), "test_name", "entry_id")
-    return lookup(forms, names.withColumnRenamed("title", "test_name"), "test_name", "left", bounded_by=forms).selectExpr(
+    resolved = lookup(forms, names.withColumnRenamed("title", "test_name"), "test_name", "left", bounded_by=forms)
+    return resolved.selectExpr(
         "entry_id",
         "test_name",
         "id AS id_test",

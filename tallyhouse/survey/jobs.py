@@ -39,6 +39,7 @@ from tallyhouse.survey.tables import (
     START_REQUESTS,
     TEST_ENTRIES,
     TESTS,
+    WARNING_MODEL,
     WORKBOOK_KIND,
 )
 
@@ -55,6 +56,7 @@ def survey_bootstrap(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Returns the departments, employees, tests and questions in one list.
     """
     store = Store(spark, data_dir, out_dir)
+    # No other job writes the rejected roster rows, so that table marks a complete setup.
     if not store.has_written(REJECTED_ROSTER_ROWS):
         _set_up(store)
     listing = [
@@ -68,8 +70,8 @@ def survey_bootstrap(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def _set_up(store: Store) -> None:
     spark = store.spark
-    in_use = [table.name for table in (DEPARTMENTS, EMPLOYEES, TESTS, QUESTIONS, ATTEMPTS, SCORES) if store.has_written(table)]
-    if in_use:
+    replaced = (DEPARTMENTS, EMPLOYEES, TESTS, QUESTIONS, ATTEMPTS, SCORES)
+    if in_use := [table.name for table in replaced if store.has_written(table)]:
         raise RuntimeError(f"A setup starts from empty tables, but other jobs have written {', '.join(in_use)}.")
 
     decoded = decode(uploads(store, WORKBOOK_KIND), {WORKBOOK_KIND: [ROSTER_SHEET, QUESTION_SHEET]})
@@ -113,7 +115,7 @@ def roster_import(spark: SparkSession, data_dir: str, out_dir: str | None = None
     people, departments = intake.import_roster(forms, *_stored(store, DEPARTMENTS, EMPLOYEES), ["entry_id"])
     imported = people.accepted
     if store.has_written(IMPORTED_EMPLOYEES):
-        # A department that an earlier run introduced is still marked, so the journal is the same however runs divide it.
+        # Departments that earlier runs introduced stay marked, so the journal is the same however runs divide it.
         earlier = store.read(IMPORTED_EMPLOYEES).groupBy("dept_id").agg(F.expr("bool_or(new_department) AS introduced"))
         marked = F.expr("new_department OR introduced IS TRUE")
         imported = lookup(imported, earlier, "dept_id", "left").withColumn("new_department", marked)
@@ -222,7 +224,7 @@ def stress_early_warning(
     model = stage(early_warning.fit(finished.where(is_earlier), questions))
     predictions = early_warning.predict(finished.where(f"NOT {is_earlier}"), model)
     errors = early_warning.prediction_errors(predictions)
-    store.publish(early_warning_model=model, early_warnings=predictions, early_warning_errors=errors)
+    store.publish(**{WARNING_MODEL.name: model}, early_warnings=predictions, early_warning_errors=errors)
     log.info("Early warning: %s", store.read("early_warning_errors").first())
     return store.read("early_warnings")
 

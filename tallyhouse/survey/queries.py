@@ -4,10 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.plans.staging import checkpoint, stage
 from tallyhouse.sources.store import Store, read_tables
 from tallyhouse.sources.tables import Table
-from tallyhouse.survey import questionnaires, results, scoring
-from tallyhouse.survey.tables import ADVICE_BANDS, ANSWERS, ATTEMPTS, DEPARTMENTS, EMPLOYEES, QUESTIONS, TESTS
+from tallyhouse.survey import early_warning, questionnaires, results, scoring
+from tallyhouse.survey.tables import (
+    ADVICE_BANDS,
+    ANSWERS,
+    ATTEMPTS,
+    DEPARTMENTS,
+    EMPLOYEES,
+    QUESTIONS,
+    TESTS,
+    WARNING_MODEL,
+)
 
 _ANSWERED = (ANSWERS, ATTEMPTS, QUESTIONS)
 
@@ -116,3 +126,19 @@ def question_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def question_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each test's internal consistency and how well each question fits it."""
     return questionnaires.question_reliability(*read_tables(spark, data_dir, *_ANSWERED))
+
+
+def unfinished_attempt_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate, for attempts that are under way or were given up, how likely they would be to need a talk.
+
+    Such attempts have no score, so no other report shows them. Uses the folder's saved early-warning model, or else one
+    fitted on all finished attempts.
+    """
+    store = Store(spark, data_dir)
+    begun = early_warning.early_answers(*map(store.read, _ANSWERED))
+    if store.has(WARNING_MODEL):
+        model = store.read(WARNING_MODEL)
+    else:
+        begun = checkpoint(begun)
+        model = stage(early_warning.fit(begun.where("needs_talk IS NOT NULL"), store.read(QUESTIONS)))
+    return early_warning.predict(begun.where("needs_talk IS NULL"), model).drop("needs_talk")

@@ -54,8 +54,8 @@ def question_dropoff(answers: DataFrame, attempts: DataFrame, questions: DataFra
 def question_reliability(answers: DataFrame, attempts: DataFrame, questions: DataFrame) -> DataFrame:
     """Per question, over scored attempts: its mean, its correlation with the rest of the test, and the test's alpha.
 
-    Cronbach's alpha is near 1 when a test's questions measure one thing; a low ``rest_correlation`` marks a question that
-    does not fit. Variances come from exact integer sums, so a constant is recognised as one and gives null.
+    Cronbach's alpha is near 1 when a test's questions measure one thing; a low ``rest_correlation`` marks a question
+    that does not fit. Variances come from exact integer sums, so a constant is recognised as one and gives null.
     """
     scored = (
         counted_answers(answers, attempts, questions)
@@ -69,7 +69,8 @@ def question_reliability(answers: DataFrame, attempts: DataFrame, questions: Dat
 
     def scaled_covariance(left: str, right: str) -> str:
         """The population covariance times the squared number of attempts."""
-        return f"cast(count(*) AS decimal(19,0)) * sum({left} * {right}) - cast(sum({left}) AS decimal(19,0)) * sum({right})"
+        count, left_sum = "cast(count(*) AS decimal(19,0))", f"cast(sum({left}) AS decimal(19,0))"
+        return f"{count} * sum({left} * {right}) - {left_sum} * sum({right})"
 
     moments = scored.groupBy("test_id", "seq", "question_count").agg(
         F.expr("count(*) AS attempts"),

@@ -1,4 +1,4 @@
-"""Scored attempts by person, role and department. ``scores`` has ``log_id`` and ``total_points``, stored or computed."""
+"""Scored attempts by person, role and department. ``scores`` is any table of ``log_id`` and ``total_points``."""
 
 from __future__ import annotations
 
@@ -32,7 +32,8 @@ MISSING_NAME = "None"
 
 def employee_scores(scores: DataFrame, attempts: DataFrame, employees: DataFrame) -> DataFrame:
     """The scored attempts of known employees, with the columns of both. Department and test need not be known."""
-    return lookup(_with_attempt(scores, attempts), employees.withColumnRenamed("id_emp", "emp_id"), "emp_id", keys_from=attempts)
+    people = employees.withColumnRenamed("id_emp", "emp_id")
+    return lookup(_with_attempt(scores, attempts), people, "emp_id", keys_from=attempts)
 
 
 def survey_results(
@@ -130,7 +131,9 @@ def score_histogram(scores: DataFrame, bins: int = 5) -> DataFrame:
         scores.groupBy("total_points")
         .count()
         .selectExpr(
-            "min(total_points) AS low", "max(total_points) AS high", "collect_list(struct(total_points, count)) AS counts"
+            "min(total_points) AS low",
+            "max(total_points) AS high",
+            "collect_list(struct(total_points, count)) AS counts",
         )
         .where("low IS NOT NULL")
     )

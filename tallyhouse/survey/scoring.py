@@ -1,8 +1,8 @@
 """From answer button presses to scores.
 
-An answer is valid if its attempt is logged, its value is on the scale, and its ``seq`` is the place of one of the test's
-questions. Of several valid answers to a question the earliest counts, and of simultaneous ones the lowest. An attempt is
-scored once every question has an answer, and its points are their sum.
+An answer is valid if its attempt is logged, its value is on the scale, and its ``seq`` is the place of one of the
+test's questions. Of several valid answers to a question the earliest counts, and of simultaneous ones the lowest. An
+attempt is scored once every question has an answer, and its points are their sum.
 """
 
 from __future__ import annotations

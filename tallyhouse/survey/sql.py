@@ -10,7 +10,8 @@ lengths AS (
 ), scored AS (
     SELECT log_id, emp_id, test_id, date_passed, n, sum(answer_value)::BIGINT AS total_points, 'Done' AS status,
            max(ts) AS finished_at,
-           CASE WHEN total_points < 16 THEN 'normal' WHEN total_points < 31 THEN 'at_risk' ELSE 'needs_talk' END AS risk,
+           CASE WHEN total_points < 16 THEN 'normal' WHEN total_points < 31 THEN 'at_risk'
+                ELSE 'needs_talk' END AS risk,
            CASE WHEN total_points <= 15 THEN 'all_fine' WHEN total_points <= 30 THEN 'rest_advised'
                 WHEN total_points <= 100 THEN 'high_stress' END AS advice_text
     FROM counted GROUP BY log_id, emp_id, test_id, date_passed, n HAVING count(*) = n
@@ -100,7 +101,8 @@ LIVE_SCORES = f"WITH {_SCORED} SELECT log_id, total_points, status FROM scored"
 
 STORED_SCORES = f"""
 WITH {_SCORED}
-SELECT log_id, row_number() OVER (ORDER BY finished_at, log_id) AS id_score, total_points, status, advice_text, finished_at
+SELECT log_id, row_number() OVER (ORDER BY finished_at, log_id) AS id_score,
+       total_points, status, advice_text, finished_at
 FROM scored"""
 
 ADVICE_LOOKUP = f"WITH {_SCORED} SELECT log_id, total_points, advice_text FROM scored"
@@ -114,10 +116,12 @@ SELECT *, 'Сотрудник: ' || coalesce(full_name, 'None') || ' | Балл
 FROM ({EMPLOYEE_SCORES})"""
 
 SURVEY_RESULTS = f"""
-WITH {_SCORED} SELECT log_id, emp_id, full_name, department, job_position, test_name, total_points, date_passed FROM named"""
+WITH {_SCORED}
+SELECT log_id, emp_id, full_name, department, job_position, test_name, total_points, date_passed FROM named"""
 
 PSYCHOLOGIST_VIEW = f"""
-WITH {_SCORED} SELECT log_id, full_name, department, job_position, test_name, total_points, date_passed, risk FROM named"""
+WITH {_SCORED}
+SELECT log_id, full_name, department, job_position, test_name, total_points, date_passed, risk FROM named"""
 
 MANAGER_VIEW = f"WITH {_SCORED} SELECT full_name, test_name, date_passed FROM named"
 

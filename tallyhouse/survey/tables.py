@@ -14,6 +14,9 @@ SCORES = Table(
     "mental_scores",
     "log_id bigint, id_score bigint, total_points bigint, status string, advice_text string, finished_at timestamp_ntz",
 )
+WARNING_MODEL = Table(
+    "early_warning_model", "test_id bigint, early_points bigint, probability double, baseline double", key_size=2
+)
 
 WORKBOOK_KIND = "survey"
 ROSTER_SHEET = Sheet("Employees", headers=("full_name", "position", "department"), optional=("full_name",))
@@ -30,7 +33,9 @@ IMPORTED_EMPLOYEES = Table(
     """id_emp bigint, entry_id bigint, full_name string, job_position string, department string, dept_id bigint,
     new_department boolean""",
 )
-REJECTED_EMPLOYEES = Table("rejected_employees", "entry_id bigint, full_name string, job_position string, reason string")
+REJECTED_EMPLOYEES = Table(
+    "rejected_employees", "entry_id bigint, full_name string, job_position string, reason string"
+)
 TEST_ENTRIES = Table("test_entries", "entry_id bigint, test_name string, id_test bigint, outcome string")
 IMPORTED_QUESTIONS = Table(
     "imported_questions", "id_quest bigint, entry_id bigint, test_id bigint, seq bigint, quest_text string"

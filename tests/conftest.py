@@ -10,8 +10,6 @@ from tallyhouse.session import build_session
 from tests import rough
 from tests.tables import ALL_TABLES, write_tables
 
-pytest.register_assert_rewrite("tests.compare")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -32,7 +32,9 @@ class Dice(random.Random):
         return self.choice(usual if self.random() < 0.8 else odd)
 
     def moment(self, days: int = 3) -> datetime:
-        return START + timedelta(self.randrange(days), minutes=self.randrange(4) * 20, milliseconds=self.randrange(2) * 999)
+        return START + timedelta(
+            self.randrange(days), minutes=self.randrange(4) * 20, milliseconds=self.randrange(2) * 999
+        )
 
     def with_copies(self, rows: list) -> list:
         rows = rows + self.choices(rows, k=len(rows) // 10) + [rows[0]] * (len(rows) // 4)
@@ -68,17 +70,15 @@ def _lookups() -> list[tuple]:
 
 def _students(dice: Dice) -> list[tuple]:
     scores = [5.0, 5.0, 5.5, 4.0, 3.995, 4.005, 3.0, 2.999999999, 0.0, -1.005, 4.125]
-    return [
-        (key, dice.key(3, True), dice.key(8, True), dice.key(4, True), dice.choice(NAMES), dice.choice(["Ия", " ия", "Ян"]))
-        + (dice.choice([None, "", " ", "Львович"]), dice.choice(scores))
-        for key in range(-5, 400)
-    ]
+    choices = (NAMES, ["Ия", " ия", "Ян"], [None, "", " ", "Львович"], scores)
+    return [(key, *(dice.key(ids, True) for ids in (3, 8, 4)), *map(dice.choice, choices)) for key in range(-5, 400)]
 
 
 def _shop(dice: Dice) -> dict[str, list]:
     prices, stocks = ["0.01", "2.50", "-0.01", "0", "19.99", "9999999.99"], ["0", "-2", "3", "3", "12.5", "40", "200"]
+    names = [*NAMES, "100%\ntea"]
     products = [
-        (key, dice.choice([*NAMES, "100%\ntea"]), dice.choice(prices), dice.key(3), "90" if key == 1 else dice.choice(stocks))
+        (key, dice.choice(names), dice.choice(prices), dice.key(3), "90" if key == 1 else dice.choice(stocks))
         for key in range(-2, 25)
     ]
     receipts = [
@@ -94,7 +94,12 @@ def _shop(dice: Dice) -> dict[str, list]:
         added = (dice.key(24, True), dice.mostly(NUMBERS, ODD_NUMBERS)) if kind == "add" else (None, None)
         line = dice.key(4 if cart else 200, True)
         cart_events.append((event, cart, kind, line, *added, dice.moment()))
-    return {"products": products, "receipts": receipts, "sale_items": sale_items, "cart_events": dice.with_copies(cart_events)}
+    return {
+        "products": products,
+        "receipts": receipts,
+        "sale_items": sale_items,
+        "cart_events": dice.with_copies(cart_events),
+    }
 
 
 def _forms(dice: Dice) -> list[dict]:
@@ -128,7 +133,9 @@ def _questionnaire(dice: Dice) -> dict[str, list]:
     lengths = {1: 8, 2: 4, 3: 11, 4: 1, 6: 50, 7: 5, None: 2}
     tests = [test for test, length in lengths.items() for _ in range(length)]
     dice.shuffle(tests)
-    attempts = [(key, dice.key(20, True), 1 if key == 1 else dice.key(6, True), dice.moment(80)) for key in range(-2, 160)]
+    attempts = [
+        (key, dice.key(20, True), 1 if key == 1 else dice.key(6, True), dice.moment(80)) for key in range(-2, 160)
+    ]
     answers = []
     for key, _, test, _ in attempts:
         mood = dice.randint(1, 4)
@@ -146,8 +153,12 @@ def _questionnaire(dice: Dice) -> dict[str, list]:
 def _workbooks(dice: Dice) -> list[tuple]:
     error = Raw(' t="e"><f>NA()</f><v>#N/A</v></c>')
     cells = {
-        "key": lambda: dice.mostly([dice.key(600), dice.key(600), 777, " 778 ", 779.0], [None, None, 1.5, "x", error, 1e19]),
-        "id": lambda: dice.mostly([dice.key(30), "2", "1e1", Raw("><f>1+2</f><v>3</v></c>")], [None, 4, 5, "2.5", error]),
+        "key": lambda: dice.mostly(
+            [dice.key(600), dice.key(600), 777, " 778 ", 779.0], [None, None, 1.5, "x", error, 1e19]
+        ),
+        "id": lambda: dice.mostly(
+            [dice.key(30), "2", "1e1", Raw("><f>1+2</f><v>3</v></c>")], [None, 4, 5, "2.5", error]
+        ),
         "text": lambda: dice.mostly([*NAMES, "<&>", 17], [None, error, " "]),
         "number": lambda: dice.mostly([*NUMBERS, 4.5, Decimal("2.0005"), -1], [None, "five", "1e999", 1e10, 3, 4]),
         "time": lambda: dice.mostly([*TIMES, dice.moment()], [None, "07.03.2025", 45_000]),
@@ -172,7 +183,9 @@ def _workbooks(dice: Dice) -> list[tuple]:
         }
 
     def survey(*headers: str) -> dict:
-        roster = [[("made-up-secret" if header == "password" else cells["text"]()) for header in headers] for _ in range(12)]
+        roster = [
+            [("made-up-secret" if header == "password" else cells["text"]()) for header in headers] for _ in range(12)
+        ]
         return {"Employees": [list(headers), *roster], "Questions": [["no", "quest_text"], *sheet("id", "text")[1:]]}
 
     contents = [
@@ -187,6 +200,7 @@ def _workbooks(dice: Dice) -> list[tuple]:
         ("payroll", retail()),
     ]
     files = [(kind, workbook(sheets, shared=dice.random() < 0.5)) for kind, sheets in contents]
-    files += [files[4]] * 3 + [(kind, content[:300]) for kind, content in (files[0], files[4], files[10])] + [("retail", b"")]
+    files += [(kind, content[:300]) for kind, content in (files[0], files[4], files[10])]
+    files += [files[4]] * 3 + [("retail", b"")]
     ids = dice.sample(range(-3, 60), len(files))
     return [(key, "upload.xlsx", kind, content) for key, (kind, content) in zip(ids, files)]

@@ -22,7 +22,7 @@ class Raw(str):
 
 
 def workbook(sheets: dict[str, list], *, shared: bool = True, options: str = "", **replaced_sheets: str) -> bytes:
-    """An XLSX file of sheets given as lists of rows. ``sheet1='...'`` puts other XML in place of the first, and so on."""
+    """An XLSX file of sheets given as lists of rows. ``sheet1='...'`` puts other XML in place of the first."""
     strings: list[str] = []
 
     def cell(value) -> str:
@@ -38,21 +38,21 @@ def workbook(sheets: dict[str, list], *, shared: bool = True, options: str = "",
         strings.append(f"<si>{text}</si>")
         return f' t="s"><v>{len(strings) - 1}</v></c>'
 
+    def row(row_no: int, values: list) -> str:
+        cells = (f'<c r="{chr(65 + at)}{row_no}"{cell(value)}' for at, value in enumerate(values) if value is not None)
+        return f'<row r="{row_no}">{"".join(cells)}</row>'
+
     members, listing, links = {}, [], [("styles", "styles.xml"), ("sharedStrings", "/xl/sharedStrings.xml")]
     for number, (name, rows) in enumerate(sheets.items(), 1):
-        body = "".join(
-            f'<row r="{row_no}">'
-            + "".join(f'<c r="{chr(65 + at)}{row_no}"{cell(value)}' for at, value in enumerate(row) if value is not None)
-            + "</row>"
-            for row_no, row in enumerate(rows, 1)
-        )
+        body = "".join(row(row_no, values) for row_no, values in enumerate(rows, 1))
         members[f"xl/worksheets/sheet{number}.xml"] = replaced_sheets.get(f"sheet{number}", worksheet(body))
         listing.append(f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="link{len(links)}"/>')
         links.append(("worksheet", f"worksheets/sheet{number}.xml"))
+    book = f"{options}<sheets>{''.join(listing)}</sheets>"
     members |= {
         "_rels/.rels": _links([("officeDocument", "xl/workbook.xml")]),
         "xl/_rels/workbook.xml.rels": _links(links),
-        "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{options}<sheets>{"".join(listing)}</sheets></workbook>',
+        "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{book}</workbook>',
         "xl/styles.xml": STYLES,
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{"".join(strings)}</sst>',
     }
@@ -68,7 +68,9 @@ def worksheet(rows: str) -> str:
 
 
 def _links(links: list[tuple[str, str]]) -> str:
-    entries = (f'<Relationship Id="link{at}" Type="{LINKS}/{kind}" Target="{to}"/>' for at, (kind, to) in enumerate(links))
+    entries = (
+        f'<Relationship Id="link{at}" Type="{LINKS}/{kind}" Target="{to}"/>' for at, (kind, to) in enumerate(links)
+    )
     return f"<Relationships>{''.join(entries)}</Relationships>"
 
 
@@ -80,7 +82,9 @@ def read_workbook(content: bytes) -> dict[str, dict[int, dict[int, str]]] | None
         return None
 
     def elements(member: str, tag: str) -> list:
-        return minidom.parseString(archive.read(member)).getElementsByTagName(tag) if member in archive.namelist() else []
+        if member not in archive.namelist():
+            return []
+        return minidom.parseString(archive.read(member)).getElementsByTagName(tag)
 
     def text_of(element, tag: str) -> str:
         return "".join(node.data for inner in element.getElementsByTagName(tag) for node in inner.childNodes)
@@ -94,7 +98,8 @@ def read_workbook(content: bytes) -> dict[str, dict[int, dict[int, str]]] | None
     for sheet in elements("xl/workbook.xml", "sheet"):
         rows = sheets[sheet.getAttribute("name")] = {}
         for cell in elements(f"xl/{targets[sheet.getAttribute('r:id')]}", "c"):
-            text, kind, address = text_of(cell, "v") or text_of(cell, "t"), cell.getAttribute("t"), cell.getAttribute("r")
+            text = text_of(cell, "v") or text_of(cell, "t")
+            kind, address = cell.getAttribute("t"), cell.getAttribute("r")
             if kind == "s":
                 text = strings[int(text)]
             elif text and not kind and cell.getAttribute("s") in ("1", "2"):

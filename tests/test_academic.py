@@ -2,15 +2,19 @@
 
 import pytest
 
-from tallyhouse.academic import queries
+from tallyhouse.academic import queries, sql
 from tallyhouse.academic.namesakes import common_surnames
-from tests.compare import assert_same_rows, tuples
+from tests.compare import assert_same_rows, connect, tuples
 from tests.tables import write_tables
 
 
 @pytest.fixture(scope="module")
 def college(tmp_path_factory):
-    lists = {"level_of_education": ["BA", "MA"], "direction": ["math", "art", "art", "law"], "types_of_training": ["day", "night", None]}
+    lists = {
+        "level_of_education": ["BA", "MA"],
+        "direction": ["math", "art", "art", "law"],
+        "types_of_training": ["day", "night", None],
+    }
     return write_tables(
         tmp_path_factory.mktemp("college"),
         lookups=[(name, key, title) for name, titles in lists.items() for key, title in enumerate(titles, 1)],
@@ -42,7 +46,9 @@ def test_ordered_reports(spark, college, report, expected):
 
 
 def test_ids_that_share_a_title_merge(spark, college):
-    assert_same_rows(queries.score_stats_by_direction(spark, college), [("math", 5.0, 4.0, 4.67), ("art", 3.99, 2.5, 3.16)])
+    assert_same_rows(
+        queries.score_stats_by_direction(spark, college), [("math", 5.0, 4.0, 4.67), ("art", 3.99, 2.5, 3.16)]
+    )
 
 
 def test_best_per_form_keeps_ties_and_puts_a_null_title_first(spark, college):
@@ -50,10 +56,26 @@ def test_best_per_form_keeps_ties_and_puts_a_null_title_first(spark, college):
 
 
 def test_shortlist_takes_its_titles_and_size_as_parameters(spark, college):
-    assert tuples(queries.scholarship_shortlist(spark, college, "math", "day", k=1)) == [(1, 1, "A", "X", "P", 5.0, "math", "day")]
+    assert tuples(queries.scholarship_shortlist(spark, college, "math", "day", k=1)) == [
+        (1, 1, "A", "X", "P", 5.0, "math", "day")
+    ]
+
+
+def assert_within_sketch_error(estimates: dict, counts: dict, one_in: int) -> None:
+    threshold = sum(counts.values()) / one_in
+    assert {surname for surname, count in counts.items() if count >= threshold} <= set(estimates)
+    for surname, estimate in estimates.items():
+        assert threshold / 2 <= counts[surname] <= estimate <= counts[surname] + threshold / 2
+
+
+def test_common_surnames(spark, any_dir):
+    counts = dict(connect(any_dir).sql(sql.SURNAME_COUNTS).fetchall())
+    assert_within_sketch_error(dict(queries.common_surnames_approx(spark, any_dir).collect()), counts, 1000)
 
 
 def test_the_sketch_finds_common_surnames_among_many_rare_ones(spark):
     surname = "CASE WHEN id % 3 = 0 THEN 'third' WHEN id % 300 IN (1, 2, 4) THEN 'hundredth' ELSE string(id) END"
     students = spark.range(30_000, numPartitions=7).selectExpr(f"{surname} AS surname")
-    assert_same_rows(common_surnames(students, one_in=100), [("third", 10_000), ("hundredth", 300)])
+    estimates = dict(common_surnames(students, one_in=100).collect())
+    assert set(estimates) == {"third", "hundredth"}
+    assert_within_sketch_error(estimates, dict(students.groupBy("surname").count().collect()), 100)

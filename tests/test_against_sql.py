@@ -1,5 +1,7 @@
 """Every result that SQL can state, compared with DuckDB on sample, rough and empty tables."""
 
+from functools import partial
+
 import pytest
 
 from tallyhouse import presets
@@ -7,6 +9,7 @@ from tallyhouse.academic import queries as academic
 from tallyhouse.academic import sql as academic_sql
 from tallyhouse.audit import orphans
 from tallyhouse.audit import sql as audit_sql
+from tallyhouse.plans.overlap import side_by_side
 from tallyhouse.retail import jobs as retail_jobs
 from tallyhouse.retail import queries as retail
 from tallyhouse.retail import sql as retail_sql
@@ -35,7 +38,6 @@ STATEMENTS = {
     academic.shared_surname_count: academic_sql.SHARED_SURNAME_COUNT,
     academic.full_namesakes: academic_sql.FULL_NAMESAKES,
     academic.namesake_clusters: academic_sql.NAMESAKE_CLUSTERS,
-    academic.common_surnames_approx: academic_sql.COMMON_SURNAMES,
     orphans.orphan_audit: audit_sql.ORPHAN_AUDIT,
     retail_jobs.product_add: retail_sql.PRODUCT_ADD,
     retail_jobs.stock_refill: retail_sql.STOCK_REFILL,
@@ -105,18 +107,24 @@ SPREADING = [
     retail_jobs.checkout,
     retail_jobs.warehouse_update,
     retail_jobs.daily_product_revenue,
+    presets.holiday_eve_report,
+    presets.midyear_reorder_list,
     survey.retake_changes,
     survey_jobs.roster_import,
     survey_jobs.question_import,
     survey_jobs.attempt_open,
     survey_jobs.survey_scoring_run,
     survey_jobs.survey_role_views,
+    survey_streams.department_stress_stream,
 ]
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_matches_sql(spark, job, any_dir):
-    assert_matches_sql(job(spark, any_dir), STATEMENTS[job], any_dir)
+def test_matches_sql(spark, job, sample_dir, rough_dir, empty_dir):
+    def check(data_dir: str) -> None:
+        assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
+
+    side_by_side(spark, *(partial(check, data_dir) for data_dir in (sample_dir, rough_dir, empty_dir)))
 
 
 @pytest.mark.parametrize("job", SPREADING)

@@ -15,6 +15,8 @@ from tests import plain
 from tests.compare import tuples
 from tests.tables import frame
 
+NEARLY_NUMBERS = st.from_regex(r" ?[-+]?[0159]{0,20}\.?[0459]{0,5}([eE][-+]?[012]{1,2})? ?", fullmatch=True)
+
 
 def check(spark, expression: str, expected: dict, input_type: str = "string") -> None:
     values = frame(spark, f"x {input_type}", [(value,) for value in expected])
@@ -44,7 +46,7 @@ def test_whole_numbers(spark):
 
 
 @settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.from_regex(r" ?[-+]?[0159]{0,20}\.?[0459]{0,5}([eE][-+]?[012]{1,2})? ?", fullmatch=True), min_size=40))
+@given(st.lists(NEARLY_NUMBERS, min_size=40))
 def test_numbers_agree_with_python(spark, texts):
     parsed = frame(spark, "x string", [(text,) for text in texts]).selectExpr(
         to_decimal("x", "decimal(15,3)"), to_whole_number("x"), to_double("x")
@@ -59,6 +61,13 @@ def test_days(spark):
     check(spark, to_day("x"), dict.fromkeys(good, date(2024, 2, 29)) | dict.fromkeys(bad))
 
 
+def test_cells_round_the_number_that_was_typed(spark):
+    check(
+        spark, from_cell("x", "decimal(12,2)"), {"2.6749999999999998": Decimal("2.68"), "1e-999999999": 0, "1e10": None}
+    )
+    check(spark, from_cell("x", "decimal(20,1)"), {"1234567890123456789.25": Decimal("1234567890123456789.3")})
+
+
 def test_cells_refuse_other_types():
     with pytest.raises(ValueError, match="boolean"):
         from_cell("x", "boolean")
@@ -86,7 +95,12 @@ def test_rounded_mean_rounds_once_and_survives_absurd_values(spark):
 
 def test_scales_can_be_relabelled(spark):
     scores = frame(spark, "x double", [(5.0,), (5.5,), (3.99,), (2.0,)])
-    assert tuples(scores.select(GRADES.relabelled("A", "B", "C", "it's F").label("x"))) == [("A",), ("B",), ("C",), ("it's F",)]
+    assert tuples(scores.select(GRADES.relabelled("A", "B", "C", "it's F").label("x"))) == [
+        ("A",),
+        ("B",),
+        ("C",),
+        ("it's F",),
+    ]
     with pytest.raises(ValueError):
         Scale((">= 1",), ("only one",))
 

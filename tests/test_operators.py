@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from os.path import commonprefix
 
 import pytest
 from pyspark.sql import Window
@@ -120,17 +121,27 @@ def lowest_of_components(edges) -> dict:
 def test_components_of_long_chains_and_hubs(spark, limit):
     dice = random.Random(1)
     chain = dice.sample(range(-40, 40), 80)
-    parts = [list(zip(chain, chain[1:])), [(199, spoke) for spoke in range(100, 150)], [(201, 202), (203, 202), (205, 204)]]
+    parts = [
+        list(zip(chain, chain[1:])),
+        [(199, spoke) for spoke in range(100, 150)],
+        [(201, 202), (203, 202), (205, 204)],
+    ]
     edges = [(part, max(edge), min(edge)) for part, own in enumerate(parts) for edge in own]
     found = connected_components(frame(spark, "part bigint, high bigint, low bigint", edges), limit)
     assert_same_rows(found, lowest_of_components([edge[1:] for edge in edges]).items())
 
 
+def one_edit_apart(a: str, b: str) -> bool:
+    shared = len(commonprefix([a, b]))
+    a, b = a[shared:], b[shared:]
+    return a[1:] == b[1:] or a[1:] == b or a == b[1:]
+
+
 def test_one_edit_links_connect_what_pairwise_distances_connect(spark):
     dice = random.Random(2)
     texts = sorted({"", *("".join(dice.choices("aб🙂_", k=dice.choice([1, 5, 6, 7]))) for _ in range(300))})
     rows = frame(spark, "id bigint, text string", enumerate(texts))
-    pairs = tuples(rows.join(rows.toDF("other_id", "other"), F.levenshtein("text", "other") == 1).select("id", "other_id"))
+    pairs = [(high, low) for low, high in combinations(range(len(texts)), 2) if one_edit_apart(texts[low], texts[high])]
     links = tuples(lowest_within_one_edit(rows, "text", "id"))
     assert set(links) <= set(pairs)
     assert lowest_of_components(links) == lowest_of_components(pairs)
@@ -147,7 +158,8 @@ def random_baskets() -> set[tuple[int, int]]:
 def test_pairs_are_exact_whatever_counts_as_a_large_basket(spark, min_support, tile_size):
     items = random_baskets()
     together = Counter((a[1], b[1]) for a, b in combinations(sorted(items), 2) if a[0] == b[0])
-    found = Baskets(frame(spark, "basket bigint, item bigint", [*items, *sorted(items)[::9]]), tile_size).frequent_pairs(min_support)
+    lines = frame(spark, "basket bigint, item bigint", [*items, *sorted(items)[::9]])
+    found = Baskets(lines, tile_size).frequent_pairs(min_support)
     alone = Counter(item for _, item in items)
     expected = [(a, b, count, alone[a], alone[b]) for (a, b), count in together.items() if count >= min_support]
     assert_same_rows(found, expected)

@@ -23,8 +23,18 @@ from tests.tables import frame, read_rows, write_tables
 def shop(tmp_path):
     return write_tables(
         tmp_path / "shop",
-        products=[(1, "tea", "10", 1, "5"), (2, "tea", "20", 1, "2"), (3, "bread", "2.5", 2, "0"), (4, "milk", "4", 1, "2")],
-        receipts=[(1, "2025-04-01 00:00:00", 3), (2, "2025-04-01T23:59:59", 7), (3, "2025-04-02", 3), (4, "01.04.2025", 3)],
+        products=[
+            (1, "tea", "10", 1, "5"),
+            (2, "tea", "20", 1, "2"),
+            (3, "bread", "2.5", 2, "0"),
+            (4, "milk", "4", 1, "2"),
+        ],
+        receipts=[
+            (1, "2025-04-01 00:00:00", 3),
+            (2, "2025-04-01T23:59:59", 7),
+            (3, "2025-04-02", 3),
+            (4, "01.04.2025", 3),
+        ],
         sale_items=[(2, 1, 3, "0.25"), (1, 1, 1, 2), (3, 2, 2, 1), (4, 3, 4, 3), (5, 4, 4, 1), (6, 2, 99, 1)],
     )
 
@@ -44,8 +54,9 @@ def test_day_reports_are_ordered_and_kept_per_day(spark, shop, out_dir):
 def test_one_day_of_the_backfill_is_replaced_alone(spark, shop, out_dir):
     jobs.daily_product_revenue(spark, shop, out_dir)
     write_tables(shop, sale_items=[(7, 1, 4, 100), (8, 3, 3, 10)])
+    published = jobs.daily_product_revenue(spark, shop, out_dir, "2025-04-02")
     assert_same_rows(
-        jobs.daily_product_revenue(spark, shop, out_dir, "2025-04-02").selectExpr("day(sale_day)", "name_product", "revenue_rank"),
+        published.selectExpr("day(sale_day)", "name_product", "revenue_rank"),
         [(1, "tea", 1), (1, "bread", 2), (2, "bread", 1), (2, "milk", 2)],
     )
 
@@ -77,7 +88,9 @@ def test_replay_of_products_too_busy_for_one_scan(spark, as_if_large):
         ending = dice.choice(["checkout"] * 5 + ["remove"])
         events.append(((cart + dice.randrange(9)) * 1000 + cart + 1, cart, ending, 1, None, None, rough.START))
     products = [(1, "a", "1", 1, "450"), (2, "b", "1", 1, "110"), (3, "c", "1", 1, "1")]
-    replayed = replay_till(frame(spark, CART_EVENTS.schema, events), frame(spark, PRODUCTS.schema, products), scan_size=4)
+    replayed = replay_till(
+        frame(spark, CART_EVENTS.schema, events), frame(spark, PRODUCTS.schema, products), scan_size=4
+    )
     assert_same_rows(replayed, plain.replay(events, products)[0])
 
 
@@ -92,10 +105,12 @@ def test_frequent_baskets(spark, any_dir):
 
 
 def test_quantiles_are_actual_totals_of_nearly_the_right_rank(spark, any_dir):
-    statement = f"SELECT sale_month, list(total_sum ORDER BY total_sum) FROM ({sql.MONTHLY_RECEIPT_TOTALS}) GROUP BY ALL"
+    statement = f"SELECT sale_month, list_sort(list(total_sum)) FROM ({sql.MONTHLY_RECEIPT_TOTALS}) GROUP BY ALL"
     months = dict(connect(any_dir).sql(statement).fetchall())
     estimates = sorted(tuples(queries.receipt_quantiles_approx(spark, any_dir)))
-    assert [row[:3] for row in estimates] == [(month, pct, len(months[month])) for month in sorted(months) for pct in (50, 90, 99)]
+    assert [row[:3] for row in estimates] == [
+        (month, pct, len(months[month])) for month in sorted(months) for pct in (50, 90, 99)
+    ]
     for month, pct, count, total in estimates:
         assert total in months[month]
         assert 100 * bisect_left(months[month], total) <= (pct + 0.5) * count
@@ -119,7 +134,9 @@ def test_forecasts_cover_the_products_with_history(spark, any_dir):
 def test_forecasts_beat_a_flat_rate_on_held_out_weeks(spark, sample_dir, out_dir):
     forecasts = june_demand_forecast(spark, sample_dir, out_dir).collect()
     errors = Store(spark, out_dir).read("forecast_errors").first()
-    assert errors.forecast_error == pytest.approx(sum(abs(row.forecast_qty - float(row.actual_qty)) for row in forecasts))
+    assert errors.forecast_error == pytest.approx(
+        sum(abs(row.forecast_qty - float(row.actual_qty)) for row in forecasts)
+    )
     assert errors.forecast_error < 0.9 * errors.baseline_error
 
 
@@ -143,11 +160,17 @@ def test_one_rush_is_not_extrapolated(spark):
 def test_names_match_across_typing_habits_but_not_across_goods(spark):
     # The slips and the mixed alphabets are deliberate.
     same_goods = [
-        ["Чай зелёный 250 г", "Чай зелёный 250 г", " ЧАЙ  ЗЕЛЕНЫЙ 250Г ", "г 250 зелёный Чай", "Чaй зелëный, 250 г 🍋"],
+        [
+            "Чай зелёный 250 г",
+            "Чай зелёный 250 г",
+            " ЧАЙ  ЗЕЛЕНЫЙ 250Г ",
+            "г 250 зелёный Чай",
+            "Чaй зелëный, 250 г 🍋",
+        ],
         ["Чай зелёный 25 г"],
         ["Сок 0,5 л", "COK 0.5л"],
         ["Сок 5,0 л"],
-        ["Салфетки №3", "Салфтки № 3", "Сал­фетки №3"],
+        ["Салфетки №3", "Салфтки № 3", "Сал\N{SOFT HYPHEN}фетки №3"],
         ["Миска"],
         ["Маска"],
         ["🍋"],
@@ -157,7 +180,10 @@ def test_names_match_across_typing_habits_but_not_across_goods(spark):
     names = [(name, group) for group in same_goods for name in group]
     products = frame(spark, PRODUCTS.schema, [(key, name, Decimal(1)) for key, (name, _) in enumerate(names)])
     first_ids = {name: key for key, (name, _) in reversed(list(enumerate(names)))}
-    expected = [(key, name, first_ids[group[0]], group[0], len(group), len(set(group))) for key, (name, group) in enumerate(names)]
+    expected = [
+        (key, name, first_ids[group[0]], group[0], len(group), len(set(group)))
+        for key, (name, group) in enumerate(names)
+    ]
     assert_same_rows(match_product_names(products), expected)
 
 
@@ -167,3 +193,9 @@ def test_matching_keeps_every_product_and_never_splits_a_name(spark, any_dir):
     groups = {}
     for row in matches:
         assert groups.setdefault(tuple(sorted(row.name_product.lower().split())), row.match_id) == row.match_id
+
+
+def test_matched_revenue_merges_spellings(spark, shop):
+    write_tables(shop, products=[(5, " TEA", "1", 1, "0")], sale_items=[(7, 1, 5, 4)])
+    expected = [(1, "tea", 2, 7, 44), (3, "bread", 1, 0.25, 0.625), (4, "milk", 1, 4, 16)]
+    assert_same_rows(queries.matched_product_revenue(spark, shop), expected)

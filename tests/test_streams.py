@@ -14,7 +14,12 @@ from tallyhouse.retail.jobs import stock_refill
 from tallyhouse.retail.tables import SALE_ITEMS
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming import runner
-from tallyhouse.streaming.retail import checkout_stream, daily_revenue_stream, stock_balance_stream, workbook_ingest_stream
+from tallyhouse.streaming.retail import (
+    checkout_stream,
+    daily_revenue_stream,
+    stock_balance_stream,
+    workbook_ingest_stream,
+)
 from tallyhouse.streaming.survey import attempt_scores_stream, department_stress_stream
 from tallyhouse.survey import sql as survey_sql
 from tests import plain, rough
@@ -105,4 +110,6 @@ def test_tables_without_their_stream_checkpoint_are_not_counted_into_again(spark
 def test_history_is_found_for_close_and_scattered_keys(spark, tmp_path, stride, as_if_large):
     rows = [(key * stride, 1, 1, 1) for key in range(-50, 50)]
     store = Store(spark, write_tables(tmp_path, sale_items=rows))
-    assert_same_rows(runner.remembered(store, SALE_ITEMS, frame(spark, "id_sale bigint", rows[::2]), "id_sale"), rows[::2])
+    assert_same_rows(
+        runner.remembered(store, SALE_ITEMS, frame(spark, "id_sale bigint", rows[::2]), "id_sale"), rows[::2]
+    )

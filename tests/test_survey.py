@@ -8,10 +8,10 @@ import pytest
 
 from tallyhouse.presets import june_early_warning
 from tallyhouse.sources.store import Store, read_tables
-from tallyhouse.survey import early_warning, jobs, results, scoring, sql
-from tallyhouse.survey.tables import ADVICE_BANDS, ANSWERS, ATTEMPTS, DEPARTMENTS, EMPLOYEES, QUESTIONS
+from tallyhouse.survey import early_warning, jobs, queries, results, scoring, sql
+from tallyhouse.survey.tables import ADVICE_BANDS, ANSWERS, ATTEMPTS, DEPARTMENTS, EMPLOYEES, QUESTIONS, WARNING_MODEL
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
-from tests.tables import frame
+from tests.tables import frame, read_rows, write_tables
 
 
 def scores(spark, *points):
@@ -40,7 +40,8 @@ def test_departments_are_banded_by_their_unrounded_means_highest_first(spark):
     attempts = frame(spark, ATTEMPTS.schema, enumerate([1, 1, 2, 2, 3, 4]))
     employees = frame(spark, EMPLOYEES.schema, [(key, None, None, key) for key in (1, 2, 3, 4)])
     departments = frame(spark, DEPARTMENTS.schema, enumerate(["North", "South", "East", "West"], 1))
-    assert tuples(results.department_stress(scores(spark, 15, 16, 30, 31, 15, 30), attempts, employees, departments)) == [
+    stress = results.department_stress(scores(spark, 15, 16, 30, 31, 15, 30), attempts, employees, departments)
+    assert tuples(stress) == [
         ("South", 2, 30.5, "red"),
         ("West", 1, 30.0, "orange"),
         ("North", 2, 15.5, "orange"),
@@ -89,10 +90,28 @@ def test_the_saved_model_beats_the_baseline_from_three_answers_alone(spark, samp
     warnings = june_early_warning(spark, sample_dir, out_dir)
     store = Store(spark, out_dir)
     errors = store.read("early_warning_errors").first()
-    assert errors.model_error == pytest.approx(np.mean([(row.probability - row.needs_talk) ** 2 for row in warnings.collect()]))
+    assert errors.model_error == pytest.approx(
+        np.mean([(row.probability - row.needs_talk) ** 2 for row in warnings.collect()])
+    )
     assert errors.attempts >= 200 and errors.model_error < 0.8 * errors.baseline_error
 
     answers, attempts, questions = read_tables(spark, sample_dir, ANSWERS, ATTEMPTS, QUESTIONS)
     just_begun = early_warning.early_answers(answers.where("seq <= 3"), attempts, questions)
-    predicted = early_warning.predict(just_begun, store.read("early_warning_model")).join(warnings, "log_id", "left_semi")
+    predicted = early_warning.predict(just_begun, store.read(WARNING_MODEL)).join(warnings, "log_id", "left_semi")
     assert_same_rows(predicted.drop("needs_talk"), warnings.drop("needs_talk"))
+
+
+def test_risk_of_unfinished_attempts_foretells_their_withheld_ends(spark, sample_dir, tmp_path, out_dir):
+    truth = {row.log_id: row for row in june_early_warning(spark, sample_dir, out_dir).collect()}
+    cut_short = write_tables(
+        tmp_path / "cut",
+        answers=[row for row in read_rows(sample_dir, "answers") if row[0] not in truth or row[1] != 4],
+        **{name: read_rows(sample_dir, name) for name in ("test_logs", "questions")},
+    )
+    fitted = {row.log_id: row for row in queries.unfinished_attempt_risk(spark, cut_short).collect()}
+    model_error = sum((fitted[key].probability - row.needs_talk) ** 2 for key, row in truth.items())
+    assert model_error < 0.8 * sum((fitted[key].baseline - row.needs_talk) ** 2 for key, row in truth.items())
+
+    Store(spark, cut_short, cut_short).commit(replace={WARNING_MODEL: Store(spark, out_dir).read(WARNING_MODEL)})
+    saved = {row.log_id: row.probability for row in queries.unfinished_attempt_risk(spark, cut_short).collect()}
+    assert all(saved[key] == row.probability for key, row in truth.items())

@@ -84,6 +84,14 @@ def test_audit(spark, any_dir):
     assert_same_rows(workbook_audit(spark, any_dir), expected)
 
 
+def test_audit_of_loose_files_names_them(spark, tmp_path):
+    for kind in ("academic", "survey"):
+        (tmp_path / kind).mkdir()
+        (tmp_path / kind / "staff.xlsx").write_bytes(workbook({"Employees": [["a"], [1]], "Questions": []}))
+    expected = [(1, "missing_sheet", 0, None, "academic", "staff.xlsx"), (2, "ok", 1, 1, "survey", "staff.xlsx")]
+    assert_same_rows(workbook_audit(spark, str(tmp_path)), expected)
+
+
 def assert_published(store: Store, tables: dict[str, plain.Loaded]) -> None:
     for name, table in tables.items():
         assert_same_rows(store.read(name), table.rows.values())

@@ -54,7 +54,10 @@ def test_dates_counted_from_1904():
 
 def test_rows_and_cells_without_addresses_follow_their_predecessors():
     rows = '<row r="4"><c r="AB4"><v>1</v></c><c><v>2</v></c></row><row><c/><c><v>3</v></c></row>'
-    assert list(Workbook(workbook({"s": []}, sheet1=worksheet(rows))).rows("s")) == [(4, {27: "1", 28: "2"}), (5, {1: "3"})]
+    assert list(Workbook(workbook({"s": []}, sheet1=worksheet(rows))).rows("s")) == [
+        (4, {27: "1", 28: "2"}),
+        (5, {1: "3"}),
+    ]
 
 
 def test_long_sheets_come_whole(monkeypatch):
@@ -65,7 +68,10 @@ def test_long_sheets_come_whole(monkeypatch):
 
 def test_headers_bind_the_leftmost_exact_match():
     content = workbook({"s": [["b ", "a", "b", "a"], [1, 2, 3, 4], [], [5]]})
-    assert decode(content, Sheet("s", headers=("b", "a", "c"), optional=("c",)))[0] == [(2, "3", "2", None), (4, None, None, None)]
+    assert decode(content, Sheet("s", headers=("b", "a", "c"), optional=("c",)))[0] == [
+        (2, "3", "2", None),
+        (4, None, None, None),
+    ]
 
 
 @pytest.mark.parametrize(
