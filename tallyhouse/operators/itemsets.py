@@ -80,25 +80,11 @@ class Baskets:
         return _Gathered(checkpoint(small.select("items")), large)
 
     def _pairs(self, baskets: _Gathered, singles: DataFrame, min_support: int) -> DataFrame:
-        """Small baskets are counted where they lie. A large basket is never gathered or paired up as a whole.
-
-        A frequent pair must occur in some basket that is, for both its items, outside their ``min_support - 1`` largest
-        (the prefix filter of Chaudhuri et al., 2006). So each item is set aside in its largest baskets, which are then
-        only probed for the pairs found elsewhere. What remains of large baskets is cut into tiles for all tasks.
-        """
-        tiles = baskets.small.selectExpr("items AS lefts", "items AS rights")
         if baskets.large is None:
-            pairs = _supported(_meetings(tiles), min_support)
+            counted = _count_pairs(_one_tile_each(baskets.small))
         else:
-            set_aside = stage(_in_largest_baskets(baskets.large, min(min_support - 1, MAX_PROBED_BASKETS)))
-            remaining = stage(baskets.large.join(set_aside, ["basket", "item"], "left_anti"))
-            found = stage(_supported(_meetings(tiles.union(_cut_into_tiles(remaining, self._tile_size))), 1))
-            pairs = (
-                found.union(_probe(found, set_aside, baskets.large, min_support))
-                .groupBy("a", "b")
-                .agg(F.expr("sum(support) AS support"))
-                .where(f"support >= {min_support}")
-            )
+            counted = _count_pairs_by_probing(baskets, min_support, self._tile_size)
+        pairs = counted.where(f"support >= {min_support}")
         for side in "ab":
             own_support = singles.selectExpr(f"item AS {side}", f"support AS support_{side}")
             pairs = lookup(pairs, own_support, side, keys_from=self._lines.selectExpr(f"item AS {side}"))
@@ -119,8 +105,38 @@ def _singles(baskets: _Gathered, min_support: int) -> DataFrame:
     return stage(_supported(items if baskets.large is None else items.union(baskets.large.select("item")), min_support))
 
 
-def _meetings(tiles: DataFrame) -> DataFrame:
-    return tiles.selectExpr("explode(lefts) AS a", "rights").selectExpr("a", "explode(rights) AS b").where("a < b")
+def _one_tile_each(small: DataFrame) -> DataFrame:
+    return small.selectExpr("items AS lefts", "items AS rights")
+
+
+def _count_pairs(tiles: DataFrame) -> DataFrame:
+    """Tiles are bounded in size and counted where they lie; only partial counts are shuffled."""
+    meetings = tiles.selectExpr("explode(lefts) AS a", "rights").selectExpr("a", "explode(rights) AS b").where("a < b")
+    return meetings.groupBy("a", "b").agg(F.expr("count(*) AS support"))
+
+
+def _count_pairs_by_probing(baskets: _Gathered, min_support: int, tile_size: int) -> DataFrame:
+    """Exact counts for all pairs that can be frequent, without gathering or pairing up a large basket as a whole.
+
+    A frequent pair must occur in some basket that is, for both its items, outside their ``min_support - 1`` largest
+    (the prefix filter of Chaudhuri et al., 2006). So each item is set aside in its largest baskets, which are then only
+    probed for the pairs found elsewhere. What remains of large baskets is cut into tiles for all tasks.
+    """
+    set_aside = stage(_in_largest_baskets(baskets.large, min(min_support - 1, MAX_PROBED_BASKETS)))
+    remaining = stage(baskets.large.join(set_aside, ["basket", "item"], "left_anti"))
+    tiles = _one_tile_each(baskets.small)
+    if any_remain := not remaining.isEmpty():
+        tiles = tiles.union(_cut_into_tiles(remaining, tile_size))
+
+    pairs = _count_pairs(tiles)
+    for side in "ab":
+        aside = set_aside.groupBy(F.expr(f"item AS {side}")).agg(F.expr("collect_list(basket) AS aside"))
+        uses = baskets.small.selectExpr(f"explode(items) AS {side}")
+        pairs = lookup(pairs, aside, side, "left", bounded_by=set_aside, keys_from=uses).selectExpr(
+            "* EXCEPT (aside)", f"coalesce(aside, array()) AS aside_{side}"
+        )
+    pairs = pairs.withColumn("support", F.expr("support + size(array_intersect(aside_a, aside_b))"))
+    return _add_probes(stage(pairs), remaining) if any_remain else pairs
 
 
 def _in_largest_baskets(large: DataFrame, count: int) -> DataFrame:
@@ -147,20 +163,13 @@ def _cut_into_tiles(items: DataFrame, tile_size: int) -> DataFrame:
     return spread(lefts.join(rights, tile), *tile).select("lefts", "rights")
 
 
-def _probe(pairs: DataFrame, set_aside: DataFrame, large: DataFrame, min_support: int) -> DataFrame:
-    """One row for each basket that holds a pair but had either item set aside, unless the pair cannot be frequent."""
-    per_item = set_aside.groupBy("item").agg(F.expr("collect_list(basket) AS baskets"))
-    probes = pairs
-    for side in "ab":
-        probes = lookup(probes, per_item.selectExpr(f"item AS {side}", f"baskets AS of_{side}"), side, keys_from=pairs)
-    probes = (
-        probes.selectExpr("*", "array_union(of_a, of_b) AS baskets")
-        .where(f"support + size(baskets) >= {min_support}")
-        .selectExpr("a", "b", "explode(baskets) AS basket")
+def _add_probes(pairs: DataFrame, remaining: DataFrame) -> DataFrame:
+    """Add to each pair's support the baskets in which one of its items was set aside and the other remained."""
+    probes = pairs.selectExpr("a", "b", "explode(array_except(aside_a, aside_b)) AS basket", "b AS item").union(
+        pairs.selectExpr("a", "b", "explode(array_except(aside_b, aside_a))", "a")
     )
-    for side in "ab":
-        probes = lookup(probes, large.selectExpr("basket", f"item AS {side}"), ["basket", side], "left_semi")
-    return probes.selectExpr("a", "b", "1L AS support")
+    hits = lookup(probes, remaining, ["basket", "item"], "left_semi").groupBy("a", "b").count()
+    return pairs.join(hits, ["a", "b"], "left").selectExpr("a", "b", "support + coalesce(count, 0) AS support")
 
 
 def _as_rows(baskets: _Gathered, pairs: DataFrame) -> DataFrame:

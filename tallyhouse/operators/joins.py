@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.sizes import is_small, shuffle_partitions
+from tallyhouse.plans.sizes import is_small, is_tiny, shuffle_partitions
 from tallyhouse.plans.skew import hot_key_test
 
 MIN_SALTS = 64
@@ -29,7 +29,7 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``target`` that has at most one row per key.
 
-    A small target is left for Spark to broadcast. Otherwise the rows of the hottest keys are salted over all tasks and
+    A target that passes a size check is broadcast. Otherwise the rows of the hottest keys are salted over all tasks and
     their target rows are copied to match. Adaptive execution cannot split a hot key itself when either side of the
     join comes straight from an aggregation, as most do here.
 
@@ -41,7 +41,7 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join.")
     keys = [on] if isinstance(on, str) else list(on)
-    if bounded_by is not None and is_small(bounded_by):
+    if is_tiny(target) or (bounded_by is not None and is_small(bounded_by)):
         return rows.join(F.broadcast(target), keys, how)
     is_hot = None if is_small(target) else hot_key_test(rows if keys_from is None else keys_from, keys)
     if is_hot is None:

@@ -8,23 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import number_rows
+from tallyhouse.plans.overlap import side_by_side
 
 
-def highest_key(table: DataFrame, key: str) -> int:
-    """The highest ``key`` in ``table``, or 0 if it is empty."""
-    return table.selectExpr(f"coalesce(max({key}), 0)").first()[0]
-
-
-def assign_keys(rows: DataFrame, key: str, after: int, order: Sequence[str], where: str | None = None) -> DataFrame:
-    """Give ``rows`` the keys ``after + 1``, ``after + 2`` and so on, in ``order``.
+def assign_keys(
+    rows: DataFrame, key: str, order: Sequence[str], after: DataFrame | None = None, where: str | None = None
+) -> DataFrame:
+    """Give ``rows`` consecutive values of ``key`` in ``order``: from 1, or on from the highest in the table ``after``.
 
     With ``where``, only the rows that meet this SQL condition get a key; the others stay, with null.
     """
-    if where is None:
-        return number_rows(rows, key, order, start=after + 1)
-    marked = rows.selectExpr("*", f"({where}) IS NOT TRUE AS _keyless")
-    numbered = number_rows(marked, key, ["_keyless", *order], start=after + 1)
-    return numbered.withColumn(key, F.expr(f"if(_keyless, NULL, {key})")).drop("_keyless")
+    if where is not None:
+        rows, order = rows.selectExpr("*", f"({where}) IS NOT TRUE AS _keyless"), ["_keyless", *order]
+    numbered, highest = side_by_side(
+        rows.sparkSession,
+        lambda: number_rows(rows, key, order),
+        lambda: 0 if after is None else after.selectExpr(f"coalesce(max({key}), 0)").first()[0],
+    )
+    keyless = "false" if where is None else "_keyless"
+    return numbered.withColumn(key, F.expr(f"if({keyless}, NULL, {key} + {highest}L)")).drop("_keyless")
 
 
 def get_or_create(entries: DataFrame, requests: DataFrame, name: str, order: str) -> DataFrame:
@@ -40,13 +42,7 @@ def get_or_create(entries: DataFrame, requests: DataFrame, name: str, order: str
         .agg(F.expr(f"min({order}) AS first_request"))
     )
     listed = entries.groupBy("title").agg(F.expr("min(id) AS listed_id"))
-    resolved = assign_keys(
-        requested.join(listed, "title", "left"),
-        "new_id",
-        highest_key(entries, "id"),
-        ["first_request"],
-        where="listed_id IS NULL",
-    )
-    return resolved.selectExpr(
-        "coalesce(listed_id, new_id) AS id", "title", "listed_id IS NULL AS created", "first_request"
+    names = requested.join(listed, "title", "left")
+    return assign_keys(names, "id", ["first_request"], after=entries, where="listed_id IS NULL").selectExpr(
+        "coalesce(listed_id, id) AS id", "title", "listed_id IS NULL AS created", "first_request"
     )

@@ -37,8 +37,9 @@ def insert_ignore(stored: DataFrame, incoming: DataFrame, *, table: str, key: st
     )
 
     highest = stored.unionByName(keyed.select(*identity)).groupBy(table).agg(F.expr(f"max({key}) AS _highest"))
+    keyless = incoming.where(f"{key} IS NULL")
     generated = (
-        number_within(incoming.where(f"{key} IS NULL"), "_number", [table], order)
+        number_within(keyless, "_number", [table], order, keys_from=keyless)
         .join(F.broadcast(highest), table, "left")  # one row per table
         .withColumn(key, F.expr("coalesce(_highest, 0) + _number"))
         .selectExpr(*incoming.columns, "'generated' AS outcome")

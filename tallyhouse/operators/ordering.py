@@ -27,8 +27,8 @@ from tallyhouse.plans.staging import checkpoint
 Order = Sequence[str | Column]
 
 
-def number_rows(rows: DataFrame, name: str, order: Order, start: int = 1) -> DataFrame:
-    """Number all rows in ``order`` from ``start``, without gaps."""
+def number_rows(rows: DataFrame, name: str, order: Order) -> DataFrame:
+    """Number all rows in ``order`` from 1, without gaps."""
     slices = checkpoint(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -36,7 +36,7 @@ def number_rows(rows: DataFrame, name: str, order: Order, start: int = 1) -> Dat
     )
     count = slices.rdd.getNumPartitions()
     sizes = dict(slices.groupBy("_slice").count().collect()) if count > 1 else {}
-    starts = accumulate((sizes.get(index, 0) for index in range(count - 1)), initial=start)
+    starts = accumulate((sizes.get(index, 0) for index in range(count - 1)), initial=1)
     slice_start = f"array({', '.join(f'{first}L' for first in starts)})[_slice]"
     # The low 33 bits of a monotonically increasing id count the rows of its partition.
     return slices.withColumn(name, F.expr(f"{slice_start} + _spot % {1 << 33}")).drop("_slice", "_spot")

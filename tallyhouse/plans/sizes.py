@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+TINY_BYTES = 1 << 20
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The summed size of everything that ``rows`` reads. Inputs of unknown size count as enormous."""
@@ -11,9 +13,15 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether ``rows`` reads so little that it can be broadcast whatever Spark estimates or is set to."""
+    return input_bytes(rows) <= TINY_BYTES
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` reads is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether all that ``rows`` reads is tiny, or within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return input_bytes(rows) <= max(threshold, TINY_BYTES)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.formatting import whole_seconds
 from tallyhouse.functions.parsing import to_decimal
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.keys import assign_keys, highest_key
+from tallyhouse.operators.keys import assign_keys
 from tallyhouse.operators.ordering import number_within
 from tallyhouse.plans.overlap import side_by_side
 from tallyhouse.plans.staging import checkpoint
@@ -159,10 +159,8 @@ def book_carts(
     carts = sold.selectExpr("checkout_id", "checked_out_at").distinct()
     carts, lines, cashier, reduced = side_by_side(
         cart_events.sparkSession,
-        lambda: assign_keys(carts, "id_check", highest_key(receipts, "id_check"), ["checkout_id"]),
-        lambda: assign_keys(
-            sold.selectExpr(*line_columns), "id_sale", highest_key(sale_items, "id_sale"), ["checkout_id", "event_id"]
-        ),
+        lambda: assign_keys(carts, "id_check", ["checkout_id"], after=receipts),
+        lambda: assign_keys(sold.selectExpr(*line_columns), "id_sale", ["checkout_id", "event_id"], after=sale_items),
         lambda: default_cashier(staff),
         lambda: checkpoint(change_stock(products, sold, "-quantity")),
     )

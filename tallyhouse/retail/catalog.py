@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import to_decimal, to_integer
 from tallyhouse.operators.joins import with_title
-from tallyhouse.operators.keys import assign_keys, highest_key
+from tallyhouse.operators.keys import assign_keys
 from tallyhouse.operators.ordering import top_k
 from tallyhouse.retail.tables import PRICE, QUANTITY
 from tallyhouse.sources.tables import submitted
@@ -57,4 +57,4 @@ def new_products(form_entries: DataFrame, products: DataFrame) -> DataFrame:
                 WHEN coalesce(name_product, '') = '' THEN 'empty_name'
                 ELSE 'added' END AS outcome""",
     )
-    return assign_keys(judged, "id_product", highest_key(products, "id_product"), ["entry_id"], "outcome = 'added'")
+    return assign_keys(judged, "id_product", ["entry_id"], after=products, where="outcome = 'added'")

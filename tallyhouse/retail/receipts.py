@@ -110,4 +110,4 @@ def receipt_register(receipts: DataFrame) -> DataFrame:
     """
     dated = receipts.where(f"{to_day('created_at')} IS NOT NULL")
     timed = dated.selectExpr("id_check", "try_cast(created_at AS timestamp_ntz) AS sold_at", "id_cashier")
-    return assign_keys(timed, "register_no", 0, ["sold_at", "id_check"])
+    return assign_keys(timed, "register_no", ["sold_at", "id_check"])

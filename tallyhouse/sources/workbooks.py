@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.functions.parsing import from_cell
-from tallyhouse.operators.keys import assign_keys, highest_key
+from tallyhouse.operators.keys import assign_keys
 from tallyhouse.plans.staging import checkpoint
 from tallyhouse.sources import folders, xlsx
 from tallyhouse.sources.store import Store
@@ -87,7 +87,7 @@ def _scan(workbooks: DataFrame, sheet: Sheet) -> Scan:
 def number_new_files(spark: SparkSession, folder: str, known: DataFrame) -> DataFrame:
     """``FILE_IDS`` rows for the XLSX files in ``folder`` that are new or changed since ``known``, oldest first."""
     new = _xlsx_files(spark, folder).drop("content").join(known, ["path", "modified_at"], "left_anti")
-    return assign_keys(new, "file_id", highest_key(known, "file_id"), ["modified_at", "path"])
+    return assign_keys(new, "file_id", ["modified_at", "path"], after=known)
 
 
 def read_folder(spark: SparkSession, folder: str, kind: str, file_ids: DataFrame | None = None) -> DataFrame:

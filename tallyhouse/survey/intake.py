@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.formatting import whole_seconds
 from tallyhouse.operators.joins import first_match, lookup
-from tallyhouse.operators.keys import assign_keys, get_or_create, highest_key
+from tallyhouse.operators.keys import assign_keys, get_or_create
 from tallyhouse.operators.ordering import number_within
 from tallyhouse.plans.overlap import side_by_side
 from tallyhouse.survey.scoring import question_counts
@@ -34,7 +34,7 @@ def import_roster(
     names, numbered = side_by_side(
         roster.sparkSession,
         lambda: get_or_create(departments, placed, "department", f"struct({', '.join(order)})"),
-        lambda: assign_keys(placed, "id_emp", highest_key(employees, "id_emp"), order),
+        lambda: assign_keys(placed, "id_emp", order, after=employees),
     )
     resolved = names.selectExpr("title AS department", "id AS dept_id", "created AS new_department")
     rejected = roster.where("department IS NULL").selectExpr("*", "'no_department' AS reason")
@@ -73,8 +73,8 @@ def import_questions(forms: DataFrame, tests: DataFrame, test_entries: DataFrame
         """CASE WHEN test_id IS NULL OR created_by > entry_id THEN 'unknown_test'
                 WHEN coalesce(quest_text, '') = '' THEN 'empty_text' END AS reason""",
     )
-    keyed = assign_keys(judged, "id_quest", highest_key(questions, "id_quest"), ["entry_id"], where="reason IS NULL")
-    placed = number_within(keyed.where("reason IS NULL"), "place", ["test_id"], ["id_quest"])
+    keyed = assign_keys(judged, "id_quest", ["entry_id"], after=questions, where="reason IS NULL")
+    placed = number_within(keyed.where("reason IS NULL"), "place", ["test_id"], ["id_quest"], keys_from=keyed)
     accepted = lookup(placed, question_counts(questions), "test_id", "left").selectExpr(
         "id_quest", "entry_id", "test_id", "coalesce(question_count, 0) + place AS seq", "quest_text"
     )
@@ -100,7 +100,7 @@ def open_attempts(
                 WHEN question_count IS NULL THEN 'no_questions'
                 ELSE 'opened' END AS outcome""",
     )
-    numbered = assign_keys(judged, "id_log", highest_key(attempts, "id_log"), ["entry_id"], where="outcome = 'opened'")
+    numbered = assign_keys(judged, "id_log", ["entry_id"], after=attempts, where="outcome = 'opened'")
     return numbered.selectExpr(
         "* EXCEPT (entered_at)", f"if(outcome = 'opened', {whole_seconds('entered_at')}, NULL) AS date_passed"
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.days import parse_day
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.keys import assign_keys, highest_key
+from tallyhouse.operators.keys import assign_keys
 from tallyhouse.plans.staging import checkpoint, stage
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import FORM_ENTRIES, Table, submitted
@@ -94,7 +94,7 @@ def _set_up(store: Store) -> None:
             DEPARTMENTS: departments,
             EMPLOYEES: people.accepted,
             TESTS: spark.sql("SELECT 1 AS id, :title AS title", {"title": FIRST_TEST_TITLE}),
-            QUESTIONS: assign_keys(texts, "id_quest", 0, reading_order),
+            QUESTIONS: assign_keys(texts, "id_quest", reading_order),
             ATTEMPTS: ATTEMPTS.empty(spark),
             ADVICE_BANDS: scoring.default_bands(spark),
             SCORES: SCORES.empty(spark),
@@ -169,8 +169,7 @@ def survey_scoring_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     questions = store.read(QUESTIONS)
     unscored = store.unseen(store.read(ATTEMPTS).selectExpr("*", "id_log AS log_id"), SCORES, "log_id").drop("log_id")
     scores = scoring.attempt_scores(store.read(ANSWERS), unscored, questions)
-    last_id = highest_key(store.read(SCORES, missing_ok=True), "id_score")
-    numbered = assign_keys(scores, "id_score", last_id, ["finished_at", "log_id"])
+    numbered = assign_keys(scores, "id_score", ["finished_at", "log_id"], after=store.read(SCORES, missing_ok=True))
     store.commit(append={SCORES: scoring.with_advice(numbered, advice_bands(store), questions)})
     return store.read(SCORES)
 

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.plans import skew
+from tallyhouse.plans import sizes, skew
 from tallyhouse.session import build_session
 from tests import rough
 from tests.tables import ALL_TABLES, write_tables
@@ -80,5 +80,6 @@ def configure(spark):
 def as_if_large(configure, monkeypatch):
     """Make small tables take the paths of large ones: no broadcasts, many slices, and salted hot keys."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(sizes, "TINY_BYTES", -1)
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)

@@ -29,8 +29,8 @@ def skewed(spark, as_if_large):
 
 
 def test_number_rows(skewed):
-    numbered = number_rows(skewed, "n", [F.desc("id")], start=-3)
-    assert_same_rows(numbered.select("id", "n"), [(key, 596 - key) for key in range(600)])
+    numbered = number_rows(skewed, "n", [F.desc("id")])
+    assert_same_rows(numbered.select("id", "n"), [(key, 600 - key) for key in range(600)])
 
 
 @pytest.mark.parametrize("by", [["team"], ["team", "value"], []])
@@ -81,7 +81,8 @@ def test_first_match_takes_the_lowest_key_and_never_matches_null(spark):
 
 
 def test_keys_skip_rows_that_do_not_qualify(skewed):
-    keyed = assign_keys(skewed, "key", 10, ["id"], where="team = 5").orderBy("id").collect()
+    stored = skewed.selectExpr("least(id, 10) AS key")
+    keyed = assign_keys(skewed, "key", ["id"], after=stored, where="team = 5").orderBy("id").collect()
     chosen = [row.key for row in keyed if row.team == 5]
     assert chosen == list(range(11, 11 + len(chosen)))
     assert {row.key for row in keyed if row.team != 5} == {None}

@@ -1,15 +1,21 @@
 """Properties of the physical plans that matter once the tables are large."""
 
 import re
+import subprocess
+import sys
 from datetime import date
 
 import pytest
+from pyspark import cloudpickle
 
 from tallyhouse.academic import queries as academic
+from tallyhouse.operators import components
 from tallyhouse.operators.joins import near_keys
 from tallyhouse.retail import queries as retail
+from tallyhouse.retail import replay
 from tallyhouse.retail.sales import dated_receipts, sales_between
 from tallyhouse.retail.tables import RECEIPTS, SALE_ITEMS
+from tallyhouse.sources import workbooks
 from tallyhouse.sources.store import read_tables
 from tallyhouse.survey import queries as survey
 
@@ -74,3 +80,9 @@ def test_a_few_stray_keys_do_not_widen_the_stretch(spark, as_if_large):
 def test_only_a_hot_cart_makes_numbering_slice_its_groups(spark, sample_dir, rough_dir, plan_of, as_if_large):
     assert "_slice" not in plan_of(retail.cart_contents(spark, sample_dir))
     assert "_slice" in plan_of(retail.cart_contents(spark, rough_dir))
+
+
+def test_task_code_loads_where_the_package_is_not_installed():
+    shipped = cloudpickle.dumps([workbooks.decode_files, replay._scan_partition, components._label_partition])
+    load = "import pickle, sys; sys.modules['tallyhouse'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=shipped, check=True)
