@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse import folders
 from tallyhouse.academic.tables import ACADEMIC_WORKBOOK
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.staging import stage
 from tallyhouse.retail.tables import RETAIL_WORKBOOK
-from tallyhouse.sources import folders
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import WORKBOOKS
 from tallyhouse.sources.workbooks import decode, uploads

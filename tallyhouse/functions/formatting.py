@@ -1,4 +1,4 @@
-"""Numbers and times as they are printed and stored."""
+"""Text as it is printed on receipts and reports."""
 
 from __future__ import annotations
 
@@ -24,11 +24,3 @@ def quantity_text(quantity: str) -> str:
     """A decimal without trailing zeros but with at least one decimal: '2.0', '0.25'."""
     digits = f"trim(TRAILING '0' FROM string({quantity}))"
     return f"concat({digits}, if(endswith({digits}, '.'), '0', ''))"
-
-
-def whole_seconds(moment: str) -> str:
-    """A ``timestamp_ntz`` without its fraction of a second.
-
-    ``date_trunc`` would pass through the session's time zone and move times that fall in a daylight-saving gap.
-    """
-    return f"({moment} - make_dt_interval(0, 0, 0, extract(SECOND FROM {moment}) % 1))"

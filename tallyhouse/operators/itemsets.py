@@ -130,7 +130,7 @@ def _count_pairs_by_probing(baskets: _Gathered, min_support: int, tile_size: int
 
     pairs = _count_pairs(tiles)
     for side in "ab":
-        aside = set_aside.groupBy(F.expr(f"item AS {side}")).agg(F.expr("collect_list(basket) AS aside"))
+        aside = set_aside.groupBy(F.expr(f"item AS {side}")).agg(F.expr("sort_array(collect_list(basket)) AS aside"))
         uses = baskets.small.selectExpr(f"explode(items) AS {side}")
         pairs = lookup(pairs, aside, side, "left", bounded_by=set_aside, keys_from=uses).selectExpr(
             "* EXCEPT (aside)", f"coalesce(aside, array()) AS aside_{side}"
@@ -178,11 +178,12 @@ def _as_rows(baskets: _Gathered, pairs: DataFrame) -> DataFrame:
         return baskets.small
     paired = pairs.selectExpr("explode(array(itemset[0], item)) AS item").distinct()
     reduced = lookup(baskets.large, paired, "item", "left_semi")
-    return baskets.small.union(reduced.groupBy("basket").agg(F.expr("collect_list(item) AS items")).select("items"))
+    gathered = reduced.groupBy("basket").agg(F.expr("sort_array(collect_list(item)) AS items"))
+    return baskets.small.union(gathered.select("items"))
 
 
 def _extensions(level: DataFrame) -> DataFrame:
-    return level.groupBy("itemset").agg(F.expr("collect_list(item) AS extensions"))
+    return level.groupBy("itemset").agg(F.expr("sort_array(collect_list(item)) AS extensions"))
 
 
 def _lengthen(occurrences: DataFrame, followers: DataFrame) -> DataFrame:

@@ -33,6 +33,8 @@ def lookup(
     their target rows are copied to match. Adaptive execution cannot split a hot key itself when either side of the
     join comes straight from an aggregation, as most do here.
 
+    ``rows`` must come out the same if they are computed again, so sort any list that was collected into them.
+
     Args:
         how: 'inner', 'left', 'left_semi' or 'left_anti'.
         bounded_by: A table known to be no smaller than ``target``. Its size is checked in place of the target's.

@@ -66,7 +66,7 @@ def rank_within(
     """Order each group by ``value``, then ``tiebreak``, and add ``number`` and ``rank``.
 
     ``number`` counts from 1 without gaps. ``rank`` is the lowest number among the group's rows of equal value.
-    ``bounded_by`` is a table that no group outgrows; if it is small, a plain window does.
+    ``bounded_by`` is a table that no group outgrows; if it is small, a plain window is used.
     """
     direction = F.desc(value) if descending else F.asc(value)
     if bounded_by is not None and is_small(bounded_by):

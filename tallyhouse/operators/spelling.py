@@ -6,28 +6,42 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.sizes import spread
+from tallyhouse.plans.staging import stage
 
 
 def lowest_within_one_edit(rows: DataFrame, text: str, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Link texts that differ by one inserted, deleted or replaced code point. ``(*by, text)`` must be unique.
 
-    Every text is spelt with one gap in all possible ways: 'cat' gives '_at', 'c_t', 'ca_', '_cat', 'c_at' and so on.
-    Two texts are one edit apart exactly if they share such a pattern. No pattern is shared by more texts than the
-    alphabet has letters, however large the group. Patterns travel as 128-bit hashes, so long texts cost no more to
-    shuffle per pattern than short ones.
+    A text is spelt with one gap in all possible ways: 'cat' gives '_at', 'c_t', 'ca_', '_cat', 'c_at' and so on. Two
+    texts are one edit apart exactly if they share such a pattern. No pattern is shared by more texts than the alphabet
+    has letters, however large the group. Patterns travel as two 64-bit hashes, whatever their length.
 
     Returns distinct ``(value, lowest)``: a row's ``value``, and a lower one that is the lowest under one of its
     patterns. These links connect the same rows as all one-edit pairs would, and include each row's lowest neighbour.
     """
-    halves = (0, 1)
+    seeds = [f"xxhash64({', '.join([str(seed), *by])}) AS seed_{seed}" for seed in (0, 1)]
+    candidates = _sharing_a_half(rows.selectExpr(f"{text} AS text", f"{value} AS value", *seeds))
     around_gap = "left(text, int(gap DIV 2)), substring(text, int((gap + 1) DIV 2) + 1)"
-    seeds = [f"xxhash64({', '.join([str(half), *by])}) AS seed_{half}" for half in halves]
-    seeded = rows.selectExpr(f"{text} AS text", f"{value} AS value", *seeds)
-    patterns = (
-        spread(seeded, "seed_0", "text")
-        .selectExpr("*", "explode(sequence(0, 2 * length(text))) AS gap")
-        .selectExpr("value", *(f"xxhash64(seed_{half}, {around_gap}) AS hash_{half}" for half in halves))
+    patterns = candidates.selectExpr("*", "explode(sequence(0, 2 * length(text))) AS gap").selectExpr(
+        "value", *(f"xxhash64(seed_{seed}, {around_gap}) AS hash_{seed}" for seed in (0, 1))
     )
     linked = patterns.selectExpr("value", "min(value) OVER (PARTITION BY hash_0, hash_1) AS lowest")
     return linked.where("lowest < value").distinct()
+
+
+def _sharing_a_half(texts: DataFrame) -> DataFrame:
+    """Drop the texts that cannot have a neighbour, which is most of them, at four keys per text.
+
+    One edit leaves either the first or the second half of the longer text intact. So each text offers both its ends,
+    once as the longer of the two and once as the shorter.
+    """
+    keys = ", ".join(
+        f"xxhash64(seed_0, {longer}, '{end}', {end}(text, int(({longer} + {rounding}) DIV 2)))"
+        for longer in ("length(text)", "length(text) + 1")
+        for end, rounding in (("left", 0), ("right", 1))
+    )
+    halves = texts.selectExpr("*", f"explode(array({keys})) AS half")
+    shared = stage(halves.groupBy("half").count().where("count > 1").select("half"))
+    return spread(lookup(halves, shared, "half", "left_semi").drop("half"), "seed_0", "text").distinct()

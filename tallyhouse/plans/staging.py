@@ -14,7 +14,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources import folders
+from tallyhouse import folders
 
 _SETUP = threading.Lock()
 _STAGED_IN_SCOPE: ContextVar[list | None] = ContextVar("staged_in_scope", default=None)

@@ -1,7 +1,7 @@
 """From till button presses to cart lines and booked sales.
 
 Events count once each, in order of ``event_id``, up to their cart's first checkout. A removal drops the cart's earlier
-lines with its line number. Both rules are aggregates joined back to the adds, so no cart is gathered in one task.
+lines with its line number.
 
 Here every add is judged alone against one snapshot of the stock, so together they can oversell it.
 ``tallyhouse.retail.replay`` judges each against the stock that earlier checkouts left.
@@ -14,12 +14,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.formatting import whole_seconds
 from tallyhouse.functions.parsing import to_decimal
+from tallyhouse.functions.times import whole_seconds
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.keys import assign_keys
 from tallyhouse.operators.ordering import number_within
 from tallyhouse.plans.overlap import side_by_side
+from tallyhouse.plans.sizes import is_small
+from tallyhouse.plans.skew import hot_key_test
 from tallyhouse.plans.staging import checkpoint
 from tallyhouse.retail.stock import change_stock
 from tallyhouse.retail.tables import AMOUNT, QUANTITY
@@ -27,6 +29,8 @@ from tallyhouse.retail.tables import AMOUNT, QUANTITY
 # The cashier of booked receipts when the staff list is empty.
 FALLBACK_CASHIER = 1
 
+_BEFORE_CHECKOUT = "checkout_id IS NULL OR event_id < checkout_id"
+
 
 class Booking(NamedTuple):
     """What a checkout run adds and changes."""
@@ -48,12 +52,37 @@ def first_checkouts(cart_events: DataFrame) -> DataFrame:
 
 def counted_adds(cart_events: DataFrame) -> DataFrame:
     """The adds before their cart's checkout, with that checkout if there is one, and whether they were ``removed``."""
-    presses = lookup(_presses(cart_events), first_checkouts(cart_events), "cart_id", "left", keys_from=cart_events)
-    counted = presses.where("checkout_id IS NULL OR event_id < checkout_id")
+    if is_small(cart_events):
+        counted = _count_by_joins(cart_events)
+    elif is_hot := hot_key_test(cart_events, ["cart_id"]):
+        ordinary, hot = cart_events.where(f"NOT {is_hot}"), cart_events.where(is_hot)
+        counted = _count_by_windows(ordinary).unionByName(_count_by_joins(hot))
+    else:
+        counted = _count_by_windows(cart_events)
+    return _adds(counted).selectExpr("* EXCEPT (removal)", "(removal > event_id) IS TRUE AS removed")
+
+
+def _count_by_windows(cart_events: DataFrame) -> DataFrame:
+    """For any number of ordinary carts, in one shuffle: the events that count, with their line's last ``removal``."""
+    checkout = "min(if(kind = 'checkout', struct(event_id AS checkout_id, ts AS checked_out_at), NULL))"
+    removal = "max(if(kind = 'remove' AND line_no IS NOT NULL, event_id, NULL))"
+    return (
+        cart_events.repartition("cart_id")
+        .distinct()
+        .selectExpr("* EXCEPT (ts)", f"{checkout} OVER (PARTITION BY cart_id) AS checkout")
+        .selectExpr("* EXCEPT (checkout)", "checkout.*")
+        .where(_BEFORE_CHECKOUT)
+        .selectExpr("*", f"{removal} OVER (PARTITION BY cart_id, line_no) AS removal")
+    )
+
+
+def _count_by_joins(cart_events: DataFrame) -> DataFrame:
+    """The same for a bounded number of carts of any size: their checkouts are broadcast, and no cart is gathered."""
+    checkouts = F.broadcast(first_checkouts(cart_events))
+    counted = _presses(cart_events).join(checkouts, "cart_id", "left").where(_BEFORE_CHECKOUT)
     line = ["cart_id", "line_no"]
     removals = counted.where("kind = 'remove'").groupBy(line).agg(F.expr("max(event_id) AS removal"))
-    adds = lookup(_adds(counted), removals, line, "left", bounded_by=cart_events, keys_from=cart_events)
-    return adds.selectExpr("* EXCEPT (removal)", "(removal > event_id) IS TRUE AS removed")
+    return lookup(counted, removals, line, "left", bounded_by=cart_events, keys_from=cart_events)
 
 
 def _presses(cart_events: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.days import parse_day
+from tallyhouse.functions.times import parse_day
 from tallyhouse.plans.staging import checkpoint
 from tallyhouse.retail import carts, catalog, forecast, revenue, stock
 from tallyhouse.retail.replay import replay_till

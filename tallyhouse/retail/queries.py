@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.days import parse_day
+from tallyhouse.functions.times import parse_day
 from tallyhouse.retail import baskets, carts, catalog, matching, receipts, revenue, stock
 from tallyhouse.retail.tables import CART_EVENTS, CATEGORIES, JOB_TITLES, PRODUCTS, RECEIPTS, SALE_ITEMS, STAFF
 from tallyhouse.sources.store import read_tables

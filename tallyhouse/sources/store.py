@@ -11,7 +11,6 @@ overwritten or deleted. An output folder takes one writer at a time, and can be
 from __future__ import annotations
 
 import json
-import threading
 import uuid
 from collections import ChainMap
 from collections.abc import Mapping, Sequence
@@ -21,10 +20,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse import folders
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.overlap import side_by_side
 from tallyhouse.plans.staging import fresh_folder
-from tallyhouse.sources import folders
 from tallyhouse.sources.tables import LOOKUPS, Table
 
 Changes = Mapping[Table, DataFrame]
@@ -52,7 +51,6 @@ class Store:
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> None:
         self.spark = spark
         self._inputs: dict[tuple[Table, str], DataFrame] = {}
-        self._lock = threading.RLock()
         self._data_dir = folders.absolute(spark, str(data_dir))
         self._out_dir = folders.absolute(spark, str(out_dir)) if out_dir else None
         own = self._last_commit(self._out_dir) if self._out_dir else {}
@@ -71,9 +69,9 @@ class Store:
 
     @property
     def out_dir(self) -> str:
-        with self._lock:
-            if self._out_dir is None:
-                self._out_dir = folders.absolute(self.spark, fresh_folder(self.spark, "output"))
+        """The output folder. A trial run gets its folder on first use, so that merely reading needs none."""
+        if self._out_dir is None:
+            self._out_dir = folders.absolute(self.spark, fresh_folder(self.spark, "output"))
         return self._out_dir
 
     def has_written(self, table: Table) -> bool:
@@ -134,23 +132,22 @@ class Store:
         writes = [partial(self._replace, table, rows, partition) for table, rows in (replace or {}).items()]
         writes += [partial(self._extend, table, rows, False) for table, rows in (append or {}).items()]
         writes += [partial(self._extend, table, rows, True) for table, rows in (upsert or {}).items()]
-        written = side_by_side(self.spark, *writes)
-        with self._lock:
-            self._record(written, progress or {})
+        out_dir = self.out_dir  # settled before the concurrent writes ask for it
+        self._record(out_dir, side_by_side(self.spark, *writes), progress or {})
 
     def publish(self, **reports: DataFrame) -> None:
         """Replace the named tables with these rows, in one commit."""
         self.commit(replace={Table.like(name, rows): rows for name, rows in reports.items()})
 
-    def _record(self, written: Sequence[_Entry], progress: Mapping[str, int]) -> None:
+    def _record(self, out_dir: str, written: Sequence[_Entry], progress: Mapping[str, int]) -> None:
         entries = self._entries.maps[0] | {entry.table.name: entry for entry in written}
         version, progress = self.version + 1, {**self.progress, **progress}
         tables = [
-            asdict(entry) | {"parts": [part.removeprefix(f"{self.out_dir}/") for part in entry.parts]}
+            asdict(entry) | {"parts": [part.removeprefix(f"{out_dir}/") for part in entry.parts]}
             for entry in entries.values()
         ]
         record = {"version": version, "data_dir": self._data_dir, "progress": progress, "tables": tables}
-        folders.create_text(self.spark, f"{self.out_dir}/_commits/{version:012}.json", json.dumps(record, indent=1))
+        folders.create_text(self.spark, f"{out_dir}/_commits/{version:012}.json", json.dumps(record, indent=1))
         self._entries.maps[0], self.version, self.progress = entries, version, progress
 
     def _entry(self, table: Table | str) -> _Entry:

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallyhouse import folders
 from tallyhouse.functions.parsing import from_cell
 from tallyhouse.operators.keys import assign_keys
 from tallyhouse.plans.staging import checkpoint
-from tallyhouse.sources import folders, xlsx
+from tallyhouse.sources import xlsx
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import WORKBOOKS, Table, column_types
 from tallyhouse.sources.xlsx import Sheet, decode_files

@@ -24,6 +24,7 @@ MAX_COLUMNS = 16_384
 # The number formats that the standard defines as dates or times.
 BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 ROWS_PER_BATCH = 10_000
+BYTES_PER_READ = 1 << 16
 
 DECODED = pa.schema(
     [
@@ -50,6 +51,7 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
 )
+_LETTER_A = ord("A")
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
@@ -88,53 +90,61 @@ class Workbook:
         }
         self._from_1904 = any(options.get("date1904") in ("1", "true") for options in book.iterfind("{*}workbookPr"))
         members = dict(links.values())
-        shared = self._elements(members["sharedStrings"], "si") if "sharedStrings" in members else ()
-        self._strings = [_rich_text(item) for item in shared]
+        self._tag = {name: book.tag.replace("}workbook", "}" + name) for name in ("c", "v", "is", "r", "t")}
+        shared = self._children(members["sharedStrings"], "{*}sst") if "sharedStrings" in members else ()
+        self._strings = [self._rich_text(item) for item in shared]
         self._date_styles = _date_styles(self._xml(members["styles"])) if "styles" in members else set()
 
     def rows(self, sheet: str) -> Iterator[tuple[int, dict[int, str]]]:
         """The row number and the texts by column index of each row that has a value."""
         row_no = 0
-        for row in self._elements(self.sheets[sheet], "row"):
+        for row in self._children(self.sheets[sheet], "{*}worksheet/{*}sheetData"):
             previous, row_no = row_no, int(row.get("r", row_no + 1))
-            namespace, column, texts = row.tag.removesuffix("row"), -1, {}
-            for cell in row.iter(f"{namespace}c"):
-                column = _column_index(cell.get("r")) if cell.get("r") else column + 1
-                if text := self._cell_text(cell, namespace):
+            column, texts = -1, {}
+            for cell in row.findall(self._tag["c"]):
+                address = cell.get("r")
+                column = _column_index(address.rstrip("0123456789")) if address else column + 1
+                if text := self._cell_text(cell):
                     texts[column] = text
             if not previous < row_no <= MAX_ROWS or column >= MAX_COLUMNS:
                 raise ValueError(f"row {row_no} of sheet {sheet} is out of order or out of range")
             if texts:
                 yield row_no, texts
 
-    def _cell_text(self, cell: ElementTree.Element, namespace: str) -> str | None:
-        kind = cell.get("t", "n")
-        if kind == "inlineStr":
-            return "".join(map(_rich_text, cell.iter(f"{namespace}is")))
-        value = cell.findtext(f"{namespace}v")
+    def _cell_text(self, cell: ElementTree.Element) -> str:
+        kind, value = cell.get("t", "n"), cell.findtext(self._tag["v"])
         if not value:
-            return None
+            return "".join(map(self._rich_text, cell.findall(self._tag["is"])))
+        if kind == "n":
+            return _serial_text(value, self._from_1904) if cell.get("s", "0") in self._date_styles else value
         if kind == "s":
             return self._strings[int(value)]
         if kind == "b":
             return "TRUE" if value == "1" else "FALSE"
-        if kind == "d":
-            return value[:19].replace("T", " ")
-        if kind == "n" and cell.get("s", "0") in self._date_styles:
-            return _serial_text(value, self._from_1904)
-        return value
+        return value[:19].replace("T", " ") if kind == "d" else value
+
+    def _rich_text(self, item: ElementTree.Element) -> str:
+        text = item.findtext(self._tag["t"], "")
+        for run in item.findall(self._tag["r"]):
+            text += run.findtext(self._tag["t"], "")
+        return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
     def _xml(self, member: str) -> ElementTree.Element:
         return ElementTree.fromstring(self._archive.read(member))
 
-    def _elements(self, member: str, name: str) -> Iterator[ElementTree.Element]:
-        """Stream the elements of one name, so that a large member is never held as a whole."""
-        suffix = "}" + name
+    def _children(self, member: str, path: str) -> Iterator[ElementTree.Element]:
+        """Stream the children of the element at ``path``, so that a large member is never held as a whole."""
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
         with self._archive.open(member) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag.endswith(suffix):
-                    yield element
-                    element.clear()
+            while chunk := stream.read(BYTES_PER_READ):
+                parser.feed(chunk)
+                for parent in document.findall(path):
+                    # The last child may still be incomplete.
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        yield from document.findall(f"{path}/*")
 
     def _links(self, member: str) -> dict[str, tuple[str, str]]:
         """The kind and the path of each member that ``member`` links to, by link id."""
@@ -148,17 +158,11 @@ class Workbook:
         }
 
 
-def _rich_text(item: ElementTree.Element) -> str:
-    runs = (child for child in item if not child.tag.endswith("}rPh"))
-    text = "".join(piece.text or "" for run in runs for piece in run.iter() if piece.tag.endswith("}t"))
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
-
-
-def _column_index(address: str) -> int:
-    index = 0
-    for letter in address.rstrip("0123456789"):
-        index = index * 26 + ord(letter) - ord("A") + 1
-    return index - 1
+def _column_index(letters: str) -> int:
+    index = -1
+    for letter in letters.encode():
+        index = (index + 1) * 26 + letter - _LETTER_A
+    return index
 
 
 def _date_styles(styles: ElementTree.Element) -> set[str]:

@@ -25,7 +25,7 @@ from tallyhouse.sources.loading import validate_sheets
 from tallyhouse.sources.store import Changes, Store
 from tallyhouse.sources.tables import FORM_ENTRIES, WORKBOOKS, Table
 from tallyhouse.sources.workbooks import QUARANTINE
-from tallyhouse.streaming.runner import FILES_PER_BATCH, Streams, add_to_totals, remembered, wait_for
+from tallyhouse.streaming.runner import FILES_PER_BATCH, Streams, add_to_totals, remembered
 
 INGESTED_SALE_ITEMS = Table("ingested_sale_items", f"{SALE_ITEMS.schema}, source_file bigint, source_row int")
 SEEN_CART_EVENTS = replace(CART_EVENTS, name="seen_cart_events")
@@ -111,33 +111,32 @@ def stock_balance_stream(
     """
     store = Store(spark, data_dir, out_dir)
     streams = Streams(store, every, files_per_batch)
-    products = store.read(PRODUCTS)
-    unmoved = store.unseen(products, STOCK_BALANCES, "id_product").selectExpr("*", "0 AS movements")
+    unmoved = store.unseen(store.read(PRODUCTS), STOCK_BALANCES, "id_product").selectExpr("*", "0 AS movements")
     store.commit(upsert={STOCK_BALANCES: unmoved})
 
-    def update_balances(totals: DataFrame) -> dict[str, Changes]:
-        # Staging reads every partition of the state, which a join with an empty catalog would not.
-        changed = stage(totals, spark).join(products, "id_product")
-        return {"upsert": {STOCK_BALANCES: changed.withColumn("stock", F.expr("stock + change"))}}
-
-    def list_refusals(forms: DataFrame) -> dict[str, Changes]:
-        judged = stock.judge_deliveries(stock.parse_deliveries(forms), products)
-        return {"upsert": {REFUSED_STREAM_DELIVERIES: judged.where("reason IS NOT NULL")}}
-
-    totals = (
-        stock.usable_deliveries(streams.read(FORM_ENTRIES))
-        .select("id_product", "quantity")
-        .union(streams.read(SALE_ITEMS).selectExpr("id_product", "-quantity"))
-        .groupBy("id_product")
-        .agg(F.expr("count(*) AS movements"), F.expr("sum(quantity) AS change"))
+    # A delivery goes into its product's total, and also passes through under its own form so that it can be refused.
+    deliveries = stock.parse_deliveries(streams.read(FORM_ENTRIES)).selectExpr(
+        "id_product", "quantity", "explode(array(NULL, struct(entry_id, typed_product, typed_quantity))) AS form"
     )
-    wait_for(
-        streams.start("stock_balances", totals, update_balances, "update"),
-        streams.start("refused_deliveries", streams.read(FORM_ENTRIES), list_refusals),
+    totals = (
+        deliveries.union(streams.read(SALE_ITEMS).selectExpr("id_product", "-quantity", "NULL"))
+        .groupBy("id_product", "form")
+        .agg(F.expr("count(quantity) AS movements"), F.expr("sum(quantity) AS quantity"))
     )
+    streams.run("stock_balances", totals, partial(_update_balances, store), output_mode="update")
     return store.read(STOCK_BALANCES)
 
 
+def _update_balances(store: Store, batch: DataFrame) -> dict[str, Changes]:
+    changed, products = stage(batch, store.spark), store.read(PRODUCTS)
+    balances = changed.where("form IS NULL AND movements > 0").join(products, "id_product")
+    forms = changed.where("form IS NOT NULL").select("form.*", "id_product", "quantity")
+    return {
+        "upsert": {STOCK_BALANCES: balances.withColumn("stock", F.expr("stock + quantity"))},
+        "append": {REFUSED_STREAM_DELIVERIES: stock.judge_deliveries(forms, products).where("reason IS NOT NULL")},
+    }
+
+
 def daily_revenue_stream(
     spark: SparkSession,
     data_dir: str,

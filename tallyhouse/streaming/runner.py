@@ -14,11 +14,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse import folders
 from tallyhouse.operators.joins import lookup, near_keys
 from tallyhouse.plans.staging import short_lived_stages, stage
-from tallyhouse.sources import folders
 from tallyhouse.sources.store import Changes, Store
 from tallyhouse.sources.tables import Table
 
@@ -47,8 +46,8 @@ class Streams:
         # By default Spark ignores files that are a week older than the newest, and those would be lost.
         return reader.option("maxFileAge", "36500d").parquet(f"{self.store.input_dir}/{{{table.name}}}.parquet")
 
-    def start(self, name: str, rows: DataFrame, step: Step, output_mode: str = "append") -> StreamingQuery:
-        """Commit what ``step`` makes of each micro-batch of ``rows``."""
+    def run(self, name: str, rows: DataFrame, step: Step, output_mode: str = "append") -> None:
+        """Commit what ``step`` makes of each micro-batch of ``rows``, until the stream ends."""
         location = f"{self.store.out_dir}/_streams/{name}"
         if name in self.store.progress and not folders.exists(self.store.spark, location):
             raise RuntimeError(f"Stream {name} has published tables, but its checkpoint {location} is gone.")
@@ -64,27 +63,16 @@ class Streams:
             else:
                 raise RuntimeError(f"Stream {name} is at batch {batch_id}, but its tables are at batch {committed}.")
 
-        return (
+        query = (
             rows.writeStream.outputMode(output_mode)
             .option("checkpointLocation", location)
             .trigger(**({"processingTime": self.every} if self.every else {"availableNow": True}))
             .foreachBatch(commit_once)
             .start()
         )
-
-    def run(self, name: str, rows: DataFrame, step: Step) -> None:
-        """Start one stream and wait for its end."""
-        wait_for(self.start(name, rows, step))
-
-
-def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until all ``queries`` have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
-    try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in running:
+        try:
+            query.awaitTermination()
+        finally:
             query.stop()
 
 

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.formatting import whole_seconds
+from tallyhouse.functions.times import whole_seconds
 from tallyhouse.operators.joins import first_match, lookup
 from tallyhouse.operators.keys import assign_keys, get_or_create
 from tallyhouse.operators.ordering import number_within

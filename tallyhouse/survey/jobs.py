@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.days import parse_day
+from tallyhouse.functions.times import parse_day
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.keys import assign_keys
 from tallyhouse.plans.staging import checkpoint, stage
@@ -80,12 +80,12 @@ def _set_up(store: Store) -> None:
         "file_id",
         "row_no",
         # The position stands in for the name only where a file has no such column, not where a cell is empty.
-        "if(missing_columns = 'full_name', cells[1], cells[0]) AS full_name",
-        "cells[1] AS job_position",
-        "cells[2] AS department",
+        "if(missing_columns = 'full_name', get(cells, 1), get(cells, 0)) AS full_name",
+        "get(cells, 1) AS job_position",
+        "get(cells, 2) AS department",
     )
-    texts = rows.where(f"sheet = '{QUESTION_SHEET.name}' AND cells[0] IS NOT NULL").selectExpr(
-        "file_id", "row_no", "1 AS test_id", "cells[0] AS quest_text"
+    texts = rows.where(f"sheet = '{QUESTION_SHEET.name}' AND get(cells, 0) IS NOT NULL").selectExpr(
+        "file_id", "row_no", "1 AS test_id", "get(cells, 0) AS quest_text"
     )
     reading_order = ["file_id", "row_no"]
     people, departments = intake.import_roster(roster, DEPARTMENTS.empty(spark), EMPLOYEES.empty(spark), reading_order)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import Scale
+from tallyhouse.functions.times import from_micros, to_micros
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.sizes import is_small
 
@@ -21,6 +22,9 @@ RISK = Scale((f">= {TALK_POINTS}", ">= 16"), ("needs_talk", "at_risk", "normal")
 # The bands that a new questionnaire starts with: id, lowest points, highest points, advice.
 DEFAULT_BANDS = ((1, 0, 15, "all_fine"), (2, 16, 30, "rest_advised"), (3, 31, 100, "high_stress"))
 
+_BLOCK_SIZE = 16
+_VALUE_BITS = HIGHEST_ANSWER.bit_length()
+
 
 def question_counts(questions: DataFrame) -> DataFrame:
     """``question_count`` per test id. Every row is a question, whatever its text."""
@@ -36,22 +40,50 @@ def numbered_questions(questions: DataFrame) -> DataFrame:
 
 def earliest_answers(answers: DataFrame) -> DataFrame:
     """The earliest answer on the scale for each attempt id and place."""
-    return (
-        answers.where(f"answer_value BETWEEN {LOWEST_ANSWER} AND {HIGHEST_ANSWER} AND seq >= 1")
-        .groupBy("log_id", "seq")
-        .agg(F.expr("min(struct(ts, answer_value)) AS earliest"))
-        .selectExpr("log_id", "seq", "earliest.answer_value", "earliest.ts")
-    )
+    return _unpack(_pack(answers))
 
 
 def counted_answers(answers: DataFrame, attempts: DataFrame, questions: DataFrame) -> DataFrame:
     """The answer that counts for each attempt and question, with the attempt's columns and its ``question_count``."""
     lengths = question_counts(questions)
     if not is_small(attempts):
-        # The join shuffles. However often its buttons were pressed, an attempt brings no more rows than a test has.
+        # The join shuffles. However often its buttons were pressed, an attempt brings no more answers than a test has.
         answers = answers.where(F.col("seq") <= lengths.selectExpr("max(question_count)").scalar())
-    logged = earliest_answers(answers).join(attempts.withColumnRenamed("id_log", "log_id"), "log_id")
-    return lookup(logged, lengths, "test_id", keys_from=attempts).where("seq <= question_count")
+    logged = _pack(answers).join(attempts.withColumnRenamed("id_log", "log_id"), "log_id")
+    return _unpack(lookup(logged, lengths, "test_id", keys_from=attempts)).where("seq <= question_count")
+
+
+def _pack(answers: DataFrame) -> DataFrame:
+    """One row per attempt id and block of places, with a slot for the earliest answer at each place.
+
+    An answer is one integer, its time followed by its value, so the least is the one that counts. An attempt's answers
+    lie close together in the input, and so shrink to a row or two before they are shuffled.
+    """
+    slots = ", ".join(f"min(if(slot = {slot}, answer, NULL))" for slot in range(_BLOCK_SIZE))
+    return (
+        answers.where(f"answer_value BETWEEN {LOWEST_ANSWER} AND {HIGHEST_ANSWER} AND seq >= 1")
+        .selectExpr(
+            "log_id",
+            f"seq % {_BLOCK_SIZE} AS slot",
+            f"seq - seq % {_BLOCK_SIZE} AS first_seq",
+            f"shiftleft({to_micros('ts')}, {_VALUE_BITS}) + answer_value AS answer",
+        )
+        .groupBy("log_id", "first_seq")
+        .agg(F.expr(f"array({slots}) AS slots"))
+    )
+
+
+def _unpack(blocks: DataFrame) -> DataFrame:
+    return (
+        blocks.selectExpr("*", "posexplode(slots) AS (slot, answer)")
+        .where("answer IS NOT NULL")
+        .selectExpr(
+            "* EXCEPT (first_seq, slots, slot, answer)",
+            "first_seq + slot AS seq",
+            f"int(pmod(answer, {1 << _VALUE_BITS})) AS answer_value",
+            f"{from_micros(f'shiftright(answer, {_VALUE_BITS})')} AS ts",
+        )
+    )
 
 
 def attempt_scores(answers: DataFrame, attempts: DataFrame, questions: DataFrame) -> DataFrame:

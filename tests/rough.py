@@ -19,6 +19,16 @@ ODD_TIMES = ["", "07.03.2025", "2025-3-07", "2025-02-30", "2025-03-07 24:00:00",
 NAMES = ["Ёлкин", "ёлкин ", "Елкин", "Елкина", "Белкин", "Белкина", "Ёлкин", "", "a", "ab", "ba", "🙂b", "Ли" * 60]
 # The hour after this moment does not exist in the time zone that the tests run in.
 START = datetime(2025, 3, 30, 2, 0)
+MOST = "999999999999.999"
+# Rows at the limits of their columns' types.
+EXTREMES = {
+    "student": [(1000, 1, 1, 1, "'\\%s", "{x}", None, 999999999.5), (1001, 1, 1, 1, "\0", "{x}", None, -0.0)],
+    "products": [(-9, "'\\%s{x}", "9999999999.99", -(2**63), MOST), (-8, "\0", "-9999999999.99", 1, f"-{MOST}")],
+    "receipts": [(-9, "0000-01-01", 1)],
+    "sale_items": [(-(2**63), 1, -9, MOST), (-2, 1, -9, MOST), (-3, 1, -8, MOST), (-4, 2**63 - 1, -(2**63), MOST)],
+    "test_logs": [(-9, 1, 4, datetime(1500, 1, 1)), (-8, 1, 4, datetime(9999, 12, 31))],
+    "answers": [(-9, 1, 5, datetime(1, 1, 2)), (-8, 1, 1, datetime(9999, 1, 1)), (-8, 2**31 - 1, 5, START)],
+}
 
 
 class Dice(random.Random):
@@ -44,7 +54,7 @@ class Dice(random.Random):
 
 def tables(seed: int) -> dict[str, list]:
     dice = Dice(seed)
-    return {
+    rolled = {
         "lookups": _lookups(),
         "student": _students(dice),
         "form_entries": _forms(dice),
@@ -52,6 +62,7 @@ def tables(seed: int) -> dict[str, list]:
         **_shop(dice),
         **_questionnaire(dice),
     }
+    return {name: rows + EXTREMES.get(name, []) for name, rows in rolled.items()}
 
 
 def _lookups() -> list[tuple]:

@@ -6,7 +6,7 @@ from contextlib import AbstractContextManager
 from itertools import count
 from unittest import mock
 
-from tallyhouse.sources import folders
+from tallyhouse import folders
 
 
 class Stopped(Exception):

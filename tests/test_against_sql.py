@@ -9,6 +9,7 @@ from tallyhouse.academic import queries as academic
 from tallyhouse.academic import sql as academic_sql
 from tallyhouse.audit import orphans
 from tallyhouse.audit import sql as audit_sql
+from tallyhouse.plans import skew
 from tallyhouse.plans.overlap import side_by_side
 from tallyhouse.retail import jobs as retail_jobs
 from tallyhouse.retail import queries as retail
@@ -130,3 +131,9 @@ def test_matches_sql(spark, job, sample_dir, rough_dir, empty_dir):
 @pytest.mark.parametrize("job", SPREADING)
 def test_matches_sql_on_the_paths_for_large_tables(spark, job, rough_dir, as_if_large):
     assert_matches_sql(job(spark, rough_dir), STATEMENTS[job], rough_dir)
+
+
+@pytest.mark.parametrize("job", [retail.cart_contents, retail.cart_outcomes])
+def test_matches_sql_for_a_large_table_without_hot_carts(spark, job, rough_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10**9)
+    assert_matches_sql(job(spark, rough_dir), STATEMENTS[job], rough_dir)

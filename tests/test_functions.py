@@ -1,4 +1,4 @@
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -6,11 +6,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.academic.reports import GRADES
-from tallyhouse.functions.days import parse_day
-from tallyhouse.functions.formatting import money_text, quantity_text, whole_seconds
+from tallyhouse.functions.formatting import fill_in, money_text, quantity_text
 from tallyhouse.functions.labels import Scale
 from tallyhouse.functions.means import mean_parts, rounded_mean
 from tallyhouse.functions.parsing import from_cell, to_day, to_decimal, to_double, to_integer, to_whole_number
+from tallyhouse.functions.times import from_micros, parse_day, to_micros, whole_seconds
 from tests import plain
 from tests.compare import tuples
 from tests.tables import frame
@@ -85,6 +85,17 @@ def test_whole_seconds_ignore_the_time_zone(spark):
     check(spark, whole_seconds("x"), {moment: moment.replace(microsecond=0) for moment in moments}, "timestamp_ntz")
 
 
+def test_microseconds_round_trip_in_any_century(spark):
+    moments = [datetime.min, datetime(1969, 12, 31, 23, 59, 59, 1), datetime(2025, 3, 30, 2, 30, 0, 7), datetime.max]
+    micros = {moment: (moment - datetime(1970, 1, 1)) // timedelta.resolution for moment in moments}
+    check(spark, to_micros("x"), micros, "timestamp_ntz")
+    check(spark, from_micros("x"), {count: moment for moment, count in micros.items()}, "bigint")
+
+
+def test_templates_keep_quotes_and_backslashes(spark):
+    check(spark, fill_in("it's {value}\\n {{%s}}\n", value="x"), {7: "it's 7\\n {%s}\n"}, "int")
+
+
 def test_rounded_mean_rounds_once_and_survives_absurd_values(spark):
     groups = {1.01: [1.005], -1.01: [-1.005], 4.0: [4.004999999, 4.005, 4.005], 4.67: [5, 5, 4], 5e299: [1e300, 4]}
     groups |= {1e9: [1e9], 0.0: [-0.001]}

@@ -148,6 +148,13 @@ def test_one_edit_links_connect_what_pairwise_distances_connect(spark):
     assert lowest_of_components(links) == lowest_of_components(pairs)
 
 
+def test_long_texts_are_compared_to_their_end(spark):
+    stem = "ля" * 1000
+    texts = [stem + "a", stem + "b", stem + "cd", "я" * 1_000_000]
+    rows = frame(spark, "id bigint, text string", enumerate(texts))
+    assert tuples(lowest_within_one_edit(rows, "text", "id")) == [(1, 0)]
+
+
 def random_baskets() -> set[tuple[int, int]]:
     dice = random.Random(3)
     sizes = [40, 25, 12, 12, 9, 7] + [dice.randint(1, 5) for _ in range(60)]

@@ -2,6 +2,8 @@
 
 import random
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
@@ -99,6 +101,31 @@ def test_a_score_appears_with_its_last_answer_and_yields_to_an_earlier_one(spark
     assert after(2, 1, minutes=-99_999) == [(7, 6, "Done")]
 
 
+def test_a_running_stream_follows_new_files_until_it_is_stopped(spark, tmp_path, out_dir):
+    mistyped = {"entry_id": 1, "entered_at": NOW, "kind": "delivery", "typed_product": "2", "typed_quantity": "1,5"}
+    products = [(1, "tea", 10, 1, 5), (2, "milk", 4, 1, 3)]
+    data_dir = write_tables(tmp_path / "in", products=products, form_entries=[mistyped], sale_items=[(1, 1, 1, 1)])
+
+    def balances_after(batch_id: int):
+        deadline = time.monotonic() + 120
+        while (store := Store(spark, data_dir, out_dir)).progress.get("stock_balances") != batch_id:
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+        return store.read("stock_balances")
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stock_balance_stream, spark, data_dir, out_dir, every="1 second")
+        try:
+            assert_same_rows(balances_after(0), [(1, 1, 4), (2, 0, 3)])
+            staged = write_tables(tmp_path / "staged", sale_items=[(2, 1, 2, 7)])
+            shutil.move(next(Path(staged).glob("*/*.parquet")), Path(data_dir, "sale_items.parquet"))
+            assert_same_rows(balances_after(1), [(1, 1, 4), (2, 1, -4)])
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().count() == 2
+
+
 def test_tables_without_their_stream_checkpoint_are_not_counted_into_again(spark, rough_dir, tmp_path, out_dir):
     daily_revenue_stream(spark, rough_dir, out_dir)
     tables_only = shutil.copytree(out_dir, tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))

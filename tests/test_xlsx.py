@@ -62,7 +62,8 @@ def test_rows_and_cells_without_addresses_follow_their_predecessors():
 
 def test_long_sheets_come_whole(monkeypatch):
     monkeypatch.setattr(xlsx, "ROWS_PER_BATCH", 7)
-    rows, verdict = decode(workbook({"s": [[n] for n in range(1, 31)]}), Sheet("s", width=1))
+    monkeypatch.setattr(xlsx, "BYTES_PER_READ", 11)
+    rows, verdict = decode(workbook({"s": [[n if n % 2 else str(n)] for n in range(1, 31)]}), Sheet("s", width=1))
     assert rows == [(n, str(n)) for n in range(2, 31)] and verdict["data_rows"] == 29
 
 
