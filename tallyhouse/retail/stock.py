@@ -16,7 +16,7 @@ from tallyhouse.sources.tables import submitted
 
 
 def parse_deliveries(form_entries: DataFrame) -> DataFrame:
-    """Every 'delivery' form with its ``id_product`` and ``quantity``, each null if mistyped. Also works on a stream."""
+    """Every 'delivery' form with its ``id_product`` and ``quantity``, each null if mistyped."""
     return submitted(form_entries, "delivery", "entered_at", "typed_product", "typed_quantity").selectExpr(
         "*", f"{to_integer('typed_product')} AS id_product", f"{to_decimal('typed_quantity', QUANTITY)} AS quantity"
     )

@@ -31,6 +31,7 @@ INGESTED_SALE_ITEMS = Table("ingested_sale_items", f"{SALE_ITEMS.schema}, source
 SEEN_CART_EVENTS = replace(CART_EVENTS, name="seen_cart_events")
 SOLD_CARTS = Table("sold_carts", f"cart_id bigint, checked_out_at timestamp_ntz, line_count bigint, total_sum {AMOUNT}")
 STOCK_BALANCES = Table("stock_balances", f"id_product bigint, movements bigint, stock {QUANTITY_SUM}")
+SEEN_DELIVERIES = Table("seen_deliveries", "entry_id bigint")
 REFUSED_STREAM_DELIVERIES = replace(REFUSED_DELIVERIES, name="refused_stream_deliveries")
 RECEIPT_STATES = Table("receipt_states", f"id_check bigint, sale_day date, line_count bigint, revenue {AMOUNT}")
 LIVE_DAILY_REVENUE = Table("live_daily_revenue", f"sale_day date, line_count bigint, revenue {AMOUNT}")
@@ -107,33 +108,28 @@ def stock_balance_stream(
 ) -> DataFrame:
     """Keep every product's stock current as sale lines and delivery forms arrive, and list the refused deliveries.
 
-    Spark's state holds one running total per product, and the deliveries seen, so that a copy counts once.
+    The ids of all deliveries are remembered, so a copy counts once however much later it arrives.
     """
     store = Store(spark, data_dir, out_dir)
     streams = Streams(store, every, files_per_batch)
     unmoved = store.unseen(store.read(PRODUCTS), STOCK_BALANCES, "id_product").selectExpr("*", "0 AS movements")
     store.commit(upsert={STOCK_BALANCES: unmoved})
-
-    # A delivery goes into its product's total, and also passes through under its own form so that it can be refused.
-    deliveries = stock.parse_deliveries(streams.read(FORM_ENTRIES)).selectExpr(
-        "id_product", "quantity", "explode(array(NULL, struct(entry_id, typed_product, typed_quantity))) AS form"
-    )
-    totals = (
-        deliveries.union(streams.read(SALE_ITEMS).selectExpr("id_product", "-quantity", "NULL"))
-        .groupBy("id_product", "form")
-        .agg(F.expr("count(quantity) AS movements"), F.expr("sum(quantity) AS quantity"))
-    )
-    streams.run("stock_balances", totals, partial(_update_balances, store), output_mode="update")
+    forms = streams.read(FORM_ENTRIES).where("kind = 'delivery'")
+    arrivals = forms.unionByName(streams.read(SALE_ITEMS).select("id_product", "quantity"), allowMissingColumns=True)
+    streams.run("stock_balances", arrivals, partial(_move_stock, store))
     return store.read(STOCK_BALANCES)
 
 
-def _update_balances(store: Store, batch: DataFrame) -> dict[str, Changes]:
-    changed, products = stage(batch, store.spark), store.read(PRODUCTS)
-    balances = changed.where("form IS NULL AND movements > 0").join(products, "id_product")
-    forms = changed.where("form IS NOT NULL").select("form.*", "id_product", "quantity")
+def _move_stock(store: Store, batch: DataFrame) -> dict[str, Changes]:
+    products = store.read(PRODUCTS)
+    judged = stage(stock.judge_deliveries(stock.parse_deliveries(batch), products), store.spark)
+    new = judged.join(remembered(store, SEEN_DELIVERIES, judged, "entry_id"), "entry_id", "left_anti")
+    delivered = new.where("reason IS NULL").selectExpr("id_product", "1 AS movements", "quantity AS stock")
+    sold = batch.where("entry_id IS NULL").selectExpr("id_product", "1", "-quantity")
+    balances = add_to_totals(store, STOCK_BALANCES, delivered.union(sold)).join(products, "id_product", "left_semi")
     return {
-        "upsert": {STOCK_BALANCES: balances.withColumn("stock", F.expr("stock + quantity"))},
-        "append": {REFUSED_STREAM_DELIVERIES: stock.judge_deliveries(forms, products).where("reason IS NOT NULL")},
+        "upsert": {STOCK_BALANCES: balances},
+        "append": {SEEN_DELIVERIES: new, REFUSED_STREAM_DELIVERIES: new.where("reason IS NOT NULL")},
     }
 
 

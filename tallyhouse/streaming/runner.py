@@ -3,8 +3,8 @@
 Each micro-batch becomes one commit that also records the batch's number. A batch that Spark replays after a stop is
 recognised by that number and changes nothing.
 
-Without a watermark, what a stream remembers can never be dropped. Where that is a growing history of events, it is kept
-in tables of the store and not in executor memory, and each batch reads back only the key ranges that it touches.
+Without a watermark, what a stream remembers can never be dropped, and would pile up in the executors' state stores. It
+is therefore kept in Parquet tables beside the results, and each batch reads back only the key ranges that it touches.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ class Streams:
         # By default Spark ignores files that are a week older than the newest, and those would be lost.
         return reader.option("maxFileAge", "36500d").parquet(f"{self.store.input_dir}/{{{table.name}}}.parquet")
 
-    def run(self, name: str, rows: DataFrame, step: Step, output_mode: str = "append") -> None:
+    def run(self, name: str, rows: DataFrame, step: Step) -> None:
         """Commit what ``step`` makes of each micro-batch of ``rows``, until the stream ends."""
         location = f"{self.store.out_dir}/_streams/{name}"
         if name in self.store.progress and not folders.exists(self.store.spark, location):
@@ -54,18 +54,14 @@ class Streams:
 
         def commit_once(batch: DataFrame, batch_id: int) -> None:
             committed = self.store.progress.get(name, -1)
-            if batch_id == committed:
-                # Spark's own state only advances if the replayed batch is read.
-                batch.write.format("noop").mode("append").save()
-            elif batch_id == committed + 1:
+            if batch_id == committed + 1:
                 with short_lived_stages():
                     self.store.commit(**step(batch), progress={name: batch_id})
-            else:
+            elif batch_id != committed:
                 raise RuntimeError(f"Stream {name} is at batch {batch_id}, but its tables are at batch {committed}.")
 
         query = (
-            rows.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", location)
+            rows.writeStream.option("checkpointLocation", location)
             .trigger(**({"processingTime": self.every} if self.every else {"availableNow": True}))
             .foreachBatch(commit_once)
             .start()
@@ -89,5 +85,6 @@ def add_to_totals(store: Store, table: Table, changes: DataFrame) -> DataFrame:
     changes = changes.groupBy(table.key).agg(*amounts)
     if not store.has_written(table):
         return changes
+    changes = stage(changes, store.spark)
     earlier = store.read(table).join(changes, table.key, "left_semi").select(changes.columns)
     return changes.union(earlier).groupBy(table.key).agg(*amounts)

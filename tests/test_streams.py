@@ -62,6 +62,7 @@ def test_stream_equals_batch(spark, stream, streamed, statement, tmp_path, out_d
 
 def test_stock_stream_equals_batch(spark, tmp_path, out_dir):
     data_dir, batch_dir = tmp_path / "in", str(tmp_path / "batch")
+    # The first commit of a run enters new products; the batches come after it.
     balances = run_in_pieces(spark, stock_balance_stream, ["sale_items", "form_entries"], data_dir, out_dir, stop_at=2)
     assert_matches_sql(balances, retail_sql.STOCK_BALANCES, data_dir)
     stock_refill(spark, str(data_dir), batch_dir)
