@@ -51,6 +51,7 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with a subcommand for each of ``commands``, described by its docstring."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Run a job or report, and show or save its result.")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, function in commands().items():
@@ -79,6 +80,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, then print the start of its result or save all of it."""
     options = vars(build_parser().parse_args(arguments))
     function, folder, file_format, shown = (options.pop(name) for name in ("function", "save", "format", "show"))
     logging.basicConfig(format="%(message)s")

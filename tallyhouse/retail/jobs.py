@@ -86,7 +86,8 @@ def receipt_archive(spark: SparkSession, data_dir: str, out_dir: str | None = No
     An archived receipt stays as it was, even if the input later changes or drops it. Returns the archive.
     """
     store = Store(spark, data_dir, out_dir)
-    store.commit(append={ARCHIVED_RECEIPTS: store.unseen(store.read(RECEIPTS), ARCHIVED_RECEIPTS, "id_check")})
+    new = store.unseen(store.read(RECEIPTS), ARCHIVED_RECEIPTS, "id_check")
+    store.commit(append={ARCHIVED_RECEIPTS: new})
     return store.read(ARCHIVED_RECEIPTS)
 
 

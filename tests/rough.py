@@ -194,6 +194,7 @@ def _workbooks(dice: Dice) -> list[tuple]:
         }
 
     def survey(*headers: str) -> dict:
+        # The password is made up for the tests.
         roster = [
             [("made-up-secret" if header == "password" else cells["text"]()) for header in headers] for _ in range(12)
         ]

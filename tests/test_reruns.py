@@ -14,10 +14,11 @@ from tests.sheets import workbook
 from tests.stops import Stopped, stop_before_commit
 from tests.tables import write_tables
 
-FORM_JOBS = [
+INCREMENTAL_JOBS = [
     (retail_jobs.product_add, retail_sql.PRODUCT_ADD, "form_entries"),
     (retail_jobs.stock_refill, retail_sql.STOCK_REFILL, "form_entries"),
     (retail_jobs.stock_deduct, retail_sql.STOCK_DEDUCT, "sale_items"),
+    (retail_jobs.receipt_archive, retail_sql.ARCHIVED_RECEIPTS, "receipts"),
     (retail_jobs.warehouse_update, retail_sql.WAREHOUSE_UPDATE, "form_entries"),
     (survey_jobs.roster_import, survey_sql.ROSTER_IMPORT, "form_entries"),
     (survey_jobs.dimension_get_or_create, survey_sql.TEST_ENTRIES, "form_entries"),
@@ -27,7 +28,9 @@ FORM_JOBS = [
 TEA = (1, "tea", "10", 1, "5")
 
 
-@pytest.mark.parametrize(("job", "statement", "growing"), FORM_JOBS, ids=[job.__name__ for job, _, _ in FORM_JOBS])
+@pytest.mark.parametrize(
+    ("job", "statement", "growing"), INCREMENTAL_JOBS, ids=[job.__name__ for job, _, _ in INCREMENTAL_JOBS]
+)
 def test_two_runs_on_growing_input_equal_one(spark, job, statement, growing, tmp_path, out_dir):
     tables = rough.tables(seed=2)
     rows = sorted(tables.pop(growing), key=lambda row: row["entry_id"] if isinstance(row, dict) else row[0])
