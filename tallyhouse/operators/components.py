@@ -25,23 +25,30 @@ def connected_components(edges: DataFrame, max_edges_in_one_task: int = MAX_EDGE
     about logarithmic in the size of a component. Returns ``(node, component)``.
     """
     edges = stage(edges)
+    tasks = edges.count() // max(1, max_edges_in_one_task) + 1
     large_parts = edges.groupBy("part").count().where(f"count > {max_edges_in_one_task}").select("part")
-    if large_parts.isEmpty():
-        return _solve_in_tasks(edges)
-    in_small_parts = _solve_in_tasks(lookup(edges, large_parts, "part", "left_anti"))
-    return in_small_parts.union(_contract_to_stars(lookup(edges, large_parts, "part", "left_semi").drop("part")))
+    if tasks == 1 or large_parts.isEmpty():
+        return _solve_in_tasks(edges, tasks)
+    in_small_parts = _solve_in_tasks(lookup(edges, large_parts, "part", "left_anti"), tasks)
+    return in_small_parts.union(contract_to_stars(lookup(edges, large_parts, "part", "left_semi").drop("part")))
 
 
-def _solve_in_tasks(edges: DataFrame) -> DataFrame:
-    return edges.repartition("part").drop("part").mapInArrow(_label_partition, "node bigint, component bigint")
+def _solve_in_tasks(edges: DataFrame, tasks: int) -> DataFrame:
+    return edges.repartition(tasks, "part").drop("part").mapInArrow(_label_partition, "node bigint, component bigint")
 
 
 def _label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook each tree's root to its lowest neighbouring root and flatten the trees, until no edge joins two trees."""
-    ends = [np.stack([batch["high"].to_numpy(), batch["low"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
-    nodes, indices = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
+    if ends := [np.stack([batch["high"].to_numpy(), batch["low"].to_numpy()]) for batch in batches]:
+        nodes, lowest = lowest_reachable(np.concatenate(ends, axis=1))
+        yield pa.record_batch({"node": nodes, "component": lowest})
+
+
+def lowest_reachable(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the edges in the two rows of ``ends``, and for each the lowest node that it is connected to.
+
+    Hooks each tree's root to its lowest neighbouring root and flattens the trees, until no edge joins two trees.
+    """
+    nodes, indices = np.unique(ends, return_inverse=True)
     left, right = indices.reshape(2, -1)
     root = np.arange(len(nodes))
     while (apart := left != right).any():
@@ -50,11 +57,14 @@ def _label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         while (root[root] != root).any():
             root = root[root]
         left, right = root[left], root[right]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    return nodes, nodes[root]
+
 
+def contract_to_stars(edges: DataFrame) -> DataFrame:
+    """Label the nodes of any graph of ``(high, low)`` edges with the lowest node of their component, by joins alone.
 
-def _contract_to_stars(edges: DataFrame) -> DataFrame:
-    """Alternate large-star and small-star steps (Kiveris et al., Connected Components in MapReduce and Beyond)."""
+    Alternates large-star and small-star steps (Kiveris et al., Connected Components in MapReduce and Beyond).
+    """
     while True:
         edges = stage(
             lookup(edges, _lowest_neighbours(edges).withColumnRenamed("high", "low"), "low", "left")

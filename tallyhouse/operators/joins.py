@@ -26,6 +26,7 @@ def lookup(
     *,
     bounded_by: DataFrame | None = None,
     keys_from: DataFrame | None = None,
+    row_id: str = "*",
 ) -> DataFrame:
     """Join ``rows`` to a ``target`` that has at most one row per key.
 
@@ -33,12 +34,12 @@ def lookup(
     their target rows are copied to match. Adaptive execution cannot split a hot key itself when either side of the
     join comes straight from an aggregation, as most do here.
 
-    ``rows`` must come out the same if they are computed again, so sort any list that was collected into them.
-
     Args:
         how: 'inner', 'left', 'left_semi' or 'left_anti'.
         bounded_by: A table known to be no smaller than ``target``. Its size is checked in place of the target's.
         keys_from: A cheaper table to search for hot keys, such as the scan that ``rows`` derives from.
+        row_id: The columns, in SQL, that tell the rows of one key apart. They alone decide where a row of a hot key
+            goes, and must come out the same if the row is computed again. By default the whole row.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join.")
@@ -50,8 +51,8 @@ def lookup(
         return rows.join(target, keys, how)
 
     salts = max(MIN_SALTS, shuffle_partitions(rows.sparkSession))
-    # The salt is a hash of the row, so a task that is run again sends every row to the same place.
-    salted = rows.selectExpr("*", f"if({is_hot}, pmod(hash(*), {salts}), 0) AS _salt")
+    # The salt is a hash, not a random number, so a task that is run again sends every row to the same place.
+    salted = rows.selectExpr("*", f"if({is_hot}, pmod(hash({row_id}), {salts}), 0) AS _salt")
     copies = target.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 

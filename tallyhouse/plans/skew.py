@@ -11,21 +11,22 @@ from tallyhouse.plans.sizes import shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 MIN_HOT_ROWS = 2_000
-MAX_HOT_KEYS = 200
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str | None:
     """An SQL condition that holds for the values of ``keys`` that would fill half a task alone; None if none would."""
     types = dict(rows.dtypes)
     key_hash = "xxhash64({})".format(", ".join(f"try_cast({key} AS {types[key]})" for key in keys))
+    half_tasks = 2 * shuffle_partitions(rows.sparkSession)
+    # No more keys than there are half tasks can fill one; the extra row is the total.
     sampled = dict(
         rows.selectExpr(f"{key_hash} AS key_hash")
         .sample(SAMPLE_FRACTION, seed=0)
         .rollup("key_hash")
         .count()
         .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS + 1)
+        .take(half_tasks + 1)
     )
-    half_a_task = sampled.pop(None, 0) / (2 * shuffle_partitions(rows.sparkSession))
+    half_a_task = sampled.pop(None, 0) / half_tasks
     hot = [f"{value}L" for value, count in sampled.items() if count >= max(half_a_task, MIN_HOT_ROWS * SAMPLE_FRACTION)]
     return f"{key_hash} IN ({', '.join(hot)})" if hot else None
