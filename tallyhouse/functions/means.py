@@ -5,27 +5,32 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EXACT = "decimal(38,9)"
+
 
 def mean_parts(value: str) -> list[Column]:
-    """Aggregates ``value_count``, ``exact_sum`` and ``oversize_sum``, from which ``rounded_mean`` is computed.
+    """Aggregates ``value_count``, ``exact_sum`` and ``rough_mean``, from which ``rounded_mean`` is computed.
 
-    Values are summed as decimals with nine places. Those of a billion or more are summed apart, as doubles, so that
-    one absurd entry cannot fail a report.
+    Values are summed exactly, with nine places, in Spark's widest decimal. ``exact_sum`` is null only if a value or the
+    sum reaches 1e29. The mean is then that of doubles, so that one absurd entry cannot fail a report.
     """
-    exact = f"try_cast({value} AS decimal(18,9))"
+    exact = f"try_cast({value} AS {EXACT})"
     return [
         F.expr(f"count({value}) AS value_count"),
-        F.expr(f"sum({exact}) AS exact_sum"),
-        F.expr(f"sum(if(abs({value}) >= 1e9, {value}, NULL)) AS oversize_sum"),
+        F.expr(f"if(max(abs({value})) < 1e29, try_sum({exact}), NULL) AS exact_sum"),
+        F.expr(f"avg({value}) AS rough_mean"),
     ]
 
 
 def rounded_mean() -> Column:
     """Aggregate over rows of ``mean_parts``: their mean, rounded half up to two decimals.
 
-    Integer division rounds once; a decimal division would round to six places first.
+    Whole units and hundredths come from divisions that leave nothing over, so the mean is rounded just once.
     """
-    total, count = "cast(sum(exact_sum) AS decimal(32,9))", "sum(value_count)"
-    hundredths = f"(abs({total}) * 200 + {count}) DIV (2 * {count}) * if({total} < 0, -1, 1)"
-    approximate = f"round((coalesce({total}, 0) + sum(oversize_sum)) / {count}, 2)"
-    return F.expr(f"if(sum(oversize_sum) IS NULL, {hundredths} / 100D, {approximate})")
+    total, count = "try_sum(exact_sum)", "sum(value_count)"
+    units = f"floor(abs({total}), 0)"
+    whole = f"cast(({units} - {units} % {count}) / {count} AS decimal(30,0))"
+    hundredths = f"(abs({total}) % {count} * 200 + {count}) DIV (2 * {count})"
+    exact = f"double(({whole} + ({hundredths}) * 0.01) * if({total} < 0, -1BD, 1BD))"
+    fits = f"{total} IS NOT NULL AND bool_and(exact_sum IS NOT NULL OR value_count = 0)"
+    return F.expr(f"if({fits}, {exact}, try_divide(sum(rough_mean * value_count), {count}))")

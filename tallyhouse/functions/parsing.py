@@ -5,12 +5,10 @@ Spark's own casts accept too much for this ('nan', '1d', '2025-3-7'), so a patte
 
 from __future__ import annotations
 
-import re
-import sys
-
 _INTEGER = r"^ *[+-]?[0-9]++ *\z"
 _NUMBER = r"^ *[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)? *\z"
 _DAY_AND_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?)?\z"
+_LOOSE_DAY = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def to_integer(text: str) -> str:
@@ -55,13 +53,19 @@ def from_cell(text: str, data_type: str) -> str:
         return to_whole_number(text)
     if data_type == "double":
         return to_double(text)
-    if decimal := re.fullmatch(r"decimal\((\d+), *\d+\)", data_type):
-        # Spreadsheets store 2.675 as 2.6749999999999998. By way of a double it is again the half that was typed.
-        fits_a_double = int(decimal[1]) <= sys.float_info.dig
-        return f"try_cast({to_double(text)} AS {data_type})" if fits_a_double else to_decimal(text, data_type)
+    if data_type.startswith("decimal("):
+        return to_decimal(text, data_type)
     raise ValueError(f"Sheet cells cannot be read as {data_type}; use string, bigint, double or decimal(p,s).")
 
 
 def to_day(text: str) -> str:
     """The day of a valid 'yyyy-MM-dd', alone or followed by a space or 'T' and a valid 'HH:mm[:ss]'."""
     return f"CASE WHEN {text} RLIKE r'{_DAY_AND_TIME}' THEN try_cast(left({text}, 10) AS date) END"
+
+
+def to_lenient_day(text: str) -> str:
+    """The valid day that the start of a text spells as y-m-d, y/m/d or d.m.y, with four digits for the year."""
+    spelt = f"regexp_extract(trim({text}), '^[^ T]*', 0)"
+    spelt = rf"regexp_replace({spelt}, r'^([0-9]+)/([0-9]+)/([0-9]+)\z', '$1-$2-$3')"
+    spelt = rf"regexp_replace({spelt}, r'^([0-9]+)\.([0-9]+)\.([0-9]+)\z', '$3-$2-$1')"
+    return f"try_cast(regexp_extract({spelt}, r'{_LOOSE_DAY}', 0) AS date)"

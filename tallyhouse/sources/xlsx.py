@@ -8,6 +8,7 @@ import io
 import math
 import posixpath
 import re
+import sys
 import zipfile
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
@@ -23,6 +24,7 @@ MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 # The number formats that the standard defines as dates or times.
 BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+PACKINGS = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED)
 ROWS_PER_BATCH = 10_000
 BYTES_PER_READ = 1 << 16
 
@@ -53,6 +55,7 @@ _DAMAGE = (
 )
 _LETTER_A = ord("A")
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
+_FRACTION = re.compile(r"-?[0-9]*\.[0-9]+([eE][-+]?[0-9]{1,2})?")
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
@@ -80,6 +83,8 @@ class Workbook:
 
     def __init__(self, content: bytes) -> None:
         self._archive = zipfile.ZipFile(io.BytesIO(content))
+        if any(member.compress_type not in PACKINGS for member in self._archive.infolist()):
+            raise ValueError("the archive is packed by a method that workbooks may not use")
         main = dict(self._links("").values())["officeDocument"]
         links, book = self._links(main), self._xml(main)
         self.sheets = {
@@ -116,12 +121,13 @@ class Workbook:
         if not value:
             return "".join(map(self._rich_text, cell.findall(self._tag["is"])))
         if kind == "n":
-            return _serial_text(value, self._from_1904) if cell.get("s", "0") in self._date_styles else value
+            is_date = cell.get("s", "0") in self._date_styles
+            return _serial_text(value, self._from_1904) if is_date else _number_text(value)
         if kind == "s":
             return self._strings[int(value)]
         if kind == "b":
             return "TRUE" if value == "1" else "FALSE"
-        return value[:19].replace("T", " ") if kind == "d" else value
+        return _iso_text(value) if kind == "d" else value
 
     def _rich_text(self, item: ElementTree.Element) -> str:
         text = item.findtext(self._tag["t"], "")
@@ -174,6 +180,23 @@ def _date_styles(styles: ElementTree.Element) -> set[str]:
     return {str(index) for index, number_format in enumerate(formats) if shows_date.get(number_format)}
 
 
+def _number_text(stored: str) -> str:
+    """A number cell is a double, which spreadsheets may spell 2.6749999999999998; this is again the 2.675 typed."""
+    if len(stored) > sys.float_info.dig + 1 and _FRACTION.fullmatch(stored):
+        typed = f"{float(stored):.{sys.float_info.dig}g}"
+        return typed if float(typed) == float(stored) else stored
+    return stored
+
+
+def _iso_text(stored: str) -> str:
+    """An ISO 8601 time as its clock showed it, to the nearest second. Anything else stays as it is stored."""
+    try:
+        rounded = datetime.fromisoformat(stored.removesuffix("Z")) + timedelta(seconds=0.5)
+    except (OverflowError, ValueError):
+        return stored
+    return rounded.replace(tzinfo=None).isoformat(" ", "seconds")
+
+
 def _serial_text(serial: str, from_1904: bool) -> str:
     """A day count as a time, to the nearest second. A count beyond the calendar stays as it is stored."""
     days = float(serial)

@@ -21,7 +21,14 @@ class Raw(str):
     """A cell given as the XML after ``<c r="A1"``."""
 
 
-def workbook(sheets: dict[str, list], *, shared: bool = True, options: str = "", **replaced_sheets: str) -> bytes:
+def workbook(
+    sheets: dict[str, list],
+    *,
+    shared: bool = True,
+    options: str = "",
+    packing: int = zipfile.ZIP_DEFLATED,
+    **replaced_sheets: str,
+) -> bytes:
     """An XLSX file of sheets given as lists of rows. ``sheet1='...'`` puts other XML in place of the first."""
     strings: list[str] = []
 
@@ -59,7 +66,7 @@ def workbook(sheets: dict[str, list], *, shared: bool = True, options: str = "",
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, text in members.items():
-            archive.writestr(zipfile.ZipInfo(name), text, zipfile.ZIP_DEFLATED)
+            archive.writestr(zipfile.ZipInfo(name), text, packing)
     return content.getvalue()
 
 

@@ -9,7 +9,15 @@ from tallyhouse.academic.reports import GRADES
 from tallyhouse.functions.formatting import fill_in, money_text, quantity_text
 from tallyhouse.functions.labels import Scale
 from tallyhouse.functions.means import mean_parts, rounded_mean
-from tallyhouse.functions.parsing import from_cell, to_day, to_decimal, to_double, to_integer, to_whole_number
+from tallyhouse.functions.parsing import (
+    from_cell,
+    to_day,
+    to_decimal,
+    to_double,
+    to_integer,
+    to_lenient_day,
+    to_whole_number,
+)
 from tallyhouse.functions.times import from_micros, parse_day, to_micros, whole_seconds
 from tests import plain
 from tests.compare import tuples
@@ -61,10 +69,15 @@ def test_days(spark):
     check(spark, to_day("x"), dict.fromkeys(good, date(2024, 2, 29)) | dict.fromkeys(bad))
 
 
-def test_cells_round_the_number_that_was_typed(spark):
-    check(
-        spark, from_cell("x", "decimal(12,2)"), {"2.6749999999999998": Decimal("2.68"), "1e-999999999": 0, "1e10": None}
-    )
+def test_lenient_days(spark):
+    good = ["07.03.2025", "7.3.2025 25:00", " 2025/3/07T", "2025-3-7 x\ny", "2025-03-07 25:00:00"]
+    bad = ["", "2025-13-01", "29.02.2025", "07.03.25", "0000-1-1", "2025-3/7", "07/03/2025", "2025.03.07", "7.3.2025\n"]
+    check(spark, to_lenient_day("x"), dict.fromkeys(good, date(2025, 3, 7)) | dict.fromkeys(bad))
+
+
+def test_cells_are_rounded_once(spark):
+    prices = {"1.00499999999999999999": 1, "9999999999.9949999999": Decimal("9999999999.99"), "2.675": Decimal("2.68")}
+    check(spark, from_cell("x", "decimal(12,2)"), prices | {"1e-999999999": 0, "1e10": None})
     check(spark, from_cell("x", "decimal(20,1)"), {"1234567890123456789.25": Decimal("1234567890123456789.3")})
 
 
@@ -98,7 +111,8 @@ def test_templates_keep_quotes_and_backslashes(spark):
 
 def test_rounded_mean_rounds_once_and_survives_absurd_values(spark):
     groups = {1.01: [1.005], -1.01: [-1.005], 4.0: [4.004999999, 4.005, 4.005], 4.67: [5, 5, 4], 5e299: [1e300, 4]}
-    groups |= {1e9: [1e9], 0.0: [-0.001]}
+    groups |= {1e9: [1e9], 0.0: [-0.001], 333333333.67: [1e17, 1000000001, -1e17], -0.33: [9e28, -1, -9e28]}
+    groups |= {1e20: [1e20, 1e20], 9e28: [9e28, 9e28]}
     rows = frame(spark, "expected double, x double", [(mean, x) for mean, values in groups.items() for x in values])
     means = rows.groupBy("expected", "x").agg(*mean_parts("x")).groupBy("expected").agg(rounded_mean())
     assert dict(means.collect()) == {mean: mean for mean in groups}

@@ -1,5 +1,6 @@
 """The decoder, without Spark. All damage to the files here is made on purpose."""
 
+import zipfile
 from datetime import datetime
 
 import pyarrow as pa
@@ -23,6 +24,10 @@ def decode(content: bytes, *sheets: Sheet) -> tuple[list[tuple], dict]:
     [
         (" spaced <&> ", " spaced <&> "),
         (1.50, "1.5"),
+        (Raw("><v>2.6749999999999998</v></c>"), "2.675"),
+        (Raw("><v>0.30000000000000004</v></c>"), "0.30000000000000004"),
+        ("2.6749999999999998", "2.6749999999999998"),
+        (Raw(' t="d"><v>2025-03-07T23:59:59.600</v></c>'), "2025-03-08 00:00:00"),
         (datetime(2025, 3, 7, 23, 59, 59, 600_000), "2025-03-08 00:00:00"),
         (Raw(' s="2"><v>45723</v></c>'), "2025-03-07 00:00:00"),
         (Raw(' s="2"><v>59</v></c>'), "1900-02-28 00:00:00"),
@@ -98,3 +103,9 @@ def test_damage_never_stops_a_task(data):
     content[data.draw(st.integers(0, len(content) - 1))] = data.draw(st.integers(0, 255))
     rows, verdict = decode(bytes(content), Sheet("s", width=2))
     assert rows == ([(2, "1", "a"), (3, "2", "2025-01-01 00:00:00")] if verdict["status"] == "ok" else [])
+
+
+def test_a_packing_that_workbooks_may_not_use_is_unreadable():
+    content = workbook({"s": [["id"], [1]]}, packing=zipfile.ZIP_LZMA)
+    for damaged in (content, content[:70] + bytes(40) + content[110:]):
+        assert decode(damaged, Sheet("s", width=1))[1]["status"] == "unreadable"
