@@ -19,7 +19,7 @@ MAX_PROBED_BASKETS = 32
 
 
 class _Gathered(NamedTuple):
-    """Small baskets as one row of distinct ``items`` each; large ones, if any, as distinct ``(basket, item)`` rows."""
+    """Small baskets as one row of sorted ``items`` each; large ones, if any, as distinct ``(basket, item)`` rows."""
 
     small: DataFrame
     large: DataFrame | None
@@ -39,7 +39,7 @@ class Baskets:
 
     def frequent_pairs(self, min_support: int) -> DataFrame:
         """Pairs ``a < b`` in at least ``min_support`` baskets, with ``support``, ``support_a`` and ``support_b``."""
-        baskets = self._gather(self._lines)
+        baskets = self._gather(min_support)
         return self._pairs(baskets, _singles(baskets, min_support), min_support)
 
     def frequent_sets(self, min_support: int) -> DataFrame:
@@ -49,8 +49,7 @@ class Baskets:
         that may still extend it, so the rows stay where they are and only partial counts are shuffled. Rare items come
         first in a set, which means that the many baskets of a best seller are never the ones extended.
         """
-        promising = stage(self._lines.groupBy("item").count().where(f"count >= {min_support}"))
-        baskets = self._gather(lookup(self._lines, promising, "item", "left_semi"))
+        baskets = self._gather(min_support)
         singles = _singles(baskets, min_support)
         pairs = stage(
             self._pairs(baskets, singles, min_support).selectExpr(
@@ -71,17 +70,19 @@ class Baskets:
             )
         return reduce(DataFrame.union, levels).selectExpr("sort_array(itemset || array(item)) AS itemset", "support")
 
-    def _gather(self, lines: DataFrame) -> _Gathered:
-        large = None
+    def _gather(self, min_support: int) -> _Gathered:
+        """The baskets without the items that have too few lines to be frequent."""
+        promising = stage(self._lines.groupBy("item").count().where(f"count >= {min_support}"))
+        lines, large = lookup(self._lines, promising, "item", "left_semi"), None
         if self._large_sizes is not None:
             large = stage(lookup(lines, self._large_sizes, "basket", "left_semi").select("basket", "item").distinct())
             lines = lookup(lines, self._large_sizes, "basket", "left_anti")
-        small = spread(lines, "basket").groupBy("basket").agg(F.expr("collect_set(item) AS items"))
+        small = spread(lines, "basket").groupBy("basket").agg(F.expr("sort_array(collect_set(item)) AS items"))
         return _Gathered(checkpoint(small.select("items")), large)
 
     def _pairs(self, baskets: _Gathered, singles: DataFrame, min_support: int) -> DataFrame:
         if baskets.large is None:
-            counted = _count_pairs(_one_tile_each(baskets.small))
+            counted = _supported(_pairs_within(baskets.small), min_support)
         else:
             counted = _count_pairs_by_probing(baskets, min_support, self._tile_size)
         pairs = counted.where(f"support >= {min_support}")
@@ -105,14 +106,14 @@ def _singles(baskets: _Gathered, min_support: int) -> DataFrame:
     return stage(_supported(items if baskets.large is None else items.union(baskets.large.select("item")), min_support))
 
 
-def _one_tile_each(small: DataFrame) -> DataFrame:
-    return small.selectExpr("items AS lefts", "items AS rights")
+def _pairs_within(small: DataFrame) -> DataFrame:
+    """Each item with those after it. Pairs are counted where they arise; only partial counts are shuffled."""
+    firsts = small.selectExpr("posexplode(items) AS (at, a)", "items")
+    return firsts.selectExpr("a", "explode(slice(items, at + 2, size(items))) AS b")
 
 
-def _count_pairs(tiles: DataFrame) -> DataFrame:
-    """Tiles are bounded in size and counted where they lie; only partial counts are shuffled."""
-    meetings = tiles.selectExpr("explode(lefts) AS a", "rights").selectExpr("a", "explode(rights) AS b").where("a < b")
-    return meetings.groupBy("a", "b").agg(F.expr("count(*) AS support"))
+def _pairs_across(tiles: DataFrame) -> DataFrame:
+    return tiles.selectExpr("explode(lefts) AS a", "rights").selectExpr("a", "explode(rights) AS b").where("a < b")
 
 
 def _count_pairs_by_probing(baskets: _Gathered, min_support: int, tile_size: int) -> DataFrame:
@@ -124,11 +125,11 @@ def _count_pairs_by_probing(baskets: _Gathered, min_support: int, tile_size: int
     """
     set_aside = stage(_in_largest_baskets(baskets.large, min(min_support - 1, MAX_PROBED_BASKETS)))
     remaining = stage(baskets.large.join(set_aside, ["basket", "item"], "left_anti"))
-    tiles = _one_tile_each(baskets.small)
+    meetings = _pairs_within(baskets.small)
     if any_remain := not remaining.isEmpty():
-        tiles = tiles.union(_cut_into_tiles(remaining, tile_size))
+        meetings = meetings.union(_pairs_across(_cut_into_tiles(remaining, tile_size)))
 
-    pairs = _count_pairs(tiles)
+    pairs = _supported(meetings, 1)
     for side in "ab":
         aside = set_aside.groupBy(F.expr(f"item AS {side}")).agg(F.expr("sort_array(collect_list(basket)) AS aside"))
         uses = baskets.small.selectExpr(f"explode(items) AS {side}")

@@ -88,6 +88,8 @@ def first_match(rows: DataFrame, table: DataFrame, *, on: str, column: str, key:
     return lookup(rows, lowest, on, "left")
 
 
-def with_title(rows: DataFrame, entries: DataFrame, key: str, title: str, how: str = "inner") -> DataFrame:
+def with_title(
+    rows: DataFrame, entries: DataFrame, key: str, title: str, how: str = "inner", *, row_id: str = "*"
+) -> DataFrame:
     """Add, as ``title``, the name that a list of ``(id, title)`` entries gives to ``key``."""
-    return lookup(rows, entries.selectExpr(f"id AS {key}", f"title AS {title}"), key, how)
+    return lookup(rows, entries.selectExpr(f"id AS {key}", f"title AS {title}"), key, how, row_id=row_id)

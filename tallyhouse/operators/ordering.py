@@ -88,13 +88,19 @@ def rank_within(
     )
 
 
-def running_sums(rows: DataFrame, by: Sequence[str], order: Order, **values: str) -> DataFrame:
+def running_sums(
+    rows: DataFrame, by: Sequence[str], order: Order, *, keys_from: DataFrame | None = None, **values: str
+) -> DataFrame:
     """For each ``name=expression``, add the expression's sum over the group up to and including the row."""
+
+    def sums_over(window: WindowSpec) -> dict[str, Column]:
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {name: F.expr(f"sum(coalesce({value}, 0))").over(so_far) for name, value in values.items()}
+
+    if _no_hot_group(keys_from, by):
+        return rows.withColumns(sums_over(Window.partitionBy(*by).orderBy(*order)))
     slices, window = _slice(rows, by, order)
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = checkpoint(
-        slices.withColumns({name: F.expr(f"sum(coalesce({value}, 0))").over(so_far) for name, value in values.items()})
-    )
+    local = checkpoint(slices.withColumns(sums_over(window)))
     carried = local
     for name in values:
         carried = _carry(carried, local, by, "sum", name, f"_{name}_before")

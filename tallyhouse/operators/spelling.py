@@ -10,6 +10,9 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.sizes import spread
 from tallyhouse.plans.staging import stage
 
+# The stretch of a text that may hold the edit is cut into this many parts at a time.
+PARTS = 32
+
 
 def lowest_within_one_edit(rows: DataFrame, text: str, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Link texts that differ by one inserted, deleted or replaced code point. ``(*by, text)`` must be unique.
@@ -18,30 +21,43 @@ def lowest_within_one_edit(rows: DataFrame, text: str, value: str, by: Sequence[
     texts are one edit apart exactly if they share such a pattern. No pattern is shared by more texts than the alphabet
     has letters, however large the group. Patterns travel as two 64-bit hashes, whatever their length.
 
+    Spelling out all gaps would be quadratic in the length. So the gap is first as wide as half the text, which rules
+    out most texts, and is then narrowed step by step, only where the rest of the text is shared with another.
+
     Returns distinct ``(value, lowest)``: a row's ``value``, and a lower one that is the lowest under one of its
     patterns. These links connect the same rows as all one-edit pairs would, and include each row's lowest neighbour.
     """
     seeds = [f"xxhash64({', '.join([str(seed), *by])}) AS seed_{seed}" for seed in (0, 1)]
-    candidates = _sharing_a_half(rows.selectExpr(f"{text} AS text", f"{value} AS value", *seeds))
-    around_gap = "left(text, int(gap DIV 2)), substring(text, int((gap + 1) DIV 2) + 1)"
-    patterns = candidates.selectExpr("*", "explode(sequence(0, 2 * length(text))) AS gap").selectExpr(
-        "value", *(f"xxhash64(seed_{seed}, {around_gap}) AS hash_{seed}" for seed in (0, 1))
+    # ``width`` is the gap's length in the longer text of a pair; each text stands once as the longer and once not.
+    gaps = rows.selectExpr(f"{text} AS gap", f"{value} AS value", *seeds).selectExpr(
+        "*", "explode(array(length(gap), length(gap) + 1)) AS width"
     )
-    linked = patterns.selectExpr("value", "min(value) OVER (PARTITION BY hash_0, hash_1) AS lowest")
+    gaps = _shared(_narrow(gaps.where("width > 0"), 2))
+    narrow = gaps.where(f"width <= {PARTS}")
+    while not (wide := gaps.where(f"width > {PARTS}")).isEmpty():
+        gaps = _shared(_narrow(wide, PARTS))
+        narrow = narrow.unionByName(gaps.where(f"width <= {PARTS}"))
+    patterns = _narrow(spread(narrow, "seed_0", "gap"), PARTS)
+    linked = patterns.selectExpr("value", "min(value) OVER (PARTITION BY seed_0, seed_1) AS lowest")
     return linked.where("lowest < value").distinct()
 
 
-def _sharing_a_half(texts: DataFrame) -> DataFrame:
-    """Drop the texts that cannot have a neighbour, which is most of them, at four keys per text.
-
-    One edit leaves either the first or the second half of the longer text intact. So each text offers both its ends,
-    once as the longer of the two and once as the shorter.
-    """
-    keys = ", ".join(
-        f"xxhash64(seed_0, {longer}, '{end}', {end}(text, int(({longer} + {rounding}) DIV 2)))"
-        for longer in ("length(text)", "length(text) + 1")
-        for end, rounding in (("left", 0), ("right", 1))
+def _narrow(gaps: DataFrame, parts: int) -> DataFrame:
+    """One row for each part of the gap that the edit may lie in. What is before and after it goes into the hashes."""
+    count = f"least(width, {parts})"
+    cut = gaps.selectExpr("*", f"explode(sequence(0L, {count} - 1)) AS part").selectExpr(
+        "*", f"int(width * part DIV {count}) AS before", f"int(width - width * (part + 1) DIV {count}) AS after"
     )
-    halves = texts.selectExpr("*", f"explode(array({keys})) AS half")
-    shared = stage(halves.groupBy("half").count().where("count > 1").select("half"))
-    return spread(lookup(halves, shared, "half", "left_semi").drop("half"), "seed_0", "text").distinct()
+    surroundings = "width, before, left(gap, before), right(gap, after)"
+    return cut.selectExpr(
+        "substring(gap, before + 1, length(gap) - before - after) AS gap",
+        "value",
+        *(f"xxhash64(seed_{seed}, {surroundings}) AS seed_{seed}" for seed in (0, 1)),
+        "width - before - after AS width",
+    )
+
+
+def _shared(gaps: DataFrame) -> DataFrame:
+    """The gaps whose surroundings another text has too."""
+    shared = stage(gaps.groupBy("seed_0").count().where("count > 1").select("seed_0"))
+    return stage(lookup(gaps, shared, "seed_0", "left_semi"))

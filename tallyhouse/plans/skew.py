@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,21 @@ from tallyhouse.plans.sizes import shuffle_partitions
 SAMPLE_FRACTION = 0.01
 MIN_HOT_ROWS = 2_000
 
+_FOUND: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], str | None]] = WeakKeyDictionary()
+
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str | None:
-    """An SQL condition that holds for the values of ``keys`` that would fill half a task alone; None if none would."""
+    """An SQL condition that holds for the values of ``keys`` that would fill half a task alone; None if none would.
+
+    The sample is a scan of the keys, so it is taken once per DataFrame, however many operators ask.
+    """
+    found, keys = _FOUND.setdefault(rows, {}), tuple(keys)
+    if keys not in found:
+        found[keys] = _sample(rows, keys)
+    return found[keys]
+
+
+def _sample(rows: DataFrame, keys: Sequence[str]) -> str | None:
     types = dict(rows.dtypes)
     key_hash = "xxhash64({})".format(", ".join(f"try_cast({key} AS {types[key]})" for key in keys))
     half_tasks = 2 * shuffle_partitions(rows.sparkSession)

@@ -14,6 +14,7 @@ from tallyhouse.operators.keys import assign_keys, get_or_create
 from tallyhouse.operators.merge import insert_ignore
 from tallyhouse.operators.ordering import number_rows, number_within, rank_within, running_sums, top_k, with_previous
 from tallyhouse.operators.spelling import lowest_within_one_edit
+from tallyhouse.plans.skew import hot_key_test
 from tests import plain
 from tests.compare import assert_same_rows, tuples
 from tests.tables import frame
@@ -73,6 +74,12 @@ def test_lookup_spreads_a_hot_key(spark, configure):
     assert sum(per_task) == 120_000 and max(per_task) < 30_000
 
 
+def test_any_number_of_hot_keys_is_found(spark, configure, as_if_large):
+    configure({"spark.sql.shuffle.partitions": "200"})
+    rows = spark.range(30_000).selectExpr("id % 300 AS key")
+    assert rows.where(hot_key_test(rows, ["key"])).count() == 30_000
+
+
 def test_first_match_takes_the_lowest_key_and_never_matches_null(spark):
     people = frame(spark, "id bigint, name string", [(9, "a"), (4, "a"), (1, None)])
     wanted = frame(spark, "who string", [("a",), ("A",), (None,)])
@@ -149,10 +156,10 @@ def test_one_edit_links_connect_what_pairwise_distances_connect(spark):
 
 
 def test_long_texts_are_compared_to_their_end(spark):
-    stem = "ля" * 1000
-    texts = [stem + "a", stem + "b", stem + "cd", "я" * 1_000_000]
+    stem = "ля" * 100_000
+    texts = [stem + "a", stem + "b", stem + "cd", "я" * 1_000_000, stem[:77_777] + stem[77_778:] + "cd"]
     rows = frame(spark, "id bigint, text string", enumerate(texts))
-    assert tuples(lowest_within_one_edit(rows, "text", "id")) == [(1, 0)]
+    assert_same_rows(lowest_within_one_edit(rows, "text", "id"), [(1, 0), (4, 2)])
 
 
 def random_baskets() -> set[tuple[int, int]]:
