@@ -1,7 +1,12 @@
 """Finds catalog entries that are the same goods under differently typed names.
 
-Two names match if they have the same words and numbers, regardless of order, case, spacing, punctuation, Unicode form,
-look-alike letters and typing slips. Numbers must be equal, since sizes and article numbers tell goods apart.
+Two names match if they have the same words and numbers, regardless of order, case, spacing, punctuation, Unicode form
+and look-alike letters. Where a name has several numbers, each must also stand next to the same words, on either side,
+since six bottles of two litres are not two of six.
+
+A difference of one letter in one word may be a typing slip or another word. It counts as a slip if the rest of the
+name, the category and the price all agree. A replaced letter often spells another word, so then the rest must itself
+hold a word. No rule looks at other entries, so a match does not depend on the size of the catalog.
 """
 
 from __future__ import annotations
@@ -10,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.spelling import lowest_within_one_edit
 from tallyhouse.plans.staging import stage
@@ -19,11 +25,13 @@ from tallyhouse.retail.tables import QUANTITY_SUM
 # Latin letters that look like Cyrillic ones in upper or lower case, and those Cyrillic letters.
 LATIN_LOOK_ALIKES = "abcehkmoptxy"
 CYRILLIC_LOOK_ALIKES = "авсенкмортху"
-# A word is taken for a slip if it is one edit away from a word that is this long and this many times as frequent.
-MIN_SLIP_LENGTH = 6
-SLIP_RARITY = 20
+# Up to this many letters make a code, such as a unit or a size. One letter tells two codes apart: 'л' and 'мл'.
+CODE_LENGTH = 3
 
-_WORD_OR_NUMBER = r"\p{L}+|[0-9]+(?:[.,][0-9]+)?|[%+]"
+_WORD_OR_NUMBER = r"\p{L}+|[0-9]+(?:[.,][0-9]+)?%?|[%+]"
+# A name's words in no order, each with the numbers that it is tied to.
+_TERMS = """sort_array(transform(words, (word, at) ->
+    struct(word, concat_ws(' ', sort_array(array(get(numbers, at - 1), get(numbers, at + 1)))) AS ties)))"""
 
 
 def match_product_names(products: DataFrame) -> DataFrame:
@@ -37,14 +45,16 @@ def match_product_names(products: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS uses"), F.expr("min(id_product) AS first_id"))
         .withColumn("folded", _decompose(F.col("name_product")))
         .selectExpr("* EXCEPT (folded)", f"{_words('folded')} AS words")
+        .selectExpr("*", "transform(words, word -> if(word RLIKE '^[0-9]', word, NULL)) AS numbers")
+        .selectExpr("* EXCEPT (numbers)", "if(array_min(numbers) < array_max(numbers), numbers, array()) AS numbers")
+        .selectExpr("* EXCEPT (words, numbers)", f"{_TERMS} AS terms")
+        # A name without any word or number matches only itself.
+        .selectExpr("*", "if(size(terms) > 0, to_json(terms), name_product) AS name_key")
     )
-    # A name without any word or number matches only itself.
-    keyed = stage(
-        _correct_slips(spellings).selectExpr(
-            "* EXCEPT (words)",
-            "if(size(words) > 0, array_join(sort_array(words), ' '), name_product) AS match_key",
-        )
-    )
+    names = spellings.groupBy("name_key").agg(F.expr("min(first_id) AS node"))
+    named = stage(lookup(spellings, names, "name_key", row_id="first_id").drop("name_key"))
+    keyed = lookup(named, stage(connected_components(_slips(named, products))), "node", "left", row_id="first_id")
+    keyed = keyed.selectExpr("name_product", "uses", "first_id", "coalesce(component, node) AS match_key")
     groups = keyed.groupBy("match_key").agg(
         F.expr("min(first_id) AS match_id"),
         F.expr("min_by(name_product, struct(-uses, first_id)) AS matched_name"),
@@ -77,27 +87,33 @@ def _words(decomposed: str) -> str:
     lowered = f"replace(lower({decomposed}), 'и\N{COMBINING BREVE}', 'й')"
     letters = rf"regexp_replace({lowered}, r'[\p{{M}}\p{{Cf}}]', '')"
     unified = f"translate({letters}, '{LATIN_LOOK_ALIKES},', '{CYRILLIC_LOOK_ALIKES}.')"
-    return f"regexp_extract_all({unified}, r'{_WORD_OR_NUMBER}', 0)"
-
-
-def _correct_slips(spellings: DataFrame) -> DataFrame:
-    """Replace each word that looks like a slip with the most frequent word one edit away."""
-    uses = spellings.selectExpr("first_id", "explode(array_distinct(words)) AS word").where(
-        rf"word RLIKE r'^\p{{L}}{{{MIN_SLIP_LENGTH - 1}}}'"
-    )
-    neighbours = lowest_within_one_edit(uses.groupBy("word").count(), "word", "struct(-count AS rarity, word)")
-    slips = (
-        neighbours.where(f"lowest.rarity <= value.rarity * {SLIP_RARITY} AND length(lowest.word) >= {MIN_SLIP_LENGTH}")
-        .groupBy("value.word")
-        .agg(F.expr("min(lowest).word AS meant"))
+    return f"regexp_extract_all(regexp_replace({unified}, '(?<=[0-9]) +%', '%'), r'{_WORD_OR_NUMBER}', 0)"
+
+
+def _slips(named: DataFrame, products: DataFrame) -> DataFrame:
+    """Edges between the names that differ by a slip. Linked names have the same numbers, which makes these the part."""
+    is_word = rf"RLIKE r'^\p{{L}}{{{CODE_LENGTH + 1}}}'"
+    # A sum of hashes, so that the rest of a name is found by one subtraction per word.
+    summed = named.selectExpr(
+        "name_product",
+        "node",
+        "terms",
+        "aggregate(terms, cast(0 AS decimal(38,0)), (total, term) -> total + xxhash64(term)) AS total",
+        f"size(filter(terms, term -> term.word {is_word})) AS word_count",
+        "xxhash64(size(terms), filter(terms.word, word -> word RLIKE '^[0-9]')) AS part",
     )
-    corrections = (
-        lookup(uses, slips, "word")
-        .groupBy("first_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(word, meant))) AS meant"))
+    offers = lookup(products.select("name_product", "id_category", "price").distinct(), summed, "name_product")
+    words = (
+        offers.selectExpr("*", "explode(terms) AS term")
+        .where(rf"term.word RLIKE r'^\p{{L}}{{{CODE_LENGTH}}}'")
+        .selectExpr(
+            "term.word",
+            "to_json(struct(total - xxhash64(term) AS rest, term.ties, id_category, price)) AS setting",
+            "struct(length(term.word) AS letters, node, word_count, part) AS entry",
+        )
     )
-    return (
-        spellings.join(corrections, "first_id", "left")
-        .withColumn("words", F.expr("transform(words, word -> coalesce(meant[word], word))"))
-        .drop("meant")
+    links = lowest_within_one_edit(stage(words.distinct()), "word", "entry", ["setting"])
+    replaced_in_context = f"value.letters > {CODE_LENGTH} AND value.word_count > 1"
+    return links.where(f"value.letters > lowest.letters OR ({replaced_in_context})").selectExpr(
+        "value.part", "greatest(value.node, lowest.node) AS high", "least(value.node, lowest.node) AS low"
     )
