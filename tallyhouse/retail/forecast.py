@@ -4,6 +4,9 @@ Trade is measured in sale lines per day, and is extrapolated along a straight tr
 per line of the whole shop, with exponentially less weight on older days; closed days and weekly peaks cancel out of it.
 The half-life of those weights is learnt: each candidate predicts the shares of the last stretch before the cutoff, and
 the one with the least absolute error wins.
+
+Both need a history of twice the horizon: one stretch to learn from and one to be tried on. With fewer trading days the
+trade to come is the plain mean, and with fewer calendar days the half-life is the first candidate.
 """
 
 from __future__ import annotations
@@ -22,7 +25,8 @@ from tallyhouse.retail.tables import QUANTITY_SUM
 HALF_LIVES = (21, 7, 14, 28, 42, 84, 365)
 # A day with more lines than this many median days is a rush: it weighs like a median day and sets no trend.
 RUSH_FACTOR = 2
-TREND_DAYS = 182
+# Every day enters the trend, with half the weight for each half year of its age.
+TREND_HALF_LIFE = 182
 
 
 class Forecast(NamedTuple):
@@ -97,9 +101,13 @@ def _trading_days(daily: DataFrame) -> DataFrame:
 
 def _coming_lines(horizon: int) -> str:
     """An aggregate over trading days: the lines to expect, if the shop is open as often as before."""
-    age = f"if(damping = 1 AND age <= {TREND_DAYS}, age, NULL)"
-    on_trend = f"regr_intercept(lines, {age}) - regr_slope(lines, {age}) * {(horizon - 1) / 2}"
-    per_trading_day = f"if(count({age}) >= {2 * horizon}, {on_trend}, avg(lines))"
+    weight = f"if(damping = 1, pow(0.5D, age / {TREND_HALF_LIFE}), 0)"
+    age, lines, age_squared, age_by_lines = (
+        f"try_divide(sum({weight} * {term}), sum({weight}))" for term in ("age", "lines", "age * age", "age * lines")
+    )
+    slope = f"try_divide({age_by_lines} - {age} * {lines}, {age_squared} - {age} * {age})"
+    on_trend = f"{lines} - {slope} * ({age} + {(horizon - 1) / 2})"
+    per_trading_day = f"coalesce(if(count_if(damping = 1) >= {2 * horizon}, {on_trend}, NULL), avg(lines))"
     return f"greatest({per_trading_day} * count(*) / max(age) * {horizon}, 0)"
 
 
