@@ -4,11 +4,10 @@ Whether a line would be removed, sold or abandoned does not depend on the stock,
 After it the products are independent of each other, but a product's own adds form a chain: each verdict changes the
 stock that later adds see.
 
-* A product with a bounded number of adds is replayed in one sequential scan.
-* A busier product is never scanned whole. A distributed running sum shows the stock if every add that is not yet
-  refused were sold. An add that fits even then is certainly accepted. Only the first of the others are scanned, and as
-  stock never rises, all later adds above the last stock found are refused with them. This repeats until no doubt is
-  left.
+No product is scanned whole. A distributed running sum shows the stock if every add that is not yet refused were sold.
+An add that fits even then is certainly accepted, and where stock never runs short that is all of them. Only the first
+of the others are scanned in order, and as stock never rises, all later adds above the last stock found are refused with
+them. This repeats, on the adds that are still in doubt, until there are none.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from __future__ import annotations
 import heapq
 import sys
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -47,18 +47,16 @@ def replay_till(cart_events: DataFrame, products: DataFrame, scan_size: int = MA
             "id_product",
             "removed",
             "bigint(quantity * 1000) AS units",
-            "bigint(stock * 1000) AS opening",
+            "bigint(stock * 1000) AS assumed",
             "if(outcome = 'accepted' AND NOT removed, checkout_id, NULL) AS sold_at",
         )
     )
-    known = adds.where("opening IS NOT NULL")
-    busy = known.groupBy("id_product").count().where(f"count > {scan_size}").select("id_product")
-    replayed = adds.where("opening IS NULL").selectExpr("*", "bigint(NULL) AS seen")
-    if not busy.isEmpty():
-        replayed = replayed.unionByName(_replay_busy(stage(lookup(known, busy, "id_product", "left_semi")), scan_size))
-        known = lookup(known, busy, "id_product", "left_anti")
-    scanned = _scan(known.selectExpr("*", "opening AS assumed"), assumes_sold=False).drop("assumed")
-    return replayed.unionByName(scanned).selectExpr(
+    known = adds.where("assumed IS NOT NULL")
+    known = checkpoint(_move_stock(known, known.where("sold_at IS NOT NULL"), "-units"))
+    if refusals := list(_refusals(known, scan_size)):
+        known = _move_stock(known, reduce(DataFrame.unionByName, refusals), "units")
+    replayed = known.unionByName(adds.where("assumed IS NULL")).withColumnRenamed("assumed", "seen")
+    return replayed.selectExpr(
         "event_id",
         "cart_id",
         "id_product",
@@ -73,42 +71,39 @@ def replay_till(cart_events: DataFrame, products: DataFrame, scan_size: int = MA
     )
 
 
-def _replay_busy(adds: DataFrame, scan_size: int) -> DataFrame:
-    """Add ``seen`` to the adds of busy products. An add is refused by clearing its ``sold_at``."""
-    while True:
-        assumed = _assume_all_sold(adds)
-        doubtful = assumed.where("sold_at IS NOT NULL AND units > assumed")
-        if doubtful.isEmpty():
-            return assumed.withColumnRenamed("assumed", "seen")
-        queue = number_within(doubtful.select(*_SCANNED_COLUMNS), "place", ["id_product"], ["event_id"])
-        settled = stage(_scan(queue.where(f"place <= {scan_size}"), assumes_sold=True))
-        last_seen = settled.groupBy("id_product").agg(F.expr("min(seen) AS seen"))
-        later = lookup(queue.where(f"place > {scan_size}"), last_seen, "id_product")
-        refused = settled.unionByName(later).where("units > seen").selectExpr("event_id", "true AS refused")
-        adds = stage(
-            adds.join(refused, "event_id", "left")
-            .withColumn("sold_at", F.expr("if(refused, NULL, sold_at)"))
-            .drop("refused")
-        )
-
-
-def _assume_all_sold(adds: DataFrame) -> DataFrame:
-    """Add ``assumed``: the stock at each add if every add with a ``sold_at`` is accepted."""
-    sales = adds.where("sold_at IS NOT NULL").selectExpr("*", "sold_at AS moment", "units AS taken")
-    timeline = sales.union(adds.selectExpr("*", "event_id", "NULL"))
-    summed = running_sums(timeline, ["id_product"], ["moment", "event_id"], gone="taken")
-    return summed.where("taken IS NULL").selectExpr(*adds.columns, "opening - gone AS assumed")
+def _refusals(adds: DataFrame, scan_size: int) -> Iterator[DataFrame]:
+    """The adds that find too little stock, pass by pass, given the stock ``assumed`` if all of them are sold."""
+    doubtful = adds.where("sold_at IS NOT NULL AND units > assumed").select(*_SCANNED_COLUMNS)
+    while not doubtful.isEmpty():
+        queue = stage(number_within(doubtful, "place", ["id_product"], ["event_id"], keys_from=doubtful))
+        settled, later = stage(_scan(queue.where(f"place <= {scan_size}"))), queue.where(f"place > {scan_size}")
+        if later.isEmpty():
+            yield settled.where("units > seen")
+            return
+        later = lookup(later, settled.groupBy("id_product").agg(F.expr("min(seen) AS seen")), "id_product")
+        refused = settled.unionByName(later).where("units > seen")
+        yield refused
+        unsettled = _move_stock(later.where("units <= seen").select(*_SCANNED_COLUMNS), refused, "units")
+        doubtful = stage(unsettled.where("units > assumed"))
+
+
+def _move_stock(adds: DataFrame, sales: DataFrame, change: str) -> DataFrame:
+    """Add to the stock ``assumed`` at each add the ``change`` of the product's ``sales`` that were sold before it."""
+    timeline = adds.selectExpr("*", "event_id AS moment").unionByName(
+        sales.selectExpr("id_product", "event_id", "sold_at AS moment", f"{change} AS change"), allowMissingColumns=True
+    )
+    summed = running_sums(timeline, ["id_product"], ["moment", "event_id"], keys_from=adds, moved="change")
+    return summed.where("change IS NULL").withColumn("assumed", F.expr("assumed + moved")).select(adds.columns)
 
 
-def _scan(adds: DataFrame, assumes_sold: bool) -> DataFrame:
-    """Add ``seen``, the true stock, given the stock ``assumed`` if all of these adds, or none of them, are accepted."""
+def _scan(adds: DataFrame) -> DataFrame:
+    """Add ``seen``, the true stock, given the stock ``assumed`` if all of these adds are accepted."""
     in_order = adds.repartition("id_product").sortWithinPartitions("id_product", "event_id")
-    schema = StructType(list(adds.schema)).add("seen", "long")
-    return in_order.mapInArrow(lambda batches: _scan_partition(batches, assumes_sold), schema)
+    return in_order.mapInArrow(_scan_partition, StructType(list(adds.schema)).add("seen", "long"))
 
 
-def _scan_partition(batches: Iterator[pa.RecordBatch], assumes_sold: bool) -> Iterator[pa.RecordBatch]:
-    """Each verdict that contradicts the assumption corrects the stock, from its cart's checkout on."""
+def _scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each refusal gives its quantity back to the stock, from its cart's checkout on."""
     current, correction, due = None, 0, []
     for batch in batches:
         seen = []
@@ -118,8 +113,8 @@ def _scan_partition(batches: Iterator[pa.RecordBatch], assumes_sold: bool) -> It
             while due and due[0][0] < event_id:
                 correction += heapq.heappop(due)[1]
             stock = assumed + correction
-            if sold_at is not None and (units <= stock) != assumes_sold:
-                heapq.heappush(due, (sold_at, units if assumes_sold else -units))
+            if units > stock:
+                heapq.heappush(due, (sold_at, units))
             seen.append(stock)
         yield batch.append_column("seen", pa.array(seen, pa.int64()))
 
