@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.retail.jobs import daily_revenue_report, demand_forecast
-from tallyhouse.retail.queries import reorder_list
+from tallyhouse.retail.queries import reorder_list, stock_ageing
 from tallyhouse.survey.jobs import stress_early_warning
 
 
@@ -19,6 +19,11 @@ def midyear_reorder_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return reorder_list(spark, data_dir, day="2025-06-30")
 
 
+def midyear_stock_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the lots of the stock on hand, with their age on 30 June 2025."""
+    return stock_ageing(spark, data_dir, day="2025-06-30")
+
+
 def june_demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forecast the last four weeks of June 2025, and compare the forecasts with what was sold."""
     return demand_forecast(spark, data_dir, out_dir, cutoff="2025-06-03")

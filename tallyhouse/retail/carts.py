@@ -20,15 +20,15 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.keys import assign_keys
 from tallyhouse.operators.ordering import number_within
 from tallyhouse.plans.overlap import side_by_side
-from tallyhouse.plans.sizes import is_small
 from tallyhouse.plans.skew import hot_key_test
-from tallyhouse.plans.staging import checkpoint
+from tallyhouse.plans.staging import checkpoint, stage
 from tallyhouse.retail.stock import change_stock
 from tallyhouse.retail.tables import AMOUNT, QUANTITY
 
 # The cashier of booked receipts when the staff list is empty.
 FALLBACK_CASHIER = 1
 
+_LINE_COLUMNS = ("event_id", "cart_id", "checkout_id", "id_product", "quantity", "name_product", "price")
 _BEFORE_CHECKOUT = "checkout_id IS NULL OR event_id < checkout_id"
 
 
@@ -38,7 +38,6 @@ class Booking(NamedTuple):
     receipts: DataFrame
     lines: DataFrame
     products: DataFrame
-    refused_adds: DataFrame
 
 
 def first_checkouts(cart_events: DataFrame) -> DataFrame:
@@ -52,9 +51,7 @@ def first_checkouts(cart_events: DataFrame) -> DataFrame:
 
 def counted_adds(cart_events: DataFrame) -> DataFrame:
     """The adds before their cart's checkout, with that checkout if there is one, and whether they were ``removed``."""
-    if is_small(cart_events):
-        counted = _count_by_joins(cart_events)
-    elif is_hot := hot_key_test(cart_events, ["cart_id"]):
+    if is_hot := hot_key_test(cart_events, ["cart_id"]):
         ordinary, hot = cart_events.where(f"NOT {is_hot}"), cart_events.where(is_hot)
         counted = _count_by_windows(ordinary).unionByName(_count_by_joins(hot))
     else:
@@ -95,7 +92,7 @@ def _adds(presses: DataFrame) -> DataFrame:
 
 def judge_adds(adds: DataFrame, products: DataFrame, cart_events: DataFrame) -> DataFrame:
     """Add the product's columns and the ``outcome`` against its stock to ``adds`` that stem from ``cart_events``."""
-    return lookup(adds, products, "id_product", "left", keys_from=cart_events).selectExpr(
+    return lookup(adds, products, "id_product", "left", keys_from=cart_events, row_id="event_id").selectExpr(
         "*",
         """CASE WHEN stock IS NULL THEN 'unknown_product'
                 WHEN quantity IS NULL OR quantity <= 0 THEN 'bad_quantity'
@@ -171,36 +168,34 @@ def default_cashier(staff: DataFrame) -> int:
     return staff.selectExpr(f"coalesce(min(id), {FALLBACK_CASHIER})").first()[0]
 
 
+def judged_adds(cart_events: DataFrame, products: DataFrame) -> DataFrame:
+    """Every counted add with its ``outcome`` and the name and price to charge, computed once."""
+    adds = judge_adds(counted_adds(cart_events), products, cart_events)
+    return stage(adds.select(*_LINE_COLUMNS, "checked_out_at", "typed_quantity", "outcome", "removed"))
+
+
 def book_carts(
-    cart_events: DataFrame, products: DataFrame, receipts: DataFrame, sale_items: DataFrame, staff: DataFrame
+    adds: DataFrame, products: DataFrame, receipts: DataFrame, sale_items: DataFrame, staff: DataFrame
 ) -> Booking:
     """Turn each checked-out cart that has lines into a receipt with one sale row per line, and deduct the stock.
 
-    Receipts are numbered after the stored ones in order of checkout, and sale rows by receipt, then in the order added.
+    ``adds`` are those of ``judged_adds``. Receipts are numbered after the stored ones in order of checkout, and sale
+    rows by receipt, then in the order added.
     """
-    line_columns = ["event_id", "cart_id", "checkout_id", "id_product", "quantity"]
-    adds = checkpoint(
-        judge_adds(counted_adds(cart_events), products, cart_events).selectExpr(
-            *line_columns, "checked_out_at", "typed_quantity", "outcome", "removed"
-        )
-    )
     sold = adds.where("outcome = 'accepted' AND NOT removed AND checkout_id IS NOT NULL")
-    carts = sold.selectExpr("checkout_id", "checked_out_at").distinct()
+    carts = sold.select("cart_id", "checkout_id", "checked_out_at").distinct()
     carts, lines, cashier, reduced = side_by_side(
-        cart_events.sparkSession,
+        adds.sparkSession,
         lambda: assign_keys(carts, "id_check", ["checkout_id"], after=receipts),
-        lambda: assign_keys(sold.selectExpr(*line_columns), "id_sale", ["checkout_id", "event_id"], after=sale_items),
+        lambda: assign_keys(sold.select(*_LINE_COLUMNS), "id_sale", ["checkout_id", "event_id"], after=sale_items),
         lambda: default_cashier(staff),
         lambda: checkpoint(change_stock(products, sold, "-quantity")),
     )
-    new_receipts = carts.selectExpr(
-        "checkout_id", "id_check", f"{whole_seconds('checked_out_at')} AS created_at", f"{cashier}L AS id_cashier"
-    )
+    issued = carts.selectExpr("*", f"{whole_seconds('checked_out_at')} AS created_at", f"{cashier}L AS id_cashier")
     stock_after = reduced.selectExpr("id_product", "stock AS stock_after")
-    booked = lookup(lines, new_receipts, "checkout_id", bounded_by=cart_events)
+    booked = lookup(lines, issued.drop("cart_id"), "checkout_id", bounded_by=adds, row_id="id_sale")
     return Booking(
-        receipts=new_receipts.selectExpr("id_check", "string(created_at) AS created_at", "id_cashier"),
-        lines=lookup(booked, stock_after, "id_product", bounded_by=products, keys_from=lines),
+        receipts=issued.withColumn("created_at", F.expr("string(created_at)")),
+        lines=lookup(booked, stock_after, "id_product", bounded_by=products, keys_from=lines, row_id="id_sale"),
         products=reduced,
-        refused_adds=adds.where("outcome != 'accepted'").withColumnRenamed("outcome", "reason"),
     )

@@ -1,7 +1,8 @@
 """The shop's jobs. Each publishes to ``out_dir`` and is safe to run again.
 
 A job that changes tables commits, together with the changes, a journal of the input that it has dealt with. A rerun,
-after a stop or on grown input, applies only what the journal lacks.
+after a stop or on grown input, applies only what the journal lacks. What was issued is final: forms and till events
+that arrive too late to take their turn are listed in ``late_forms`` and ``late_cart_events``.
 """
 
 from __future__ import annotations
@@ -13,20 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import parse_day
-from tallyhouse.plans.staging import checkpoint
-from tallyhouse.retail import carts, catalog, forecast, revenue, stock
+from tallyhouse.operators.joins import lookup, near_keys
+from tallyhouse.plans.staging import checkpoint, stage
+from tallyhouse.retail import carts, catalog, forecast, receipts, revenue, stock
 from tallyhouse.retail.replay import replay_till
 from tallyhouse.retail.sales import sold_quantities
 from tallyhouse.retail.tables import (
+    BOOKED_CARTS,
     BOOKED_LINES,
     CART_EVENTS,
-    CLOSED_CARTS,
     DAILY_PRODUCT_REVENUE,
     DAILY_REPORTS,
     DAILY_TOTALS,
+    DEDUCTED_FILES,
     DEDUCTED_SALES,
     DEDUCTIONS,
     DELIVERIES,
+    LATE_EVENTS,
     LOW_STOCK,
     MOVED_PRODUCTS,
     PRODUCT_ENTRIES,
@@ -35,11 +39,15 @@ from tallyhouse.retail.tables import (
     RECEIPTS,
     REFUSED_ADDS,
     REFUSED_DELIVERIES,
+    REPAIRED_RECEIPTS,
     RETAIL_WORKBOOK,
     SALE_ITEMS,
+    SETTLED_EVENTS,
     STAFF,
+    UNDATED_RECEIPTS,
 )
 from tallyhouse.sources import loading
+from tallyhouse.sources.arrivals import in_new_files, late_forms
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import FORM_ENTRIES
 from tallyhouse.sources.workbooks import uploads
@@ -49,6 +57,8 @@ log = logging.getLogger(__name__)
 QUARANTINED_SALE_LINES = replace(loading.SKIPPED_ROWS, name="quarantined_sale_lines")
 ARCHIVED_RECEIPTS = replace(RECEIPTS, name="archived_receipts")
 
+_FORM_JOURNALS = (PRODUCT_ENTRIES, DELIVERIES, REFUSED_DELIVERIES)
+
 
 def retail_workbook_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge uploaded shop workbooks into the shop's six tables.
@@ -96,7 +106,8 @@ def product_add(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     store = Store(spark, data_dir, out_dir)
     forms = store.unseen(store.read(FORM_ENTRIES), PRODUCT_ENTRIES, "entry_id")
     entries = catalog.new_products(forms, store.read(PRODUCTS, missing_ok=True))
-    store.commit(append={PRODUCTS: entries.where("outcome = 'added'"), PRODUCT_ENTRIES: entries})
+    late = late_forms(store, entries, *_FORM_JOURNALS)
+    store.commit(append={PRODUCTS: entries.where("outcome = 'added'"), PRODUCT_ENTRIES: entries, **late})
     return store.read(PRODUCT_ENTRIES)
 
 
@@ -123,14 +134,18 @@ def stock_refill(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def stock_deduct(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Subtract the stored sale lines from the stock, each once; those that a checkout booked are already subtracted.
 
-    Returns every product with the quantity deducted by this job so far and its stock.
+    Only files that no earlier run has finished are read, and of the journals only the ids near theirs. Returns every
+    product with the quantity deducted by this job so far and its stock.
     """
     store = Store(spark, data_dir, out_dir)
-    lines = store.unseen(store.unseen(store.read(SALE_ITEMS), DEDUCTED_SALES, "id_sale"), BOOKED_LINES, "id_sale")
+    arrived, files = in_new_files(store, SALE_ITEMS, DEDUCTED_FILES)
+    lines = arrived
+    for journal in filter(store.has_written, (DEDUCTED_SALES, BOOKED_LINES)):
+        lines = lines.join(near_keys(store.read(journal), arrived, "id_sale"), "id_sale", "left_anti")
     sold = checkpoint(sold_quantities(lines))
     store.commit(
         replace={MOVED_PRODUCTS: stock.change_stock(store.read(PRODUCTS), sold, "-sold")},
-        append={DEDUCTED_SALES: lines, DEDUCTIONS: sold},
+        append={DEDUCTED_FILES: files, DEDUCTED_SALES: lines, DEDUCTIONS: sold},
     )
     return _stock_beside(store, store.read(DEDUCTIONS).groupBy("id_product").agg(F.expr("sum(sold) AS sold")))
 
@@ -138,8 +153,9 @@ def stock_deduct(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def warehouse_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply new products and deliveries in order of submission, and refresh the low-stock list.
 
-    A delivery can name a product that an earlier form added, but not one that a later form adds. Returns the catalog
-    afterwards, with each product's place on the low-stock list.
+    A delivery can name a product that an earlier form added, but not one that a later form adds. A product form
+    that arrives after later ones were applied gets the next free id, and deliveries go by the ids as they were issued.
+    Returns the catalog afterwards, with each product's place on the low-stock list.
     """
     store = Store(spark, data_dir, out_dir)
     _apply_warehouse_forms(store)
@@ -150,11 +166,48 @@ def warehouse_update(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def checkout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Book checked-out carts: append their receipts and sale rows and reduce the stock, all in one commit.
 
-    Refused adds are kept with their reasons, and open carts wait for a later run. Returns the lines booked so far.
+    Refused adds are kept with their reasons. Carts that are open or still empty wait for a later run. A receipt is
+    never changed, so an event that arrives after its cart was booked, but was pressed before the checkout, goes to
+    ``late_cart_events`` for someone to settle. Returns the lines booked so far.
     """
     store = Store(spark, data_dir, out_dir)
     _book_closed_carts(store)
-    return store.read(BOOKED_LINES)
+    return store.read(BOOKED_LINES).drop("event_id", "name_product", "price")
+
+
+def charged_receipts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Book checked-out carts as ``checkout`` does, and return every receipt issued so far, with its total and text.
+
+    Names and prices are stored with the booking, so a receipt stays as it was issued whatever happens to the catalog.
+    """
+    store = Store(spark, data_dir, out_dir)
+    _book_closed_carts(store)
+    return receipts.issued_receipts(store.read(BOOKED_LINES))
+
+
+def receipt_date_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Date the receipts whose malformed time still spells a day, so that daily reports on ``out_dir`` include them.
+
+    ``repaired_receipts`` keeps their original text, and ``undated_receipts`` lists the others for review. Returns both
+    kinds with the lines and revenue that they hold.
+    """
+    store = Store(spark, data_dir, out_dir)
+    current = store.read(RECEIPTS)
+    if store.has_written(REPAIRED_RECEIPTS):
+        # The repaired table has taken the place of the input files, so it lacks what was added to them since.
+        received = Store(spark, store.input_dir).read(RECEIPTS, missing_ok=True)
+        current = current.unionByName(store.unseen(received, RECEIPTS, "id_check"))
+    judged = receipts.with_repaired_days(current)
+    malformed = stage(judged.where("malformed"))
+    store.commit(
+        replace={
+            RECEIPTS: judged.withColumn("created_at", F.expr("coalesce(string(repaired_day), created_at)")),
+            UNDATED_RECEIPTS: malformed.where("repaired_day IS NULL"),
+        },
+        append={REPAIRED_RECEIPTS: malformed.where("repaired_day IS NOT NULL")},
+    )
+    undated = store.read(UNDATED_RECEIPTS).selectExpr("id_check", "created_at", "NULL")
+    return receipts.with_revenue(store.read(REPAIRED_RECEIPTS).union(undated), *map(store.read, (SALE_ITEMS, PRODUCTS)))
 
 
 def checkout_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -241,7 +294,7 @@ def _stock_beside(store: Store, totals: DataFrame) -> DataFrame:
 def _pending_forms(store: Store) -> DataFrame:
     """The product and delivery forms that no job has accepted or refused yet."""
     forms = store.read(FORM_ENTRIES).where("kind IN ('new_product', 'delivery')")
-    for journal in (PRODUCT_ENTRIES, DELIVERIES, REFUSED_DELIVERIES):
+    for journal in _FORM_JOURNALS:
         forms = store.unseen(forms, journal, "entry_id")
     return forms
 
@@ -254,34 +307,60 @@ def _pending_deliveries(
     return judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
 
 
+def _by_origin(store: Store, products: DataFrame, added: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The products that no form added, and those that forms of this run or of earlier ones did."""
+    if not store.has_written(PRODUCT_ENTRIES):
+        return products, added
+    earlier = store.read(PRODUCT_ENTRIES).where("outcome = 'added'")
+    return products.join(earlier, "id_product", "left_anti"), added.unionByName(earlier)
+
+
 def _apply_warehouse_forms(store: Store) -> None:
     products = store.read(PRODUCTS, missing_ok=True)
     entries = catalog.new_products(_pending_forms(store), products)
     added = entries.where("outcome = 'added'")
-    accepted, refused = _pending_deliveries(store, products, added)
+    accepted, refused = _pending_deliveries(store, *_by_origin(store, products, added))
     updated = stock.change_stock(products.unionByName(added.selectExpr(*PRODUCTS.columns)), accepted, "quantity")
+    late = late_forms(store, _pending_forms(store), *_FORM_JOURNALS)
     store.commit(
         replace={MOVED_PRODUCTS: updated, LOW_STOCK: catalog.low_stock(updated)},
-        append={PRODUCT_ENTRIES: entries, DELIVERIES: accepted, REFUSED_DELIVERIES: refused},
+        append={PRODUCT_ENTRIES: entries, DELIVERIES: accepted, REFUSED_DELIVERIES: refused, **late},
     )
 
 
 def _book_closed_carts(store: Store) -> None:
-    # A refusal is final, even if the cart stays open and the product is restocked.
-    events = store.unseen(store.read(CART_EVENTS), CLOSED_CARTS, "cart_id")
-    events = store.unseen(events, REFUSED_ADDS, "event_id")
-    closed = carts.first_checkouts(events)
-    if store.has_written(CLOSED_CARTS) and closed.isEmpty():
+    products, pending = store.read(PRODUCTS), store.read(CART_EVENTS)
+    unbooked, behind = pending, LATE_EVENTS.empty(store.spark)
+    if is_rerun := store.has_written(BOOKED_CARTS):
+        # A refusal is final, even if the cart stays open and the product is restocked.
+        pending = stage(store.unseen(store.unseen(pending, SETTLED_EVENTS, "event_id"), REFUSED_ADDS, "event_id"))
+        unbooked, behind = _split_by_booking(pending, near_keys(store.read(BOOKED_CARTS), pending, "cart_id"))
+    adds, late = carts.judged_adds(unbooked, products), behind.where("reason IS NOT NULL")
+    if is_rerun and adds.where("checkout_id IS NOT NULL AND NOT removed").isEmpty() and late.isEmpty():
         return
+
     stored = [store.read(table, missing_ok=True) for table in (RECEIPTS, SALE_ITEMS, STAFF)]
-    booking = carts.book_carts(events, store.read(PRODUCTS), *stored)
+    booking = carts.book_carts(adds, products, *stored)
+    booked = lookup(unbooked, booking.receipts, "cart_id", "left_semi", bounded_by=adds, row_id="event_id")
     store.commit(
         replace={MOVED_PRODUCTS: booking.products},
         append={
             RECEIPTS: booking.receipts,
             SALE_ITEMS: booking.lines,
+            BOOKED_CARTS: booking.receipts,
             BOOKED_LINES: booking.lines,
-            REFUSED_ADDS: booking.refused_adds,
-            CLOSED_CARTS: closed,
+            REFUSED_ADDS: adds.where("outcome != 'accepted'").withColumnRenamed("outcome", "reason"),
+            SETTLED_EVENTS: booked.select("event_id").union(behind.select("event_id")).distinct(),
+            LATE_EVENTS: late,
         },
     )
+
+
+def _split_by_booking(events: DataFrame, booked_carts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The events of carts without a receipt, and the others, with a ``reason`` if they should have counted."""
+    marked = stage(lookup(events, booked_carts, "cart_id", "left", row_id="event_id"))
+    reason = "if(event_id < checkout_id, kind || '_arrived_after_booking', NULL) AS reason"
+    return (
+        marked.where("id_check IS NULL").select(events.columns),
+        marked.where("id_check IS NOT NULL").distinct().selectExpr("*", reason),
+    )

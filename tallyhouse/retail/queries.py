@@ -6,12 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.times import parse_day
 from tallyhouse.retail import baskets, carts, catalog, matching, receipts, revenue, stock
-from tallyhouse.retail.tables import CART_EVENTS, CATEGORIES, JOB_TITLES, PRODUCTS, RECEIPTS, SALE_ITEMS, STAFF
-from tallyhouse.sources.store import read_tables
-from tallyhouse.sources.tables import FORM_ENTRIES
+from tallyhouse.retail.tables import (
+    BOOKED_LINES,
+    CART_EVENTS,
+    CATEGORIES,
+    JOB_TITLES,
+    PRODUCTS,
+    RECEIPTS,
+    REFUSED_DELIVERIES,
+    SALE_ITEMS,
+    STAFF,
+    STOCK_JOURNALS,
+)
+from tallyhouse.sources.store import Store, read_tables
+from tallyhouse.sources.tables import FORM_ENTRIES, Table
 
 _SALES = (SALE_ITEMS, RECEIPTS, PRODUCTS)
-_MOVEMENTS = (PRODUCTS, FORM_ENTRIES, SALE_ITEMS, RECEIPTS)
+
+
+def _movements(store: Store, *tables: Table) -> list[DataFrame]:
+    """The products with their opening stock, the forms and sale lines that move it, and ``tables``.
+
+    What jobs have already booked is taken back, and what they refused is left out, so each movement counts once.
+    """
+    products = store.read(PRODUCTS)
+    for journal in filter(store.has_written, STOCK_JOURNALS):
+        products = stock.change_stock(products, store.read(journal), f"-({STOCK_JOURNALS[journal]})")
+    forms = store.unseen(store.read(FORM_ENTRIES), REFUSED_DELIVERIES, "entry_id")
+    return [products, forms, *map(store.read, (SALE_ITEMS, *tables))]
 
 
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +86,14 @@ def receipt_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return receipts.receipt_text(*read_tables(spark, data_dir, *_SALES))
 
 
-def receipt_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render the item lines of each receipt in pages of bounded length."""
-    return receipts.receipt_pages(*read_tables(spark, data_dir, SALE_ITEMS, PRODUCTS))
+def receipt_pages(spark: SparkSession, data_dir: str, lines_per_page: int = receipts.LINES_PER_PAGE) -> DataFrame:
+    """Render the item lines of each receipt in numbered pages."""
+    return receipts.receipt_pages(*read_tables(spark, data_dir, *_SALES), lines_per_page)
+
+
+def reprint_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print the receipts in a checkout's output folder again, exactly as they were issued."""
+    return receipts.issued_receipts(*read_tables(spark, data_dir, BOOKED_LINES))
 
 
 def receipt_register(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,19 +133,24 @@ def product_abc_classes(spark: SparkSession, data_dir: str, a_percent: int = 80,
 
 def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each product's deliveries, sales and closing stock by day."""
-    return stock.stock_ledger(*read_tables(spark, data_dir, *_MOVEMENTS))
+    return stock.stock_ledger(*_movements(Store(spark, data_dir), RECEIPTS))
 
 
 def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stretches of days that each product spent without stock."""
-    return stock.stockout_spells(*read_tables(spark, data_dir, *_MOVEMENTS))
+    return stock.stockout_spells(*_movements(Store(spark, data_dir), RECEIPTS))
 
 
 def reorder_list(
     spark: SparkSession, data_dir: str, day: str | None = None, recent_days: int = 28, cover_days: int = 7
 ) -> DataFrame:
     """List the products that recent sales up to a day, by default today, would soon exhaust."""
-    return stock.reorder_list(*read_tables(spark, data_dir, *_MOVEMENTS), parse_day(day), recent_days, cover_days)
+    return stock.reorder_list(*_movements(Store(spark, data_dir), RECEIPTS), parse_day(day), recent_days, cover_days)
+
+
+def stock_ageing(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    """Show which deliveries the stock on hand stems from, its age on a day, by default today, and its worth."""
+    return stock.stock_ageing(*_movements(Store(spark, data_dir)), parse_day(day))
 
 
 def basket_pairs(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:

@@ -4,22 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.formatting import fill_in, money_text, quantity_text
-from tallyhouse.functions.parsing import to_day
-from tallyhouse.operators.joins import lookup
+from tallyhouse.functions.parsing import to_day, to_lenient_day
+from tallyhouse.operators.joins import lookup, near_keys
 from tallyhouse.operators.keys import assign_keys
-from tallyhouse.plans.sizes import is_small, spread
+from tallyhouse.operators.ordering import number_within
+from tallyhouse.plans.sizes import spread
+from tallyhouse.plans.skew import hot_key_test
 from tallyhouse.plans.staging import checkpoint
 from tallyhouse.retail.sales import dated_receipts, receipt_sums
 
 # The wording of a printed receipt: one item line, and the heading and total around the item lines.
 ITEM_FORMAT = "{name} — {quantity} шт. × {price} = {amount} руб."
 RECEIPT_FORMAT = "Чек №{number}\nДата: {time}\n\n{items}\n\nИТОГО: {total} руб."
-# A page covers 2^14 consecutive sale ids, and so has at most that many lines.
-PAGE_BITS = 14
+LINES_PER_PAGE = 40
+# A hot receipt is rendered in runs of 2^14 consecutive sale ids, which therefore have at most that many lines.
+RUN_BITS = 14
 # A quantile's rank is off by at most the inverse of this.
 QUANTILE_ACCURACY = 1_000
 
@@ -29,11 +32,59 @@ def receipt_totals(sale_items: DataFrame, receipts: DataFrame, products: DataFra
     return receipt_sums(sale_items, products).join(receipts.select("id_check"), "id_check")
 
 
-def receipt_pages(sale_items: DataFrame, products: DataFrame, page_bits: int = PAGE_BITS) -> DataFrame:
-    """The item lines of each receipt id in pages of bounded length: ``page``, ``page_text`` and ``page_sum``.
+def receipt_pages(
+    sale_items: DataFrame, receipts: DataFrame, products: DataFrame, lines_per_page: int = LINES_PER_PAGE
+) -> DataFrame:
+    """The item lines of each receipt, as sold, in pages numbered from 1; only a receipt's last page can be short.
 
-    Read in order of ``page``, they list the items as sold. This is the form for a receipt too long for one value.
+    This is the form for printing, and for a receipt too long for one value.
     """
+    if lines_per_page < 1:
+        raise ValueError("A page needs at least one line.")
+    lines = _priced(sale_items, products)
+    return (
+        number_within(lines, "line", ["id_check"], ["id_sale"], keys_from=sale_items)
+        .groupBy("id_check", F.expr(f"(line - 1) DIV {int(lines_per_page)} + 1 AS page"))
+        .agg(*_item_aggregates())
+        .join(receipts, "id_check", "left_semi")
+        .selectExpr("id_check", "page", "line_count", "items AS page_text", "total_sum AS page_sum")
+    )
+
+
+def receipt_text(sale_items: DataFrame, receipts: DataFrame, products: DataFrame) -> DataFrame:
+    """The text of each receipt that has lines: number, time, items as sold at the current prices, and total."""
+    bodies = _gather_items(_priced(sale_items, products), ["id_check"], keys_from=sale_items)
+    return bodies.join(receipts, "id_check").selectExpr("id_check", _printed())
+
+
+def issued_receipts(booked_lines: DataFrame) -> DataFrame:
+    """Total and text of each booked receipt, from the names and prices that were charged."""
+    heading = ["id_check", "cart_id", "created_at", "id_cashier"]
+    bodies = _gather_items(booked_lines, heading, keys_from=booked_lines)
+    return bodies.selectExpr(*heading, "line_count", "total_sum", _printed())
+
+
+def _priced(sale_items: DataFrame, products: DataFrame) -> DataFrame:
+    return lookup(sale_items, products.select("id_product", "name_product", "price"), "id_product", row_id="id_sale")
+
+
+def _gather_items(lines: DataFrame, receipt: Sequence[str], keys_from: DataFrame) -> DataFrame:
+    """Ordinary receipts meet in one shuffle and are rendered after it. Hot ones are first rendered run by run."""
+    is_hot = hot_key_test(keys_from, ["id_check"])
+    ordinary = lines.where(f"NOT {is_hot}") if is_hot else lines
+    gathered = spread(ordinary, "id_check").groupBy(*receipt).agg(*_item_aggregates())
+    if not is_hot:
+        return gathered
+    runs = spread(lines.where(is_hot).selectExpr("*", f"shiftright(id_sale, {RUN_BITS}) AS run"), "id_check", "run")
+    return gathered.union(
+        runs.groupBy(*receipt, "run")
+        .agg(*_item_aggregates())
+        .groupBy(*receipt)
+        .agg(F.expr(_in_order("items", "run")), F.sum("line_count"), F.sum("total_sum"))
+    )
+
+
+def _item_aggregates() -> list[Column]:
     line = fill_in(
         ITEM_FORMAT,
         name="name_product",
@@ -41,40 +92,33 @@ def receipt_pages(sale_items: DataFrame, products: DataFrame, page_bits: int = P
         price=money_text("price"),
         amount=money_text("quantity * price"),
     )
-    lines = sale_items.selectExpr("*", f"shiftright(id_sale, {page_bits}) AS page")
-    catalog = products.select("id_product", "name_product", "price")
-    if is_small(catalog):
-        # Broadcast names are attached after the shuffle, which then moves only numbers.
-        named = spread(lines, "id_check", "page").join(F.broadcast(catalog), "id_product")
-    else:
-        named = spread(lookup(lines, catalog, "id_product"), "id_check", "page")
-    return (
-        named.selectExpr("*", f"{line} AS line")
-        .groupBy("id_check", "page")
-        .agg(
-            F.expr(r"array_join(sort_array(collect_list(struct(id_sale, line))).line, '\n') AS page_text"),
-            F.expr("sum(quantity * price) AS page_sum"),
-        )
-    )
+    items = _in_order(line, "id_sale")
+    return list(map(F.expr, [f"{items} AS items", "count(*) AS line_count", "sum(quantity * price) AS total_sum"]))
 
 
-def receipt_text(
-    sale_items: DataFrame, receipts: DataFrame, products: DataFrame, page_bits: int = PAGE_BITS
-) -> DataFrame:
-    """The text of each receipt that has lines: number, time, items as sold, and total.
+def _in_order(text: str, order: str) -> str:
+    return rf"array_join(sort_array(collect_list(struct({order}, {text} AS text))).text, '\n')"
 
-    Lines are formatted and sorted page by page in parallel; only finished pages meet in the receipt's one value.
-    """
-    bodies = (
-        receipt_pages(sale_items, products, page_bits)
-        .groupBy("id_check")
-        .agg(
-            F.expr(r"array_join(sort_array(collect_list(struct(page, page_text))).page_text, '\n') AS body"),
-            F.expr(f"{money_text('sum(page_sum)')} AS total"),
-        )
+
+def _printed() -> str:
+    text = fill_in(RECEIPT_FORMAT, number="id_check", time="created_at", items="items", total=money_text("total_sum"))
+    return f"{text} AS receipt_text"
+
+
+def with_repaired_days(receipts: DataFrame) -> DataFrame:
+    """Add whether the time is ``malformed`` and, if it is but still spells a day, that ``repaired_day``."""
+    return receipts.selectExpr("*", f"{to_day('created_at')} IS NULL AS malformed").selectExpr(
+        "*", f"if(malformed, {to_lenient_day('created_at')}, NULL) AS repaired_day"
+    )
+
+
+def with_revenue(some_receipts: DataFrame, sale_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Add ``line_count`` and ``revenue``, both zero without lines. Only the lines of these receipts are priced."""
+    nearby = near_keys(sale_items, some_receipts, "id_check")
+    lines = lookup(nearby, some_receipts, "id_check", "left_semi", row_id="id_sale")
+    return some_receipts.join(receipt_sums(lines, products), "id_check", "left").selectExpr(
+        *some_receipts.columns, "coalesce(line_count, 0) AS line_count", "coalesce(total_sum, 0) AS revenue"
     )
-    text = fill_in(RECEIPT_FORMAT, number="id_check", time="created_at", items="body", total="total")
-    return bodies.join(receipts, "id_check").selectExpr("id_check", f"{text} AS receipt_text")
 
 
 def receipt_quantiles(

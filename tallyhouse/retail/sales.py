@@ -49,7 +49,7 @@ def sales_between(sale_items: DataFrame, receipts: DataFrame, first: date, last:
 def product_sales(sale_items: DataFrame, receipts: DataFrame, period: str = "sale_day") -> DataFrame:
     """``line_count`` and ``quantity`` per product id and value of the receipts' column ``period``."""
     return (
-        lookup(sale_items, receipts.select("id_check", period), "id_check")
+        lookup(sale_items, receipts.select("id_check", period), "id_check", row_id="id_sale")
         .groupBy("id_product", period)
         .agg(F.expr("count(*) AS line_count"), F.expr("sum(quantity) AS quantity"))
     )
@@ -58,7 +58,7 @@ def product_sales(sale_items: DataFrame, receipts: DataFrame, period: str = "sal
 def receipt_sums(sale_items: DataFrame, products: DataFrame) -> DataFrame:
     """``line_count`` and ``total_sum`` per receipt id, over the lines of known products."""
     return (
-        lookup(sale_items, products.select("id_product", "price"), "id_product")
+        lookup(sale_items, products.select("id_product", "price"), "id_product", row_id="id_sale")
         .groupBy("id_check")
         .agg(F.expr("count(*) AS line_count"), F.expr("sum(quantity * price) AS total_sum"))
     )

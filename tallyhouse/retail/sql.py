@@ -139,6 +139,22 @@ WITH {_SALES}, recent AS (
 SELECT id_product, stock, recent_sold, greatest(28 * stock / recent_sold, 0)::DOUBLE AS days_of_cover
 FROM ({STOCK_BALANCES}) JOIN recent USING (id_product) WHERE recent_sold > 0 AND 4 * stock < recent_sold"""
 
+MIDYEAR_STOCK_AGEING = f"""
+WITH {_DELIVERIES}, on_hand AS ({STOCK_BALANCES}), delivered AS (
+    SELECT id_product, entry_id, delivery_day AS received_day,
+           greatest(0, least(quantity, stock + quantity - sum(quantity) OVER newest_first)) AS remaining_qty
+    FROM deliveries JOIN on_hand USING (id_product) WHERE quantity > 0
+    WINDOW newest_first AS (PARTITION BY id_product ORDER BY entry_id DESC)
+), lots AS (
+    FROM delivered
+    UNION ALL
+    SELECT id_product, NULL, NULL, stock - coalesce(sum(remaining_qty), 0)
+    FROM on_hand LEFT JOIN delivered USING (id_product) GROUP BY id_product, stock
+)
+SELECT id_product, entry_id, received_day, (DATE '2025-06-30' - received_day)::INT AS age_days, remaining_qty,
+       remaining_qty::DECIMAL(26,3) * price AS stock_value
+FROM lots JOIN products USING (id_product) WHERE remaining_qty > 0"""
+
 SALE_LINE_VALIDATE = f"""
 SELECT event_id, cart_id, id_product, quantity,
        CASE WHEN stock IS NULL THEN 'unknown_product' WHEN (quantity > 0) IS NOT TRUE THEN 'bad_quantity'
@@ -196,8 +212,28 @@ SELECT id_check, concat_ws(chr(10), 'Чек №' || id_check, 'Дата: ' || cr
 FROM sale_items JOIN receipts USING (id_check) JOIN products USING (id_product) GROUP BY id_check, created_at"""
 
 RECEIPT_PAGES = f"""
-SELECT id_check, id_sale >> 14 AS page, {_ITEM_LINES} AS page_text, sum({_AMOUNT}) AS page_sum
-FROM sale_items JOIN products USING (id_product) GROUP BY id_check, page"""
+SELECT id_check, page, count(*) AS line_count, {_ITEM_LINES} AS page_text, sum({_AMOUNT}) AS page_sum
+FROM (SELECT *, (row_number() OVER (PARTITION BY id_check ORDER BY id_sale) + 39) // 40 AS page
+      FROM sale_items JOIN receipts USING (id_check) JOIN products USING (id_product))
+GROUP BY id_check, page"""
+
+CHARGED_RECEIPTS = f"""
+SELECT id_check, cart_id, created_at, id_cashier, count(*) AS line_count, sum({_AMOUNT}) AS total_sum,
+       concat_ws(chr(10), 'Чек №' || id_check, 'Дата: ' || created_at, '', {_ITEM_LINES}, '',
+                 'ИТОГО: ' || round(total_sum, 2) || ' руб.') AS receipt_text
+FROM ({BOOKED_LINES}) JOIN products USING (id_product) GROUP BY id_check, cart_id, created_at, id_cashier"""
+
+MALFORMED_RECEIPTS = rf"""
+WITH {_SALES}, spelt AS (
+    SELECT *, regexp_extract(trim(created_at, ' '), '^[^ T]*') AS start,
+           CASE WHEN regexp_full_match(start, '\d{{4}}(-\d\d?-|/\d\d?/)\d\d?') THEN regexp_split_to_array(start, '[-/]')
+                WHEN regexp_full_match(start, '\d\d?\.\d\d?\.\d{{4}}') THEN list_reverse(split(start, '.')) END AS parts
+    FROM receipts ANTI JOIN dated USING (id_check)
+)
+SELECT id_check, created_at,
+       CASE WHEN parts[1] <> '0000' THEN try_cast(array_to_string(parts, '-') AS DATE) END AS repaired_day,
+       coalesce(line_count, 0) AS line_count, coalesce(total_sum, 0) AS revenue
+FROM spelt LEFT JOIN ({RECEIPT_TOTALS}) USING (id_check)"""
 
 RECEIPT_REGISTER = f"""
 WITH {_SALES}

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import to_decimal, to_integer
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.staging import checkpoint
+from tallyhouse.operators.ordering import running_sums
+from tallyhouse.plans.staging import checkpoint, stage
 from tallyhouse.retail.sales import dated_receipts, sales_between
-from tallyhouse.retail.tables import QUANTITY, QUANTITY_SUM
+from tallyhouse.retail.tables import AMOUNT, QUANTITY, QUANTITY_SUM
 from tallyhouse.sources.tables import submitted
 
 
@@ -143,3 +144,42 @@ def reorder_list(
         .where(f"recent_sold > 0 AND stock * {int(recent_days)} < recent_sold * {int(cover_days)}")
         .selectExpr("*", f"double(greatest(stock, 0) * {int(recent_days)}) / double(recent_sold) AS days_of_cover")
     )
+
+
+def stock_ageing(products: DataFrame, form_entries: DataFrame, sale_items: DataFrame, day: date) -> DataFrame:
+    """The lots that the stock on hand lies in if goods leave oldest first, with their age on ``day`` and their worth.
+
+    The newest deliveries are filled first. What none of them accounts for is an opening lot, without entry or age.
+    """
+    deliveries = stage(usable_deliveries(form_entries).select("id_product", "entry_id", "entered_at", "quantity"))
+    on_hand = stage(
+        deliveries.selectExpr("id_product", "quantity AS change", "greatest(quantity, 0) AS in_lots")
+        .union(sale_items.selectExpr("id_product", "-quantity", "0"))
+        .groupBy("id_product")
+        .agg(F.expr("sum(change) AS change"), F.expr("sum(in_lots) AS in_lots"))
+        .join(products, "id_product", "right")
+        .selectExpr("id_product", "price", "stock + coalesce(change, 0) AS on_hand", "coalesce(in_lots, 0) AS in_lots")
+        .where("on_hand > 0")
+    )
+    lots = running_sums(
+        deliveries.where("quantity > 0"), ["id_product"], [F.desc("entry_id")], keys_from=deliveries, since="quantity"
+    )
+    held = lookup(lots, on_hand, "id_product", keys_from=deliveries, row_id="entry_id").selectExpr(
+        "id_product",
+        "entry_id",
+        "date(entered_at) AS received_day",
+        "price",
+        "quantity + least(on_hand - since, 0) AS rest",
+    )
+    return (
+        held.union(on_hand.selectExpr("id_product", "NULL", "NULL", "price", "on_hand - in_lots"))
+        .where("rest > 0")
+        .selectExpr(
+            "id_product",
+            "entry_id",
+            "received_day",
+            f"datediff(date '{day}', received_day) AS age_days",
+            f"cast(rest AS {QUANTITY_SUM}) AS remaining_qty",
+            f"cast(rest * price AS {AMOUNT}) AS stock_value",
+        )
+    )

@@ -1,5 +1,6 @@
 """The shop's tables, the workbook that feeds them, and what the shop's jobs write beside them."""
 
+from tallyhouse.sources.arrivals import FILE_COLUMNS
 from tallyhouse.sources.loading import Layout, TableSheet
 from tallyhouse.sources.tables import Table, title_list
 
@@ -38,11 +39,14 @@ RETAIL_WORKBOOK = Layout(
 )
 
 # Journals: what became of each input row. They also keep a rerun from applying a row again.
-CLOSED_CARTS = Table("closed_carts", "cart_id bigint")
+BOOKED_CARTS = Table("booked_carts", "cart_id bigint, checkout_id bigint, id_check bigint")
+SETTLED_EVENTS = Table("settled_cart_events", "event_id bigint")
+LATE_EVENTS = Table("late_cart_events", f"{CART_EVENTS.schema}, id_check bigint, reason string")
 BOOKED_LINES = Table(
     "booked_lines",
     f"""id_sale bigint, id_check bigint, cart_id bigint, created_at timestamp_ntz, id_cashier bigint,
-    id_product bigint, quantity {QUANTITY}, stock_after {QUANTITY_SUM}""",
+    id_product bigint, quantity {QUANTITY}, stock_after {QUANTITY_SUM}, event_id bigint, name_product string,
+    price {PRICE}""",
 )
 REFUSED_ADDS = Table(
     "refused_adds", "event_id bigint, cart_id bigint, id_product bigint, typed_quantity string, reason string"
@@ -56,10 +60,15 @@ DELIVERIES = Table("deliveries", f"entry_id bigint, id_product bigint, quantity
 REFUSED_DELIVERIES = Table(
     "refused_deliveries", "entry_id bigint, typed_product string, typed_quantity string, reason string"
 )
+DEDUCTED_FILES = Table("deducted_files", FILE_COLUMNS)
 DEDUCTED_SALES = Table("deducted_sales", "id_sale bigint")
 DEDUCTIONS = Table("deductions", f"id_product bigint, sold {QUANTITY_SUM}")
+REPAIRED_RECEIPTS = Table("repaired_receipts", "id_check bigint, created_at string, repaired_day date")
+# The journals of what has moved the stock of ``products``, each with the change that one of its rows made.
+STOCK_JOURNALS = {DELIVERIES: "quantity", DEDUCTIONS: "-sold", BOOKED_LINES: "-quantity"}
 
 # Published reports.
+UNDATED_RECEIPTS = Table("undated_receipts", RECEIPTS.schema)
 LOW_STOCK = Table("low_stock", f"place int, id_product bigint, name_product string, stock {QUANTITY_SUM}")
 DAILY_TOTALS = Table("daily_totals", f"sale_day date, receipt_count bigint, line_count bigint, revenue {AMOUNT}")
 DAILY_REPORTS = Table(

@@ -147,7 +147,7 @@ class Store:
             for entry in entries.values()
         ]
         record = {"version": version, "data_dir": self._data_dir, "progress": progress, "tables": tables}
-        folders.create_text(self.spark, f"{out_dir}/_commits/{version:012}.json", json.dumps(record, indent=1))
+        folders.create_text(self.spark, _commit_file(out_dir, version), json.dumps(record, indent=1))
         self._entries.maps[0], self.version, self.progress = entries, version, progress
 
     def _entry(self, table: Table | str) -> _Entry:
@@ -157,8 +157,12 @@ class Store:
         return self._entries[name]
 
     def _last_commit(self, folder: str) -> dict:
-        commits = folders.matching(self.spark, f"{folder}/_commits/*.json")
-        return json.loads(folders.read_text(self.spark, commits[-1])) if commits else {}
+        """Commits are numbered without gaps, so the last is found in a few probes however many there are."""
+        version, step = 0, 1
+        while step:
+            found = folders.exists(self.spark, _commit_file(folder, version + step))
+            version, step = (version + step, step * 2) if found else (version, step // 2)
+        return json.loads(folders.read_text(self.spark, _commit_file(folder, version))) if version else {}
 
     def _in_input(self, table: Table) -> bool:
         holder = LOOKUPS if table.in_lookups else table
@@ -221,6 +225,10 @@ class Store:
         return f"{self.out_dir}/{table.name}/{self.version + 1:06}-{uuid.uuid4().hex[:12]}-g{generation}"
 
 
+def _commit_file(folder: str, version: int) -> str:
+    return f"{folder}/_commits/{version:012}.json"
+
+
 def _entries_of(commit: dict, folder: str | None) -> dict[str, _Entry]:
     entries = {}
     for entry in commit.get("tables", ()):

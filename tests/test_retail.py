@@ -73,6 +73,25 @@ def test_printed_receipt(spark, shop):
     ]
 
 
+def test_pages_count_from_one_within_known_receipts(spark, shop):
+    write_tables(shop, sale_items=[(70_000, 1, 4, 1), (8, 1, 99, 1), (9, 77, 1, 1)])
+    pages = queries.receipt_pages(spark, shop, lines_per_page=2).where("id_check IN (1, 77)").orderBy("page")
+    assert tuples(pages) == [
+        (1, 1, 2, "tea — 2.0 шт. × 10.00 = 20.00 руб.\nbread — 0.25 шт. × 2.50 = 0.63 руб.", 20.625),
+        (1, 2, 1, "milk — 1.0 шт. × 4.00 = 4.00 руб.", 4),
+    ]
+
+
+def test_repaired_receipts_enter_the_daily_reports(spark, shop, out_dir):
+    repaired = (4, "01.04.2025", date(2025, 4, 1), 1, 4)
+    assert tuples(jobs.receipt_date_repair(spark, shop, out_dir)) == [repaired]
+    assert queries.daily_total_revenue(spark, out_dir).orderBy("sale_day").first()[1:] == (3, 44.625)
+    write_tables(shop, receipts=[(5, "soon", 3)])
+    assert_same_rows(jobs.receipt_date_repair(spark, shop, out_dir), [repaired, (5, "soon", None, 0, 0)])
+    store = Store(spark, out_dir)
+    assert tuples(store.read("undated_receipts")) == [(5, "soon", 3)] and store.read("receipts").count() == 5
+
+
 def test_replay_equals_pressing_the_buttons_one_by_one(spark, any_dir, out_dir):
     adds, stock = plain.replay(read_rows(any_dir, "cart_events"), read_rows(any_dir, "products"))
     assert_same_rows(jobs.checkout_replay(spark, any_dir, out_dir), adds)
@@ -157,7 +176,28 @@ def test_one_rush_is_not_extrapolated(spark):
     assert forecasts.first().forecast_qty == pytest.approx(56, rel=0.1)
 
 
-def test_names_match_across_typing_habits_but_not_across_goods(spark):
+def forecast_after(spark, lines_by_age: dict[int, int]) -> float:
+    cutoff = date(2025, 6, 3)
+    receipts = frame(spark, RECEIPTS.schema, [(age, str(cutoff - timedelta(age)), 1) for age in lines_by_age])
+    ages = [age for age, count in lines_by_age.items() for _ in range(count)]
+    lines = frame(spark, SALE_ITEMS.schema, [(key, age, 1, 1) for key, age in enumerate(ages)])
+    forecasts, _ = forecast_demand(lines, receipts, frame(spark, PRODUCTS.schema, [(1, "tea", 1, 1, 1)]), cutoff)
+    return forecasts.first().forecast_qty
+
+
+def test_the_oldest_day_of_a_year_enters_the_trend(spark):
+    steady = dict.fromkeys(range(1, 366), 10)
+    assert forecast_after(spark, steady) == pytest.approx(280)
+    assert forecast_after(spark, steady | {365: 1}) > 280.5
+
+
+@pytest.mark.parametrize(("days", "expected"), [(55, 28 * 72), (56, 28 * 113.5)])
+def test_a_trend_needs_a_history_of_twice_the_horizon(spark, days, expected):
+    assert forecast_after(spark, {age: 100 - age for age in range(1, days + 1)}) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("fillers", [0, 30])
+def test_names_match_across_typing_habits_but_not_across_goods(spark, fillers):
     # The slips and the mixed alphabets are deliberate.
     same_goods = [
         [
@@ -175,7 +215,14 @@ def test_names_match_across_typing_habits_but_not_across_goods(spark):
         ["Маска"],
         ["🍋"],
         ["🍊"],
-        *([f"Салфетки №{number}"] for number in range(10, 40)),
+        ["Вода 2 л 6 шт", "шт 6 л 2 Вода"],
+        ["Вода 6 л 2 шт"],
+        ["Вода 6 мл 2 шт"],
+        ["Корица 100 г"],
+        ["Курица 100 г"],
+        ["Хлеб", "Хлб"],
+        ["Молоко топлёное 3,2% арт. 7", "Малоко топлёное 3.2 % арт 7", "7 арт. 3,2% топлёное Молоко"],
+        *([f"{word} №{number}"] for word in ("Салфетки", "Курица") for number in range(10, 10 + fillers)),
     ]
     names = [(name, group) for group in same_goods for name in group]
     products = frame(spark, PRODUCTS.schema, [(key, name, Decimal(1)) for key, (name, _) in enumerate(names)])
@@ -187,6 +234,12 @@ def test_names_match_across_typing_habits_but_not_across_goods(spark):
     assert_same_rows(match_product_names(products), expected)
 
 
+def test_a_slip_needs_the_same_category_and_price(spark):
+    rows = [(1, "Салфетки", 5, 1), (2, "Салфтки", 5, 1), (3, "Салетки", 5, 2), (4, "Сафетки", 9, 1)]
+    matches = match_product_names(frame(spark, PRODUCTS.schema, rows))
+    assert_same_rows(matches.select("id_product", "match_id"), [(1, 1), (2, 1), (3, 3), (4, 4)])
+
+
 def test_matching_keeps_every_product_and_never_splits_a_name(spark, any_dir):
     matches = queries.product_name_matching(spark, any_dir).collect()
     assert sorted(row[:2] for row in matches) == sorted(row[:2] for row in read_rows(any_dir, "products"))
