@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup, near_keys
 from tallyhouse.plans.staging import stage
 from tallyhouse.retail import carts, stock
 from tallyhouse.retail.sales import dated_receipts, receipt_sums
@@ -20,6 +21,7 @@ from tallyhouse.retail.tables import (
     REFUSED_DELIVERIES,
     RETAIL_WORKBOOK,
     SALE_ITEMS,
+    STOCK_JOURNALS,
 )
 from tallyhouse.sources.loading import validate_sheets
 from tallyhouse.sources.store import Changes, Store
@@ -28,7 +30,11 @@ from tallyhouse.sources.workbooks import QUARANTINE
 from tallyhouse.streaming.runner import FILES_PER_BATCH, Streams, add_to_totals, remembered
 
 INGESTED_SALE_ITEMS = Table("ingested_sale_items", f"{SALE_ITEMS.schema}, source_file bigint, source_row int")
-SEEN_CART_EVENTS = replace(CART_EVENTS, name="seen_cart_events")
+LINE_EVENTS = Table("line_events", f"{CART_EVENTS.schema}, line_key bigint")
+CART_STATES = Table(
+    "cart_states",
+    f"cart_id bigint, checkout_id bigint, checked_out_at timestamp_ntz, line_count bigint, total_sum {AMOUNT}",
+)
 SOLD_CARTS = Table("sold_carts", f"cart_id bigint, checked_out_at timestamp_ntz, line_count bigint, total_sum {AMOUNT}")
 STOCK_BALANCES = Table("stock_balances", f"id_product bigint, movements bigint, stock {QUANTITY_SUM}")
 SEEN_DELIVERIES = Table("seen_deliveries", "entry_id bigint")
@@ -88,15 +94,50 @@ def checkout_stream(
 
 
 def _total_touched_carts(store: Store, batch: DataFrame) -> dict[str, Changes]:
-    arrived = stage(batch, store.spark)
-    events = arrived.unionByName(remembered(store, SEEN_CART_EVENTS, arrived, "cart_id"))
-    closed = (
-        carts.first_checkouts(events)
-        .select("cart_id")
-        .join(carts.cart_totals(events, store.read(PRODUCTS)), "cart_id", "left")
-        .selectExpr("*", "line_count IS NULL AS withdrawn")
+    """Correct each cart's total by what its touched lines are worth now, less what they were worth before."""
+    arrived = stage(batch.selectExpr("*", "coalesce(line_no, event_id) AS line_key"), store.spark)
+    events, amounts = arrived, []
+
+    def worth(presses: DataFrame, sign: str) -> DataFrame:
+        totals = carts.cart_totals(presses, near_keys(store.read(PRODUCTS), presses, "id_product"))
+        return totals.selectExpr("cart_id", f"{sign}line_count AS line_count", f"{sign}total_sum AS total_sum")
+
+    if store.has_written(CART_STATES):
+        states = remembered(store, CART_STATES, arrived, "cart_id")
+        earlier = stage(_earlier_presses(store, arrived, states))
+        events = arrived.unionByName(earlier)
+        amounts = [states.select("cart_id", "line_count", "total_sum"), worth(earlier, "-")]
+    totals = (
+        reduce(DataFrame.union, amounts, worth(events, "+"))
+        .groupBy("cart_id")
+        .agg(F.expr("sum(line_count) AS line_count"), F.expr("sum(total_sum) AS total_sum"))
+    )
+    updated = stage(carts.first_checkouts(events).join(totals, "cart_id", "full"))
+    closed = updated.where("checkout_id IS NOT NULL").selectExpr("*", "coalesce(line_count, 0) = 0 AS withdrawn")
+    return {
+        "upsert": {CART_STATES: updated, SOLD_CARTS: closed},
+        "append": {LINE_EVENTS: arrived.where("kind != 'checkout'")},
+    }
+
+
+def _earlier_presses(store: Store, arrived: DataFrame, states: DataFrame) -> DataFrame:
+    """The known checkouts of the touched carts, and the presses on the lines that the batch can change.
+
+    Those are the lines that it names, and the lines with a press that turns out to come after a checkout.
+    """
+    line = ["cart_id", "line_key"]
+    history = near_keys(store.read(LINE_EVENTS), arrived, "cart_id")
+    touched = arrived.where("kind != 'checkout'").select(line)
+    checkouts = carts.first_checkouts(arrived)
+    if (earliest := checkouts.selectExpr("min(checkout_id)").first()[0]) is not None:
+        overtaken = lookup(history.where(f"event_id > {earliest}L"), checkouts, "cart_id", row_id="event_id")
+        touched = touched.union(overtaken.where("event_id > checkout_id").select(line))
+    touched = stage(touched.distinct())
+    known_checkouts = states.where("checkout_id IS NOT NULL").selectExpr(
+        "cart_id", "checkout_id AS event_id", "'checkout' AS kind", "checked_out_at AS ts"
     )
-    return {"upsert": {SOLD_CARTS: closed}, "append": {SEEN_CART_EVENTS: arrived}}
+    presses = lookup(near_keys(history, touched, "line_key"), touched, line, "left_semi", row_id="event_id")
+    return presses.unionByName(known_checkouts, allowMissingColumns=True)
 
 
 def stock_balance_stream(
@@ -112,6 +153,7 @@ def stock_balance_stream(
     """
     store = Store(spark, data_dir, out_dir)
     streams = Streams(store, every, files_per_batch)
+    streams.refuse_changes_to(SALE_ITEMS, *STOCK_JOURNALS)
     unmoved = store.unseen(store.read(PRODUCTS), STOCK_BALANCES, "id_product").selectExpr("*", "0 AS movements")
     store.commit(upsert={STOCK_BALANCES: unmoved})
     forms = streams.read(FORM_ENTRIES).where("kind = 'delivery'")
@@ -122,11 +164,13 @@ def stock_balance_stream(
 
 def _move_stock(store: Store, batch: DataFrame) -> dict[str, Changes]:
     products = store.read(PRODUCTS)
-    judged = stage(stock.judge_deliveries(stock.parse_deliveries(batch), products), store.spark)
-    new = judged.join(remembered(store, SEEN_DELIVERIES, judged, "entry_id"), "entry_id", "left_anti")
+    deliveries = stage(stock.parse_deliveries(batch), store.spark)
+    judged = stock.judge_deliveries(deliveries, near_keys(products, deliveries, "id_product"))
+    new = judged.join(remembered(store, SEEN_DELIVERIES, deliveries, "entry_id"), "entry_id", "left_anti")
     delivered = new.where("reason IS NULL").selectExpr("id_product", "1 AS movements", "quantity AS stock")
     sold = batch.where("entry_id IS NULL").selectExpr("id_product", "1", "-quantity")
-    balances = add_to_totals(store, STOCK_BALANCES, delivered.union(sold)).join(products, "id_product", "left_semi")
+    balances = stage(add_to_totals(store, STOCK_BALANCES, delivered.union(sold)))
+    balances = balances.join(near_keys(products, balances, "id_product"), "id_product", "left_semi")
     return {
         "upsert": {STOCK_BALANCES: balances},
         "append": {SEEN_DELIVERIES: new, REFUSED_STREAM_DELIVERIES: new.where("reason IS NOT NULL")},
@@ -148,7 +192,7 @@ def daily_revenue_stream(
     store = Store(spark, data_dir, out_dir)
     streams = Streams(store, every, files_per_batch)
     days = dated_receipts(streams.read(RECEIPTS)).select("id_check", "sale_day")
-    arrivals = streams.read(SALE_ITEMS).drop("id_sale").unionByName(days, allowMissingColumns=True)
+    arrivals = streams.read(SALE_ITEMS).unionByName(days, allowMissingColumns=True)
     streams.run("daily_revenue", arrivals, partial(_release_lines, store))
     return store.read(LIVE_DAILY_REVENUE, missing_ok=True)
 

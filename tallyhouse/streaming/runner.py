@@ -42,10 +42,16 @@ class Streams:
 
     def read(self, table: Table) -> DataFrame:
         """The table's input as a stream. The braces make the path a pattern, which may match a folder or one file."""
+        self.refuse_changes_to(table)
         reader = self.store.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", self.files_per_batch)
         # By default Spark ignores files that are a week older than the newest, and those would be lost.
         return reader.option("maxFileAge", "36500d").parquet(f"{self.store.input_dir}/{{{table.name}}}.parquet")
 
+    def refuse_changes_to(self, *tables: Table) -> None:
+        """A stream follows plain files only, so it would miss or repeat what a job has committed to these tables."""
+        if changed := [table.name for table in tables if self.store.has_written(table)]:
+            raise ValueError(f"Jobs have written {', '.join(changed)} here; start the stream on a plain input folder.")
+
     def run(self, name: str, rows: DataFrame, step: Step) -> None:
         """Commit what ``step`` makes of each micro-batch of ``rows``, until the stream ends."""
         location = f"{self.store.out_dir}/_streams/{name}"
@@ -86,5 +92,8 @@ def add_to_totals(store: Store, table: Table, changes: DataFrame) -> DataFrame:
     if not store.has_written(table):
         return changes
     changes = stage(changes, store.spark)
-    earlier = store.read(table).join(changes, table.key, "left_semi").select(changes.columns)
+    earlier, first_key = store.read(table), table.key[0]
+    if table.types[first_key] == "bigint":
+        earlier = near_keys(earlier, changes, first_key)
+    earlier = earlier.join(changes, table.key, "left_semi").select(changes.columns)
     return changes.union(earlier).groupBy(table.key).agg(*amounts)
