@@ -50,9 +50,9 @@ def enrolment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.enrolment_cube(*read_tables(spark, data_dir, STUDENT, DIRECTIONS, LEVELS, FORMS))
 
 
-def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the excellent, good, satisfactory and failing students."""
-    return reports.grade_distribution(*read_tables(spark, data_dir, STUDENT))
+def grade_distribution(spark: SparkSession, data_dir: str, labels: str | None = None) -> DataFrame:
+    """Count the excellent, good, satisfactory and failing students, or call them by four comma-separated labels."""
+    return reports.grade_distribution(*read_tables(spark, data_dir, STUDENT), reports.GRADES.with_labels(labels))
 
 
 def best_per_direction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +65,9 @@ def best_per_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.best_per_form(*read_tables(spark, data_dir, STUDENT, FORMS))
 
 
-def scholarship_tier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which scholarship each student's score earns."""
-    return scholarships.scholarship_tier(*read_tables(spark, data_dir, STUDENT))
+def scholarship_tier(spark: SparkSession, data_dir: str, labels: str | None = None) -> DataFrame:
+    """Tell which scholarship each student's score earns; ``labels`` lists four names for them, highest first."""
+    return scholarships.scholarship_tier(*read_tables(spark, data_dir, STUDENT), scholarships.TIERS.with_labels(labels))
 
 
 def scholarship_shortlist(

@@ -23,6 +23,10 @@ class Scale:
         """The same thresholds in other words, for instance in another language."""
         return Scale(self.comparisons, labels)
 
+    def with_labels(self, listed: str | None) -> Scale:
+        """``relabelled`` by a comma-separated list, as a command takes it; unchanged without one."""
+        return self.relabelled(*map(str.strip, listed.split(","))) if listed else self
+
     def label(self, value: str) -> Column:
         """The label of the SQL expression ``value``."""
         passed = [F.when(F.expr(f"{value} {test}"), label) for test, label in zip(self.comparisons, self.labels)]

@@ -1,7 +1,8 @@
 """The questionnaire's jobs. Each publishes to ``out_dir`` and is safe to run again.
 
 A job that changes tables commits, together with the changes, a journal of the input that it has dealt with. A rerun,
-after a stop or on grown input, applies only what the journal lacks.
+after a stop or on grown input, applies only what the journal lacks. Ids that were issued are final: forms that arrive
+too late to take their turn are applied next, and listed in ``late_forms``.
 """
 
 from __future__ import annotations
@@ -12,11 +13,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.labels import Scale
 from tallyhouse.functions.times import parse_day
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.keys import assign_keys
+from tallyhouse.plans.sizes import input_bytes
 from tallyhouse.plans.staging import checkpoint, stage
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.arrivals import late_forms
+from tallyhouse.sources.store import Changes, Store
 from tallyhouse.sources.tables import FORM_ENTRIES, Table, submitted
 from tallyhouse.sources.workbooks import QUARANTINE, decode, split_decoded, uploads
 from tallyhouse.survey import early_warning, intake, results, scoring
@@ -110,30 +114,15 @@ def roster_import(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Forms without a department are kept apart with the reason. Returns the employees imported so far.
     """
     store = Store(spark, data_dir, out_dir)
-    fields = ("full_name", "job_position", "department")
-    forms = _pending(store, "new_employee", fields, IMPORTED_EMPLOYEES, REJECTED_EMPLOYEES)
-    people, departments = intake.import_roster(forms, *_stored(store, DEPARTMENTS, EMPLOYEES), ["entry_id"])
-    imported = people.accepted
-    if store.has_written(IMPORTED_EMPLOYEES):
-        # Departments that earlier runs introduced stay marked, so the journal is the same however runs divide it.
-        earlier = store.read(IMPORTED_EMPLOYEES).groupBy("dept_id").agg(F.expr("bool_or(new_department) AS introduced"))
-        marked = F.expr("new_department OR introduced IS TRUE")
-        imported = lookup(imported, earlier, "dept_id", "left").withColumn("new_department", marked)
-    store.commit(
-        append={
-            DEPARTMENTS: departments,
-            EMPLOYEES: people.accepted,
-            IMPORTED_EMPLOYEES: imported,
-            REJECTED_EMPLOYEES: people.rejected,
-        }
-    )
+    store.commit(append=_roster_changes(store))
     return store.read(IMPORTED_EMPLOYEES)
 
 
 def dimension_get_or_create(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extend the test list by the unseen names in 'new_test' forms. Returns every such form with its test's id."""
     store = Store(spark, data_dir, out_dir)
-    store.commit(append=_test_changes(store))
+    changes = _test_changes(store)
+    store.commit(append={**changes, **late_forms(store, changes[TEST_ENTRIES], TEST_ENTRIES)})
     return store.read(TEST_ENTRIES)
 
 
@@ -143,20 +132,14 @@ def question_import(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Rejected questions are kept with their reasons. Returns the questions imported so far.
     """
     store = Store(spark, data_dir, out_dir)
-    tests, questions = _stored(store, TESTS, QUESTIONS)
-    changes = _test_changes(store)
-    forms = _pending(store, "new_question", ("test_name", "quest_text"), IMPORTED_QUESTIONS, REJECTED_QUESTIONS)
-    accepted, rejected = intake.import_questions(forms, tests, changes[TEST_ENTRIES], questions)
-    store.commit(append={**changes, QUESTIONS: accepted, IMPORTED_QUESTIONS: accepted, REJECTED_QUESTIONS: rejected})
+    store.commit(append=_question_changes(store))
     return store.read(IMPORTED_QUESTIONS)
 
 
 def attempt_open(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Log an attempt for each usable 'start_test' form. Returns every such form with its outcome."""
     store = Store(spark, data_dir, out_dir)
-    forms = _pending(store, "start_test", ("entered_at", "full_name", "test_name"), START_REQUESTS)
-    requests = intake.open_attempts(forms, *map(store.read, (EMPLOYEES, TESTS, QUESTIONS)), *_stored(store, ATTEMPTS))
-    store.commit(append={ATTEMPTS: requests.where("outcome = 'opened'"), START_REQUESTS: requests})
+    store.commit(append=_attempt_changes(store))
     return store.read(START_REQUESTS)
 
 
@@ -166,11 +149,7 @@ def survey_scoring_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     The advice comes from the table ``recommendations`` if there is one. Unfinished attempts wait for a later run.
     """
     store = Store(spark, data_dir, out_dir)
-    questions = store.read(QUESTIONS)
-    unscored = store.unseen(store.read(ATTEMPTS).selectExpr("*", "id_log AS log_id"), SCORES, "log_id").drop("log_id")
-    scores = scoring.attempt_scores(store.read(ANSWERS), unscored, questions)
-    numbered = assign_keys(scores, "id_score", ["finished_at", "log_id"], after=store.read(SCORES, missing_ok=True))
-    store.commit(append={SCORES: scoring.with_advice(numbered, advice_bands(store), questions)})
+    store.commit(append=_score_changes(store))
     return store.read(SCORES)
 
 
@@ -209,6 +188,65 @@ def survey_report_export(spark: SparkSession, data_dir: str, out_dir: str | None
     return store.read("report_lines")
 
 
+def attempt_to_analysis(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    risk_points: int = scoring.RISK_POINTS,
+    talk_points: int = scoring.TALK_POINTS,
+    labels: str | None = None,
+) -> DataFrame:
+    """Run the whole questionnaire: store the scores, apply the forms, then do what ``survey_analysis`` does.
+
+    Each stage is one commit, which records how much input there was. A stage is run again only once that has changed,
+    so a stopped run resumes where it was. Scores are stored before questions are added, which therefore change none.
+    """
+    risk = scoring.risk_scale(risk_points, talk_points, labels)
+    store = Store(spark, data_dir, out_dir)
+    received = sum(map(input_bytes, _stored(Store(spark, store.input_dir), ANSWERS, ATTEMPTS, FORM_ENTRIES)))
+    stages = {
+        "analysis_scores": _score_changes,
+        "analysis_roster": _roster_changes,
+        "analysis_questions": _question_changes,
+        "analysis_attempts": _attempt_changes,
+    }
+    for name, changes in stages.items():
+        if store.progress.get(name) != received:
+            store.commit(append=changes(store), progress={name: received})
+    return _analyse(store, risk)
+
+
+def survey_analysis(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    risk_points: int = scoring.RISK_POINTS,
+    talk_points: int = scoring.TALK_POINTS,
+    labels: str | None = None,
+) -> DataFrame:
+    """Publish both role views, the follow-up list and the analytical report from the stored scores, without answers.
+
+    ``labels`` lists three names for the risk bands, comma-separated and from the highest down. Returns the attempts,
+    mean points and people at risk per department and test.
+    """
+    return _analyse(Store(spark, data_dir, out_dir), scoring.risk_scale(risk_points, talk_points, labels))
+
+
+def _analyse(store: Store, risk: Scale) -> DataFrame:
+    tables = scores_and(store, ATTEMPTS, EMPLOYEES, DEPARTMENTS, TESTS, QUESTIONS, stored=True)
+    scores, attempts, employees, departments, *_ = tables
+    named = checkpoint(named_results(store, stored=True))
+    store.publish(
+        **{f"{role}_view": results.role_view(named, role, risk) for role in results.ROLE_COLUMNS},
+        follow_up_list=results.follow_up_list(named, risk),
+        report_lines=results.report_lines(scores, attempts, employees),
+        score_histogram=results.score_histogram(scores),
+        department_stress=results.department_stress(scores, attempts, employees, departments),
+        department_test_summary=results.department_test_summary(*tables, risk),
+    )
+    return store.read("department_test_summary")
+
+
 def stress_early_warning(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str | None = None
 ) -> DataFrame:
@@ -240,7 +278,52 @@ def _pending(store: Store, kind: str, fields: tuple[str, ...], *journals: Table)
     return forms
 
 
-def _test_changes(store: Store) -> dict[Table, DataFrame]:
+def _roster_changes(store: Store) -> Changes:
+    journals = (IMPORTED_EMPLOYEES, REJECTED_EMPLOYEES)
+    forms = _pending(store, "new_employee", ("full_name", "job_position", "department"), *journals)
+    people, departments = intake.import_roster(forms, *_stored(store, DEPARTMENTS, EMPLOYEES), ["entry_id"])
+    imported = people.accepted
+    if store.has_written(IMPORTED_EMPLOYEES):
+        # Departments that earlier runs introduced stay marked, so the journal is the same however runs divide it.
+        earlier = store.read(IMPORTED_EMPLOYEES).groupBy("dept_id").agg(F.expr("bool_or(new_department) AS introduced"))
+        marked = F.expr("new_department OR introduced IS TRUE")
+        imported = lookup(imported, earlier, "dept_id", "left").withColumn("new_department", marked)
+    return {
+        DEPARTMENTS: departments,
+        EMPLOYEES: people.accepted,
+        IMPORTED_EMPLOYEES: imported,
+        REJECTED_EMPLOYEES: people.rejected,
+        **late_forms(store, forms, *journals),
+    }
+
+
+def _test_changes(store: Store) -> Changes:
     entries = intake.create_tests(_pending(store, "new_test", ("test_name",), TEST_ENTRIES), *_stored(store, TESTS))
     created = entries.where("outcome = 'created'").selectExpr("id_test AS id", "test_name AS title")
     return {TESTS: created, TEST_ENTRIES: entries}
+
+
+def _question_changes(store: Store) -> Changes:
+    journals = (IMPORTED_QUESTIONS, REJECTED_QUESTIONS)
+    tests, questions = _stored(store, TESTS, QUESTIONS)
+    changes = _test_changes(store)
+    forms = _pending(store, "new_question", ("test_name", "quest_text"), *journals)
+    accepted, rejected = intake.import_questions(forms, tests, changes[TEST_ENTRIES], questions)
+    applied = forms.select("entry_id").union(changes[TEST_ENTRIES].select("entry_id"))
+    late = late_forms(store, applied, TEST_ENTRIES, *journals)
+    return {**changes, QUESTIONS: accepted, IMPORTED_QUESTIONS: accepted, REJECTED_QUESTIONS: rejected, **late}
+
+
+def _attempt_changes(store: Store) -> Changes:
+    forms = _pending(store, "start_test", ("entered_at", "full_name", "test_name"), START_REQUESTS)
+    requests = intake.open_attempts(forms, *map(store.read, (EMPLOYEES, TESTS, QUESTIONS)), *_stored(store, ATTEMPTS))
+    late = late_forms(store, forms, START_REQUESTS)
+    return {ATTEMPTS: requests.where("outcome = 'opened'"), START_REQUESTS: requests, **late}
+
+
+def _score_changes(store: Store) -> Changes:
+    questions = store.read(QUESTIONS)
+    unscored = store.unseen(store.read(ATTEMPTS).selectExpr("*", "id_log AS log_id"), SCORES, "log_id").drop("log_id")
+    scores = scoring.attempt_scores(store.read(ANSWERS), unscored, questions)
+    numbered = assign_keys(scores, "id_score", ["finished_at", "log_id"], after=store.read(SCORES, missing_ok=True))
+    return {SCORES: scoring.with_advice(numbered, advice_bands(store), questions)}

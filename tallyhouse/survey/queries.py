@@ -1,4 +1,8 @@
-"""The questionnaire's reports over the tables in a folder. They score the answers afresh and publish nothing."""
+"""The questionnaire's reports over the tables in a folder. They publish nothing.
+
+They score the answers afresh or, with ``stored``, read the scores that ``survey_scoring_run`` has stored. ``labels``
+lists three names for the risk bands, comma-separated and from the highest down.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,7 @@ from tallyhouse.plans.staging import checkpoint, stage
 from tallyhouse.sources.store import Store, read_tables
 from tallyhouse.sources.tables import Table
 from tallyhouse.survey import early_warning, questionnaires, results, scoring
+from tallyhouse.survey.scoring import RISK_POINTS, TALK_POINTS, risk_scale
 from tallyhouse.survey.tables import (
     ADVICE_BANDS,
     ANSWERS,
@@ -15,6 +20,7 @@ from tallyhouse.survey.tables import (
     DEPARTMENTS,
     EMPLOYEES,
     QUESTIONS,
+    SCORES,
     TESTS,
     WARNING_MODEL,
 )
@@ -22,14 +28,15 @@ from tallyhouse.survey.tables import (
 _ANSWERED = (ANSWERS, ATTEMPTS, QUESTIONS)
 
 
-def scores_and(store: Store, *tables: Table) -> list[DataFrame]:
-    """The scores that the store's answers give, followed by ``tables``."""
-    return [scoring.attempt_scores(*map(store.read, _ANSWERED)), *map(store.read, tables)]
+def scores_and(store: Store, *tables: Table, stored: bool = False) -> list[DataFrame]:
+    """The scores that the store's answers give, or else its ``stored`` ones, followed by ``tables``."""
+    scores = store.read(SCORES) if stored else scoring.scored_attempts(*map(store.read, _ANSWERED))
+    return [scores, *map(store.read, tables)]
 
 
-def named_results(store: Store) -> DataFrame:
+def named_results(store: Store, stored: bool = False) -> DataFrame:
     """``survey_results`` from the store's tables."""
-    return results.survey_results(*scores_and(store, ATTEMPTS, EMPLOYEES, DEPARTMENTS, TESTS))
+    return results.survey_results(*scores_and(store, ATTEMPTS, EMPLOYEES, DEPARTMENTS, TESTS, stored=stored))
 
 
 def advice_bands(store: Store) -> DataFrame:
@@ -67,55 +74,76 @@ def advice_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.with_advice(scores.select("log_id", "total_points"), advice_bands(store), questions)
 
 
-def risk_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_status(
+    spark: SparkSession,
+    data_dir: str,
+    stored: bool = False,
+    risk_points: int = RISK_POINTS,
+    talk_points: int = TALK_POINTS,
+    labels: str | None = None,
+) -> DataFrame:
     """Label each scored attempt as normal, at risk or needing a talk."""
-    return scoring.with_risk(attempt_scores(spark, data_dir).select("log_id", "total_points"))
+    (scores,) = scores_and(Store(spark, data_dir), stored=stored)
+    return scoring.with_risk(scores.select("log_id", "total_points"), risk_scale(risk_points, talk_points, labels))
 
 
-def employee_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def employee_scores(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
     """List the points of every scored attempt under its employee's name."""
-    scored = results.employee_scores(*scores_and(Store(spark, data_dir), ATTEMPTS, EMPLOYEES))
+    scored = results.employee_scores(*scores_and(Store(spark, data_dir), ATTEMPTS, EMPLOYEES, stored=stored))
     return scored.select("log_id", "full_name", "total_points")
 
 
-def survey_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def survey_results(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
     """List the scored attempts with employee, department, position and test."""
-    return named_results(Store(spark, data_dir))
-
-
-def role_view(spark: SparkSession, data_dir: str, role: str = "psychologist") -> DataFrame:
+    return named_results(Store(spark, data_dir), stored)
+
+
+def role_view(
+    spark: SparkSession,
+    data_dir: str,
+    role: str = "psychologist",
+    stored: bool = False,
+    risk_points: int = RISK_POINTS,
+    talk_points: int = TALK_POINTS,
+    labels: str | None = None,
+) -> DataFrame:
     """Show the results in the columns that a psychologist or a manager may see."""
-    return results.role_view(survey_results(spark, data_dir), role)
+    risk = risk_scale(risk_points, talk_points, labels)
+    return results.role_view(survey_results(spark, data_dir, stored), role, risk)
 
 
-def manager_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def manager_view(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
     """Show who finished which test and when, and nothing about the result."""
-    return role_view(spark, data_dir, "manager")
+    return role_view(spark, data_dir, "manager", stored)
 
 
-def follow_up_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def follow_up_list(
+    spark: SparkSession, data_dir: str, stored: bool = False, talk_points: int = TALK_POINTS, labels: str | None = None
+) -> DataFrame:
     """List the results high enough that someone should talk to the employee."""
-    return results.follow_up_list(survey_results(spark, data_dir))
+    return results.follow_up_list(survey_results(spark, data_dir, stored), risk_scale(talk_points, talk_points, labels))
 
 
-def department_stress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the departments by mean points, and band them green, orange or red."""
-    return results.department_stress(*scores_and(Store(spark, data_dir), ATTEMPTS, EMPLOYEES, DEPARTMENTS))
+def department_stress(spark: SparkSession, data_dir: str, stored: bool = False, labels: str | None = None) -> DataFrame:
+    """Rank the departments by mean points, and band them red, orange or green."""
+    tables = scores_and(Store(spark, data_dir), ATTEMPTS, EMPLOYEES, DEPARTMENTS, stored=stored)
+    return results.department_stress(*tables, results.STRESS_BANDS.with_labels(labels))
 
 
-def department_participation(spark: SparkSession, data_dir: str) -> DataFrame:
+def department_participation(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
     """Count per department the people who started a test, finished one, and now need a talk."""
-    return results.department_participation(*scores_and(Store(spark, data_dir), ATTEMPTS, EMPLOYEES, DEPARTMENTS))
+    tables = scores_and(Store(spark, data_dir), ATTEMPTS, EMPLOYEES, DEPARTMENTS, stored=stored)
+    return results.department_participation(*tables)
 
 
-def score_histogram(spark: SparkSession, data_dir: str, bins: int = 5) -> DataFrame:
+def score_histogram(spark: SparkSession, data_dir: str, bins: int = 5, stored: bool = False) -> DataFrame:
     """Show how the points of all scored attempts are distributed."""
-    return results.score_histogram(attempt_scores(spark, data_dir), bins)
+    return results.score_histogram(*scores_and(Store(spark, data_dir), stored=stored), bins)
 
 
-def retake_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def retake_changes(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
     """Compare each retake's points and risk with the sitting before it."""
-    return results.retake_changes(*scores_and(Store(spark, data_dir), ATTEMPTS))
+    return results.retake_changes(*scores_and(Store(spark, data_dir), ATTEMPTS, stored=stored))
 
 
 def question_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.labels import Scale
 from tallyhouse.operators.joins import lookup, with_title
 from tallyhouse.operators.ordering import with_previous
-from tallyhouse.survey.scoring import RISK, TALK_POINTS, with_risk
+from tallyhouse.survey.scoring import RISK, TALK_POINTS, question_counts, with_risk
 
 # Means are banded strictly above 15 and 30, so a mean of 30.5 is red although nobody needs a talk below 31.
 STRESS_BANDS = Scale(("> 30", "> 15"), ("red", "orange", "green"))
@@ -33,15 +33,19 @@ MISSING_NAME = "None"
 def employee_scores(scores: DataFrame, attempts: DataFrame, employees: DataFrame) -> DataFrame:
     """The scored attempts of known employees, with the columns of both. Department and test need not be known."""
     people = employees.withColumnRenamed("id_emp", "emp_id")
-    return lookup(_with_attempt(scores, attempts), people, "emp_id", keys_from=attempts)
+    return lookup(_with_attempt(scores, attempts), people, "emp_id", keys_from=attempts, row_id="log_id")
 
 
 def survey_results(
     scores: DataFrame, attempts: DataFrame, employees: DataFrame, departments: DataFrame, tests: DataFrame
 ) -> DataFrame:
-    """The scored attempts whose employee, department and test are all known, with their names."""
-    named = with_title(employee_scores(scores, attempts, employees), departments, "dept_id", "department")
-    return with_title(named, tests, "test_id", "test_name").selectExpr(
+    """The scored attempts whose employee, department and test are all known, with their names.
+
+    Rows are spread by attempt id alone, so their order gives nothing away about the points.
+    """
+    scored = employee_scores(scores, attempts, employees)
+    named = with_title(scored, departments, "dept_id", "department", row_id="log_id")
+    return with_title(named, tests, "test_id", "test_name", row_id="log_id").selectExpr(
         "log_id", "emp_id", "full_name", "department", "job_position", "test_name", "total_points", "date_passed"
     )
 
@@ -58,9 +62,9 @@ def role_view(results: DataFrame, role: str, risk: Scale = RISK) -> DataFrame:
     return with_risk(results, risk).selectExpr(*role_columns(role))
 
 
-def follow_up_list(results: DataFrame) -> DataFrame:
+def follow_up_list(results: DataFrame, risk: Scale = RISK) -> DataFrame:
     """Those of ``survey_results`` that call for a personal talk. A calmer retake does not remove one."""
-    return with_risk(results.where(f"total_points >= {TALK_POINTS}")).selectExpr(
+    return with_risk(results.where(f"total_points {risk.comparisons[0]}"), risk).selectExpr(
         "log_id", "emp_id", "full_name", "total_points", "date_passed", "risk"
     )
 
@@ -119,6 +123,37 @@ def department_participation(
     )
 
 
+def department_test_summary(
+    scores: DataFrame,
+    attempts: DataFrame,
+    employees: DataFrame,
+    departments: DataFrame,
+    tests: DataFrame,
+    questions: DataFrame,
+    risk: Scale = RISK,
+) -> DataFrame:
+    """Per department and test id: the attempts, those with a score, their mean, and those in each risk band."""
+    needs_talk, at_risk = (f"total_points {comparison}" for comparison in risk.comparisons)
+    sittings = attempts.join(scores.selectExpr("log_id AS id_log", "total_points"), "id_log", "left")
+    people = employees.selectExpr("id_emp AS emp_id", "dept_id")
+    figures = {
+        "attempts": "count(*)",
+        "scored": "count(total_points)",
+        "avg_score": "try_divide(sum(total_points), count(total_points))",
+        "at_risk": f"count_if({at_risk} AND NOT {needs_talk})",
+        "needing_talk": f"count_if({needs_talk})",
+    }
+    cells = (
+        lookup(sittings, people, "emp_id", keys_from=attempts, row_id="id_log")
+        .groupBy("dept_id", "test_id")
+        .agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
+    )
+    named = with_title(with_title(cells, departments, "dept_id", "department"), tests, "test_id", "test_name")
+    return lookup(named, question_counts(questions), "test_id", "left").selectExpr(
+        "dept_id", "test_id", "department", "test_name", "coalesce(question_count, 0) AS question_count", *figures
+    )
+
+
 def score_histogram(scores: DataFrame, bins: int = 5) -> DataFrame:
     """Attempts in equally wide bins from the lowest points to the highest; no rows without scores.
 
@@ -169,4 +204,6 @@ def retake_changes(scores: DataFrame, attempts: DataFrame, risk: Scale = RISK) -
 
 
 def _with_attempt(scores: DataFrame, attempts: DataFrame) -> DataFrame:
+    if "emp_id" in scores.columns:
+        return scores
     return scores.join(attempts.withColumnRenamed("id_log", "log_id"), "log_id")

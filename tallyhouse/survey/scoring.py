@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.labels import Scale
 from tallyhouse.functions.times import from_micros, to_micros
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.sizes import is_small
 
 LOWEST_ANSWER = 1
 HIGHEST_ANSWER = 5
+RISK_POINTS = 16
 TALK_POINTS = 31
-RISK = Scale((f">= {TALK_POINTS}", ">= 16"), ("needs_talk", "at_risk", "normal"))
+RISK = Scale((f">= {TALK_POINTS}", f">= {RISK_POINTS}"), ("needs_talk", "at_risk", "normal"))
 # The bands that a new questionnaire starts with: id, lowest points, highest points, advice.
 DEFAULT_BANDS = ((1, 0, 15, "all_fine"), (2, 16, 30, "rest_advised"), (3, 31, 100, "high_stress"))
 
@@ -46,11 +46,11 @@ def earliest_answers(answers: DataFrame) -> DataFrame:
 def counted_answers(answers: DataFrame, attempts: DataFrame, questions: DataFrame) -> DataFrame:
     """The answer that counts for each attempt and question, with the attempt's columns and its ``question_count``."""
     lengths = question_counts(questions)
-    if not is_small(attempts):
-        # The join shuffles. However often its buttons were pressed, an attempt brings no more answers than a test has.
-        answers = answers.where(F.col("seq") <= lengths.selectExpr("max(question_count)").scalar())
+    # However often its buttons were pressed, an attempt then brings no more answers to the join than a test has.
+    answers = answers.where(F.col("seq") <= lengths.selectExpr("max(question_count)").scalar())
     logged = _pack(answers).join(attempts.withColumnRenamed("id_log", "log_id"), "log_id")
-    return _unpack(lookup(logged, lengths, "test_id", keys_from=attempts)).where("seq <= question_count")
+    sized = lookup(logged, lengths, "test_id", keys_from=attempts, row_id="log_id")
+    return _unpack(sized).where("seq <= question_count")
 
 
 def _pack(answers: DataFrame) -> DataFrame:
@@ -88,12 +88,23 @@ def _unpack(blocks: DataFrame) -> DataFrame:
 
 def attempt_scores(answers: DataFrame, attempts: DataFrame, questions: DataFrame) -> DataFrame:
     """``total_points``, ``status`` and the time of the last counted answer for each finished attempt."""
+    return scored_attempts(answers, attempts, questions).select("log_id", "total_points", "status", "finished_at")
+
+
+def scored_attempts(answers: DataFrame, attempts: DataFrame, questions: DataFrame) -> DataFrame:
+    """``attempt_scores`` with the columns of each attempt, which spares a report from joining the attempts again."""
+    details = [name for name in attempts.columns if name != "id_log"]
     return (
         counted_answers(answers, attempts, questions)
         .groupBy("log_id", "question_count")
-        .agg(F.expr("count(*) AS answered"), F.expr("sum(answer_value) AS points"), F.expr("max(ts) AS finished_at"))
+        .agg(
+            F.expr("count(*) AS answered"),
+            F.expr("sum(answer_value) AS total_points"),
+            F.expr("max(ts) AS finished_at"),
+            *(F.first(name).alias(name) for name in details),
+        )
         .where("answered = question_count")
-        .selectExpr("log_id", "points AS total_points", "'Done' AS status", "finished_at")
+        .selectExpr("log_id", "total_points", "'Done' AS status", "finished_at", *details)
     )
 
 
@@ -133,6 +144,13 @@ def with_advice(scores: DataFrame, bands: DataFrame, questions: DataFrame) -> Da
     return lookup(scores, advice, "total_points", "left").selectExpr(*scores.columns, "advice_text")
 
 
+def risk_scale(risk_points: int = RISK_POINTS, talk_points: int = TALK_POINTS, labels: str | None = None) -> Scale:
+    """``RISK`` with other limits, and with three comma-separated ``labels`` from the highest band down."""
+    if risk_points > talk_points:
+        raise ValueError("The points that put someone at risk cannot exceed those that call for a talk.")
+    return Scale((f">= {int(talk_points)}", f">= {int(risk_points)}"), RISK.labels).with_labels(labels)
+
+
 def with_risk(scores: DataFrame, risk: Scale = RISK) -> DataFrame:
     """Add the ``risk`` label of the points. It does not depend on the advice bands."""
     return scores.withColumn("risk", risk.label("total_points"))

@@ -139,6 +139,32 @@ SELECT dept_id, date_trunc('week', date_passed)::DATE AS week_start, count(*) AS
        count(*) FILTER (risk = 'needs_talk') AS needing_talk, avg(total_points) AS avg_score, {_BAND} AS band
 FROM personal JOIN departments USING (dept_id) GROUP BY dept_id, week_start"""
 
+DEPARTMENT_TEST_SUMMARY = f"""
+WITH {_SCORED}, people AS (
+    SELECT id_emp, full_name, dept_id FROM survey_employees
+    UNION ALL SELECT id_emp, full_name, dept_id FROM ({ROSTER_IMPORT})
+), all_departments AS (
+    FROM departments UNION ALL SELECT id, department FROM {_DEPARTMENTS} WHERE created_by IS NOT NULL
+), all_tests AS (
+    SELECT id AS test_id, title AS test_name FROM lookups WHERE list_name = 'test_list'
+    UNION ALL SELECT id, test_name FROM {_TESTS} WHERE created_by IS NOT NULL
+), all_lengths AS (
+    SELECT test_id, count(*) AS n
+    FROM (SELECT test_id FROM questions UNION ALL SELECT test_id FROM ({QUESTION_IMPORT})) GROUP BY ALL
+), sittings AS (
+    SELECT test_logs.emp_id, test_logs.test_id, total_points FROM test_logs LEFT JOIN scored ON log_id = id_log
+    UNION ALL
+    SELECT emp_id, test_id, NULL FROM {_forms("start_test")}
+    JOIN (SELECT full_name, min(id_emp) AS emp_id FROM people GROUP BY ALL) USING (full_name)
+    JOIN (SELECT test_name, min(test_id) AS test_id FROM all_tests GROUP BY ALL) USING (test_name)
+    JOIN all_lengths USING (test_id)
+)
+SELECT dept_id, test_id, department, test_name, coalesce(n, 0) AS question_count, count(*) AS attempts,
+       count(total_points) AS scored, avg(total_points) AS avg_score,
+       count(*) FILTER (total_points BETWEEN 16 AND 30) AS at_risk, count(*) FILTER (total_points >= 31) AS needing_talk
+FROM sittings JOIN people ON id_emp = emp_id JOIN all_departments USING (dept_id) JOIN all_tests USING (test_id)
+LEFT JOIN all_lengths USING (test_id) GROUP BY ALL"""
+
 DEPARTMENT_PARTICIPATION = f"""
 WITH {_SCORED}, latest AS (
     FROM scored QUALIFY row_number() OVER (PARTITION BY emp_id ORDER BY date_passed DESC, log_id DESC) = 1

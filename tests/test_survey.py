@@ -1,5 +1,6 @@
 """Worked examples for the questionnaire, and the early-warning model."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,9 @@ from tallyhouse.presets import june_early_warning
 from tallyhouse.sources.store import Store, read_tables
 from tallyhouse.survey import early_warning, jobs, queries, results, scoring, sql
 from tallyhouse.survey.tables import ADVICE_BANDS, ANSWERS, ATTEMPTS, DEPARTMENTS, EMPLOYEES, QUESTIONS, WARNING_MODEL
+from tests import rough
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
+from tests.stops import Stopped, stop_before_commit
 from tests.tables import frame, read_rows, write_tables
 
 
@@ -115,3 +118,32 @@ def test_risk_of_unfinished_attempts_foretells_their_withheld_ends(spark, sample
     Store(spark, cut_short, cut_short).commit(replace={WARNING_MODEL: Store(spark, out_dir).read(WARNING_MODEL)})
     saved = {row.log_id: row.probability for row in queries.unfinished_attempt_risk(spark, cut_short).collect()}
     assert all(saved[key] == row.probability for key, row in truth.items())
+
+
+def test_the_order_of_the_managers_rows_does_not_depend_on_the_points(spark, tmp_path, as_if_large):
+    def view_with(shift: int) -> list[tuple]:
+        data_dir = write_tables(
+            tmp_path / str(shift),
+            lookups=[("departments", 1, "sales"), ("test_list", 1, "stress")],
+            survey_employees=[(1, "shared account", None, 1)],
+            questions=[(1, 1)],
+            test_logs=[(key, 1, 1, rough.START + timedelta(key)) for key in range(200)],
+            answers=[(key, 1, (key * shift) % 5 + 1, rough.START) for key in range(200)],
+        )
+        return tuples(queries.manager_view(spark, data_dir))
+
+    assert view_with(1) == view_with(2)
+
+
+def test_the_whole_questionnaire_resumes_and_reports_from_stored_scores(spark, rough_dir, out_dir, monkeypatch):
+    with stop_before_commit(4), pytest.raises(Stopped):
+        jobs.attempt_to_analysis(spark, rough_dir, out_dir)
+    assert_matches_sql(jobs.attempt_to_analysis(spark, rough_dir, out_dir), sql.DEPARTMENT_TEST_SUMMARY, rough_dir)
+    assert Store(spark, rough_dir, out_dir).version == 5
+
+    monkeypatch.delattr(scoring, "counted_answers")
+    summary = jobs.survey_analysis(spark, rough_dir, out_dir, risk_points=0, talk_points=0, labels="a, b, c").collect()
+    assert all(row.needing_talk == row.scored and row.at_risk == 0 for row in summary)
+    store = Store(spark, out_dir)
+    assert store.read("follow_up_list").where("risk = 'a'").count() == store.read("manager_view").count() > 0
+    assert_matches_sql(queries.risk_status(spark, out_dir, stored=True), sql.RISK_STATUS, rough_dir)
