@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tallyhouse import presets
 from tallyhouse.academic import jobs as academic_jobs
 from tallyhouse.academic import queries as academic_queries
-from tallyhouse.audit import orphans, uploads
+from tallyhouse.audit import conflicts, orphans, uploads
 from tallyhouse.retail import jobs as retail_jobs
 from tallyhouse.retail import queries as retail_queries
 from tallyhouse.session import build_session
@@ -33,6 +33,7 @@ _MODULES = (
     survey_streams,
     source_jobs,
     uploads,
+    conflicts,
     orphans,
     presets,
 )

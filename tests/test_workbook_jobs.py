@@ -1,6 +1,7 @@
 """The jobs that read workbooks, compared with row-by-row Python on sample, rough and empty tables."""
 
 import os
+import zipfile
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,9 +9,12 @@ import pytest
 
 from tallyhouse.academic import sql as academic_sql
 from tallyhouse.academic.jobs import academic_report_run, academic_workbook_load
+from tallyhouse.academic.tables import ACADEMIC_WORKBOOK
+from tallyhouse.audit.conflicts import upload_conflicts
 from tallyhouse.audit.uploads import workbook_audit
 from tallyhouse.retail import sql as retail_sql
 from tallyhouse.retail.jobs import insert_ignore, load_rejects, retail_workbook_load, sale_to_daily_report
+from tallyhouse.retail.tables import RETAIL_WORKBOOK
 from tallyhouse.sources.jobs import sheet_scan_by_header, sheet_scan_keyed, sheet_scan_positional
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming.retail import workbook_ingest_stream
@@ -192,3 +196,30 @@ def test_whole_shop_run(spark, any_dir, tmp_path, out_dir):
     totals = sale_to_daily_report(spark, any_dir, out_dir)
     assert_same_rows(totals, database.sql(retail_sql.TRADING_DAY_TOTALS).fetchall())
     assert_same_rows(Store(spark, out_dir).read("low_stock"), database.sql(retail_sql.LOW_STOCK).fetchall())
+
+
+def test_conflicts_are_the_skipped_rows_that_differ(spark, any_dir, out_dir):
+    expected = []
+    for layout in (ACADEMIC_WORKBOOK, RETAIL_WORKBOOK):
+        sheets, loaded = dict(plain.opened(any_dir, layout.kind)), plain.load(any_dir, layout.kind)
+        for table in layout.tables:
+            kept, parsers = loaded[table.name], plain.COLUMNS[layout.kind][table.name]
+            for file_id, row_no, key, reason in kept.skipped:
+                if reason in ("key_stored", "key_repeated"):
+                    cells = sheets[file_id][table.name][row_no]
+                    row = [parse(cells[at]) if at in cells else None for at, parse in enumerate(parsers)]
+                    if changed := [name for name, new, old in zip(table.columns, row, kept.rows[key]) if new != old]:
+                        kept_file, _ = kept.origins.get(key, (None, None))
+                        expected.append((file_id, table.name, row_no, key, kept_file, ",".join(changed)))
+    assert_same_rows(upload_conflicts(spark, any_dir, out_dir), expected)
+    values = Store(spark, out_dir).read("conflicting_values")
+    assert values.count() == sum(len(row[-1].split(",")) for row in expected)
+
+
+@pytest.mark.parametrize("job", [retail_workbook_load, workbook_ingest_stream])
+def test_a_damaged_archive_of_a_foreign_packing_is_quarantined(spark, job, tmp_path, out_dir):
+    content = workbook({sheet: [["id"]] for sheet in plain.COLUMNS["retail"]}, packing=zipfile.ZIP_LZMA)
+    # The damage is made up for the test.
+    uploads = [(1, "a.xlsx", "retail", content[:70] + bytes(40) + content[110:])]
+    job(spark, write_tables(tmp_path / "in", workbooks=uploads), out_dir)
+    assert tuples(Store(spark, out_dir).read("quarantined_workbooks").drop("detail")) == [(1, "a.xlsx", "unreadable")]
