@@ -46,6 +46,9 @@ STATEMENTS = {
     retail_jobs.warehouse_update: retail_sql.WAREHOUSE_UPDATE,
     retail_jobs.daily_product_revenue: retail_sql.DAILY_PRODUCT_REVENUE,
     retail_jobs.checkout: retail_sql.BOOKED_LINES,
+    retail_jobs.charged_receipts: retail_sql.CHARGED_RECEIPTS,
+    retail_jobs.receipt_date_repair: retail_sql.MALFORMED_RECEIPTS,
+    presets.midyear_stock_ageing: retail_sql.MIDYEAR_STOCK_AGEING,
     retail_jobs.receipt_archive: retail_sql.ARCHIVED_RECEIPTS,
     retail.receipt_register: retail_sql.RECEIPT_REGISTER,
     presets.holiday_eve_report: retail_sql.HOLIDAY_EVE_REPORT,
@@ -73,6 +76,7 @@ STATEMENTS = {
     survey_jobs.survey_scoring_run: survey_sql.STORED_SCORES,
     survey_jobs.survey_role_views: survey_sql.PSYCHOLOGIST_VIEW,
     survey_jobs.survey_report_export: survey_sql.REPORT_LINES,
+    survey_jobs.attempt_to_analysis: survey_sql.DEPARTMENT_TEST_SUMMARY,
     survey.attempt_questions: survey_sql.ATTEMPT_QUESTIONS,
     survey.role_view: survey_sql.PSYCHOLOGIST_VIEW,
     survey.name_list: survey_sql.NAME_LIST,
@@ -96,28 +100,6 @@ STATEMENTS = {
     survey_streams.attempt_scores_stream: survey_sql.LIVE_SCORES,
     survey_streams.department_stress_stream: survey_sql.WEEKLY_STRESS,
 }
-# The jobs that salt joins or slice groups once their tables are large.
-SPREADING = [
-    academic.scholarship_ranking,
-    academic.best_per_form,
-    academic.namesake_clusters,
-    retail.cart_contents,
-    retail.product_abc_classes,
-    retail.receipt_text,
-    retail.basket_pairs,
-    retail_jobs.checkout,
-    retail_jobs.warehouse_update,
-    retail_jobs.daily_product_revenue,
-    presets.holiday_eve_report,
-    presets.midyear_reorder_list,
-    survey.retake_changes,
-    survey_jobs.roster_import,
-    survey_jobs.question_import,
-    survey_jobs.attempt_open,
-    survey_jobs.survey_scoring_run,
-    survey_jobs.survey_role_views,
-    survey_streams.department_stress_stream,
-]
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
@@ -128,9 +110,12 @@ def test_matches_sql(spark, job, sample_dir, rough_dir, empty_dir):
     side_by_side(spark, *(partial(check, data_dir) for data_dir in (sample_dir, rough_dir, empty_dir)))
 
 
-@pytest.mark.parametrize("job", SPREADING)
-def test_matches_sql_on_the_paths_for_large_tables(spark, job, rough_dir, as_if_large):
-    assert_matches_sql(job(spark, rough_dir), STATEMENTS[job], rough_dir)
+@pytest.mark.parametrize("module", sorted({job.__module__ for job in STATEMENTS}))
+def test_all_match_sql_on_the_paths_for_large_tables(spark, module, rough_dir, as_if_large):
+    def check(job) -> None:
+        assert_matches_sql(job(spark, rough_dir), STATEMENTS[job], rough_dir)
+
+    side_by_side(spark, *(partial(check, job) for job in STATEMENTS if job.__module__ == module))
 
 
 @pytest.mark.parametrize("job", [retail.cart_contents, retail.cart_outcomes])
