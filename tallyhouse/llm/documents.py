@@ -47,9 +47,10 @@ def row_key() -> list[Column]:
     ]
 
 
-def whole_row() -> Column:
-    """All input columns as the struct ``doc``."""
-    return F.struct("*").alias("doc")
+def whole_row(blank: str | None = None) -> Column:
+    """All input columns as the struct ``doc``; a long one that is going to be replaced can be left ``blank``."""
+    row = F.struct("*")
+    return (row.withField(blank, F.lit("")) if blank else row).alias("doc")
 
 
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
@@ -67,7 +68,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def rewritten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``docs`` with the ``text`` that ``operator`` gives them and no new column; ``n_chars``, if there, follows it."""
     names = {name.lower() for name in docs.columns}
-    edited = operator(docs.select(whole_row(), *sorted(names & {"doc_id", "source", "text"})))
+    edited = operator(docs.select(whole_row(blank="text"), *sorted(names & {"doc_id", "source", "text"})))
     results = {"text": F.col("text")}
     if "n_chars" in names:
         results["n_chars"] = F.length("text").cast(docs.select("n_chars").schema[0].dataType)

@@ -2,16 +2,18 @@
 
 An article has many characters per tag and few links; menus and link lists are the opposite. Every node gets a density
 that weighs these, and a node's density sum adds up those of its children, which peaks at the element that holds the
-article's paragraphs. The lowest density on the path from the body to that element is the page's threshold, and other
-subtrees that reach it are further parts of the article.
+article's paragraphs. The lowest density on the path from the body to that element is the page's threshold, and subtrees
+of the same make that reach it are further parts of the article.
 
-Density cannot tell prose from a notice or a comment written in prose, so what the markup itself declares to be such
-furniture counts as tags without text, and an element that is declared to be the article is taken whole.
+Density cannot tell an article from a notice or a comment that is written in prose. So what the markup declares to be
+such furniture, and what is built like a comment thread, counts as tags without text; and if the densest subtree lies in
+an element that is declared to be the article, that is taken whole.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import pairwise, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,10 +23,14 @@ from tallyhouse.llm.documents import text_or_empty, unpacked, whole_row
 from tallyhouse.llm.html_tree import BLOCKS, CONTAINERS, GROUPS, HEADINGS, Node, parse
 from tallyhouse.llm.tasks import ship_package
 
-# A further part of the article must have at least this share of the best density sum.
-MIN_PART_SHARE = 0.2
-# A list of links inside the article is dropped if links hold more than this share of its text.
+# A further part without a class to know it by must have this share of the best density sum.
+MIN_PART_SHARE = 0.5
+# A lone article without the title is taken for a teaser if it has less than this share of the best density sum.
+MIN_ARTICLE_SHARE = 0.2
+# A group of elements is a list of links if these hold more than this share of its text.
 MAX_LINK_SHARE = 0.7
+# The longest line that can be the name and date above a comment.
+MAX_BYLINE_CHARS = 60
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -39,41 +45,80 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def extract(html: pa.Array) -> pa.Array:
         return pa.array([main_text(page.as_py().decode(errors="replace")) for page in html], pa.string())
 
-    rows = pages.select(whole_row(), text_or_empty("html").cast("binary").alias("html"))
-    extracted = rows.select(F.col("doc").withField("html", F.lit("")).alias("doc"), extract("html").alias("text"))
+    rows = pages.select(whole_row(blank="html"), text_or_empty("html").cast("binary").alias("html"))
+    extracted = rows.select("doc", extract("html").alias("text"))
     return unpacked(extracted, text=F.col("text"), n_chars=F.length("text").cast("bigint")).drop("html")
 
 
 def main_text(html: str) -> str:
     """The main text of one page."""
     nodes = parse(html)
-    _measure(nodes)
+    _count(nodes)
+    _mark_furniture(nodes)
+    _count(nodes)
     if not nodes[0].chars:
         return ""
+    _weigh(nodes)
     return " ".join(_render(nodes[0], _content(nodes)).split())
 
 
-def _measure(nodes: list[Node]) -> None:
-    """Total the counts of each subtree, then derive densities and density sums. Children come after their parents."""
-    body = nodes[0]
-    for node in reversed(nodes):
-        if node.is_furniture:
-            node.chars = node.link_chars = node.own_chars = 0
-        elif node.is_link:
-            node.link_chars = node.chars
-        if parent := node.parent:
-            parent.chars += node.chars
-            parent.link_chars += node.link_chars
-            parent.tags += node.tags + 1
-            parent.link_tags += node.link_tags + node.is_link
-    link_share = body.link_chars / max(body.chars, 1)
+def _count(nodes: list[Node]) -> None:
+    """Total the characters, tags and links of each subtree. Children come after their parents."""
     for node in nodes:
-        if node.chars:
-            node.density = composite_density(node.chars, node.tags, node.link_chars, node.link_tags, link_share)
+        if node.parent and node.parent.is_furniture:
+            node.is_furniture = True
+        node.chars = 0 if node.is_furniture else node.own_chars
+        node.link_chars = node.tags = node.link_tags = 0
+        node.has_title = node.tag == "h1" and not node.is_furniture
+    for node in reversed(nodes[1:]):
+        parent = node.parent
+        if node.is_link:
+            node.link_chars = node.chars
+        parent.chars += node.chars
+        parent.link_chars += node.link_chars
+        parent.tags += node.tags + 1
+        parent.link_tags += node.link_tags + node.is_link
+        parent.has_title |= node.has_title
+
+
+def _mark_furniture(nodes: list[Node]) -> None:
+    """A suspect is spared if it leads to the main element, or holds the title and most of the text."""
+    to_main = {above for node in nodes if node.is_main for above in node.lineage()}
+    prose_seen = False
+    for node in nodes[1:]:
+        is_wrapper = node in to_main or (node.has_title and 2 * node.chars > nodes[0].chars)
+        is_comments = prose_seen and node.tag in GROUPS and not node.has_title and _is_thread(node)
+        node.is_furniture |= node.parent.is_furniture or (node.is_suspect and not is_wrapper) or is_comments
+        prose_seen |= node.tag == "p" and not node.is_furniture
+
+
+def _is_thread(node: Node) -> bool:
+    """Whether, outside any article, this holds only entries of one make that each open with a byline."""
+    entries = [child for child in node.elements() if child.chars and child.tag not in HEADINGS and child.tag != "form"]
+    if len(entries) < 2 or any(above.is_article for above in node.lineage()):
+        return False
+    for entry in entries:
+        byline, *rest = [child for child in entry.elements() if child.chars] or [entry]
+        is_byline = byline.chars <= MAX_BYLINE_CHARS and byline.tag != "p" and byline.tag not in HEADINGS
+        if not (is_byline and entry.is_like(entries[0]) and any(child.tag in ("p", "div") for child in rest)):
+            return False
+    return True
+
+
+def _weigh(nodes: list[Node]) -> None:
+    """Give every node with text its density, its density sum, and the ``best`` container in its subtree."""
+    link_share = nodes[0].link_chars / nodes[0].chars
+    for node in reversed([node for node in nodes if node.chars]):
+        node.density = composite_density(node.chars, node.tags, node.link_chars, node.link_tags, link_share)
+        if node.tag in CONTAINERS:
             if node.own_chars:
                 node.density_sum += composite_density(node.own_chars, 0, 0, 0, link_share)
-            if node.parent:
-                node.parent.density_sum += node.density
+            if not node.best or node.density_sum >= node.best.density_sum:
+                node.best = node
+        if parent := node.parent:
+            parent.density_sum += node.density
+            if node.best and (not parent.best or node.best.density_sum >= parent.best.density_sum):
+                parent.best = node.best
 
 
 def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, body_link_share: float) -> float:
@@ -86,57 +131,59 @@ def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, bo
 
 def _content(nodes: list[Node]) -> set[Node]:
     """The roots of the subtrees that make up the article."""
-    for node in reversed(nodes):
-        if node.tag in CONTAINERS and node.chars and (not node.best or node.density_sum >= node.best.density_sum):
-            node.best = node
-        if node.best and (parent := node.parent):
-            if not parent.best or node.best.density_sum >= parent.best.density_sum:
-                parent.best = node.best
     scope = _scope(nodes)
-    path = list(scope.best.lineage())
+    best, path = scope.best, list(scope.best.lineage())
     if articles := [node for node in path if node.is_article]:
-        return _with_headings({articles[-1]})
+        return {articles[-1], *_lead_in(articles[-1])}
 
-    threshold, least_sum = min(node.density for node in path), MIN_PART_SHARE * scope.best.density_sum
-    content, pending = {scope.best}, [scope]
+    threshold = min(node.density for node in path)
+    least_sum = 0 if best.classes else MIN_PART_SHARE * best.density_sum
+    content, pending = {best}, [scope]
     while pending:
         node = pending.pop()
-        if node.best and node.density >= threshold and node not in content:
-            if node.best.density_sum >= least_sum and node.best.holds_paragraphs():
-                content.add(node.best)
+        if node.best and node.density >= threshold and node is not best:
+            if node.is_like(best) and node.density_sum >= least_sum and node.holds_paragraphs():
+                content.add(node)
             pending.extend(node.elements())
-    # Paragraphs, or parts of the same kind, beside the best subtree show that the article is the element around it.
-    for inner, outer in zip(path, path[1 : path.index(scope) + 1]):
-        beside = [node for node in outer.elements() if node is not inner and node.chars]
-        content.update(node for node in beside if node.kind == inner.kind and node.holds_paragraphs())
-        if outer.parent and any(node.tag == "p" and node.link_chars < node.chars for node in beside):
+    # Short parts miss the threshold. Right beside the best subtree, they are known by being paragraphs or of its make.
+    for inner, outer in pairwise(path[: path.index(scope) + 1]):
+        beside = [node for node in outer.elements() if node is not inner and 2 * node.link_chars < node.chars]
+        if inner.classes or inner.tag == "section":
+            content.update(node for node in beside if node.is_like(inner) and node.holds_paragraphs())
+        if outer.parent and not inner.has_title and any(node.tag == "p" for node in beside):
             content.add(outer)
-        elif not all(node.is_heading() for node in beside):
+        elif beside:
             break
-    return _with_headings(content)
+    return content.union(_lead_in(next(node for node in nodes if node in content)))
 
 
 def _scope(nodes: list[Node]) -> Node:
-    """Where to look: the page's only article, else its main element, else the body."""
+    """Where to look: the article that has the title or stands alone, else the main element, else the body."""
     main = next((node for node in nodes if node.is_main and node.best), nodes[0])
     articles = [node for node in nodes if node.is_article and node.best and main in node.lineage()]
-    if len(articles) == 1:
-        has_title = any(node.tag == "h1" and articles[0] in node.lineage() for node in nodes)
-        if has_title or articles[0].best.density_sum >= MIN_PART_SHARE * main.best.density_sum:
-            return articles[0]
+    if len(titled := [node for node in articles if node.has_title]) == 1:
+        return titled[0]
+    if len(articles) == 1 and articles[0].best.density_sum >= MIN_ARTICLE_SHARE * main.best.density_sum:
+        return articles[0]
     return main
 
 
-def _with_headings(content: set[Node]) -> set[Node]:
-    """Add the headings that stand right before the content, which are too short to reach any threshold."""
-    for parent in {node.parent for node in content if node.parent}:
-        leads_in = False
-        for node in reversed(parent.elements()):
-            if leads_in and node.is_heading():
-                content.add(node)
-            elif node.chars:
-                leads_in = node in content
-    return content
+def _lead_in(part: Node) -> list[Node]:
+    """What precedes a part that lacks the title: all from the title on, or else the headings right before it."""
+    while part.parent and part.parent.chars == part.chars:
+        part = part.parent
+    if part.has_title or not part.parent:
+        return []
+    siblings = [node for node in part.parent.elements() if node.chars]
+    before = siblings[: siblings.index(part)]
+    if titles := [place for place, node in enumerate(before) if node.has_title]:
+        if not any(map(_is_link_list, before[titles[-1] :])):
+            return before[titles[-1] :]
+    return list(takewhile(Node.is_heading, reversed(before)))
+
+
+def _is_link_list(node: Node) -> bool:
+    return node.tag in GROUPS and node.link_tags > 1 and node.link_chars > MAX_LINK_SHARE * node.chars
 
 
 def _render(body: Node, content: set[Node]) -> str:
@@ -149,8 +196,7 @@ def _render(body: Node, content: set[Node]) -> str:
         if node.tag in BLOCKS:
             parts.append(" ")
             pending.append((" ", True))
-        is_link_list = node.tag in GROUPS and node.link_tags > 1 and node.link_chars > MAX_LINK_SHARE * node.chars
-        if not node.is_furniture and not (inside and is_link_list):
+        if not node.is_furniture and not (inside and _is_link_list(node)):
             inside = inside or node in content
             pending.extend((child, inside) for child in reversed(node.children))
     return "".join(parts)

@@ -45,6 +45,10 @@ FURNITURE_WORDS = frozenset(
     "pagination popup promo related replies reply share sharing side sidebar signup social sponsor sponsored subscribe "
     "toolbar topbar widget".split()
 )
+# A name with one of these, such as "with-sidebar", describes the layout around an element and not the element.
+LAYOUT_WORDS = frozenset("has no with without".split())
+# A header with one of these in its name is that of the article.
+ARTICLE_WORDS = frozenset("article content entry post story".split())
 MAX_DEPTH = 256
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -56,14 +60,17 @@ class Node:
 
     chars = own_chars = link_chars = tags = link_tags = 0
     density = density_sum = 0.0
-    is_furniture = is_suspect = is_article = is_main = is_link = in_landmark = False
+    is_furniture = is_suspect = is_article = is_main = is_link = in_landmark = has_title = False
     best: Node | None = None
 
-    def __init__(self, tag: str, parent: Node | None) -> None:
-        self.tag = self.kind = tag
-        self.parent = parent
+    def __init__(self, tag: str, parent: Node | None, classes: str = "") -> None:
+        self.tag, self.parent, self.classes = tag, parent, classes
         self.children: list[Node | str] = []
 
+    def is_like(self, other: Node) -> bool:
+        """Whether the two have the same tag and classes."""
+        return self.tag == other.tag and self.classes == other.classes
+
     def elements(self) -> list[Node]:
         """The children that are elements."""
         return [child for child in self.children if not isinstance(child, str)]
@@ -87,25 +94,11 @@ class Node:
 
 
 def parse(html: str) -> list[Node]:
-    """The elements of a page in document order, the body first. Everything inside furniture is furniture too."""
+    """The elements of a page in document order, the body first."""
     builder = _TreeBuilder()
     builder.feed(html.removeprefix("\ufeff"))
     builder.close()
-    nodes = builder.nodes
-    # Names such as "with-sidebar", and forms, are also used for wrappers of the whole page. What leads to the main
-    # element, the only article or else the title is such a wrapper.
-    articles = [node for node in nodes if node.is_article]
-    titles = [node for node in nodes if node.tag == "h1" and not any(map(_is_page_header, node.lineage()))]
-    for anchor in ([node for node in nodes if node.is_main] or titles or articles[: len(articles) == 1])[:1]:
-        for node in anchor.lineage():
-            node.is_suspect = False
-    for node in nodes[1:]:
-        node.is_furniture = node.is_furniture or node.is_suspect or node.parent.is_furniture
-    return nodes
-
-
-def _is_page_header(node: Node) -> bool:
-    return node.is_suspect and ("header" in node.kind.lower() or "masthead" in node.kind.lower())
+    return builder.nodes
 
 
 class _TreeBuilder(HTMLParser):
@@ -122,8 +115,9 @@ class _TreeBuilder(HTMLParser):
             self._close({"p"}, {"table", "button"})
         if tag in IMPLIED_ENDS:
             self._close(*IMPLIED_ENDS[tag])
-        node = Node(tag, self._open[-1])
-        _classify(node, dict(attrs))
+        attributes = dict(attrs)
+        node = Node(tag, self._open[-1], attributes.get("class") or "")
+        _classify(node, attributes, in_prose=bool(self._open_tags["p"] or self._open_tags["pre"]))
         node.parent.children.append(node)
         self.nodes.append(node)
         # As in browsers, what is nested beyond a limit goes to the deepest open element; its text is kept.
@@ -140,7 +134,7 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         node = self._open[-1]
         node.children.append(data)
-        node.chars = node.own_chars = node.own_chars + len(data.strip())
+        node.own_chars += len(data.strip())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i)
@@ -155,18 +149,20 @@ class _TreeBuilder(HTMLParser):
                 return
 
 
-def _classify(node: Node, attributes: dict[str, str | None]) -> None:
-    tag, role, named = node.tag, attributes.get("role"), ()
+def _classify(node: Node, attributes: dict[str, str | None], in_prose: bool) -> None:
+    """Furniture is certain. A suspect only has the name of furniture, or is a form, and may wrap the whole page."""
+    tag, role, named = node.tag, attributes.get("role"), set()
     node.is_link = tag == "a" and "href" in attributes
     node.is_main = tag == "main" or role == "main"
     node.is_article = tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody"
     node.in_landmark = node.parent.in_landmark or node.is_main or node.is_article
     node.is_furniture = tag in FURNITURE_TAGS
     if attributes:
-        names = f"{attributes.get('class') or ''} {'' if tag in HEADINGS else attributes.get('id') or ''}"
-        named = {word.lower() for word in _NAME_WORD.findall(names)}
-        node.kind = " ".join([tag, *sorted(named)])
         is_hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
         node.is_furniture |= role in FURNITURE_ROLES or is_hidden
-    is_page_header = (tag == "header" or "header" in named) and not node.in_landmark
+        if not in_prose and tag not in HEADINGS:
+            for name in f"{node.classes} {attributes.get('id') or ''}".split():
+                words = {word.lower() for word in _NAME_WORD.findall(name)}
+                named |= words if words.isdisjoint(LAYOUT_WORDS) else set()
+    is_page_header = (tag == "header" or "header" in named) and not node.in_landmark and named.isdisjoint(ARTICLE_WORDS)
     node.is_suspect = tag == "form" or is_page_header or not FURNITURE_WORDS.isdisjoint(named)

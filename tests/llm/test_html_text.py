@@ -36,6 +36,14 @@ LAYOUTS = {
     "teasers": f"<div><h1>Title</h1>{BODY}</div><div>{f'<article><a href=/>{NOISE}</a></article>' * 3}</div>",
     "line breaks": f"{MENU}<div>Title<br>{A}<br><br>{B}<br>{C}</div>",
     "unclosed": f"<title>Page</title><nav>{MENU}</nav><article><h1>Title</h1><p><b>{A}<br><p>{B}<p><i>{C}",
+    "meaningless classes": f"<div class=c1>{MENU}</div><div class=c2><p>{NOISE}</p></div>"
+    f"<div class=c3><h1>Title</h1>{BODY}</div><div class=c4><h3>More</h3>{MENU}</div><div class=c5><p>{NOISE}",
+    "bare notices": f"<div><p>{NOISE}</p></div><div><h1>Title</h1>{BODY}</div><div><h3>More</h3>{MENU}</div><p>{NOISE}",
+    "bare comments": f"{MENU}<div><div><h1>Title</h1>{BODY}</div><div><h3>Readers</h3>{TALK}</div></div>",
+    "lead": f"{MENU}<div><h1>Title</h1><div class=lead>{A}</div><div class=text><p>{B}<p>{C}</div></div>",
+    "site name as title": f"<div class=banner><h1>Site</h1></div><div class=post><h2>Title</h2>{BODY}</div>",
+    "article header": f'<div><header class="entry-header"><h1>Title</h1></header><div>{BODY}</div></div>{MENU}',
+    "named words": f'<h1 id=comments>Title</h1><p>{A}</p><pre><span class=comment>{B}</span></pre><p>{C}</p>',
     "fragment": f"<h1>Title</h1>{BODY}",
     "list and quote": f"{MENU}<div><h1>Title</h1><p>{A}</p><blockquote><p>{B}</p></blockquote><ul><li>{C}</ul></div>",
 }
@@ -51,6 +59,11 @@ def test_references_white_space_and_inline_markup():
     assert main_text(page) == "café &amp;! unbroken link a < b"
 
 
+def test_a_table_is_no_comment_thread():
+    table = "<table><tr><td>a<td>b<tr><td>c<td>d</table>"
+    assert main_text(f"{MENU}<div><h1>Title</h1><p>{A}</p>{table}</div>") == f"Title {A} a b c d"
+
+
 def test_links_lower_the_density():
     assert composite_density(400, 4, 0, 0, 0.2) > composite_density(400, 4, 100, 1, 0.2) > 0
     assert composite_density(400, 4, 400, 4, 0.2) == 0
