@@ -12,7 +12,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import WHITE_SPACE, let, lines, site, text_or_empty, unpacked, whole_row, words
+from tallyhouse.llm.documents import (
+    ROW_KEY,
+    WHITE_SPACE,
+    let,
+    lines,
+    row_key,
+    site,
+    text_or_empty,
+    unpacked,
+    whole_row,
+    words,
+)
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.staging import stage
 
@@ -36,9 +47,13 @@ class Rules:
 
 
 def keep_good_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The rows of ``docs`` that ``judge`` keeps, with their own columns unchanged."""
-    verdicts = judge(measure(docs.select(whole_row(), "doc_id", "source", "text")).drop("text"), rules)
-    return verdicts.where("kept").select("doc.*")
+    """The rows of ``docs`` that ``judge`` keeps, with their own columns unchanged. The texts are not staged."""
+    # Rows with the same text and source share their verdict, and the id keeps a group of copies apart in the join.
+    key = [*row_key(), F.xxhash64("source").alias("source_hash")]
+    names = [*ROW_KEY, "source_hash"]
+    verdicts = judge(measure(docs.select(*key, "doc_id", "source", "text")).drop("text"), rules)
+    rejected = stage(verdicts.where("NOT kept").select(names))
+    return docs.select(whole_row(), *key).join(rejected, names, "left_anti").select("doc.*")
 
 
 def measure(docs: DataFrame) -> DataFrame:
