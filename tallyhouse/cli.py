@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -39,11 +40,11 @@ _MODULES = (
 )
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
+def commands(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions whose first parameters are ``spark`` and ``data_dir``, by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -51,11 +52,11 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     """A parser with a subcommand for each of ``commands``, described by its docstring."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Run a job or report, and show or save its result.")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in commands().items():
+    for name, function in commands(modules).items():
         description = inspect.getdoc(function).replace("``", "")
         command = choices.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(function=function)
@@ -80,9 +81,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command, then print the start of its result or save all of it."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    """Run one command of ``modules``, then print the start of its result or save all of it."""
+    options = vars(build_parser(modules).parse_args(arguments))
     function, folder, file_format, shown = (options.pop(name) for name in ("function", "save", "format", "show"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)

@@ -28,14 +28,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_folder(name: str) -> str:
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return str(Path(root) / name)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -11,13 +11,17 @@ from pyspark import cloudpickle
 from tallyhouse.academic import queries as academic
 from tallyhouse.operators import components
 from tallyhouse.operators.joins import near_keys
+from tallyhouse.plans import skew
 from tallyhouse.retail import queries as retail
 from tallyhouse.retail import replay
+from tallyhouse.retail.jobs import checkout_replay
 from tallyhouse.retail.sales import dated_receipts, sales_between
 from tallyhouse.retail.tables import RECEIPTS, SALE_ITEMS
 from tallyhouse.sources import workbooks
 from tallyhouse.sources.store import read_tables
 from tallyhouse.survey import queries as survey
+from tests import rough
+from tests.tables import write_tables
 
 DAY = date(2025, 3, 7)
 
@@ -33,6 +37,26 @@ def plan_of(capsys, configure):
     return explain
 
 
+@pytest.fixture
+def all_plans_of(spark, rough_dir, as_if_large, monkeypatch):
+    """The plan of everything that a command checkpoints, writes or returns, when its tables count as large."""
+    plans = []
+
+    def note(rows) -> None:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+
+    frame_type = type(spark.range(0))
+    checkpoint, write = frame_type.checkpoint, frame_type.write
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: note(rows) or checkpoint(rows))
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: note(rows) or write.fget(rows)))
+
+    def run(command, data_dir: str = rough_dir) -> list[str]:
+        note(command(spark, data_dir))
+        return plans
+
+    return run
+
+
 @pytest.mark.parametrize(
     "report",
     [
@@ -40,17 +64,46 @@ def plan_of(capsys, configure):
         academic.scholarship_ranking,
         retail.product_abc_classes,
         retail.stockout_spells,
+        retail.stock_ageing,
         retail.daily_total_revenue,
+        retail.receipt_pages,
         retail.receipt_register,
         retail.basket_pairs,
         survey.advice_lookup,
         survey.score_histogram,
     ],
 )
-def test_no_cross_join_global_window_or_python(spark, tiny_dir, plan_of, report):
-    plan = plan_of(report(spark, tiny_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
-    assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
+def test_no_cross_join_global_window_or_python(all_plans_of, report):
+    for plan in all_plans_of(report):
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+        assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
+
+
+@pytest.mark.parametrize(
+    ("report", "exchanges"),
+    [
+        # Lines and products by product, then lines and receipts by receipt.
+        (retail.receipt_text, [4]),
+        # Counts of the items; lines, frequent items and baskets; supports; pairs, and two joins to the supports.
+        (retail.basket_pairs, [1, 3, 1, 5]),
+    ],
+)
+def test_shuffles_without_hot_keys(all_plans_of, tmp_path, monkeypatch, report, exchanges):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10**9)
+    lines = [(key, key // 2, key % 2, 1) for key in range(10)]
+    data_dir = write_tables(tmp_path, sale_items=lines, receipts=[(1, "", 1)], products=[(1, "tea", 1, 1, 1)])
+    assert [plan.count("Exchange hashpartitioning") for plan in all_plans_of(report, data_dir)] == exchanges
+
+
+def test_a_survey_report_reads_the_attempts_once(all_plans_of):
+    (plan,) = all_plans_of(survey.survey_results)
+    assert len(re.findall(r"FileScan parquet \[id_log", plan)) == 1
+
+
+def test_a_replay_with_ample_stock_runs_no_python(all_plans_of, tmp_path):
+    events = [(key, key // 2, ("add", "checkout")[key % 2], 1, 1, "1", rough.START) for key in range(20)]
+    data_dir = write_tables(tmp_path, cart_events=events, products=[(1, "tea", 1, 1, 10)])
+    assert not any("MapInArrow" in plan for plan in all_plans_of(checkout_replay, data_dir))
 
 
 def test_a_count_reads_one_column_and_aggregates_before_it_joins(spark, tiny_dir, plan_of):
