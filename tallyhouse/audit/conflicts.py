@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.academic.tables import ACADEMIC_WORKBOOK
-from tallyhouse.functions.parsing import from_cell
 from tallyhouse.operators.joins import lookup, near_keys
 from tallyhouse.plans.overlap import side_by_side
 from tallyhouse.retail.tables import RETAIL_WORKBOOK
@@ -45,9 +45,8 @@ def differing_values(store: Store, layout: Layout, rows: DataFrame) -> DataFrame
     Values are typed as they would be stored and then spelt as text, so that one plan compares the rows of all tables.
     """
     key = ["sheet", "row_key"]
-    by_sheet = " ".join(f"WHEN '{table.name}' THEN {_spelt(table, in_cells=True)}" for table in layout.tables)
     uploaded = rows.where("fault IS NULL AND row_key IS NOT NULL").selectExpr(
-        *key, "file_id", "row_no", f"CASE sheet {by_sheet} END AS texts"
+        *key, "file_id", "row_no", "slice(cells, 2, size(cells)) AS texts"
     )
     firsts = uploaded.groupBy(key).agg(F.expr("min(struct(file_id, row_no, texts)) AS first"))
     stored = reduce(DataFrame.union, [_stored_near(store, table, uploaded) for table in layout.tables])
@@ -56,15 +55,16 @@ def differing_values(store: Store, layout: Layout, rows: DataFrame) -> DataFrame
     kept = firsts.join(stored, key, "left").selectExpr(
         *key, "if(stored IS NULL, first.file_id, NULL) AS kept_file", "coalesce(stored, first.texts) AS kept"
     )
-    names = ", ".join(f"'{table.name}', array({', '.join(map(repr, table.columns[1:]))})" for table in layout.tables)
+    is_double = f"{_per_column(layout, lambda table: table.types.values())} = 'double'"
+    both_zero = f"{is_double} AND uploaded_value IN ('0.0', '-0.0') AND kept[at] IN ('0.0', '-0.0')"
     return (
         lookup(uploaded, kept, key, keys_from=rows, row_id="file_id, row_no")
         .selectExpr("*", "sheet AS table_name", "row_key AS id", "posexplode(texts) AS (at, uploaded_value)")
-        .where("NOT uploaded_value <=> kept[at]")
+        .where(f"NOT uploaded_value <=> kept[at] AND ({both_zero}) IS NOT TRUE")
         .selectExpr(
             *_ORIGIN,
             "at + 2 AS column_no",
-            f"map({names})[sheet][at] AS column_name",
+            f"{_per_column(layout, lambda table: table.columns)} AS column_name",
             "kept[at] AS kept_value",
             "uploaded_value",
         )
@@ -72,17 +72,15 @@ def differing_values(store: Store, layout: Layout, rows: DataFrame) -> DataFrame
 
 
 def _stored_near(store: Store, table: Table, uploaded: DataFrame) -> DataFrame:
-    (key,) = table.key
+    key, *others = table.columns
     wanted = uploaded.where(f"sheet = '{table.name}'").selectExpr(f"row_key AS {key}")
+    texts = ", ".join(f"string({name})" for name in others)
     return near_keys(store.read(table, missing_ok=True), wanted, key).selectExpr(
-        f"'{table.name}' AS sheet", f"{key} AS row_key", f"{_spelt(table, in_cells=False)} AS stored"
+        f"'{table.name}' AS sheet", f"{key} AS row_key", f"array({texts}) AS stored"
     )
 
 
-def _spelt(table: Table, in_cells: bool) -> str:
-    """SQL for the texts of a row's values after the key. Adding zero spells a negative zero like the positive one."""
-    texts = []
-    for index, (name, data_type) in list(enumerate(table.types.items()))[1:]:
-        value = from_cell(f"cells[{index}]", data_type) if in_cells else name
-        texts.append(f"string({value} + 0D)" if data_type == "double" else f"string({value})")
-    return f"array({', '.join(texts)})"
+def _per_column(layout: Layout, facts: Callable[[Table], Iterable[str]]) -> str:
+    """SQL that picks, from the ``facts`` on each table's columns, that on the value ``at`` of a ``sheet`` row."""
+    lists = ", ".join(f"'{table.name}', array({', '.join(map(repr, facts(table)))})" for table in layout.tables)
+    return f"map({lists})[sheet][at + 1]"

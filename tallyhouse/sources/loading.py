@@ -45,15 +45,17 @@ class TableSheet:
     optional: tuple[str, ...] = ()
     generate_keys: bool = True
 
+    def parsed(self) -> str:
+        """SQL for a row's ``cells`` spelt as their columns' types spell them; null where a cell is not of its type."""
+        others = list(enumerate(self.table.types.values()))[1:]
+        values = ["row_key", *(from_cell(f"cells[{index}]", data_type) for index, data_type in others)]
+        return f"array({', '.join(f'string({value})' for value in values)})"
+
     def fault(self) -> str:
-        """SQL for the first reason why a row's ``cells`` cannot be loaded; null if there is none."""
-        others = list(enumerate(self.table.types.items()))[1:]
-        missing = [f"cells[{index}] IS NULL" for index, (name, _) in others if name not in self.optional]
-        malformed = ["cells[0] IS NOT NULL AND row_key IS NULL"] + [
-            f"cells[{index}] IS NOT NULL AND {from_cell(f'cells[{index}]', data_type)} IS NULL"
-            for index, (_, data_type) in others
-            if data_type != "string"
-        ]
+        """SQL for the first reason why a row's ``cells``, once ``parsed``, cannot be loaded; null if there is none."""
+        columns = list(enumerate(self.table.columns))
+        missing = [f"cells[{index}] IS NULL" for index, name in columns[1:] if name not in self.optional]
+        malformed = [f"cells[{index}] IS NOT NULL AND parsed[{index}] IS NULL" for index, _ in columns]
         return f"""CASE
             WHEN cells[0] IS NULL AND NOT {self.generate_keys} THEN 'blank_key'
             WHEN {" OR ".join(missing) or "false"} THEN 'missing_value'
@@ -62,7 +64,7 @@ class TableSheet:
     def typed(self, rows: DataFrame, *extra: str) -> DataFrame:
         """This sheet's share of valid ``rows`` in the table's columns, followed by the ``extra`` expressions."""
         (key, _), *others = self.table.types.items()
-        values = [f"{from_cell(f'cells[{index}]', kind)} AS {name}" for index, (name, kind) in enumerate(others, 1)]
+        values = [f"cast(cells[{index}] AS {kind}) AS {name}" for index, (name, kind) in enumerate(others, 1)]
         return rows.where(f"sheet = '{self.table.name}'").selectExpr(f"row_key AS {key}", *values, *extra)
 
 
@@ -85,17 +87,21 @@ class Layout:
 def validate_sheets(workbooks: DataFrame, layout: Layout, tables: Collection[Table]) -> Scan:
     """The sheet rows for ``tables`` with their ``row_key`` and, if they are invalid, a ``fault``.
 
+    Cells are parsed here and nowhere else: those of a valid row come back in a spelling that a plain cast reads.
     The layout's other sheets are only checked, since a workbook is used as a whole or not at all.
     """
     expected = [
         Sheet(table.name, len(table.columns), layout.strict, keep_rows=table in tables) for table in layout.tables
     ]
+    parsed = " ".join(f"WHEN '{table.name}' THEN {layout.sheet_of(table).parsed()}" for table in tables)
     faults = " ".join(f"WHEN '{table.name}' THEN {layout.sheet_of(table).fault()}" for table in tables)
     checked = (
         decode(workbooks, {layout.kind: expected})
         .where("sheet IS NULL OR size(array_compact(cells)) > 0")
         .selectExpr("* EXCEPT (missing_columns)", f"{to_whole_number('cells[0]')} AS row_key")
+        .selectExpr("*", f"CASE sheet {parsed} END AS parsed")
         .selectExpr("*", f"CASE sheet {faults} END AS fault")
+        .selectExpr("* EXCEPT (cells, parsed)", "if(fault IS NULL, parsed, cells) AS cells")
     )
     return split_decoded(stage(checked))
 
