@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import text_or_empty
-from tallyhouse.llm.tasks import Batches, binary_array, chunks, flat_bytes, map_batches
+from tallyhouse.llm.tasks import Batches, binary_array, chunks, flat_bytes, map_batches, on_all_cores
 from tallyhouse.llm.tokenizing import broadcast_file
 
 # The split pattern that goes with the rank files: contractions, letters, digits, other signs and white space.
@@ -43,7 +43,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN,
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
     schema = "doc_id bigint, ids array<int>" + (", decoded binary" if decode else "")
     ranks = broadcast_file(docs.sparkSession, ranks_path)
-    return map_batches(texts, _encode_batches, schema, ranks=ranks, pattern=pattern, decode=decode)
+    return map_batches(on_all_cores(texts), _encode_batches, schema, ranks=ranks, pattern=pattern, decode=decode)
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import text_or_empty, unpacked, whole_row
 from tallyhouse.llm.html_tree import BLOCKS, CONTAINERS, GROUPS, HEADINGS, Node, parse
-from tallyhouse.llm.tasks import ship_package
+from tallyhouse.llm.tasks import on_all_cores, ship_package
 
 # A further part without a class to know it by must have this share of the best density sum.
 MIN_PART_SHARE = 0.5
@@ -45,7 +45,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def extract(html: pa.Array) -> pa.Array:
         return pa.array([main_text(page.as_py().decode(errors="replace")) for page in html], pa.string())
 
-    rows = pages.select(whole_row(blank="html"), text_or_empty("html").cast("binary").alias("html"))
+    rows = on_all_cores(pages).select(whole_row(blank="html"), text_or_empty("html").cast("binary").alias("html"))
     extracted = rows.select("doc", extract("html").alias("text"))
     return unpacked(extracted, text=F.col("text"), n_chars=F.length("text").cast("bigint")).drop("html")
 

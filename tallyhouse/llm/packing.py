@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.documents import text_or_empty, unpacked, whole_row
-from tallyhouse.llm.tasks import Batches, binary_array, chunks, map_batches
+from tallyhouse.llm.tasks import Batches, binary_array, chunks, map_batches, on_all_cores
 from tallyhouse.llm.tokenizing import CHUNK_BYTES, broadcast_file, encoder
 from tallyhouse.plans.staging import checkpoint, stage
 
@@ -61,7 +61,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
     tokenizer = broadcast_file(docs.sparkSession, tokenizer_path)
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return map_batches(texts, _cut_batches, schema, tokenizer=tokenizer, end_id=end_id, capacity=capacity)
+    return map_batches(on_all_cores(texts), _cut_batches, schema, tokenizer=tokenizer, end_id=end_id, capacity=capacity)
 
 
 def _cut_batches(batches: Batches, tokenizer: Broadcast, end_id: int, capacity: int) -> Batches:

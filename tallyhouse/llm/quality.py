@@ -24,6 +24,7 @@ from tallyhouse.llm.documents import (
     whole_row,
     words,
 )
+from tallyhouse.llm.tasks import on_all_cores
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.staging import stage
 
@@ -73,7 +74,7 @@ def measure(docs: DataFrame) -> DataFrame:
     )
     counts = F.concat(word_counts, line_counts, F.array(F.regexp_count(text, F.lit(SYMBOL)))).cast("array<bigint>")
     names = ("n_words", "word_chars", "n_repeat_words", "n_lines", "n_dup_lines", "n_symbols")
-    measured = docs.select(whole_row(), counts.alias("counts"))
+    measured = on_all_cores(docs).select(whole_row(), counts.alias("counts"))
     return unpacked(measured, **{name: F.col("counts")[index] for index, name in enumerate(names)})
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.documents import ROW_KEY, row_key, text_or_empty, whole_row
-from tallyhouse.llm.tasks import Batches, chunks, map_batches
+from tallyhouse.llm.tasks import Batches, chunks, map_batches, on_all_cores
 from tallyhouse.operators.components import contract_to_stars, lowest_reachable
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.staging import stage
@@ -48,7 +48,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket:
     """Also names each group by its lowest fingerprint, ``component``, since ids may be missing or shared."""
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), *row_key(), text_or_empty().alias("text"))
     schema = "doc_id bigint, id bigint, text_hash bigint, fingerprint bigint"
-    printed = stage(map_batches(texts, _fingerprint_batches, schema, shingle_words=shingle_words))
+    printed = stage(map_batches(on_all_cores(texts), _fingerprint_batches, schema, shingle_words=shingle_words))
     distinct = stage(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")))
 
     links = stage(spanning_links(distinct, max_distance, max_bucket))

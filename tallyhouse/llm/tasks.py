@@ -1,4 +1,4 @@
-"""Support for the operators that run Python inside tasks."""
+"""Support for heavy work inside tasks: spreading it, shipping the code, and slicing Arrow batches."""
 
 from __future__ import annotations
 
@@ -16,10 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import folders
+from tallyhouse.plans.sizes import input_bytes
 from tallyhouse.plans.staging import fresh_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+SMALL_FILE_BYTES = 8 << 20
+
 _SHIPPING = threading.Lock()
 _SHIPPED_TO: set[str] = set()
 
@@ -43,6 +46,13 @@ def ship_package(spark: SparkSession) -> None:
         _SHIPPED_TO.add(spark.sparkContext.applicationId)
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a table of a few small files, ahead of work that costs far more per byte than the scan."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    leaves_cores_idle = input_bytes(rows) < cores * SMALL_FILE_BYTES and len(rows.inputFiles()) < cores
+    return rows.repartition(cores) if leaves_cores_idle else rows
+
+
 def map_batches(rows: DataFrame, function: Callable[..., Batches], schema: str, **arguments: object) -> DataFrame:
     """Apply ``function(batches, **arguments)`` to the Arrow batches of each partition."""
     ship_package(rows.sparkSession)
