@@ -1,35 +1,64 @@
 """Token ids from a ``tokenizers`` file, inside tasks.
 
-Most of a corpus is the same words over and over. If the tokenizer drops white space, a word's ids do not depend on its
-neighbours, so each worker has the library encode a word once and remembers the result.
+Most of a corpus is the same words over and over. With a tokenizer that lower-cases and splits words before it merges, a
+word's ids do not depend on its neighbours, so each worker has the library encode a word once and remembers the result.
+Any other tokenizer is given whole texts.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from tallyhouse.llm.documents import WHITE_SPACE
 from tallyhouse.llm.tasks import flat_bytes
 
 ID_TYPE = np.dtype("<u4")
 CHUNK_BYTES = 8 << 20
-MAX_CACHED_WORDS = 600_000
+MAX_CACHED_WORDS = 1_000_000
 MAX_CACHED_BYTES = 64
 WORDS_PER_CALL = 128
-# Stands between the words that are encoded in one call; any character with a single id of its own would do.
-SEPARATOR = "~"
+
+# The steps before the model, as a tokenizer file states them, with which words can be encoded one by one.
+WORD_STEPS = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
+# A plain word is Latin or Cyrillic letters and then perhaps some signs. The steps do no more to it than lower-case it,
+# spell it in bytes and split off the signs.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿЀ-џ"
+SIGNS = '!"#$%&)*,.:;?'
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -61,64 +90,71 @@ class Encoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {b"": b""}
-        self._separator = self._ids([SEPARATOR])[0]
-        self._wordwise = _splits_first(json.loads(definition)) and len(self._separator) == 1
+        self._known: dict[bytes, bytes] = {}
+        self._wordwise = _is_wordwise(json.loads(definition))
         if self._wordwise:
-            spaced = self._ids([f"a{space}b{space}{space}.{space}1{space}" for space in WHITE_SPACE])
-            self._wordwise = all(ids == list(chain(*self._ids(["a", "b", ".", "1"]))) for ids in spaced)
+            self._model = Tokenizer(self._tokenizer.model)
+            self._model.pre_tokenizer = WhitespaceSplit()
+            vocabulary, suffix = self._model.get_vocab(), self._model.model.end_of_word_suffix
+            self._ends_piece = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends_piece[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+            letters = re.findall(f"[{LETTERS}]", "".join(map(chr, range(ord(max(LETTERS)) + 1))))
+            spelt = self._tokenizer.pre_tokenizer.pre_tokenize_str
+            self._spelling = str.maketrans({letter: spelt(letter.lower())[0][0] for letter in letters} | {" ": " "})
 
     def encode(self, texts: pa.Array, end_id: int) -> Encoded:
         """The ids of ``texts``, which are not null, with ``end_id`` after each."""
         if self._wordwise:
             split = pc.ascii_split_whitespace(texts)
             words = pc.dictionary_encode(split.flatten().cast(pa.binary()))
-            packed = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+            packed = self._look_up(words.dictionary)
             data, offsets = flat_bytes(pa.array(packed, pa.large_binary()).take(words.indices))
             offsets = offsets[split.offsets.to_numpy()]
         else:
-            packed = self._one_by_one(texts.cast(pa.binary()).to_pylist())
+            packed = [self._by_all_steps(text) for text in texts.cast(pa.binary()).to_pylist()]
             data, offsets = flat_bytes(pa.array(packed, pa.large_binary()))
         bounds = offsets // ID_TYPE.itemsize
         return Encoded(np.insert(data.view(ID_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds)))
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        known = self._known
-        packed = list(map(known.get, words))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(missing), WORDS_PER_CALL):
-            places = missing[start : start + WORDS_PER_CALL]
-            for place, ids in zip(places, self._together([words[place] for place in places])):
-                packed[place] = ids
+    def _look_up(self, distinct: pa.Array) -> np.ndarray:
+        known, words = self._known, distinct.to_numpy(zero_copy_only=False)
+        packed = np.fromiter(map(known.get, words), object, len(words))
+        missing = np.flatnonzero(pd.isna(packed))
+        new = distinct.take(missing)
+        is_plain = pc.match_substring_regex(new.view(pa.string()), f"^[{LETTERS}]+[{SIGNS}]*$").to_numpy(False)
+        packed[missing[is_plain]] = np.fromiter(self._by_model(new.filter(is_plain).view(pa.string())), object)
+        packed[missing[~is_plain]] = np.fromiter(map(self._by_all_steps, words[missing[~is_plain]]), object)
+
+        missing = missing[pc.binary_length(new).to_numpy() <= MAX_CACHED_BYTES]
         # Common words turn up early, so the newest entries are the ones that make room.
-        for _ in range(min(len(known) + len(missing) - MAX_CACHED_WORDS, len(known) - 1)):
+        for _ in range(min(len(known) + len(missing) - MAX_CACHED_WORDS, len(known))):
             known.popitem()
-        known.update((words[place], packed[place]) for place in missing if len(words[place]) <= MAX_CACHED_BYTES)
+        known.update(zip(words[missing], packed[missing]))
         return packed
 
-    def _together(self, words: list[bytes]) -> list[bytes]:
-        """Encode words in one call, which halves their cost, unless one of them holds the separator."""
-        (ids,) = self._ids([f" {SEPARATOR} ".encode().join(words).decode(errors="replace")])
-        ids = np.array(ids, ID_TYPE)
-        marks = np.flatnonzero(ids == self._separator[0]) * ID_TYPE.itemsize
-        if len(marks) != len(words) - 1:
-            return self._one_by_one(words)
-        data, width = ids.tobytes(), ID_TYPE.itemsize
-        return [data[start + width : end] for start, end in pairwise([-width, *marks.tolist(), len(data)])]
-
-    def _one_by_one(self, texts: list[bytes]) -> list[bytes]:
-        return [np.array(self._ids([text.decode(errors="replace")])[0], ID_TYPE).tobytes() for text in texts]
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-
-def _splits_first(definition: dict) -> bool:
-    """Whether the tokenizer starts by throwing away what is between words, and no added token spans two."""
-    steps = definition["pre_tokenizer"] or {}
-    first = (steps.get("pretokenizers") or [steps])[0]
-    drops = first.get("type") in ("Whitespace", "WhitespaceSplit") or first.get("behavior") == "Removed"
-    return drops and all(len(token["content"].split()) == 1 for token in definition["added_tokens"])
+    def _by_all_steps(self, text: bytes) -> bytes:
+        (found,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(found.ids, ID_TYPE).tobytes()
+
+    def _by_model(self, plain: pa.Array) -> list[bytes]:
+        """Many words in one call, straight to the model, cost a third as much. Its word-end tokens part them again."""
+        pieces = pc.replace_substring_regex(plain, f"[{SIGNS}]+", r" \0")
+        words = pieces.to_numpy(zero_copy_only=False)
+        lines = [" ".join(words[at : at + WORDS_PER_CALL]) for at in range(0, len(words), WORDS_PER_CALL)]
+        found = self._model.encode_batch_fast([line.translate(self._spelling) for line in lines])
+        ids = np.fromiter(chain.from_iterable(line.ids for line in found), ID_TYPE)
+        last_pieces = np.cumsum(pc.count_substring(pieces, " ").to_numpy() + 1) - 1
+        ends, data = (np.flatnonzero(self._ends_piece[ids])[last_pieces] + 1) * ID_TYPE.itemsize, ids.tobytes()
+        return [data[start:end] for start, end in pairwise([0, *ends.tolist()])]
+
+
+def _is_wordwise(definition: dict) -> bool:
+    """Whether a tokenizer has the ``WORD_STEPS``, marks word ends, and adds no token that could span or be a word."""
+    return (
+        all(definition[name] == steps for name, steps in WORD_STEPS.items())
+        and definition["model"].get("end_of_word_suffix") == "</w>"
+        and all(re.fullmatch(r"<\S+>", token["content"]) for token in definition["added_tokens"])
+    )
 
 
 @lru_cache(maxsize=1)

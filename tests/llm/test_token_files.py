@@ -27,6 +27,12 @@ def test_remembered_words_give_the_ids_of_the_library(tokenizer_path, library_id
     assert ids_of(encoder, texts) == [[*library_ids(text), 7] for text in texts]
 
 
+def test_every_letter_of_plain_words_is_spelt_as_the_library_spells_it(tokenizer_path, library_ids):
+    texts = [f"{letter} a{letter}{letter}b, {letter}." for letter in map(chr, range(0x500))]
+    encoder = tokenizing.Encoder(Path(tokenizer_path).read_bytes())
+    assert ids_of(encoder, texts) == [[*library_ids(text), 7] for text in texts]
+
+
 def test_the_memory_of_words_is_bounded(tokenizer_path, library_ids, monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_CACHED_WORDS", 100)
     encoder = tokenizing.Encoder(Path(tokenizer_path).read_bytes())
