@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 
 # Kinds of HTML elements.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
@@ -20,6 +20,7 @@ BLOCKS = (
     )
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+RAW_TEXT = ("script", "style", "textarea", "title")
 # The open elements that a start tag closes, and those at which the search for them stops.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -51,6 +52,14 @@ LAYOUT_WORDS = frozenset("has no with without".split())
 ARTICLE_WORDS = frozenset("article content entry post story".split())
 MAX_DEPTH = 256
 
+# A comment, a tag or a declaration. Each runs to the end of the page if it is not closed, so no text is scanned twice.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:-->|\Z))|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?|<[!?/][^>]*>?""",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_RAW_TEXT_END = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in RAW_TEXT}
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -95,28 +104,38 @@ class Node:
 
 def parse(html: str) -> list[Node]:
     """The elements of a page in document order, the body first."""
-    builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\ufeff"))
-    builder.close()
+    builder, position = _TreeBuilder(), int(html.startswith("\ufeff"))
+    while markup := _MARKUP.search(html, position):
+        builder.add_text(html[position : markup.start()])
+        is_end, name, attributes = markup.groups()
+        position = markup.end()
+        if not name:
+            continue
+        tag, closes_itself = name.lower(), attributes.endswith(("'/", '"/', " /")) or attributes == "/"
+        if not is_end:
+            builder.start(tag, {key.lower(): value.strip("'\"") for key, value in _ATTRIBUTE.findall(attributes)})
+        if is_end or closes_itself:
+            builder.end(tag)
+        elif tag in RAW_TEXT:
+            position = _RAW_TEXT_END[tag].search(html, position).start()
+    builder.add_text(html[position:])
     return builder.nodes
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self) -> None:
-        super().__init__()
         self.nodes = [Node("body", None)]
         self._open = self.nodes[:]
         self._open_tags = Counter()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in ("html", "head", "body"):
             return
         if self._open_tags["p"] and tag in BLOCKS and tag != "br":
             self._close({"p"}, {"table", "button"})
         if tag in IMPLIED_ENDS:
             self._close(*IMPLIED_ENDS[tag])
-        attributes = dict(attrs)
-        node = Node(tag, self._open[-1], attributes.get("class") or "")
+        node = Node(tag, self._open[-1], attributes.get("class", ""))
         _classify(node, attributes, in_prose=bool(self._open_tags["p"] or self._open_tags["pre"]))
         node.parent.children.append(node)
         self.nodes.append(node)
@@ -125,19 +144,19 @@ class _TreeBuilder(HTMLParser):
             self._open.append(node)
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if self._open_tags[tag]:
             self._close({tag}, () if tag in BLOCKS or tag in FURNITURE_TAGS or tag == "a" else GROUPS)
         elif tag in BLOCKS:
             self._open[-1].children.append(" ")
 
-    def handle_data(self, data: str) -> None:
-        node = self._open[-1]
-        node.children.append(data)
-        node.own_chars += len(data.strip())
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        return self.parse_bogus_comment(i)
+    def add_text(self, text: str) -> None:
+        if "&" in text:
+            # Eight digits already lie beyond Unicode, and thousands would be refused as a number.
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", text))
+        if text:
+            self._open[-1].children.append(text)
+            self._open[-1].own_chars += len(text.strip())
 
     def _close(self, tags: set[str], barriers: set[str] | tuple) -> None:
         for depth in range(len(self._open) - 1, 0, -1):
@@ -149,7 +168,7 @@ class _TreeBuilder(HTMLParser):
                 return
 
 
-def _classify(node: Node, attributes: dict[str, str | None], in_prose: bool) -> None:
+def _classify(node: Node, attributes: dict[str, str], in_prose: bool) -> None:
     """Furniture is certain. A suspect only has the name of furniture, or is a form, and may wrap the whole page."""
     tag, role, named = node.tag, attributes.get("role"), set()
     node.is_link = tag == "a" and "href" in attributes
@@ -158,10 +177,10 @@ def _classify(node: Node, attributes: dict[str, str | None], in_prose: bool) ->
     node.in_landmark = node.parent.in_landmark or node.is_main or node.is_article
     node.is_furniture = tag in FURNITURE_TAGS
     if attributes:
-        is_hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
+        is_hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
         node.is_furniture |= role in FURNITURE_ROLES or is_hidden
         if not in_prose and tag not in HEADINGS:
-            for name in f"{node.classes} {attributes.get('id') or ''}".split():
+            for name in f"{node.classes} {attributes.get('id', '')}".split():
                 words = {word.lower() for word in _NAME_WORD.findall(name)}
                 named |= words if words.isdisjoint(LAYOUT_WORDS) else set()
     is_page_header = (tag == "header" or "header" in named) and not node.in_landmark and named.isdisjoint(ARTICLE_WORDS)

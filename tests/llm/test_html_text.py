@@ -74,6 +74,15 @@ def test_very_deep_and_very_long_pages():
     assert main_text(f"<article>{f'<p><b>{C}' * 20_000}") == " ".join([C] * 20_000)
 
 
+@pytest.mark.parametrize("opening", ["<a ", "<!--", "<b x='", "<![", "<script>"])
+def test_markup_that_never_closes_takes_linear_time(opening):
+    assert main_text(f"<p>{C}</p>" + opening * 200_000) == C
+
+
+def test_quoted_brackets_and_absurd_references():
+    assert main_text(f"<P title='a>b'>x &#{'9' * 5000}; &#{'0' * 5000}65;<BR/>y < z") == "x \ufffd A y < z"
+
+
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from(re.findall("<[^>]*>", "".join(LAYOUTS.values())) + ["x y", "<", "<![", "&#", "<!--"])))
 def test_any_markup_gives_a_text(parts):
