@@ -12,7 +12,7 @@ holds a bounded number of windows, so the chance of a false match stays near 1e-
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -55,12 +55,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
 
     texts = keyed.select(*ROW_KEY, F.col("doc.text").cast("binary").alias("text")).where("text IS NOT NULL")
     parcels = map_batches(texts, _pack_windows, _PARCELS, window=window, buckets=buckets)
-    counted = map_batches(
-        parcels.repartitionById(buckets, "bucket").sortWithinPartitions("bucket"),
-        _find_repeats,
-        "id bigint, text_hash bigint, hashes array<bigint>",
-    )
-    repeats = counted.repartition(*ROW_KEY).groupBy(*ROW_KEY).agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
+    settled = map_batches(_by_bucket(parcels, buckets), _settle, _PARCELS, buckets=buckets)
+    repeats = map_batches(_by_bucket(settled, buckets), _by_owner, "id bigint, text_hash bigint, hashes array<bigint>")
 
     @F.arrow_udf(f"text string, spans {_SPANS}")
     def cut(texts: pa.Array, hashes: pa.Array) -> pa.Array:
@@ -87,6 +83,10 @@ def _with_cheap_keys(docs: DataFrame) -> DataFrame:
     )
 
 
+def _by_bucket(parcels: DataFrame, buckets: int) -> DataFrame:
+    return parcels.repartitionById(buckets, "bucket").sortWithinPartitions("bucket")
+
+
 def _word_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64)
 
@@ -109,15 +109,13 @@ def _pack_windows(batches: Batches, window: int, buckets: int) -> Batches:
         hashes = rolling_hashes(values, window, HASH_BASE)
         inside = np.flatnonzero(doc_of_word[: len(hashes)] == doc_of_word[window - 1 :])
         hashes, doc = hashes[inside], doc_of_word[inside]
-        bucket = (rolling_hashes(values, window, BUCKET_BASE)[inside] >> 32).astype(np.int64) * buckets >> 32
+        bucket = _bucket_of(rolling_hashes(values, window, BUCKET_BASE)[inside], buckets)
 
         codes, settled = _count(hashes, keys[doc, 0])
-        # Settled windows need no counting, so they are dealt by document, where they cannot pile up.
-        parcel = np.where(settled, buckets + (keys[:, 0] ^ keys[:, 1])[doc] % buckets, bucket)
-        order = np.flatnonzero(~pd.Index(codes * len(keys) + doc).duplicated())
-        order = order[np.argsort(parcel[order].astype(np.min_scalar_type(2 * buckets)), kind="stable")]
-        if len(order):
-            yield _parcels(parcel[order], hashes[order], keys[doc[order]], buckets)
+        first_in_doc = ~pd.Index(codes * len(keys) + doc).duplicated()
+        unsettled, settled = first_in_doc & ~settled, first_in_doc & settled
+        yield from _parcels(hashes[unsettled], keys[doc[unsettled]], bucket[unsettled], settled=False)
+        yield from _parcels_home(hashes[settled], keys[doc[settled]], buckets)
 
 
 def _count(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,55 +126,65 @@ def _count(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return codes, ids > first_id[codes]
 
 
-def _parcels(parcel: np.ndarray, hashes: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
-    starts = np.flatnonzero(np.diff(parcel, prepend=-1))
-    parts = [slice(*ends) for ends in pairwise([*starts, len(parcel)])]
-    # Owners ascend, so the differences between them are small numbers that compress well.
-    steps = [np.diff(owners[part], axis=0, prepend=0).tobytes(order="F") for part in parts]
-    return pa.record_batch(
+def _parcels(hashes: np.ndarray, owners: np.ndarray, bucket: np.ndarray, settled: bool) -> Batches:
+    if not len(bucket):
+        return
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max())), kind="stable")
+    starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    parts = np.split(order, starts[1:])
+    # Neighbouring owners are close, so the differences between them are small numbers that compress well.
+    steps = (np.diff(owners[part], axis=0, prepend=0).tobytes(order="F") for part in parts)
+    yield pa.record_batch(
         {
-            "bucket": (parcel[starts] % buckets).astype(np.int32),
-            "settled": parcel[starts] >= buckets,
+            "bucket": bucket[order[starts]].astype(np.int32),
+            "settled": [settled] * len(parts),
             "hashes": [hashes[part].tobytes() for part in parts],
             "owners": [pa.compress(step, "zstd", asbytes=True) for step in steps],
         }
     )
 
 
-def _unpack(parcel: dict) -> tuple[np.ndarray, np.ndarray]:
-    hashes = np.frombuffer(parcel["hashes"], np.int64)
-    steps = np.frombuffer(pa.decompress(parcel["owners"], 16 * len(hashes), "zstd"), np.int64)
-    return hashes, steps.reshape(2, -1).cumsum(axis=1)
+def _parcels_home(hashes: np.ndarray, owners: np.ndarray, buckets: int) -> Batches:
+    """Known repeats need no more counting, so they are dealt by document, where they cannot pile up."""
+    mixed = (owners[:, 0] ^ owners[:, 1]).view(np.uint64) * HASH_BASE
+    return _parcels(hashes, owners, _bucket_of(mixed, buckets), settled=True)
+
+
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return (hashes >> 32).astype(np.int64) * buckets >> 32
 
 
-def _find_repeats(batches: Batches) -> Batches:
-    """Count each bucket, and list per document the hashes that it repeats."""
+def _each_bucket(batches: Batches) -> Iterator[list[dict]]:
     parcels = (parcel for batch in batches for parcel in batch.to_pylist())
-    for _, bucket in groupby(parcels, itemgetter("bucket")):
-        unsettled = []
-        for parcel in bucket:
-            if parcel["settled"]:
-                yield _by_owner(*_unpack(parcel))
-            else:
-                unsettled.append(parcel)
-        if unsettled:
-            yield from _repeats_among(unsettled)
-
-
-def _repeats_among(parcels: list[dict]) -> Iterator[pa.RecordBatch]:
-    all_hashes = np.frombuffer(b"".join(parcel["hashes"] for parcel in parcels), np.int64)
-    _, repeated = _count(all_hashes, np.concatenate([_unpack(parcel)[1][0].copy() for parcel in parcels]))
-    for parcel in parcels:
-        own, repeated = np.split(repeated, [len(parcel["hashes"]) // 8])
-        if own.any():
-            hashes, owners = _unpack(parcel)
-            yield _by_owner(hashes[own], owners[:, own])
-
-
-def _by_owner(hashes: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
-    starts = np.flatnonzero(np.append(True, (owners[:, 1:] != owners[:, :-1]).any(axis=0)))
-    lists = pa.ListArray.from_arrays(np.append(starts, len(hashes)).astype(np.int32), hashes)
-    return pa.record_batch({"id": owners[0, starts], "text_hash": owners[1, starts], "hashes": lists})
+    return (list(bucket) for _, bucket in groupby(parcels, itemgetter("bucket")))
+
+
+def _unpack(parcels: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    steps = (pa.decompress(parcel["owners"], 2 * len(parcel["hashes"]), "zstd") for parcel in parcels)
+    owners = np.concatenate([np.frombuffer(step, np.int64).reshape(2, -1).cumsum(axis=1).T for step in steps])
+    return np.frombuffer(b"".join(parcel["hashes"] for parcel in parcels), np.int64), owners
+
+
+def _settle(batches: Batches, buckets: int) -> Batches:
+    """Count each bucket, and address its repeats to their documents."""
+    for parcels in _each_bucket(batches):
+        if settled := [parcel for parcel in parcels if parcel["settled"]]:
+            yield from _parcels_home(*_unpack(settled), buckets)
+        if unsettled := [parcel for parcel in parcels if not parcel["settled"]]:
+            hashes, owners = _unpack(unsettled)
+            _, repeated = _count(hashes, owners[:, 0])
+            yield from _parcels_home(hashes[repeated], owners[repeated], buckets)
+
+
+def _by_owner(batches: Batches) -> Batches:
+    """One row per document that repeats anything, with the hashes of those windows."""
+    for parcels in _each_bucket(batches):
+        hashes, owners = _unpack(parcels)
+        order = np.lexsort(owners.T)
+        hashes, owners = hashes[order], owners[order]
+        starts = np.flatnonzero(np.append(True, (owners[1:] != owners[:-1]).any(axis=1)))
+        lists = pa.ListArray.from_arrays(np.append(starts, len(hashes)).astype(np.int32), hashes)
+        yield pa.record_batch({"id": owners[starts, 0], "text_hash": owners[starts, 1], "hashes": lists})
 
 
 def _cut(text: bytes, repeated: pa.ListScalar, window: int) -> dict:
