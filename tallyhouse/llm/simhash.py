@@ -113,7 +113,8 @@ def spanning_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, max_bu
         entries = stage(_keyed(lookup(entries, finer, ["mask", "key"]), F.col("finer")).distinct())
     for level in settled:
         entries = entries.unionByName(level)
-    buckets = entries.repartition("mask", "key").sortWithinPartitions("key", "mask")
+    # The order is total, so that a task that is run again emits the same forest.
+    buckets = entries.repartition("mask", "key").sortWithinPartitions("key", "mask", "fingerprint")
     return map_batches(buckets, _verify_buckets, "high bigint, low bigint", max_distance=max_distance).distinct()
 
 
