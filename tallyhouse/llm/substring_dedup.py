@@ -3,15 +3,18 @@
 Every window of a fixed number of words gets a Rabin-Karp hash. Spark brings equal hashes together and finds the first
 document of each. The windows that a later document repeats are sent back to it and merged into maximal spans.
 
-There is a window for nearly every word, so they travel in packed arrays of about nine bytes each, not as rows. A chunk
-of documents is counted by itself first and sends on one occurrence per hash, so a passage that is everywhere loads no
-task. Windows count as equal if their 64-bit hashes and their buckets agree. The bucket comes from a second hash, and
-holds a bounded number of windows, so the chance of a false match stays near 1e-13 per window at any corpus size.
+There is a window for nearly every word, so they travel in packed parcels, at about nine bytes each, and not as rows.
+Parcels stay large because a task addresses at most ``FAN_OUT`` buckets: on a corpus with more, windows reach their
+bucket in several hops, each of which settles more of its digits. Every task counts the windows that it holds and sends
+only the first occurrence of a hash on to its bucket, so a passage that is everywhere loads no task.
+
+Windows count as equal if their 64-bit hashes meet in a task. The bucket comes from a second hash and holds a bounded
+number of windows, so the chance of a false match stays near 1e-13 per window at any corpus size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tallyhouse.llm.documents import LAST_ID, ROW_KEY, row_key, unpacked, whole_row
-from tallyhouse.llm.tasks import Batches, chunks, map_batches
+from tallyhouse.llm.tasks import Batches, chunks, map_batches, on_all_cores
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.sizes import task_count
 from tallyhouse.plans.staging import stage
@@ -31,32 +34,36 @@ from tallyhouse.plans.staging import stage
 WINDOW_WORDS = 50
 CHUNK_BYTES = 4 << 20
 TEXT_BYTES_PER_BUCKET = 12 << 20
+FAN_OUT = 4096
+# Beyond this, a task takes several buckets, one after the other.
+MAX_TASKS = 100_000
 # Odd multipliers of the two polynomial hashes modulo 2^64.
 HASH_BASE = 0x9E3779B97F4A7C15
 BUCKET_BASE = 0xD1B54A32D192ED03
 
-_PARCELS = "bucket int, settled boolean, hashes binary, owners binary"
+# In a task, windows are the columns of a matrix with these rows. A known repeat has no bucket left to reach.
+_HASH, _ID, _TEXT_HASH, _TARGET = range(4)
+_REPEAT = -1
+_PARCELS = "bucket int, hashes binary, labels binary"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _CUT = pa.struct({"text": pa.string(), "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))})
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, fan_out: int = FAN_OUT) -> DataFrame:
     """Cut from ``text`` each word in a ``window`` of words that also occurs in a document with a smaller ``doc_id``.
 
     Adds ``removed_spans``, as half-open ranges of word positions in the original text, and ``n_removed``. Windows are
     judged on the input, and white space outside the cuts stays as it is. Every row is returned. Null, empty and short
     texts are unchanged. Rows that share an id remove nothing from each other, and a missing id is larger than any.
     """
-    if window < 1:
-        raise ValueError("A window needs at least one word.")
+    if window < 1 or fan_out < 2:
+        raise ValueError("A window needs at least one word, and the fan-out must be at least two.")
     keyed = _with_cheap_keys(docs)
     text_bytes = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(task_count(docs), -(-text_bytes // TEXT_BYTES_PER_BUCKET))
 
     texts = keyed.select(*ROW_KEY, F.col("doc.text").cast("binary").alias("text")).where("text IS NOT NULL")
-    parcels = map_batches(texts, _pack_windows, _PARCELS, window=window, buckets=buckets)
-    settled = map_batches(_by_bucket(parcels, buckets), _settle, _PARCELS, buckets=buckets)
-    repeats = map_batches(_by_bucket(settled, buckets), _by_owner, "id bigint, text_hash bigint, hashes array<bigint>")
+    repeats = _repeated_windows(texts, window, buckets, fan_out)
 
     @F.arrow_udf(f"text string, spans {_SPANS}")
     def cut(texts: pa.Array, hashes: pa.Array) -> pa.Array:
@@ -83,8 +90,26 @@ def _with_cheap_keys(docs: DataFrame) -> DataFrame:
     )
 
 
-def _by_bucket(parcels: DataFrame, buckets: int) -> DataFrame:
-    return parcels.repartitionById(buckets, "bucket").sortWithinPartitions("bucket")
+def _repeated_windows(texts: DataFrame, window: int, buckets: int, fan_out: int) -> DataFrame:
+    """The key of each text that repeats an earlier one's windows, with their ``hashes``."""
+    strides = [1]
+    while strides[0] * fan_out < buckets:
+        strides.insert(0, strides[0] * fan_out)
+    buckets += -buckets % strides[0]
+
+    def hop(parcels: DataFrame, function: Callable[..., Batches], schema: str = _PARCELS, **settings: int) -> DataFrame:
+        dealt = parcels.repartitionById(min(buckets, MAX_TASKS), "bucket").sortWithinPartitions("bucket")
+        return map_batches(dealt, function, schema, **settings)
+
+    # What a chunk settles depends on which texts it holds, so a task that is run again must see them in the same order.
+    ordered = on_all_cores(texts).sortWithinPartitions(*ROW_KEY)
+    parcels = map_batches(ordered, _hash_windows, _PARCELS, window=window, buckets=buckets, stride=strides[0])
+    for stride in strides[1:]:
+        parcels = hop(parcels, _count_on_the_way, stride=stride)
+    parcels = hop(parcels, _count_and_turn_home, buckets=buckets, stride=strides[0])
+    for stride in strides[1:]:
+        parcels = hop(parcels, _pass_on, stride=stride)
+    return hop(parcels, _list_by_text, "id bigint, text_hash bigint, hashes array<bigint>")
 
 
 def _word_hashes(text: bytes) -> np.ndarray:
@@ -99,92 +124,89 @@ def rolling_hashes(values: np.ndarray, window: int, base: int) -> np.ndarray:
     return (prefix[window:] - prefix[:count]) * np.cumprod(np.full(count, pow(base, -1, 2**64), np.uint64))
 
 
-def _pack_windows(batches: Batches, window: int, buckets: int) -> Batches:
-    """Hash a chunk's windows into one parcel per bucket. Repeats within the chunk are settled at once."""
+def _hash_windows(batches: Batches, window: int, buckets: int, stride: int) -> Batches:
     for chunk in chunks(batches, "text", CHUNK_BYTES):
-        keys = np.stack([chunk[name].to_numpy() for name in ROW_KEY], axis=1)
-        keys, rows = np.unique(keys, axis=0, return_index=True)
+        keys, rows = np.unique([chunk[name].to_numpy() for name in ROW_KEY], axis=1, return_index=True)
         texts = [_word_hashes(text) for text in chunk["text"].take(rows).to_pylist()]
         values, doc_of_word = np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(text) for text in texts])
-        hashes = rolling_hashes(values, window, HASH_BASE)
-        inside = np.flatnonzero(doc_of_word[: len(hashes)] == doc_of_word[window - 1 :])
-        hashes, doc = hashes[inside], doc_of_word[inside]
-        bucket = _bucket_of(rolling_hashes(values, window, BUCKET_BASE)[inside], buckets)
+        hashes = rolling_hashes(values, window, HASH_BASE).view(np.int64)
+        starts = np.flatnonzero(doc_of_word[: len(hashes)] == doc_of_word[window - 1 :])
+        # A text needs to ask only once about a window that it holds several times.
+        starts = starts[~pd.Index(hashes[starts] + doc_of_word[starts]).duplicated()]
+        targets = _bucket_of(rolling_hashes(values, window, BUCKET_BASE)[starts], buckets)
+        windows = np.vstack([hashes[starts], keys[:, doc_of_word[starts]], targets])
+        yield from _parcels(_mark_repeats(windows), _home_of(keys, buckets)[0], stride)
 
-        codes, settled = _count(hashes, keys[doc, 0])
-        first_in_doc = ~pd.Index(codes * len(keys) + doc).duplicated()
-        unsettled, settled = first_in_doc & ~settled, first_in_doc & settled
-        yield from _parcels(hashes[unsettled], keys[doc[unsettled]], bucket[unsettled], settled=False)
-        yield from _parcels_home(hashes[settled], keys[doc[settled]], buckets)
 
-
-def _count(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number the distinct hashes, and mark the windows whose hash also occurs under a smaller id."""
-    codes, distinct = pd.factorize(hashes)
-    first_id = np.full(len(distinct), LAST_ID)
-    np.minimum.at(first_id, codes, ids)
-    return codes, ids > first_id[codes]
+def _count_on_the_way(batches: Batches, stride: int) -> Batches:
+    for bucket, windows in _each_bucket(batches):
+        yield from _parcels(_mark_repeats(windows), bucket, stride)
 
 
-def _parcels(hashes: np.ndarray, owners: np.ndarray, bucket: np.ndarray, settled: bool) -> Batches:
-    if not len(bucket):
-        return
-    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max())), kind="stable")
-    starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-    parts = np.split(order, starts[1:])
-    # Neighbouring owners are close, so the differences between them are small numbers that compress well.
-    steps = (np.diff(owners[part], axis=0, prepend=0).tobytes(order="F") for part in parts)
-    yield pa.record_batch(
-        {
-            "bucket": bucket[order[starts]].astype(np.int32),
-            "settled": [settled] * len(parts),
-            "hashes": [hashes[part].tobytes() for part in parts],
-            "owners": [pa.compress(step, "zstd", asbytes=True) for step in steps],
-        }
-    )
+def _count_and_turn_home(batches: Batches, buckets: int, stride: int) -> Batches:
+    for bucket, windows in _each_bucket(batches):
+        repeats = windows[:, _mark_repeats(windows)[_TARGET] == _REPEAT]
+        repeats[_TARGET] = _home_of(repeats[[_ID, _TEXT_HASH]], buckets)
+        yield from _parcels(repeats, bucket, stride)
 
 
-def _parcels_home(hashes: np.ndarray, owners: np.ndarray, buckets: int) -> Batches:
-    """Known repeats need no more counting, so they are dealt by document, where they cannot pile up."""
-    mixed = (owners[:, 0] ^ owners[:, 1]).view(np.uint64) * HASH_BASE
-    return _parcels(hashes, owners, _bucket_of(mixed, buckets), settled=True)
+def _pass_on(batches: Batches, stride: int) -> Batches:
+    for bucket, windows in _each_bucket(batches):
+        yield from _parcels(windows, bucket, stride)
 
 
-def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    return (hashes >> 32).astype(np.int64) * buckets >> 32
+def _list_by_text(batches: Batches) -> Batches:
+    for _, windows in _each_bucket(batches):
+        hashes, ids, text_hashes, _ = windows[:, np.lexsort(windows[[_ID, _TEXT_HASH]])]
+        starts = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (text_hashes[1:] != text_hashes[:-1])))
+        lists = pa.ListArray.from_arrays(np.append(starts, len(hashes)).astype(np.int32), hashes)
+        yield pa.record_batch({"id": ids[starts], "text_hash": text_hashes[starts], "hashes": lists})
 
 
-def _each_bucket(batches: Batches) -> Iterator[list[dict]]:
-    parcels = (parcel for batch in batches for parcel in batch.to_pylist())
-    return (list(bucket) for _, bucket in groupby(parcels, itemgetter("bucket")))
+def _mark_repeats(windows: np.ndarray) -> np.ndarray:
+    """Mark, in place, the windows whose hash also occurs here under a smaller id."""
+    codes, distinct = pd.factorize(windows[_HASH])
+    first_id = np.full(len(distinct), LAST_ID)
+    np.minimum.at(first_id, codes, windows[_ID])
+    windows[_TARGET, windows[_ID] > first_id[codes]] = _REPEAT
+    return windows
 
 
-def _unpack(parcels: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-    steps = (pa.decompress(parcel["owners"], 2 * len(parcel["hashes"]), "zstd") for parcel in parcels)
-    owners = np.concatenate([np.frombuffer(step, np.int64).reshape(2, -1).cumsum(axis=1).T for step in steps])
-    return np.frombuffer(b"".join(parcel["hashes"] for parcel in parcels), np.int64), owners
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return (hashes >> 32).astype(np.int64) * buckets >> 32
 
 
-def _settle(batches: Batches, buckets: int) -> Batches:
-    """Count each bucket, and address its repeats to their documents."""
-    for parcels in _each_bucket(batches):
-        if settled := [parcel for parcel in parcels if parcel["settled"]]:
-            yield from _parcels_home(*_unpack(settled), buckets)
-        if unsettled := [parcel for parcel in parcels if not parcel["settled"]]:
-            hashes, owners = _unpack(unsettled)
-            _, repeated = _count(hashes, owners[:, 0])
-            yield from _parcels_home(hashes[repeated], owners[repeated], buckets)
+def _home_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return _bucket_of((keys[0] ^ keys[1]).view(np.uint64) * HASH_BASE, buckets)
 
 
-def _by_owner(batches: Batches) -> Batches:
-    """One row per document that repeats anything, with the hashes of those windows."""
-    for parcels in _each_bucket(batches):
-        hashes, owners = _unpack(parcels)
-        order = np.lexsort(owners.T)
-        hashes, owners = hashes[order], owners[order]
-        starts = np.flatnonzero(np.append(True, (owners[1:] != owners[:-1]).any(axis=1)))
-        lists = pa.ListArray.from_arrays(np.append(starts, len(hashes)).astype(np.int32), hashes)
-        yield pa.record_batch({"id": owners[starts, 0], "text_hash": owners[starts, 1], "hashes": lists})
+def _parcels(windows: np.ndarray, sender: int, stride: int) -> Batches:
+    """Address each window to the run of ``stride`` buckets that holds its target; known repeats stay where they are."""
+    targets = windows[_TARGET]
+    if not len(targets):
+        return
+    bucket = np.where(targets == _REPEAT, sender, targets // stride * stride + sender % stride)
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max())), kind="stable")
+    starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    hashes, labels = [], []
+    for part in np.split(order, starts[1:]):
+        parcel = windows.take(part, axis=1)
+        hashes.append(parcel[_HASH].tobytes())
+        # Neighbours have much the same key and target, so the differences are small numbers that compress well.
+        labels.append(pa.compress(np.diff(parcel[_ID:], prepend=0).tobytes(), "zstd", asbytes=True))
+    yield pa.record_batch({"bucket": bucket[order[starts]].astype(np.int32), "hashes": hashes, "labels": labels})
+
+
+def _each_bucket(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
+    for bucket, group in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("bucket")):
+        parcels = list(group)
+        ends = np.cumsum([len(parcel["hashes"]) // 8 for parcel in parcels])
+        windows = np.empty((4, ends[-1]), np.int64)
+        for parcel, part in zip(parcels, np.split(windows, ends, axis=1)):
+            part[_HASH] = np.frombuffer(parcel["hashes"], np.int64)
+            steps = np.frombuffer(pa.decompress(parcel["labels"], part[_ID:].nbytes, "zstd"), np.int64)
+            part[_ID:] = steps.reshape(3, -1).cumsum(axis=1)
+        yield bucket, windows
 
 
 def _cut(text: bytes, repeated: pa.ListScalar, window: int) -> dict:

@@ -30,11 +30,11 @@ def test_odd_documents(odd_docs, odd_rows, in_small_batches):
     assert keeps_clashing_columns(cleaned)
 
 
-@pytest.mark.parametrize("size", [1, 6])
-def test_many_overlapping_repeats(spark, size):
+@pytest.mark.parametrize(("size", "fan_out"), [(1, 4096), (6, 4096), (6, 3), (5, 2)])
+def test_many_overlapping_repeats_in_one_hop_or_several(spark, size, fan_out):
     choose = random.Random(size)
     rows = [(choose.randrange(90), " ".join(choose.choices("abcd", k=choose.randrange(40))), None) for _ in range(120)]
-    cleaned = remove_repeated_passages(spark.createDataFrame(rows, DOCUMENTS), size)
+    cleaned = remove_repeated_passages(spark.createDataFrame(rows, DOCUMENTS), size, fan_out)
     assert outcome(cleaned) == bag(plain_removal(rows, size))
 
 
