@@ -7,13 +7,14 @@ it. Pieces that want the same gap are served by rank, the later ones getting the
 The sweep is distributed. Each range of the sort only counts how deep the stack is at each of its entries, and one
 number per range makes these depths global. A piece then belongs with the gap that came just before it at its own depth.
 The gaps are updated, and the next round places what is left. A sequence is opened only when a lower bound proves that
-the waiting pieces cannot do without it.
+the waiting pieces cannot do without it. In the first rounds, a piece passes up a gap in which it would leave a sliver
+that hardly any other piece could fill; two smaller ones usually fit there better.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,10 @@ from tallyhouse.plans.staging import checkpoint, stage
 
 CAPACITY = 2048
 ENTRIES_PER_TASK = 500_000
+CHOOSY_ROUNDS = 4
+# A sliver has at least this many tokens, and is shorter than all but this share of the waiting pieces.
+MIN_SLIVER = 3
+SLIVER_QUANTILE = 0.1
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -96,7 +101,7 @@ def best_fit(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         )
     )
     placed, opened = [state.limit(0)], 0
-    while True:
+    for round_no in count():
         waiting_sizes, gap_sizes = _census(state, capacity)
         if not waiting_sizes.any():
             break
@@ -108,7 +113,9 @@ def best_fit(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         slots = _slots(gaps.union(empty.select("id", F.lit(capacity))), largest)
         waiting = state.where("sequence_id IS NULL").selectExpr("doc", "size", "is_gap", "xxhash64(doc) AS rank")
         entries = waiting.unionByName(slots, allowMissingColumns=True).coalesce(tasks)
-        state = checkpoint(_update(_match(_sweep(entries, tasks)), capacity)).coalesce(tasks)
+        usable = int(np.searchsorted(np.cumsum(waiting_sizes), SLIVER_QUANTILE * waiting_sizes.sum()))
+        matched = _match(_sweep(entries, tasks), capacity, usable if round_no < CHOOSY_ROUNDS else 0)
+        state = checkpoint(_update(matched, capacity)).coalesce(tasks)
         placed.append(state.where("offset IS NOT NULL"))
         opened += new
     return unpacked(reduce(DataFrame.unionByName, placed), sequence_id=F.col("sequence_id"), offset=F.col("offset"))
@@ -118,8 +125,8 @@ def _census(state: DataFrame, capacity: int) -> np.ndarray:
     """How many waiting pieces, and how many gaps, there are of each size: at most ``2 * capacity`` numbers."""
     size = F.when(F.col("size").between(1, capacity), F.col("size")).otherwise(0)
     counts = np.zeros((2, capacity + 1), np.int64)
-    for is_gap, found, count in state.where("offset IS NULL").groupBy("is_gap", size).count().collect():
-        counts[int(is_gap), found] = count
+    for is_gap, found, entries in state.where("offset IS NULL").groupBy("is_gap", size).count().collect():
+        counts[int(is_gap), found] = entries
     if counts[0, 0]:
         raise ValueError(f"{counts[0, 0]} pieces have a length that is not from 1 to {capacity}.")
     return counts
@@ -169,14 +176,19 @@ def _count_depths(batches: Batches) -> Batches:
         yield batch.append_column("depth", pa.array(heights + ~is_gap))
 
 
-def _match(swept: DataFrame) -> DataFrame:
-    """Give each piece the sequence of its successor. A depth has at most one gap and one piece of each size."""
+def _match(swept: DataFrame, capacity: int, usable: int) -> DataFrame:
+    """Give each piece the sequence of its successor, unless that would leave a sliver shorter than ``usable``.
+
+    A depth has at most one gap and one piece of each size, so its window is small.
+    """
     same_depth = Window.partitionBy("depth").orderBy(F.desc("size"), F.desc("is_gap"))
-    own_or_popped = [
-        F.when(F.col("is_gap"), F.col(name)).otherwise(F.lag(name).over(same_depth)).alias(name)
-        for name in ("sequence_id", "free")
-    ]
-    return swept.select("doc", "size", "is_gap", "depth", *own_or_popped)
+    leaves_sliver = f"top.free < {capacity} AND top.free - size BETWEEN {MIN_SLIVER} AND {usable - 1}"
+    return (
+        swept.withColumn("own", F.struct("sequence_id", "free"))
+        .withColumn("top", F.lag("own").over(same_depth))
+        .selectExpr("doc", "size", "is_gap", "depth", f"if(is_gap, own, if({leaves_sliver}, NULL, top)) AS sequence")
+        .select("doc", "size", "is_gap", "depth", "sequence.*")
+    )
 
 
 def _update(matched: DataFrame, capacity: int) -> DataFrame:
