@@ -14,6 +14,7 @@ from tallyhouse.operators.keys import assign_keys, get_or_create
 from tallyhouse.operators.merge import insert_ignore
 from tallyhouse.operators.ordering import number_rows, number_within, rank_within, running_sums, top_k, with_previous
 from tallyhouse.operators.spelling import lowest_within_one_edit
+from tallyhouse.plans import sizes
 from tallyhouse.plans.skew import hot_key_test
 from tests import plain
 from tests.compare import assert_same_rows, tuples
@@ -66,7 +67,8 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, how):
     assert_same_rows(lookup(skewed, target, "team", how), skewed.join(target, "team", how))
 
 
-def test_lookup_spreads_a_hot_key(spark, configure):
+def test_lookup_spreads_a_hot_key(spark, configure, monkeypatch):
+    monkeypatch.setattr(sizes, "TINY_BYTES", -1)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     rows = spark.range(120_000).selectExpr("id", "if(id % 2 = 0, 7, id % 1000) AS key")
     joined = lookup(rows, spark.range(1000).toDF("key"), "key")
@@ -74,6 +76,16 @@ def test_lookup_spreads_a_hot_key(spark, configure):
     assert sum(per_task) == 120_000 and max(per_task) < 30_000
 
 
+def test_lookup_spreads_rows_by_their_id_alone(spark, as_if_large):
+    def tasks_with(points: str) -> dict:
+        rows = spark.range(400).selectExpr("id", "7L AS key", f"{points} AS points").checkpoint()
+        joined = lookup(rows, spark.range(9).toDF("key"), "key", row_id="id")
+        return dict(joined.select("id", F.spark_partition_id()).collect())
+
+    tasks = tasks_with("1")
+    assert tasks == tasks_with("id % 5") and max(Counter(tasks.values()).values()) < 120
+
+
 def test_any_number_of_hot_keys_is_found(spark, configure, as_if_large):
     configure({"spark.sql.shuffle.partitions": "200"})
     rows = spark.range(30_000).selectExpr("id % 300 AS key")
@@ -164,8 +176,8 @@ def test_long_texts_are_compared_to_their_end(spark):
 
 def random_baskets() -> set[tuple[int, int]]:
     dice = random.Random(3)
-    sizes = [40, 25, 12, 12, 9, 7] + [dice.randint(1, 5) for _ in range(60)]
-    items = {(basket, item) for basket, size in enumerate(sizes) for item in dice.sample(range(-5, 40), size)}
+    lengths = [40, 25, 12, 12, 9, 7] + [dice.randint(1, 5) for _ in range(60)]
+    items = {(basket, item) for basket, size in enumerate(lengths) for item in dice.sample(range(-5, 40), size)}
     return items | {(basket, item) for basket in range(3, 60, 7) for item in (-2, 9, 10, 11, 30)}
 
 
