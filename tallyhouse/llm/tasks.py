@@ -70,6 +70,8 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Batche
     for batch in batches:
         for start, end in cuts(pc.binary_length(batch[column]).fill_null(0).to_numpy(), limit):
             yield batch.slice(start, end - start)
+            # Workers outlive their tasks, and Arrow would otherwise hold on to the most that it ever needed.
+            pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
