@@ -22,6 +22,7 @@ from tallyhouse.llm.documents import ROW_KEY, row_key, text_or_empty, whole_row
 from tallyhouse.llm.tasks import Batches, chunks, map_batches, on_all_cores
 from tallyhouse.operators.components import contract_to_stars, lowest_reachable
 from tallyhouse.operators.joins import lookup
+from tallyhouse.plans.sizes import spread
 from tallyhouse.plans.staging import stage
 
 SHINGLE_WORDS = 3
@@ -101,7 +102,7 @@ def spanning_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, max_bu
     if not 0 <= max_distance <= 16 or max_bucket < 2**max_distance:
         raise ValueError("max_distance must be from 0 to 16, and max_bucket at least 2 ** max_distance.")
     masks = [_signed(sum(chosen)) for chosen in combinations(_blocks(0, max_distance + KEY_BLOCKS), KEY_BLOCKS)]
-    entries = _keyed(distinct, F.array(*(F.lit(mask).cast("bigint") for mask in masks)))
+    entries = _keyed(spread(distinct, "fingerprint"), F.array(*(F.lit(mask).cast("bigint") for mask in masks)))
     settled = []
     while True:
         crowded = stage(entries.groupBy("mask", "key").count().where(F.col("count") > max_bucket).drop("count"))
