@@ -110,7 +110,8 @@ def best_fit(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         smallest, largest = np.flatnonzero(waiting_sizes)[[0, -1]].tolist()
         empty = spark.range(opened, opened + new, 1, new // ENTRIES_PER_TASK + 1)
         gaps = state.where(f"is_gap AND size >= {smallest}").selectExpr("sequence_id", "size AS free")
-        slots = _slots(gaps.union(empty.select("id", F.lit(capacity))), largest)
+        most_slots = slots_per_gap(int(waiting_sizes.sum()), gap_sizes, new, largest)
+        slots = _slots(gaps.union(empty.select("id", F.lit(capacity))), largest, most_slots)
         waiting = state.where("sequence_id IS NULL").selectExpr("doc", "size", "is_gap", "xxhash64(doc) AS rank")
         entries = waiting.unionByName(slots, allowMissingColumns=True).coalesce(tasks)
         usable = int(np.searchsorted(np.cumsum(waiting_sizes), SLIVER_QUANTILE * waiting_sizes.sum()))
@@ -145,9 +146,17 @@ def sequences_needed(waiting: np.ndarray, gaps: np.ndarray) -> int:
     return int(needed)
 
 
-def _slots(gaps: DataFrame, largest: int) -> DataFrame:
+def slots_per_gap(pieces: int, gaps: np.ndarray, new: int, largest: int) -> int:
+    """The fewest slots per gap that give every piece one, so that a few short pieces do not shred all wide gaps."""
+    holds = np.arange(len(gaps)) // largest
+    enough = (most for most in range(1, holds[-1]) if gaps @ np.minimum(holds, most) + new * most >= pieces)
+    return next(enough, int(holds[-1]))
+
+
+def _slots(gaps: DataFrame, largest: int, most: int) -> DataFrame:
     """Offer a gap that holds the largest waiting piece several times as that many slots, to fill it in few rounds."""
-    return gaps.selectExpr("*", f"explode(sequence(1, greatest(1, free div {largest}))) AS slot").selectExpr(
+    slot_count = f"greatest(1, least(free div {largest}, {most}))"
+    return gaps.selectExpr("*", f"explode(sequence(1, {slot_count})) AS slot").selectExpr(
         f"if(slot > 1, {largest}, least(free, {largest} + free % {largest})) AS size",
         "true AS is_gap",
         "sequence_id AS rank",

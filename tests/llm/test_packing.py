@@ -57,6 +57,11 @@ def test_each_piece_takes_the_tightest_gap(spark):
     assert count_valid_sequences(packed.collect(), 10) == 4 and keeps_clashing_columns(packed)
 
 
+def test_gaps_are_cut_into_no_more_slots_than_the_pieces_need():
+    wide_gaps = np.bincount([1000] * 50, minlength=2049)
+    assert [packing.slots_per_gap(pieces, wide_gaps, 0, 1) for pieces in (3, 51, 10**6)] == [1, 2, 2048]
+
+
 def test_the_packing_does_not_depend_on_the_ranges(spark, configure):
     pieces = spark.range(300).selectExpr("id % 200 AS number", "pmod(hash(id % 200), 20) + 1 AS length")
     in_one_range = bag(packing.best_fit(pieces, 20))
