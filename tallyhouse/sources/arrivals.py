@@ -28,7 +28,7 @@ def in_new_files(store: Store, table: Table, journal: Table) -> tuple[DataFrame,
     if not store.has_written(journal):
         return rows, files
     files = checkpoint(store.unseen(files, journal, journal.columns))
-    # Spark holds the list of the files that it reads on the driver in any case.
+    # This list is no longer than the one that Spark keeps of the files of any scan.
     if not (paths := [_literal(file.path) for file in files.select("path").collect()]):
         return table.empty(spark), files
     return spark.read.schema(table.schema).parquet(*paths), files
