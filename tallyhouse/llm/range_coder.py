@@ -22,7 +22,7 @@ MAX_ID = 2**20 - 1
 LANE_LENGTH = 512
 WEIGHT_BITS = 10
 ORDER_2_BITS = 18
-STEPS_PER_REFRESH = 32
+STEPS_PER_REFRESH = 64
 
 _STATES = 32
 _WORD = np.uint64(1 << 32)
@@ -36,12 +36,13 @@ class _Model:
     """
 
     def __init__(self, symbols: int, lanes: int) -> None:
-        self._frequency_bits = max(12, (symbols - 1).bit_length() + 2)
+        # With the weights, the whole scale fits into 32-bit integers.
+        self._frequency_bits = min(max(12, (symbols - 1).bit_length() + 2), MAX_ID.bit_length())
         self.total_bits = np.uint64(self._frequency_bits + WEIGHT_BITS)
         self._counts = np.zeros(symbols, np.int64)
         # For each context of order 1, then of order 2: the guess, shifted left by two bits of confidence.
         self._guesses = np.zeros(symbols + (1 << ORDER_2_BITS), np.int32)
-        self._contexts = np.zeros((2, lanes), np.int64)
+        self._contexts = np.zeros((2, lanes), np.int32)
         self._contexts[1] = symbols
         # A mixing state is the two confidences and, in the lowest bit, whether the guesses agree. For each: how often
         # neither guess, that of order 1, that of order 2, or both were right.
@@ -59,9 +60,10 @@ class _Model:
             self._outcomes += np.bincount(outcomes, minlength=self._outcomes.size).reshape(-1, 4)
             self._recent.clear()
         shares, total = 2 * self._counts + 1, 1 << self._frequency_bits
-        self._frequency = 1 + shares * (total - len(shares)) // shares.sum()
+        self._frequency = (1 + shares * (total - len(shares)) // shares.sum()).astype(np.int32)
         self._frequency[shares.argmax()] += total - self._frequency.sum()
-        self._below = np.cumsum(self._frequency) - self._frequency
+        self._below = np.cumsum(self._frequency, dtype=np.int32) - self._frequency
+        self._order_0 = np.stack([self._below, self._frequency], axis=1)
         self._symbol_at = None
         neither, first, second, both = self._outcomes.T
         hits = np.stack([first, second + both])
@@ -71,7 +73,7 @@ class _Model:
             chance = chance.astype(np.int64) // np.bincount(self._state, minlength=_STATES).clip(1)
             chance[0, 1::2] = 0
             hits = (hits - neither * chance // (total - chance.sum(axis=0)).clip(1)).clip(0)
-        self._weights = hits * ((1 << WEIGHT_BITS) - 1) // self._outcomes.sum(axis=1)
+        self._weights = (hits * ((1 << WEIGHT_BITS) - 1) // self._outcomes.sum(axis=1)).astype(np.int32)
 
     def predict(self) -> None:
         """Look up the guesses and weights for the next step."""
@@ -85,9 +87,10 @@ class _Model:
     def interval(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each lane's symbol starts on the scale, and how wide it is."""
         before, own = self._extra * (self._guess < symbols), self._extra * (self._guess == symbols)
-        start = self._base_weight * self._below.take(symbols) + before[0] + before[1]
-        width = self._base_weight * self._frequency.take(symbols) + own[0] + own[1]
-        return start.view(np.uint64), width.view(np.uint64)
+        below, frequency = self._order_0.take(symbols, axis=0).T
+        start = self._base_weight * below + before[0] + before[1]
+        width = self._base_weight * frequency + own[0] + own[1]
+        return start.astype(np.uint64), width.astype(np.uint64)
 
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
         """The inverse of ``interval``: take the guesses' extra widths out of the scale, and look in that of order 0."""
@@ -108,7 +111,7 @@ class _Model:
         entries += (~right & (self._confidence == 0)) * ((symbols << 2) - entries)
         # Of the lanes that share a context, the last one wins.
         self._guesses.put(self._contexts, entries)
-        pair = (self._contexts[0] * 0x2545F491 + symbols) * 0x9E3779B1
+        pair = (self._contexts[0] * 0x2545F491 + symbols) * 0x61C88647
         self._contexts[1] = len(self._counts) + (pair >> 14 & (1 << ORDER_2_BITS) - 1)
         self._contexts[0] = symbols
         self._steps += 1
@@ -133,12 +136,12 @@ def encode(ids: np.ndarray) -> bytes:
 
     model = _Model(int(occurs.sum()), lanes)
     low, span, carry = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64), np.zeros(lanes, bool)
-    words, written = np.zeros((steps + 2, lanes), np.uint64), np.zeros(lanes, np.int64)
+    emitted = []
 
     def shift_out(which: np.ndarray) -> None:
-        words[written[which], which] = (low[which] >> 32) + carry[which] * _WORD
-        written[which] += 1
-        low[which] <<= 32
+        leaving = low[which]
+        emitted.append((which, (leaving >> 32) + carry[which] * _WORD))
+        low[which] = leaving << 32
         span[which] <<= 32
         carry[which] = False
 
@@ -155,7 +158,11 @@ def encode(ids: np.ndarray) -> bytes:
     for _ in range(2):
         shift_out(np.arange(lanes))
 
-    stream = words.T[np.arange(steps + 2) < written[:, None]]
+    written = np.bincount(np.concatenate([which for which, _ in emitted]))
+    stream, cursor = np.empty(written.sum(), np.uint64), np.cumsum(written) - written
+    for which, words in emitted:
+        stream[cursor[which]] = words
+        cursor[which] += 1
     while len(overflowing := np.flatnonzero(stream >= _WORD)):
         stream[overflowing] -= _WORD
         stream[overflowing - 1] += 1
@@ -179,7 +186,7 @@ def decode(coded: bytes, count: int) -> np.ndarray:
     for step in range(steps):
         model.predict()
         unit = span >> model.total_bits
-        by_step[step] = symbols = model.symbols_at((code // unit).view(np.int64))
+        by_step[step] = symbols = model.symbols_at((code // unit).astype(np.int32))
         start, width = model.interval(symbols)
         code -= unit * start
         span = unit * width

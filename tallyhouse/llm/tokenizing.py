@@ -12,11 +12,10 @@ import os
 import re
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -24,7 +23,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from tallyhouse.llm.tasks import flat_bytes
+from tallyhouse.llm.tasks import binary_array, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
 CHUNK_BYTES = 8 << 20
@@ -98,7 +97,7 @@ class Encoder:
             vocabulary, suffix = self._model.get_vocab(), self._model.model.end_of_word_suffix
             self._ends_piece = np.zeros(max(vocabulary.values()) + 1, bool)
             self._ends_piece[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
-            letters = re.findall(f"[{LETTERS}]", "".join(map(chr, range(ord(max(LETTERS)) + 1))))
+            self._letters = letters = re.sub(f"[^{LETTERS}]", "", "".join(map(chr, range(ord(max(LETTERS)) + 1))))
             spelt = self._tokenizer.pre_tokenizer.pre_tokenize_str
             self._spelling = str.maketrans({letter: spelt(letter.lower())[0][0] for letter in letters} | {" ": " "})
 
@@ -106,9 +105,7 @@ class Encoder:
         """The ids of ``texts``, which are not null, with ``end_id`` after each."""
         if self._wordwise:
             split = pc.ascii_split_whitespace(texts)
-            words = pc.dictionary_encode(split.flatten().cast(pa.binary()))
-            packed = self._look_up(words.dictionary)
-            data, offsets = flat_bytes(pa.array(packed, pa.large_binary()).take(words.indices))
+            data, offsets = flat_bytes(self._look_up(split.flatten().cast(pa.binary())))
             offsets = offsets[split.offsets.to_numpy()]
         else:
             packed = [self._by_all_steps(text) for text in texts.cast(pa.binary()).to_pylist()]
@@ -116,36 +113,55 @@ class Encoder:
         bounds = offsets // ID_TYPE.itemsize
         return Encoded(np.insert(data.view(ID_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds)))
 
-    def _look_up(self, distinct: pa.Array) -> np.ndarray:
-        known, words = self._known, distinct.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(known.get, words), object, len(words))
-        missing = np.flatnonzero(pd.isna(packed))
-        new = distinct.take(missing)
-        is_plain = pc.match_substring_regex(new.view(pa.string()), f"^[{LETTERS}]+[{SIGNS}]*$").to_numpy(False)
-        packed[missing[is_plain]] = np.fromiter(self._by_model(new.filter(is_plain).view(pa.string())), object)
-        packed[missing[~is_plain]] = np.fromiter(map(self._by_all_steps, words[missing[~is_plain]]), object)
-
-        missing = missing[pc.binary_length(new).to_numpy() <= MAX_CACHED_BYTES]
-        # Common words turn up early, so the newest entries are the ones that make room.
-        for _ in range(min(len(known) + len(missing) - MAX_CACHED_WORDS, len(known))):
-            known.popitem()
-        known.update(zip(words[missing], packed[missing]))
-        return packed
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, packed into bytes."""
+        known, coded = self._known, pc.dictionary_encode(words)
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        packed = pa.array(map(known.get, distinct), pa.large_binary(), size=len(distinct))
+        if packed.null_count:
+            is_new = packed.is_null()
+            new = coded.dictionary.filter(is_new)
+            learnt = self._encode_words(new.view(pa.string()))
+            packed = pc.replace_with_mask(packed, is_new, learnt)
+            # Common words turn up early, so the newest entries are the ones that make room.
+            for _ in range(min(len(known) + len(new) - MAX_CACHED_WORDS, len(known))):
+                known.popitem()
+            is_short = pc.binary_length(new).to_numpy() <= MAX_CACHED_BYTES
+            known.update(zip(distinct[is_new.to_numpy(False)][is_short], learnt.to_numpy(False)[is_short]))
+        return packed.take(coded.indices)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A plain word with capitals or signs is put together from its bare form and its signs, which may be known."""
+        is_plain = pc.match_substring_regex(words, f"^[{LETTERS}]+[{SIGNS}]*$")
+        plain = words.filter(is_plain)
+        stems = pc.utf8_lower(pc.ascii_rtrim(plain, SIGNS))
+        is_bare = pc.equal(plain, stems)
+        is_dressed = pc.invert(is_bare)
+        signs = pc.utf8_ltrim(plain.filter(is_dressed), self._letters)
+        parts = [self._look_up(part.cast(pa.binary())) for part in (stems.filter(is_dressed), signs)]
+        dressed = pc.binary_join_element_wise(*parts, pa.scalar(b"", pa.large_binary()))
+        others = map(self._by_all_steps, words.filter(pc.invert(is_plain)).view(pa.binary()).to_pylist())
+        plain_ids = _interleave(is_bare, self._by_model(plain.filter(is_bare)), dressed)
+        return _interleave(is_plain, plain_ids, pa.array(list(others), pa.large_binary()))
 
     def _by_all_steps(self, text: bytes) -> bytes:
         (found,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
         return np.array(found.ids, ID_TYPE).tobytes()
 
-    def _by_model(self, plain: pa.Array) -> list[bytes]:
+    def _by_model(self, bare: pa.Array) -> pa.Array:
         """Many words in one call, straight to the model, cost a third as much. Its word-end tokens part them again."""
-        pieces = pc.replace_substring_regex(plain, f"[{SIGNS}]+", r" \0")
-        words = pieces.to_numpy(zero_copy_only=False)
+        words = bare.to_numpy(zero_copy_only=False)
         lines = [" ".join(words[at : at + WORDS_PER_CALL]) for at in range(0, len(words), WORDS_PER_CALL)]
         found = self._model.encode_batch_fast([line.translate(self._spelling) for line in lines])
         ids = np.fromiter(chain.from_iterable(line.ids for line in found), ID_TYPE)
-        last_pieces = np.cumsum(pc.count_substring(pieces, " ").to_numpy() + 1) - 1
-        ends, data = (np.flatnonzero(self._ends_piece[ids])[last_pieces] + 1) * ID_TYPE.itemsize, ids.tobytes()
-        return [data[start:end] for start, end in pairwise([0, *ends.tolist()])]
+        return binary_array(ids, np.append(0, np.flatnonzero(self._ends_piece[ids]) + 1)).cast(pa.large_binary())
+
+
+def _interleave(is_first: pa.Array, first: pa.Array, second: pa.Array) -> pa.Array:
+    """The inverse of filtering an array by ``is_first`` and by its opposite."""
+    chosen = is_first.to_numpy(zero_copy_only=False)
+    places = np.where(chosen, np.cumsum(chosen), len(first) + np.cumsum(~chosen)) - 1
+    return pa.concat_arrays([first, second]).take(places)
 
 
 def _is_wordwise(definition: dict) -> bool:
