@@ -20,9 +20,9 @@ PACKING_END_ID = 0
 TOKEN_FILE_END_ID = 1
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of the folder."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
