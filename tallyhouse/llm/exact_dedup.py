@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import text_or_empty
-from tallyhouse.llm.tasks import Batches, map_batches
+from tallyhouse.llm.tasks import Batches, in_ranges, map_batches
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.staging import stage
 
 SPLITTER_BYTES = 16
@@ -37,10 +38,11 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}.")
     preferred = F.asc_nulls_last if keep == "smallest" else F.desc_nulls_last
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
+    normalised = map_batches(texts, _normalise, "doc_id bigint, text binary").withColumns(
+        {"head": F.substring("text", 1, SPLITTER_BYTES), "spread": F.xxhash64("text")}
+    )
     ordered = (
-        map_batches(texts, _normalise, "doc_id bigint, text binary")
-        .withColumns({"head": F.substring("text", 1, SPLITTER_BYTES), "spread": F.xxhash64("text")})
-        .repartitionByRange("head", "spread", preferred("doc_id"))
+        in_ranges(normalised, "head", "spread", preferred("doc_id"))
         .sortWithinPartitions("head", "spread", "text", preferred("doc_id"))
         .drop("head")
     )
@@ -60,14 +62,14 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
 
 
 def _stitch(open_runs: DataFrame, keep: str) -> DataFrame:
-    """Give each open run the verdict on all runs of its text. A group has one small entry per batch that it spans."""
+    """Give each open run the verdict on all runs of its text, however many batches these span."""
     preference = "ids[0]" if keep == "smallest" else "~ids[0]"
     entry = f"struct(ids[0] IS NULL, {preference}, run, ids[0] AS first_id)"
     groups = open_runs.groupBy("open_text").agg(
-        F.expr(f"sort_array(collect_list({entry})) AS entries"), F.expr("sum(size(ids)) AS group_size")
+        F.expr(f"min({entry}) AS leader"), F.expr("sum(size(ids)) AS group_size")
     )
-    runs = groups.selectExpr("entries[0].first_id AS keep_id", "group_size", "posexplode(entries.run) AS (turn, run)")
-    return runs.selectExpr("run", "keep_id", "group_size", "turn = 0 AS leads")
+    runs = lookup(open_runs.select("run", "open_text"), groups, "open_text", row_id="run")
+    return runs.selectExpr("run", "leader.first_id AS keep_id", "group_size", "run = leader.run AS leads")
 
 
 def _normalise(batches: Batches) -> Batches:

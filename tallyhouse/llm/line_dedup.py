@@ -31,7 +31,8 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, sketch_bits:
     """
     occurrences = stage(line_occurrences(docs))
     boilerplate = stage(widespread_lines(occurrences, min_sites, sketch_bits))
-    removals = (
+    # Staged, since Spark splits a join on a much repeated row only if neither side comes straight from an aggregation.
+    removals = stage(
         lookup(occurrences, boilerplate, "line_hash", "left_semi", row_id="id, text_hash, place")
         .groupBy(*ROW_KEY)
         .agg(F.collect_set("place").alias("places"))

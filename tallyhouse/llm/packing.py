@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.documents import text_or_empty, unpacked, whole_row
-from tallyhouse.llm.tasks import Batches, binary_array, chunks, map_batches, on_all_cores
+from tallyhouse.llm.tasks import Batches, binary_array, chunks, in_ranges, map_batches, on_all_cores
 from tallyhouse.llm.tokenizing import CHUNK_BYTES, broadcast_file, encoder
 from tallyhouse.plans.staging import checkpoint, stage
 
@@ -168,7 +168,7 @@ def _slots(gaps: DataFrame, largest: int, most: int) -> DataFrame:
 def _sweep(entries: DataFrame, tasks: int) -> DataFrame:
     """Add ``depth``: the height of the stack after a gap is pushed, or before a piece pops one."""
     order = [F.desc("size"), F.desc("is_gap"), F.col("rank")]
-    ranges = entries.repartitionByRange(*order).sortWithinPartitions(*order).drop("rank")
+    ranges = in_ranges(entries, *order).sortWithinPartitions(*order).drop("rank")
     swept = map_batches(ranges, _count_depths, StructType(ranges.schema.fields[:]).add("depth", "long"))
     swept = checkpoint(swept.withColumn("range", F.spark_partition_id())).coalesce(tasks)
     growth = dict(swept.groupBy("range").agg(F.expr("sum(if(is_gap, 1, -1))")).collect())

@@ -73,11 +73,12 @@ def drop_near_duplicates(
     groups = _grouped(docs, shingle_words, max_distance, MAX_BUCKET)
     winners = groups.groupBy("component").agg(F.min(F.struct(*ROW_KEY)).alias("key")).select("key.*")
     repeats = Window.partitionBy(*ROW_KEY).orderBy(F.xxhash64(F.col("doc").dropFields("text").cast("string")))
+    # Each task drops its repeated rows ahead of the shuffle. Spark would move a semi join in front of that.
     return (
         docs.select(whole_row(), *row_key())
-        .join(winners, list(ROW_KEY), "left_semi")
         .withColumn("repeat", F.row_number().over(repeats))
         .where("repeat = 1")
+        .join(winners, list(ROW_KEY))
         .select("doc.*")
     )
 

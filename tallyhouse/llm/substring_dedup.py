@@ -61,9 +61,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, fan_ou
     keyed = _with_cheap_keys(docs)
     text_bytes = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(task_count(docs), -(-text_bytes // TEXT_BYTES_PER_BUCKET))
-
-    texts = keyed.select(*ROW_KEY, F.col("doc.text").cast("binary").alias("text")).where("text IS NOT NULL")
-    repeats = _repeated_windows(texts, window, buckets, fan_out)
+    repeats = _repeated_windows(_distinct_texts(keyed), window, buckets, fan_out)
 
     @F.arrow_udf(f"text string, spans {_SPANS}")
     def cut(texts: pa.Array, hashes: pa.Array) -> pa.Array:
@@ -86,10 +84,18 @@ def _with_cheap_keys(docs: DataFrame) -> DataFrame:
     keyed = docs.select(whole_row(), *row_key())
     shared_ids = stage(keyed.groupBy("id").count().where("count > 1"))
     return lookup(keyed, shared_ids, "id", "left", row_id="text_hash").selectExpr(
-        "doc", "id", "if(count IS NULL, 0, text_hash) AS text_hash"
+        "doc", "id", "if(count IS NULL, 0, text_hash) AS text_hash", "count IS NOT NULL AS shares_id"
     )
 
 
+def _distinct_texts(keyed: DataFrame) -> DataFrame:
+    """Each key with its text, once: the windows of all repeats of a row would come home to one task."""
+    columns = [*ROW_KEY, F.col("doc.text").cast("binary").alias("text")]
+    texts = keyed.where("doc.text IS NOT NULL")
+    unique, shared = (texts.where(condition).select(*columns) for condition in ("NOT shares_id", "shares_id"))
+    return on_all_cores(unique).union(shared.distinct())
+
+
 def _repeated_windows(texts: DataFrame, window: int, buckets: int, fan_out: int) -> DataFrame:
     """The key of each text that repeats an earlier one's windows, with their ``hashes``."""
     strides = [1]
@@ -102,7 +108,7 @@ def _repeated_windows(texts: DataFrame, window: int, buckets: int, fan_out: int)
         return map_batches(dealt, function, schema, **settings)
 
     # What a chunk settles depends on which texts it holds, so a task that is run again must see them in the same order.
-    ordered = on_all_cores(texts).sortWithinPartitions(*ROW_KEY)
+    ordered = texts.sortWithinPartitions(*ROW_KEY)
     parcels = map_batches(ordered, _hash_windows, _PARCELS, window=window, buckets=buckets, stride=strides[0])
     for stride in strides[1:]:
         parcels = hop(parcels, _count_on_the_way, stride=stride)

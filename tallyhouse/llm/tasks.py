@@ -13,7 +13,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import folders
 from tallyhouse.plans.sizes import input_bytes
@@ -53,6 +54,11 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if leaves_cores_idle else rows
 
 
+def in_ranges(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """Partition ``rows`` by ranges of ``order``. Identical rows can span ranges, by the task that they come from."""
+    return rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin").drop("origin")
+
+
 def map_batches(rows: DataFrame, function: Callable[..., Batches], schema: str, **arguments: object) -> DataFrame:
     """Apply ``function(batches, **arguments)`` to the Arrow batches of each partition."""
     ship_package(rows.sparkSession)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tallyhouse import folders
 from tallyhouse.llm import files, range_coder
 from tallyhouse.llm.documents import ROW_KEY, row_key, text_or_empty
-from tallyhouse.llm.tasks import Batches, binary_array, chunks, cuts, map_batches
+from tallyhouse.llm.tasks import Batches, binary_array, chunks, cuts, in_ranges, map_batches
 from tallyhouse.llm.tokenizing import CHUNK_BYTES, ID_TYPE, Encoded, broadcast_file, encoder
 from tallyhouse.operators.ordering import running_sums
 from tallyhouse.plans.staging import stage
@@ -50,12 +50,8 @@ def write_token_files(
     """
     spark = docs.sparkSession
     folder = files.new_folder(spark, folder)
-    ordered = (
-        docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"), *row_key())
-        .repartitionByRange(*ROW_KEY)
-        .sortWithinPartitions(*ROW_KEY)
-        .drop(*ROW_KEY)
-    )
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"), *row_key())
+    ordered = in_ranges(texts, *ROW_KEY).sortWithinPartitions(*ROW_KEY).drop(*ROW_KEY)
     settings = {"folder": folder, "end_id": end_id, "block_ids": block_ids}
     blocks = map_batches(ordered, _write_shard, _BLOCKS, tokenizer=broadcast_file(spark, tokenizer_path), **settings)
     index = running_sums(stage(blocks), [], ["shard", "offset"], end="n_ids")
