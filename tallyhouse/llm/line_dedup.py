@@ -22,24 +22,32 @@ SKETCH_BITS = 12
 DOUBT = 6
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS) -> DataFrame:
+def remove_boilerplate(
+    docs: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS, *, keep_originals: bool = False
+) -> DataFrame:
     """Take out of ``text`` every line that occurs on ``min_sites`` or more sites; add ``n_lines``, ``n_removed_lines``.
 
     Lines are compared without their outer white space, and blank ones always stay. A site is the host of ``source``; a
     row without one adds to no count, but loses its boilerplate like any other. Every input row is returned, repeated
     ones too: a null text stays null and has no lines, and a text of nothing but boilerplate becomes empty.
+
+    An article that many sites mirror would thus vanish altogether. With ``keep_originals``, a document keeps the lines
+    that no site shows under a smaller ``doc_id``, if these make up more than half of its characters.
     """
     occurrences = stage(line_occurrences(docs))
     boilerplate = stage(widespread_lines(occurrences, min_sites, sketch_bits))
     # Staged, since Spark splits a join on a much repeated row only if neither side comes straight from an aggregation.
     removals = stage(
-        lookup(occurrences, boilerplate, "line_hash", "left_semi", row_id="id, text_hash, place")
+        lookup(occurrences, boilerplate, "line_hash", row_id="id, text_hash, place")
         .groupBy(*ROW_KEY)
-        .agg(F.collect_set("place").alias("places"))
+        .agg(F.expr("collect_set(place) AS places"), F.expr("collect_set(if(id = first_id, place, NULL)) AS own"))
     )
     marked = docs.select(whole_row(), *row_key()).join(removals, list(ROW_KEY), "left")
 
-    text, places = F.col("doc.text"), F.col("places")
+    text, places, own = F.col("doc.text"), F.col("places"), F.col("own")
+    if keep_originals:
+        is_original = (F.size(own) > 0) & (2 * _length_of_lines(text, own) > F.length(text))
+        marked = marked.withColumn("places", F.when(is_original, F.array_except(places, own)).otherwise(places))
 
     def remaining(found: Column) -> Column:
         return F.transform(F.array_except(F.sequence(F.lit(0), F.size(found) - 1), places), lambda at: found[at])
@@ -52,6 +60,10 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, sketch_bits:
     )
 
 
+def _length_of_lines(text: Column, places: Column) -> Column:
+    return let(lines(text), lambda found: F.aggregate(places, F.lit(0), lambda total, at: total + F.length(found[at])))
+
+
 def line_occurrences(docs: DataFrame) -> DataFrame:
     """One row per line that is not blank: the document's key, ``site``, ``place`` and a 128-bit ``line_hash``."""
     return (
@@ -64,14 +76,17 @@ def line_occurrences(docs: DataFrame) -> DataFrame:
 
 
 def widespread_lines(occurrences: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS) -> DataFrame:
-    """The ``line_hash`` of each line on at least ``min_sites`` sites. A sketch has ``2 ** sketch_bits`` registers."""
+    """The ``line_hash`` of each line on at least ``min_sites`` sites, and the ``first_id`` under which a site shows it.
+
+    A sketch has ``2 ** sketch_bits`` registers.
+    """
     if min_sites < 2:
         raise ValueError("A line must be on at least two sites to count as boilerplate.")
     margin = math.ceil(min_sites * DOUBT * 1.04 / math.sqrt(2**sketch_bits))
     sighted = occurrences.where("site IS NOT NULL")
     estimates = stage(
         sighted.groupBy("line_hash")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("sites"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("sites"), F.min("id").alias("first_id"))
         .where(F.col("sites") >= min_sites - margin)
     )
     certain = F.col("sites") >= min_sites + margin
@@ -79,7 +94,7 @@ def widespread_lines(occurrences: DataFrame, min_sites: int = MIN_SITES, sketch_
     confirmed = (
         lookup(sighted, doubtful, "line_hash", "left_semi", row_id="id, text_hash, place")
         .groupBy("line_hash")
-        .agg(F.count_distinct("site").alias("sites"))
+        .agg(F.count_distinct("site").alias("sites"), F.min("id").alias("first_id"))
         .where(F.col("sites") >= min_sites)
     )
-    return estimates.where(certain).union(confirmed).select("line_hash")
+    return estimates.where(certain).union(confirmed).drop("sites")

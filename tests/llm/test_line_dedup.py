@@ -14,6 +14,16 @@ def test_only_lines_on_enough_sites_go(spark, as_if_large):
     )
 
 
+def test_the_original_of_a_mirrored_article_can_be_kept(spark, as_if_large):
+    article = "The first paragraph of the article\nAnd the second"
+    rows = [(1, "Menu\nA page with words of its own", "a"), (2, f"Menu\n{article}", "b"), (3, f"{article}\nPS", "c")]
+    rows += [(4, f"Menu\n{article}", "d"), (None, article, "e"), (5, None, "e")]
+    cleaned = remove_boilerplate(spark.createDataFrame(rows, DOCUMENTS), min_sites=3, keep_originals=True)
+    assert bag(cleaned.select("doc_id", "text", "n_removed_lines")) == bag(
+        [(1, "A page with words of its own", 1), (2, article, 1), (3, "PS", 2), (4, "", 3), (None, "", 2), (5, None, 0)]
+    )
+
+
 def test_a_coarse_sketch_is_corrected_near_the_threshold(spark):
     spreads = [5, *range(190, 211), 1500]
     rows = [(site, "\n".join(f"on {n}" for n in spreads if site < n), f"s{site}") for site in range(1500)]
