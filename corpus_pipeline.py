@@ -9,6 +9,8 @@ repeated rows and empty tables are treated as the stage's operator describes.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm import line_dedup, quality, queries, simhash, substring_dedup
@@ -22,8 +24,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sites share. Every row stays, even if nothing is left of its text."""
-    return rewritten(docs, line_dedup.remove_boilerplate)
+    """Remove the lines that many sites share. Every row stays, even if nothing is left of its text.
+
+    The first copy of a widely mirrored article keeps its body, so that the corpus still has it once.
+    """
+    return rewritten(docs, partial(line_dedup.remove_boilerplate, keep_originals=True))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
