@@ -11,9 +11,9 @@ import re
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import datetime, timedelta
-from itertools import islice
+from itertools import chain
 from typing import NamedTuple
 from xml.etree import ElementTree
 
@@ -26,6 +26,8 @@ MAX_COLUMNS = 16_384
 BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 PACKINGS = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED)
 ROWS_PER_BATCH = 10_000
+CHARS_PER_BATCH = 4 << 20
+MAX_HELD_BYTES = 64 << 20
 BYTES_PER_READ = 1 << 16
 
 DECODED = pa.schema(
@@ -243,16 +245,29 @@ class _SheetReader:
         return "extra_column" if self.too_wide else None
 
 
-def _decode_file(file_id: int, content: bytes, sheets: Sequence[Sheet]) -> tuple[list[pa.RecordBatch], dict]:
-    """A file's rows and its verdict. The rows are held back until the whole file has proved usable."""
+def _batches(readers: Sequence[_SheetReader], file_id: int) -> Iterator[pa.RecordBatch]:
+    chunk, chars = [], 0
+    for row in chain.from_iterable(reader.rows(file_id) for reader in readers):
+        chunk.append(row)
+        chars += sum(map(len, filter(None, row["cells"])))
+        if len(chunk) == ROWS_PER_BATCH or chars >= CHARS_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(chunk, DECODED)
+            chunk, chars = [], 0
+    if chunk:
+        yield pa.RecordBatch.from_pylist(chunk, DECODED)
+
+
+def _decode_file(file_id: int, content: bytes, sheets: Sequence[Sheet]) -> tuple[Iterable[pa.RecordBatch], dict]:
+    """A file's rows and verdict. Rows wait until the whole file has proved usable; too many to hold are read again."""
     workbook = Workbook(content)
     faults = [("missing_sheet", sheet.name) for sheet in sheets if sheet.name not in workbook.sheets]
     readers = [_SheetReader(workbook, sheet) for sheet in sheets if sheet.name in workbook.sheets]
-    batches = []
-    for reader in readers:
-        rows = reader.rows(file_id)
-        while chunk := list(islice(rows, ROWS_PER_BATCH)):
-            batches.append(pa.RecordBatch.from_pylist(chunk, DECODED))
+    held, size = [], 0
+    for batch in _batches(readers, file_id):
+        size += batch.nbytes
+        if size <= MAX_HELD_BYTES:
+            held.append(batch)
+    batches = held if size <= MAX_HELD_BYTES else _batches(readers, file_id)
     faults += [(reader.fault(), reader.sheet.name) for reader in readers if reader.fault()]
     status, detail = faults[0] if faults else ("ok", None)
     verdict = {"status": status, "detail": detail, "data_rows": sum(reader.data_rows for reader in readers)}

@@ -109,3 +109,18 @@ def test_a_packing_that_workbooks_may_not_use_is_unreadable():
     content = workbook({"s": [["id"], [1]]}, packing=zipfile.ZIP_LZMA)
     for damaged in (content, content[:70] + bytes(40) + content[110:]):
         assert decode(damaged, Sheet("s", width=1))[1]["status"] == "unreadable"
+
+
+def test_a_small_file_that_unpacks_to_many_long_cells_is_not_held_whole(monkeypatch):
+    monkeypatch.setattr(xlsx, "MAX_HELD_BYTES", 1 << 20)
+    monkeypatch.setattr(xlsx, "CHARS_PER_BATCH", 1 << 18)
+    text = "x" * 20_000
+    content = workbook({"s": [["name"], *[[text]] * 1000]})
+    upload = pa.RecordBatch.from_pylist([{"file_id": 1, "file_name": "a.xlsx", "kind": "any", "file_bytes": content}])
+    before = pa.total_allocated_bytes()
+    most = max(pa.total_allocated_bytes() for _ in decode_files([upload], {"any": [Sheet("s", width=1)]}))
+    assert most - before < 2 << 20
+
+    rows, verdict = decode(content, Sheet("s", width=1))
+    assert rows == [(row_no, text) for row_no in range(2, 1002)] and verdict["data_rows"] == 1000
+    assert decode(content, Sheet("s", width=1), Sheet("absent"))[0] == []
