@@ -19,7 +19,9 @@ from tallyhouse.survey.tables import ANSWERS, ATTEMPTS, DEPARTMENTS, EMPLOYEES,
 LIVE_ANSWERS = replace(ANSWERS, name="live_answers")
 LIVE_SCORES = Table("live_scores", "log_id bigint, total_points bigint, status string")
 WEEKLY_ANSWERS = replace(ANSWERS, name="weekly_stress_answers")
-WEEKLY_ATTEMPTS = Table("weekly_stress_attempts", "log_id bigint, dept_id bigint, week_start date, total_points bigint")
+WEEKLY_ATTEMPTS = Table(
+    "weekly_stress_attempts", "log_id bigint, dept_id bigint, week_start date, total_points bigint, talk_points int"
+)
 WEEKLY_STRESS = Table(
     "weekly_stress",
     """dept_id bigint, week_start date, attempts bigint, needing_talk bigint, points bigint, avg_score double,
@@ -53,21 +55,29 @@ def department_stress_stream(
     out_dir: str | None = None,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    talk_points: int = TALK_POINTS,
 ) -> DataFrame:
-    """Keep the attempts, the talks needed and the mean points of each department and week current as answers arrive."""
+    """Keep the attempts, the talks needed and the mean points of each department and week current as answers arrive.
+
+    An attempt is held against the ``talk_points`` of the run that last scored it.
+    """
     store = Store(spark, data_dir, out_dir)
     streams = Streams(store, every, files_per_batch)
-    streams.run("department_stress", streams.read(ANSWERS), partial(_update_weeks, store))
+    streams.run("department_stress", streams.read(ANSWERS), partial(_update_weeks, store, int(talk_points)))
     return store.read(WEEKLY_STRESS, missing_ok=True).drop("points")
 
 
-def _update_weeks(store: Store, batch: DataFrame) -> dict[str, Changes]:
+def _update_weeks(store: Store, talk_points: int, batch: DataFrame) -> dict[str, Changes]:
     """A rescored attempt first takes back what it added before, so a week is never summed up anew."""
     arrived, attempts, scores = _score_touched_attempts(store, batch, WEEKLY_ANSWERS)
     placed = employee_scores(scores, attempts, store.read(EMPLOYEES))
     scored = stage(
         with_title(placed, store.read(DEPARTMENTS), "dept_id", "department").selectExpr(
-            "log_id", "dept_id", "trunc(date(date_passed), 'week') AS week_start", "total_points"
+            "log_id",
+            "dept_id",
+            "trunc(date(date_passed), 'week') AS week_start",
+            "total_points",
+            f"{talk_points} AS talk_points",
         )
     )
     signed = scored.selectExpr("*", "1 AS attempts").union(
@@ -76,7 +86,7 @@ def _update_weeks(store: Store, batch: DataFrame) -> dict[str, Changes]:
     changes = signed.selectExpr(
         *WEEKLY_STRESS.key,
         "attempts",
-        f"if(total_points >= {TALK_POINTS}, attempts, 0) AS needing_talk",
+        f"if(total_points >= coalesce(talk_points, {TALK_POINTS}), attempts, 0) AS needing_talk",
         "attempts * total_points AS points",
     )
     weeks = (

@@ -130,10 +130,12 @@ def department_stress(spark: SparkSession, data_dir: str, stored: bool = False,
     return results.department_stress(*tables, results.STRESS_BANDS.with_labels(labels))
 
 
-def department_participation(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
+def department_participation(
+    spark: SparkSession, data_dir: str, stored: bool = False, talk_points: int = TALK_POINTS
+) -> DataFrame:
     """Count per department the people who started a test, finished one, and now need a talk."""
     tables = scores_and(Store(spark, data_dir), ATTEMPTS, EMPLOYEES, DEPARTMENTS, stored=stored)
-    return results.department_participation(*tables)
+    return results.department_participation(*tables, talk_points)
 
 
 def score_histogram(spark: SparkSession, data_dir: str, bins: int = 5, stored: bool = False) -> DataFrame:

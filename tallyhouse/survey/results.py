@@ -96,7 +96,7 @@ def department_stress(
 
 
 def department_participation(
-    scores: DataFrame, attempts: DataFrame, employees: DataFrame, departments: DataFrame
+    scores: DataFrame, attempts: DataFrame, employees: DataFrame, departments: DataFrame, talk_points: int = TALK_POINTS
 ) -> DataFrame:
     """Per department id: its people, and how many started a test, finished one, and need a talk by their latest."""
     latest = "max_by(total_points, if(total_points IS NULL, NULL, struct(date_passed, id_log)))"
@@ -109,7 +109,7 @@ def department_participation(
         "employees": "count(*)",
         "started": "count(sittings)",
         "finished": "count(latest_points)",
-        "needing_talk": f"count_if(latest_points >= {TALK_POINTS})",
+        "needing_talk": f"count_if(latest_points >= {int(talk_points)})",
     }
     per_id = (
         employees.join(tested, "id_emp", "left")

@@ -102,6 +102,24 @@ def test_a_score_appears_with_its_last_answer_and_yields_to_an_earlier_one(spark
     assert after(2, 1, minutes=-99_999) == [(7, 6, "Done")]
 
 
+def test_a_rescored_attempt_takes_back_the_talk_that_an_earlier_limit_gave_it(spark, tmp_path, out_dir):
+    data_dir = write_tables(
+        tmp_path / "in",
+        lookups=[("departments", 1, "sales")],
+        survey_employees=[(1, "someone", None, 1)],
+        questions=[(1, 1)],
+        test_logs=[(7, 1, 1, NOW)],
+    )
+
+    def after(value: int, minutes: int, talk_points: int) -> list[tuple]:
+        write_tables(data_dir, answers=[(7, 1, value, NOW + timedelta(minutes=minutes))])
+        weeks = department_stress_stream(spark, data_dir, out_dir, talk_points=talk_points)
+        return tuples(weeks.select("attempts", "needing_talk"))
+
+    assert after(4, minutes=5, talk_points=3) == [(1, 1)]
+    assert after(3, minutes=4, talk_points=5) == [(1, 0)]
+
+
 def test_a_running_stream_follows_new_files_until_it_is_stopped(spark, tmp_path, out_dir):
     mistyped = {"entry_id": 1, "entered_at": NOW, "kind": "delivery", "typed_product": "2", "typed_quantity": "1,5"}
     products = [(1, "tea", 10, 1, 5), (2, "milk", 4, 1, 3)]

@@ -147,3 +147,8 @@ def test_the_whole_questionnaire_resumes_and_reports_from_stored_scores(spark, r
     store = Store(spark, out_dir)
     assert store.read("follow_up_list").where("risk = 'a'").count() == store.read("manager_view").count() > 0
     assert_matches_sql(queries.risk_status(spark, out_dir, stored=True), sql.RISK_STATUS, rough_dir)
+
+
+def test_participation_takes_another_limit_for_a_talk(spark, rough_dir):
+    departments = queries.department_participation(spark, rough_dir, talk_points=0).collect()
+    assert all(row.needing_talk == row.finished for row in departments) and any(row.finished for row in departments)
