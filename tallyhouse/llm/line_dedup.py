@@ -42,7 +42,8 @@ def remove_boilerplate(
         .groupBy(*ROW_KEY)
         .agg(F.expr("collect_set(place) AS places"), F.expr("collect_set(if(id = first_id, place, NULL)) AS own"))
     )
-    marked = docs.select(whole_row(), *row_key()).join(removals, list(ROW_KEY), "left")
+    # The removals grow with the corpus and are far larger in memory than in their files, so they are never broadcast.
+    marked = docs.select(whole_row(), *row_key()).join(removals.hint("merge"), list(ROW_KEY), "left")
 
     text, places, own = F.col("doc.text"), F.col("places"), F.col("own")
     if keep_originals:
