@@ -3,11 +3,11 @@
 An article has many characters per tag and few links; menus and link lists are the opposite. Every node gets a density
 that weighs these, and a node's density sum adds up those of its children, which peaks at the element that holds the
 article's paragraphs. The lowest density on the path from the body to that element is the page's threshold, and subtrees
-of the same make that reach it are further parts of the article.
+that reach it are further parts of the article if they are of the same make or have a comparable density sum.
 
 Density cannot tell an article from a notice or a comment that is written in prose. So what the markup declares to be
-such furniture, and what is built like a comment thread, counts as tags without text; and if the densest subtree lies in
-an element that is declared to be the article, that is taken whole.
+such furniture, and what is built like a comment thread, counts as tags without text. An element that is declared to be
+an article selects nothing by itself, but is taken whole if density has chosen a subtree in it.
 """
 
 from __future__ import annotations
@@ -25,8 +25,6 @@ from tallyhouse.llm.tasks import on_all_cores, ship_package
 
 # A further part without a class to know it by must have this share of the best density sum.
 MIN_PART_SHARE = 0.5
-# A lone article without the title is taken for a teaser if it has less than this share of the best density sum.
-MIN_ARTICLE_SHARE = 0.2
 # A group of elements is a list of links if these hold more than this share of its text.
 MAX_LINK_SHARE = 0.7
 # The longest line that can be the name and date above a comment.
@@ -130,58 +128,73 @@ def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, bo
 
 
 def _content(nodes: list[Node]) -> set[Node]:
-    """The roots of the subtrees that make up the article."""
-    scope = _scope(nodes)
-    best, path = scope.best, list(scope.best.lineage())
-    if articles := [node for node in path if node.is_article]:
-        return {articles[-1], *_lead_in(articles[-1])}
+    """The roots of the subtrees that make up the article: the dense parts, each widened to an article around it."""
+    content = {_widened(part) for part in _dense_parts(nodes[0])}
+    first = next(node for node in nodes if node in content)
+    return content.union(_lead_in(first), _lead_in(_widened(nodes[0].best)))
 
+
+def _dense_parts(body: Node) -> set[Node]:
+    """The subtree with the page's highest density sum, and the further parts that go with it."""
+    best, path = body.best, list(body.best.lineage())
     threshold = min(node.density for node in path)
-    least_sum = 0 if best.classes else MIN_PART_SHARE * best.density_sum
-    content, pending = {best}, [scope]
+    # Separate articles share their classes, so beyond one only weight tells a further part.
+    known_by_class = bool(best.classes) and not any(node.is_article for node in path)
+    parts, pending = {best}, [body]
     while pending:
         node = pending.pop()
         if node.best and node.density >= threshold and node is not best:
-            if node.is_like(best) and node.density_sum >= least_sum and node.holds_paragraphs():
-                content.add(node)
+            is_heavy = node.density_sum >= MIN_PART_SHARE * best.density_sum
+            is_part = (is_heavy or known_by_class) if node.is_like(best) else is_heavy and node not in path
+            if is_part and node.holds_paragraphs():
+                parts.add(node)
             pending.extend(node.elements())
     # Short parts miss the threshold. Right beside the best subtree, they are known by being paragraphs or of its make.
-    for inner, outer in pairwise(path[: path.index(scope) + 1]):
+    for inner, outer in pairwise(path):
+        if inner.is_article or inner.is_main:
+            break
         beside = [node for node in outer.elements() if node is not inner and 2 * node.link_chars < node.chars]
         if inner.classes or inner.tag == "section":
-            content.update(node for node in beside if node.is_like(inner) and node.holds_paragraphs())
+            parts.update(node for node in beside if node.is_like(inner) and node.holds_paragraphs())
         if outer.parent and not inner.has_title and any(node.tag == "p" for node in beside):
-            content.add(outer)
+            parts.add(outer)
         elif beside:
             break
-    return content.union(_lead_in(next(node for node in nodes if node in content)))
+    return parts
 
 
-def _scope(nodes: list[Node]) -> Node:
-    """Where to look: the article that has the title or stands alone, else the main element, else the body."""
-    main = next((node for node in nodes if node.is_main and node.best), nodes[0])
-    articles = [node for node in nodes if node.is_article and node.best and main in node.lineage()]
-    if len(titled := [node for node in articles if node.has_title]) == 1:
-        return titled[0]
-    if len(articles) == 1 and articles[0].best.density_sum >= MIN_ARTICLE_SHARE * main.best.density_sum:
-        return articles[0]
-    return main
+def _widened(part: Node) -> Node:
+    """The outermost article element around a part, or the part itself if there is none."""
+    return [part, *(node for node in part.lineage() if node.is_article)][-1]
 
 
 def _lead_in(part: Node) -> list[Node]:
     """What precedes a part that lacks the title: all from the title on, or else the headings right before it."""
-    while part.parent and part.parent.chars == part.chars:
+    has_heading = any(map(Node.is_heading, _with_text(part)[:1]))
+    while part.parent and (part.parent.chars == part.chars or not has_heading and _with_text(part.parent)[0] is part):
         part = part.parent
     if part.has_title or not part.parent:
         return []
-    siblings = [node for node in part.parent.elements() if node.chars]
+    siblings = _with_text(part.parent)
     before = siblings[: siblings.index(part)]
     if titles := [place for place, node in enumerate(before) if node.has_title]:
-        if not any(map(_is_link_list, before[titles[-1] :])):
-            return before[titles[-1] :]
+        lead = before[titles[-1] :]
+        if not any(map(_is_link_list, lead)) and not (has_heading and _has_linked_title(lead[0])):
+            return lead
     return list(takewhile(Node.is_heading, reversed(before)))
 
 
+def _with_text(node: Node) -> list[Node]:
+    return [child for child in node.elements() if child.chars]
+
+
+def _has_linked_title(node: Node) -> bool:
+    """Whether the title in this subtree leads to another page, as that of a teaser does."""
+    while node.tag != "h1" and not node.is_link:
+        node = next(child for child in node.elements() if child.has_title)
+    return 0 < node.link_chars == node.chars
+
+
 def _is_link_list(node: Node) -> bool:
     return node.tag in GROUPS and node.link_tags > 1 and node.link_chars > MAX_LINK_SHARE * node.chars
 

@@ -17,6 +17,7 @@ LINKS = "".join(f'<li><a href="/{word}">{word}</a>' for word in prose(5, 12).spl
 MENU = f"<div><ul>{LINKS}</ul></div>"
 BODY = f"<p>{A}</p><p>{B}</p><p>{C}</p>"
 TALK = "".join(f"<div><b>reader</b><p>{prose(seed, 120)}</p></div>" for seed in range(10, 14))
+TEASER = f"<article><h1>Next</h1><p>{NOISE}</p></article>"
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article><header><h1>Title</h1></header>{BODY}"
@@ -46,6 +47,18 @@ LAYOUTS = {
     "named words": f'<h1 id=comments>Title</h1><p>{A}</p><pre><span class=comment>{B}</span></pre><p>{C}</p>',
     "fragment": f"<h1>Title</h1>{BODY}",
     "list and quote": f"{MENU}<div><h1>Title</h1><p>{A}</p><blockquote><p>{B}</p></blockquote><ul><li>{C}</ul></div>",
+    "titled teaser before": f"{MENU}{TEASER}<div><h1>Title</h1>{BODY}</div>",
+    "titled teaser after": f"{MENU}<div><h2>Title</h2>{BODY}</div>{TEASER}",
+    "teaser in main": f"{MENU}<main>{TEASER}</main><div><h1>Title</h1>{BODY}</div>",
+    "body outside the article": f"{MENU}<article><h1>Title</h1></article><div>{BODY}</div>{MENU}",
+    "only the lead in the article": f"{MENU}<article><h1>Title</h1><p>{A}</p></article><div><p>{B}<p>{C}</div>{MENU}",
+    "body in another wrapper": f"<div><article><h1>Title</h1></article></div><div><div>{BODY}</div>{MENU}</div>",
+    "linked teaser": f"<article><h1><a href=/>Next</a></h1><p>{NOISE}</p></article><div><h2>Title</h2>{BODY}</div>",
+    "teaser of the same class": f"{MENU}<article class=post><h1>Title</h1>{BODY}</article>"
+    f"<article class=post><h2>Next</h2><p>{NOISE}</p></article>{MENU}",
+    "teaser with the same parts": f"{MENU}<article><h1>Title</h1><div class=text>{BODY}</div></article>"
+    f"<article><h2>Next</h2><div class=text><p>{NOISE}</p></div></article>{MENU}",
+    "notice beside main": f"<div><main><h2>Title</h2>{BODY}</main><p>{NOISE}</p></div>",
 }
 
 
@@ -54,6 +67,12 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout]) == f"Title {A} {B} {C}"
 
 
+def test_a_dense_part_beside_the_densest_article_is_kept():
+    rest = prose(6, 80)
+    page = f"{MENU}<article><h1>Title</h1>{BODY}</article><div><p>{rest}</p><p>{C}</p></div>{MENU}<div><p>{NOISE}"
+    assert main_text(page) == f"Title {A} {B} {C} {rest} {C}"
+
+
 def test_references_white_space_and_inline_markup():
     page = "<article><p> caf&eacute;\n\t&amp;amp;&#33; un<b>bro</b>ken <a href=/>link</a></p><p>a &lt; b</p></article>"
     assert main_text(page) == "café &amp;! unbroken link a < b"
