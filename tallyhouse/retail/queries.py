@@ -96,6 +96,13 @@ def reprint_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     return receipts.issued_receipts(*read_tables(spark, data_dir, BOOKED_LINES))
 
 
+def reprint_receipt_pages(
+    spark: SparkSession, data_dir: str, lines_per_page: int = receipts.LINES_PER_PAGE
+) -> DataFrame:
+    """Print the item lines of the receipts in a checkout's output folder in numbered pages, as they were charged."""
+    return receipts.issued_receipt_pages(*read_tables(spark, data_dir, BOOKED_LINES), lines_per_page)
+
+
 def receipt_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the receipts consecutively in order of time."""
     return receipts.receipt_register(*read_tables(spark, data_dir, RECEIPTS))

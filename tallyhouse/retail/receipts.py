@@ -39,16 +39,8 @@ def receipt_pages(
 
     This is the form for printing, and for a receipt too long for one value.
     """
-    if lines_per_page < 1:
-        raise ValueError("A page needs at least one line.")
-    lines = _priced(sale_items, products)
-    return (
-        number_within(lines, "line", ["id_check"], ["id_sale"], keys_from=sale_items)
-        .groupBy("id_check", F.expr(f"(line - 1) DIV {int(lines_per_page)} + 1 AS page"))
-        .agg(*_item_aggregates())
-        .join(receipts, "id_check", "left_semi")
-        .selectExpr("id_check", "page", "line_count", "items AS page_text", "total_sum AS page_sum")
-    )
+    pages = _paged(_priced(sale_items, products), lines_per_page, keys_from=sale_items)
+    return pages.join(receipts, "id_check", "left_semi")
 
 
 def receipt_text(sale_items: DataFrame, receipts: DataFrame, products: DataFrame) -> DataFrame:
@@ -64,6 +56,22 @@ def issued_receipts(booked_lines: DataFrame) -> DataFrame:
     return bodies.selectExpr(*heading, "line_count", "total_sum", _printed())
 
 
+def issued_receipt_pages(booked_lines: DataFrame, lines_per_page: int = LINES_PER_PAGE) -> DataFrame:
+    """The item lines of each booked receipt as in ``receipt_pages``, but at the names and prices that were charged."""
+    return _paged(booked_lines, lines_per_page, keys_from=booked_lines)
+
+
+def _paged(lines: DataFrame, lines_per_page: int, keys_from: DataFrame) -> DataFrame:
+    if lines_per_page < 1:
+        raise ValueError("A page needs at least one line.")
+    return (
+        number_within(lines, "line", ["id_check"], ["id_sale"], keys_from=keys_from)
+        .groupBy("id_check", F.expr(f"(line - 1) DIV {int(lines_per_page)} + 1 AS page"))
+        .agg(*_item_aggregates())
+        .selectExpr("id_check", "page", "line_count", "items AS page_text", "total_sum AS page_sum")
+    )
+
+
 def _priced(sale_items: DataFrame, products: DataFrame) -> DataFrame:
     return lookup(sale_items, products.select("id_product", "name_product", "price"), "id_product", row_id="id_sale")
 

@@ -8,7 +8,7 @@ import pytest
 
 from tallyhouse import presets
 from tallyhouse.retail import jobs, queries
-from tallyhouse.retail.tables import DEDUCTED_FILES, MOVED_PRODUCTS, SALE_ITEMS
+from tallyhouse.retail.tables import DEDUCTED_FILES, MOVED_PRODUCTS, PRODUCTS, SALE_ITEMS
 from tallyhouse.sources.arrivals import in_new_files
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming import retail as streams
@@ -136,6 +136,26 @@ def test_an_issued_receipt_outlives_the_catalog(spark, shop, out_dir):
     assert_same_rows(queries.reprint_receipts(spark, out_dir), [first, second])
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_an_issued_receipt_is_paged_whole_at_the_prices_charged(spark, shop, out_dir, request, large):
+    adds = [press(10 + line, "add", line, cart_id=2) for line in range(1, 26)]
+    write_tables(shop, cart_events=[*adds, press(99, "checkout", cart_id=2)])
+    store = Store(spark, shop, out_dir)
+    store.commit(replace={PRODUCTS: store.read(PRODUCTS).selectExpr("* EXCEPT (stock)", "100 AS stock")})
+    issued = jobs.charged_receipts(spark, shop, out_dir).orderBy("id_check").collect()
+    store = Store(spark, shop, out_dir)
+    changed = store.read("products").selectExpr("* EXCEPT (name_product, price)", "'new' AS name_product", "7 AS price")
+    store.commit(replace={MOVED_PRODUCTS: changed})
+    if large:
+        request.getfixturevalue("as_if_large")
+    pages = queries.reprint_receipt_pages(spark, out_dir, lines_per_page=10).orderBy("id_check", "page").collect()
+    assert [(page.page, page.line_count) for page in pages] == [(1, 1), (1, 10), (2, 10), (3, 5)]
+    for receipt in issued:
+        own = [page for page in pages if page.id_check == receipt.id_check]
+        assert "\n".join(page.page_text for page in own) == receipt.receipt_text.split("\n\n")[1]
+        assert sum(page.page_sum for page in own) == receipt.total_sum
+
+
 def test_a_second_deduction_does_not_open_finished_files(spark, shop, out_dir):
     jobs.stock_deduct(spark, shop, out_dir)
     (finished,) = Path(shop).glob("sale_items.parquet/*")
