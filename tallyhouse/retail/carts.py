@@ -27,15 +27,18 @@ from tallyhouse.retail.tables import AMOUNT, QUANTITY
 
 # The cashier of booked receipts when the staff list is empty.
 FALLBACK_CASHIER = 1
+# Holds for the rows of ``judged_presses`` that become lines of a receipt.
+IS_SOLD = "outcome <=> 'accepted' AND NOT removed AND checkout_id IS NOT NULL"
 
 _LINE_COLUMNS = ("event_id", "cart_id", "checkout_id", "id_product", "quantity", "name_product", "price")
-_BEFORE_CHECKOUT = "checkout_id IS NULL OR event_id < checkout_id"
+_UP_TO_CHECKOUT = "checkout_id IS NULL OR event_id <= checkout_id"
 
 
 class Booking(NamedTuple):
-    """What a checkout run adds and changes."""
+    """What a checkout run adds and changes. ``lines`` are the sale rows with their product's ``stock_after``."""
 
     receipts: DataFrame
+    sale_items: DataFrame
     lines: DataFrame
     products: DataFrame
 
@@ -51,12 +54,16 @@ def first_checkouts(cart_events: DataFrame) -> DataFrame:
 
 def counted_adds(cart_events: DataFrame) -> DataFrame:
     """The adds before their cart's checkout, with that checkout if there is one, and whether they were ``removed``."""
+    return _counted_presses(cart_events).where("kind = 'add'")
+
+
+def _counted_presses(cart_events: DataFrame) -> DataFrame:
     if is_hot := hot_key_test(cart_events, ["cart_id"]):
         ordinary, hot = cart_events.where(f"NOT {is_hot}"), cart_events.where(is_hot)
         counted = _count_by_windows(ordinary).unionByName(_count_by_joins(hot))
     else:
         counted = _count_by_windows(cart_events)
-    return _adds(counted).selectExpr("* EXCEPT (removal)", "(removal > event_id) IS TRUE AS removed")
+    return _with_quantity(counted).selectExpr("* EXCEPT (removal)", "(removal > event_id) IS TRUE AS removed")
 
 
 def _count_by_windows(cart_events: DataFrame) -> DataFrame:
@@ -68,7 +75,7 @@ def _count_by_windows(cart_events: DataFrame) -> DataFrame:
         .distinct()
         .selectExpr("* EXCEPT (ts)", f"{checkout} OVER (PARTITION BY cart_id) AS checkout")
         .selectExpr("* EXCEPT (checkout)", "checkout.*")
-        .where(_BEFORE_CHECKOUT)
+        .where(_UP_TO_CHECKOUT)
         .selectExpr("*", f"{removal} OVER (PARTITION BY cart_id, line_no) AS removal")
     )
 
@@ -76,7 +83,7 @@ def _count_by_windows(cart_events: DataFrame) -> DataFrame:
 def _count_by_joins(cart_events: DataFrame) -> DataFrame:
     """The same for a bounded number of carts of any size: their checkouts are broadcast, and no cart is gathered."""
     checkouts = F.broadcast(first_checkouts(cart_events))
-    counted = _presses(cart_events).join(checkouts, "cart_id", "left").where(_BEFORE_CHECKOUT)
+    counted = _presses(cart_events).join(checkouts, "cart_id", "left").where(_UP_TO_CHECKOUT)
     line = ["cart_id", "line_no"]
     removals = counted.where("kind = 'remove'").groupBy(line).agg(F.expr("max(event_id) AS removal"))
     return lookup(counted, removals, line, "left", bounded_by=cart_events, keys_from=cart_events)
@@ -86,8 +93,8 @@ def _presses(cart_events: DataFrame) -> DataFrame:
     return cart_events.drop("ts").distinct()
 
 
-def _adds(presses: DataFrame) -> DataFrame:
-    return presses.where("kind = 'add'").selectExpr("*", f"{to_decimal('typed_quantity', QUANTITY)} AS quantity")
+def _with_quantity(presses: DataFrame) -> DataFrame:
+    return presses.selectExpr("*", f"{to_decimal('typed_quantity', QUANTITY)} AS quantity")
 
 
 def judge_adds(adds: DataFrame, products: DataFrame, cart_events: DataFrame) -> DataFrame:
@@ -104,7 +111,8 @@ def judge_adds(adds: DataFrame, products: DataFrame, cart_events: DataFrame) ->
 def sale_line_validate(cart_events: DataFrame, products: DataFrame) -> DataFrame:
     """The outcome of every add, whatever became of its cart. Accepted adds are named and priced."""
     priced = {"name_product": "name_product", "price": "price", "line_total": f"cast(price * quantity AS {AMOUNT})"}
-    return judge_adds(_adds(_presses(cart_events)), products, cart_events).selectExpr(
+    adds = _with_quantity(_presses(cart_events.where("kind = 'add'")))
+    return judge_adds(adds, products, cart_events).selectExpr(
         "event_id",
         "cart_id",
         "id_product",
@@ -163,39 +171,43 @@ def cart_outcomes(cart_events: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def default_cashier(staff: DataFrame) -> int:
-    """The cashier in whose name receipts are booked: the lowest id on the staff list."""
-    return staff.selectExpr(f"coalesce(min(id), {FALLBACK_CASHIER})").first()[0]
+def default_cashier(staff: DataFrame) -> DataFrame:
+    """One row with the ``id_cashier`` of new receipts: the lowest id on the staff list, or else the fallback."""
+    return staff.selectExpr(f"coalesce(min(id), {FALLBACK_CASHIER}L) AS id_cashier")
 
 
-def judged_adds(cart_events: DataFrame, products: DataFrame) -> DataFrame:
-    """Every counted add with its ``outcome`` and the name and price to charge, computed once."""
-    adds = judge_adds(counted_adds(cart_events), products, cart_events)
-    return stage(adds.select(*_LINE_COLUMNS, "checked_out_at", "typed_quantity", "outcome", "removed"))
+def judged_presses(cart_events: DataFrame, products: DataFrame) -> DataFrame:
+    """Every press up to and including its cart's checkout, computed once.
+
+    Adds have an ``outcome`` and the name and price to charge. Of the times, only ``checked_out_at`` is kept.
+    """
+    judged = judge_adds(_counted_presses(cart_events), products, cart_events)
+    return stage(judged.selectExpr("* EXCEPT (outcome, stock)", "if(kind = 'add', outcome, NULL) AS outcome"))
 
 
 def book_carts(
-    adds: DataFrame, products: DataFrame, receipts: DataFrame, sale_items: DataFrame, staff: DataFrame
+    presses: DataFrame, products: DataFrame, receipts: DataFrame, sale_items: DataFrame, staff: DataFrame
 ) -> Booking:
     """Turn each checked-out cart that has lines into a receipt with one sale row per line, and deduct the stock.
 
-    ``adds`` are those of ``judged_adds``. Receipts are numbered after the stored ones in order of checkout, and sale
-    rows by receipt, then in the order added.
+    ``presses`` are those of ``judged_presses``. Receipts are numbered after the stored ones in order of checkout, and
+    sale rows by receipt, then in the order added.
     """
-    sold = adds.where("outcome = 'accepted' AND NOT removed AND checkout_id IS NOT NULL")
+    sold = presses.where(IS_SOLD)
     carts = sold.select("cart_id", "checkout_id", "checked_out_at").distinct()
     carts, lines, cashier, reduced = side_by_side(
-        adds.sparkSession,
+        presses.sparkSession,
         lambda: assign_keys(carts, "id_check", ["checkout_id"], after=receipts),
         lambda: assign_keys(sold.select(*_LINE_COLUMNS), "id_sale", ["checkout_id", "event_id"], after=sale_items),
-        lambda: default_cashier(staff),
+        lambda: default_cashier(staff).first().id_cashier,
         lambda: checkpoint(change_stock(products, sold, "-quantity")),
     )
     issued = carts.selectExpr("*", f"{whole_seconds('checked_out_at')} AS created_at", f"{cashier}L AS id_cashier")
     stock_after = reduced.selectExpr("id_product", "stock AS stock_after")
-    booked = lookup(lines, issued.drop("cart_id"), "checkout_id", bounded_by=adds, row_id="id_sale")
+    booked = lookup(lines, issued.drop("cart_id"), "checkout_id", bounded_by=presses, row_id="id_sale")
     return Booking(
         receipts=issued.withColumn("created_at", F.expr("string(created_at)")),
+        sale_items=booked,
         lines=lookup(booked, stock_after, "id_product", bounded_by=products, keys_from=lines, row_id="id_sale"),
         products=reduced,
     )

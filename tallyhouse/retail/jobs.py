@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import parse_day
 from tallyhouse.operators.joins import lookup, near_keys
 from tallyhouse.plans.staging import checkpoint, stage
-from tallyhouse.retail import carts, catalog, forecast, receipts, revenue, stock
+from tallyhouse.retail import catalog, forecast, receipts, revenue, stock
+from tallyhouse.retail.booking import book_new_events
 from tallyhouse.retail.replay import replay_till
 from tallyhouse.retail.sales import sold_quantities
 from tallyhouse.retail.tables import (
-    BOOKED_CARTS,
     BOOKED_LINES,
     CART_EVENTS,
     DAILY_PRODUCT_REVENUE,
@@ -30,20 +30,16 @@ from tallyhouse.retail.tables import (
     DEDUCTED_SALES,
     DEDUCTIONS,
     DELIVERIES,
-    LATE_EVENTS,
     LOW_STOCK,
     MOVED_PRODUCTS,
     PRODUCT_ENTRIES,
     PRODUCTS,
     QUANTITY_SUM,
     RECEIPTS,
-    REFUSED_ADDS,
     REFUSED_DELIVERIES,
     REPAIRED_RECEIPTS,
     RETAIL_WORKBOOK,
     SALE_ITEMS,
-    SETTLED_EVENTS,
-    STAFF,
     UNDATED_RECEIPTS,
 )
 from tallyhouse.sources import loading
@@ -168,10 +164,11 @@ def checkout(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
     Refused adds are kept with their reasons. Carts that are open or still empty wait for a later run. A receipt is
     never changed, so an event that arrives after its cart was booked, but was pressed before the checkout, goes to
-    ``late_cart_events`` for someone to settle. Returns the lines booked so far.
+    ``late_cart_events`` for someone to settle. A rerun opens only the event files that are new. Returns the lines
+    booked so far.
     """
     store = Store(spark, data_dir, out_dir)
-    _book_closed_carts(store)
+    book_new_events(store)
     return store.read(BOOKED_LINES).drop("event_id", "name_product", "price")
 
 
@@ -181,7 +178,7 @@ def charged_receipts(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Names and prices are stored with the booking, so a receipt stays as it was issued whatever happens to the catalog.
     """
     store = Store(spark, data_dir, out_dir)
-    _book_closed_carts(store)
+    book_new_events(store)
     return receipts.issued_receipts(store.read(BOOKED_LINES))
 
 
@@ -257,7 +254,7 @@ def sale_to_daily_report(spark: SparkSession, data_dir: str, out_dir: str | None
     if store.has(FORM_ENTRIES) and not _pending_forms(store).isEmpty():
         _apply_warehouse_forms(store)
     if store.has(CART_EVENTS):
-        _book_closed_carts(store)
+        book_new_events(store)
     store.commit(
         replace={
             DAILY_TOTALS: revenue.trading_day_totals(*_sales(store)),
@@ -326,41 +323,3 @@ def _apply_warehouse_forms(store: Store) -> None:
         replace={MOVED_PRODUCTS: updated, LOW_STOCK: catalog.low_stock(updated)},
         append={PRODUCT_ENTRIES: entries, DELIVERIES: accepted, REFUSED_DELIVERIES: refused, **late},
     )
-
-
-def _book_closed_carts(store: Store) -> None:
-    products, pending = store.read(PRODUCTS), store.read(CART_EVENTS)
-    unbooked, behind = pending, LATE_EVENTS.empty(store.spark)
-    if is_rerun := store.has_written(BOOKED_CARTS):
-        # A refusal is final, even if the cart stays open and the product is restocked.
-        pending = stage(store.unseen(store.unseen(pending, SETTLED_EVENTS, "event_id"), REFUSED_ADDS, "event_id"))
-        unbooked, behind = _split_by_booking(pending, near_keys(store.read(BOOKED_CARTS), pending, "cart_id"))
-    adds, late = carts.judged_adds(unbooked, products), behind.where("reason IS NOT NULL")
-    if is_rerun and adds.where("checkout_id IS NOT NULL AND NOT removed").isEmpty() and late.isEmpty():
-        return
-
-    stored = [store.read(table, missing_ok=True) for table in (RECEIPTS, SALE_ITEMS, STAFF)]
-    booking = carts.book_carts(adds, products, *stored)
-    booked = lookup(unbooked, booking.receipts, "cart_id", "left_semi", bounded_by=adds, row_id="event_id")
-    store.commit(
-        replace={MOVED_PRODUCTS: booking.products},
-        append={
-            RECEIPTS: booking.receipts,
-            SALE_ITEMS: booking.lines,
-            BOOKED_CARTS: booking.receipts,
-            BOOKED_LINES: booking.lines,
-            REFUSED_ADDS: adds.where("outcome != 'accepted'").withColumnRenamed("outcome", "reason"),
-            SETTLED_EVENTS: booked.select("event_id").union(behind.select("event_id")).distinct(),
-            LATE_EVENTS: late,
-        },
-    )
-
-
-def _split_by_booking(events: DataFrame, booked_carts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The events of carts without a receipt, and the others, with a ``reason`` if they should have counted."""
-    marked = stage(lookup(events, booked_carts, "cart_id", "left", row_id="event_id"))
-    reason = "if(event_id < checkout_id, kind || '_arrived_after_booking', NULL) AS reason"
-    return (
-        marked.where("id_check IS NULL").select(events.columns),
-        marked.where("id_check IS NOT NULL").distinct().selectExpr("*", reason),
-    )

@@ -61,6 +61,11 @@ def matched_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.matched_product_revenue(*read_tables(spark, data_dir, SALE_ITEMS, PRODUCTS))
 
 
+def default_cashier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the cashier under whom new receipts are booked: the lowest id on the staff list, or 1 without staff."""
+    return carts.default_cashier(Store(spark, data_dir).read(STAFF, missing_ok=True))
+
+
 def sale_line_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or refuse every add to a cart, and price those accepted."""
     return carts.sale_line_validate(*read_tables(spark, data_dir, CART_EVENTS, PRODUCTS))

@@ -40,7 +40,8 @@ RETAIL_WORKBOOK = Layout(
 
 # Journals: what became of each input row. They also keep a rerun from applying a row again.
 BOOKED_CARTS = Table("booked_carts", "cart_id bigint, checkout_id bigint, id_check bigint")
-SETTLED_EVENTS = Table("settled_cart_events", "event_id bigint")
+READ_EVENT_FILES = Table("read_cart_event_files", FILE_COLUMNS)
+UNSOLD_PRESSES = Table("unsold_presses", CART_EVENTS.schema)
 LATE_EVENTS = Table("late_cart_events", f"{CART_EVENTS.schema}, id_check bigint, reason string")
 BOOKED_LINES = Table(
     "booked_lines",

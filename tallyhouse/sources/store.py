@@ -26,7 +26,7 @@ from tallyhouse.plans.overlap import side_by_side
 from tallyhouse.plans.staging import fresh_folder
 from tallyhouse.sources.tables import LOOKUPS, Table
 
-Changes = Mapping[Table, DataFrame]
+Changes = Mapping[Table, DataFrame | None]
 
 # This many parts of one generation are merged into one of the next, so a row is rewritten only a few times in its life.
 PARTS_PER_MERGE = 16
@@ -124,7 +124,7 @@ class Store:
         """Write the given changes side by side, then publish all of them at once. Absent tables are created.
 
         Args:
-            append: Rows to add.
+            append: Rows to add; None only creates the table.
             replace: New contents; with ``partition``, of that partition only.
             upsert: Rows that supersede those with the same key. Where a column ``withdrawn`` is true, they remove them.
             progress: Counters to keep with this commit, such as a stream's last batch.
@@ -200,12 +200,14 @@ class Store:
         kept = [folder for folder in earlier if not folder.endswith(f"/part={partition}")]
         return _Entry(table, parts=kept + folders.matching(self.spark, f"{part}/part={partition or '*'}"))
 
-    def _extend(self, table: Table, rows: DataFrame, upserted: bool) -> _Entry:
+    def _extend(self, table: Table, rows: DataFrame | None, upserted: bool) -> _Entry:
         entry = self._entries.get(table.name)
         if entry is None:
             entry = _Entry(table, self.input_dir if not upserted and self._in_input(table) else None, [], upserted)
         if entry.upserted != upserted:
             raise ValueError(f"Table {table.name} cannot take both upserts and other writes.")
+        if rows is None:
+            return entry
         parts, generation = [*entry.parts, self._write_part(entry, rows, 0)], 0
         while sum(part.endswith(f"-g{generation}") for part in parts[-PARTS_PER_MERGE:]) == PARTS_PER_MERGE:
             generation += 1
