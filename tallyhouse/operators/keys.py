@@ -11,6 +11,12 @@ from tallyhouse.operators.ordering import number_rows
 from tallyhouse.plans.overlap import side_by_side
 
 
+def highest_key(table: DataFrame, key: str) -> int:
+    """The number after which new keys of ``table`` continue: its highest, or 0 if it is empty."""
+    highest = table.select(key).orderBy(F.desc(key)).first()
+    return (highest[0] or 0) if highest else 0
+
+
 def assign_keys(
     rows: DataFrame, key: str, order: Sequence[str], after: DataFrame | None = None, where: str | None = None
 ) -> DataFrame:
@@ -23,7 +29,7 @@ def assign_keys(
     numbered, highest = side_by_side(
         rows.sparkSession,
         lambda: number_rows(rows, key, order),
-        lambda: 0 if after is None else after.selectExpr(f"coalesce(max({key}), 0)").first()[0],
+        lambda: 0 if after is None else highest_key(after, key),
     )
     keyless = "false" if where is None else "_keyless"
     return numbered.withColumn(key, F.expr(f"if({keyless}, NULL, {key} + {highest}L)")).drop("_keyless")

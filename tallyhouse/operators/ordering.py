@@ -13,7 +13,7 @@ window saves that effort.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,9 +37,45 @@ def number_rows(rows: DataFrame, name: str, order: Order) -> DataFrame:
     count = slices.rdd.getNumPartitions()
     sizes = dict(slices.groupBy("_slice").count().collect()) if count > 1 else {}
     starts = accumulate((sizes.get(index, 0) for index in range(count - 1)), initial=1)
-    slice_start = f"array({', '.join(f'{first}L' for first in starts)})[_slice]"
     # The low 33 bits of a monotonically increasing id count the rows of its partition.
-    return slices.withColumn(name, F.expr(f"{slice_start} + _spot % {1 << 33}")).drop("_slice", "_spot")
+    return slices.withColumn(name, F.expr(f"{_per_slice(starts)} + _spot % {1 << 33}")).drop("_slice", "_spot")
+
+
+def number_groups_and_rows(
+    rows: DataFrame, by: str, order: Order, groups_after: int = 0, rows_after: int = 0
+) -> DataFrame:
+    """Number documents and their lines in one sort, both without gaps.
+
+    Adds ``group_number``, which counts the values of ``by`` in their order; ``row_number``, which counts all rows by
+    group, then in ``order``; and ``opens_group``, which marks the first row of each group.
+    """
+    whole_slice = Window.partitionBy("_slice").orderBy(by)
+    local = checkpoint(
+        _cut(rows, [by, *order])
+        .withColumn("_row", F.row_number().over(whole_slice.orderBy(by, *order)))
+        .withColumn("_follows", F.lag(by).over(whole_slice.orderBy(by, *order)).eqNullSafe(F.col(by)))
+        .withColumn("_group", F.dense_rank().over(whole_slice))
+    )
+    figures = ("max(_row)", "max(_group)", f"min_by({by}, _row)", f"max_by({by}, _row)")
+    found = {index: rest for index, *rest in local.groupBy("_slice").agg(*map(F.expr, figures)).collect()}
+    rows_before, groups_before, continued, open_group = [], [], [], []
+    for index in range(max(found, default=0) + 1):
+        size, groups, first, last = found.get(index, (0, 0, None, None))
+        continued.append(int(size > 0 and [first] == open_group))
+        rows_before.append(rows_after)
+        groups_before.append(groups_after - continued[-1])
+        rows_after, groups_after = rows_after + size, groups_before[-1] + groups
+        open_group = [last] if size else open_group
+    return local.selectExpr(
+        *rows.columns,
+        f"{_per_slice(groups_before)} + _group AS group_number",
+        f"{_per_slice(rows_before)} + _row AS row_number",
+        f"if(_row = 1, {_per_slice(continued)} = 0, NOT _follows) AS opens_group",
+    )
+
+
+def _per_slice(values: Iterable[int]) -> str:
+    return f"array({', '.join(f'{value}L' for value in values)})[_slice]"
 
 
 def number_within(
@@ -140,20 +176,17 @@ def _no_hot_group(keys_from: DataFrame | None, by: Sequence[str]) -> bool:
 def _slice(rows: DataFrame, by: Sequence[str], order: Order) -> tuple[DataFrame, WindowSpec]:
     """Cut ``rows`` into slices with their first and last rows marked; also give the window of a group in a slice."""
     whole_slice = Window.partitionBy("_slice").orderBy(*by, *order)
-    slices = (
-        rows.repartitionByRange(*by, *order)
-        .selectExpr("*", "spark_partition_id() AS _slice")
-        .repartitionById(task_count(rows), "_slice")
-        .withColumns(
-            {
-                "_opens": F.lag("_slice").over(whole_slice).isNull(),
-                "_closes": F.lead("_slice").over(whole_slice).isNull(),
-            }
-        )
+    slices = _cut(rows, [*by, *order]).withColumns(
+        {"_opens": F.lag("_slice").over(whole_slice).isNull(), "_closes": F.lead("_slice").over(whole_slice).isNull()}
     )
     return slices, Window.partitionBy("_slice", *by).orderBy(*order)
 
 
+def _cut(rows: DataFrame, order: Order) -> DataFrame:
+    ranges = rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS _slice")
+    return ranges.repartitionById(task_count(rows), "_slice")
+
+
 def _carry(rows: DataFrame, local: DataFrame, by: Sequence[str], combine: str, value: str, name: str) -> DataFrame:
     """Add ``name``: ``combine`` over the ``value`` with which the row's group closed each earlier slice."""
     group = f"struct({', '.join(by)})" if by else "_slice >= 0"

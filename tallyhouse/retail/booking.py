@@ -13,10 +13,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.joins import lookup, near_keys
+from tallyhouse.plans.overlap import side_by_side
+from tallyhouse.plans.sizes import task_count
 from tallyhouse.plans.staging import stage
 from tallyhouse.retail import carts
 from tallyhouse.retail.tables import (
-    BOOKED_CARTS,
     BOOKED_LINES,
     CART_EVENTS,
     LATE_EVENTS,
@@ -33,11 +34,14 @@ from tallyhouse.sources.arrivals import in_new_files
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import Table
 
+# Receipts, refusals and unsold presses are few beside the sold lines, and would otherwise make many tiny files.
+TASKS_PER_SIDE_FILE = 8
+
 
 def book_new_events(store: Store) -> None:
     """Apply the event files that no run has read yet, in one commit. Without such files, nothing is committed."""
     arrived, files = in_new_files(store, CART_EVENTS, READ_EVENT_FILES)
-    if not store.has_written(BOOKED_CARTS):
+    if not store.has_written(BOOKED_LINES):
         events, late = arrived.selectExpr("*", "true AS is_new"), None
     elif files.isEmpty():
         return
@@ -47,19 +51,22 @@ def book_new_events(store: Store) -> None:
         events = stage(unbooked.selectExpr("*", "true AS is_new").unionByName(earlier))
 
     products = store.read(PRODUCTS)
-    presses = carts.judged_presses(events, products)
-    stored = [store.read(table, missing_ok=True) for table in (RECEIPTS, SALE_ITEMS, STAFF)]
-    booking = carts.book_carts(presses, products, *stored)
-    unsold = presses.where(f"is_new AND NOT ({carts.IS_SOLD})")
+    presses, till = side_by_side(
+        store.spark,
+        lambda: carts.judged_presses(events, products),
+        lambda: carts.till_state(*(store.read(table, missing_ok=True) for table in (RECEIPTS, SALE_ITEMS, STAFF))),
+    )
+    booking = carts.book_carts(presses, products, till)
+    few_files = -(-task_count(presses) // TASKS_PER_SIDE_FILE)
+    unsold = presses.where(f"NOT ({carts.IS_SOLD})").coalesce(few_files)
     store.commit(
         replace={MOVED_PRODUCTS: booking.products},
         append={
             BOOKED_LINES: booking.lines,
             SALE_ITEMS: booking.sale_items,
-            RECEIPTS: booking.receipts,
-            BOOKED_CARTS: booking.receipts,
-            REFUSED_ADDS: presses.where("outcome != 'accepted'").withColumnRenamed("outcome", "reason"),
-            UNSOLD_PRESSES: unsold.selectExpr("*", "if(kind = 'checkout', checked_out_at, NULL) AS ts"),
+            RECEIPTS: booking.receipts.coalesce(few_files),
+            REFUSED_ADDS: unsold.where("outcome != 'accepted'").withColumnRenamed("outcome", "reason"),
+            UNSOLD_PRESSES: unsold.where("is_new").selectExpr("*", "if(kind = 'checkout', checked_out_at, NULL) AS ts"),
             READ_EVENT_FILES: files,
             LATE_EVENTS: late,
         },
@@ -72,15 +79,17 @@ def _near(store: Store, journal: Table, events: DataFrame, key: str) -> DataFram
 
 def _first_seen(store: Store, arrived: DataFrame) -> DataFrame:
     """One row for each arrived event of which no earlier run has had a copy."""
-    arrived = stage(arrived.distinct())
     journals = (BOOKED_LINES, UNSOLD_PRESSES, LATE_EVENTS)
     known = reduce(DataFrame.union, (store.read(table, missing_ok=True).select("event_id") for table in journals))
-    return arrived.join(near_keys(known, arrived, "event_id"), "event_id", "left_anti")
+    # Copies are merged first; Spark would otherwise move the join ahead of that, and send them all to one task.
+    events = stage(arrived.distinct())
+    return stage(events.join(near_keys(known, events, "event_id"), "event_id", "left_anti"))
 
 
 def _split_by_booking(store: Store, events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The events of carts without a receipt, and with a ``reason`` those that should have counted for a receipt."""
-    marked = stage(lookup(events, _near(store, BOOKED_CARTS, events, "cart_id"), "cart_id", "left", row_id="event_id"))
+    booked = _near(store, BOOKED_LINES, events, "cart_id").select("cart_id", "checkout_id", "id_check").distinct()
+    marked = stage(lookup(events, booked, "cart_id", "left", row_id="event_id"))
     return (
         marked.where("id_check IS NULL").select(CART_EVENTS.columns),
         marked.where("event_id < checkout_id").selectExpr("*", "kind || '_arrived_after_booking' AS reason"),

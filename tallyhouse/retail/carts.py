@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.parsing import to_decimal
 from tallyhouse.functions.times import whole_seconds
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.keys import assign_keys
-from tallyhouse.operators.ordering import number_within
+from tallyhouse.operators.keys import highest_key
+from tallyhouse.operators.ordering import number_groups_and_rows, number_within
 from tallyhouse.plans.overlap import side_by_side
+from tallyhouse.plans.sizes import is_small
 from tallyhouse.plans.skew import hot_key_test
 from tallyhouse.plans.staging import checkpoint, stage
 from tallyhouse.retail.stock import change_stock
@@ -30,10 +31,18 @@ FALLBACK_CASHIER = 1
 # Holds for the rows of ``judged_presses`` that become lines of a receipt.
 IS_SOLD = "outcome <=> 'accepted' AND NOT removed AND checkout_id IS NOT NULL"
 
-_LINE_COLUMNS = ("event_id", "cart_id", "checkout_id", "id_product", "quantity", "name_product", "price")
+_LINE_COLUMNS = ("event_id", "cart_id", "checkout_id", "checked_out_at", "id_product", "quantity", "name_product", "price")
 _UP_TO_CHECKOUT = "checkout_id IS NULL OR event_id <= checkout_id"
 
 
+class Till(NamedTuple):
+    """The highest ``id_check`` and ``id_sale`` issued so far, and the cashier of the next receipts."""
+
+    last_receipt: int
+    last_sale: int
+    cashier: int
+
+
 class Booking(NamedTuple):
     """What a checkout run adds and changes. ``lines`` are the sale rows with their product's ``stock_after``."""
 
@@ -58,7 +67,7 @@ def counted_adds(cart_events: DataFrame) -> DataFrame:
 
 
 def _counted_presses(cart_events: DataFrame) -> DataFrame:
-    if is_hot := hot_key_test(cart_events, ["cart_id"]):
+    if not is_small(cart_events) and (is_hot := hot_key_test(cart_events, ["cart_id"])):
         ordinary, hot = cart_events.where(f"NOT {is_hot}"), cart_events.where(is_hot)
         counted = _count_by_windows(ordinary).unionByName(_count_by_joins(hot))
     else:
@@ -83,16 +92,12 @@ def _count_by_windows(cart_events: DataFrame) -> DataFrame:
 def _count_by_joins(cart_events: DataFrame) -> DataFrame:
     """The same for a bounded number of carts of any size: their checkouts are broadcast, and no cart is gathered."""
     checkouts = F.broadcast(first_checkouts(cart_events))
-    counted = _presses(cart_events).join(checkouts, "cart_id", "left").where(_UP_TO_CHECKOUT)
+    counted = cart_events.drop("ts").distinct().join(checkouts, "cart_id", "left").where(_UP_TO_CHECKOUT)
     line = ["cart_id", "line_no"]
     removals = counted.where("kind = 'remove'").groupBy(line).agg(F.expr("max(event_id) AS removal"))
     return lookup(counted, removals, line, "left", bounded_by=cart_events, keys_from=cart_events)
 
 
-def _presses(cart_events: DataFrame) -> DataFrame:
-    return cart_events.drop("ts").distinct()
-
-
 def _with_quantity(presses: DataFrame) -> DataFrame:
     return presses.selectExpr("*", f"{to_decimal('typed_quantity', QUANTITY)} AS quantity")
 
@@ -111,8 +116,8 @@ def judge_adds(adds: DataFrame, products: DataFrame, cart_events: DataFrame) ->
 def sale_line_validate(cart_events: DataFrame, products: DataFrame) -> DataFrame:
     """The outcome of every add, whatever became of its cart. Accepted adds are named and priced."""
     priced = {"name_product": "name_product", "price": "price", "line_total": f"cast(price * quantity AS {AMOUNT})"}
-    adds = _with_quantity(_presses(cart_events.where("kind = 'add'")))
-    return judge_adds(adds, products, cart_events).selectExpr(
+    adds = cart_events.where("kind = 'add'").select("event_id", "cart_id", "id_product", "typed_quantity").distinct()
+    return judge_adds(_with_quantity(adds), products, cart_events).selectExpr(
         "event_id",
         "cart_id",
         "id_product",
@@ -182,32 +187,38 @@ def judged_presses(cart_events: DataFrame, products: DataFrame) -> DataFrame:
     Adds have an ``outcome`` and the name and price to charge. Of the times, only ``checked_out_at`` is kept.
     """
     judged = judge_adds(_counted_presses(cart_events), products, cart_events)
-    return stage(judged.selectExpr("* EXCEPT (outcome, stock)", "if(kind = 'add', outcome, NULL) AS outcome"))
+    return stage(judged.selectExpr("* EXCEPT (outcome, stock, id_category)", "if(kind = 'add', outcome, NULL) AS outcome"))
 
 
-def book_carts(
-    presses: DataFrame, products: DataFrame, receipts: DataFrame, sale_items: DataFrame, staff: DataFrame
-) -> Booking:
+def till_state(receipts: DataFrame, sale_items: DataFrame, staff: DataFrame) -> Till:
+    """Where the numbering of the stored tables stands, and who is at the till."""
+    cashier = default_cashier(staff).first().id_cashier
+    return Till(highest_key(receipts, "id_check"), highest_key(sale_items, "id_sale"), cashier)
+
+
+def book_carts(presses: DataFrame, products: DataFrame, till: Till) -> Booking:
     """Turn each checked-out cart that has lines into a receipt with one sale row per line, and deduct the stock.
 
-    ``presses`` are those of ``judged_presses``. Receipts are numbered after the stored ones in order of checkout, and
-    sale rows by receipt, then in the order added.
+    ``presses`` are those of ``judged_presses``. Receipts are numbered in order of checkout, and sale rows by receipt,
+    then in the order added. One sort gives both numbers, so lines are never joined to their receipts.
     """
-    sold = presses.where(IS_SOLD)
-    carts = sold.select("cart_id", "checkout_id", "checked_out_at").distinct()
-    carts, lines, cashier, reduced = side_by_side(
+    sold = presses.where(IS_SOLD).select(*_LINE_COLUMNS)
+    numbered, reduced = side_by_side(
         presses.sparkSession,
-        lambda: assign_keys(carts, "id_check", ["checkout_id"], after=receipts),
-        lambda: assign_keys(sold.select(*_LINE_COLUMNS), "id_sale", ["checkout_id", "event_id"], after=sale_items),
-        lambda: default_cashier(staff).first().id_cashier,
+        lambda: number_groups_and_rows(sold, "checkout_id", ["event_id"], till.last_receipt, till.last_sale),
         lambda: checkpoint(change_stock(products, sold, "-quantity")),
     )
-    issued = carts.selectExpr("*", f"{whole_seconds('checked_out_at')} AS created_at", f"{cashier}L AS id_cashier")
+    lines = numbered.selectExpr(
+        "*",
+        "group_number AS id_check",
+        "row_number AS id_sale",
+        f"{whole_seconds('checked_out_at')} AS created_at",
+        f"{till.cashier}L AS id_cashier",
+    )
     stock_after = reduced.selectExpr("id_product", "stock AS stock_after")
-    booked = lookup(lines, issued.drop("cart_id"), "checkout_id", bounded_by=presses, row_id="id_sale")
     return Booking(
-        receipts=issued.withColumn("created_at", F.expr("string(created_at)")),
-        sale_items=booked,
-        lines=lookup(booked, stock_after, "id_product", bounded_by=products, keys_from=lines, row_id="id_sale"),
+        receipts=lines.where("opens_group").withColumn("created_at", F.expr("string(created_at)")),
+        sale_items=lines,
+        lines=lookup(lines, stock_after, "id_product", bounded_by=products, row_id="id_sale"),
         products=reduced,
     )

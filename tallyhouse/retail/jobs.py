@@ -169,7 +169,7 @@ def checkout(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     """
     store = Store(spark, data_dir, out_dir)
     book_new_events(store)
-    return store.read(BOOKED_LINES).drop("event_id", "name_product", "price")
+    return store.read(BOOKED_LINES).drop("event_id", "checkout_id", "name_product", "price")
 
 
 def charged_receipts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

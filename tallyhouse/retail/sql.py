@@ -186,13 +186,15 @@ WITH {_CARTS}
 SELECT cart_id, checked_out_at, count(*) AS line_count, sum(line_total) AS total_sum
 FROM cart_lines WHERE checkout_id IS NOT NULL GROUP BY ALL"""
 
+DEFAULT_CASHIER = "SELECT coalesce(min(id), 1) AS id_cashier FROM lookups WHERE list_name = 'employees'"
+
 BOOKED_LINES = f"""
 WITH {_CARTS}
 SELECT (SELECT coalesce(max(id_sale), 0) FROM sale_items)
            + row_number() OVER (ORDER BY checkout_id, event_id) AS id_sale,
        (SELECT coalesce(max(id_check), 0) FROM receipts) + dense_rank() OVER (ORDER BY checkout_id) AS id_check,
        cart_id, date_trunc('second', checked_out_at) AS created_at,
-       (SELECT coalesce(min(id), 1) FROM lookups WHERE list_name = 'employees') AS id_cashier,
+       ({DEFAULT_CASHIER}) AS id_cashier,
        id_product, quantity, stock - sum(quantity) OVER (PARTITION BY id_product) AS stock_after
 FROM cart_lines JOIN products USING (id_product) WHERE checkout_id IS NOT NULL"""
 

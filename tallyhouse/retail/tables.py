@@ -39,15 +39,14 @@ RETAIL_WORKBOOK = Layout(
 )
 
 # Journals: what became of each input row. They also keep a rerun from applying a row again.
-BOOKED_CARTS = Table("booked_carts", "cart_id bigint, checkout_id bigint, id_check bigint")
 READ_EVENT_FILES = Table("read_cart_event_files", FILE_COLUMNS)
 UNSOLD_PRESSES = Table("unsold_presses", CART_EVENTS.schema)
 LATE_EVENTS = Table("late_cart_events", f"{CART_EVENTS.schema}, id_check bigint, reason string")
 BOOKED_LINES = Table(
     "booked_lines",
     f"""id_sale bigint, id_check bigint, cart_id bigint, created_at timestamp_ntz, id_cashier bigint,
-    id_product bigint, quantity {QUANTITY}, stock_after {QUANTITY_SUM}, event_id bigint, name_product string,
-    price {PRICE}""",
+    id_product bigint, quantity {QUANTITY}, stock_after {QUANTITY_SUM}, event_id bigint, checkout_id bigint,
+    name_product string, price {PRICE}""",
 )
 REFUSED_ADDS = Table(
     "refused_adds", "event_id bigint, cart_id bigint, id_product bigint, typed_quantity string, reason string"

@@ -56,6 +56,7 @@ STATEMENTS = {
     retail.product_catalog: retail_sql.PRODUCT_CATALOG,
     retail.low_stock: retail_sql.LOW_STOCK,
     retail.stock_valuation: retail_sql.STOCK_VALUATION,
+    retail.default_cashier: retail_sql.DEFAULT_CASHIER,
     retail.sale_line_validate: retail_sql.SALE_LINE_VALIDATE,
     retail.cart_contents: retail_sql.CART_CONTENTS,
     retail.cart_outcomes: retail_sql.CART_OUTCOMES,
