@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import byte_bpe, exact_dedup, html_text, line_dedup, packing, quality, simhash, token_files, warc
+from tallyhouse.llm.collocations import top_collocations
 from tallyhouse.llm.documents import text_or_empty, words
+from tallyhouse.llm.jaccard_join import similar_documents
 from tallyhouse.llm.substring_dedup import remove_repeated_passages
 from tallyhouse.llm.tokenizing import vocabulary_path
 from tallyhouse.plans.staging import fresh_folder
@@ -102,3 +104,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.withColumn("kept", words(text_or_empty())).selectExpr(
         "doc_id", "size(kept) + n_removed AS n_words", "n_removed", "sha2(concat_ws(' ', kept), 256) AS kept_sha256"
     )
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str, shingle_words: int = 3, min_percent: int = 90) -> DataFrame:
+    """Each document's number of distinct shingles, and its group of documents whose sets of them are nearly equal."""
+    return similar_documents(read_table(spark, data_dir, "documents"), shingle_words, min_percent)
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stick together most."""
+    return top_collocations(read_table(spark, data_dir, "documents"))

@@ -54,3 +54,58 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
 FROM split LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
+
+JACCARD_GROUPS = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                      '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+), shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text) AS shingle
+    FROM placed WINDOW text AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n_words - 2, 1)
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS (
+    SELECT one.doc_id, other.doc_id AS other_id FROM sized one JOIN sized other USING (shingle)
+    GROUP BY one.doc_id, other.doc_id, one.size, other.size
+    HAVING 100 * count(*) >= 90 * (one.size + other.size - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS other_id FROM documents
+    UNION SELECT reached.doc_id, links.other_id FROM reached JOIN links ON links.doc_id = reached.other_id
+)
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE shingles.doc_id = reached.doc_id) AS n_shingles,
+       min(other_id) AS component_id
+FROM reached GROUP BY doc_id
+"""
+
+LANGUAGE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                     '[^.,;:!?\x0A-\x0D]+')) AS piece
+    FROM documents
+), placed AS (
+    SELECT lang, words, generate_subscripts(words, 1) AS place
+    FROM (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces)
+), counts AS (
+    SELECT lang, width, array_to_string(words[place:place + width - 1], ' ') AS phrase, count(*) AS f
+    FROM placed, range(1, 5) widths(width) WHERE place + width - 1 <= len(words) GROUP BY ALL
+), candidates AS (
+    SELECT *, string_split(phrase, ' ') AS words FROM counts WHERE width > 1 AND f >= 30
+), scored AS (
+    SELECT whole.lang, whole.phrase, whole.f AS a, head.f AS l, rest.f AS r,
+           (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, width)) AS cut FROM candidates) whole
+    JOIN counts head ON head.lang = whole.lang AND head.phrase = array_to_string(words[:cut], ' ')
+    JOIN counts rest ON rest.lang = whole.lang AND rest.phrase = array_to_string(words[cut + 1:], ' ')
+    WHERE NOT EXISTS (FROM candidates longer
+                      WHERE longer.lang = whole.lang AND longer.width > whole.width AND 100 * longer.f >= 80 * whole.f
+                        AND contains(' ' || longer.phrase || ' ', ' ' || whole.phrase || ' '))
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.phrase ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, count(*) AS n FROM placed GROUP BY lang) USING (lang) QUALIFY rank <= 2000
+"""

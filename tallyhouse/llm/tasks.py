@@ -23,6 +23,7 @@ from tallyhouse.plans.staging import fresh_folder
 Batches = Iterator[pa.RecordBatch]
 
 SMALL_FILE_BYTES = 8 << 20
+MAX_TASKS = 100_000
 
 _SHIPPING = threading.Lock()
 _SHIPPED_TO: set[str] = set()
@@ -59,6 +60,11 @@ def in_ranges(rows: DataFrame, *order: str | Column) -> DataFrame:
     return rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin").drop("origin")
 
 
+def dealt(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Give each of ``count`` equally large, numbered groups a task; of very many, a task takes several in turn."""
+    return rows.repartitionById(min(count, MAX_TASKS), number)
+
+
 def map_batches(rows: DataFrame, function: Callable[..., Batches], schema: str, **arguments: object) -> DataFrame:
     """Apply ``function(batches, **arguments)`` to the Arrow batches of each partition."""
     ship_package(rows.sparkSession)
