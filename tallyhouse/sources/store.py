@@ -5,11 +5,15 @@ A job reads an input folder, which it never touches, and writes to an output fol
 up each table. A job that stops earlier has changed nothing that a reader can see, and can simply be run again.
 
 Input tables are not copied: a table that was appended to is its input rows, where they lie, plus its parts. Nothing is
-overwritten or deleted. An output folder takes one writer at a time, and can be the input folder of another job.
+overwritten or deleted. A table that takes upserts is one snapshot and the deltas since, which one aggregation folds into
+a new snapshot once they outweigh it.
+
+An output folder takes one writer at a time, and can be the input folder of another job.
 """
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
 from collections import ChainMap
@@ -28,8 +32,8 @@ from tallyhouse.sources.tables import LOOKUPS, Table
 
 Changes = Mapping[Table, DataFrame | None]
 
-# This many parts of one generation are merged into one of the next, so a row is rewritten only a few times in its life.
-PARTS_PER_MERGE = 16
+# Each delta is a folder that readers must list, so this many are folded in however light they are.
+MAX_DELTAS = 100
 
 
 @dataclass
@@ -74,6 +78,12 @@ class Store:
             self._out_dir = folders.absolute(self.spark, fresh_folder(self.spark, "output"))
         return self._out_dir
 
+    def as_given(self) -> Store:
+        """A view for reading the tables of ``data_dir`` without the changes in ``out_dir``."""
+        given = copy.copy(self)
+        given._entries = self._entries.parents
+        return given
+
     def has_written(self, table: Table) -> bool:
         """Whether any job has committed ``table``."""
         return table.name in self._entries
@@ -94,8 +104,6 @@ class Store:
             return self._read_input(table, self.input_dir)
         entry = self._entry(table)
         rows = self._read_parts(entry, entry.parts)
-        if entry.upserted:
-            return rows.where("NOT withdrawn").drop("withdrawn")
         return self._read_input(entry.table, entry.base).union(rows) if entry.base else rows
 
     def read_partition(self, table: Table, value: str) -> DataFrame:
@@ -130,8 +138,8 @@ class Store:
             progress: Counters to keep with this commit, such as a stream's last batch.
         """
         writes = [partial(self._replace, table, rows, partition) for table, rows in (replace or {}).items()]
-        writes += [partial(self._extend, table, rows, False) for table, rows in (append or {}).items()]
-        writes += [partial(self._extend, table, rows, True) for table, rows in (upsert or {}).items()]
+        writes += [partial(self._append, table, rows) for table, rows in (append or {}).items()]
+        writes += [partial(self._upsert, table, rows) for table, rows in (upsert or {}).items()]
         out_dir = self.out_dir  # settled before the concurrent writes ask for it
         self._record(out_dir, side_by_side(self.spark, *writes), progress or {})
 
@@ -177,54 +185,54 @@ class Store:
         return self._inputs[table, folder]
 
     def _read_parts(self, entry: _Entry, parts: Sequence[str]) -> DataFrame:
-        """The rows of some parts. Upserts are reduced to the latest per key, and keep their ``withdrawn`` mark."""
+        """The rows of some parts. Of upserts, the latest per key counts, unless it withdraws the key."""
         table = entry.table
         if not parts:
             return table.empty(self.spark)
-        if not entry.upserted:
+        if not entry.upserted or len(parts) == 1:
             return self.spark.read.schema(table.schema).parquet(*parts)
-        rows = self.spark.read.schema(f"{table.schema}, withdrawn boolean, version bigint").parquet(*parts)
-        if len(parts) == 1:
-            return rows.drop("version")
+        rows = self.spark.read.schema(f"{table.schema}, withdrawn boolean, delta int").parquet(*parts)
         values = ", ".join([*table.columns[table.key_size :], "withdrawn"])
-        latest = rows.groupBy(table.key).agg(F.expr(f"max_by(struct({values}), version) AS latest"))
-        return latest.select(*table.key, "latest.*")
+        latest = rows.groupBy(table.key).agg(F.expr(f"max_by(struct({values}), coalesce(delta, 0)) AS latest"))
+        return latest.select(*table.key, "latest.*").where("withdrawn IS NOT TRUE").drop("withdrawn")
 
     def _replace(self, table: Table, rows: DataFrame, partition: str | None) -> _Entry:
-        part, rows = self._new_part(table), rows.selectExpr(*_as_declared(table))
         if table.partition_by is None:
-            rows.write.parquet(part)
-            return _Entry(table, parts=[part])
-        rows.selectExpr("*", f"{table.partition_by} AS part").write.partitionBy("part").parquet(part)
+            return _Entry(table, parts=[self._write_part(table, rows)])
+        part = self._new_part(table)
+        rows.selectExpr(*_as_declared(table), f"{table.partition_by} AS part").write.partitionBy("part").parquet(part)
         earlier = self.parts(table) if partition is not None and self.has_written(table) else []
         kept = [folder for folder in earlier if not folder.endswith(f"/part={partition}")]
         return _Entry(table, parts=kept + folders.matching(self.spark, f"{part}/part={partition or '*'}"))
 
-    def _extend(self, table: Table, rows: DataFrame | None, upserted: bool) -> _Entry:
-        entry = self._entries.get(table.name)
-        if entry is None:
-            entry = _Entry(table, self.input_dir if not upserted and self._in_input(table) else None, [], upserted)
-        if entry.upserted != upserted:
-            raise ValueError(f"Table {table.name} cannot take both upserts and other writes.")
-        if rows is None:
-            return entry
-        parts, generation = [*entry.parts, self._write_part(entry, rows, 0)], 0
-        while sum(part.endswith(f"-g{generation}") for part in parts[-PARTS_PER_MERGE:]) == PARTS_PER_MERGE:
-            generation += 1
-            merged = self._read_parts(entry, parts[-PARTS_PER_MERGE:]).orderBy(*table.key)
-            parts[-PARTS_PER_MERGE:] = [self._write_part(entry, merged, generation)]
-        return _Entry(entry.table, entry.base, parts, upserted)
-
-    def _write_part(self, entry: _Entry, rows: DataFrame, generation: int) -> str:
-        part, columns = self._new_part(entry.table, generation), _as_declared(entry.table)
+    def _append(self, table: Table, rows: DataFrame | None) -> _Entry:
+        entry = self._entries.get(table.name) or _Entry(table, self.input_dir if self._in_input(table) else None)
         if entry.upserted:
-            withdrawn = "withdrawn" if "withdrawn" in rows.columns else "false"
-            columns += [f"{withdrawn} AS withdrawn", f"{self.version + 1}L AS version"]
-        rows.selectExpr(*columns).write.parquet(part)
+            raise ValueError(f"Table {table.name} takes upserts, and cannot be appended to.")
+        added = [] if rows is None else [self._write_part(entry.table, rows)]
+        return _Entry(entry.table, entry.base, entry.parts + added)
+
+    def _upsert(self, table: Table, rows: DataFrame) -> _Entry:
+        entry = self._entries.get(table.name) or _Entry(table, upserted=True)
+        if not entry.upserted:
+            raise ValueError(f"Table {table.name} was written otherwise, and cannot take upserts.")
+        withdrawn = "withdrawn" if "withdrawn" in rows.columns else "false"
+        if not entry.parts:
+            return _Entry(table, parts=[self._write_part(table, rows.where(f"NOT {withdrawn}"))], upserted=True)
+        marks = (f"{withdrawn} AS withdrawn", f"{len(entry.parts)} AS delta")
+        parts = [*entry.parts, self._write_part(entry.table, rows, *marks)]
+        snapshot, *deltas = (folders.size(self.spark, part) for part in parts)
+        if sum(deltas) > snapshot or len(deltas) >= MAX_DELTAS:
+            parts = [self._write_part(entry.table, self._read_parts(entry, parts).orderBy(*table.key))]
+        return _Entry(entry.table, parts=parts, upserted=True)
+
+    def _write_part(self, table: Table, rows: DataFrame, *marks: str) -> str:
+        part = self._new_part(table)
+        rows.selectExpr(*_as_declared(table), *marks).write.parquet(part)
         return part
 
-    def _new_part(self, table: Table, generation: int = 0) -> str:
-        return f"{self.out_dir}/{table.name}/{self.version + 1:06}-{uuid.uuid4().hex[:12]}-g{generation}"
+    def _new_part(self, table: Table) -> str:
+        return f"{self.out_dir}/{table.name}/{self.version + 1:06}-{uuid.uuid4().hex[:12]}"
 
 
 def _commit_file(folder: str, version: int) -> str:
