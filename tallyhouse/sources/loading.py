@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.parsing import from_cell, to_whole_number
+from tallyhouse.functions.cells import HAS_A_VALUE, typed_cell
+from tallyhouse.functions.parsing import to_whole_number
 from tallyhouse.operators.merge import insert_ignore
 from tallyhouse.plans.staging import stage
 from tallyhouse.sources.store import Store
@@ -48,7 +49,7 @@ class TableSheet:
     def parsed(self) -> str:
         """SQL for a row's ``cells`` spelt as their columns' types spell them; null where a cell is not of its type."""
         others = list(enumerate(self.table.types.values()))[1:]
-        values = ["row_key", *(from_cell(f"cells[{index}]", data_type) for index, data_type in others)]
+        values = ["row_key", *(typed_cell(index, data_type) for index, data_type in others)]
         return f"array({', '.join(f'string({value})' for value in values)})"
 
     def fault(self) -> str:
@@ -97,11 +98,11 @@ def validate_sheets(workbooks: DataFrame, layout: Layout, tables: Collection[Tab
     faults = " ".join(f"WHEN '{table.name}' THEN {layout.sheet_of(table).fault()}" for table in tables)
     checked = (
         decode(workbooks, {layout.kind: expected})
-        .where("sheet IS NULL OR size(array_compact(cells)) > 0")
+        .where(f"sheet IS NULL OR {HAS_A_VALUE}")
         .selectExpr("* EXCEPT (missing_columns)", f"{to_whole_number('cells[0]')} AS row_key")
         .selectExpr("*", f"CASE sheet {parsed} END AS parsed")
         .selectExpr("*", f"CASE sheet {faults} END AS fault")
-        .selectExpr("* EXCEPT (cells, parsed)", "if(fault IS NULL, parsed, cells) AS cells")
+        .selectExpr("* EXCEPT (cells, kinds, parsed)", "if(fault IS NULL, parsed, cells) AS cells")
     )
     return split_decoded(stage(checked))
 

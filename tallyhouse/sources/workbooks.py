@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse import folders
-from tallyhouse.functions.parsing import from_cell
+from tallyhouse.functions.cells import HAS_A_VALUE, shown_cells, typed_cell
 from tallyhouse.operators.keys import assign_keys
 from tallyhouse.plans.staging import checkpoint
 from tallyhouse.sources import xlsx
@@ -36,22 +36,24 @@ class Scan(NamedTuple):
 def decode(workbooks: DataFrame, layouts: Mapping[str, Sequence[Sheet]]) -> DataFrame:
     """Open each workbook once and read the sheets that ``layouts`` demands of its kind.
 
-    Sheet rows have ``sheet``, ``row_no``, ``cells`` and ``missing_columns``. Each file adds one row with ``file_name``,
-    ``status``, ``detail`` and ``data_rows``. Only a file with status 'ok' gives sheet rows; the other statuses are
-    'unknown_kind', 'unreadable', 'missing_sheet', 'missing_column' and 'extra_column'.
+    Sheet rows have ``sheet``, ``row_no``, ``cells`` as ``shown_cells`` gives them, their ``kinds``, and
+    ``missing_columns``. Each file adds one row with ``file_name``, ``status``, ``detail`` and ``data_rows``. Only a file
+    with status 'ok' gives sheet rows; the other statuses are 'unknown_kind', 'unreadable', 'missing_sheet',
+    'missing_column' and 'extra_column'.
     """
     files = workbooks.selectExpr(*WORKBOOKS.columns)
     cores = files.sparkSession.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() < cores:
         # Decoding costs far more per byte than the scan that Spark sized the partitions for.
         files = files.repartition(cores, "file_id")
-    return files.mapInArrow(lambda batches: decode_files(batches, layouts), from_arrow_schema(xlsx.DECODED))
+    stored = files.mapInArrow(lambda batches: decode_files(batches, layouts), from_arrow_schema(xlsx.DECODED))
+    return stored.withColumn("cells", F.expr(shown_cells("cells", "kinds")))
 
 
 def split_decoded(decoded: DataFrame) -> Scan:
     """Separate the two kinds of rows that ``decode`` gives. Materialise them first, or each use decodes again."""
     return Scan(
-        decoded.where("sheet IS NOT NULL").drop("file_name", "status", "detail", "data_rows"),
+        decoded.where("sheet IS NOT NULL").drop(*xlsx.VERDICT),
         decoded.where("status != 'ok'").selectExpr(*QUARANTINE.columns),
     )
 
@@ -64,8 +66,8 @@ def scan_positional(workbooks: DataFrame, sheet: str, schema: str, drop_blank_ke
     """
     types = column_types(schema)
     rows, unusable = _scan(workbooks, Sheet(sheet, width=len(types)))
-    typed = [f"{from_cell(f'cells[{index}]', types[name])} AS {name}" for index, name in enumerate(types)]
-    wanted = "cells[0] IS NOT NULL" if drop_blank_keys else "size(array_compact(cells)) > 0"
+    typed = [f"{typed_cell(index, types[name])} AS {name}" for index, name in enumerate(types)]
+    wanted = "cells[0] IS NOT NULL" if drop_blank_keys else HAS_A_VALUE
     return Scan(rows.where(wanted).selectExpr("file_id", "row_no", *typed), unusable)
 
 

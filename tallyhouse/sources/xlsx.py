@@ -1,24 +1,21 @@
-"""Turns the bytes of an XLSX file into rows of cell text. Runs inside tasks; all typing and checking of cells is left
-to Spark.
-"""
+"""Unpacks XLSX files into the stored text and the kind of each cell, inside tasks. Spark does all conversion."""
 
 from __future__ import annotations
 
 import io
-import math
 import posixpath
 import re
-import sys
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from datetime import datetime, timedelta
 from itertools import chain
 from typing import NamedTuple
 from xml.etree import ElementTree
 
 import pyarrow as pa
 
+from tallyhouse.functions.cells import BOOLEAN, DAYS_1900, DAYS_1904, EMPTY, ISO_TIME, NUMBER, TEXT
+
 # The format's own limits, which bound the work and memory that one file can demand.
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
@@ -30,34 +27,15 @@ CHARS_PER_BATCH = 4 << 20
 MAX_HELD_BYTES = 64 << 20
 BYTES_PER_READ = 1 << 16
 
-DECODED = pa.schema(
-    [
-        ("file_id", pa.int64()),
-        ("sheet", pa.string()),
-        ("row_no", pa.int32()),
-        ("cells", pa.list_(pa.string())),
-        ("missing_columns", pa.string()),
-        ("file_name", pa.string()),
-        ("status", pa.string()),
-        ("detail", pa.string()),
-        ("data_rows", pa.int64()),
-    ]
-)
+SHEET_ROW = {"sheet": pa.string(), "row_no": pa.int32(), "cells": pa.list_(pa.string()), "kinds": pa.string()}
+VERDICT = {"file_name": pa.string(), "status": pa.string(), "detail": pa.string(), "data_rows": pa.int64()}
+DECODED = pa.schema({"file_id": pa.int64(), **SHEET_ROW, "missing_columns": pa.string(), **VERDICT})
 
 # What the archive and XML readers raise on truncated, encrypted or otherwise broken content.
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
+_DAMAGE = (zipfile.BadZipFile, zlib.error, SyntaxError, EOFError, LookupError, OSError, RuntimeError, ValueError)
+_KINDS = {"n": NUMBER, "b": BOOLEAN, "d": ISO_TIME}
 _LETTER_A = ord("A")
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
-_FRACTION = re.compile(r"-?[0-9]*\.[0-9]+([eE][-+]?[0-9]{1,2})?")
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
@@ -81,7 +59,7 @@ class Sheet(NamedTuple):
 
 
 class Workbook:
-    """Cell text by sheet. Formulas give their cached value, errors their text, dates 'yyyy-MM-dd HH:mm:ss'."""
+    """Cells by sheet, as they are stored. Formulas give their cached value, and errors their text."""
 
     def __init__(self, content: bytes) -> None:
         self._archive = zipfile.ZipFile(io.BytesIO(content))
@@ -95,41 +73,37 @@ class Workbook:
             for attribute, link in sheet.items()
             if attribute.endswith("}id")
         }
-        self._from_1904 = any(options.get("date1904") in ("1", "true") for options in book.iterfind("{*}workbookPr"))
+        from_1904 = any(options.get("date1904") in ("1", "true") for options in book.iterfind("{*}workbookPr"))
+        self._date_kind = DAYS_1904 if from_1904 else DAYS_1900
         members = dict(links.values())
         self._tag = {name: book.tag.replace("}workbook", "}" + name) for name in ("c", "v", "is", "r", "t")}
         shared = self._children(members["sharedStrings"], "{*}sst") if "sharedStrings" in members else ()
         self._strings = [self._rich_text(item) for item in shared]
         self._date_styles = _date_styles(self._xml(members["styles"])) if "styles" in members else set()
 
-    def rows(self, sheet: str) -> Iterator[tuple[int, dict[int, str]]]:
-        """The row number and the texts by column index of each row that has a value."""
+    def rows(self, sheet: str) -> Iterator[tuple[int, dict[int, tuple[str, str]]]]:
+        """The number of each row that has a value, and the kind and text of its cells by column index."""
         row_no = 0
         for row in self._children(self.sheets[sheet], "{*}worksheet/{*}sheetData"):
             previous, row_no = row_no, int(row.get("r", row_no + 1))
-            column, texts = -1, {}
+            column, cells = -1, {}
             for cell in row.findall(self._tag["c"]):
                 address = cell.get("r")
                 column = _column_index(address.rstrip("0123456789")) if address else column + 1
-                if text := self._cell_text(cell):
-                    texts[column] = text
+                if (stored := self._stored(cell))[1]:
+                    cells[column] = stored
             if not previous < row_no <= MAX_ROWS or column >= MAX_COLUMNS:
                 raise ValueError(f"row {row_no} of sheet {sheet} is out of order or out of range")
-            if texts:
-                yield row_no, texts
+            if cells:
+                yield row_no, cells
 
-    def _cell_text(self, cell: ElementTree.Element) -> str:
+    def _stored(self, cell: ElementTree.Element) -> tuple[str, str]:
         kind, value = cell.get("t", "n"), cell.findtext(self._tag["v"])
         if not value:
-            return "".join(map(self._rich_text, cell.findall(self._tag["is"])))
-        if kind == "n":
-            is_date = cell.get("s", "0") in self._date_styles
-            return _serial_text(value, self._from_1904) if is_date else _number_text(value)
-        if kind == "s":
-            return self._strings[int(value)]
-        if kind == "b":
-            return "TRUE" if value == "1" else "FALSE"
-        return _iso_text(value) if kind == "d" else value
+            return TEXT, "".join(map(self._rich_text, cell.findall(self._tag["is"])))
+        if kind == "n" and cell.get("s", "0") in self._date_styles:
+            return self._date_kind, value
+        return _KINDS.get(kind, TEXT), self._strings[int(value)] if kind == "s" else value
 
     def _rich_text(self, item: ElementTree.Element) -> str:
         text = item.findtext(self._tag["t"], "")
@@ -182,34 +156,6 @@ def _date_styles(styles: ElementTree.Element) -> set[str]:
     return {str(index) for index, number_format in enumerate(formats) if shows_date.get(number_format)}
 
 
-def _number_text(stored: str) -> str:
-    """A number cell is a double, which spreadsheets may spell 2.6749999999999998; this is again the 2.675 typed."""
-    if len(stored) > sys.float_info.dig + 1 and _FRACTION.fullmatch(stored):
-        typed = f"{float(stored):.{sys.float_info.dig}g}"
-        return typed if float(typed) == float(stored) else stored
-    return stored
-
-
-def _iso_text(stored: str) -> str:
-    """An ISO 8601 time as its clock showed it, to the nearest second. Anything else stays as it is stored."""
-    try:
-        rounded = datetime.fromisoformat(stored.removesuffix("Z")) + timedelta(seconds=0.5)
-    except (OverflowError, ValueError):
-        return stored
-    return rounded.replace(tzinfo=None).isoformat(" ", "seconds")
-
-
-def _serial_text(serial: str, from_1904: bool) -> str:
-    """A day count as a time, to the nearest second. A count beyond the calendar stays as it is stored."""
-    days = float(serial)
-    # The 1900 system counts a 29 February 1900 that never was, as its day 60.
-    day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 31 if 0 < days < 60 else 30)
-    try:
-        return (day_zero + timedelta(seconds=math.floor(days * 86_400 + 0.5))).isoformat(" ")
-    except OverflowError:
-        return serial
-
-
 class _SheetReader:
     """Binds a sheet's rows to the expected columns, and notes on the way whether the sheet is as expected."""
 
@@ -222,20 +168,22 @@ class _SheetReader:
     def rows(self, file_id: int) -> Iterator[dict]:
         sheet = self.sheet
         columns = [None] * len(sheet.headers) or range(sheet.width)
-        for row_no, texts in self.workbook.rows(sheet.name):
-            self.too_wide |= sheet.strict and max(texts) >= sheet.width
+        for row_no, cells in self.workbook.rows(sheet.name):
+            self.too_wide |= sheet.strict and max(cells) >= sheet.width
             if row_no > 1:
                 self.data_rows += 1
                 if sheet.keep_rows:
+                    bound = [cells.get(column, (EMPTY, None)) for column in columns]
                     yield {
                         "file_id": file_id,
                         "sheet": sheet.name,
                         "row_no": row_no,
-                        "cells": [texts.get(column) for column in columns],
+                        "cells": [text for _, text in bound],
+                        "kinds": "".join([kind for kind, _ in bound]),
                         "missing_columns": ",".join(self.missing),
                     }
             elif sheet.headers:
-                leftmost = {text: column for column, text in sorted(texts.items(), reverse=True)}
+                leftmost = {text: column for column, (_, text) in sorted(cells.items(), reverse=True)}
                 columns = [leftmost.get(header) for header in sheet.headers]
                 self.missing = [header for header in sheet.headers if header not in leftmost]
 

@@ -1,16 +1,22 @@
-"""The decoder, without Spark. All damage to the files here is made on purpose."""
+"""The decoder and the conversion of its cells. All damage to the files here is made on purpose."""
 
 import zipfile
 from datetime import datetime
+from decimal import Decimal
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyhouse.functions.cells import NUMBER
 from tallyhouse.sources import xlsx
+from tallyhouse.sources.tables import WORKBOOKS
+from tallyhouse.sources.workbooks import scan_positional
 from tallyhouse.sources.xlsx import Sheet, Workbook, decode_files
+from tests.compare import tuples
 from tests.sheets import Raw, workbook, worksheet
+from tests.tables import frame
 
 
 def decode(content: bytes, *sheets: Sheet) -> tuple[list[tuple], dict]:
@@ -19,49 +25,69 @@ def decode(content: bytes, *sheets: Sheet) -> tuple[list[tuple], dict]:
     return [(row["row_no"], *row["cells"]) for row in rows], verdict
 
 
-@pytest.mark.parametrize(
-    ("cell", "text"),
-    [
-        (" spaced <&> ", " spaced <&> "),
-        (1.50, "1.5"),
-        (Raw("><v>2.6749999999999998</v></c>"), "2.675"),
-        (Raw("><v>0.30000000000000004</v></c>"), "0.30000000000000004"),
-        ("2.6749999999999998", "2.6749999999999998"),
-        (Raw(' t="d"><v>2025-03-07T23:59:59.600</v></c>'), "2025-03-08 00:00:00"),
-        (datetime(2025, 3, 7, 23, 59, 59, 600_000), "2025-03-08 00:00:00"),
-        (Raw(' s="2"><v>45723</v></c>'), "2025-03-07 00:00:00"),
-        (Raw(' s="2"><v>59</v></c>'), "1900-02-28 00:00:00"),
-        (Raw(' s="2"><v>61</v></c>'), "1900-03-01 00:00:00"),
-        (Raw(' s="1"><v>1E+30</v></c>'), "1E+30"),
-        (Raw(' s="3"><v>45723</v></c>'), "45723"),
-        (Raw(' s="4"><v>45723</v></c>'), "45723"),
-        (Raw(' s="1" t="str"><f>T("x")</f><v>x</v></c>'), "x"),
-        (Raw("><f>6*7</f><v>42</v></c>"), "42"),
-        (Raw(' t="e"><v>#DIV/0!</v></c>'), "#DIV/0!"),
-        (Raw(' t="b"><v>0</v></c>'), "FALSE"),
-        (Raw(' t="d"><v>2025-03-07T10:00:00.000Z</v></c>'), "2025-03-07 10:00:00"),
-        (Raw(' t="inlineStr"><is><r><rPr/><t>a</t></r><r><t>b</t></r><rPh><t>sound</t></rPh></is></c>'), "ab"),
-        ("a_x000D_b_x005F_x000D_", "a\rb_x000D_"),
-        (Raw("><f>6*7</f></c>"), None),
-        (Raw(' s="1"/>'), None),
-        ("", None),
-    ],
-)
-def test_cell_text(cell, text):
-    ((_, cells),) = Workbook(workbook({"s": [["key", None, cell]]})).rows("s")
-    assert cells.get(2) == text
-
-
-def test_dates_counted_from_1904():
-    content = workbook({"s": [[Raw(' s="1"><v>1.5</v></c>')]]}, options='<workbookPr date1904="1"/>')
-    assert list(Workbook(content).rows("s")) == [(1, {0: "1904-01-02 12:00:00"})]
+CELLS = [
+    (" spaced <&> ", " spaced <&> "),
+    (1.50, "1.5"),
+    (Raw("><v>2.6749999999999998</v></c>"), "2.6749999999999998"),
+    (Raw("><v>45723.099999999999</v></c>"), "45723.099999999999"),
+    (Raw("><v>0.000010000000000000001</v></c>"), "0.000010000000000000001"),
+    (Raw(' t="d"><v>2025-03-30T02:30:00+05:00</v></c>'), "2025-03-30 02:30:00"),
+    (Raw(' t="d"><v>9999-12-31T23:59:59.9</v></c>'), "9999-12-31T23:59:59.9"),
+    (Raw(' t="d"><v>soon</v></c>'), "soon"),
+    (Raw(' s="2"><v>2958465.99999</v></c>'), "9999-12-31 23:59:59"),
+    (Raw(' s="2"><v>2958466</v></c>'), "2958466"),
+    (Raw(' s="2"><v>-1.25</v></c>'), "1899-12-28 18:00:00"),
+    (Raw(' s="2"><v>NaN</v></c>'), "NaN"),
+    (Raw("><v>0.30000000000000004</v></c>"), "0.30000000000000004"),
+    ("2.6749999999999998", "2.6749999999999998"),
+    (Raw(' t="d"><v>2025-03-07T23:59:59.600</v></c>'), "2025-03-08 00:00:00"),
+    (datetime(2025, 3, 7, 23, 59, 59, 600_000), "2025-03-08 00:00:00"),
+    (Raw(' s="2"><v>45723</v></c>'), "2025-03-07 00:00:00"),
+    (Raw(' s="2"><v>59</v></c>'), "1900-02-28 00:00:00"),
+    (Raw(' s="2"><v>61</v></c>'), "1900-03-01 00:00:00"),
+    (Raw(' s="1"><v>1E+30</v></c>'), "1E+30"),
+    (Raw(' s="3"><v>45723</v></c>'), "45723"),
+    (Raw(' s="4"><v>45723</v></c>'), "45723"),
+    (Raw(' s="1" t="str"><f>T("x")</f><v>x</v></c>'), "x"),
+    (Raw("><f>6*7</f><v>42</v></c>"), "42"),
+    (Raw(' t="e"><v>#DIV/0!</v></c>'), "#DIV/0!"),
+    (Raw(' t="b"><v>0</v></c>'), "FALSE"),
+    (Raw(' t="d"><v>2025-03-07T10:00:00.000Z</v></c>'), "2025-03-07 10:00:00"),
+    (Raw(' t="inlineStr"><is><r><rPr/><t>a</t></r><r><t>b</t></r><rPh><t>sound</t></rPh></is></c>'), "ab"),
+    ("a_x000D_b_x005F_x000D_", "a\rb_x000D_"),
+    (Raw("><f>6*7</f></c>"), None),
+    (Raw(' s="1"/>'), None),
+    ("", None),
+]
+
+
+def scan(spark, content: bytes, schema: str) -> list[tuple]:
+    files = frame(spark, WORKBOOKS.schema, [(1, "a.xlsx", "any", content)])
+    return [row[2:] for row in sorted(tuples(scan_positional(files, "s", schema).rows))]
+
+
+def test_cell_text(spark):
+    content = workbook({"s": [["key"], *(["key", None, cell] for cell, _ in CELLS)]})
+    assert scan(spark, content, "key string, gap string, cell string") == [("key", None, text) for _, text in CELLS]
+
+
+def test_a_number_cell_rounds_as_it_was_typed_and_numeric_text_as_it_is_written(spark):
+    stored = ["2.6749999999999998", "2.6749999999999989", "1.0000000000000001E-300", "1.0000000000000001E+300"]
+    content = workbook({"s": [["price"], *([Raw(f"><v>{number}</v></c>")] for number in stored), [stored[0]]]})
+    prices = [Decimal("2.68"), Decimal("2.67"), 0, None, Decimal("2.67")]
+    assert scan(spark, content, "price decimal(12,2)") == list(zip(prices))
+
+
+def test_dates_counted_from_1904(spark):
+    content = workbook({"s": [["day"], [Raw(' s="1"><v>1.5</v></c>')]]}, options='<workbookPr date1904="1"/>')
+    assert scan(spark, content, "day string") == [("1904-01-02 12:00:00",)]
 
 
 def test_rows_and_cells_without_addresses_follow_their_predecessors():
     rows = '<row r="4"><c r="AB4"><v>1</v></c><c><v>2</v></c></row><row><c/><c><v>3</v></c></row>'
     assert list(Workbook(workbook({"s": []}, sheet1=worksheet(rows))).rows("s")) == [
-        (4, {27: "1", 28: "2"}),
-        (5, {1: "3"}),
+        (4, {27: (NUMBER, "1"), 28: (NUMBER, "2")}),
+        (5, {1: (NUMBER, "3")}),
     ]
 
 
@@ -99,10 +125,10 @@ def test_a_faulty_sheet_withholds_the_rows_of_all(second, status):
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.data())
 def test_damage_never_stops_a_task(data):
-    content = bytearray(workbook({"s": [["id", "name"], [1, "a"], [2, datetime(2025, 1, 1)]]}))
+    content = bytearray(workbook({"s": [["id", "name"], [1, "a"], [2, Raw(' s="1"><v>45658</v></c>')]]}))
     content[data.draw(st.integers(0, len(content) - 1))] = data.draw(st.integers(0, 255))
     rows, verdict = decode(bytes(content), Sheet("s", width=2))
-    assert rows == ([(2, "1", "a"), (3, "2", "2025-01-01 00:00:00")] if verdict["status"] == "ok" else [])
+    assert rows == ([(2, "1", "a"), (3, "2", "45658")] if verdict["status"] == "ok" else [])
 
 
 def test_a_packing_that_workbooks_may_not_use_is_unreadable():
