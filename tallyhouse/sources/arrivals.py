@@ -6,7 +6,7 @@ import re
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.staging import checkpoint
 from tallyhouse.sources.store import Changes, Store
@@ -22,9 +22,7 @@ def in_new_files(store: Store, table: Table, journal: Table) -> tuple[DataFrame,
     A file that was rewritten, or merged from others, counts as new, so its rows may have been seen before.
     """
     spark, rows = store.spark, store.read(table)
-    if not (paths := [_literal(unquote(address)) for address in rows.inputFiles()]):
-        return rows, journal.empty(spark)
-    files = spark.read.format("binaryFile").load(paths).selectExpr("path", "length", "modificationTime AS modified_at")
+    files = _files_of(spark, rows)
     if not store.has_written(journal):
         return rows, files
     files = checkpoint(store.unseen(files, journal, journal.columns))
@@ -34,6 +32,19 @@ def in_new_files(store: Store, table: Table, journal: Table) -> tuple[DataFrame,
     return spark.read.schema(table.schema).parquet(*paths), files
 
 
+def input_fingerprint(store: Store, *tables: Table) -> int:
+    """A number that changes when a file of one of the given ``tables`` is added, removed or rewritten."""
+    files = _files_of(store.spark, *(store.as_given().read(table, missing_ok=True) for table in tables))
+    return files.selectExpr("coalesce(bit_xor(xxhash64(*)), 0)").first()[0]
+
+
+def _files_of(spark: SparkSession, *scans: DataFrame) -> DataFrame:
+    """The files behind some scans, which are listed and not opened."""
+    if not (paths := sorted({_literal(unquote(address)) for rows in scans for address in rows.inputFiles()})):
+        return Table("files", FILE_COLUMNS).empty(spark)
+    return spark.read.format("binaryFile").load(paths).selectExpr("path", "length", "modificationTime AS modified_at")
+
+
 def _literal(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 

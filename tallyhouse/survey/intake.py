@@ -13,7 +13,7 @@ from tallyhouse.operators.joins import first_match, lookup
 from tallyhouse.operators.keys import assign_keys, get_or_create
 from tallyhouse.operators.ordering import number_within
 from tallyhouse.plans.overlap import side_by_side
-from tallyhouse.survey.scoring import question_counts
+from tallyhouse.survey.scoring import question_counts, question_ranges
 
 
 class Intake(NamedTuple):
@@ -86,15 +86,20 @@ def open_attempts(
 ) -> DataFrame:
     """Resolve requests to start a test by ``full_name`` and ``test_name``; a shared name means its lowest id.
 
-    Requests with the ``outcome`` 'opened' get an ``id_log`` and a start time. Retakes are allowed.
+    Retakes are allowed. The result is that of ``judge_requests``.
     """
     resolved = first_match(forms, employees, on="full_name", column="full_name", key="id_emp", into="emp_id")
     resolved = first_match(resolved, tests, on="test_name", column="title", key="id", into="test_id")
-    judged = lookup(resolved, question_counts(questions), "test_id", "left").selectExpr(
-        "entry_id",
-        "emp_id",
-        "test_id",
-        "entered_at",
+    return judge_requests(lookup(resolved, question_ranges(questions), "test_id", "left"), attempts)
+
+
+def judge_requests(resolved: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Give an ``outcome`` to requests whose employee, test and questions have been looked up.
+
+    Those that are 'opened' get the next ``id_log`` after the ``attempts``, and a start time.
+    """
+    judged = resolved.selectExpr(
+        *("entry_id", "emp_id", "test_id", "entered_at", "question_count", "last_question"),
         """CASE WHEN emp_id IS NULL THEN 'unknown_employee'
                 WHEN test_id IS NULL THEN 'unknown_test'
                 WHEN question_count IS NULL THEN 'no_questions'

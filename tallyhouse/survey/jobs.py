@@ -8,22 +8,22 @@ too late to take their turn are applied next, and listed in ``late_forms``.
 from __future__ import annotations
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import Scale
 from tallyhouse.functions.times import parse_day
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, near_keys
 from tallyhouse.operators.keys import assign_keys
-from tallyhouse.plans.sizes import input_bytes
+from tallyhouse.plans.overlap import side_by_side
 from tallyhouse.plans.staging import checkpoint, stage
-from tallyhouse.sources.arrivals import late_forms
+from tallyhouse.sources.arrivals import LATE_FORMS, in_new_files, input_fingerprint, late_forms
 from tallyhouse.sources.store import Changes, Store
 from tallyhouse.sources.tables import FORM_ENTRIES, Table, submitted
 from tallyhouse.sources.workbooks import QUARANTINE, decode, split_decoded, uploads
-from tallyhouse.survey import early_warning, intake, results, scoring
+from tallyhouse.survey import early_warning, intake, replay, results, scoring
 from tallyhouse.survey.queries import advice_bands, named_results, scores_and
 from tallyhouse.survey.tables import (
     ADVICE_BANDS,
@@ -33,8 +33,10 @@ from tallyhouse.survey.tables import (
     EMPLOYEES,
     IMPORTED_EMPLOYEES,
     IMPORTED_QUESTIONS,
+    KEPT_QUESTIONS,
     QUESTION_SHEET,
     QUESTIONS,
+    READ_ANSWER_FILES,
     REJECTED_EMPLOYEES,
     REJECTED_QUESTIONS,
     REJECTED_ROSTER_ROWS,
@@ -52,6 +54,14 @@ log = logging.getLogger(__name__)
 # The title of the one test that a new questionnaire starts with ("general psychological test").
 FIRST_TEST_TITLE = "Общий психологический тест"
 
+_INPUTS = (FORM_ENTRIES, DEPARTMENTS, EMPLOYEES, TESTS, QUESTIONS, ATTEMPTS, ANSWERS)
+_START_FIELDS = ("entered_at", "full_name", "test_name")
+_FORM_JOURNALS = (
+    *(IMPORTED_EMPLOYEES, REJECTED_EMPLOYEES),
+    *(TEST_ENTRIES, IMPORTED_QUESTIONS, REJECTED_QUESTIONS),
+    START_REQUESTS,
+)
+
 
 def survey_bootstrap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Create the questionnaire's seven tables from roster workbooks, unless that has been done before.
@@ -140,19 +150,37 @@ def attempt_open(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Log an attempt for each usable 'start_test' form. Returns every such form with its outcome."""
     store = Store(spark, data_dir, out_dir)
     store.commit(append=_attempt_changes(store))
-    return store.read(START_REQUESTS)
+    return store.read(START_REQUESTS).drop("question_count", "last_question")
 
 
 def survey_scoring_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a score and its advice for each finished attempt that has none yet. Returns all stored scores.
 
-    The advice comes from the table ``recommendations`` if there is one. Unfinished attempts wait for a later run.
+    The advice comes from the table ``recommendations`` if there is one. Unfinished attempts wait for a later run, and
+    keep the questions that they began with. That run looks only at the attempts that are new or have new answers.
     """
     store = Store(spark, data_dir, out_dir)
-    store.commit(append=_score_changes(store))
+    store.commit(append=_score_changes(store, store.read(QUESTIONS)))
     return store.read(SCORES)
 
 
+def survey_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all questionnaire forms as if one by one, and score each attempt on the questions that it started with.
+
+    A start sees the employees, tests and questions of earlier forms, and none of later ones. An attempt that came with
+    the input keeps the input's questions. The extended tables, the refused forms, ``kept_questions`` and the scores are
+    one commit. A rerun applies only new forms, and scores further answers against the kept questions.
+
+    Returns every attempt with the form that started it, the number of questions that it keeps and that its test has
+    gained since, how many it has answered, and its points once it is finished.
+    """
+    store = Store(spark, data_dir, out_dir)
+    received = input_fingerprint(store, *_INPUTS)
+    if store.progress.get("replay") != received:
+        store.commit(append=_replay_changes(store), progress={"replay": received})
+    return replay.standings(*_stored(store, ATTEMPTS, START_REQUESTS, KEPT_QUESTIONS, QUESTIONS, SCORES, ANSWERS))
+
+
 def survey_role_views(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, role: str = "psychologist"
 ) -> DataFrame:
@@ -198,14 +226,15 @@ def attempt_to_analysis(
 ) -> DataFrame:
     """Run the whole questionnaire: store the scores, apply the forms, then do what ``survey_analysis`` does.
 
-    Each stage is one commit, which records how much input there was. A stage is run again only once that has changed,
-    so a stopped run resumes where it was. Scores are stored before questions are added, which therefore change none.
+    Each stage is one commit, which records the names and times of the input files. A stage is run again only once those
+    have changed, so a stopped run resumes where it was. An attempt keeps the questions that it began with, so added
+    questions change no score, not even one that a later run stores.
     """
     risk = scoring.risk_scale(risk_points, talk_points, labels)
     store = Store(spark, data_dir, out_dir)
-    received = sum(map(input_bytes, _stored(Store(spark, store.input_dir), ANSWERS, ATTEMPTS, FORM_ENTRIES)))
+    received = input_fingerprint(store, *_INPUTS)
     stages = {
-        "analysis_scores": _score_changes,
+        "analysis_scores": partial(_score_changes, questions=store.as_given().read(QUESTIONS, missing_ok=True)),
         "analysis_roster": _roster_changes,
         "analysis_questions": _question_changes,
         "analysis_attempts": _attempt_changes,
@@ -299,7 +328,7 @@ def _roster_changes(store: Store) -> Changes:
 
 def _test_changes(store: Store) -> Changes:
     entries = intake.create_tests(_pending(store, "new_test", ("test_name",), TEST_ENTRIES), *_stored(store, TESTS))
-    created = entries.where("outcome = 'created'").selectExpr("id_test AS id", "test_name AS title")
+    created = entries.where("outcome = 'created'").selectExpr("id_test AS id", "test_name AS title", "entry_id")
     return {TESTS: created, TEST_ENTRIES: entries}
 
 
@@ -315,15 +344,46 @@ def _question_changes(store: Store) -> Changes:
 
 
 def _attempt_changes(store: Store) -> Changes:
-    forms = _pending(store, "start_test", ("entered_at", "full_name", "test_name"), START_REQUESTS)
+    forms = _pending(store, "start_test", _START_FIELDS, START_REQUESTS)
     requests = intake.open_attempts(forms, *map(store.read, (EMPLOYEES, TESTS, QUESTIONS)), *_stored(store, ATTEMPTS))
     late = late_forms(store, forms, START_REQUESTS)
     return {ATTEMPTS: requests.where("outcome = 'opened'"), START_REQUESTS: requests, **late}
 
 
-def _score_changes(store: Store) -> Changes:
-    questions = store.read(QUESTIONS)
-    unscored = store.unseen(store.read(ATTEMPTS).selectExpr("*", "id_log AS log_id"), SCORES, "log_id").drop("log_id")
-    scores = scoring.attempt_scores(store.read(ANSWERS), unscored, questions)
+def _replay_changes(store: Store) -> Changes:
+    roster, papers = side_by_side(store.spark, partial(_roster_changes, store), partial(_question_changes, store))
+    added = {**roster, **papers}
+    timelines = [replay.timeline(*_stored(store, table), added[table]) for table in (EMPLOYEES, TESTS, QUESTIONS)]
+    forms = _pending(store, "start_test", _START_FIELDS, START_REQUESTS)
+    requests = replay.open_in_turn(forms, *timelines, *_stored(store, ATTEMPTS))
+    opened = requests.where("outcome = 'opened'")
+    scores = _score_changes(store, store.as_given().read(QUESTIONS, missing_ok=True), opened)
+    changes = {**added, ATTEMPTS: opened, START_REQUESTS: requests, **scores, LATE_FORMS: None}
+    # Here a form is late if a later one of any kind has been applied.
+    applied = reduce(DataFrame.union, (changes[journal].select("entry_id") for journal in _FORM_JOURNALS))
+    return {**changes, **late_forms(store, applied, *_FORM_JOURNALS)}
+
+
+def _score_changes(store: Store, questions: DataFrame, opened: DataFrame | None = None) -> Changes:
+    """Settle which questions the attempts keep that no scoring has seen, and score those that may now be finished.
+
+    ``questions`` are for the attempts that no form started, and ``opened`` has the requests of the same commit.
+    """
+    logged = store.read(ATTEMPTS, missing_ok=opened is not None).selectExpr("id_log AS log_id", "test_id")
+    unseen = store.unseen(logged, KEPT_QUESTIONS, "log_id")
+    new = replay.keep_questions(unseen, *_stored(store, START_REQUESTS), questions)
+    if opened is not None:
+        new = new.unionByName(replay.kept_by(opened))
+        if not store.has(ANSWERS):
+            return {KEPT_QUESTIONS: new, SCORES: None}
+
+    arrived, files = in_new_files(store, ANSWERS, READ_ANSWER_FILES)
+    due, answers = new, store.read(ANSWERS)
+    if store.has_written(SCORES):
+        touched = stage(arrived.select("log_id").distinct())
+        resumed = near_keys(*_stored(store, KEPT_QUESTIONS), touched, "log_id").join(touched, "log_id", "left_semi")
+        due = stage(store.unseen(new.unionByName(resumed), SCORES, "log_id"))
+        answers = near_keys(answers, due, "log_id")
+    scores = scoring.kept_scores(answers, due)
     numbered = assign_keys(scores, "id_score", ["finished_at", "log_id"], after=store.read(SCORES, missing_ok=True))
-    return {SCORES: scoring.with_advice(numbered, advice_bands(store), questions)}
+    return {SCORES: scoring.with_advice(numbered, advice_bands(store)), KEPT_QUESTIONS: new, READ_ANSWER_FILES: files}

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans.staging import checkpoint, stage
 from tallyhouse.sources.store import Store, read_tables
 from tallyhouse.sources.tables import Table
-from tallyhouse.survey import early_warning, questionnaires, results, scoring
+from tallyhouse.survey import early_warning, questionnaires, replay, results, scoring, screening
 from tallyhouse.survey.scoring import RISK_POINTS, TALK_POINTS, risk_scale
 from tallyhouse.survey.tables import (
     ADVICE_BANDS,
@@ -19,6 +19,7 @@ from tallyhouse.survey.tables import (
     ATTEMPTS,
     DEPARTMENTS,
     EMPLOYEES,
+    KEPT_QUESTIONS,
     QUESTIONS,
     SCORES,
     TESTS,
@@ -57,6 +58,11 @@ def attempt_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return questionnaires.attempt_questions(*read_tables(spark, data_dir, ATTEMPTS, QUESTIONS))
 
 
+def kept_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the questions on which each attempt is scored, from the output folder of a replay or a scoring run."""
+    return replay.kept_questions(*read_tables(spark, data_dir, KEPT_QUESTIONS, QUESTIONS))
+
+
 def attempt_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow score and progress through each attempt, answer by answer."""
     return scoring.attempt_progress(*read_tables(spark, data_dir, *_ANSWERED))
@@ -148,6 +154,16 @@ def retake_changes(spark: SparkSession, data_dir: str, stored: bool = False) ->
     return results.retake_changes(*scores_and(Store(spark, data_dir), ATTEMPTS, stored=stored))
 
 
+def careless_attempts(
+    spark: SparkSession,
+    data_dir: str,
+    min_questions: int = screening.MIN_QUESTIONS,
+    pace_limit: float = screening.PACE_LIMIT,
+) -> DataFrame:
+    """Mark the scored attempts to doubt: those with one button throughout, and those done far faster than usual."""
+    return screening.careless_attempts(*read_tables(spark, data_dir, *_ANSWERED), min_questions, pace_limit)
+
+
 def question_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the attempts that reach each question and those that end there."""
     return questionnaires.question_dropoff(*read_tables(spark, data_dir, *_ANSWERED))

@@ -31,6 +31,12 @@ def question_counts(questions: DataFrame) -> DataFrame:
     return questions.groupBy("test_id").agg(F.expr("count(*) AS question_count")).where("test_id IS NOT NULL")
 
 
+def question_ranges(questions: DataFrame) -> DataFrame:
+    """``question_counts`` with the id of each test's ``last_question``: what an attempt that starts now would keep."""
+    figures = F.expr("count(*) AS question_count"), F.expr("max(id_quest) AS last_question")
+    return questions.where("test_id IS NOT NULL").groupBy("test_id").agg(*figures)
+
+
 def numbered_questions(questions: DataFrame) -> DataFrame:
     """The questions that belong to a test, with their place in it as ``seq``."""
     return questions.where("test_id IS NOT NULL").selectExpr(
@@ -94,20 +100,35 @@ def attempt_scores(answers: DataFrame, attempts: DataFrame, questions: DataFrame
 def scored_attempts(answers: DataFrame, attempts: DataFrame, questions: DataFrame) -> DataFrame:
     """``attempt_scores`` with the columns of each attempt, which spares a report from joining the attempts again."""
     details = [name for name in attempts.columns if name != "id_log"]
-    return (
-        counted_answers(answers, attempts, questions)
-        .groupBy("log_id", "question_count")
-        .agg(
-            F.expr("count(*) AS answered"),
-            F.expr("sum(answer_value) AS total_points"),
-            F.expr("max(ts) AS finished_at"),
-            *(F.first(name).alias(name) for name in details),
-        )
-        .where("answered = question_count")
-        .selectExpr("log_id", "total_points", "'Done' AS status", "finished_at", *details)
+    return _finished(_tally(counted_answers(answers, attempts, questions), *details), *details)
+
+
+def kept_tallies(answers: DataFrame, kept: DataFrame) -> DataFrame:
+    """How many questions each begun attempt has ``answered``, of the ``question_count`` that ``kept`` gives it."""
+    answers = answers.where(F.col("seq") <= kept.selectExpr("max(question_count)").scalar())
+    blocks = _pack(answers).join(kept.select("log_id", "question_count"), "log_id")
+    return _tally(_unpack(blocks).where("seq <= question_count"))
+
+
+def kept_scores(answers: DataFrame, kept: DataFrame) -> DataFrame:
+    """``attempt_scores`` against the questions that each attempt has ``kept``, whatever its test holds by now."""
+    return _finished(kept_tallies(answers, kept))
+
+
+def _tally(counted: DataFrame, *details: str) -> DataFrame:
+    return counted.groupBy("log_id", "question_count").agg(
+        F.expr("count(*) AS answered"),
+        F.expr("sum(answer_value) AS total_points"),
+        F.expr("max(ts) AS finished_at"),
+        *(F.first(name).alias(name) for name in details),
     )
 
 
+def _finished(tallies: DataFrame, *details: str) -> DataFrame:
+    scores = tallies.where("answered = question_count")
+    return scores.selectExpr("log_id", "total_points", "'Done' AS status", "finished_at", *details)
+
+
 def attempt_progress(answers: DataFrame, attempts: DataFrame, questions: DataFrame) -> DataFrame:
     """Each counted answer with the score after it, and the percentage that the progress bar showed before it.
 
@@ -128,14 +149,18 @@ def default_bands(spark: SparkSession) -> DataFrame:
     return spark.sql(f"SELECT * FROM VALUES {rows} AS bands(id_rec, min_score, max_score, advice_text)")
 
 
-def with_advice(scores: DataFrame, bands: DataFrame, questions: DataFrame) -> DataFrame:
+def with_advice(scores: DataFrame, bands: DataFrame, questions: DataFrame | None = None) -> DataFrame:
     """Add the ``advice_text`` of the first band that contains the points, both ends included; null if none does.
 
-    The bands are spelt out over the points that a test can give, which turns a range join into an equi-join.
+    The bands are spelt out over the points that can occur, which turns a range join into an equi-join. Those follow
+    from ``questions`` if given, and otherwise from a pass over ``scores``.
     """
-    most_points = question_counts(questions).selectExpr(f"coalesce(max(question_count), 0) * {HIGHEST_ANSWER}").scalar()
+    if questions is None:
+        most_points = scores.selectExpr("coalesce(max(total_points), 0)")
+    else:
+        most_points = question_counts(questions).selectExpr(f"coalesce(max(question_count), 0) * {HIGHEST_ANSWER}")
     advice = (
-        bands.withColumn("highest", F.least("max_score", most_points))
+        bands.withColumn("highest", F.least("max_score", most_points.scalar()))
         .where("min_score <= max_score AND greatest(min_score, 0) <= highest")
         .selectExpr("id_rec", "advice_text", "explode(sequence(greatest(min_score, 0L), highest)) AS total_points")
         .groupBy("total_points")

@@ -84,6 +84,49 @@ SELECT entry_id, emp_id, test_id, outcome,
        CASE WHEN outcome = 'opened' THEN date_trunc('second', entered_at) END AS date_passed
 FROM judged"""
 
+REPLAYED_ATTEMPTS = f"""
+WITH people AS (
+    SELECT id_emp, full_name, NULL AS added_by FROM survey_employees
+    UNION ALL SELECT id_emp, full_name, entry_id FROM ({ROSTER_IMPORT})
+), asked AS (
+    SELECT test_id, NULL AS added_by FROM questions UNION ALL SELECT test_id, entry_id FROM ({QUESTION_IMPORT})
+), starts AS (
+    SELECT entry_id, id AS test_id, min(id_emp) AS emp_id
+    FROM {_forms("start_test")} JOIN people USING (full_name) JOIN {_TESTS} USING (test_name)
+    WHERE (added_by > entry_id) IS NOT TRUE AND (created_by > entry_id) IS NOT TRUE GROUP BY ALL
+), kept AS (
+    SELECT id_log AS log_id, emp_id, test_id, NULL::BIGINT AS entry_id, count(id_quest) AS question_count
+    FROM test_logs LEFT JOIN questions USING (test_id) GROUP BY ALL
+    UNION ALL
+    SELECT (SELECT coalesce(max(id_log), 0) FROM test_logs) + row_number() OVER (ORDER BY entry_id),
+           emp_id, test_id, entry_id, count(*)
+    FROM starts JOIN asked USING (test_id) WHERE (added_by > entry_id) IS NOT TRUE GROUP BY emp_id, test_id, entry_id
+), counted AS (
+    SELECT log_id, answer_value FROM answers JOIN kept USING (log_id)
+    WHERE answer_value BETWEEN 1 AND 5 AND seq BETWEEN 1 AND question_count
+    QUALIFY row_number() OVER (PARTITION BY log_id, seq ORDER BY ts, answer_value) = 1
+)
+SELECT log_id, emp_id, test_id, entry_id, question_count, coalesce(by_now, 0) - question_count AS added_later,
+       count(answer_value) AS answered, if(answered = question_count, sum(answer_value), NULL)::BIGINT AS total_points
+FROM kept LEFT JOIN counted USING (log_id)
+LEFT JOIN (SELECT test_id, count(*) AS by_now FROM asked GROUP BY ALL) USING (test_id)
+GROUP BY log_id, emp_id, test_id, entry_id, question_count, by_now"""
+
+CARELESS_ATTEMPTS = f"""
+WITH {_SCORED}, placed AS (
+    SELECT *, seq - row_number() OVER (PARTITION BY log_id, answer_value ORDER BY seq) AS run FROM counted
+), runs AS (
+    SELECT log_id, count(*) AS length, min(epoch_us(ts)) AS first, max(epoch_us(ts)) AS last
+    FROM placed GROUP BY log_id, answer_value, run
+), timed AS (
+    SELECT log_id, test_id, total_points, n, max(length) AS longest_run, max(last) - min(first) AS micros,
+           median(micros) OVER (PARTITION BY test_id) AS usual
+    FROM scored JOIN runs USING (log_id) WHERE n >= 5 GROUP BY log_id, test_id, total_points, n
+)
+SELECT log_id, test_id, total_points, longest_run, longest_run = n AS one_button, micros / 1e6 AS duration_seconds,
+       usual / 1e6 AS median_seconds, 2 * micros < usual AS rushed
+FROM timed"""
+
 ATTEMPT_QUESTIONS = """
 SELECT id_log AS log_id, test_id, (row_number() OVER (PARTITION BY id_log ORDER BY id_quest))::INT AS seq,
        id_quest, quest_text

@@ -1,5 +1,6 @@
 """The questionnaire's tables, the workbook that sets them up, and the journals of its jobs."""
 
+from tallyhouse.sources.arrivals import FILE_COLUMNS
 from tallyhouse.sources.tables import Table, title_list
 from tallyhouse.sources.xlsx import Sheet
 
@@ -14,6 +15,8 @@ SCORES = Table(
     "mental_scores",
     "log_id bigint, id_score bigint, total_points bigint, status string, advice_text string, finished_at timestamp_ntz",
 )
+# Questions are only ever appended, so those that an attempt keeps are its test's up to the id ``last_question``.
+KEPT_QUESTIONS = Table("kept_questions", "log_id bigint, test_id bigint, question_count bigint, last_question bigint")
 WARNING_MODEL = Table(
     "early_warning_model", "test_id bigint, early_points bigint, probability double, baseline double", key_size=2
 )
@@ -43,5 +46,7 @@ IMPORTED_QUESTIONS = Table(
 REJECTED_QUESTIONS = Table("rejected_questions", "entry_id bigint, test_name string, quest_text string, reason string")
 START_REQUESTS = Table(
     "start_requests",
-    "entry_id bigint, emp_id bigint, test_id bigint, outcome string, id_log bigint, date_passed timestamp_ntz",
+    """entry_id bigint, emp_id bigint, test_id bigint, outcome string, id_log bigint, date_passed timestamp_ntz,
+    question_count bigint, last_question bigint""",
 )
+READ_ANSWER_FILES = Table("read_answer_files", FILE_COLUMNS)

@@ -75,6 +75,7 @@ STATEMENTS = {
     survey_jobs.question_import: survey_sql.QUESTION_IMPORT,
     survey_jobs.attempt_open: survey_sql.ATTEMPT_OPEN,
     survey_jobs.survey_scoring_run: survey_sql.STORED_SCORES,
+    survey_jobs.survey_replay: survey_sql.REPLAYED_ATTEMPTS,
     survey_jobs.survey_role_views: survey_sql.PSYCHOLOGIST_VIEW,
     survey_jobs.survey_report_export: survey_sql.REPORT_LINES,
     survey_jobs.attempt_to_analysis: survey_sql.DEPARTMENT_TEST_SUMMARY,
@@ -93,6 +94,7 @@ STATEMENTS = {
     survey.department_participation: survey_sql.DEPARTMENT_PARTICIPATION,
     survey.score_histogram: survey_sql.SCORE_HISTOGRAM,
     survey.retake_changes: survey_sql.RETAKE_CHANGES,
+    survey.careless_attempts: survey_sql.CARELESS_ATTEMPTS,
     survey.question_dropoff: survey_sql.QUESTION_DROPOFF,
     survey.question_reliability: survey_sql.QUESTION_RELIABILITY,
     retail_streams.checkout_stream: retail_sql.SOLD_CARTS,
