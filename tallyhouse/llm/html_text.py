@@ -5,9 +5,10 @@ that weighs these, and a node's density sum adds up those of its children, which
 article's paragraphs. The lowest density on the path from the body to that element is the page's threshold, and subtrees
 that reach it are further parts of the article if they are of the same make or have a comparable density sum.
 
-Density cannot tell an article from a notice or a comment that is written in prose. So what the markup declares to be
-such furniture, and what is built like a comment thread, counts as tags without text. An element that is declared to be
-an article selects nothing by itself, but is taken whole if density has chosen a subtree in it.
+Only what the markup makes certain, such as scripts, ``nav`` and hidden elements, counts as tags without text. Density
+cannot tell an article from a notice or a comment that is written in prose, so a box that is named like one, and a thread
+of entries that follows other prose, weigh less in the sums. They can still win, and the winner is never removed. An
+article element selects nothing by itself, but is taken whole if density has chosen a subtree in it.
 """
 
 from __future__ import annotations
@@ -25,17 +26,17 @@ from tallyhouse.llm.tasks import on_all_cores, ship_package
 
 # A further part without a class to know it by must have this share of the best density sum.
 MIN_PART_SHARE = 0.5
-# A group of elements is a list of links if these hold more than this share of its text.
-MAX_LINK_SHARE = 0.7
-# The longest line that can be the name and date above a comment.
-MAX_BYLINE_CHARS = 60
+# The weight of a doubted box or a thread against the element around it. The entries of a thread share theirs.
+DOUBT = 0.25
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Replace the column ``html`` by ``text`` and ``n_chars``, row by row and without a shuffle.
 
     Character references are decoded, and white space and the breaks between blocks become single spaces. Null, empty
-    and textless pages give an empty text. Broken or very deeply nested markup is read as far as it goes.
+    and textless pages give an empty text, and broken markup is read as far as it goes. Every row is returned, repeated
+    ones too, so an empty table gives an empty one. A page of any length and depth is read whole by one task, in linear
+    time and at most about 100 times its size of memory.
     """
     ship_package(pages.sparkSession)
 
@@ -50,73 +51,75 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The main text of one page."""
-    nodes = parse(html)
-    _count(nodes)
-    _mark_furniture(nodes)
-    _count(nodes)
-    if not nodes[0].chars:
-        return ""
-    _weigh(nodes)
-    return " ".join(_render(nodes[0], _content(nodes)).split())
+    nodes = weighed_tree(html)
+    return " ".join(_render(nodes[0], _content(nodes)).split()) if nodes[0].chars else ""
 
 
-def _count(nodes: list[Node]) -> None:
-    """Total the characters, tags and links of each subtree. Children come after their parents."""
-    for node in nodes:
-        if node.parent and node.parent.is_furniture:
-            node.is_furniture = True
-        node.chars = 0 if node.is_furniture else node.own_chars
-        node.link_chars = node.tags = node.link_tags = 0
-        node.has_title = node.tag == "h1" and not node.is_furniture
-    for node in reversed(nodes[1:]):
-        parent = node.parent
-        if node.is_link:
-            node.link_chars = node.chars
-        parent.chars += node.chars
-        parent.link_chars += node.link_chars
-        parent.tags += node.tags + 1
-        parent.link_tags += node.link_tags + node.is_link
-        parent.has_title |= node.has_title
-
-
-def _mark_furniture(nodes: list[Node]) -> None:
-    """A suspect is spared if it leads to the main element, or holds the title and most of the text."""
-    to_main = {above for node in nodes if node.is_main for above in node.lineage()}
+def weighed_tree(html: str) -> list[Node]:
+    """The page's elements, the body first, each with its density, its density sum and its ``best`` container."""
+    nodes = parse(html)
+    _count(nodes)
     prose_seen = False
     for node in nodes[1:]:
-        is_wrapper = node in to_main or (node.has_title and 2 * node.chars > nodes[0].chars)
-        is_comments = prose_seen and node.tag in GROUPS and not node.has_title and _is_thread(node)
-        node.is_furniture |= node.parent.is_furniture or (node.is_suspect and not is_wrapper) or is_comments
-        prose_seen |= node.tag == "p" and not node.is_furniture
-
+        entries = _thread_entries(node) if prose_seen else 0
+        node.weight = node.parent.weight * (DOUBT / max(entries, 1) if node.is_doubted or entries else 1)
+        prose_seen |= node.tag == "p" and node.weight == 1 and node.chars > 0
 
-def _is_thread(node: Node) -> bool:
-    """Whether, outside any article, this holds only entries of one make that each open with a byline."""
-    entries = [child for child in node.elements() if child.chars and child.tag not in HEADINGS and child.tag != "form"]
-    if len(entries) < 2 or any(above.is_article for above in node.lineage()):
-        return False
-    for entry in entries:
-        byline, *rest = [child for child in entry.elements() if child.chars] or [entry]
-        is_byline = byline.chars <= MAX_BYLINE_CHARS and byline.tag != "p" and byline.tag not in HEADINGS
-        if not (is_byline and entry.is_like(entries[0]) and any(child.tag in ("p", "div") for child in rest)):
-            return False
-    return True
-
-
-def _weigh(nodes: list[Node]) -> None:
-    """Give every node with text its density, its density sum, and the ``best`` container in its subtree."""
-    link_share = nodes[0].link_chars / nodes[0].chars
+    link_share = nodes[0].link_chars / max(nodes[0].chars, 1)
     for node in reversed([node for node in nodes if node.chars]):
         node.density = composite_density(node.chars, node.tags, node.link_chars, node.link_tags, link_share)
         if node.tag in CONTAINERS:
             if node.own_chars:
-                node.density_sum += composite_density(node.own_chars, 0, 0, 0, link_share)
+                node.density_sum += node.weight * composite_density(node.own_chars, 0, 0, 0, link_share)
             if not node.best or node.density_sum >= node.best.density_sum:
                 node.best = node
         if parent := node.parent:
-            parent.density_sum += node.density
+            parent.density_sum += node.weight * node.density
             if node.best and (not parent.best or node.best.density_sum >= parent.best.density_sum):
                 parent.best = node.best
+    return nodes
+
+
+def page_threshold(body: Node) -> float:
+    """The lowest density on the path from the body to the densest container."""
+    return min(node.density for node in body.best.lineage())
+
+
+def _count(nodes: list[Node]) -> None:
+    """Total each subtree. A suspect is doubted unless it is built like a section, with a heading and then prose."""
+    for node in reversed(nodes):
+        node.chars += 0 if node.is_furniture else node.own_chars
+        if node.chars:
+            if node.is_link:
+                node.link_chars = node.chars
+            if node.tag in HEADINGS:
+                node.heading_chars, node.opens_with_heading = node.chars, True
+            node.has_title |= node.tag == "h1"
+            node.has_prose |= node.tag == "p"
+            node.is_doubted = node.is_suspect and not (node.opens_with_heading and node.has_prose)
+        if parent := node.parent:
+            parent.tags += node.tags + 1
+            parent.link_tags += node.link_tags + node.is_link
+            parent.chars += node.chars
+            parent.link_chars += node.link_chars
+            parent.heading_chars += node.heading_chars
+            if node.chars and not node.is_doubted:
+                parent.has_title |= node.has_title
+                parent.has_prose |= node.has_prose
+                parent.opens_with_heading = node.opens_with_heading
+
+
+def _thread_entries(node: Node) -> int:
+    """How many entries this holds if, outside any article, they are of one make and each opens with a byline."""
+    if node.tag not in GROUPS or node.article or node.has_title:
+        return 0
+    entries = [child for child in node.elements() if child.chars and child.tag not in HEADINGS and child.tag != "form"]
+    for entry in entries:
+        byline, *rest = [child for child in entry.elements() if child.chars] or [entry]
+        is_byline = byline.tag != "p" and byline.tag not in HEADINGS
+        if not (is_byline and entry.is_like(entries[0]) and any(child.tag in ("p", "div") for child in rest)):
+            return 0
+    return len(entries) if len(entries) > 1 else 0
 
 
 def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, body_link_share: float) -> float:
@@ -129,31 +132,31 @@ def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, bo
 
 def _content(nodes: list[Node]) -> set[Node]:
     """The roots of the subtrees that make up the article: the dense parts, each widened to an article around it."""
-    content = {_widened(part) for part in _dense_parts(nodes[0])}
+    best, content = nodes[0].best, {part.article or part for part in _dense_parts(nodes[0])}
     first = next(node for node in nodes if node in content)
-    return content.union(_lead_in(first), _lead_in(_widened(nodes[0].best)))
+    return content.union(_lead_in(first), _lead_in(best.article or best))
 
 
 def _dense_parts(body: Node) -> set[Node]:
     """The subtree with the page's highest density sum, and the further parts that go with it."""
     best, path = body.best, list(body.best.lineage())
-    threshold = min(node.density for node in path)
+    threshold, on_path = page_threshold(body), set(path)
     # Separate articles share their classes, so beyond one only weight tells a further part.
-    known_by_class = bool(best.classes) and not any(node.is_article for node in path)
+    known_by_class = bool(best.classes) and not best.article
     parts, pending = {best}, [body]
     while pending:
         node = pending.pop()
         if node.best and node.density >= threshold and node is not best:
             is_heavy = node.density_sum >= MIN_PART_SHARE * best.density_sum
-            is_part = (is_heavy or known_by_class) if node.is_like(best) else is_heavy and node not in path
+            is_part = (is_heavy or known_by_class) if node.is_like(best) else is_heavy and node not in on_path
             if is_part and node.holds_paragraphs():
                 parts.add(node)
-            pending.extend(node.elements())
+            pending.extend(child for child in node.elements() if child in on_path or _is_trusted(child))
     # Short parts miss the threshold. Right beside the best subtree, they are known by being paragraphs or of its make.
     for inner, outer in pairwise(path):
-        if inner.is_article or inner.is_main:
+        if inner.article or inner.is_main:
             break
-        beside = [node for node in outer.elements() if node is not inner and 2 * node.link_chars < node.chars]
+        beside = [node for node in _with_text(outer) if node is not inner and not _is_mostly_links(node)]
         if inner.classes or inner.tag == "section":
             parts.update(node for node in beside if node.is_like(inner) and node.holds_paragraphs())
         if outer.parent and not inner.has_title and any(node.tag == "p" for node in beside):
@@ -163,29 +166,32 @@ def _dense_parts(body: Node) -> set[Node]:
     return parts
 
 
-def _widened(part: Node) -> Node:
-    """The outermost article element around a part, or the part itself if there is none."""
-    return [part, *(node for node in part.lineage() if node.is_article)][-1]
+def _is_trusted(node: Node) -> bool:
+    return not node.is_suspect and node.weight == node.parent.weight
 
 
 def _lead_in(part: Node) -> list[Node]:
     """What precedes a part that lacks the title: all from the title on, or else the headings right before it."""
     has_heading = any(map(Node.is_heading, _with_text(part)[:1]))
-    while part.parent and (part.parent.chars == part.chars or not has_heading and _with_text(part.parent)[0] is part):
+    while part.parent and (part.parent.chars == part.chars or not has_heading and not _before(part)):
         part = part.parent
     if part.has_title or not part.parent:
         return []
-    siblings = _with_text(part.parent)
-    before = siblings[: siblings.index(part)]
+    before = _before(part)
     if titles := [place for place, node in enumerate(before) if node.has_title]:
         lead = before[titles[-1] :]
-        if not any(map(_is_link_list, lead)) and not (has_heading and _has_linked_title(lead[0])):
+        if not any(map(_is_menu, lead)) and not (has_heading and _has_linked_title(lead[0])):
             return lead
     return list(takewhile(Node.is_heading, reversed(before)))
 
 
 def _with_text(node: Node) -> list[Node]:
-    return [child for child in node.elements() if child.chars]
+    return [child for child in node.elements() if child.chars and not child.is_doubted]
+
+
+def _before(node: Node) -> list[Node]:
+    earlier = takewhile(lambda sibling: sibling is not node, node.parent.elements())
+    return [sibling for sibling in earlier if sibling.chars and not sibling.is_doubted]
 
 
 def _has_linked_title(node: Node) -> bool:
@@ -195,21 +201,30 @@ def _has_linked_title(node: Node) -> bool:
     return 0 < node.link_chars == node.chars
 
 
-def _is_link_list(node: Node) -> bool:
-    return node.tag in GROUPS and node.link_tags > 1 and node.link_chars > MAX_LINK_SHARE * node.chars
+def _is_mostly_links(node: Node) -> bool:
+    return 2 * node.link_chars >= node.chars
+
+
+def _is_menu(node: Node) -> bool:
+    """Whether this is a group of several links with no other text."""
+    return node.tag in GROUPS and node.link_tags > 1 and node.link_chars == node.chars
 
 
 def _render(body: Node, content: set[Node]) -> str:
-    parts, pending = [], [(body, False)]
+    """The text of the content, less doubted boxes and boxed menus. A plain list of links within the text is text."""
+    parts, pending, has_begun = [], [(body, False)], False
+    on_path = set(body.best.lineage())
     while pending:
         node, inside = pending.pop()
         if isinstance(node, str):
             parts.append(node if inside else " ")
+            has_begun = has_begun or not parts[-1].isspace()
             continue
         if node.tag in BLOCKS:
             parts.append(" ")
             pending.append((" ", True))
-        if not node.is_furniture and not (inside and _is_link_list(node)):
+        is_aside = node.is_doubted or (_is_menu(node) and (node.tag == "div" or not has_begun))
+        if not node.is_furniture and (node in on_path or not is_aside):
             inside = inside or node in content
             pending.extend((child, inside) for child in reversed(node.children))
     return "".join(parts)

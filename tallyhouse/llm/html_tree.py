@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from html import unescape
 
 # Kinds of HTML elements.
@@ -32,7 +33,7 @@ IMPLIED_ENDS = {
     "a": ({"a"}, {"table"}),
 }
 
-# Page furniture: by element, by ARIA role, and by a word in the class or id.
+# What is certainly not the article, by element and by ARIA role.
 FURNITURE_TAGS = frozenset(
     "aside audio button canvas datalist dialog footer iframe menu nav noscript object script select style svg "
     "template textarea title video".split()
@@ -40,17 +41,20 @@ FURNITURE_TAGS = frozenset(
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
 )
+# Words by which a class or id names page furniture, and words that only say where it is or what shape it has.
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "copyright disclaimer foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager "
     "pagination popup promo related replies reply share sharing side sidebar signup social sponsor sponsored subscribe "
     "toolbar topbar widget".split()
 )
-# A name with one of these, such as "with-sidebar", describes the layout around an element and not the element.
-LAYOUT_WORDS = frozenset("has no with without".split())
+PLACEMENT_WORDS = frozenset(
+    "area article articles bar block body bottom box buttons container content entry form global inline inner item "
+    "left links list main outer page panel post posts primary reader right secondary section site slot stories text "
+    "thread top unit user wrap wrapper".split()
+)
 # A header with one of these in its name is that of the article.
-ARTICLE_WORDS = frozenset("article content entry post story".split())
-MAX_DEPTH = 256
+ARTICLE_WORDS = frozenset("article content entry post section".split())
 
 # A comment, a tag or a declaration. Each runs to the end of the page if it is not closed, so no text is scanned twice.
 _MARKUP = re.compile(
@@ -67,9 +71,13 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 class Node:
     """An element. Its children are elements and runs of text; the counts and densities are for the caller to fill."""
 
-    chars = own_chars = link_chars = tags = link_tags = 0
+    chars = own_chars = link_chars = heading_chars = tags = link_tags = 0
     density = density_sum = 0.0
-    is_furniture = is_suspect = is_article = is_main = is_link = in_landmark = has_title = False
+    weight = 1.0
+    is_furniture = is_suspect = is_doubted = is_main = is_link = in_landmark = False
+    has_title = has_prose = opens_with_heading = False
+    # The outermost article element around this one or itself, and the densest container in its subtree.
+    article: Node | None = None
     best: Node | None = None
 
     def __init__(self, tag: str, parent: Node | None, classes: str = "") -> None:
@@ -93,9 +101,7 @@ class Node:
 
     def is_heading(self) -> bool:
         """Whether this is a heading, or only wraps headings."""
-        if self.tag in HEADINGS:
-            return True
-        return bool(self.chars) and not self.own_chars and all(n.is_heading() for n in self.elements() if n.chars)
+        return 0 < self.chars == self.heading_chars
 
     def holds_paragraphs(self) -> bool:
         """Whether a child is a paragraph or a heading with text."""
@@ -123,30 +129,32 @@ def parse(html: str) -> list[Node]:
 
 
 class _TreeBuilder:
+    """Keeps the depths at which each tag is open, so that no step depends on how deep the page is."""
+
     def __init__(self) -> None:
         self.nodes = [Node("body", None)]
         self._open = self.nodes[:]
-        self._open_tags = Counter()
+        self._depths: dict[str, list[int]] = defaultdict(list)
 
     def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in ("html", "head", "body"):
             return
-        if self._open_tags["p"] and tag in BLOCKS and tag != "br":
+        if self._depths["p"] and tag in BLOCKS and tag != "br":
             self._close({"p"}, {"table", "button"})
         if tag in IMPLIED_ENDS:
             self._close(*IMPLIED_ENDS[tag])
         node = Node(tag, self._open[-1], attributes.get("class", ""))
-        _classify(node, attributes, in_prose=bool(self._open_tags["p"] or self._open_tags["pre"]))
+        _classify(node, attributes, in_prose=bool(self._depths["p"] or self._depths["pre"]))
         node.parent.children.append(node)
         self.nodes.append(node)
-        # As in browsers, what is nested beyond a limit goes to the deepest open element; its text is kept.
-        if tag not in VOID and (len(self._open) < MAX_DEPTH or node.is_furniture and not node.parent.is_furniture):
+        if tag not in VOID:
+            self._depths[tag].append(len(self._open))
             self._open.append(node)
-            self._open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
-        if self._open_tags[tag]:
-            self._close({tag}, () if tag in BLOCKS or tag in FURNITURE_TAGS or tag == "a" else GROUPS)
+        if self._depths[tag]:
+            passes_groups = tag == self._open[-1].tag or tag in BLOCKS or tag in FURNITURE_TAGS or tag == "a"
+            self._close({tag}, () if passes_groups else GROUPS)
         elif tag in BLOCKS:
             self._open[-1].children.append(" ")
 
@@ -158,30 +166,38 @@ class _TreeBuilder:
             self._open[-1].children.append(text)
             self._open[-1].own_chars += len(text.strip())
 
-    def _close(self, tags: set[str], barriers: set[str] | tuple) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
-                while len(self._open) > depth:
-                    self._open_tags[self._open.pop().tag] -= 1
-                return
-            if self._open[depth].tag in barriers:
-                return
+    def _close(self, tags: Iterable[str], barriers: Iterable[str]) -> None:
+        if (depth := self._innermost(tags)) > self._innermost(barriers):
+            while len(self._open) > depth:
+                self._depths[self._open.pop().tag].pop()
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        return max([self._depths[tag][-1] for tag in tags if self._depths[tag]], default=0)
 
 
 def _classify(node: Node, attributes: dict[str, str], in_prose: bool) -> None:
-    """Furniture is certain. A suspect only has the name of furniture, or is a form, and may wrap the whole page."""
-    tag, role, named = node.tag, attributes.get("role"), set()
+    """Furniture is certain. A suspect is only named like furniture, or is a form or a page header."""
+    tag, role, names = node.tag, attributes.get("role"), []
+    is_article = tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody"
     node.is_link = tag == "a" and "href" in attributes
     node.is_main = tag == "main" or role == "main"
-    node.is_article = tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody"
-    node.in_landmark = node.parent.in_landmark or node.is_main or node.is_article
-    node.is_furniture = tag in FURNITURE_TAGS
+    node.article = node.parent.article or (node if is_article else None)
+    node.in_landmark = node.parent.in_landmark or node.is_main or is_article
+    node.is_furniture = tag in FURNITURE_TAGS or node.parent.is_furniture
     if attributes:
         is_hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
         node.is_furniture |= role in FURNITURE_ROLES or is_hidden
-        if not in_prose and tag not in HEADINGS:
-            for name in f"{node.classes} {attributes.get('id', '')}".split():
-                words = {word.lower() for word in _NAME_WORD.findall(name)}
-                named |= words if words.isdisjoint(LAYOUT_WORDS) else set()
-    is_page_header = (tag == "header" or "header" in named) and not node.in_landmark and named.isdisjoint(ARTICLE_WORDS)
-    node.is_suspect = tag == "form" or is_page_header or not FURNITURE_WORDS.isdisjoint(named)
+        if not (in_prose or tag in HEADINGS or is_article or node.is_main):
+            names = f"{node.classes} {attributes.get('id', '')}".split()
+    if tag == "header" and not names:
+        names = ["header"]
+    node.is_suspect = tag == "form" or any(_names_furniture(name, node.in_landmark) for name in names)
+
+
+@lru_cache(maxsize=1 << 12)
+def _names_furniture(name: str, in_landmark: bool) -> bool:
+    """'comment-list' does. 'side-effects' has a word that says nothing about pages, so it names a topic."""
+    words = {word.lower() for word in _NAME_WORD.findall(name)}
+    if (telling := words - PLACEMENT_WORDS) == {"header"}:
+        return not in_landmark and words.isdisjoint(ARTICLE_WORDS)
+    return bool(telling) and telling <= FURNITURE_WORDS

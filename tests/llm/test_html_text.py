@@ -1,6 +1,7 @@
 """All pages here are made up for the tests."""
 
 import html
+import math
 import re
 
 import pyarrow.parquet as pq
@@ -9,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.html_text import composite_density, extract_main_text, main_text
+from tallyhouse.llm.html_text import composite_density, extract_main_text, main_text, page_threshold, weighed_tree
+from tallyhouse.llm.html_tree import FURNITURE_WORDS
 from tests.llm.corpus import bag, keeps_clashing_columns, prose, with_clashing_columns
 
 A, B, C, NOISE = prose(1, 90), prose(2, 40), prose(3, 6), prose(4, 25)
@@ -59,6 +61,19 @@ LAYOUTS = {
     "teaser with the same parts": f"{MENU}<article><h1>Title</h1><div class=text>{BODY}</div></article>"
     f"<article><h2>Next</h2><div class=text><p>{NOISE}</p></div></article>{MENU}",
     "notice beside main": f"<div><main><h2>Title</h2>{BODY}</main><p>{NOISE}</p></div>",
+    "topical class": f'<main><article class="post category-social-media"><h2>Title</h2>{BODY}</article></main>',
+    "topical tag": f'<main><h1>Title</h1><article class="post tag-cookies">{BODY}</article></main>',
+    "page builder": f'<main><h1>Title</h1><div class="builder-widget-container">{BODY}</div></main>',
+    "body named like furniture": f"{MENU}<main><h1>Title</h1><div class=widget>{BODY}</div></main>",
+    "topical sections": f"<article><h1>Title</h1><p>{A}</p><section id=side-effects><p>{B}</p></section>"
+    f"<section id=related-work><p>{C}</p></section></article>",
+    "section named like furniture": f"<div><h1>Title</h1><p>{A}<section id=cookies><h2>{B}</h2><p>{C}</section></div>",
+    "form without a title": f"<form>{MENU}<div><h2>Title</h2>{BODY}</div>{MENU}</form>",
+    "sidebar in prose": f"<div><h1>Title</h1>{BODY}</div><div class=sidebar><h3>About</h3><p>{prose(7, 100)}</div>",
+    "one comment longer than the article": f"<div><h1>Title</h1>{BODY}</div>"
+    f"<div id=comments><h2>Comments</h2><div class=comment><p>{prose(8, 400)}</div></div>",
+    "very many bare comments": f"{MENU}<div><h1>Title</h1>{BODY}</div><div><h3>Readers</h3>{TALK * 50}</div>",
+    "list as a menu": f"<ul>{LINKS}</ul><h1>Title</h1>{BODY}",
 }
 
 
@@ -67,6 +82,83 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout]) == f"Title {A} {B} {C}"
 
 
+@pytest.mark.parametrize("tag", ["div", "section", "article"])
+def test_no_word_in_the_name_of_the_article_changes_its_text(tag):
+    for word in FURNITURE_WORDS:
+        for name in (f'class="post {word}"', f"id={word}", f"class=about-{word}"):
+            page = f"{MENU}<div>{NOISE}</div><{tag} {name}><h2>Title</h2>{BODY}</{tag}>{MENU}<div><p>{NOISE}</div>"
+            assert main_text(page) == f"Title {A} {B} {C}"
+
+
+@pytest.mark.parametrize("question", ["Why?", f"{prose(9, 30)}?"])
+def test_questions_and_answers_stay_whatever_their_length(question):
+    entries = f"<div class=faq><b>{question}</b><p>{A}</p></div>" * 2
+    page = f"{MENU}<div><h1>Title</h1><p>{B}</p><div>{entries}</div></div>"
+    assert main_text(page) == f"Title {B} {question} {A} {question} {A}"
+
+
+def test_linked_sources_in_the_article_stay():
+    sources = "<ul><li><a href=/1>First study</a><li><a href=/2>Second</a></ul>"
+    assert main_text(f"{MENU}<article><h1>Title</h1>{BODY}{sources}") == f"Title {A} {B} {C} First study Second"
+
+
+@pytest.mark.parametrize("depth", [30, 300, 30_000])
+def test_depth_changes_nothing(depth):
+    assert main_text("<div>" * depth + LAYOUTS["comments inside"]) == f"Title {A} {B} {C}"
+
+
+def plain_counts(element):
+    """Characters, tags, link characters and link tags below ``(tag, children)``."""
+    chars = tags = link_chars = link_tags = 0
+    for child in element[1]:
+        below = (len(child), -1, 0, 0) if isinstance(child, str) else plain_counts(child)
+        chars, tags, link_chars = chars + below[0], tags + below[1] + 1, link_chars + below[2]
+        link_tags += below[3] + (child[0] == "a")
+    return chars, tags, chars if element[0] == "a" else link_chars, link_tags
+
+
+def plain_density(element, link_share):
+    chars, tags, link_chars, link_tags = plain_counts(element)
+    base = math.log(max(1, chars / (chars - link_chars or 1) * link_chars + link_share * chars) + math.e)
+    return chars / (tags or 1) * math.log(chars / (link_chars or 1) * (tags or 1) / (link_tags or 1), base)
+
+
+def plain_figures(element, link_share, lowest=math.inf):
+    """The tag, density, density sum and lowest density on the way from the body of every element, in page order."""
+    density, inner = plain_density(element, link_share), [child for child in element[1] if not isinstance(child, str)]
+    yield element[0], density, sum(plain_density(child, link_share) for child in inner), min(lowest, density)
+    for child in inner:
+        yield from plain_figures(child, link_share, min(lowest, density))
+
+
+def markup(element):
+    if isinstance(element, str):
+        return element
+    return f"<{element[0]} href=x>{''.join(map(markup, element[1]))}</{element[0]}>"
+
+
+texts = st.integers(1, 400).map("x".__mul__)
+inline = st.lists(texts | st.tuples(st.sampled_from("ab"), st.tuples(texts)), min_size=1, max_size=4)
+paragraphs = st.tuples(st.sampled_from(["p", "h2"]), inline)
+boxes = st.recursive(
+    paragraphs,
+    lambda inner: st.builds(lambda first, rest: ("div", [first, *rest]), paragraphs, st.lists(inner, max_size=4)),
+)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(boxes, min_size=1, max_size=4))
+def test_densities_choice_and_threshold_equal_a_plain_recursion(children):
+    chars, _, link_chars, _ = plain_counts(body := ("body", children))
+    tags, densities, sums, thresholds = zip(*plain_figures(body, link_chars / chars))
+    nodes = weighed_tree(markup(body))
+    assert [node.density for node in nodes] == pytest.approx(densities)
+    assert [node.density_sum for node in nodes] == pytest.approx(sums)
+    chosen = nodes.index(nodes[0].best)
+    assert sums[chosen] == pytest.approx(max(total for tag, total in zip(tags, sums) if tag in ("body", "div")))
+    assert page_threshold(nodes[0]) == pytest.approx(thresholds[chosen])
+
+
 def test_a_dense_part_beside_the_densest_article_is_kept():
     rest = prose(6, 80)
     page = f"{MENU}<article><h1>Title</h1>{BODY}</article><div><p>{rest}</p><p>{C}</p></div>{MENU}<div><p>{NOISE}"
