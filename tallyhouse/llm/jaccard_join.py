@@ -4,9 +4,11 @@ With all shingles in one order, two similar sets share a shingle among their fir
 longer, they share ``m``. Each text gets the length that its estimated cost favours (see ``shingle_prefixes``), the
 prefixes are joined, and only the pairs that match often enough are verified on their whole sets.
 
-No step lists the pairs of a large group. Copies enter the join once. Where a shingle's list is crowded, its texts are
-first joined with one leader of the list, which puts a group of near copies into one component. The full join then
-skips pairs that are connected already or whose sizes and positions rule a link out, and cuts long lists into tiles.
+A large group is connected without listing its pairs. Copies enter the join once. Where a shingle's list is crowded, each
+text is first paired with one leader of the list, and if that is too far, with a few texts that lack the same shingles of
+the leader. The full join then skips the pairs that are connected already or whose sizes and positions rule a link out,
+and cuts long lists into tiles. What stays quadratic, though spread over all tasks, is a large family of texts that
+nearly link with each other but do not.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 # A list is crowded if more texts than this are outside its largest component.
 FEW_OUTSIDERS = 4
+DEPUTIES = 3
 TILE_TEXTS = 128
 SIZE_BANDS_PER_DOUBLING = 32
 
@@ -69,19 +72,21 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_p
 def _components(sets: DataFrame, min_percent: int) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
     labels, open_pairs = sets.sparkSession.sql("SELECT 0L AS node, 0L AS component WHERE false"), []
+    entry_count = sets.selectExpr("sum(size(prefix))").first()[0] or 0
     for attempt in count():
         entries = _prefix_entries(sets, labels, min_percent)
         lists = stage(_open_lists(entries, attempt))
         crowded = lists.where(f"outsiders > {FEW_OUTSIDERS}")
-        open_pairs.append(crowded.selectExpr("sum(double(outsiders) * (insiders + outsiders))").first()[0])
-        # Leaders only save work. They get two tries, and more for as long as each halves what is left.
-        if not open_pairs[-1] or (attempt >= 2 and 2 * open_pairs[-1] > open_pairs[-2]):
+        open_pairs.append(crowded.selectExpr("sum(double(outsiders) * (insiders + outsiders))").first()[0] or 0)
+        # Leaders only save work. While much is left they get two tries, and more for as long as each halves it.
+        if open_pairs[-1] <= FEW_OUTSIDERS * entry_count or (attempt >= 2 and 2 * open_pairs[-1] > open_pairs[-2]):
             break
         led = lookup(entries, crowded.selectExpr("shingle", "leader AS other"), "shingle", row_id="node")
-        one_each = _candidates(led.where(_MAY_LINK)).groupBy("node").agg(F.min("other").alias("other"))
-        labels = _with_links(labels, one_each, sets, min_percent)
+        followers = led.where(_MAY_LINK).groupBy("node").agg(F.mode("other.node", deterministic=True).alias("other"))
+        compared = _verified(followers, sets, min_percent)
+        labels = _merged(labels, compared.union(_verified(_deputies(compared), sets, min_percent)))
     unsettled = stage(lookup(entries, lists.select("shingle"), "shingle", "left_semi", row_id="node"))
-    return _with_links(labels, _candidates(_all_matches(unsettled, min_percent)), sets, min_percent)
+    return _merged(labels, _verified(_candidates(_all_matches(unsettled, min_percent)), sets, min_percent))
 
 
 def _prefix_entries(sets: DataFrame, labels: DataFrame, min_percent: int) -> DataFrame:
@@ -103,12 +108,36 @@ def _prefix_entries(sets: DataFrame, labels: DataFrame, min_percent: int) -> Dat
 
 
 def _open_lists(entries: DataFrame, attempt: int) -> DataFrame:
-    """The shingles that several components share. Their first ``leader`` has least of its own; later ones are random."""
-    priority = f"xxhash64(node, {attempt})" if attempt else "own / size"
-    by_component = entries.groupBy("shingle", "component").agg(
-        F.expr("count(*) AS members"), F.expr(f"min(struct({priority} AS priority, {_ENTRY} AS entry)) AS first")
+    """The shingles that several components share, each with a ``leader``.
+
+    The first leader is the entry that reaches furthest. Later attempts count and draw from only the entries that can
+    link with a set of their own size, since the others cost the full join little.
+    """
+    counts = "size <= reach" if attempt else "true"
+    priority = f"struct(size > reach, xxhash64(node, {attempt}))" if attempt else "size / reach"
+    return (
+        entries.groupBy("shingle", "component")
+        .agg(F.expr(f"count_if({counts}) AS members"), F.expr(f"min(struct({priority}, {_ENTRY} AS entry)) AS first"))
+        .groupBy("shingle")
+        .agg(*_sides(), F.expr("min(first).entry AS leader"), F.expr("count(*) AS components"))
+        .where("components > 1")
+    )
+
+
+def _deputies(compared: DataFrame) -> DataFrame:
+    """Pair each text that is too far from its leader with a few that are nearer, and lack the same shingles of it."""
+    gaps = compared.selectExpr("node", "other AS leader", "is_link", "distance", "explode(lacked) AS shingle")
+    nearest = gaps.groupBy("leader", "shingle").agg(F.expr("min(struct(distance, node)) AS deputy"))
+    promise = "PARTITION BY node ORDER BY deputy.distance - 2 * count, deputy.node"
+    return (
+        lookup(gaps.where("NOT is_link"), nearest, ["leader", "shingle"], row_id="node")
+        .where("deputy.node != node")
+        .groupBy("node", "deputy")
+        .count()
+        .selectExpr("node", "deputy.node AS other", f"row_number() OVER ({promise}) AS place")
+        .where(f"place <= {DEPUTIES}")
+        .drop("place")
     )
-    return by_component.groupBy("shingle").agg(*_sides(), F.expr("min(first).entry AS leader")).where("outsiders > 0")
 
 
 def _sides() -> list[Column]:
@@ -161,18 +190,30 @@ def _candidates(matches: DataFrame) -> DataFrame:
     return pairs.groupBy(pairs.columns).count().where("count >= needed").select("node", "other")
 
 
-def _with_links(labels: DataFrame, candidates: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Verify the candidates on their whole sets, and merge the components that they link."""
-    candidates = stage(candidates)
-    if candidates.isEmpty():
-        return labels
-    whole = sets.select("node", "size", "shared")
-    pairs = lookup(candidates, whole, "node")
-    pairs = lookup(pairs, whole.toDF("other", "other_size", "theirs"), "other", keys_from=candidates, row_id="node")
-    overlap = "size(array_intersect(shared, theirs))"
-    links = stage(
-        pairs.where(f"{100 + min_percent}L * {overlap} >= {min_percent} * (size + other_size)").selectExpr(
-            "greatest(node, other) AS high", "least(node, other) AS low"
+def _verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Compare the whole sets of the pairs whose prefixes match often enough.
+
+    Adds whether the pair ``is_link``, the ``distance`` in shingles, and the shared shingles that ``node`` has ``lacked``.
+    """
+    pairs = stage(pairs)
+    whole = sets.selectExpr("node", "struct(size, matches, size(prefix) AS probed, shared) AS mine")
+    joined = lookup(pairs, whole, "node")
+    joined = lookup(joined, whole.toDF("other", "theirs"), "other", keys_from=pairs, row_id="node")
+    prefixes = "slice(mine.shared, 1, mine.probed), slice(theirs.shared, 1, theirs.probed)"
+    return stage(
+        joined.where(f"size(array_intersect({prefixes})) >= least(mine.matches, theirs.matches)")
+        .selectExpr("*", "array_except(theirs.shared, mine.shared) AS lacked", "mine.size + theirs.size AS sizes")
+        .selectExpr("*", "size(theirs.shared) - size(lacked) AS overlap")
+        .selectExpr(
+            "node",
+            "other",
+            f"100L * overlap >= {min_percent} * (sizes - overlap) AS is_link",
+            "sizes - 2 * overlap AS distance",
+            "lacked",
         )
     )
+
+
+def _merged(labels: DataFrame, compared: DataFrame) -> DataFrame:
+    links = compared.where("is_link").selectExpr("greatest(node, other) AS high", "least(node, other) AS low")
     return labels if links.isEmpty() else stage(contract_to_stars(links.union(labels.where("node != component"))))

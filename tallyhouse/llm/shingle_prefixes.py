@@ -23,6 +23,8 @@ LEVELS_PER_DOUBLING = 4
 MAX_MATCHES = 8
 # Verifying a pair costs this much for each shingle of a set, if following one entry of a shingle's list costs 1.
 VERIFY_COST = 1 / 16
+# The share of a list that a shingle meets if it lies so far back that only clearly smaller sets can match on it.
+SMALLER_SHARE = 1 / 16
 
 _SETS = """text_key binary, node bigint, size bigint, own bigint, matches bigint, prefix array<bigint>,
     shared array<bigint>"""
@@ -108,7 +110,7 @@ def _order(shard: pa.Table, answers: pa.Table, shingle_words: int, min_percent:
     kept = np.flatnonzero((levels > 0) & (spare[owners] >= 0))
     kept = kept[np.lexsort([levels[kept], owners[kept]])]
     bounds = np.searchsorted(owners[kept], np.arange(len(shard) + 1))
-    matches = choose_matches(2 ** (levels[kept] / LEVELS_PER_DOUBLING) - 1, bounds, spare, sizes)
+    matches = choose_matches(2 ** (levels[kept] / LEVELS_PER_DOUBLING) - 1, bounds, own, sizes, min_percent)
     shared = hashes[shingles[kept]].view(np.int64)
     in_prefix = np.flatnonzero(np.arange(len(kept)) < (bounds[:-1] + spare + matches)[owners[kept]])
     return pa.table(
@@ -124,16 +126,23 @@ def _order(shard: pa.Table, answers: pa.Table, shingle_words: int, min_percent:
     )
 
 
-def choose_matches(rivals: np.ndarray, bounds: np.ndarray, spare: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def choose_matches(
+    rivals: np.ndarray, bounds: np.ndarray, own: np.ndarray, sizes: np.ndarray, min_percent: int
+) -> np.ndarray:
     """For each text, the number of prefix matches to demand that has the lowest estimated cost.
 
-    Between a text's ``bounds``, ``rivals`` says how many other texts have each of its shared shingles. A partner may
-    lack ``spare`` of these, so ``m`` matches need a prefix of ``spare + m``. That costs the entries of those shingles'
-    lists, and a verification for each text that is on ``m`` of them, which at most an ``m``-th of the entries can be.
+    Between a text's ``bounds``, ``rivals`` says how many other texts have each of its shared shingles. For ``m`` matches
+    the prefix must be ``m`` longer than what a partner may lack. That costs the entries of those shingles' lists, and a
+    verification for each text that is on ``m`` of them, which at most an ``m``-th of the entries can be.
     """
     entries_before = np.append(0, np.cumsum(rivals))
-    matches = np.arange(1, MAX_MATCHES + 1)[:, None]
-    ends = bounds[:-1] + spare + matches
-    entries = entries_before[ends.clip(bounds[:-1], bounds[1:])] - entries_before[bounds[:-1]]
-    costs = np.where(ends <= bounds[1:], entries + entries / matches * sizes * VERIFY_COST, np.inf)
+    matches, starts, ends = np.arange(1, MAX_MATCHES + 1)[:, None], bounds[:-1], bounds[1:]
+    for_any_size = sizes * (100 - min_percent) // 100 - own + matches
+    for_equal_size = (sizes * (100 - min_percent) // (100 + min_percent) - own).clip(0) + matches
+    front, whole = (
+        entries_before[(starts + length).clip(starts, ends)] - entries_before[starts]
+        for length in (for_equal_size, for_any_size)
+    )
+    entries = front + (whole - front) * SMALLER_SHARE
+    costs = np.where(starts + for_any_size <= ends, entries + entries / matches * sizes * VERIFY_COST, np.inf)
     return costs.argmin(axis=0) + 1
