@@ -15,12 +15,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import text_or_empty
+from tallyhouse.llm.splitting import newer_characters, split_texts
 from tallyhouse.llm.tasks import Batches, binary_array, chunks, flat_bytes, map_batches, on_all_cores
 from tallyhouse.llm.tokenizing import broadcast_file
 
@@ -38,12 +38,14 @@ NO_MERGE = 2**31 - 1
 def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, *, decode: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` for every row, repeated ones too. A null or empty text has no ids, and none is special.
 
-    With ``decode``, the same task also turns the ids back into the bytes ``decoded``, as ``decode_ids`` would.
+    With ``decode``, the same task also turns the ids back into the bytes ``decoded``, as ``decode_ids`` would. An
+    empty table gives an empty one. A very long text is encoded whole by one task, which holds all its pieces at once.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
     schema = "doc_id bigint, ids array<int>" + (", decoded binary" if decode else "")
     ranks = broadcast_file(docs.sparkSession, ranks_path)
-    return map_batches(on_all_cores(texts), _encode_batches, schema, ranks=ranks, pattern=pattern, decode=decode)
+    settings = {"pattern": pattern, "newer": newer_characters(), "decode": decode}
+    return map_batches(on_all_cores(texts), _encode_batches, schema, ranks=ranks, **settings)
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -53,11 +55,11 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     return map_batches(rows, _decode_batches, "doc_id bigint, decoded binary", ranks=ranks)
 
 
-def _encode_batches(batches: Batches, ranks: Broadcast, pattern: str, decode: bool) -> Batches:
+def _encode_batches(batches: Batches, ranks: Broadcast, pattern: str, newer: str, decode: bool) -> Batches:
     for chunk in chunks(batches, "text", CHUNK_BYTES):
         codec = _codec(ranks.value)
         texts = [text.decode(errors="replace") for text in chunk["text"].cast(pa.binary()).to_pylist()]
-        encoded = pa.record_batch({"doc_id": chunk["doc_id"], "ids": codec.encode(texts, pattern)})
+        encoded = pa.record_batch({"doc_id": chunk["doc_id"], "ids": codec.encode(texts, pattern, newer)})
         yield encoded.append_column("decoded", codec.decode(encoded["ids"])) if decode else encoded
 
 
@@ -114,9 +116,9 @@ class Codec:
         self._pair_rank = _PairTable(self._ranks)
         self._known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[str], pattern: str = SPLIT_PATTERN) -> pa.ListArray:
-        """The ids of each text."""
-        split = [regex.findall(pattern, text, concurrent=False) for text in texts]
+    def encode(self, texts: list[str], pattern: str = SPLIT_PATTERN, newer: str | None = None) -> pa.ListArray:
+        """The ids of each text. Tasks are given ``newer_characters``, so that they need not find them again."""
+        split = split_texts(texts, pattern, newer_characters() if newer is None else newer)
         pieces = pa.array(list(chain.from_iterable(split)), pa.large_binary()).dictionary_encode()
         packed = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
         data, offsets = flat_bytes(pa.array(packed, pa.large_binary()).take(pieces.indices))

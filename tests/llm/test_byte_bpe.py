@@ -3,6 +3,7 @@ import random
 from hashlib import sha256
 from pathlib import Path
 
+import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -32,13 +33,20 @@ def expected_ids(ranks_path):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("ab '\n\x1c\x85 1s")))
+@given(st.lists(st.text(st.characters(exclude_categories=["Cs"])) | st.text("ab '\n\x1c\x85 1s")))
 def test_any_texts_get_the_ids_of_the_library(codec, expected_ids, texts):
     ids = codec.encode(texts)
     assert ids.to_pylist() == [expected_ids(text) for text in texts]
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_code_point_beside_a_letter_a_digit_and_a_contraction(codec, expected_ids):
+    characters = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    for start in range(0, len(characters), 1 << 16):
+        text = "".join(f"a{character}'s 1{character}'s " for character in characters[start : start + (1 << 16)])
+        assert np.array_equal(codec.encode([text]).flatten(), expected_ids(text))
+
+
 @pytest.mark.parametrize("length", [2, 3, 16, 17, 255, 256, 257, 5000])
 def test_pieces_of_every_bucket_and_beyond(codec, expected_ids, length):
     choose = random.Random(length)
