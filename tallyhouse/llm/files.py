@@ -1,4 +1,7 @@
-"""Binary files that tasks write and read, on any store that PyArrow reaches: a mounted folder, HDFS, S3 or GCS.
+"""Binary files that tasks write and read, on a mounted folder, HDFS, S3, GCS or Azure storage.
+
+Folders are named as for Spark, but tasks reach them through PyArrow. That takes its credentials and endpoints from the
+executors' environment, and not from Hadoop's settings.
 
 A task writes under a hidden name of its own and renames the file when it is complete. The final name depends only on
 the partition, so a task that is run again replaces its own file and never adds a second one.
@@ -9,7 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -17,14 +20,46 @@ from pyspark.sql import SparkSession
 
 from tallyhouse import folders
 
+# Hadoop's schemes, and the names that PyArrow has for the same stores.
+SCHEMES = {
+    "file": "file",
+    "hdfs": "hdfs",
+    "viewfs": "viewfs",
+    "s3": "s3",
+    "s3a": "s3",
+    "s3n": "s3",
+    "gs": "gs",
+    "abfs": "abfs",
+    "abfss": "abfss",
+    "wasb": "abfs",
+    "wasbs": "abfss",
+}
+
+
+def arrow_address(address: str) -> str:
+    """A full Hadoop address as PyArrow spells it. Raises ``ValueError`` for a store that tasks cannot reach."""
+    scheme, _, rest = address.partition(":")
+    if scheme.lower() not in SCHEMES:
+        raise ValueError(f"Tasks cannot open {address}; use a folder on one of: {', '.join(SCHEMES)}.")
+    return f"{SCHEMES[scheme.lower()]}:{quote(rest, safe=':/@')}"
+
+
+def reachable(spark: SparkSession, folder: str) -> str:
+    """The full address of ``folder``, checked by ``arrow_address`` before any work is done."""
+    if urlsplit(folder).scheme:
+        arrow_address(folder)
+    arrow_address(address := folders.absolute(spark, folder))
+    return address
+
 
 def new_folder(spark: SparkSession, folder: str) -> str:
     """Create ``folder`` and return its full address. Raises ``FileExistsError`` if it already holds anything."""
-    files, location = folders.locate(spark, folder)
+    address = reachable(spark, folder)
+    files, location = folders.locate(spark, address)
     if files.exists(location) and files.listStatusIterator(location).hasNext():
         raise FileExistsError(f"{folder} is not empty.")
     files.mkdirs(location)
-    return folders.absolute(spark, folder)
+    return address
 
 
 @contextmanager
@@ -44,4 +79,4 @@ def open_file(address: str) -> pa.NativeFile:
 
 
 def _store(address: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(address, safe=":/@"))
+    return fs.FileSystem.from_uri(arrow_address(address))

@@ -24,7 +24,6 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse import folders
 from tallyhouse.llm import files, range_coder
 from tallyhouse.llm.documents import ROW_KEY, row_key, text_or_empty
 from tallyhouse.llm.tasks import Batches, binary_array, chunks, cuts, in_ranges, map_batches
@@ -46,7 +45,8 @@ def write_token_files(
     """Encode every text, append ``end_id``, and write the ids to a new ``folder`` in blocks of about ``block_ids``.
 
     A null text is empty, and so just ``end_id``. Repeated rows are all written. Rows that share an id are in a fixed
-    order, and those without one come last. No documents give an empty index.
+    order, and those without one come last. No documents give an empty index. A document is never split, so a very long
+    one makes a longer block, which one task holds and codes whole.
     """
     spark = docs.sparkSession
     folder = files.new_folder(spark, folder)
@@ -64,7 +64,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     Returns ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and ``ids``, as little-endian
     unsigned 32-bit integers.
     """
-    folder = folders.absolute(spark, folder)
+    folder = files.reachable(spark, folder)
     index = spark.read.schema(f"{_BLOCKS}, start bigint").parquet(f"{folder}/index")
     tasks = max(spark.sparkContext.defaultParallelism, index.count() // BLOCKS_PER_TASK)
     schema = "doc_id bigint, start bigint, n_tokens bigint, ids binary"

@@ -44,6 +44,7 @@ def write_archives(
     Of equal payloads of at least ``min_revisit_bytes``, that with the smallest ``page_id`` is a response and the others
     are revisits of it. Rows that tie for that id are all responses, as are copies of which none has an id. Null html is
     empty, and a missing URL is ``about:blank``. ``_SUCCESS`` marks a complete folder; no pages give no other file.
+    A very long page is one record, of which its task holds a few copies.
     """
     spark = pages.sparkSession
     folder = files.new_folder(spark, folder)
@@ -89,7 +90,9 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYT
     Returns ``file``, ``offset``, ``record_type``, ``url``, ``page_id``, ``refers_to``, ``payload_bytes``,
     ``payload_digest`` and ``payload``, which is null for a revisit. If a file's chain breaks before its end, the job
     fails; without ``strict``, the records up to there are returned, and a row of type ``damaged`` marks the place.
+    A folder without archives gives no rows. A record longer than a split is read whole by the task in which it starts.
     """
+    folder = files.reachable(spark, folder)
     # Without the content column, this source only lists the files.
     listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
     archives = listed.selectExpr("path AS file", "length AS file_size").where("file_size > 0")
