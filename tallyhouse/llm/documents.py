@@ -73,3 +73,10 @@ def rewritten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> Da
     if "n_chars" in names:
         results["n_chars"] = F.length("text").cast(docs.select("n_chars").schema[0].dataType)
     return unpacked(edited, **results)
+
+
+def with_at_least(docs: DataFrame, min_words: int) -> DataFrame:
+    """The rows whose text has ``min_words`` or more words; the rest of a text is not read."""
+    enough = rf"^(?:\s*+\S++){{{min_words}}}"
+    # Spark would push a plain filter below the step that makes the text, and so take that step twice.
+    return docs.select(F.inline(F.filter(F.array(F.struct("*")), lambda doc: doc["text"].rlike(enough))))

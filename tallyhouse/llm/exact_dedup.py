@@ -32,7 +32,8 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
 
     Returns one row per input row: ``doc_id``, ``keep_id`` (the group's smallest or, by ``keep``, largest id),
     ``group_size``, ``kept`` and ``text_sha256`` (of the normalised text). A null text is empty. Exactly one row of each
-    group is kept, even if rows repeat; one without an id only if no row of its group has one.
+    group is kept, even if rows repeat; one without an id only if no row of its group has one. An empty table gives an
+    empty one. A very long text is compared whole, and its task holds a few copies of it.
     """
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}.")

@@ -29,7 +29,8 @@ def remove_boilerplate(
 
     Lines are compared without their outer white space, and blank ones always stay. A site is the host of ``source``; a
     row without one adds to no count, but loses its boilerplate like any other. Every input row is returned, repeated
-    ones too: a null text stays null and has no lines, and a text of nothing but boilerplate becomes empty.
+    ones too: a null text stays null and has no lines, and a text of nothing but boilerplate becomes empty. An empty
+    table gives an empty one. A very long text is split whole by one task, which holds it and the list of its lines.
 
     An article that many sites mirror would thus vanish altogether. With ``keep_originals``, a document keeps the lines
     that no site shows under a smaller ``doc_id``, if these make up more than half of its characters.

@@ -62,6 +62,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
 
     Returns ``doc_id``, ``piece`` from 0, ``start``, ``length``, and ``ids`` as little-endian unsigned 32-bit integers.
     A null or empty text is one piece, of ``end_id`` alone. Rows with a repeated or null id are treated like any other.
+    An empty table gives no pieces. A very long text is encoded whole by one task; its pieces then travel separately.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
     tokenizer = broadcast_file(docs.sparkSession, tokenizer_path)
@@ -91,7 +92,8 @@ def best_fit(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id``, from 0, and a gapless ``offset`` to rows that have a ``length`` from 1 to ``capacity``.
 
     All columns travel through the rounds, so keep them narrow. Equal lengths are ranked by a hash of the row, which
-    makes the packing independent of how the input is partitioned. Repeated rows each get a place of their own.
+    makes the packing independent of how the input is partitioned. Repeated rows each get a place of their own, and no
+    rows give none.
     """
     spark = pieces.sparkSession
     # A row of the state is a waiting piece, or a placed one with its sequence, or the gap that a sequence has left.

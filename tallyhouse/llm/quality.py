@@ -48,7 +48,10 @@ class Rules:
 
 
 def keep_good_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The rows of ``docs`` that ``judge`` keeps, with their own columns unchanged. The texts are not staged."""
+    """The rows of ``docs`` that ``judge`` keeps, with their own columns unchanged. The texts are not staged.
+
+    Null and empty texts go, repeated rows stay or go together, and an empty table gives an empty one.
+    """
     # Rows with the same text and source share their verdict, and the id keeps a group of copies apart in the join.
     key = [*row_key(), F.xxhash64("source").alias("source_hash")]
     names = [*ROW_KEY, "source_hash"]
@@ -62,6 +65,9 @@ def measure(docs: DataFrame) -> DataFrame:
 
     ``n_words``; ``word_chars``, their code points; ``n_symbols``; ``n_lines`` that hold a word; ``n_dup_lines``, those
     equal to an earlier one; and ``n_repeat_words``, the words in any run of eight that occurs twice or more.
+
+    Every row is returned, repeated ones too, so an empty table gives an empty one. A very long text is measured whole by
+    one task, which holds its words and, if any run repeats, about ten times its size in windows.
     """
     text = text_or_empty()
     word_counts = let(
@@ -112,7 +118,8 @@ def judge(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
     ``base_failed``; ``rule_failed``, for any rule; ``host_rate``, the shrunk failure rate of the row's ``source``;
     ``host_failed``; and ``kept``, if neither the document nor its host failed. A document without a source has a null
-    rate and is judged by its own text alone. Repeated rows each count towards their host.
+    rate and is judged by its own text alone. Repeated rows each count towards their host. An empty table gives an
+    empty one.
     """
     n_words = F.col("n_words")
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)

@@ -40,7 +40,8 @@ def near_duplicates(
 
     Texts are lower-cased in A-Z and cut into shingles of ``shingle_words`` words; a shorter text is one shingle. A null
     text or one without words has fingerprint zero, which links like any other. Repeated rows are all returned.
-    ``component_id`` is null only if no row of the group has an id.
+    ``component_id`` is null only if no row of the group has an id. An empty table gives an empty one. A very long text
+    is hashed whole by one task, at about 200 bytes of memory a word.
     """
     return _grouped(docs, shingle_words, max_distance, max_bucket).select("doc_id", "fingerprint", "component_id")
 

@@ -55,6 +55,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, fan_ou
     Adds ``removed_spans``, as half-open ranges of word positions in the original text, and ``n_removed``. Windows are
     judged on the input, and white space outside the cuts stays as it is. Every row is returned. Null, empty and short
     texts are unchanged. Rows that share an id remove nothing from each other, and a missing id is larger than any.
+    An empty table gives an empty one. A very long text is hashed and cut whole by one task, at about 200 bytes a word.
     """
     if window < 1 or fan_out < 2:
         raise ValueError("A window needs at least one word, and the fan-out must be at least two.")

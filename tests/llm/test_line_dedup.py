@@ -1,3 +1,8 @@
+import random
+from collections import defaultdict
+
+import pytest
+
 from tallyhouse.llm.line_dedup import remove_boilerplate
 from tests.llm.corpus import DOCUMENTS, bag, keeps_clashing_columns, with_clashing_columns
 
@@ -44,3 +49,20 @@ def test_documents_without_boilerplate_are_unchanged(odd_docs, odd_rows):
 
 def test_no_documents(no_docs):
     assert remove_boilerplate(no_docs).collect() == []
+
+
+@pytest.mark.parametrize(("min_sites", "sketch_bits"), [(4, 12), (60, 7)])
+def test_a_random_corpus_equals_counting_sites_in_sets(spark, min_sites, sketch_bits):
+    choose, rows, sites = random.Random(min_sites), [], defaultdict(set)
+    for doc_id in range(600):
+        lines = [choose.choice(["{}", " {}\r", "", "{}."]).format(int(choose.paretovariate(0.6))) for _ in range(12)]
+        rows.append((doc_id, "\n".join(lines), choose.choice([None, "hot", f"site{choose.randrange(300)}"])))
+        for line in filter(None, map(str.strip, lines)):
+            sites[line] |= {rows[-1][2]} - {None}
+
+    def cleaned(doc_id, text, source):
+        kept = [line for line in text.split("\n") if len(sites[line.strip()]) < min_sites]
+        return doc_id, "\n".join(kept), source, 12, 12 - len(kept)
+
+    found = remove_boilerplate(spark.createDataFrame(rows, DOCUMENTS), min_sites, sketch_bits)
+    assert bag(found) == bag(cleaned(*row) for row in rows) and max(map(len, sites.values())) > min_sites

@@ -69,3 +69,19 @@ def test_other_columns_pass_through(odd_docs):
 
 def test_no_documents(no_docs):
     assert quality.keep_good_documents(no_docs).collect() == []
+
+
+def test_host_rates_and_verdicts_of_a_random_corpus_equal_plain_arithmetic(spark):
+    dice = np.random.default_rng(0)
+    sizes = dice.integers(1, 40, 60)
+    failures = dice.binomial(sizes, dice.beta(1.5, 3, len(sizes)))
+    rates, noise = failures / sizes, np.mean(1 / sizes)
+    weight = (1 - noise) / (rates.var() / (rates.mean() * (1 - rates.mean())) - noise) - 1
+    shrunk = (failures + weight * rates.mean()) / (sizes + weight)
+
+    docs = [(host, place >= failures[host]) for host, size in enumerate(sizes) for place in range(size)]
+    rows = [(doc_id, prose(doc_id, 30 if good else 5), f"host{host}") for doc_id, (host, good) in enumerate(docs)]
+    verdicts = quality.judge(quality.measure(spark.createDataFrame(rows, DOCUMENTS))).orderBy("doc_id").collect()
+    assert [row.host_rate for row in verdicts] == pytest.approx([shrunk[host] for host, _ in docs])
+    assert [row.kept for row in verdicts] == [good and shrunk[host] <= 0.5 for host, good in docs]
+    assert ((rates > 0.5) != (shrunk > 0.5)).any() and (shrunk > 0.5).any()
