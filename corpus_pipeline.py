@@ -3,8 +3,8 @@
 Bad documents and hosts go first, so that they count towards nothing later. Boilerplate goes before near duplicates are
 sought, since it makes different pages look alike. Whole copies go before repeated passages, which are dearer to find.
 
-Every stage takes ``(spark, docs, sf_dir)``, and all but the last return the columns that they were given. Null values,
-repeated rows and empty tables are treated as the stage's operator describes.
+Every stage takes ``(spark, docs, sf_dir)``, and all but the last return the columns that they were given, whatever
+these are called. In every stage an empty table gives an empty one, and a text of any length is handled whole.
 """
 
 from __future__ import annotations
@@ -14,35 +14,49 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm import line_dedup, quality, queries, simhash, substring_dedup
-from tallyhouse.llm.documents import rewritten
+from tallyhouse.llm.documents import rewritten, with_at_least
 from tallyhouse.plans.staging import stage
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a quality rule, null and empty ones among them, and those of failing hosts."""
+    """Drop the documents that fail a quality rule, null and empty ones among them, and those of failing hosts.
+
+    Repeated rows stay or go together. A row without a source is judged by its text alone, and one needs no id.
+    """
     return quality.keep_good_documents(docs)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sites share. Every row stays, even if nothing is left of its text.
 
-    The first copy of a widely mirrored article keeps its body, so that the corpus still has it once.
+    The first copy of a widely mirrored article keeps its body, so that the corpus still has it once. Null and empty
+    texts are unchanged, repeated rows are cleaned alike, and a row without a source adds to no line's sites.
     """
     return rewritten(docs, partial(line_dedup.remove_boilerplate, keep_originals=True))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of documents with linked SimHash fingerprints."""
+    """Keep one row, that with the smallest id, of each group of documents with linked SimHash fingerprints.
+
+    Repeated rows are one group, and so are all null and empty texts. A missing id is larger than any.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def strip_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages of 50 words or more from all but the first document that has them. Every row stays."""
-    return rewritten(docs, substring_dedup.remove_repeated_passages)
+    """Remove passages of 50 words or more from all but the first document that has them.
+
+    This is the last stage that cuts text, so it also drops what is by now too short for the quality rules, null and empty
+    texts included. Rows that share an id remove nothing from each other, and a missing id is larger than any.
+    """
+    return with_at_least(rewritten(docs, substring_dedup.remove_repeated_passages), quality.Rules().min_words)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize what is left and place it in sequences of 2048 tokens: one row per piece of a document."""
+    """Tokenize what is left and place it in sequences of 2048 tokens: one row per piece of a document.
+
+    Every row is packed, also a repeated one or one without an id. A null or empty text is just the end token.
+    """
     return queries.placements(docs)
 
 
