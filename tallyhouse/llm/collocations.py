@@ -6,12 +6,12 @@ frequent themselves, so the table of ``frequent_phrases`` holds every count that
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frequent_phrases import MAX_WORDS, MIN_COUNT, SHARDS, frequent_phrases
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.sizes import shuffle_partitions
+from tallyhouse.operators.ordering import number_within
 from tallyhouse.plans.staging import stage
 
 TOP = 2000
@@ -35,14 +35,11 @@ def top_collocations(
     empty one included, gives no rows. A very long text is counted whole, as ``frequent_phrases`` says.
     """
     counts = stage(frequent_phrases(docs, min_count, max_words, shards))
-    salt = F.pmod(F.xxhash64("phrase"), F.lit(shuffle_partitions(docs.sparkSession)))
-    best = score_phrases(counts, absorbed_percent)
-    # One language may hold nearly all phrases, so each of its slices is cut to the top first.
-    for group in (Window.partitionBy("lang", salt), Window.partitionBy("lang")):
-        place = F.row_number().over(group.orderBy(F.desc("score"), F.desc("a"), "phrase"))
-        best = best.withColumn("rank", place).where(F.col("rank") <= top)
-    totals = counts.where("phrase = ''").selectExpr("lang", "occurrences AS n")
-    return best.join(totals, "lang").selectExpr("lang", "bigint(rank) AS rank", "phrase", "a", "l", "r", "n", "score")
+    scored = stage(score_phrases(counts, absorbed_percent))
+    ranked = number_within(scored, "rank", ["lang"], [F.desc("score"), F.desc("a"), "phrase"])
+    totals = stage(counts.where("phrase = ''").selectExpr("lang", "occurrences AS n"))
+    best = ranked.where(F.col("rank") <= top)
+    return lookup(best, totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def score_phrases(counts: DataFrame, absorbed_percent: int = ABSORBED_PERCENT) -> DataFrame:

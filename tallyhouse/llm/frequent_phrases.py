@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,12 +43,9 @@ CHUNK_BYTES = 3 << 20
 TEXT_BYTES_PER_BUCKET = 4 << 20
 FAN_OUT = 1024
 
-# Inside tasks a phrase is a line feed, its language in hexadecimal, and each word after a space.
+# Inside tasks a phrase is a line feed, its URL-encoded language, and each word after a space.
 _MARK = "\n"
-_PARCELS = "bucket int, phrases binary, figures binary, phrase_bytes bigint"
-_PARCEL_FIELDS = pa.schema(
-    {"bucket": pa.int32(), "phrases": pa.binary(), "figures": pa.binary(), "phrase_bytes": pa.int64()}
-)
+_PARCELS = "bucket int, phrases binary, figures binary, phrase_bytes bigint, figure_bytes bigint"
 
 
 def frequent_phrases(
@@ -67,23 +65,24 @@ def frequent_phrases(
     """
     if min(min_count, max_words, shards) < 1 or fan_out < 2:
         raise ValueError("The count, the words and the shards must be at least 1, and the fan-out at least 2.")
+    lang = F.url_encode(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)))
     texts = docs.select(
         text_or_empty().cast("binary").alias("text"),
-        F.concat(F.lit(_MARK), F.hex(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)))).cast("binary").alias("lang"),
+        F.concat(F.lit(_MARK), lang).cast("binary").alias("lang"),
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard"),
     )
     text_bytes = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
     wanted = math.ceil(max(task_count(docs), text_bytes / TEXT_BYTES_PER_BUCKET) / shards)
-    first_stride, *strides = _strides(wanted, fan_out)
+    strides = _strides(wanted, fan_out)
     # The buckets of all shards are numbered through: those of a shard follow the ``per_shard`` of the one before.
-    per_shard = wanted + -wanted % first_stride
+    per_shard = wanted + -wanted % strides[0]
 
     parcels = map_batches(
-        on_all_cores(texts), _count_chunks, _PARCELS, max_words=max_words, per_shard=per_shard, stride=first_stride
+        on_all_cores(texts), _count_chunks, _PARCELS, max_words=max_words, per_shard=per_shard, stride=strides[0]
     )
     buckets = dealt(parcels, "bucket", shards * per_shard).groupBy("bucket")
-    for stride in strides:
-        parcels = buckets.applyInArrow(lambda parcels: _combine(parcels, stride), _PARCELS)
+    for reached, stride in pairwise(strides):
+        parcels = buckets.applyInArrow(lambda parcels: _combine(parcels, reached, stride), _PARCELS)
         buckets = dealt(parcels, "bucket", shards * per_shard).groupBy("bucket")
 
     local_support = math.ceil(min_count / shards)
@@ -97,7 +96,7 @@ def frequent_phrases(
         .agg(F.sum("count").alias("occurrences"))
         .where(F.col("occurrences") >= min_count)
         .withColumn("parts", F.split(F.substr("entry", F.lit(2)), " ", 2))
-        .selectExpr("string(unhex(parts[0])) AS lang", "coalesce(get(parts, 1), '') AS phrase", "occurrences")
+        .selectExpr("url_decode(parts[0]) AS lang", "coalesce(get(parts, 1), '') AS phrase", "occurrences")
     )
 
 
@@ -143,24 +142,40 @@ def _phrases_by_length(chunk: pa.RecordBatch, max_words: int, per_shard: int) ->
 
 def _pack(counted: pa.Table, sender: int, stride: int) -> pa.Table:
     """Address each phrase to the sender's place in the block of ``stride`` buckets that holds its target."""
-    phrases, figures = counted["phrase"].combine_chunks(), np.stack([counted["count"], counted["target"]])
-    buckets = figures[1] // stride * stride + sender % stride
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
-    parcels = []
+    phrases, targets = counted["phrase"].combine_chunks(), counted["target"].to_numpy()
+    figures = _narrowed(np.stack([counted["count"].to_numpy(), targets % stride]))
+    buckets = _narrowed(targets // stride * stride + sender % stride)
+    order, parcels = np.argsort(buckets, kind="stable"), []
     for part in np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1):
         text, _ = flat_bytes(phrases.take(part))
-        packed = [pa.compress(values, "zstd", asbytes=True) for values in (text, figures.take(part, axis=1).ravel())]
-        parcels.append((buckets[part[0]], *packed, len(text)))
-    return pa.table(list(map(list, zip(*parcels))), _PARCEL_FIELDS)
+        # Byte by byte, nearly all figures are the same.
+        planes = figures.take(part, axis=1).view(np.uint8).reshape(2 * len(part), -1).T.tobytes()
+        parcels.append(
+            {
+                "bucket": np.int32(buckets[part[0]]),
+                "phrases": pa.compress(text, "zstd", asbytes=True),
+                "figures": pa.compress(planes, "zstd", asbytes=True),
+                "phrase_bytes": len(text),
+                "figure_bytes": len(planes),
+            }
+        )
+    return pa.Table.from_pylist(parcels)
+
+
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max()))
 
 
 def _unpack(parcels: pa.Table) -> pa.Table:
+    """Each ``phrase`` with its ``count``, and the ``place`` of its target in the block of buckets that it has reached."""
     tables = []
     for parcel in parcels.to_pylist():
         text = np.frombuffer(pa.decompress(parcel["phrases"], parcel["phrase_bytes"], "zstd"), np.uint8)
         phrases = binary_array(text, np.append(np.flatnonzero(text == ord(_MARK)), len(text)))
-        figures = np.frombuffer(pa.decompress(parcel["figures"], 16 * len(phrases), "zstd"), np.int64).reshape(2, -1)
-        tables.append(pa.table([phrases, *figures], ["phrase", "count", "target"]))
+        planes = np.frombuffer(pa.decompress(parcel["figures"], parcel["figure_bytes"], "zstd"), np.uint8)
+        planes = planes.reshape(-1, 2 * len(phrases))
+        figures = planes.T.copy().view(f"u{len(planes)}").astype(np.int64).reshape(2, -1)
+        tables.append(pa.table([phrases, *figures], ["phrase", "count", "place"]))
     return pa.concat_tables(tables)
 
 
@@ -169,10 +184,11 @@ def _totals(counted: pa.Table, *keys: str) -> pa.Table:
     return summed.rename_columns({"count_sum": "count"})
 
 
-def _combine(parcels: pa.Table, stride: int) -> pa.Table:
-    counted = _totals(_unpack(parcels), "phrase", "target")
-    widened = counted.set_column(0, "phrase", counted["phrase"].cast(pa.large_binary()))
-    return _pack(widened, parcels["bucket"][0].as_py(), stride)
+def _combine(parcels: pa.Table, reached: int, stride: int) -> pa.Table:
+    bucket, counted = parcels["bucket"][0].as_py(), _totals(_unpack(parcels), "phrase", "place")
+    targets = pc.add(counted["place"], bucket // reached * reached)
+    phrases = counted["phrase"].cast(pa.large_binary())
+    return _pack(pa.table({"phrase": phrases, "count": counted["count"], "target": targets}), bucket, stride)
 
 
 def _mine(parcels: pa.Table, support: int) -> pa.Table:

@@ -45,6 +45,8 @@ def losing_shuffle_output(spark):
         queries.warc_round_trip,
         queries.simhash_groups,
         queries.repeated_passages,
+        queries.jaccard_groups,
+        queries.language_collocations,
     ],
 )
 def test_lost_shuffle_output_changes_no_result(spark, tiny_dir, as_if_large, configure, query):
