@@ -60,8 +60,8 @@ def frequent_phrases(
     Texts are lower-cased in A-Z, and a phrase is words in a row with no punctuation or line break between them, joined
     by single spaces. Overlapping occurrences count. The empty phrase stands for all words of its language.
 
-    A null ``lang`` is 'und'. Null and empty texts add nothing, a repeated row counts each time, and an empty table gives
-    an empty one. A very long text is counted whole by one task, in about 60 times its size of memory.
+    A null ``lang`` is 'und'. Null and empty texts add nothing, a repeated row counts each time, and an empty table
+    gives an empty one. A very long text is counted whole by one task, in about 60 times its size of memory.
     """
     if min(min_count, max_words, shards) < 1 or fan_out < 2:
         raise ValueError("The count, the words and the shards must be at least 1, and the fan-out at least 2.")
@@ -167,7 +167,7 @@ def _narrowed(numbers: np.ndarray) -> np.ndarray:
 
 
 def _unpack(parcels: pa.Table) -> pa.Table:
-    """Each ``phrase`` with its ``count``, and the ``place`` of its target in the block of buckets that it has reached."""
+    """Each ``phrase`` with its ``count``, and the ``place`` of its target in the block of buckets reached."""
     tables = []
     for parcel in parcels.to_pylist():
         text = np.frombuffer(pa.decompress(parcel["phrases"], parcel["phrase_bytes"], "zstd"), np.uint8)

@@ -6,9 +6,9 @@ article's paragraphs. The lowest density on the path from the body to that eleme
 that reach it are further parts of the article if they are of the same make or have a comparable density sum.
 
 Only what the markup makes certain, such as scripts, ``nav`` and hidden elements, counts as tags without text. Density
-cannot tell an article from a notice or a comment that is written in prose, so a box that is named like one, and a thread
-of entries that follows other prose, weigh less in the sums. They can still win, and the winner is never removed. An
-article element selects nothing by itself, but is taken whole if density has chosen a subtree in it.
+cannot tell an article from a notice or a comment that is written in prose, so a box that is named like one, and a
+thread of entries that follows other prose, weigh less in the sums. They can still win, and the winner is never removed.
+An article element selects nothing by itself, but is taken whole if density has chosen a subtree in it.
 """
 
 from __future__ import annotations

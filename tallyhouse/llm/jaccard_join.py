@@ -4,11 +4,11 @@ With all shingles in one order, two similar sets share a shingle among their fir
 longer, they share ``m``. Each text gets the length that its estimated cost favours (see ``shingle_prefixes``), the
 prefixes are joined, and only the pairs that match often enough are verified on their whole sets.
 
-A large group is connected without listing its pairs. Copies enter the join once. Where a shingle's list is crowded, each
-text is first paired with one leader of the list, and if that is too far, with a few texts that lack the same shingles of
-the leader. The full join then skips the pairs that are connected already or whose sizes and positions rule a link out,
-and cuts long lists into tiles. What stays quadratic, though spread over all tasks, is a large family of texts that
-nearly link with each other but do not.
+A large group is connected without listing its pairs. Copies enter the join once. Where a shingle's list is crowded,
+each text is first paired with one leader of the list, and if that is too far, with a few texts that lack the same
+shingles of the leader. The full join then skips the pairs that are connected already or whose sizes and positions rule
+a link out, and cuts long lists into tiles. What stays quadratic, though spread over all tasks, is a large family of
+texts that nearly link with each other but do not.
 """
 
 from __future__ import annotations
@@ -44,8 +44,8 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_p
     shingle. Two texts link if their intersection is at least ``min_percent`` of their union. Shingles are compared by
     64-bit hashes, so a pair of ``n`` each has a chance of about ``n * n / 2^64`` of one false match.
 
-    A null text or one without words has no shingles and links with nothing. Repeated rows are all returned, and an empty
-    table gives an empty one. ``component_id`` is null only if no row of the group has an id. A very long text is
+    A null text or one without words has no shingles and links with nothing. Repeated rows are all returned, and an
+    empty table gives an empty one. ``component_id`` is null only if no row of the group has an id. A very long text is
     shingled whole by one task, in about 20 times its size of memory.
     """
     if shingle_words < 1 or not 1 <= min_percent <= 100:
@@ -193,7 +193,8 @@ def _candidates(matches: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Compare the whole sets of the pairs whose prefixes match often enough.
 
-    Adds whether the pair ``is_link``, the ``distance`` in shingles, and the shared shingles that ``node`` has ``lacked``.
+    Adds whether the pair ``is_link``, the ``distance`` in shingles, and the shared shingles that ``node`` has
+    ``lacked``.
     """
     pairs = stage(pairs)
     whole = sets.selectExpr("node", "struct(size, matches, size(prefix) AS probed, shared) AS mine")

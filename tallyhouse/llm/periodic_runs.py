@@ -6,8 +6,8 @@ segment of the text is in no run there, and splits the segment; in the parts, fu
 no part changes. Ordinary prose falls apart completely.
 
 The segments that survive are scanned at every lag up to half their length. A run of period ``q`` repeats at ``q``
-consecutive positions, so at that lag only every ``q``-th position is probed. Both steps take about ``n log n`` for ``n``
-words, and words are compared exactly, never by hash.
+consecutive positions, so at that lag only every ``q``-th position is probed. Both steps take about ``n log n`` for
+``n`` words, and words are compared exactly, never by hash.
 """
 
 from __future__ import annotations

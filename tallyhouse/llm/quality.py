@@ -66,8 +66,8 @@ def measure(docs: DataFrame) -> DataFrame:
     ``n_words``; ``word_chars``, their code points; ``n_symbols``; ``n_lines`` that hold a word; ``n_dup_lines``, those
     equal to an earlier one; and ``n_repeat_words``, the words in any run of eight that occurs twice or more.
 
-    Every row is returned, repeated ones too, so an empty table gives an empty one. A very long text is measured whole by
-    one task, which holds its words and, if any run repeats, about ten times its size in windows.
+    Every row is returned, repeated ones too, so an empty table gives an empty one. A very long text is measured whole
+    by one task, which holds its words and, if any run repeats, about ten times its size in windows.
     """
     text = text_or_empty()
     word_counts = let(

@@ -131,9 +131,9 @@ def choose_matches(
 ) -> np.ndarray:
     """For each text, the number of prefix matches to demand that has the lowest estimated cost.
 
-    Between a text's ``bounds``, ``rivals`` says how many other texts have each of its shared shingles. For ``m`` matches
-    the prefix must be ``m`` longer than what a partner may lack. That costs the entries of those shingles' lists, and a
-    verification for each text that is on ``m`` of them, which at most an ``m``-th of the entries can be.
+    Between a text's ``bounds``, ``rivals`` says how many other texts have each of its shared shingles. For ``m``
+    matches the prefix must be ``m`` longer than what a partner may lack. That costs the entries of those shingles'
+    lists, and a verification for each text that is on ``m`` of them, which at most an ``m``-th of the entries can be.
     """
     entries_before = np.append(0, np.cumsum(rivals))
     matches, starts, ends = np.arange(1, MAX_MATCHES + 1)[:, None], bounds[:-1], bounds[1:]

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tallyhouse.llm.documents import LAST_ID, ROW_KEY, row_key, unpacked, whole_row
-from tallyhouse.llm.tasks import Batches, chunks, map_batches, on_all_cores
+from tallyhouse.llm.tasks import Batches, chunks, dealt, map_batches, on_all_cores
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.sizes import task_count
 from tallyhouse.plans.staging import stage
@@ -35,8 +35,6 @@ WINDOW_WORDS = 50
 CHUNK_BYTES = 4 << 20
 TEXT_BYTES_PER_BUCKET = 12 << 20
 FAN_OUT = 4096
-# Beyond this, a task takes several buckets, one after the other.
-MAX_TASKS = 100_000
 # Odd multipliers of the two polynomial hashes modulo 2^64.
 HASH_BASE = 0x9E3779B97F4A7C15
 BUCKET_BASE = 0xD1B54A32D192ED03
@@ -105,8 +103,8 @@ def _repeated_windows(texts: DataFrame, window: int, buckets: int, fan_out: int)
     buckets += -buckets % strides[0]
 
     def hop(parcels: DataFrame, function: Callable[..., Batches], schema: str = _PARCELS, **settings: int) -> DataFrame:
-        dealt = parcels.repartitionById(min(buckets, MAX_TASKS), "bucket").sortWithinPartitions("bucket")
-        return map_batches(dealt, function, schema, **settings)
+        by_bucket = dealt(parcels, "bucket", buckets).sortWithinPartitions("bucket")
+        return map_batches(by_bucket, function, schema, **settings)
 
     # What a chunk settles depends on which texts it holds, so a task that is run again must see them in the same order.
     ordered = texts.sortWithinPartitions(*ROW_KEY)

@@ -3,7 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import exact_dedup, packing, simhash, substring_dedup, token_files
+from tallyhouse.llm import (
+    collocations,
+    exact_dedup,
+    jaccard_join,
+    packing,
+    periodic_runs,
+    simhash,
+    substring_dedup,
+    token_files,
+)
 from tallyhouse.llm.tasks import in_ranges
 from tests.llm.corpus import DOCUMENTS, bag, prose
 
@@ -63,3 +72,16 @@ def test_the_windows_of_a_repeated_row_travel_once(docs, monkeypatch):
     cleaned = substring_dedup.remove_repeated_passages(docs)
     assert bag(cleaned.select("n_removed")) == {(0,): OTHERS, (60,): REPEATS}
     assert searched[0].count() == OTHERS + 1
+
+
+def test_a_repeated_text_enters_the_similarity_join_once(docs):
+    groups = jaccard_join.similar_documents(docs).select("doc_id", "component_id")
+    assert bag(groups) == bag([(number, number) for number in range(OTHERS)] + [(None, 0)] * REPEATS)
+
+
+def test_a_table_of_nothing_but_blank_texts(spark):
+    rows = [(1, None, None), (2, "", "en"), (2, "", "en"), (3, " \n", "en")]
+    blank = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert bag(jaccard_join.similar_documents(blank)) == bag((row[0], 0, row[0]) for row in rows)
+    assert collocations.top_collocations(blank, min_count=1).isEmpty()
+    assert bag(periodic_runs.collapse_runs(blank).where("size(runs) = 0").drop("runs")) == bag(rows)
