@@ -46,8 +46,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def strip_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages of 50 words or more from all but the first document that has them.
 
-    This is the last stage that cuts text, so it also drops what is by now too short for the quality rules, null and empty
-    texts included. Rows that share an id remove nothing from each other, and a missing id is larger than any.
+    This is the last stage that cuts text, so it also drops what is by now too short for the quality rules, null and
+    empty texts included. Rows that share an id remove nothing from each other, and a missing id is larger than any.
     """
     return with_at_least(rewritten(docs, substring_dedup.remove_repeated_passages), quality.Rules().min_words)
 
