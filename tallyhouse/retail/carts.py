@@ -24,14 +24,15 @@ from tallyhouse.plans.sizes import is_small
 from tallyhouse.plans.skew import hot_key_test
 from tallyhouse.plans.staging import checkpoint, stage
 from tallyhouse.retail.stock import change_stock
-from tallyhouse.retail.tables import AMOUNT, QUANTITY
+from tallyhouse.retail.tables import AMOUNT, QUANTITY, QUANTITY_SUM
 
 # The cashier of booked receipts when the staff list is empty.
 FALLBACK_CASHIER = 1
 # Holds for the rows of ``judged_presses`` that become lines of a receipt.
 IS_SOLD = "outcome <=> 'accepted' AND NOT removed AND checkout_id IS NOT NULL"
 
-_LINE_COLUMNS = ("event_id", "cart_id", "checkout_id", "checked_out_at", "id_product", "quantity", "name_product", "price")
+_CART_COLUMNS = ("cart_id", "checkout_id", "checked_out_at")
+_LINE_COLUMNS = ("event_id", "id_product", "quantity", "name_product", "price")
 _UP_TO_CHECKOUT = "checkout_id IS NULL OR event_id <= checkout_id"
 
 
@@ -127,6 +128,33 @@ def sale_line_validate(cart_events: DataFrame, products: DataFrame) -> DataFrame
     )
 
 
+def unmet_demand(cart_events: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product, what carts asked for beyond its stock and did not get, and what that is worth at the current price.
+
+    A cashier who is refused tries again with less. So a cart's wish is its largest refused quantity, not their sum, and
+    what the cart holds of the product in the end is taken off.
+    """
+    wishes = (
+        judge_adds(counted_adds(cart_events), products, cart_events)
+        .groupBy("id_product", "cart_id")
+        .agg(
+            F.expr("max(quantity) FILTER (WHERE outcome = 'over_stock') AS asked"),
+            F.expr("coalesce(sum(quantity) FILTER (WHERE outcome = 'accepted' AND NOT removed), 0) AS held"),
+        )
+    )
+    return (
+        wishes.where("asked > held")
+        .groupBy("id_product")
+        .agg(F.expr("count(*) AS carts"), F.expr(f"sum(cast(asked - held AS {QUANTITY})) AS unmet"))
+        .join(products, "id_product")
+        .selectExpr(
+            *("id_product", "name_product", "stock", "carts"),
+            f"cast(unmet AS {QUANTITY_SUM}) AS unmet_qty",
+            f"cast(price * unmet AS {AMOUNT}) AS unmet_value",
+        )
+    )
+
+
 def cart_lines(cart_events: DataFrame, products: DataFrame) -> DataFrame:
     """The accepted adds that are still in their carts, with their ``line_total``."""
     return (
@@ -186,8 +214,8 @@ def judged_presses(cart_events: DataFrame, products: DataFrame) -> DataFrame:
 
     Adds have an ``outcome`` and the name and price to charge. Of the times, only ``checked_out_at`` is kept.
     """
-    judged = judge_adds(_counted_presses(cart_events), products, cart_events)
-    return stage(judged.selectExpr("* EXCEPT (outcome, stock, id_category)", "if(kind = 'add', outcome, NULL) AS outcome"))
+    judged = judge_adds(_counted_presses(cart_events), products, cart_events).drop("stock", "id_category")
+    return stage(judged.withColumn("outcome", F.expr("if(kind = 'add', outcome, NULL)")))
 
 
 def till_state(receipts: DataFrame, sale_items: DataFrame, staff: DataFrame) -> Till:
@@ -202,7 +230,7 @@ def book_carts(presses: DataFrame, products: DataFrame, till: Till) -> Booking:
     ``presses`` are those of ``judged_presses``. Receipts are numbered in order of checkout, and sale rows by receipt,
     then in the order added. One sort gives both numbers, so lines are never joined to their receipts.
     """
-    sold = presses.where(IS_SOLD).select(*_LINE_COLUMNS)
+    sold = presses.where(IS_SOLD).select(*_CART_COLUMNS, *_LINE_COLUMNS)
     numbered, reduced = side_by_side(
         presses.sparkSession,
         lambda: number_groups_and_rows(sold, "checkout_id", ["event_id"], till.last_receipt, till.last_sale),

@@ -36,6 +36,7 @@ from tallyhouse.retail.tables import (
     PRODUCTS,
     QUANTITY_SUM,
     RECEIPTS,
+    REFUSED_ADDS,
     REFUSED_DELIVERIES,
     REPAIRED_RECEIPTS,
     RETAIL_WORKBOOK,
@@ -172,6 +173,13 @@ def checkout(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return store.read(BOOKED_LINES).drop("event_id", "checkout_id", "name_product", "price")
 
 
+def checkout_refusals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Book checked-out carts as ``checkout`` does, and return every add refused so far, in open carts too, and why."""
+    store = Store(spark, data_dir, out_dir)
+    book_new_events(store)
+    return store.read(REFUSED_ADDS)
+
+
 def charged_receipts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Book checked-out carts as ``checkout`` does, and return every receipt issued so far, with its total and text.
 

@@ -71,6 +71,11 @@ def sale_line_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return carts.sale_line_validate(*read_tables(spark, data_dir, CART_EVENTS, PRODUCTS))
 
 
+def unmet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the products that the till refused for lack of stock, and how much of each the carts went without."""
+    return carts.unmet_demand(*read_tables(spark, data_dir, CART_EVENTS, PRODUCTS))
+
+
 def cart_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines that are left in each cart."""
     return carts.cart_contents(*read_tables(spark, data_dir, CART_EVENTS, PRODUCTS))

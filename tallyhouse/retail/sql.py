@@ -164,6 +164,24 @@ SELECT event_id, cart_id, id_product, quantity,
 FROM (SELECT DISTINCT *, {_number("typed_quantity")} AS quantity FROM cart_events WHERE kind = 'add')
 LEFT JOIN products USING (id_product)"""
 
+REFUSED_ADDS = f"""
+SELECT event_id, cart_id, id_product, typed_quantity, outcome AS reason
+FROM ({SALE_LINE_VALIDATE}) judged JOIN (SELECT DISTINCT event_id, typed_quantity FROM cart_events) USING (event_id)
+WHERE outcome <> 'accepted' AND NOT EXISTS (
+    FROM cart_events WHERE kind = 'checkout' AND cart_id = judged.cart_id AND event_id < judged.event_id)"""
+
+UNMET_DEMAND = f"""
+WITH {_CARTS}, wishes AS (
+    SELECT cart_id, id_product, max(quantity) AS asked
+    FROM ({SALE_LINE_VALIDATE}) SEMI JOIN ({REFUSED_ADDS}) USING (event_id) WHERE outcome = 'over_stock' GROUP BY ALL
+), contents AS (
+    SELECT cart_id, id_product, sum(quantity) AS held FROM cart_lines GROUP BY ALL
+)
+SELECT id_product, name_product, stock, count(*) AS carts, sum(asked - coalesce(held, 0)) AS unmet_qty,
+       unmet_qty::DECIMAL(26,3) * price AS unmet_value
+FROM wishes LEFT JOIN contents USING (cart_id, id_product) JOIN products USING (id_product)
+WHERE asked > coalesce(held, 0) GROUP BY id_product, name_product, stock, price"""
+
 CART_CONTENTS = f"""
 WITH {_CARTS}
 SELECT event_id, cart_id, (row_number() OVER (PARTITION BY cart_id ORDER BY event_id))::INT AS place,

@@ -5,8 +5,8 @@ A job reads an input folder, which it never touches, and writes to an output fol
 up each table. A job that stops earlier has changed nothing that a reader can see, and can simply be run again.
 
 Input tables are not copied: a table that was appended to is its input rows, where they lie, plus its parts. Nothing is
-overwritten or deleted. A table that takes upserts is one snapshot and the deltas since, which one aggregation folds into
-a new snapshot once they outweigh it.
+overwritten or deleted. A table that takes upserts is one snapshot and the deltas since, which one aggregation folds
+into a new snapshot once they outweigh it.
 
 An output folder takes one writer at a time, and can be the input folder of another job.
 """

@@ -37,8 +37,8 @@ def decode(workbooks: DataFrame, layouts: Mapping[str, Sequence[Sheet]]) -> Data
     """Open each workbook once and read the sheets that ``layouts`` demands of its kind.
 
     Sheet rows have ``sheet``, ``row_no``, ``cells`` as ``shown_cells`` gives them, their ``kinds``, and
-    ``missing_columns``. Each file adds one row with ``file_name``, ``status``, ``detail`` and ``data_rows``. Only a file
-    with status 'ok' gives sheet rows; the other statuses are 'unknown_kind', 'unreadable', 'missing_sheet',
+    ``missing_columns``. Each file adds one row with ``file_name``, ``status``, ``detail`` and ``data_rows``. Only a
+    file with status 'ok' gives sheet rows; the other statuses are 'unknown_kind', 'unreadable', 'missing_sheet',
     'missing_column' and 'extra_column'.
     """
     files = workbooks.selectExpr(*WORKBOOKS.columns)

@@ -75,7 +75,12 @@ def kept_questions(kept: DataFrame, questions: DataFrame) -> DataFrame:
 
 
 def standings(
-    attempts: DataFrame, requests: DataFrame, kept: DataFrame, questions: DataFrame, scores: DataFrame, answers: DataFrame
+    attempts: DataFrame,
+    requests: DataFrame,
+    kept: DataFrame,
+    questions: DataFrame,
+    scores: DataFrame,
+    answers: DataFrame,
 ) -> DataFrame:
     """Where every attempt stands. A stored score is final; the others show how far their ``answers`` have come."""
     unfinished = kept_tallies(answers, kept.join(scores, "log_id", "left_anti"))

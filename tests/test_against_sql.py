@@ -46,6 +46,7 @@ STATEMENTS = {
     retail_jobs.warehouse_update: retail_sql.WAREHOUSE_UPDATE,
     retail_jobs.daily_product_revenue: retail_sql.DAILY_PRODUCT_REVENUE,
     retail_jobs.checkout: retail_sql.BOOKED_LINES,
+    retail_jobs.checkout_refusals: retail_sql.REFUSED_ADDS,
     retail_jobs.charged_receipts: retail_sql.CHARGED_RECEIPTS,
     retail_jobs.receipt_date_repair: retail_sql.MALFORMED_RECEIPTS,
     presets.midyear_stock_ageing: retail_sql.MIDYEAR_STOCK_AGEING,
@@ -58,6 +59,7 @@ STATEMENTS = {
     retail.stock_valuation: retail_sql.STOCK_VALUATION,
     retail.default_cashier: retail_sql.DEFAULT_CASHIER,
     retail.sale_line_validate: retail_sql.SALE_LINE_VALIDATE,
+    retail.unmet_demand: retail_sql.UNMET_DEMAND,
     retail.cart_contents: retail_sql.CART_CONTENTS,
     retail.cart_outcomes: retail_sql.CART_OUTCOMES,
     retail.receipt_totals: retail_sql.RECEIPT_TOTALS,

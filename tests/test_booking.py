@@ -130,6 +130,13 @@ def test_receipts_are_booked_under_the_default_cashier(spark, tmp_path, lookups,
     assert jobs.checkout(spark, data_dir).first().id_cashier == cashier
 
 
+def test_retries_after_a_refusal_are_one_wish(spark, tmp_path):
+    tries = [press(event_id, 1, "add", event_id, quantity) for event_id, quantity in enumerate(["9", "7", "4"])]
+    served = [press(event_id, 2, "add", event_id, quantity) for event_id, quantity in enumerate(["6", "3", "3"], 10)]
+    data_dir = write_tables(tmp_path, products=[(1, "tea", "10", 1, "5")], cart_events=tries + served)
+    assert tuples(queries.unmet_demand(spark, data_dir)) == [(1, "tea", 5, 1, 5, 50)]
+
+
 def test_groups_that_span_slices_keep_one_number(spark, as_if_large):
     groups = [None] * 150 + [3] + [5] * 400 + list(range(6, 60)) + [60] * 200
     rows = frame(spark, "cart bigint, line bigint", [(group, line) for line, group in enumerate(groups)])

@@ -115,7 +115,7 @@ def test_a_corrected_question_file_of_equal_size_is_scored(spark, tmp_path, out_
     assert jobs.attempt_to_analysis(spark, data_dir, out_dir).first().scored == 1
 
 
-def test_a_rerun_scores_only_touched_attempts_and_those_opened_since(spark, tmp_path, out_dir, as_if_large, monkeypatch):
+def test_a_rerun_scores_only_touched_and_newly_opened_attempts(spark, tmp_path, out_dir, as_if_large, monkeypatch):
     tables = OFFICE | {"test_logs": [(key, 1, 1, NOW) for key in range(500)], "questions": [(1, 1), (2, 1)]}
     answers = [(key, 1, 1, NOW) for key in range(501)] + [(500, 2, 1, NOW)]
     data_dir = write_tables(tmp_path / "in", **tables, answers=answers, form_entries=[form(1, "start_test")])
