@@ -143,6 +143,8 @@ def choose_matches(
         entries_before[(starts + length).clip(starts, ends)] - entries_before[starts]
         for length in (for_equal_size, for_any_size)
     )
-    entries = front + (whole - front) * SMALLER_SHARE
-    costs = np.where(starts + for_any_size <= ends, entries + entries / matches * sizes * VERIFY_COST, np.inf)
+    back = (whole - front) * SMALLER_SHARE
+    # The long lists at the back mostly hold the same texts, which further matches would not rule out.
+    candidates = (front + np.minimum(back, front)) / matches
+    costs = np.where(starts + for_any_size <= ends, front + back + candidates * sizes * VERIFY_COST, np.inf)
     return costs.argmin(axis=0) + 1
