@@ -11,9 +11,13 @@ from tallyhouse.operators.ordering import number_rows
 from tallyhouse.plans.overlap import side_by_side
 
 
-def highest_key(table: DataFrame, key: str) -> int:
-    """The number after which new keys of ``table`` continue: its highest, or 0 if it is empty."""
-    highest = table.select(key).orderBy(F.desc(key)).first()
+def highest_key(table: DataFrame, key: str, seen: int | None = None) -> int:
+    """The number after which new keys of ``table`` continue: its highest, or 0 if it is empty.
+
+    A key that was ``seen`` earlier lets the Parquet reader skip the history below it. It never changes the answer.
+    """
+    falling = table.select(key).orderBy(F.desc(key))
+    highest = (seen is not None and falling.where(F.col(key) >= seen).first()) or falling.first()
     return (highest[0] or 0) if highest else 0
 
 

@@ -4,6 +4,7 @@ Each event file is opened by one run only. What later runs need of it is in two
 that were sold, and ``unsold_presses`` the other presses that count, such as removals, checkouts and the contents of
 open carts. Together they tell a copy from a new event, and they give a cart back its earlier presses when it is touched
 again. Both are read only near the ids that have arrived, so a cart that was abandoned costs later runs nothing.
+Each commit also notes where the numbering stood, and the next run seeks the highest keys only from there on.
 """
 
 from __future__ import annotations
@@ -51,10 +52,11 @@ def book_new_events(store: Store) -> None:
         events = stage(unbooked.selectExpr("*", "true AS is_new").unionByName(earlier))
 
     products = store.read(PRODUCTS)
+    stored = [store.read(table, missing_ok=True) for table in (RECEIPTS, SALE_ITEMS, STAFF)]
     presses, till = side_by_side(
         store.spark,
         lambda: carts.judged_presses(events, products),
-        lambda: carts.till_state(*(store.read(table, missing_ok=True) for table in (RECEIPTS, SALE_ITEMS, STAFF))),
+        lambda: carts.till_state(*stored, earlier=store.progress),
     )
     booking = carts.book_carts(presses, products, till)
     few_files = -(-task_count(presses) // TASKS_PER_SIDE_FILE)
@@ -70,6 +72,7 @@ def book_new_events(store: Store) -> None:
             READ_EVENT_FILES: files,
             LATE_EVENTS: late,
         },
+        progress=till._asdict(),
     )
 
 

@@ -9,6 +9,7 @@ Here every add is judged alone against one snapshot of the stock, so together th
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from tallyhouse.functions.parsing import to_decimal
 from tallyhouse.functions.times import whole_seconds
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.keys import highest_key
-from tallyhouse.operators.ordering import number_groups_and_rows, number_within
+from tallyhouse.operators.ordering import number_groups_and_rows, number_within, running_sums
 from tallyhouse.plans.overlap import side_by_side
 from tallyhouse.plans.sizes import is_small
 from tallyhouse.plans.skew import hot_key_test
@@ -164,6 +165,30 @@ def cart_lines(cart_events: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def oversold_lines(cart_events: DataFrame, products: DataFrame) -> DataFrame:
+    """The lines of checked-out carts that each passed the stock check, but that the stock no longer covers in turn.
+
+    Lines take from the stock in the order of booking: by checkout, then as added. ``stock_left`` is the negative stock
+    after the line, ``short_qty`` the part of the line that was not there, and ``short_value`` what that part costs.
+    Only the lines of oversold products are sorted, and those of a best seller in slices.
+    """
+    lines = cart_lines(cart_events, products).where("checkout_id IS NOT NULL")
+    sold = stage(lines.select("event_id", "cart_id", "checkout_id", "id_product", "quantity", "price", "stock"))
+    oversold = sold.groupBy("id_product").agg(F.expr("sum(quantity) > min(stock) AS is_short")).where("is_short")
+    doubtful = lookup(sold, oversold, "id_product", "left_semi", bounded_by=products, row_id="event_id")
+    return (
+        running_sums(doubtful, ["id_product"], ["checkout_id", "event_id"], keys_from=sold, taken="quantity")
+        .where("taken > stock")
+        .selectExpr("*", f"cast(least(quantity, taken - stock) AS {QUANTITY}) AS short_qty")
+        .selectExpr(
+            *("event_id", "cart_id", "id_product", "quantity"),
+            f"cast(stock - taken AS {QUANTITY_SUM}) AS stock_left",
+            "short_qty",
+            f"cast(price * short_qty AS {AMOUNT}) AS short_value",
+        )
+    )
+
+
 def cart_contents(cart_events: DataFrame, products: DataFrame) -> DataFrame:
     """The lines of every cart, open or checked out, with their ``place`` in the order added."""
     details = ["id_product", "quantity", "line_total"]
@@ -218,10 +243,16 @@ def judged_presses(cart_events: DataFrame, products: DataFrame) -> DataFrame:
     return stage(judged.withColumn("outcome", F.expr("if(kind = 'add', outcome, NULL)")))
 
 
-def till_state(receipts: DataFrame, sale_items: DataFrame, staff: DataFrame) -> Till:
-    """Where the numbering of the stored tables stands, and who is at the till."""
-    cashier = default_cashier(staff).first().id_cashier
-    return Till(highest_key(receipts, "id_check"), highest_key(sale_items, "id_sale"), cashier)
+def till_state(receipts: DataFrame, sale_items: DataFrame, staff: DataFrame, earlier: Mapping[str, int]) -> Till:
+    """Where the numbering of the stored tables stands, and who is at the till.
+
+    If ``earlier`` has the fields of a former state, the tables are read only from its numbers on.
+    """
+    return Till(
+        last_receipt=highest_key(receipts, "id_check", earlier.get("last_receipt")),
+        last_sale=highest_key(sale_items, "id_sale", earlier.get("last_sale")),
+        cashier=default_cashier(staff).first().id_cashier,
+    )
 
 
 def book_carts(presses: DataFrame, products: DataFrame, till: Till) -> Booking:

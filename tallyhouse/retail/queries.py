@@ -76,6 +76,11 @@ def unmet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return carts.unmet_demand(*read_tables(spark, data_dir, CART_EVENTS, PRODUCTS))
 
 
+def oversold_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the lines that booking the carts would sell beyond the stock, and by how much each falls short."""
+    return carts.oversold_lines(*read_tables(spark, data_dir, CART_EVENTS, PRODUCTS))
+
+
 def cart_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines that are left in each cart."""
     return carts.cart_contents(*read_tables(spark, data_dir, CART_EVENTS, PRODUCTS))

@@ -182,6 +182,15 @@ SELECT id_product, name_product, stock, count(*) AS carts, sum(asked - coalesce(
 FROM wishes LEFT JOIN contents USING (cart_id, id_product) JOIN products USING (id_product)
 WHERE asked > coalesce(held, 0) GROUP BY id_product, name_product, stock, price"""
 
+OVERSOLD_LINES = f"""
+WITH {_CARTS}, taken AS (
+    SELECT *, stock - sum(quantity) OVER (PARTITION BY id_product ORDER BY checkout_id, event_id) AS stock_left
+    FROM cart_lines JOIN products USING (id_product) WHERE checkout_id IS NOT NULL
+)
+SELECT event_id, cart_id, id_product, quantity, stock_left, least(quantity, -stock_left)::DECIMAL(15,3) AS short_qty,
+       short_qty::DECIMAL(26,3) * price AS short_value
+FROM taken WHERE stock_left < 0"""
+
 CART_CONTENTS = f"""
 WITH {_CARTS}
 SELECT event_id, cart_id, (row_number() OVER (PARTITION BY cart_id ORDER BY event_id))::INT AS place,

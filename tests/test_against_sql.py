@@ -60,6 +60,7 @@ STATEMENTS = {
     retail.default_cashier: retail_sql.DEFAULT_CASHIER,
     retail.sale_line_validate: retail_sql.SALE_LINE_VALIDATE,
     retail.unmet_demand: retail_sql.UNMET_DEMAND,
+    retail.oversold_lines: retail_sql.OVERSOLD_LINES,
     retail.cart_contents: retail_sql.CART_CONTENTS,
     retail.cart_outcomes: retail_sql.CART_OUTCOMES,
     retail.receipt_totals: retail_sql.RECEIPT_TOTALS,

@@ -5,13 +5,16 @@ import random
 from collections import defaultdict
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.operators.keys import highest_key
 from tallyhouse.operators.ordering import number_groups_and_rows
-from tallyhouse.retail import carts, jobs, queries
+from tallyhouse.retail import carts, jobs, queries, sql
+from tallyhouse.retail.tables import RECEIPTS
 from tallyhouse.sources.store import Store
 from tests import rough
-from tests.compare import assert_same_rows, tuples
+from tests.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.stops import Stopped, stop_before_commit
 from tests.tables import frame, write_tables
 
@@ -113,6 +116,30 @@ def test_a_rerun_opens_no_finished_file_and_judges_no_untouched_cart(spark, tmp_
     assert judged == [2]
 
 
+def test_a_rerun_finds_the_highest_keys_without_reading_old_rows(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path / "in", receipts=[(5, str(NOW), 1)], sale_items=[(50, 5, 1, "1")])
+    history = list(Path(data_dir).glob("*/*.parquet"))
+    write_tables(data_dir, products=[TEA], receipts=[(6, str(NOW), 1)], sale_items=[(60, 6, 1, "1")])
+    jobs.checkout(spark, write_tables(data_dir, cart_events=[press(1, 1, "add", 1), press(2, 1, "checkout")]), out_dir)
+
+    # The rows of the oldest files are made unreadable on purpose; their footers stay.
+    for file in history:
+        content, footer = file.read_bytes(), pq.read_metadata(file).serialized_size + 8
+        file.write_bytes(content[:4].ljust(len(content) - footer, b"\xff") + content[-footer:])
+
+    store = Store(spark, data_dir, out_dir)
+    store.commit(append={RECEIPTS: frame(spark, RECEIPTS.schema, [(20, str(NOW), 1)])})
+    write_tables(data_dir, cart_events=[press(3, 2, "add", 1), press(4, 2, "checkout")])
+    assert_same_rows(jobs.checkout(spark, data_dir, out_dir).select("id_sale", "id_check"), [(61, 7), (62, 21)])
+
+
+@pytest.mark.parametrize("seen", [None, -9, -4, 0, 7])
+def test_a_key_seen_earlier_does_not_change_the_highest(spark, seen):
+    keys = frame(spark, "id bigint", [(-9,), (None,), (-4,)])
+    assert highest_key(keys, "id", seen) == -4
+    assert highest_key(keys.where("id > 0"), "id", seen) == 0
+
+
 @pytest.mark.parametrize(
     ("lookups", "cashier"),
     [
@@ -137,6 +164,25 @@ def test_retries_after_a_refusal_are_one_wish(spark, tmp_path):
     assert tuples(queries.unmet_demand(spark, data_dir)) == [(1, "tea", 5, 1, 5, 50)]
 
 
+def test_the_cart_that_pays_first_gets_the_stock(spark, tmp_path):
+    adds = [(1, "3"), (2, "4"), (3, "5"), (2, "5"), (1, "1.5"), (1, "6")]
+    events = [press(line, cart_id, "add", line, quantity) for line, (cart_id, quantity) in enumerate(adds)]
+    events += [press(10, 2, "remove", 3), press(11, 2, "checkout"), press(12, 1, "checkout")]
+    data_dir = write_tables(tmp_path, products=[(1, "tea", "10", 1, "5")], cart_events=events * 2)
+    assert_same_rows(queries.oversold_lines(spark, data_dir), [(0, 1, 1, 3, -2, 2, 20), (4, 1, 1, 1.5, -3.5, 1.5, 15)])
+
+
+def test_shortfalls_add_up_to_the_negative_stock_that_booking_leaves(spark, tmp_path, as_if_large):
+    choose = random.Random(3)
+    events = [press(line, choose.randint(1, 40), "add", line, choose.choice(["1", "2.125"])) for line in range(600)]
+    events += [press(1000 - cart_id, cart_id, "checkout") for cart_id in range(1, 36)]
+    data_dir = write_tables(tmp_path, products=[(1, "tea", "10", 1, "300")], cart_events=events)
+    lines = queries.oversold_lines(spark, data_dir)
+    assert_matches_sql(lines, sql.OVERSOLD_LINES, data_dir)
+    stock_after = jobs.checkout(spark, data_dir).first().stock_after
+    assert tuples(lines.selectExpr("-sum(short_qty)", "min(stock_left)")) == [(stock_after, stock_after)]
+
+
 def test_groups_that_span_slices_keep_one_number(spark, as_if_large):
     groups = [None] * 150 + [3] + [5] * 400 + list(range(6, 60)) + [60] * 200
     rows = frame(spark, "cart bigint, line bigint", [(group, line) for line, group in enumerate(groups)])
