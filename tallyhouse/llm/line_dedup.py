@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import ROW_KEY, WHITE_SPACE, let, lines, row_key, site, text_or_empty, unpacked, whole_row
+from tallyhouse.llm.sieve import sift
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.staging import stage
 
@@ -43,8 +44,9 @@ def remove_boilerplate(
         .groupBy(*ROW_KEY)
         .agg(F.expr("collect_set(place) AS places"), F.expr("collect_set(if(id = first_id, place, NULL)) AS own"))
     )
+    suspects, clear = sift(docs.select(whole_row(), *row_key()), removals)
     # The removals grow with the corpus and are far larger in memory than in their files, so they are never broadcast.
-    marked = docs.select(whole_row(), *row_key()).join(removals.hint("merge"), list(ROW_KEY), "left")
+    marked = suspects.join(removals.hint("merge"), list(ROW_KEY), "left").unionByName(clear, allowMissingColumns=True)
 
     text, places, own = F.col("doc.text"), F.col("places"), F.col("own")
     if keep_originals:

@@ -24,6 +24,7 @@ from tallyhouse.llm.documents import (
     whole_row,
     words,
 )
+from tallyhouse.llm.sieve import sift
 from tallyhouse.llm.tasks import on_all_cores
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.staging import stage
@@ -50,14 +51,16 @@ class Rules:
 def keep_good_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The rows of ``docs`` that ``judge`` keeps, with their own columns unchanged. The texts are not staged.
 
-    Null and empty texts go, repeated rows stay or go together, and an empty table gives an empty one.
+    Null and empty texts go, repeated rows stay or go together, and an empty table gives an empty one. Only the texts
+    that ``sift`` cannot clear are shuffled.
     """
     # Rows with the same text and source share their verdict, and the id keeps a group of copies apart in the join.
     key = [*row_key(), F.xxhash64("source").alias("source_hash")]
     names = [*ROW_KEY, "source_hash"]
     verdicts = judge(measure(docs.select(*key, "doc_id", "source", "text")).drop("text"), rules)
     rejected = stage(verdicts.where("NOT kept").select(names))
-    return docs.select(whole_row(), *key).join(rejected, names, "left_anti").select("doc.*")
+    suspects, clear = sift(docs.select(whole_row(), *key), rejected)
+    return clear.unionByName(suspects.join(rejected, names, "left_anti")).select("doc.*")
 
 
 def measure(docs: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.documents import ROW_KEY, row_key, text_or_empty, whole_row
+from tallyhouse.llm.sieve import sift
 from tallyhouse.llm.tasks import Batches, chunks, map_batches, on_all_cores
 from tallyhouse.operators.components import contract_to_stars, lowest_reachable
 from tallyhouse.operators.joins import lookup
@@ -47,7 +48,7 @@ def near_duplicates(
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket: int) -> DataFrame:
-    """Also names each group by its lowest fingerprint, ``component``, since ids may be missing or shared."""
+    """Ids may be missing or shared, so ``component`` names each group of several rows by its lowest fingerprint."""
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), *row_key(), text_or_empty().alias("text"))
     schema = "doc_id bigint, id bigint, text_hash bigint, fingerprint bigint"
     printed = stage(map_batches(on_all_cores(texts), _fingerprint_batches, schema, shingle_words=shingle_words))
@@ -63,7 +64,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket:
     names = grouped.groupBy("component").agg(F.min("first_id").alias("group_id"))
     labels = stage(lookup(grouped, names, "component").drop("first_id"))
     return lookup(printed, labels, "fingerprint", "left", row_id="id, text_hash").selectExpr(
-        *printed.columns, "coalesce(group_id, doc_id) AS component_id", "coalesce(component, fingerprint) AS component"
+        *printed.columns, "coalesce(group_id, doc_id) AS component_id", "component"
     )
 
 
@@ -72,16 +73,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group of ``near_duplicates``: that with the smallest id, a fixed one on a tie."""
     groups = _grouped(docs, shingle_words, max_distance, MAX_BUCKET)
-    winners = groups.groupBy("component").agg(F.min(F.struct(*ROW_KEY)).alias("key")).select("key.*")
+    members = stage(groups.where("component IS NOT NULL").select("component", *ROW_KEY).distinct())
+    winners = members.groupBy("component").agg(F.min(F.struct(*ROW_KEY)).alias("key")).select("key.*")
+    losers = members.join(winners, list(ROW_KEY), "left_anti")
+    suspects, clear = sift(docs.select(whole_row(), *row_key()), members)
     repeats = Window.partitionBy(*ROW_KEY).orderBy(F.xxhash64(F.col("doc").dropFields("text").cast("string")))
-    # Each task drops its repeated rows ahead of the shuffle. Spark would move a semi join in front of that.
-    return (
-        docs.select(whole_row(), *row_key())
-        .withColumn("repeat", F.row_number().over(repeats))
+    # Each task drops its repeated rows ahead of the shuffle. Spark would move an anti join in front of that.
+    kept = (
+        suspects.withColumn("repeat", F.row_number().over(repeats))
         .where("repeat = 1")
-        .join(winners, list(ROW_KEY))
-        .select("doc.*")
+        .join(losers, list(ROW_KEY), "left")
+        .where("component IS NULL")
     )
+    return clear.select("doc").union(kept.select("doc")).select("doc.*")
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:

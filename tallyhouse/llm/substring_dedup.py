@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tallyhouse.llm.documents import LAST_ID, ROW_KEY, row_key, unpacked, whole_row
+from tallyhouse.llm.sieve import sift
 from tallyhouse.llm.tasks import Batches, chunks, dealt, map_batches, on_all_cores
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.sizes import task_count
@@ -60,7 +61,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, fan_ou
     keyed = _with_cheap_keys(docs)
     text_bytes = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(task_count(docs), -(-text_bytes // TEXT_BYTES_PER_BUCKET))
-    repeats = _repeated_windows(_distinct_texts(keyed), window, buckets, fan_out)
+    repeats = stage(_repeated_windows(_distinct_texts(keyed), window, buckets, fan_out))
+    suspects, clear = sift(keyed, repeats)
 
     @F.arrow_udf(f"text string, spans {_SPANS}")
     def cut(texts: pa.Array, hashes: pa.Array) -> pa.Array:
@@ -68,10 +70,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, fan_ou
         return pa.array([_cut(text.as_py(), found, window) if text.is_valid else None for text, found in rows], _CUT)
 
     touched_text = F.when(F.col("hashes").isNotNull(), F.col("doc.text").cast("binary"))
-    edited = keyed.join(repeats, list(ROW_KEY), "left").select("doc", cut(touched_text, "hashes").alias("cut"))
+    # The hashes of copies compress to almost nothing in their files, so their size must not lead to a broadcast.
+    marked = suspects.join(repeats.hint("merge"), list(ROW_KEY), "left")
+    edited = marked.select("doc", cut(touched_text, "hashes").alias("cut"))
     spans = F.coalesce("cut.spans", F.array().cast(_SPANS))
     return unpacked(
-        edited,
+        edited.unionByName(clear.select("doc"), allowMissingColumns=True),
         text=F.coalesce("cut.text", "doc.text"),
         removed_spans=spans,
         n_removed=F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"]),
