@@ -16,6 +16,7 @@ because a task addresses at most ``fan_out`` buckets of a shard; with more, phra
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -61,7 +62,7 @@ def frequent_phrases(
     by single spaces. Overlapping occurrences count. The empty phrase stands for all words of its language.
 
     A null ``lang`` is 'und'. Null and empty texts add nothing, a repeated row counts each time, and an empty table
-    gives an empty one. A very long text is counted whole by one task, in about 60 times its size of memory.
+    gives an empty one. A very long text is held by one task, which counts it in sections of bounded size.
     """
     if min(min_count, max_words, shards) < 1 or fan_out < 2:
         raise ValueError("The count, the words and the shards must be at least 1, and the fan-out at least 2.")
@@ -77,9 +78,8 @@ def frequent_phrases(
     # The buckets of all shards are numbered through: those of a shard follow the ``per_shard`` of the one before.
     per_shard = wanted + -wanted % strides[0]
 
-    parcels = map_batches(
-        on_all_cores(texts), _count_chunks, _PARCELS, max_words=max_words, per_shard=per_shard, stride=strides[0]
-    )
+    settings = {"max_words": max_words, "per_shard": per_shard, "stride": strides[0], "chunk_bytes": CHUNK_BYTES}
+    parcels = map_batches(on_all_cores(texts), _count_chunks, _PARCELS, **settings)
     buckets = dealt(parcels, "bucket", shards * per_shard).groupBy("bucket")
     for reached, stride in pairwise(strides):
         parcels = buckets.applyInArrow(lambda parcels: _combine(parcels, reached, stride), _PARCELS)
@@ -106,14 +106,37 @@ def _strides(buckets: int, fan_out: int) -> list[int]:
     return [math.ceil(buckets ** (1 / hops)) ** hop for hop in reversed(range(hops))]
 
 
-def _count_chunks(batches: Batches, max_words: int, per_shard: int, stride: int) -> Batches:
-    for chunk in chunks(batches, "text", CHUNK_BYTES):
-        counted = pa.concat_tables(_phrases_by_length(chunk, max_words, per_shard))
-        yield from _pack(counted, TaskContext.get().partitionId(), stride).to_batches()
+def _count_chunks(batches: Batches, max_words: int, per_shard: int, stride: int, chunk_bytes: int) -> Batches:
+    for chunk in chunks(batches, "text", chunk_bytes):
+        for section, overlap in _sections(chunk, max_words, chunk_bytes):
+            counted = pa.concat_tables(_phrases_by_length(section, overlap, max_words, per_shard))
+            yield from _pack(counted, TaskContext.get().partitionId(), stride).to_batches()
+
 
+def _sections(chunk: pa.RecordBatch, max_words: int, limit: int) -> Iterator[tuple[pa.RecordBatch, int]]:
+    """Cut a text of over ``limit`` bytes, which is always the last of its chunk, between words.
 
-def _phrases_by_length(chunk: pa.RecordBatch, max_words: int, per_shard: int) -> Iterator[pa.Table]:
-    """For each length, the chunk's distinct phrases of each shard with their ``count`` and their ``target`` bucket."""
+    A section reaches as far into the next as its last phrases do, and comes with the length of that overlap.
+    """
+    text = chunk["text"][-1].as_py()
+    if len(text) <= limit:
+        yield chunk, 0
+        return
+    if len(chunk) > 1:
+        yield chunk[:-1], 0
+    letter = f"[^{PHRASE_BREAKS}{WORD_BREAKS}]"
+    border, start = re.compile(f"({letter}*)(?:[{WORD_BREAKS}]+{letter}+){{0,{max_words - 1}}}".encode()), 0
+    while start < len(text):
+        found = border.match(text, start + limit)
+        yield chunk[-1:].set_column(0, "text", pa.array([text[start : found.end()]])), found.end() - found.end(1)
+        start = found.end(1)
+
+
+def _phrases_by_length(chunk: pa.RecordBatch, overlap: int, max_words: int, per_shard: int) -> Iterator[pa.Table]:
+    """For each length, the chunk's distinct phrases of each shard with their ``count`` and their ``target`` bucket.
+
+    Words in the last ``overlap`` bytes complete phrases, but start none.
+    """
     data, bounds = joined_bytes(chunk["text"])
     words = split_words(data.lower(), bounds, PHRASE_BREAKS + WORD_BREAKS)
     is_break = np.frombuffer(data.translate(bytes(chr(byte) in PHRASE_BREAKS for byte in range(256))), bool)
@@ -125,7 +148,8 @@ def _phrases_by_length(chunk: pa.RecordBatch, max_words: int, per_shard: int) ->
     word_hashes, lang_count = hash_each(words.vocabulary), len(langs.dictionary)
     roots, root_of_text = np.unique(chunk["shard"].to_numpy() * lang_count + langs.indices, return_inverse=True)
     shards, phrases = roots // lang_count, langs.dictionary.take(roots % lang_count)
-    hashes, known, places = hash_each(phrases), root_of_text[owners], np.arange(len(owners))
+    places = np.flatnonzero(words.ends <= len(data) - overlap)
+    hashes, known = hash_each(phrases), root_of_text[owners[places]]
     for length in range(max_words + 1):
         if length:
             pairs, known = np.unique(known << 32 | words.codes[places], return_inverse=True)

@@ -54,6 +54,15 @@ def test_any_sharding_finds_exactly_the_frequent_phrases(spark, rows, shards, fa
     assert bag(found) == bag((*key, count) for key, count in plain_counts(rows, 7).items())
 
 
+@pytest.mark.parametrize(("chunk_bytes", "max_words"), [(3, 4), (40, 4), (40, 1)])
+def test_sections_of_long_texts_lose_no_phrase_and_count_none_twice(spark, rows, monkeypatch, chunk_bytes, max_words):
+    monkeypatch.setattr("tallyhouse.llm.frequent_phrases.CHUNK_BYTES", chunk_bytes)
+    unbroken = ["a  B\té😀 " * 30, "x" * 100, f"a{' ' * 100}b c {'y' * 100} d", " " * 100, "." * 100, "", None]
+    texts = [*rows[:12], *((1, text, "en") for text in unbroken)]
+    found = frequent_phrases(spark.createDataFrame(texts, SCHEMA), 1, max_words)
+    assert bag(found) == bag((*key, count) for key, count in plain_counts(texts, 1, max_words).items())
+
+
 def test_the_ranking_equals_the_plain_one(spark, rows, in_small_batches):
     docs = spark.createDataFrame(rows, SCHEMA)
     assert bag(top_collocations(docs, top=60, min_count=5)) == bag(plain_collocations(rows, 60, 5))
