@@ -5,6 +5,9 @@ that were sold, and ``unsold_presses`` the other presses that count, such as rem
 open carts. Together they tell a copy from a new event, and they give a cart back its earlier presses when it is touched
 again. Both are read only near the ids that have arrived, so a cart that was abandoned costs later runs nothing.
 Each commit also notes where the numbering stood, and the next run seeks the highest keys only from there on.
+
+An add is held to the stock once, by the run that first sees it, and that verdict stands whatever is sold or delivered
+while its cart is open. Its name and price are those at booking, so it is refused then if its product is gone.
 """
 
 from __future__ import annotations
@@ -76,6 +79,12 @@ def book_new_events(store: Store) -> None:
     )
 
 
+def open_lines(store: Store) -> DataFrame:
+    """The accepted adds that still wait in a cart for its checkout, from the journals alone."""
+    waiting = carts.counted_adds(store.read(UNSOLD_PRESSES)).where("checkout_id IS NULL AND NOT removed")
+    return waiting.join(store.read(REFUSED_ADDS), "event_id", "left_anti")
+
+
 def _near(store: Store, journal: Table, events: DataFrame, key: str) -> DataFrame:
     return near_keys(store.read(journal, missing_ok=True), events, key)
 

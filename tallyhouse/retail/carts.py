@@ -189,6 +189,21 @@ def oversold_lines(cart_events: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def promised_stock(open_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product in ``open_lines``: the carts that hold it, how much they hold, and the stock that is still free."""
+    return (
+        open_lines.groupBy("id_product")
+        .agg(F.expr("count(DISTINCT cart_id) AS open_carts"), F.expr("sum(quantity) AS promised"))
+        .join(products, "id_product")
+        .selectExpr(
+            *("id_product", "name_product", "stock", "open_carts"),
+            f"cast(promised AS {QUANTITY_SUM}) AS promised_qty",
+            f"cast(price * promised AS {AMOUNT}) AS promised_value",
+            f"cast(stock - promised AS {QUANTITY_SUM}) AS free_stock",
+        )
+    )
+
+
 def cart_contents(cart_events: DataFrame, products: DataFrame) -> DataFrame:
     """The lines of every cart, open or checked out, with their ``place`` in the order added."""
     details = ["id_product", "quantity", "line_total"]
@@ -238,9 +253,11 @@ def judged_presses(cart_events: DataFrame, products: DataFrame) -> DataFrame:
     """Every press up to and including its cart's checkout, computed once.
 
     Adds have an ``outcome`` and the name and price to charge. Of the times, only ``checked_out_at`` is kept.
+    An add whose ``is_new`` is false has passed the stock check before, and is not held to the stock again.
     """
     judged = judge_adds(_counted_presses(cart_events), products, cart_events).drop("stock", "id_category")
-    return stage(judged.withColumn("outcome", F.expr("if(kind = 'add', outcome, NULL)")))
+    outcome = "if(outcome = 'over_stock' AND NOT is_new, 'accepted', outcome)"
+    return stage(judged.withColumn("outcome", F.expr(f"if(kind = 'add', {outcome}, NULL)")))
 
 
 def till_state(receipts: DataFrame, sale_items: DataFrame, staff: DataFrame, earlier: Mapping[str, int]) -> Till:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import parse_day
 from tallyhouse.operators.joins import near_keys
 from tallyhouse.plans.staging import checkpoint, stage
-from tallyhouse.retail import catalog, forecast, receipts, revenue, stock
-from tallyhouse.retail.booking import book_new_events
+from tallyhouse.retail import carts, catalog, forecast, receipts, revenue, stock
+from tallyhouse.retail.booking import book_new_events, open_lines
 from tallyhouse.retail.replay import replay_till
 from tallyhouse.retail.sales import sold_quantities
 from tallyhouse.retail.tables import (
@@ -163,10 +163,10 @@ def warehouse_update(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def checkout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Book checked-out carts: append their receipts and sale rows and reduce the stock, all in one commit.
 
-    Refused adds are kept with their reasons. Carts that are open or still empty wait for a later run. A receipt is
-    never changed, so an event that arrives after its cart was booked, but was pressed before the checkout, goes to
-    ``late_cart_events`` for someone to settle. A rerun opens only the event files that are new. Returns the lines
-    booked so far.
+    Refused adds are kept with their reasons. Carts that are open or still empty wait for a later run, and keep their
+    lines even if the stock falls meanwhile. A receipt is never changed, so an event that arrives after its cart was
+    booked, but was pressed before the checkout, goes to ``late_cart_events`` for someone to settle. A rerun opens only
+    the event files that are new. Returns the lines booked so far.
     """
     store = Store(spark, data_dir, out_dir)
     book_new_events(store)
@@ -180,6 +180,16 @@ def checkout_refusals(spark: SparkSession, data_dir: str, out_dir: str | None =
     return store.read(REFUSED_ADDS)
 
 
+def promised_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Book checked-out carts as ``checkout`` does, and return per product what the carts that are still open hold.
+
+    Those lines will be sold if their carts are checked out, so a negative ``free_stock`` calls for a delivery now.
+    """
+    store = Store(spark, data_dir, out_dir)
+    book_new_events(store)
+    return carts.promised_stock(open_lines(store), store.read(PRODUCTS))
+
+
 def charged_receipts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Book checked-out carts as ``checkout`` does, and return every receipt issued so far, with its total and text.
 

@@ -191,6 +191,17 @@ SELECT event_id, cart_id, id_product, quantity, stock_left, least(quantity, -sto
        short_qty::DECIMAL(26,3) * price AS short_value
 FROM taken WHERE stock_left < 0"""
 
+PROMISED_STOCK = f"""
+WITH {_CARTS}, claims AS (
+    SELECT id_product, coalesce(sum(quantity) FILTER (checkout_id IS NOT NULL), 0) AS sold,
+           count(DISTINCT cart_id) FILTER (checkout_id IS NULL) AS open_carts,
+           sum(quantity) FILTER (checkout_id IS NULL) AS promised_qty
+    FROM cart_lines GROUP BY id_product
+)
+SELECT id_product, name_product, products.stock - sold AS stock, open_carts, promised_qty,
+       promised_qty::DECIMAL(26,3) * price AS promised_value, products.stock - sold - promised_qty AS free_stock
+FROM claims JOIN products USING (id_product) WHERE open_carts > 0"""
+
 CART_CONTENTS = f"""
 WITH {_CARTS}
 SELECT event_id, cart_id, (row_number() OVER (PARTITION BY cart_id ORDER BY event_id))::INT AS place,

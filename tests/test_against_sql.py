@@ -47,6 +47,7 @@ STATEMENTS = {
     retail_jobs.daily_product_revenue: retail_sql.DAILY_PRODUCT_REVENUE,
     retail_jobs.checkout: retail_sql.BOOKED_LINES,
     retail_jobs.checkout_refusals: retail_sql.REFUSED_ADDS,
+    retail_jobs.promised_stock: retail_sql.PROMISED_STOCK,
     retail_jobs.charged_receipts: retail_sql.CHARGED_RECEIPTS,
     retail_jobs.receipt_date_repair: retail_sql.MALFORMED_RECEIPTS,
     presets.midyear_stock_ageing: retail_sql.MIDYEAR_STOCK_AGEING,

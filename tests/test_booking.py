@@ -11,7 +11,7 @@ import pytest
 from tallyhouse.operators.keys import highest_key
 from tallyhouse.operators.ordering import number_groups_and_rows
 from tallyhouse.retail import carts, jobs, queries, sql
-from tallyhouse.retail.tables import RECEIPTS
+from tallyhouse.retail.tables import MOVED_PRODUCTS, RECEIPTS
 from tallyhouse.sources.store import Store
 from tests import rough
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
@@ -93,6 +93,39 @@ def test_a_rerun_writes_a_refusal_though_no_cart_closes(spark, tmp_path, out_dir
     assert store.version == 2
 
 
+def test_an_accepted_line_stays_in_its_cart_when_other_sales_use_up_the_stock(spark, tmp_path, out_dir):
+    first = [press(1, 1, "add", 1, "4"), press(2, 2, "add", 1, "3"), press(3, 2, "checkout")]
+    data_dir = write_tables(tmp_path / "in", products=[(1, "tea", "10", 1, "5")], cart_events=first)
+    jobs.checkout(spark, data_dir, out_dir)
+    write_tables(data_dir, cart_events=[press(4, 1, "checkout")])
+    rerun, fresh = (jobs.checkout(spark, data_dir, folder).drop("stock_after") for folder in (out_dir, None))
+    assert_same_rows(rerun, tuples(fresh))
+    store = Store(spark, out_dir)
+    assert store.read("refused_adds").isEmpty() and store.read("products").first().stock == -2
+
+
+def test_waiting_lines_pay_the_price_at_booking_and_are_refused_if_their_product_is_gone(spark, tmp_path, out_dir):
+    first = [press(1, 1, "add", 1), (2, 1, "add", 2, 2, "1", NOW)]
+    data_dir = write_tables(tmp_path / "in", products=[TEA, (2, "jam", "3", 1, "9")], cart_events=first)
+    jobs.checkout(spark, data_dir, out_dir)
+    catalog = frame(spark, MOVED_PRODUCTS.schema, [(1, "tea", "12", 1, "0")])
+    Store(spark, data_dir, out_dir).commit(replace={MOVED_PRODUCTS: catalog})
+    write_tables(data_dir, cart_events=[*first, press(3, 1, "add", 3), press(4, 1, "checkout")])
+    assert tuples(jobs.charged_receipts(spark, data_dir, out_dir).select("line_count", "total_sum")) == [(1, 24)]
+    refused = Store(spark, out_dir).read("refused_adds").select("event_id", "reason")
+    assert_same_rows(refused, [(2, "unknown_product"), (3, "over_stock")])
+
+
+def test_promises_end_with_a_removal_or_a_checkout(spark, tmp_path, out_dir):
+    adds = [(1, "4"), (2, "3"), (2, "0.5"), (3, "6"), (4, "1")]
+    first = [press(line, cart_id, "add", line, quantity) for line, (cart_id, quantity) in enumerate(adds)]
+    data_dir = write_tables(tmp_path / "in", products=[(1, "tea", "10", 1, "5")], cart_events=first * 2)
+    assert tuples(jobs.promised_stock(spark, data_dir, out_dir)) == [(1, "tea", 5, 3, 8.5, 85, -3.5)]
+    write_tables(data_dir, cart_events=[press(10, 1, "checkout"), press(11, 2, "remove", 2), press(12, 4, "remove", 4)])
+    for _ in range(2):
+        assert tuples(jobs.promised_stock(spark, data_dir, out_dir)) == [(1, "tea", 1, 1, 3, 30, -2)]
+
+
 def test_a_rerun_opens_no_finished_file_and_judges_no_untouched_cart(spark, tmp_path, out_dir, monkeypatch):
     abandoned = [press(cart_id, cart_id, "add", 1) for cart_id in range(1, 500)]
     data_dir = write_tables(tmp_path / "in", products=[TEA], cart_events=abandoned)
