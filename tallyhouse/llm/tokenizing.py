@@ -23,10 +23,13 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from tallyhouse.llm.tasks import binary_array, flat_bytes
+from tallyhouse.llm.tasks import binary_array, cuts, flat_bytes
+from tallyhouse.llm.word_cache import WordCache
 
 ID_TYPE = np.dtype("<u4")
 CHUNK_BYTES = 8 << 20
+# Looking words up takes over ten times the room of their text, so it goes through a chunk in steps of this size.
+STEP_BYTES = 1 << 20
 MAX_CACHED_WORDS = 1_000_000
 MAX_CACHED_BYTES = 64
 WORDS_PER_CALL = 128
@@ -89,7 +92,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._known = WordCache(MAX_CACHED_WORDS)
         self._wordwise = _is_wordwise(json.loads(definition))
         if self._wordwise:
             self._model = Tokenizer(self._tokenizer.model)
@@ -103,6 +106,14 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> Encoded:
         """The ids of ``texts``, which are not null, with ``end_id`` after each."""
+        # Arrow cannot reuse the heap that NumPy and earlier batches have freed in this worker, so it is given back.
+        pa.system_memory_pool().release_unused()
+        steps = cuts(pc.binary_length(texts).to_numpy(), STEP_BYTES)
+        parts = [self._encode_step(texts[start:end], end_id) for start, end in steps]
+        ids = np.concatenate([np.empty(0, ID_TYPE), *(part.ids for part in parts)])
+        return Encoded(ids, np.concatenate([[0], *(np.diff(part.bounds) for part in parts)]).cumsum())
+
+    def _encode_step(self, texts: pa.Array, end_id: int) -> Encoded:
         if self._wordwise:
             split = pc.ascii_split_whitespace(texts)
             data, offsets = flat_bytes(self._look_up(split.flatten().cast(pa.binary())))
@@ -115,19 +126,15 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of each word, packed into bytes."""
-        known, coded = self._known, pc.dictionary_encode(words)
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        packed = pa.array(map(known.get, distinct), pa.large_binary(), size=len(distinct))
+        coded = pc.dictionary_encode(words)
+        packed = self._known.get(coded.dictionary)
         if packed.null_count:
             is_new = packed.is_null()
             new = coded.dictionary.filter(is_new)
             learnt = self._encode_words(new.view(pa.string()))
             packed = pc.replace_with_mask(packed, is_new, learnt)
-            # Common words turn up early, so the newest entries are the ones that make room.
-            for _ in range(min(len(known) + len(new) - MAX_CACHED_WORDS, len(known))):
-                known.popitem()
             is_short = pc.binary_length(new).to_numpy() <= MAX_CACHED_BYTES
-            known.update(zip(distinct[is_new.to_numpy(False)][is_short], learnt.to_numpy(False)[is_short]))
+            self._known.add(new.filter(is_short), learnt.filter(is_short))
         return packed.take(coded.indices)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
