@@ -8,6 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.portions import MAX_TASKS
 from tallyhouse.plans.sizes import is_small, is_tiny, shuffle_partitions
 from tallyhouse.plans.skew import hot_key_test
 
@@ -49,12 +50,36 @@ def lookup(
     is_hot = None if is_small(target) else hot_key_test(rows if keys_from is None else keys_from, keys)
     if is_hot is None:
         return rows.join(target, keys, how)
+    salted, copies = _salted(rows, target, is_hot, row_id, shuffle_partitions(rows.sparkSession))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_in_tasks(
+    rows: DataFrame, target: DataFrame, on: str, tasks: int, *, keys_from: DataFrame | None = None, row_id: str = "*"
+) -> DataFrame:
+    """An inner ``lookup`` on an integer key, shared evenly by ``tasks`` tasks. It adds ``task``, their number.
 
-    salts = max(MIN_SALTS, shuffle_partitions(rows.sparkSession))
+    ``rows`` stream past a task's share of ``target``, so there must be enough tasks for a share to fit in memory.
+    Grouping the result by ``task`` and any other columns needs no further shuffle.
+    """
+    keys = [on]
+    if is_hot := hot_key_test(rows if keys_from is None else keys_from, keys, tasks):
+        rows, target = _salted(rows, target, is_hot, row_id, tasks)
+        keys = [on, "_salt"]
+    task = F.pmod(F.hash(*(F.col(key).cast("bigint") for key in keys)), F.lit(tasks))
+    rows, target = (side.withColumn("task", task).repartitionById(tasks, "task") for side in (rows, target))
+    # Once there can be no more tasks their shares grow, and only a merge join can spill.
+    method = "shuffle_hash" if tasks < MAX_TASKS else "merge"
+    return rows.join(target.hint(method), [*keys, "task"]).drop("_salt")
+
+
+def _salted(rows: DataFrame, target: DataFrame, is_hot: str, row_id: str, tasks: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_salt`` that spreads the rows of hot keys over ``tasks``, each with its target row."""
+    salts = max(MIN_SALTS, tasks)
     # The salt is a hash, not a random number, so a task that is run again sends every row to the same place.
     salted = rows.selectExpr("*", f"if({is_hot}, pmod(hash({row_id}), {salts}), 0) AS _salt")
     copies = target.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted, copies
 
 
 def near_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -13,24 +13,25 @@ from tallyhouse.plans.sizes import shuffle_partitions
 SAMPLE_FRACTION = 0.01
 MIN_HOT_ROWS = 2_000
 
-_FOUND: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], str | None]] = WeakKeyDictionary()
+_FOUND: WeakKeyDictionary[DataFrame, dict[tuple[tuple[str, ...], int], str | None]] = WeakKeyDictionary()
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str | None:
+def hot_key_test(rows: DataFrame, keys: Sequence[str], tasks: int = 0) -> str | None:
     """An SQL condition that holds for the values of ``keys`` that would fill half a task alone; None if none would.
 
-    The sample is a scan of the keys, so it is taken once per DataFrame, however many operators ask.
+    The sample is a scan of the keys, so it is taken once per DataFrame, however many operators ask. Give ``tasks``
+    if there will be more of them than shuffle partitions.
     """
-    found, keys = _FOUND.setdefault(rows, {}), tuple(keys)
-    if keys not in found:
-        found[keys] = _sample(rows, keys)
-    return found[keys]
+    found, asked = _FOUND.setdefault(rows, {}), (tuple(keys), max(tasks, shuffle_partitions(rows.sparkSession)))
+    if asked not in found:
+        found[asked] = _sample(rows, *asked)
+    return found[asked]
 
 
-def _sample(rows: DataFrame, keys: Sequence[str]) -> str | None:
+def _sample(rows: DataFrame, keys: Sequence[str], tasks: int) -> str | None:
     types = dict(rows.dtypes)
     key_hash = "xxhash64({})".format(", ".join(f"try_cast({key} AS {types[key]})" for key in keys))
-    half_tasks = 2 * shuffle_partitions(rows.sparkSession)
+    half_tasks = 2 * tasks
     # No more keys than there are half tasks can fill one; the extra row is the total.
     sampled = dict(
         rows.selectExpr(f"{key_hash} AS key_hash")

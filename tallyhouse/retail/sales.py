@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import to_day
-from tallyhouse.operators.joins import lookup, near_keys
+from tallyhouse.operators.joins import lookup, lookup_in_tasks, near_keys
+from tallyhouse.plans.portions import in_tasks, tasks_for
 from tallyhouse.plans.sizes import is_small
 from tallyhouse.plans.staging import stage
 
@@ -46,12 +47,40 @@ def sales_between(sale_items: DataFrame, receipts: DataFrame, first: date, last:
     return near_keys(sale_items, dated, "id_check"), dated
 
 
-def product_sales(sale_items: DataFrame, receipts: DataFrame, period: str = "sale_day") -> DataFrame:
-    """``line_count`` and ``quantity`` per product id and value of the receipts' column ``period``."""
+def sales_tasks(sale_items: DataFrame, receipts: DataFrame, *others: DataFrame) -> int | None:
+    """How many tasks should share the lines, their receipts and ``others``; None if the receipts can be broadcast."""
+    return None if is_small(receipts) else tasks_for(sale_items, receipts, *others)
+
+
+def sale_subtotals(sale_items: DataFrame, receipts: DataFrame, period: str, tasks: int | None) -> DataFrame:
+    """Rows whose ``line_count`` and ``quantity`` add up to those of each product id and ``period`` of the receipts.
+
+    Each of ``tasks`` tasks sums the lines that it has joined, so a best seller leaves it as one row per period.
+    Without ``tasks`` the rows are the lines themselves.
+    """
+    periods = receipts.select("id_check", period)
+    if not tasks:
+        lines = lookup(sale_items, periods, "id_check", row_id="id_sale")
+        return lines.selectExpr("id_product", period, "1L AS line_count", "quantity")
     return (
-        lookup(sale_items, receipts.select("id_check", period), "id_check", row_id="id_sale")
-        .groupBy("id_product", period)
+        lookup_in_tasks(sale_items, periods, "id_check", tasks, row_id="id_sale")
+        .groupBy("task", "id_product", period)
         .agg(F.expr("count(*) AS line_count"), F.expr("sum(quantity) AS quantity"))
+        .drop("task")
+    )
+
+
+def product_sales(
+    sale_items: DataFrame, receipts: DataFrame, period: str = "sale_day", tasks: int | None = None
+) -> DataFrame:
+    """``line_count`` and ``quantity`` per product id and value of the receipts' column ``period``.
+
+    With ``tasks``, from ``sales_tasks``, the result lies in that many parts by product, ready for joining the catalog.
+    """
+    return (
+        in_tasks(sale_subtotals(sale_items, receipts, period, tasks), tasks, "id_product")
+        .groupBy("id_product", period)
+        .agg(F.expr("sum(line_count) AS line_count"), F.expr("sum(quantity) AS quantity"))
     )
 
 

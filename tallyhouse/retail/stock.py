@@ -11,7 +11,7 @@ from tallyhouse.functions.parsing import to_decimal, to_integer
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import running_sums
 from tallyhouse.plans.staging import checkpoint, stage
-from tallyhouse.retail.sales import dated_receipts, sales_between
+from tallyhouse.retail.sales import dated_receipts, sale_subtotals, sales_between, sales_tasks
 from tallyhouse.retail.tables import AMOUNT, QUANTITY, QUANTITY_SUM
 from tallyhouse.sources.tables import submitted
 
@@ -56,17 +56,23 @@ def change_stock(products: DataFrame, movements: DataFrame, change: str) -> Data
 def stock_ledger(products: DataFrame, form_entries: DataFrame, sale_items: DataFrame, receipts: DataFrame) -> DataFrame:
     """Quantities delivered and sold, and the closing stock, for each product and day on which it moved.
 
-    The running sum is taken over daily totals, so even the best seller's window has one row per day.
+    The running sum is taken over daily totals, so even the best seller's window has one row per day. A long
+    history is dealt by product to as many tasks as its length needs, each of which totals and orders its own.
     """
     deliveries = usable_deliveries(form_entries).selectExpr(
         "id_product", "date(entered_at) AS ledger_day", "quantity AS delivered", "0 AS sold"
     )
-    sales = lookup(sale_items, dated_receipts(receipts), "id_check")
+    tasks = sales_tasks(sale_items, receipts, form_entries, products)
+    sales = sale_subtotals(sale_items, dated_receipts(receipts), "sale_day", tasks).selectExpr(
+        "id_product", "sale_day", "0", "quantity"
+    )
+    if tasks:
+        movements = _daily_totals(deliveries).union(sales).repartition(tasks, "id_product")
+    else:
+        movements = deliveries.union(sales)
     moved_so_far = "sum(delivered - sold) OVER (PARTITION BY id_product ORDER BY ledger_day ROWS UNBOUNDED PRECEDING)"
     return (
-        deliveries.union(sales.selectExpr("id_product", "sale_day", "0", "quantity"))
-        .groupBy("id_product", "ledger_day")
-        .agg(F.expr("sum(delivered) AS delivered"), F.expr("sum(sold) AS sold"))
+        _daily_totals(movements)
         .join(products, "id_product")
         .selectExpr(
             "id_product",
@@ -78,6 +84,12 @@ def stock_ledger(products: DataFrame, form_entries: DataFrame, sale_items: DataF
     )
 
 
+def _daily_totals(movements: DataFrame) -> DataFrame:
+    return movements.groupBy("id_product", "ledger_day").agg(
+        F.expr("sum(delivered) AS delivered"), F.expr("sum(sold) AS sold")
+    )
+
+
 def stockout_spells(
     products: DataFrame, form_entries: DataFrame, sale_items: DataFrame, receipts: DataFrame
 ) -> DataFrame:
@@ -132,11 +144,12 @@ def reorder_list(
 
     Their stock is the booked stock plus all deliveries minus all sales, dated or not.
     """
-    recent_lines = lookup(*sales_between(sale_items, receipts, day - timedelta(recent_days - 1), day), "id_check")
+    stretch, dated = sales_between(sale_items, receipts, day - timedelta(recent_days - 1), day)
+    recent_sales = sale_subtotals(stretch, dated, "sale_day", sales_tasks(stretch, dated))
     return (
         sale_items.selectExpr("id_product", "-quantity AS change", "NULL AS recent")
         .union(usable_deliveries(form_entries).selectExpr("id_product", "quantity", "NULL"))
-        .union(recent_lines.selectExpr("id_product", "NULL", "quantity"))
+        .union(recent_sales.selectExpr("id_product", "NULL", "quantity"))
         .groupBy("id_product")
         .agg(F.expr("sum(change) AS change"), F.expr(f"cast(sum(recent) AS {QUANTITY_SUM}) AS recent_sold"))
         .join(products, "id_product")

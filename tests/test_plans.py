@@ -11,9 +11,9 @@ from pyspark import cloudpickle
 from tallyhouse.academic import queries as academic
 from tallyhouse.operators import components
 from tallyhouse.operators.joins import near_keys
-from tallyhouse.plans import skew
+from tallyhouse.plans import portions, skew
 from tallyhouse.retail import queries as retail
-from tallyhouse.retail import replay
+from tallyhouse.retail import replay, sql
 from tallyhouse.retail.jobs import checkout_replay
 from tallyhouse.retail.sales import dated_receipts, sales_between
 from tallyhouse.retail.tables import RECEIPTS, SALE_ITEMS
@@ -21,6 +21,7 @@ from tallyhouse.sources import workbooks
 from tallyhouse.sources.store import read_tables
 from tallyhouse.survey import queries as survey
 from tests import rough
+from tests.compare import assert_matches_sql
 from tests.tables import write_tables
 
 DAY = date(2025, 3, 7)
@@ -139,3 +140,32 @@ def test_task_code_loads_where_the_package_is_not_installed():
     shipped = cloudpickle.dumps([workbooks.decode_files, replay._scan_partition, components._label_partition])
     load = "import pickle, sys; sys.modules['tallyhouse'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=shipped, check=True)
+
+
+@pytest.fixture
+def long_history(spark, tmp_path, monkeypatch) -> tuple[str, int]:
+    """A shop with a best seller and a huge receipt, and the tasks that its lines need: more than a shuffle has."""
+    monkeypatch.setattr(portions, "ROWS_PER_TASK", 50)
+    tasks = spark.sparkContext.defaultParallelism + 9
+    count = tasks * portions.ROWS_PER_TASK
+    data_dir = write_tables(
+        tmp_path,
+        sale_items=[(key, key // 2 if key % 4 else 0, key % 90 if key % 3 else 1, key % 5 - 1) for key in range(count)],
+        receipts=[(key, f"2025-{5 + key % 2:02}-{1 + key % 29:02}", 1) for key in range(count // 2 - 5)],
+        products=[(key, f"tea {key % 70}", key % 7, key % 3, key % 6) for key in range(85)],
+        form_entries=[(key, rough.START, "delivery", str(key % 9), "2.5") for key in range(30)],
+        lookups=[("categories", 1, "drinks")],
+    )
+    return data_dir, tasks
+
+
+def fixed_shuffles(plans: list[str], tasks: int) -> list[str]:
+    """The first key of each shuffle into exactly ``tasks`` parts, which adaptive execution will not merge."""
+    assert not any(re.search(r"Exchange \w+\(.*(id_check|task)#.*ENSURE_REQUIREMENTS", plan) for plan in plans)
+    return sorted(re.findall(rf"Exchange [\w(]+\((\w+)#.*, {tasks}\), REPARTITION_BY_NUM", "\n".join(plans)))
+
+
+def test_the_ledger_takes_more_tasks_for_more_lines(spark, all_plans_of, long_history):
+    data_dir, tasks = long_history
+    assert fixed_shuffles(all_plans_of(retail.stock_ledger, data_dir), tasks) == ["id_product", "task", "task"]
+    assert_matches_sql(retail.stock_ledger(spark, data_dir), sql.STOCK_LEDGER, data_dir)
