@@ -169,3 +169,11 @@ def test_the_ledger_takes_more_tasks_for_more_lines(spark, all_plans_of, long_hi
     data_dir, tasks = long_history
     assert fixed_shuffles(all_plans_of(retail.stock_ledger, data_dir), tasks) == ["id_product", "task", "task"]
     assert_matches_sql(retail.stock_ledger(spark, data_dir), sql.STOCK_LEDGER, data_dir)
+
+
+def test_stockouts_take_more_tasks_for_more_lines(spark, all_plans_of, long_history):
+    data_dir, tasks = long_history
+    key_days, _ = all_plans_of(retail.stockout_spells, data_dir)
+    assert fixed_shuffles([key_days], tasks) == ["id_product", "task", "task"]
+    assert key_days.rindex("Window") < key_days.index("Exchange")
+    assert_matches_sql(retail.stockout_spells(spark, data_dir), sql.STOCKOUT_SPELLS, data_dir)
