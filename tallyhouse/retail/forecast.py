@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.staging import checkpoint
-from tallyhouse.retail.sales import dated_receipts, product_sales
+from tallyhouse.retail.sales import dated_receipts, product_sales, sales_tasks
 from tallyhouse.retail.tables import QUANTITY_SUM
 
 # Candidate half-lives in days. The first serves when the history is too short to choose by.
@@ -44,9 +44,10 @@ def forecast_demand(
     Beside ``forecast_qty`` stand ``baseline_qty``, from the plain mean rate, and ``actual_qty``, as far as it is known.
     Products without earlier sales are left out.
     """
+    dated = dated_receipts(receipts, last=cutoff + timedelta(horizon - 1))
     # ``age`` is 1 on the day before the cutoff.
     daily = checkpoint(
-        product_sales(sale_items, dated_receipts(receipts, last=cutoff + timedelta(horizon - 1)))
+        product_sales(sale_items, dated, tasks=sales_tasks(sale_items, receipts, products))
         .join(products.select("id_product"), "id_product")
         .selectExpr("id_product", f"datediff(date '{cutoff}', sale_day) AS age", "line_count", "quantity")
     )

@@ -11,7 +11,8 @@ from pyspark import cloudpickle
 from tallyhouse.academic import queries as academic
 from tallyhouse.operators import components
 from tallyhouse.operators.joins import near_keys
-from tallyhouse.plans import portions, skew
+from tallyhouse.plans import portions, sizes, skew
+from tallyhouse.presets import june_demand_forecast
 from tallyhouse.retail import queries as retail
 from tallyhouse.retail import replay, sql
 from tallyhouse.retail.jobs import checkout_replay
@@ -21,7 +22,7 @@ from tallyhouse.sources import workbooks
 from tallyhouse.sources.store import read_tables
 from tallyhouse.survey import queries as survey
 from tests import rough
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.tables import write_tables
 
 DAY = date(2025, 3, 7)
@@ -177,3 +178,11 @@ def test_stockouts_take_more_tasks_for_more_lines(spark, all_plans_of, long_hist
     assert fixed_shuffles([key_days], tasks) == ["id_product", "task", "task"]
     assert key_days.rindex("Window") < key_days.index("Exchange")
     assert_matches_sql(retail.stockout_spells(spark, data_dir), sql.STOCKOUT_SPELLS, data_dir)
+
+
+def test_the_forecast_takes_more_tasks_for_more_lines(spark, all_plans_of, long_history, monkeypatch):
+    data_dir, tasks = long_history
+    assert fixed_shuffles(all_plans_of(june_demand_forecast, data_dir), tasks) == ["id_product", "task", "task"]
+    dealt = june_demand_forecast(spark, data_dir).collect()
+    monkeypatch.setattr(sizes, "TINY_BYTES", 1 << 30)
+    assert_same_rows(dealt, june_demand_forecast(spark, data_dir))
