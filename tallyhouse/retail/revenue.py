@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup, with_title
 from tallyhouse.operators.ordering import rank_within, running_sums
 from tallyhouse.plans.staging import checkpoint
-from tallyhouse.retail.sales import dated_receipts, product_sales, receipt_sums, sales_between, sold_quantities
+from tallyhouse.retail.sales import (
+    dated_receipts,
+    product_sales,
+    receipt_sums,
+    sales_between,
+    sales_tasks,
+    sold_quantities,
+)
 from tallyhouse.retail.tables import AMOUNT, QUANTITY_SUM
 
 _MONTH = "trunc(sale_day, 'month') AS sale_month"
@@ -103,8 +110,9 @@ def category_revenue_rollup(
     sale_items: DataFrame, receipts: DataFrame, products: DataFrame, categories: DataFrame
 ) -> DataFrame:
     """Lines and revenue per category and 'month', per 'category', and in 'total', as ``scope`` tells."""
+    tasks = sales_tasks(sale_items, receipts, products)
     rolled_up = (
-        product_sales(sale_items, dated_receipts(receipts).selectExpr("id_check", _MONTH), "sale_month")
+        product_sales(sale_items, dated_receipts(receipts).selectExpr("id_check", _MONTH), "sale_month", tasks)
         .join(products, "id_product")
         .rollup("id_category", "sale_month")
         .agg(

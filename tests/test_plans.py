@@ -186,3 +186,10 @@ def test_the_forecast_takes_more_tasks_for_more_lines(spark, all_plans_of, long_
     dealt = june_demand_forecast(spark, data_dir).collect()
     monkeypatch.setattr(sizes, "TINY_BYTES", 1 << 30)
     assert_same_rows(dealt, june_demand_forecast(spark, data_dir))
+
+
+def test_the_rollup_takes_more_tasks_for_more_lines(spark, all_plans_of, long_history):
+    data_dir, tasks = long_history
+    plans = all_plans_of(retail.category_revenue_rollup, data_dir)
+    assert fixed_shuffles(plans, tasks) == ["id_product", "task", "task"]
+    assert_matches_sql(retail.category_revenue_rollup(spark, data_dir), sql.CATEGORY_REVENUE_ROLLUP, data_dir)
