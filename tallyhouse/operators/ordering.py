@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from tallyhouse.plans.portions import in_tasks
 from tallyhouse.plans.sizes import is_small, task_count
 from tallyhouse.plans.skew import hot_key_test
 from tallyhouse.plans.staging import checkpoint
@@ -98,19 +99,21 @@ def rank_within(
     descending: bool = False,
     *,
     bounded_by: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Order each group by ``value``, then ``tiebreak``, and add ``number`` and ``rank``.
 
     ``number`` counts from 1 without gaps. ``rank`` is the lowest number among the group's rows of equal value.
-    ``bounded_by`` is a table that no group outgrows; if it is small, a plain window is used.
+    ``bounded_by`` is a table that no group outgrows; if it is small, a plain window is used. ``tasks`` fixes how many
+    tasks share the sort, which adaptive execution decides otherwise.
     """
     direction = F.desc(value) if descending else F.asc(value)
     if bounded_by is not None and is_small(bounded_by):
         groups = Window.partitionBy(*by)
         number = F.row_number().over(groups.orderBy(direction, tiebreak))
         rank = F.rank().over(groups.orderBy(direction))
-        return rows.withColumns({"number": number.cast("bigint"), "rank": rank.cast("bigint")})
-    slices, window = _slice(rows, by, [direction, tiebreak])
+        return in_tasks(rows, tasks, *by).withColumns({"number": number.cast("bigint"), "rank": rank.cast("bigint")})
+    slices, window = _slice(rows, by, [direction, tiebreak], tasks)
     local = checkpoint(
         slices.withColumn("_number", F.row_number().over(window)).withColumn(
             "_tied", F.col("_number") - F.rank().over(window.orderBy(direction)) + 1
@@ -173,18 +176,18 @@ def _no_hot_group(keys_from: DataFrame | None, by: Sequence[str]) -> bool:
     return keys_from is not None and hot_key_test(keys_from, by) is None
 
 
-def _slice(rows: DataFrame, by: Sequence[str], order: Order) -> tuple[DataFrame, WindowSpec]:
+def _slice(rows: DataFrame, by: Sequence[str], order: Order, tasks: int | None = None) -> tuple[DataFrame, WindowSpec]:
     """Cut ``rows`` into slices with their first and last rows marked; also give the window of a group in a slice."""
     whole_slice = Window.partitionBy("_slice").orderBy(*by, *order)
-    slices = _cut(rows, [*by, *order]).withColumns(
+    slices = _cut(rows, [*by, *order], tasks).withColumns(
         {"_opens": F.lag("_slice").over(whole_slice).isNull(), "_closes": F.lead("_slice").over(whole_slice).isNull()}
     )
     return slices, Window.partitionBy("_slice", *by).orderBy(*order)
 
 
-def _cut(rows: DataFrame, order: Order) -> DataFrame:
-    ranges = rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS _slice")
-    return ranges.repartitionById(task_count(rows), "_slice")
+def _cut(rows: DataFrame, order: Order, tasks: int | None = None) -> DataFrame:
+    ranges = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+    return ranges.selectExpr("*", "spark_partition_id() AS _slice").repartitionById(tasks or task_count(rows), "_slice")
 
 
 def _carry(rows: DataFrame, local: DataFrame, by: Sequence[str], combine: str, value: str, name: str) -> DataFrame:

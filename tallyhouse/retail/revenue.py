@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup, with_title
 from tallyhouse.operators.ordering import rank_within, running_sums
+from tallyhouse.plans.portions import in_tasks
 from tallyhouse.plans.staging import checkpoint
 from tallyhouse.retail.sales import (
     dated_receipts,
@@ -29,30 +30,36 @@ def daily_product_revenue(
     sale_items: DataFrame, receipts: DataFrame, products: DataFrame, day: date | None = None
 ) -> DataFrame:
     """Quantity, revenue and rank by revenue per day and product name, for all days or just one."""
-    by_name = _by_day_and_name(sale_items, receipts, products, day)
-    ranked = rank_within(by_name, ["sale_day"], "total_sum", "name_product", descending=True, bounded_by=products)
+    by_name, tasks = _by_day_and_name(sale_items, receipts, products, day)
+    ranked = rank_within(
+        by_name, ["sale_day"], "total_sum", "name_product", descending=True, bounded_by=products, tasks=tasks
+    )
     return ranked.selectExpr(*by_name.columns, "rank AS revenue_rank")
 
 
 def day_report(sale_items: DataFrame, receipts: DataFrame, products: DataFrame, day: date) -> DataFrame:
     """One day's 'product' lines by name, and a 'total' line that is there even if nothing was sold."""
-    by_name = checkpoint(_by_day_and_name(sale_items, receipts, products, day))
+    by_name = checkpoint(_by_day_and_name(sale_items, receipts, products, day)[0])
     return by_name.selectExpr("sale_day", "'product' AS line_kind", "name_product", "total_qty", "total_sum").union(
         by_name.selectExpr(f"date '{day}'", "'total'", "NULL", "NULL", "coalesce(sum(total_sum), 0)")
     )
 
 
-def _by_day_and_name(sale_items: DataFrame, receipts: DataFrame, products: DataFrame, day: date | None) -> DataFrame:
-    """Ids that share a name merge, each at its own price."""
+def _by_day_and_name(
+    sale_items: DataFrame, receipts: DataFrame, products: DataFrame, day: date | None
+) -> tuple[DataFrame, int | None]:
+    """The totals, and the ``sales_tasks`` that they need. Ids that share a name merge, each at its own price."""
     sale_items, dated = sales_between(sale_items, receipts, day, day) if day else (sale_items, dated_receipts(receipts))
-    return (
-        product_sales(sale_items, dated)
-        .join(products, "id_product")
+    tasks = sales_tasks(sale_items, dated if day else receipts, products)
+    named = product_sales(sale_items, dated, tasks=tasks).join(products, "id_product")
+    by_name = (
+        in_tasks(named, tasks, "sale_day", "name_product")
         .groupBy("sale_day", "name_product")
         .agg(
             F.expr(f"cast(sum(quantity) AS {QUANTITY_SUM}) AS total_qty"), F.expr("sum(quantity * price) AS total_sum")
         )
     )
+    return by_name, tasks
 
 
 def trading_day_totals(sale_items: DataFrame, receipts: DataFrame, products: DataFrame) -> DataFrame:

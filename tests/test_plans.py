@@ -15,7 +15,7 @@ from tallyhouse.plans import portions, sizes, skew
 from tallyhouse.presets import june_demand_forecast
 from tallyhouse.retail import queries as retail
 from tallyhouse.retail import replay, sql
-from tallyhouse.retail.jobs import checkout_replay
+from tallyhouse.retail.jobs import checkout_replay, daily_product_revenue
 from tallyhouse.retail.sales import dated_receipts, sales_between
 from tallyhouse.retail.tables import RECEIPTS, SALE_ITEMS
 from tallyhouse.sources import workbooks
@@ -193,3 +193,10 @@ def test_the_rollup_takes_more_tasks_for_more_lines(spark, all_plans_of, long_hi
     plans = all_plans_of(retail.category_revenue_rollup, data_dir)
     assert fixed_shuffles(plans, tasks) == ["id_product", "task", "task"]
     assert_matches_sql(retail.category_revenue_rollup(spark, data_dir), sql.CATEGORY_REVENUE_ROLLUP, data_dir)
+
+
+def test_daily_revenue_is_summed_and_ranked_in_more_tasks_for_more_lines(spark, all_plans_of, long_history):
+    data_dir, tasks = long_history
+    plans = all_plans_of(daily_product_revenue, data_dir)
+    assert fixed_shuffles(plans, tasks) == ["_slice", "id_product", "sale_day", "sale_day", "task", "task"]
+    assert_matches_sql(daily_product_revenue(spark, data_dir), sql.DAILY_PRODUCT_REVENUE, data_dir)
