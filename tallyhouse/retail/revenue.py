@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup, with_title
+from tallyhouse.operators.joins import lookup, lookup_in_tasks, with_title
 from tallyhouse.operators.ordering import rank_within, running_sums
-from tallyhouse.plans.portions import in_tasks
+from tallyhouse.plans.portions import in_tasks, tasks_for
+from tallyhouse.plans.sizes import is_small
 from tallyhouse.plans.staging import checkpoint
 from tallyhouse.retail.sales import (
     dated_receipts,
@@ -136,17 +137,21 @@ def category_revenue_rollup(
 def category_reach(sale_items: DataFrame, receipts: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, and estimates of the distinct receipts and products, per category and 'yyyy-MM' month or 'all'.
 
-    The lines are sketched once, by month; the whole history is the union of the monthly sketches.
+    The lines are sketched once, by month; the whole history is the union of the monthly sketches. A task that fills
+    many sketches sorts its lines first, so either join deals them to as many tasks as their number needs.
     """
-    dated = lookup(sale_items, dated_receipts(receipts).selectExpr("id_check", _MONTH), "id_check")
-    monthly = (
-        lookup(dated, products.select("id_product", "id_category"), "id_product", keys_from=sale_items)
-        .groupBy("id_category", "sale_month")
-        .agg(
-            F.expr("count(*) AS line_count"),
-            F.expr(f"hll_sketch_agg(id_check, {SKETCH_BITS}) AS receipts"),
-            F.expr(f"hll_sketch_agg(id_product, {SKETCH_BITS}) AS products"),
-        )
+    months = dated_receipts(receipts).selectExpr("id_check", _MONTH)
+    lines, tasks = sale_items, None
+    for target, key in ((months, "id_check"), (products.select("id_product", "id_category"), "id_product")):
+        if is_small(target):
+            lines = lookup(lines, target, key)
+        else:
+            tasks = tasks or tasks_for(sale_items, receipts, products)
+            lines = lookup_in_tasks(lines, target, key, tasks, keys_from=sale_items, row_id="id_sale")
+    monthly = lines.groupBy("id_category", "sale_month").agg(
+        F.expr("count(*) AS line_count"),
+        F.expr(f"hll_sketch_agg(id_check, {SKETCH_BITS}) AS receipts"),
+        F.expr(f"hll_sketch_agg(id_product, {SKETCH_BITS}) AS products"),
     )
     return (
         monthly.selectExpr("*", "explode(array(left(string(sale_month), 7), 'all')) AS period")

@@ -200,3 +200,11 @@ def test_daily_revenue_is_summed_and_ranked_in_more_tasks_for_more_lines(spark,
     plans = all_plans_of(daily_product_revenue, data_dir)
     assert fixed_shuffles(plans, tasks) == ["_slice", "id_product", "sale_day", "sale_day", "task", "task"]
     assert_matches_sql(daily_product_revenue(spark, data_dir), sql.DAILY_PRODUCT_REVENUE, data_dir)
+
+
+def test_reach_is_sketched_in_more_tasks_for_more_lines(spark, all_plans_of, long_history, monkeypatch):
+    data_dir, tasks = long_history
+    assert fixed_shuffles(all_plans_of(retail.category_reach_approx, data_dir), tasks) == ["task"] * 4
+    dealt = retail.category_reach_approx(spark, data_dir).collect()
+    monkeypatch.setattr(sizes, "TINY_BYTES", 1 << 30)
+    assert_same_rows(dealt, retail.category_reach_approx(spark, data_dir))
