@@ -7,8 +7,10 @@ which take twenty times that room once they are sorted or grouped. It leaves a s
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.overlap import side_by_side
+from tallyhouse.plans.sizes import is_small
 
 ROWS_PER_TASK = 500_000
 MAX_TASKS = 100_000
@@ -21,6 +23,23 @@ def tasks_for(*tables: DataFrame) -> int:
     return min(max(-(-longest // ROWS_PER_TASK), spark.sparkContext.defaultParallelism), MAX_TASKS)
 
 
+def tasks_if_long(*tables: DataFrame) -> int | None:
+    """``tasks_for``, or None if one task per core is enough for ``tables``. Small ones are not counted."""
+    large = [table for table in tables if not is_small(table)]
+    tasks = tasks_for(*large) if large else 0
+    return tasks if tasks > tables[0].sparkSession.sparkContext.defaultParallelism else None
+
+
 def in_tasks(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
     """Hash ``rows`` by ``keys`` over ``tasks`` tasks. Without a number, the shuffle is left to Spark."""
     return rows.repartition(tasks, *keys) if tasks else rows
+
+
+def in_numbered_tasks(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """Like ``in_tasks``, but adds ``task``, their number: grouping by it and other columns needs no further shuffle.
+
+    Without ``tasks`` it is 0 throughout, and all shuffles are left to Spark.
+    """
+    if not tasks:
+        return rows.withColumn("task", F.lit(0))
+    return rows.withColumn("task", F.pmod(F.hash(*keys), F.lit(tasks))).repartitionById(tasks, "task")

@@ -19,6 +19,7 @@ from tallyhouse.retail.sales import (
     sales_between,
     sales_tasks,
     sold_quantities,
+    stretch_tasks,
 )
 from tallyhouse.retail.tables import AMOUNT, QUANTITY_SUM
 
@@ -51,7 +52,7 @@ def _by_day_and_name(
 ) -> tuple[DataFrame, int | None]:
     """The totals, and the ``sales_tasks`` that they need. Ids that share a name merge, each at its own price."""
     sale_items, dated = sales_between(sale_items, receipts, day, day) if day else (sale_items, dated_receipts(receipts))
-    tasks = sales_tasks(sale_items, dated if day else receipts, products)
+    tasks = stretch_tasks(sale_items, dated, products) if day else sales_tasks(sale_items, receipts, products)
     named = product_sales(sale_items, dated, tasks=tasks).join(products, "id_product")
     by_name = (
         in_tasks(named, tasks, "sale_day", "name_product")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import to_day
 from tallyhouse.operators.joins import lookup, lookup_in_tasks, near_keys
-from tallyhouse.plans.portions import in_tasks, tasks_for
+from tallyhouse.plans.portions import in_tasks, tasks_for, tasks_if_long
 from tallyhouse.plans.sizes import is_small
 from tallyhouse.plans.staging import stage
 
@@ -48,8 +48,19 @@ def sales_between(sale_items: DataFrame, receipts: DataFrame, first: date, last:
 
 
 def sales_tasks(sale_items: DataFrame, receipts: DataFrame, *others: DataFrame) -> int | None:
-    """How many tasks should share the lines, their receipts and ``others``; None if the receipts can be broadcast."""
-    return None if is_small(receipts) else tasks_for(sale_items, receipts, *others)
+    """How many tasks should share the lines, their receipts and ``others``.
+
+    None if the receipts can be broadcast and the other tables are short: few receipts can still have many lines.
+    """
+    return tasks_if_long(sale_items, *others) if is_small(receipts) else tasks_for(sale_items, receipts, *others)
+
+
+def stretch_tasks(stretch: DataFrame, dated: DataFrame, *others: DataFrame) -> int | None:
+    """``sales_tasks`` for the result of ``sales_between``.
+
+    None whenever the receipts can be broadcast, since that join drops the lines of other days before any shuffle.
+    """
+    return None if is_small(dated) else sales_tasks(stretch, dated, *others)
 
 
 def sale_subtotals(sale_items: DataFrame, receipts: DataFrame, period: str, tasks: int | None) -> DataFrame:

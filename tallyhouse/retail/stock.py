@@ -10,22 +10,27 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.parsing import to_decimal, to_integer
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import running_sums
+from tallyhouse.plans.portions import in_numbered_tasks, in_tasks, tasks_if_long
 from tallyhouse.plans.staging import checkpoint, stage
-from tallyhouse.retail.sales import dated_receipts, sale_subtotals, sales_between, sales_tasks
+from tallyhouse.retail.sales import dated_receipts, sale_subtotals, sales_between, sales_tasks, stretch_tasks
 from tallyhouse.retail.tables import AMOUNT, QUANTITY, QUANTITY_SUM
 from tallyhouse.sources.tables import submitted
 
 
-def parse_deliveries(form_entries: DataFrame) -> DataFrame:
-    """Every 'delivery' form with its ``id_product`` and ``quantity``, each null if mistyped."""
-    return submitted(form_entries, "delivery", "entered_at", "typed_product", "typed_quantity").selectExpr(
+def parse_deliveries(form_entries: DataFrame, *fields: str) -> DataFrame:
+    """Every 'delivery' form with its ``id_product`` and ``quantity``, each null if mistyped, and further ``fields``."""
+    return submitted(form_entries, "delivery", "entered_at", "typed_product", "typed_quantity", *fields).selectExpr(
         "*", f"{to_integer('typed_product')} AS id_product", f"{to_decimal('typed_quantity', QUANTITY)} AS quantity"
     )
 
 
 def usable_deliveries(form_entries: DataFrame) -> DataFrame:
-    """The deliveries with a well-formed product id and quantity. The product may still be unknown."""
-    return parse_deliveries(form_entries).where("id_product IS NOT NULL AND quantity IS NOT NULL")
+    """The deliveries with a well-formed product id and quantity. The product may still be unknown.
+
+    Repeated forms are dropped in as many tasks as the forms need, and ``task`` tells in which one a delivery lies.
+    """
+    forms = in_numbered_tasks(form_entries, tasks_if_long(form_entries), "entry_id")
+    return parse_deliveries(forms, "task").where("id_product IS NOT NULL AND quantity IS NOT NULL")
 
 
 def judge_deliveries(deliveries: DataFrame, products: DataFrame, added: DataFrame | None = None) -> DataFrame:
@@ -60,16 +65,15 @@ def stock_ledger(products: DataFrame, form_entries: DataFrame, sale_items: DataF
     history is dealt by product to as many tasks as its length needs, each of which totals and orders its own.
     """
     deliveries = usable_deliveries(form_entries).selectExpr(
-        "id_product", "date(entered_at) AS ledger_day", "quantity AS delivered", "0 AS sold"
+        "task", "id_product", "date(entered_at) AS ledger_day", "quantity AS delivered", "0 AS sold"
     )
     tasks = sales_tasks(sale_items, receipts, form_entries, products)
     sales = sale_subtotals(sale_items, dated_receipts(receipts), "sale_day", tasks).selectExpr(
         "id_product", "sale_day", "0", "quantity"
     )
     if tasks:
-        movements = _daily_totals(deliveries).union(sales).repartition(tasks, "id_product")
-    else:
-        movements = deliveries.union(sales)
+        deliveries = _daily_totals(deliveries, "task")
+    movements = in_tasks(deliveries.drop("task").union(sales), tasks, "id_product")
     moved_so_far = "sum(delivered - sold) OVER (PARTITION BY id_product ORDER BY ledger_day ROWS UNBOUNDED PRECEDING)"
     return (
         _daily_totals(movements)
@@ -84,8 +88,8 @@ def stock_ledger(products: DataFrame, form_entries: DataFrame, sale_items: DataF
     )
 
 
-def _daily_totals(movements: DataFrame) -> DataFrame:
-    return movements.groupBy("id_product", "ledger_day").agg(
+def _daily_totals(movements: DataFrame, *within: str) -> DataFrame:
+    return movements.groupBy(*within, "id_product", "ledger_day").agg(
         F.expr("sum(delivered) AS delivered"), F.expr("sum(sold) AS sold")
     )
 
@@ -118,7 +122,8 @@ def stockout_spells(
         .union(products.where("stock <= 0").selectExpr("id_product", "NULL", "true"))
     )
     return (
-        turns.selectExpr("*", f"lead(ledger_day) {by_day} AS next_turn")
+        in_tasks(turns, tasks_if_long(turns), "id_product")
+        .selectExpr("*", f"lead(ledger_day) {by_day} AS next_turn")
         .where("is_out")
         .withColumn("period", period)
         .selectExpr(
@@ -145,7 +150,7 @@ def reorder_list(
     Their stock is the booked stock plus all deliveries minus all sales, dated or not.
     """
     stretch, dated = sales_between(sale_items, receipts, day - timedelta(recent_days - 1), day)
-    recent_sales = sale_subtotals(stretch, dated, "sale_day", sales_tasks(stretch, dated))
+    recent_sales = sale_subtotals(stretch, dated, "sale_day", stretch_tasks(stretch, dated))
     return (
         sale_items.selectExpr("id_product", "-quantity AS change", "NULL AS recent")
         .union(usable_deliveries(form_entries).selectExpr("id_product", "quantity", "NULL"))

@@ -3,7 +3,7 @@
 import re
 import subprocess
 import sys
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark import cloudpickle
@@ -12,7 +12,7 @@ from tallyhouse.academic import queries as academic
 from tallyhouse.operators import components
 from tallyhouse.operators.joins import near_keys
 from tallyhouse.plans import portions, sizes, skew
-from tallyhouse.presets import june_demand_forecast
+from tallyhouse.presets import june_demand_forecast, midyear_reorder_list, midyear_stock_ageing
 from tallyhouse.retail import queries as retail
 from tallyhouse.retail import replay, sql
 from tallyhouse.retail.jobs import checkout_replay, daily_product_revenue
@@ -160,6 +160,14 @@ def long_history(spark, tmp_path, monkeypatch) -> tuple[str, int]:
     return data_dir, tasks
 
 
+@pytest.fixture
+def few_receipts(spark, long_history, as_if_large, monkeypatch) -> tuple[str, int]:
+    """The long history, when its receipts can just be broadcast and its lines cannot."""
+    data_dir, _ = long_history
+    monkeypatch.setattr(sizes, "TINY_BYTES", sizes.input_bytes(*read_tables(spark, data_dir, RECEIPTS)))
+    return long_history
+
+
 def fixed_shuffles(plans: list[str], tasks: int) -> list[str]:
     """The first key of each shuffle into exactly ``tasks`` parts, which adaptive execution will not merge."""
     assert not any(re.search(r"Exchange \w+\(.*(id_check|task)#.*ENSURE_REQUIREMENTS", plan) for plan in plans)
@@ -180,6 +188,76 @@ def test_stockouts_take_more_tasks_for_more_lines(spark, all_plans_of, long_hist
     assert_matches_sql(retail.stockout_spells(spark, data_dir), sql.STOCKOUT_SPELLS, data_dir)
 
 
+@pytest.mark.parametrize(
+    ("report", "statement"),
+    [
+        (retail.stockout_spells, sql.STOCKOUT_SPELLS),
+        (retail.stock_ledger, sql.STOCK_LEDGER),
+        (retail.category_revenue_rollup, sql.CATEGORY_REVENUE_ROLLUP),
+        (daily_product_revenue, sql.DAILY_PRODUCT_REVENUE),
+    ],
+    ids=["stockouts", "ledger", "rollup", "daily_revenue"],
+)
+def test_many_lines_on_few_receipts_take_more_tasks(spark, all_plans_of, few_receipts, report, statement):
+    data_dir, tasks = few_receipts
+    assert {"id_product", "task"} <= set(fixed_shuffles(all_plans_of(report, data_dir), tasks))
+    assert_matches_sql(report(spark, data_dir), statement, data_dir)
+
+
+def test_recent_sales_are_picked_by_broadcast_however_long_the_history(all_plans_of, few_receipts):
+    data_dir, tasks = few_receipts
+    assert fixed_shuffles(all_plans_of(midyear_reorder_list, data_dir), tasks) == []
+
+
+@pytest.mark.parametrize(
+    ("report", "statement", "shuffles"),
+    [
+        # The ledger by product; then its forms, and both sides of its join of lines and receipts.
+        (retail.stockout_spells, sql.STOCKOUT_SPELLS, ["id_product", "task", "task", "task"]),
+        (retail.stock_ledger, sql.STOCK_LEDGER, ["id_product", "task", "task", "task"]),
+        (midyear_reorder_list, sql.MIDYEAR_REORDER_LIST, ["task"]),
+        (midyear_stock_ageing, sql.MIDYEAR_STOCK_AGEING, ["task"]),
+    ],
+    ids=["stockouts", "ledger", "reorder_list", "ageing"],
+)
+def test_many_deliveries_take_more_tasks(spark, all_plans_of, tmp_path, monkeypatch, report, statement, shuffles):
+    monkeypatch.setattr(portions, "ROWS_PER_TASK", 50)
+    tasks = spark.sparkContext.defaultParallelism + 9
+    forms = [
+        (key, rough.START + timedelta(key % 11), "delivery", str(key % 9), str(key % 7 - 3))
+        for key in range(tasks * portions.ROWS_PER_TASK // 2)
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        form_entries=forms * 2,
+        sale_items=[(1, 1, 1, 500)],
+        receipts=[(1, "2025-06-20", 1)],
+        products=[(key, "tea", 1, 1, key) for key in range(8)],
+    )
+    plans = all_plans_of(report, data_dir)
+    assert fixed_shuffles(plans, tasks) == shuffles
+    assert not re.search(r"Exchange \w+\(.*(typed_product|ledger_day)#", "\n".join(plans))
+    assert_matches_sql(report(spark, data_dir), statement, data_dir)
+
+
+def test_many_stockouts_are_paired_with_their_ends_in_more_tasks(spark, all_plans_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(portions, "ROWS_PER_TASK", 20)
+    tasks, days = spark.sparkContext.defaultParallelism + 9, range(1, 21)
+    # Each product's only piece is sold on odd days and returned on even ones.
+    data_dir = write_tables(
+        tmp_path,
+        sale_items=[(key * 100 + day, day, key, 1 if day % 2 else -1) for key in range(tasks) for day in days],
+        receipts=[(day, f"2025-05-{day:02}", 1) for day in days],
+        products=[(key, "tea", 1, 1, 1) for key in range(tasks)],
+        form_entries=[],
+    )
+    _, spells = all_plans_of(retail.stockout_spells, data_dir)
+    assert fixed_shuffles([spells], tasks) == ["id_product"]
+    assert sorted(retail.stockout_spells(spark, data_dir).collect()) == [
+        (key, date(2025, 5, day), date(2025, 5, day), 1) for key in range(tasks) for day in days[::2]
+    ]
+
+
 def test_the_forecast_takes_more_tasks_for_more_lines(spark, all_plans_of, long_history, monkeypatch):
     data_dir, tasks = long_history
     assert fixed_shuffles(all_plans_of(june_demand_forecast, data_dir), tasks) == ["id_product", "task", "task"]
